@@ -1,0 +1,31 @@
+"""Python values and column names as SQL text."""
+
+import math
+from collections.abc import Mapping
+from datetime import date
+
+
+def quoted(name: str) -> str:
+    """A column name, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def text(value: str) -> str:
+    """A string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def double(value: float) -> str:
+    """A double literal; a bare ``1.5`` would be a decimal in SQL."""
+    value = float(value)
+    return f"({value!r}D)" if math.isfinite(value) else f"double('{value}')"
+
+
+def day(value: date) -> str:
+    """A date literal."""
+    return f"DATE'{value.isoformat()}'"
+
+
+def schema(columns: Mapping[str, str]) -> str:
+    """The DDL of a table with the given column types."""
+    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns.items())
