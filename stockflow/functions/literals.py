@@ -15,8 +15,10 @@ def text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def double(value: float) -> str:
+def double(value: float | None) -> str:
     """A double literal; a bare ``1.5`` would be a decimal in SQL."""
+    if value is None:
+        return "double(NULL)"
     value = float(value)
     return f"({value!r}D)" if math.isfinite(value) else f"double('{value}')"
 

@@ -89,6 +89,10 @@ class Timelines:
         frame = derive(self.frame, **{name: self.during(name, period) for name in self.measures})
         return replace(self, frame=frame, period=period)
 
+    def only(self, *measures: str) -> Timelines:
+        """Leave out all other measures."""
+        return replace(self, frame=self.frame.selectExpr(*self.attributes, *measures), measures=measures)
+
     def with_measures(self, **measures: str) -> Timelines:
         """Add or replace daily arrays."""
         names = tuple(dict.fromkeys([*self.measures, *measures]))
@@ -120,7 +124,9 @@ class Timelines:
     def daily_rows(self, *measures: str) -> DataFrame:
         """One row per series and day: ``date``, the attributes and the given measures (default: all)."""
         first, *others = measures or self.measures
-        days = self.frame.selectExpr(*self.attributes, *others, f"posexplode_outer({first}) AS (_day, {first})")
+        # The plain posexplode would add a filter on the array's size, which builds the array a second time.
+        series = self.frame if self.period.days else self.frame.limit(0)
+        days = series.selectExpr(*self.attributes, *others, f"posexplode_outer({first}) AS (_day, {first})")
         return days.selectExpr(
             f"{self.period.date_at('_day')} AS date",
             *self.attributes,

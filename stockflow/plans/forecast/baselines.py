@@ -29,7 +29,8 @@ def series_forecast_accuracy(sales: Timelines, calendar: DataFrame, settings: Se
     )
     models = {"regression": "forecast_reg", "naive_history": "coalesce(last_season, 0D)", "baseline": "baseline"}
     scores = score_models(_with_regression(held_out, sales.over(known), calendar), models, SERIES)
-    return derive(scores, **{s: f"if(abs({s}) < {double(NEGLIGIBLE)}, 0D, {s})" for s in ("wape", "mape", "bias")})
+    denoised = (f"if(abs({name}) < {double(NEGLIGIBLE)}, 0D, {name}) AS {name}" for name in ("wape", "mape", "bias"))
+    return scores.selectExpr(*SERIES, "model", "scored_rows AS scored_days", *denoised)
 
 
 def forecast_ahead(sales: Timelines, calendar: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -13,15 +13,17 @@ from stockflow.operators.timelines import Timelines
 from stockflow.plans.cleaning import tables
 from stockflow.plans.facts import inventory, sales
 from stockflow.plans.replenishment import inputs
+from stockflow.schemas import SERIES
+from stockflow.session import run_together
 from stockflow.settings import DEFAULTS, Settings
 from stockflow.sources.raw import RawFolder
+from stockflow.sources.scratch import checkpoint
 
 
 class Warehouse:
     """Cleaned feeds, daily facts and planning inputs over the raw tables, which are keyed by name.
 
-    Nothing is stored. A query reads only the feeds it needs, and tables that meet in one query
-    share their shuffles.
+    A query reads only the feeds it needs, and tables that meet in one query share their shuffles.
     """
 
     def __init__(self, raw: Mapping[str, DataFrame], settings: Settings = DEFAULTS):
@@ -33,6 +35,15 @@ class Warehouse:
         """The warehouse over the raw feeds in a folder."""
         return cls(RawFolder(spark, folder), settings)
 
+    def checkpoint(self, *names: str) -> None:
+        """Compute the named tables now, side by side, and build whatever is planned later on their stored copies."""
+
+        def store(name: str) -> None:
+            table = getattr(self, name)
+            setattr(self, name, table.checkpointed() if isinstance(table, Timelines) else checkpoint(table))
+
+        run_together(SparkSession.active(), store, names)
+
     @cached_property
     def calendar(self) -> DataFrame:
         """One row per date."""
@@ -83,6 +94,12 @@ class Warehouse:
         """The daily units of every series."""
         return sales.sales_timelines(self.sales_rows, _required(self.sales_period, "sales_daily"), self.settings)
 
+    @cached_property
+    def sales_and_true_demand(self) -> Timelines:
+        """The daily units of every series, with what customers wanted on the days that record it."""
+        measures = {"units_sold": sales.UNITS_OF_DAY, "true_demand_units": "sum(true_demand_units)"}
+        return Timelines.from_rows(self.sales_rows, SERIES, _required(self.sales_period, "sales_daily"), **measures)
+
     @cached_property
     def stock(self) -> Timelines:
         """The daily readings and carried-forward stock of every series."""

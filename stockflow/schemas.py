@@ -4,6 +4,8 @@ from enum import Enum, auto
 
 SERIES = ("store_id", "sku_id")
 SERIES_DAY = ("date", *SERIES)
+SERIES_DAY_COLUMNS = {"date": "date", "store_id": "string", "sku_id": "string"}
+SNAPSHOT_COLUMNS = {**SERIES_DAY_COLUMNS, "row_no": "bigint", "on_hand_close": "double"}
 
 
 class Kind(Enum):
@@ -69,6 +71,9 @@ RAW_COLUMNS = {
     },
 }
 
+# Feeds whose rows all count, so that they need no row_no to choose between repeats.
+UNNUMBERED_FEEDS = ("sales_daily",)
+
 # The six inputs of a load, with the columns that each cannot do without.
 LOAD_INPUTS = {
     "sales_daily": SERIES_DAY,
@@ -85,9 +90,7 @@ REPLENISHMENT_INPUTS = "replenishment_inputs_store_sku"
 
 CURATED_COLUMNS = {
     FACT_SALES: {
-        "date": "date",
-        "store_id": "string",
-        "sku_id": "string",
+        **SERIES_DAY_COLUMNS,
         "units_sold": "double",
         "revenue": "double",
         "margin_proxy": "double",
@@ -97,9 +100,7 @@ CURATED_COLUMNS = {
         "outlier_flag": "boolean",
     },
     FACT_INVENTORY: {
-        "date": "date",
-        "store_id": "string",
-        "sku_id": "string",
+        **SERIES_DAY_COLUMNS,
         "on_hand_units": "double",
         "stockout_flag": "int",
         "days_of_cover": "double",

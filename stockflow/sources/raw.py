@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.errors import InputError
 from stockflow.operators.relational import derive
-from stockflow.schemas import LOAD_INPUTS, RAW_COLUMNS
+from stockflow.schemas import LOAD_INPUTS, RAW_COLUMNS, UNNUMBERED_FEEDS
 from stockflow.session import run_together
 from stockflow.sources import filesystem
 from stockflow.sources.files import read_csv_table, read_json_table
@@ -40,7 +40,7 @@ class RawFolder(dict[str, DataFrame]):
         if path.endswith(".json"):
             table = read_json_table(self.spark, path, RAW_COLUMNS[name], order_column="row_no")
         else:
-            table = read_csv_table(self.spark, path, order_column=None if name == "sales_daily" else "row_no")
+            table = read_csv_table(self.spark, path, order_column=None if name in UNNUMBERED_FEEDS else "row_no")
         table = table.select(*(column for column in ("row_no", *RAW_COLUMNS[name]) if column in table.columns))
         return derive(table, row_no="bigint(row_no)") if ("row_no", "string") in table.dtypes else table
 

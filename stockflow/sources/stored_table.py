@@ -12,9 +12,11 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockflow.errors import ConfigurationError
 from stockflow.functions.literals import schema
@@ -23,6 +25,12 @@ from stockflow.operators.relational import union_all
 from stockflow.sources import filesystem
 
 BY_MONTH = "coalesce(year(date) * 100 + month(date), 0)"
+DEFAULT_BUCKETS = 8
+
+
+def month_of(day: date) -> int:
+    """The ``BY_MONTH`` partition of a date."""
+    return day.year * 100 + day.month
 
 
 def by_hash(column: str, buckets: int) -> str:
@@ -78,6 +86,10 @@ class StoredTable:
         """The partitions that the rows belong to."""
         return {row[0] for row in rows.selectExpr(self._commit.partitioning).distinct().collect()}
 
+    def within(self, rows: DataFrame, partitions: Collection[int] | None) -> DataFrame:
+        """Those of any rows that belong to the given partitions; all of them for None."""
+        return rows if partitions is None else rows.where(F.expr(self._commit.partitioning).isin(list(partitions)))
+
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all."""
         paths = [path for part, path in self._live(self._commit).items() if partitions is None or part in partitions]
@@ -85,14 +97,16 @@ class StoredTable:
             return with_optional_columns(self._spark.range(0).drop("id"), self._columns).limit(0)
         return self._spark.read.schema(schema(self._columns)).parquet(*paths)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], change: Change | None = None) -> set[int]:
+    def merge(
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], change: Change | None = None, **notes: str
+    ) -> set[int]:
         """Rewrite the partitions that ``rows`` belong to, and return which those are.
 
         ``combine`` gets their stored rows together with the new ones and reduces them to one per
         key. ``change`` may be left out if combining the same rows twice does no harm.
         """
         touched = self.partitions_of(rows)
-        self.replace(combine(union_all([self.read(touched), rows])), touched, change)
+        self.replace(combine(union_all([self.read(touched), rows])), touched, change, **notes)
         return touched
 
     def replace(
