@@ -1,12 +1,18 @@
 """Tables as CSV, JSON or Parquet. A path may name one file or a folder of part files."""
 
+import csv
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from itertools import starmap
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.functions import csv_text
 from stockflow.functions.literals import quoted, schema
-from stockflow.operators.relational import derive
+from stockflow.operators.relational import derive, summarize, union_all
+from stockflow.sources import filesystem
 
 # Standard CSV: a header, doubled quotes, and values kept exactly as they are.
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -16,29 +22,49 @@ _FILE_ORDER = "struct(_metadata.file_path, _metadata.file_block_start, monotonic
 
 
 def read_csv_table(
-    spark: SparkSession, path: str, order_column: str | None = None, null_tokens: Sequence[str] = (), **options
+    spark: SparkSession, path: str, order_column: str | None = None, null_tokens: Sequence[str] = ()
 ) -> DataFrame:
-    """Read CSV with a header as text columns, leaving out those without a name or called 'unnamed'.
+    """Read CSV as text columns by the names in each file's header, leaving out blank and 'unnamed' ones.
 
-    Part files must share one header. If ``order_column`` is not among the columns, it is added and
-    sorts the rows in file order. Values in ``null_tokens`` become null. ``options`` go to Spark.
+    If ``order_column`` is not among the columns, it is added and sorts the rows in file order.
+    Values in ``null_tokens`` become null.
     """
-    if "multiLine" not in options:
-        options["multiLine"] = not _worth_splitting(spark, path)
-    table = spark.read.options(**{**CSV_DIALECT, "enforceSchema": False, **options}).csv(path)
-    named = [name for i, name in enumerate(table.columns) if name != f"_c{i}" and not name.lower().startswith("unnamed")]
-    values = [f"{csv_text.null_if_token(quoted(name), null_tokens)} AS {quoted(name)}" for name in named]
-    if order_column and order_column not in named:
-        values.append(f"{_FILE_ORDER} AS {order_column}")
-    return table.selectExpr(*values)
-
-
-def _worth_splitting(spark: SparkSession, path: str) -> bool:
-    """Whether a file is too large for one task, and no quoted line break forbids cutting it at lines."""
-    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    if spark.read.format("binaryFile").load(path).where(f"length > {split_bytes}").isEmpty():
-        return False
-    return spark.read.text(path).where(csv_text.has_open_quote("value")).isEmpty()
+    layouts = _csv_layouts(spark, path)
+
+    def read(layout: _Layout, files: list[str]) -> DataFrame:
+        fields = schema({f"_c{i}": "string" for i in range(len(layout.header))})
+        reader = spark.read.options(**CSV_DIALECT, multiLine=layout.has_line_breaks).schema(fields)
+        named = [name for name in dict.fromkeys(layout.header) if name and not name.lower().startswith("unnamed")]
+        values = {name: csv_text.null_if_token(f"_c{layout.header.index(name)}", null_tokens) for name in named}
+        if order_column:
+            values.setdefault(order_column, _FILE_ORDER)
+        table = reader.csv(files if len(layouts) > 1 else path)
+        return table.selectExpr(*(f"{sql} AS {quoted(name)}" for name, sql in values.items()))
+
+    return union_all(starmap(read, layouts.items())) if layouts else spark.range(0).drop("id")
+
+
+class _Layout(NamedTuple):
+    header: tuple[str, ...]
+    has_line_breaks: bool
+
+
+def _csv_layouts(spark: SparkSession, path: str) -> dict[_Layout, list[str]]:
+    """The files under a path, grouped by their layout. One row per file is fetched.
+
+    Spark maps CSV columns by position, so files with different headers need their own reads. And it
+    can spread a large file over many tasks only if no quoted value holds a line break.
+    """
+    lines = spark.read.text(path).where("value != ''").selectExpr("value", "_metadata.file_path", "_metadata.file_block_start")
+    # collect_set rather than bool_or: it makes this a hash aggregate, so the lines aren't sorted.
+    open_quotes = f"array_contains(collect_set({csv_text.has_open_quote('value')}), true)"
+    blocks = summarize(lines, ["file_path", "file_block_start"], line="first(value)", open_quotes=open_quotes)
+    files = summarize(blocks, ["file_path"], header="min_by(line, file_block_start)", open_quotes="bool_or(open_quotes)")
+    layouts = defaultdict(list)
+    for file in files.collect():
+        header = next(csv.reader([file.header.removeprefix("\N{BYTE ORDER MARK}")]))
+        layouts[_Layout(tuple(header), file.open_quotes)].append(filesystem.escape_glob(unquote(file.file_path)))
+    return dict(sorted(layouts.items()))
 
 
 def read_json_table(

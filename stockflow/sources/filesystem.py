@@ -1,5 +1,7 @@
 """Small file operations on any file system that the session can reach: local, HDFS or object store."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -8,6 +10,11 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def escape_glob(path: str) -> str:
+    """A pattern that matches exactly this path, for readers that take any path as a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system and path objects of a path."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)

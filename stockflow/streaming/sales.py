@@ -68,4 +68,5 @@ class SoldOutSales(StreamJob):
         combined = {"row_no": "max(row_no)", "on_hand_close": "max_by(on_hand_close, row_no)"}
         combined |= {name: f"sum({name})" for name in self._SALES}
         months = self._days.merge(batch, lambda rows: summarize(rows, SERIES_DAY, **combined), change)
-        self.table.replace(self._days.read(months).where("on_hand_close = 0 AND units_sold IS NOT NULL"), months, change)
+        sold_out = self._days.read(months).where("date IS NOT NULL AND on_hand_close = 0 AND units_sold IS NOT NULL")
+        self.table.replace(sold_out, months, change)

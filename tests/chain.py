@@ -1,13 +1,16 @@
 """Raw feeds of a small chain. Everything here is made up for the tests, and the corrupt values are deliberate."""
 
+import json
 import random
+from collections.abc import Callable, Collection
 from datetime import datetime, time, timedelta, timezone
 from pathlib import Path
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from stockflow.schemas import RAW_COLUMNS
+from stockflow.schemas import LOAD_INPUTS, RAW_COLUMNS
 from tests.support import day
 
 DAYS = 118
@@ -35,6 +38,30 @@ def write_feeds(folder: Path, **feeds: list[tuple]) -> str:
     return str(folder)
 
 
+def copy_feeds(source: str, folder: Path, **changes: Callable[[pd.DataFrame], pd.DataFrame]) -> str:
+    """Copy Parquet feeds, passing the named ones through a change."""
+    folder.mkdir(exist_ok=True)
+    for table in RAW_COLUMNS:
+        rows = pq.read_table(Path(source, f"{table}.parquet"))
+        if table in changes:
+            rows = pa.Table.from_pandas(changes[table](rows.to_pandas()), rows.schema, preserve_index=False)
+        pq.write_table(rows, folder / f"{table}.parquet")
+    return str(folder)
+
+
+def write_text_feeds(source: str, folder: Path, without: Collection[str] = ()) -> str:
+    """Write Parquet feeds as single CSV and JSON files, with reordered, unnamed and extra columns."""
+    folder.mkdir(exist_ok=True)
+    for table in LOAD_INPUTS:
+        rows = pq.read_table(Path(source, f"{table}.parquet"))
+        rows = rows.select([name for name in reversed(rows.column_names) if name not in without])
+        if table == "products":
+            (folder / "products.json").write_text(json.dumps([{**row, "tags": [1]} for row in rows.to_pylist()], indent=1))
+        else:
+            rows.to_pandas().assign(**{"Unnamed: 9": "", "note": "a, b"}).to_csv(folder / f"{table}.csv")
+    return str(folder)
+
+
 def write_awkward_chain(folder: Path, seed: int = 7) -> str:
     rng = random.Random(seed)
 

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from stockflow.session import get_session
-from tests.chain import write_awkward_chain
+from tests.chain import write_awkward_chain, write_feeds
 
 
 @pytest.fixture(scope="session")
@@ -35,3 +35,13 @@ def sample_dir() -> str:
 def awkward_dir(tmp_path_factory) -> str:
     """A few dozen series with every kind of flaw."""
     return write_awkward_chain(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def tiny_dir(tmp_path_factory) -> str:
+    """One day of sales and another of stock, with no orders or master data at all."""
+    return write_feeds(
+        tmp_path_factory.mktemp("tiny"),
+        sales_daily=[("2024-01-03", "S1", "A", 4, 6), ("2024-01-03", "S2", "A", None, None)],
+        inventory_daily=[("2024-01-06", "S1", "A", 0), ("2024-01-06", "S3", "B", 9)],
+    )

@@ -1,19 +1,25 @@
 """Building small tables and comparing results."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, timedelta
 from functools import cache
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stockflow import sql_definitions
 from stockflow.schemas import RAW_COLUMNS
+from stockflow.sources import filesystem
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
@@ -67,6 +73,24 @@ def sql_table(name: str, data_dir: str) -> pd.DataFrame:
     return pd.DataFrame(result.fetchall(), columns=result.columns).astype(doubles)
 
 
+class Crash(Exception):
+    """Stands for a job that dies."""
+
+
+@contextmanager
+def crash_at_commit(number: int) -> Iterator[None]:
+    """Expect the block to die at its n-th commit to a stored table, after the data but before the note is in place."""
+    rename, calls = filesystem.rename_if_free, count(1)
+
+    def failing(*arguments):
+        if next(calls) == number:
+            raise Crash("simulated crash")
+        return rename(*arguments)
+
+    with patch.object(filesystem, "rename_if_free", failing), pytest.raises(Exception, match="simulated crash"):
+        yield
+
+
 def records(table: pd.DataFrame) -> list[tuple]:
     """The rows of a pandas table, with None for NaN."""
     return list(table.astype(object).where(table.notna(), None).itertuples(index=False, name=None))
