@@ -67,7 +67,22 @@ def true_runs(flags: str) -> str:
 
 
 def window_sums(values: str, width: str) -> str:
-    """The sum of each run of ``width`` consecutive slots; empty if the array is shorter."""
+    """The sum of each run of ``width`` consecutive slots, nulls as 0; empty if the array is shorter."""
     starts = "filter(sequence(1, size(_days)), _i -> _i BETWEEN 1 AND size(_days) - _width + 1)"
     sums = f"transform({starts}, _i -> {array_sum('slice(_days, _i, _width)')})"
     return let("_days", values, let("_width", width, sums))
+
+
+def sliding_sums(values: str, width: int) -> str:
+    """``window_sums`` for a fixed width, in a few passes: each adds two shifted arrays of half the width."""
+
+    def add(left: str, right: str, shift: int, summed: int) -> str:
+        length = f"greatest(size(_ones) - {summed - 1}, 0)"
+        return f"zip_with(slice({left}, 1, {length}), slice({right}, {shift + 1}, {length}), (_a, _b) -> _a + _b)"
+
+    def sums(summed: int) -> str:
+        if summed % 2:
+            return add(sums(summed - 1), "_ones", summed - 1, summed) if summed > 1 else "_ones"
+        return let("_halves", sums(summed // 2), add("_halves", "_halves", summed // 2, summed))
+
+    return let("_ones", zero_filled(values), sums(width))

@@ -1,8 +1,8 @@
 """The standard normal quantile, which Spark SQL lacks."""
 
 from collections.abc import Sequence
-from functools import reduce
 
+from stockflow.functions.arrays import let
 from stockflow.functions.literals import double
 
 # Numerator and denominator coefficients, highest power first, of the rational approximations in
@@ -53,19 +53,18 @@ _TAIL = (
 )
 
 
-def _polynomial(coefficients: Sequence[float], x: str) -> str:
-    return reduce(lambda inner, term: f"({inner} * {x} + {term})", map(double, coefficients))
+def _polynomial(coefficients: Sequence[float]) -> str:
+    return f"aggregate(array({', '.join(map(double, coefficients))}), 0D, (_sum, _term) -> _sum * _x + _term)"
 
 
-def _ratio(coefficients: Sequence[Sequence[float]], x: str) -> str:
-    return " / ".join(_polynomial(part, x) for part in coefficients)
+def _rational(factor: str, coefficients: Sequence[Sequence[float]], x: str) -> str:
+    numerator, denominator = map(_polynomial, coefficients)
+    return let("_x", x, f"{factor} * {numerator} / {denominator}")
 
 
 def normal_quantile(probability: str) -> str:
     """z to double precision; null for a probability within 1e-10 of 0 or 1, or beyond them."""
-    offset = f"({probability} - 0.5D)"
-    tail = f"least({probability}, 1D - {probability})"
-    return (
-        f"CASE WHEN abs({offset}) <= 0.425D THEN {offset} * {_ratio(_CENTRE, f'(0.180625D - {offset} * {offset})')} "
-        f"WHEN {tail} >= 1e-10D THEN signum({offset}) * {_ratio(_TAIL, f'(sqrt(-ln({tail})) - 1.6D)')} END"
-    )
+    centre = _rational("(_p - 0.5D)", _CENTRE, "0.180625D - (_p - 0.5D) * (_p - 0.5D)")
+    tail = _rational("signum(_p - 0.5D)", _TAIL, "sqrt(-ln(least(_p, 1 - _p))) - 1.6D")
+    z = f"CASE WHEN abs(_p - 0.5D) <= 0.425D THEN {centre} WHEN least(_p, 1 - _p) >= 1e-10D THEN {tail} END"
+    return let("_p", probability, z)

@@ -11,9 +11,19 @@ MISSING_LABEL = "unknown"
 
 _OUTER_SPACE = text(r"(?U)\A\s++|(?<!\s)\s++\z")
 _SPACE_RUN = text(r"(?U)\s++")
-_ISO_DATE = text(r"\A(?!0000)\d\d\d\d-\d\d-\d\d\z")
-_PLAIN_DIGITS = text(r"\A\d{1,15}\z")
-_NUMERAL = text(r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z")
+_ISO_DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
+_PLAIN_DIGITS = r"\d{1,15}"
+_NUMERAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+
+
+def _is_exactly(value: str, pattern: str) -> str:
+    return f"{value} RLIKE " + text(rf"\A{pattern}\z")
+
+
+def _unpadded(value: str, pattern: str) -> str:
+    """The stripped text if it matches the pattern, else the empty string."""
+    padded = text(rf"\A(?U:\s*+)({pattern})(?U:\s*+)\z")
+    return f"regexp_extract({value}, {padded}, 1)"
 
 
 def strip(value: str) -> str:
@@ -37,17 +47,14 @@ def as_date(value: str, pattern: str | None = None) -> str:
     """A real day written exactly as yyyy-mm-dd, or in the given Spark date pattern; else null."""
     if pattern is not None:
         return f"try_to_date({strip(value)}, {text(pattern)})"
-    untidy = f"regexp_extract({strip(value)}, {_ISO_DATE}, 0)"
-    return f"try_cast(if({value} RLIKE {_ISO_DATE}, {value}, {untidy}) AS DATE)"
+    return f"try_cast(if({_is_exactly(value, _ISO_DATE)}, {value}, {_unpadded(value, _ISO_DATE)}) AS DATE)"
 
 
 def as_number(value: str) -> str:
     """A finite decimal numeral as a double; else null. A plain cast would accept 'NaN' and '7f'."""
-    numeral = f"try_cast(regexp_extract({strip(value)}, {_NUMERAL}, 0) AS DOUBLE)"
-    return (
-        f"CASE WHEN {value} RLIKE {_PLAIN_DIGITS} THEN double(try_cast({value} AS BIGINT)) "
-        f"WHEN abs({numeral}) < double('inf') THEN {numeral} + 0D END"
-    )
+    # The remainder by infinity keeps a finite value and makes NaN of one that overflowed.
+    finite = f"nanvl(try_cast({_unpadded(value, _NUMERAL)} AS DOUBLE) % double('inf') + 0D, NULL)"
+    return f"if({_is_exactly(value, _PLAIN_DIGITS)}, double(bigint({value})), {finite})"
 
 
 def as_integer(value: str) -> str:

@@ -9,10 +9,11 @@ from stockflow.operators.cleaning import dedup_by_key
 from stockflow.operators.relational import derive, summarize
 from stockflow.plans.facts.sales import daily_sales
 from stockflow.schemas import SERIES_DAY, SERIES_DAY_COLUMNS
+from stockflow.sources.scratch import checkpoint
 from stockflow.sources.stored_table import BY_MONTH, DEFAULT_BUCKETS, StoredTable, by_hash
 
-# A struct is never null, and within it the null of a row that no file has touched sorts lowest.
-_LATEST_FILE = "struct(file_id)"
+# A row that no file has touched ranks below every possible file id.
+_LATEST_FILE = f"coalesce(CAST(file_id AS DECIMAL(20)), {-(2**64)})"
 
 
 class DailySalesTotals:
@@ -30,7 +31,7 @@ class DailySalesTotals:
         """Apply the records of whole sales files: a file's sum for a key replaces the total, or is inserted."""
         usable = records.where("date IS NOT NULL AND units_sold IS NOT NULL")
         self.table.merge(
-            summarize(usable, [*SERIES_DAY, "file_id"], units_sold="sum(units_sold)"),
+            checkpoint(summarize(usable, [*SERIES_DAY, "file_id"], units_sold="sum(units_sold)")),
             lambda rows: dedup_by_key(rows, SERIES_DAY, _LATEST_FILE, "last", original_units="max(original_units)"),
         )
 
@@ -55,6 +56,6 @@ class ProductList:
             ELSE 'inserted'
         END"""
         self.table.merge(
-            dedup_by_key(records, ["sku_id", "file_id"], "record_no"),
+            checkpoint(dedup_by_key(records, ["sku_id", "file_id"], "record_no")),
             lambda rows: dedup_by_key(rows, ["sku_id"], _LATEST_FILE, "last", status=status),
         )

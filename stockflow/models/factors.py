@@ -63,16 +63,16 @@ class FactorModel:
         for name, keys in self.factors.items():
             cells = _scaled(cells, write_table(summarize(cells, keys, factor=ratio), child(self.folder, name)), keys)
         level = "try_divide(sum(recent_actual), sum(recent_days * scale))"
-        write_table(summarize(cells, [*SERIES, "category"], level=level), child(self.folder, "levels"))
+        levels = write_table(summarize(cells, [*SERIES, "category"], level=level), child(self.folder, "levels"))
+        write_table(summarize(levels, ["category"], usual_level="avg(level)"), child(self.folder, "usual_levels"))
 
     def predict(self, days: DataFrame) -> DataFrame:
         """Add ``expected_units`` by the stored model. A series without history starts at its category's level."""
         stored = days.sparkSession.read
-        levels = stored.parquet(child(self.folder, "levels"))
         scored = (
             derive(days, **_DAY_TYPES, scale="1D")
-            .join(levels.drop("category"), list(SERIES), "left")
-            .join(summarize(levels, ["category"], usual_level="avg(level)"), "category", "left")
+            .join(stored.parquet(child(self.folder, "levels")).drop("category"), list(SERIES), "left")
+            .join(stored.parquet(child(self.folder, "usual_levels")), "category", "left")
         )
         for name, keys in self.factors.items():
             scored = _scaled(scored, stored.parquet(child(self.folder, name)), keys)

@@ -89,6 +89,11 @@ class Timelines:
         frame = derive(self.frame, **{name: self.during(name, period) for name in self.measures})
         return replace(self, frame=frame, period=period)
 
+    def trailing_sums(self, days: int) -> Timelines:
+        """Each measure summed over the ``days`` days up to each day, from the first day that has so many."""
+        frame = derive(self.frame, **{name: arrays.sliding_sums(name, days) for name in self.measures})
+        return replace(self, frame=frame, period=self.period.last(max(self.period.days - days + 1, 0)))
+
     def only(self, *measures: str) -> Timelines:
         """Leave out all other measures."""
         return replace(self, frame=self.frame.selectExpr(*self.attributes, *measures), measures=measures)

@@ -59,10 +59,5 @@ def rolling_days_of_cover(stock: Timelines, sales_rows: DataFrame, days: int = D
     """Each day's cover at the demand of the ``days`` days up to it, as it could have been known then."""
     with_lead_in = stock.period.spanning(stock.period.shifted(1 - days))
     sales = Timelines.from_rows(sales_rows, SERIES, with_lead_in, units=UNITS_OF_DAY, row_counts="count(*)")
-    rows = derive(stock.look_up(sales.frame).daily_rows("on_hand_units"), first_day=stock.period.position_of())
-
-    def window_sum(measure: str) -> str:
-        return " + ".join(f"coalesce({measure}[first_day + {offset}], 0D)" for offset in range(days))
-
-    demand = derive(rows, avg_daily_demand_4w=f"try_divide({window_sum('units')}, {window_sum('row_counts')})")
-    return days_of_cover(demand.selectExpr(*SERIES_DAY, "on_hand_units", "avg_daily_demand_4w"))
+    rows = stock.join(sales.trailing_sums(days)).daily_rows("on_hand_units", "units", "row_counts")
+    return days_of_cover(rows.selectExpr(*SERIES_DAY, "on_hand_units", "try_divide(units, row_counts) AS avg_daily_demand_4w"))

@@ -12,6 +12,7 @@ from stockflow.operators.relational import derive, join_summary, summarize
 from stockflow.operators.timelines import Timelines
 from stockflow.plans.groupings import sku_prefix_category
 from stockflow.schemas import SERIES
+from stockflow.sources.scratch import checkpoint
 
 # The follow-up notes attached to every investigated category.
 PLAYBOOK = {
@@ -59,6 +60,7 @@ def store_contribution(daily_stock: DataFrame, n: int = 2) -> DataFrame:
     cells = summarize(
         sku_prefix_category(daily_stock), ["category", "store_id"], stockout_days="sum(stockout_flag)", days="count(*)"
     )
+    cells = checkpoint(cells)
     rates = summarize(cells, ["category"], stockout_rate="sum(stockout_days) / sum(days)")
     return cells.join(F.broadcast(top_stockout_categories(rates, n)), "category", "left_semi").drop("days")
 

@@ -56,11 +56,13 @@ def parse_sales_files(files: DataFrame) -> Uploads:
             WHEN {let("width", "size(header)", too_wide)} THEN 'a record has more fields than the header'
         END""",
     )
-    located = derive(checked, **{name: f"int(array_position(header, {text(name)})) - 1" for name in columns})
-    lines = located.selectExpr("file_id", *columns, "explode(if(reason IS NULL, slice(lines, 2, size(lines)), NULL)) AS line")
-    fields = derive(lines, fields=csv_text.fields("line"))
-    values = derive(fields, **{name: csv_text.unquoted(f"get(fields, {name})") for name in columns})
-    records = values.selectExpr("file_id", *(f"{csv_text.null_if_token(name)} AS {name}" for name in columns))
+    positions = f"transform(array({', '.join(map(text, columns))}), name -> int(array_position(header, name)) - 1)"
+    picked = let("fields", csv_text.fields("line"), f"transform(positions, i -> {csv_text.unquoted('get(fields, i)')})")
+    # Lines are split before they become rows, or a later filter on a column would split them again.
+    split = let("positions", positions, f"transform(slice(lines, 2, size(lines)), line -> {picked})")
+    records = checked.selectExpr("file_id", f"explode(if(reason IS NULL, {split}, NULL)) AS fields").selectExpr(
+        "file_id", *(f"{csv_text.null_if_token(f'get(fields, {i})')} AS {name}" for i, name in enumerate(columns))
+    )
     return Uploads(typed(records, "sales_daily"), _rejected(checked))
 
 

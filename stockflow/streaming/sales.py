@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.functions.numeric import zero_below
+from stockflow.functions.numeric import total, zero_below
 from stockflow.functions.parsing import as_date
 from stockflow.operators.relational import summarize, union_all
 from stockflow.plans.cleaning.tables import clean_inventory, clean_sales, typed
 from stockflow.schemas import SERIES_DAY, SERIES_DAY_COLUMNS, SNAPSHOT_COLUMNS
 from stockflow.sources.files import write_table
 from stockflow.sources.filesystem import child
+from stockflow.sources.scratch import checkpoint
 from stockflow.sources.stored_table import BY_MONTH, Change
 from stockflow.streaming.base import StreamJob
 
@@ -27,18 +28,18 @@ class StoreDailySales(StreamJob):
         self._prices = catalog.select("sku_id", "price")
 
     def apply(self, batch: DataFrame, change: Change) -> None:
-        write_table(batch.where(f"{as_date('date')} IS NULL"), child(self.quarantine, f"batch={change.sequence}"))
-        priced = typed(batch, "sales_daily").where("date IS NOT NULL").join(self._prices, "sku_id", "left")
-        amounts = priced.selectExpr(
-            "date",
-            "store_id",
-            "coalesce(units_sold, 0D) AS units_sold",
-            "coalesce(units_sold * price, 0D) AS revenue",
-            "1L AS row_count",
-            f"bigint({_UTC_DAY_RECEIVED} - unix_date(date) > 1) AS late_rows",
+        totals = summarize(
+            typed(batch, "sales_daily").join(self._prices, "sku_id", "left"),
+            ["date", "store_id"],
+            units_sold=total("units_sold"),
+            revenue=total("units_sold * price"),
+            row_count="count(*)",
+            late_rows=f"count_if({_UTC_DAY_RECEIVED} - unix_date(date) > 1)",
         )
+        write_table(batch.where(f"{as_date('date')} IS NULL"), child(self.quarantine, f"batch={change.sequence}"))
         sums = {name: f"sum({name})" for name in self._TOTALS}
-        self.table.merge(amounts, lambda rows: summarize(rows, ["date", "store_id"], **sums), change)
+        dated = checkpoint(totals).where("date IS NOT NULL")
+        self.table.merge(dated, lambda rows: summarize(rows, ["date", "store_id"], **sums), change)
 
 
 def sales_and_snapshots(raw_sales: DataFrame, raw_inventory: DataFrame) -> DataFrame:

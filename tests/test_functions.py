@@ -106,6 +106,7 @@ def test_array_statistics_match_pandas(spark):
         arrays.array_quantiles("x", 0.25, 0.75),
         arrays.carried_forward("x", -1),
         arrays.window_sums("x", "3"),
+        arrays.sliding_sums("x", 7),
     ]
     for values, row in zip(days, frame(spark, "x array<double>", zip(days)).selectExpr(*rules).collect(), strict=True):
         series = pd.Series(values, dtype=float)
@@ -114,6 +115,7 @@ def test_array_statistics_match_pandas(spark):
         np.testing.assert_allclose(np.array(row[2], float), series.quantile([0.25, 0.75]))
         assert row[3] == series.ffill().fillna(-1).tolist()
         assert row[4] == pytest.approx(series.fillna(0).rolling(3).sum().dropna().tolist(), abs=1e-9)
+        assert row[5] == pytest.approx(series.fillna(0).rolling(7).sum().dropna().tolist(), abs=1e-9)
 
 
 def test_runs_of_true(spark):
