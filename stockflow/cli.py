@@ -43,7 +43,8 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _analyze(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     settings = replace(DEFAULTS, cost_basis=options.cost_basis)
-    return run_analysis(spark, options.curated_folder, options.report_folder, settings, options.curated_format, options.format)
+    formats = {"curated_format": options.curated_format, "report_format": options.format}
+    return run_analysis(spark, options.curated_folder, options.report_folder, settings, **formats)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -67,13 +67,14 @@ def _reports_on_curated(curated: Mapping[str, DataFrame], settings: Settings) ->
     period = Period.observed(sales)
     if period is None:
         raise ValidationError(f"{FACT_SALES} has no dated rows")
+    contribution = stockouts.store_contribution(stock)
     return {
         "inventory_risk": lambda: segments.inventory_risk(stock, inputs, settings.overstock_days),
         "forecast_backtest": lambda: backtest.forecast_backtest(sales, period, settings),
         "replenishment_policy": lambda: policy.replenishment_policy(inputs, stock, sales, settings),
-        "stockout_investigation": lambda: stockouts.investigation_table(stockouts.category_stockout_metrics(stock, inputs)),
-        "top_stores_per_category": lambda: stockouts.top_stores_per_category(stockouts.store_contribution(stock)),
-        "top_stockout_stores": lambda: stockouts.top_stockout_stores(stockouts.store_contribution(stock)),
+        "stockout_investigation": lambda: stockouts.investigation_table(stock, inputs),
+        "top_stores_per_category": lambda: stockouts.top_stores_per_category(contribution),
+        "top_stockout_stores": lambda: stockouts.top_stockout_stores(contribution),
         "daily_demand_trend": lambda: profile.daily_demand_trend(sales),
         "weekly_seasonality": lambda: profile.weekly_seasonality(sales),
         "promo_holiday_demand": lambda: profile.demand_by_flag(sales),

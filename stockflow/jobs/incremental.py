@@ -14,7 +14,15 @@ from stockflow.operators.relational import summarize, union_all
 from stockflow.plans.cleaning.tables import clean_inventory, clean_sales
 from stockflow.plans.facts.inventory import fact_inventory, last_daily_snapshot, stock_timelines
 from stockflow.plans.facts.sales import fact_sales, sales_timelines
-from stockflow.schemas import CURATED_COLUMNS, FACT_INVENTORY, FACT_SALES, SERIES, SERIES_DAY, SERIES_DAY_COLUMNS, SNAPSHOT_COLUMNS
+from stockflow.schemas import (
+    CURATED_COLUMNS,
+    FACT_INVENTORY,
+    FACT_SALES,
+    SERIES,
+    SERIES_DAY,
+    SERIES_DAY_COLUMNS,
+    SNAPSHOT_COLUMNS,
+)
 from stockflow.settings import DEFAULTS
 from stockflow.sources.filesystem import child
 from stockflow.sources.stored_table import BY_MONTH, DEFAULT_BUCKETS, Change, StoredTable, by_hash, month_of
@@ -59,7 +67,8 @@ class IncrementalInventoryFact:
         self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS, cover_days: int = DEFAULTS.cover_days
     ):
         sales_columns = {**SERIES_DAY_COLUMNS, "units": "double", "row_count": "bigint"}
-        self.table = StoredTable(spark, child(folder, "fact"), CURATED_COLUMNS[FACT_INVENTORY], by_hash("store_id", buckets))
+        by_store = by_hash("store_id", buckets)
+        self.table = StoredTable(spark, child(folder, "fact"), CURATED_COLUMNS[FACT_INVENTORY], by_store)
         self._snapshots = StoredTable(spark, child(folder, "snapshots"), SNAPSHOT_COLUMNS, BY_MONTH)
         self._sales = StoredTable(spark, child(folder, "sales"), sales_columns, BY_MONTH)
         self._cover_days = cover_days
@@ -77,7 +86,8 @@ class IncrementalInventoryFact:
         stores = union_all(df.select("store_id") for df in (stock_rows, sales_rows))
         touched = self.table.partitions_of(stores) if notes == self.table.notes else None
         recent = self._sales.read(range(month_of(window.start), month_of(window.end) + 1)).where(window.holds())
-        demand = summarize(self.table.within(recent, touched), SERIES, avg_daily_demand_4w="sum(units) / sum(row_count)")
+        recent = self.table.within(recent, touched)
+        demand = summarize(recent, SERIES, avg_daily_demand_4w="sum(units) / sum(row_count)")
         stock = stock_timelines(self.table.within(self._snapshots.read(), touched), period)
         self.table.replace(fact_inventory(stock, demand), touched, change, **notes)
 
@@ -90,8 +100,9 @@ class IncrementalInventoryFact:
         """Keep the sales in the demand window. It only moves forward, so older ones never matter again."""
         period = _widened(self._sales, delivered)
         window = period.last(self._cover_days)
+        recent = sales_rows.where(window.holds())
         self._sales.merge(
-            sales_rows.where(window.holds()).selectExpr(*SERIES_DAY, "coalesce(units_sold, 0D) AS units", "1L AS row_count"),
+            recent.selectExpr(*SERIES_DAY, "coalesce(units_sold, 0D) AS units", "1L AS row_count"),
             lambda rows: summarize(rows, SERIES_DAY, units="sum(units)", row_count="sum(row_count)"),
             change,
             period=_as_note(period),

@@ -69,7 +69,9 @@ def _with_category(series: Timelines, catalog: DataFrame) -> Timelines:
     return found.with_attributes(category=f"coalesce(category, {text(MISSING_LABEL)})")
 
 
-def _train_and_score(model: FactorModel, series: Timelines, target: str, calendar: DataFrame, horizon: int) -> DataFrame:
+def _train_and_score(
+    model: FactorModel, series: Timelines, target: str, calendar: DataFrame, horizon: int
+) -> DataFrame:
     period = series.period
     days = enrich_calendar(series.checkpointed().daily_rows(), calendar, period)
     model.train(days, target, cutoff=period.without_last(horizon).end)

@@ -55,9 +55,12 @@ def weekly_examples(stock: Timelines, sales_rows: DataFrame, orders: DataFrame,
     """The features and outcome of every series in stock on ``last_day``, and on each day whole weeks before."""
     period = stock.period
     placed = orders.where("order_qty > 0 AND order_date IS NOT NULL").selectExpr(
-        *SERIES, f"greatest(order_date, {day(period.start)}) AS date", f"{period.position_of('expected_receipt_date')} AS due"
+        *SERIES,
+        f"greatest(order_date, {day(period.start)}) AS date",
+        f"{period.position_of('expected_receipt_date')} AS due",
     )
-    series = stock.join(sales_timelines(sales_rows, period)).join(Timelines.from_rows(placed, SERIES, period, due="max(due)"))
+    due_by_order_day = Timelines.from_rows(placed, SERIES, period, due="max(due)")
+    series = stock.join(sales_timelines(sales_rows, period)).join(due_by_order_day)
 
     def trailing(measure: str, days: int) -> str:
         return f"slice({measure}, greatest(today + 2 - {days}, 1), least(today + 1, {days}))"

@@ -28,7 +28,8 @@ def weekday_shapes(fact_sales: DataFrame) -> DataFrame:
     Shares are rounded far below any real difference, so that proportional series get equal shapes.
     """
     means = {name: f"avg(units_sold) FILTER (WHERE weekday = {i})" for i, name in enumerate(SHARES)}
-    weeks = derive(summarize(derive(fact_sales, weekday="weekday(date)"), SERIES, **means), weekly_units=" + ".join(SHARES))
+    weekdays = summarize(derive(fact_sales, weekday="weekday(date)"), SERIES, **means)
+    weeks = derive(weekdays, weekly_units=" + ".join(SHARES))
     return derive(weeks.where("weekly_units > 0"), **{name: rounded(f"{name} / weekly_units", 12) for name in SHARES})
 
 

@@ -36,7 +36,8 @@ def running_totals(df: DataFrame, order: Ordering, by: Sequence[str] = (), **amo
     sliced = checkpoint(derive(spread, _slice="spark_partition_id()"))
     subtotals = summarize(sliced, [*by, "_slice"], **{name: f"sum({name})" for name in amounts})
     if by:
-        earlier = f"OVER (PARTITION BY {', '.join(by)} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        earlier = f"OVER (PARTITION BY {', '.join(by)} ORDER BY _slice {frame})"
         offsets = derive(subtotals, _earlier=f"count(*) {earlier}", **{f"_{n}": f"sum({n}) {earlier}" for n in amounts})
         # Only a group that crosses into a slice has an offset there: at most one row per slice.
         offsets = offsets.where("_earlier > 0").drop("_earlier", *amounts)

@@ -81,9 +81,11 @@ def _solve(equations: DataFrame) -> DataFrame:
     def a(i: int, j: int) -> str:
         return _at("a", i, j)
 
-    cofactors = {f"c{i}{j}": f"{a(i + 1, j + 1)} * {a(i + 2, j + 2)} - {a(i + 1, j + 2)} * {a(i + 2, j + 1)}" for i, j in _PAIRS}
+    def cofactor(i: int, j: int) -> str:
+        return f"{a(i + 1, j + 1)} * {a(i + 2, j + 2)} - {a(i + 1, j + 2)} * {a(i + 2, j + 1)}"
+
     invariants = derive(
-        derive(equations, **cofactors),
+        derive(equations, **{f"c{i}{j}": cofactor(i, j) for i, j in _PAIRS}),
         determinant=_add(f"a0{j} * c0{j}" for j in _AXES),
         minors=_add(f"c{i}{i}" for i in _AXES),
         trace=_add(a(i, i) for i in _AXES),

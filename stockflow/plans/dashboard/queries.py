@@ -18,7 +18,8 @@ def _extract(data: Warehouse) -> DataFrame:
 
 def dashboard_extract(spark: SparkSession, data_dir: str, extract_path: str | None = None) -> DataFrame:
     """Daily sales, daily stock and planning demand in one table, published for the dashboard."""
-    return write_table(_extract(Warehouse.open(spark, data_dir)), extract_path or new_folder(spark, "dashboard-extract"))
+    extract = _extract(Warehouse.open(spark, data_dir))
+    return write_table(extract, extract_path or new_folder(spark, "dashboard-extract"))
 
 
 def fill_rate(spark: SparkSession, data_dir: str) -> DataFrame:

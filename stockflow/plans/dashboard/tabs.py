@@ -74,6 +74,7 @@ def tab_measures(extract: DataFrame, backtest: DataFrame, risk_today: DataFrame,
         for tab, measures in TAB_MEASURES.items()
         for name, sql in measures.items()
     )
-    groups = summarize(derive(series, member="explode(array(category, 'TOTAL'))"), ["member"], measures=f"array({values})")
+    members = derive(series, member="explode(array(category, 'TOTAL'))")
+    groups = summarize(members, ["member"], measures=f"array({values})")
     rows = groups.selectExpr("member AS category", "inline(measures) AS (tab, measure, value)")
     return rows.selectExpr("tab", "category", "measure", "value")

@@ -65,7 +65,8 @@ def sku_promo_uplift(fact_sales: DataFrame, daily_stock: DataFrame) -> DataFrame
         promo_stockout_rate="avg(stockout_flag) FILTER (WHERE promo_flag != 0)",
         regular_stockout_rate="avg(stockout_flag) FILTER (WHERE promo_flag = 0)",
     )
-    return derive(sales, uplift_ratio="try_divide(promo_avg_units, regular_avg_units)").join(stockouts, "sku_id", "left")
+    uplift = derive(sales, uplift_ratio="try_divide(promo_avg_units, regular_avg_units)")
+    return uplift.join(stockouts, "sku_id", "left")
 
 
 def approx_selling_assortment(sales_rows: DataFrame) -> DataFrame:

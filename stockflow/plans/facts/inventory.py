@@ -47,7 +47,8 @@ def trailing_avg_demand(sales_rows: DataFrame, window: Period | None) -> DataFra
 
 def days_of_cover(df: DataFrame) -> DataFrame:
     """Add the days that stock lasts at ``avg_daily_demand_4w``; 0 when that is missing or not positive."""
-    return derive(df, days_of_cover=f"if(avg_daily_demand_4w > 0, {rounded('on_hand_units / avg_daily_demand_4w')}, 0D)")
+    cover = rounded("on_hand_units / avg_daily_demand_4w")
+    return derive(df, days_of_cover=f"if(avg_daily_demand_4w > 0, {cover}, 0D)")
 
 
 def fact_inventory(stock: Timelines, demand: DataFrame) -> DataFrame:
@@ -60,4 +61,5 @@ def rolling_days_of_cover(stock: Timelines, sales_rows: DataFrame, days: int = D
     with_lead_in = stock.period.spanning(stock.period.shifted(1 - days))
     sales = Timelines.from_rows(sales_rows, SERIES, with_lead_in, units=UNITS_OF_DAY, row_counts="count(*)")
     rows = stock.join(sales.trailing_sums(days)).daily_rows("on_hand_units", "units", "row_counts")
-    return days_of_cover(rows.selectExpr(*SERIES_DAY, "on_hand_units", "try_divide(units, row_counts) AS avg_daily_demand_4w"))
+    demand = rows.selectExpr(*SERIES_DAY, "on_hand_units", "try_divide(units, row_counts) AS avg_daily_demand_4w")
+    return days_of_cover(demand)

@@ -42,7 +42,8 @@ def enrich_calendar(df: DataFrame, calendar: DataFrame, period: Period) -> DataF
 
 def with_prices(sales: Timelines, catalog: DataFrame) -> Timelines:
     """Add each series' ``price`` and ``cost``, as far as the catalog has these columns."""
-    return sales.look_up(catalog.selectExpr("sku_id", *(c for c in ("price", "cost") if c in catalog.columns)), ["sku_id"])
+    present = [name for name in ("price", "cost") if name in catalog.columns]
+    return sales.look_up(catalog.selectExpr("sku_id", *present), ["sku_id"])
 
 
 def revenue_and_margin(df: DataFrame) -> DataFrame:

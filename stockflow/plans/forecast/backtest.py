@@ -17,7 +17,9 @@ from stockflow.settings import DEFAULTS, Settings
 NEGLIGIBLE = 1e-9
 
 
-def time_split(fact_sales: DataFrame, period: Period, horizon: int = DEFAULTS.horizon_days) -> tuple[DataFrame, DataFrame]:
+def time_split(
+    fact_sales: DataFrame, period: Period, horizon: int = DEFAULTS.horizon_days
+) -> tuple[DataFrame, DataFrame]:
     """The training rows and the held-out rows, which are those of the period's last ``horizon`` days."""
     return fact_sales.where(period.without_last(horizon).holds()), fact_sales.where(period.last(horizon).holds())
 
@@ -71,7 +73,9 @@ def forecast_backtest(
     return forecasts.selectExpr(*SERIES_DAY, "units_sold", "forecast_naive", "forecast_reg")
 
 
-def series_regression_forecast(fact_sales: DataFrame, period: Period, horizon: int = DEFAULTS.horizon_days) -> DataFrame:
+def series_regression_forecast(
+    fact_sales: DataFrame, period: Period, horizon: int = DEFAULTS.horizon_days
+) -> DataFrame:
     """The held-out rows with the forecast of their own series' regression; null without training rows."""
     train, held_out = time_split(fact_sales, period, horizon)
     return floored_prediction(join_summary(held_out, fit_demand_regression(train, SERIES), SERIES)).selectExpr(

@@ -57,10 +57,14 @@ def smoothed_demand_level(sales: Timelines, weights: Sequence[float] = SMOOTHING
             named_struct('level', _state.level + _alpha * {error}, 'squares', _state.squares + {error} * {error}),
         _state -> named_struct('alpha', _alpha, 'squares', _state.squares, 'level', _state.level))"""
     trials = f"transform(array({', '.join(map(double, sorted(weights)))}), _alpha -> {smoothed})"
-    first_best = f"filter(_trials, _trial -> _trial.squares <= array_min(_trials.squares) * {double(1 + NEGLIGIBLE)})[0]"
+    tied = f"array_min(_trials.squares) * {double(1 + NEGLIGIBLE)}"
+    first_best = f"filter(_trials, _trial -> _trial.squares <= {tied})[0]"
     best = derive(sales.frame, best=let("_days", zero_filled("units_sold"), let("_trials", trials, first_best)))
     return best.selectExpr(
-        *SERIES, "best.alpha", "best.squares AS squared_error", f"{zero_below('best.level', NEGLIGIBLE)} AS demand_level"
+        *SERIES,
+        "best.alpha",
+        "best.squares AS squared_error",
+        f"{zero_below('best.level', NEGLIGIBLE)} AS demand_level",
     )
 
 

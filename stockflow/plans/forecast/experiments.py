@@ -48,11 +48,13 @@ def promo_feature_experiment(
     """The regression's scores with each set of features, on all held-out days and on promotion days."""
     each_set = f"explode(array({', '.join(map(text, feature_sets))}))"
 
+    def masked(feature: str) -> str:
+        """The feature, or 0 in sets without it: a constant gets no slope, as if it were left out."""
+        users = ", ".join(text(name) for name, used in feature_sets.items() if feature in used)
+        return f"if(feature_set IN ({users}), {feature}, 0)" if users else "0"
+
     def per_feature_set(df: DataFrame) -> DataFrame:
-        # A feature held at 0 gets no slope, which is the same as leaving it out.
-        users = {f: ", ".join(text(name) for name, used in feature_sets.items() if f in used) for f in CALENDAR_FEATURES}
-        masks = {f: f"if(feature_set IN ({names}), {f}, 0)" if names else "0" for f, names in users.items()}
-        return derive(derive(df, feature_set=each_set), **masks)
+        return derive(derive(df, feature_set=each_set), **{feature: masked(feature) for feature in CALENDAR_FEATURES})
 
     train, held_out = time_split(fact_sales, period, horizon)
     models = _fit_cells(per_feature_set(_training_cells(train)), "feature_set")

@@ -56,7 +56,8 @@ def series_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_next_28_days(spark: SparkSession, data_dir: str, forecast_path: str | None = None) -> DataFrame:
     """Every series' forecasts for the four weeks after the last sales date, published as a table."""
     data = Warehouse.open(spark, data_dir)
-    return write_table(baselines.forecast_ahead(data.sales, data.calendar), forecast_path or new_folder(spark, "forecast"))
+    forecasts = baselines.forecast_ahead(data.sales, data.calendar)
+    return write_table(forecasts, forecast_path or new_folder(spark, "forecast"))
 
 
 def smoothed_demand_level(spark: SparkSession, data_dir: str) -> DataFrame:

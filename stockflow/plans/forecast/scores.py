@@ -21,11 +21,12 @@ def score_models(df: DataFrame, models: Mapping[str, str], by: Sequence[str] = (
 
     ``models`` maps a name to the SQL of its forecast of ``units_sold``.
     """
-    scores = (
-        f"struct({text(name)}, count(units_sold), {', '.join(score('units_sold', sql) for score in (wape, mape, bias))})"
-        for name, sql in models.items()
-    )
-    return summarize(df, by, scores=f"array({', '.join(scores)})").selectExpr(
+
+    def model_row(name: str) -> str:
+        measures = (measure("units_sold", models[name]) for measure in (wape, mape, bias))
+        return f"struct({text(name)}, count(units_sold), {', '.join(measures)})"
+
+    return summarize(df, by, scores=f"array({', '.join(map(model_row, models))})").selectExpr(
         *by, "inline(scores) AS (model, scored_rows, wape, mape, bias)"
     )
 

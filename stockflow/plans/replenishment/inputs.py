@@ -60,7 +60,9 @@ def service_level(
     return derive(joined, service_level_target=f"coalesce(service_level_target, {double(default)})")
 
 
-def service_z_score(df: DataFrame, level: str = "service_level_target", clamp: tuple[float, float] | None = None) -> DataFrame:
+def service_z_score(
+    df: DataFrame, level: str = "service_level_target", clamp: tuple[float, float] | None = None
+) -> DataFrame:
     """Add ``service_level``, the expression ``level`` held within ``clamp``, and its normal quantile ``z``."""
     if clamp:
         level = f"least(greatest({level}, {double(clamp[0])}), {double(clamp[1])})"

@@ -15,7 +15,9 @@ def orders_net_of_open_orders(plan: DataFrame, orders: DataFrame, today: date) -
     """The orders to place for series that are below their reorder point even with what is on its way."""
     on_the_way = orders.where(f"order_qty > 0 AND order_date <= {day(today)} AND {day(today)} < expected_receipt_date")
     joined = plan.join(summarize(on_the_way, SERIES, open_units="sum(order_qty)"), list(SERIES), "left")
-    positions = derive(joined, on_order_units="coalesce(open_units, 0D)", inventory_position="on_hand_units + on_order_units")
+    positions = derive(
+        joined, on_order_units="coalesce(open_units, 0D)", inventory_position="on_hand_units + on_order_units"
+    )
     return positions.where("inventory_position < rop").selectExpr(
         *SERIES,
         "on_hand_units",

@@ -25,7 +25,9 @@ TESTED_SERVICE_LEVELS = (0.94, 0.95, 0.96, 0.97, 0.99, 0.999)
 
 def lead_time_spread(df: DataFrame, orders: DataFrame) -> DataFrame:
     """Add the number of a series' orders with a lead time, and their sample standard deviation or 0."""
-    spread = summarize(orders, SERIES, order_count="count(lead_time_days)", lead_time_std_dev="stddev_samp(lead_time_days)")
+    spread = summarize(
+        orders, SERIES, order_count="count(lead_time_days)", lead_time_std_dev="stddev_samp(lead_time_days)"
+    )
     return derive(
         df.join(spread, list(SERIES), "left"),
         order_count="coalesce(order_count, 0)",
@@ -42,11 +44,12 @@ def series_lead_times(series: DataFrame, orders: DataFrame, default: float = DEF
 def lead_time_safety_stock(inputs: DataFrame, orders: DataFrame) -> DataFrame:
     """Safety stock and reorder point that cover varying lead times as well as varying demand."""
     variance = "lead_time_days * pow(demand_std_dev, 2) + pow(avg_daily_demand * lead_time_std_dev, 2)"
+    both = f"if(lead_time_std_dev > 0, z * sqrt({variance}), NULL)"
     return (
         lead_time_spread(inputs, orders)
         .transform(service_z_score)
         .transform(safety_stock, into="demand_only_safety_stock")
-        .transform(derive, safety_stock=f"greatest(if(lead_time_std_dev > 0, z * sqrt({variance}), NULL), demand_only_safety_stock)")
+        .transform(derive, safety_stock=f"greatest({both}, demand_only_safety_stock)")
         .transform(reorder_point, into="rop")
         .selectExpr(*SERIES, "lead_time_std_dev", "demand_only_safety_stock", "safety_stock", "rop")
     )
@@ -77,9 +80,12 @@ def service_level_backtest(
         .where(f"lead_time_days BETWEEN 1 AND {horizon}")
         .transform(derive, demands=window_sums("held_out", "int(lead_time_days)"))
     )
-    tested = derive(series, level=each_level).transform(service_z_score, "level").transform(safety_stock).transform(reorder_point)
+    tested = reorder_point(safety_stock(service_z_score(derive(series, level=each_level), "level")))
     outcomes = tested.selectExpr(
-        "service_level", "safety_stock", "size(demands) AS windows", "size(filter(demands, d -> d <= reorder_point)) AS covered"
+        "service_level",
+        "safety_stock",
+        "size(demands) AS windows",
+        "size(filter(demands, units -> units <= reorder_point)) AS covered",
     )
     every_level = sales.frame.sparkSession.range(1, numPartitions=1).selectExpr(f"{each_level} AS service_level")
     return summarize(

@@ -42,7 +42,7 @@ def approx_cover_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def stockout_investigation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two categories with the highest stockout rate, their lost sales and demand spread, and next steps."""
     data = Warehouse.open(spark, data_dir)
-    return stockouts.investigation_table(stockouts.category_stockout_metrics(data.daily_stock, data.planning_demand))
+    return stockouts.investigation_table(data.daily_stock, data.planning_demand)
 
 
 def store_stockout_contribution(spark: SparkSession, data_dir: str) -> DataFrame:

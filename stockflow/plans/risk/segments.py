@@ -54,7 +54,9 @@ def risk_actions(df: DataFrame) -> DataFrame:
     return derive(df, recommended_action=f"CASE risk_segment {cases} END")
 
 
-def inventory_risk(daily_stock: DataFrame, inputs: DataFrame, overstock_days: float = DEFAULTS.overstock_days) -> DataFrame:
+def inventory_risk(
+    daily_stock: DataFrame, inputs: DataFrame, overstock_days: float = DEFAULTS.overstock_days
+) -> DataFrame:
     """Every given stock row with its exposure, segment and action; pass the last day's for today's picture."""
     return (
         inventory_exposure(daily_stock.selectExpr(*SERIES_DAY, "on_hand_units"), inputs)
@@ -87,7 +89,10 @@ def current_risk(risk: DataFrame) -> DataFrame:
     The current run starts the day after any other segment was last seen, so no ordering is needed.
     """
     figures = ("on_hand_units", "avg_daily_demand", "doh", "lt_demand")
-    last_seen = (f"struct(max(date) FILTER (WHERE risk_segment = {text(s)}) AS date, {text(s)} AS segment)" for s in ACTIONS)
+    last_seen = (
+        f"struct(max(date) FILTER (WHERE risk_segment = {segment}) AS date, {segment} AS segment)"
+        for segment in map(text, ACTIONS)
+    )
     series = summarize(
         risk,
         SERIES,
@@ -106,7 +111,8 @@ def current_risk(risk: DataFrame) -> DataFrame:
 def approx_cover_quantiles(fact_inventory: DataFrame) -> DataFrame:
     """Estimated percentiles of days of cover per category and in total, from mergeable summaries."""
     fractions = ", ".join(double(percent / 100) for percent in COVER_PERCENTILES)
-    groups = sku_prefix_category(fact_inventory).selectExpr("explode(array(category, 'TOTAL')) AS category", "days_of_cover")
+    days = sku_prefix_category(fact_inventory)
+    groups = days.selectExpr("explode(array(category, 'TOTAL')) AS category", "days_of_cover")
     estimates = f"percentile_approx(days_of_cover, array({fractions}), {PERCENTILE_ACCURACY})"
     return summarize(groups, ["category"], row_count="count(*)", estimates=estimates).selectExpr(
         "category", "row_count", *(f"estimates[{i}] AS p{percent:02d}" for i, percent in enumerate(COVER_PERCENTILES))

@@ -50,8 +50,9 @@ def category_stockout_metrics(daily_stock: DataFrame, inputs: DataFrame, n: int
     return derive(top_stockout_categories(categories, n), **{name: rounded(name) for name in metrics})
 
 
-def investigation_table(metrics: DataFrame, playbook: Mapping[str, str] = PLAYBOOK) -> DataFrame:
-    """The metrics with the playbook's notes as further columns."""
+def investigation_table(daily_stock: DataFrame, inputs: DataFrame, playbook: Mapping[str, str] = PLAYBOOK) -> DataFrame:
+    """The metrics of the two worst categories, with the playbook's notes as further columns."""
+    metrics = category_stockout_metrics(daily_stock, inputs)
     return derive(metrics, **{name: text(note) for name, note in playbook.items()})
 
 
@@ -79,7 +80,9 @@ def top_stockout_stores(contribution: DataFrame, n: int = 10) -> DataFrame:
 
 def stockout_concentration(daily_stock: DataFrame) -> DataFrame:
     """All stores ranked by stockout days, with their own and their cumulative share of the total."""
-    stores = summarize(daily_stock, ["store_id"], stockout_days="sum(stockout_flag)", stockout_rate="avg(stockout_flag)")
+    stores = summarize(
+        daily_stock, ["store_id"], stockout_days="sum(stockout_flag)", stockout_rate="avg(stockout_flag)"
+    )
     ranked = running_totals(stores, [F.desc("stockout_days"), "store_id"], rank="1", days_so_far="stockout_days")
     return derive(
         ranked.withColumn("all_days", ranked.selectExpr("sum(stockout_days)").scalar()),

@@ -67,8 +67,11 @@ def store_to_store_transfers(allocation: DataFrame) -> DataFrame:
     )
     for side, role in (("from", "give"), ("to", "receive")):
         queue = moving.where(f"role = '{role}'").selectExpr(
-            "sku_id", f"queue_no AS {side}_no", f"store_id AS {side}_store_id", f"queue_start + moved_units AS {side}_end"
+            "sku_id",
+            f"queue_no AS {side}_no",
+            f"store_id AS {side}_store_id",
+            f"queue_start + moved_units AS {side}_end",
         )
         heads = heads.join(queue, ["sku_id", f"{side}_no"])
-    shipments = heads.selectExpr("sku_id", "from_store_id", "to_store_id", "least(from_end, to_end) - queue_start AS units")
-    return shipments.where("units > 0")
+    shipments = derive(heads, units="least(from_end, to_end) - queue_start").where("units > 0")
+    return shipments.selectExpr("sku_id", "from_store_id", "to_store_id", "units")

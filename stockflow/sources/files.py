@@ -55,11 +55,13 @@ def _csv_layouts(spark: SparkSession, path: str) -> dict[_Layout, list[str]]:
     Spark maps CSV columns by position, so files with different headers need their own reads. And it
     can spread a large file over many tasks only if no quoted value holds a line break.
     """
-    lines = spark.read.text(path).where("value != ''").selectExpr("value", "_metadata.file_path", "_metadata.file_block_start")
+    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start")
     # collect_set rather than bool_or: it makes this a hash aggregate, so the lines aren't sorted.
     open_quotes = f"array_contains(collect_set({csv_text.has_open_quote('value')}), true)"
-    blocks = summarize(lines, ["file_path", "file_block_start"], line="first(value)", open_quotes=open_quotes)
-    files = summarize(blocks, ["file_path"], header="min_by(line, file_block_start)", open_quotes="bool_or(open_quotes)")
+    blocks = summarize(
+        lines.where("value != ''"), ["file_path", "file_block_start"], line="first(value)", open_quotes=open_quotes
+    )
+    files = summarize(blocks, ["file_path"], header="min_by(line, file_block_start)", open_quotes="any(open_quotes)")
     layouts = defaultdict(list)
     for file in files.collect():
         header = next(csv.reader([file.header.removeprefix("\N{BYTE ORDER MARK}")]))

@@ -125,7 +125,8 @@ class StoredTable:
         if strays := written.keys() & kept.keys():
             raise ValueError(f"rows belong to partitions that are not being replaced: {sorted(strays)}")
         applied = {**before.applied, **dict([change] if change else [])}
-        self._publish(Commit(before.partitioning, before.version + 1, kept | written, applied, {**before.notes, **notes}))
+        notes = {**before.notes, **notes}
+        self._publish(Commit(before.partitioning, before.version + 1, kept | written, applied, notes))
         self._own_folders.update(filesystem.child(target, f"part={part}") for part in written)
         self._remove_own_folders(keep={*self._live(before).values(), *self._live(self._commit).values()})
 
@@ -144,7 +145,8 @@ class StoredTable:
         return sorted(set(present) - set(self._live(self._commit).values()))
 
     def _live(self, commit: Commit) -> dict[int, str]:
-        return {int(p): filesystem.child(self._path, "data", folder, f"part={p}") for p, folder in commit.folders.items()}
+        data = filesystem.child(self._path, "data")
+        return {int(part): filesystem.child(data, folder, f"part={part}") for part, folder in commit.folders.items()}
 
     def _latest_commit(self) -> Commit | None:
         commits = filesystem.child(self._path, "commits")

@@ -48,4 +48,5 @@ def stream_reorder_alerts(spark: SparkSession, data_dir: str, state_folder: str
 def stream_sold_out_sales(spark: SparkSession, data_dir: str, state_folder: str | None = None) -> DataFrame:
     """Sales and unmet demand on the days that closed sold out."""
     job = SoldOutSales(spark, state_folder or new_folder(spark, "sold-out-sales"))
-    return job.catch_up(sales_and_snapshots(_feed(spark, data_dir, "sales_daily"), _feed(spark, data_dir, "inventory_daily")))
+    sales, snapshots = _feed(spark, data_dir, "sales_daily"), _feed(spark, data_dir, "inventory_daily")
+    return job.catch_up(sales_and_snapshots(sales, snapshots))
