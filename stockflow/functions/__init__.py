@@ -1,6 +1,4 @@
-"""Scalar and aggregate rules, written as Spark SQL expressions.
+"""Scalar, array and aggregate rules as column expressions.
 
-Each function takes and returns SQL text, so a rule can be used in ``selectExpr``, ``where``,
-``functions.expr`` or ``spark.sql`` alike. All of them run inside the JVM and give the same result
-with ANSI mode on or off.
+All are built from Spark's own functions and give the same result with ANSI mode on or off.
 """

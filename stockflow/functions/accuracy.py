@@ -1,22 +1,26 @@
 """Forecast accuracy as aggregates. All are ratios, and rows without an actual value don't count."""
 
-from stockflow.functions.numeric import total
-
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def _per_actual_unit(error: str, actual: str) -> str:
-    return f"({total(error)} / greatest(sum({actual}), 1D))"
+from stockflow.functions.numeric import total
 
 
-def wape(actual: str, forecast: str) -> str:
+def wape(actual: Column, forecast: Column) -> Column:
     """Weighted absolute percentage error: the absolute errors over the actual units, at least 1."""
-    return _per_actual_unit(f"abs({actual} - {forecast})", actual)
+    return per_actual_unit(F.abs(actual - forecast), actual)
 
 
-def bias(actual: str, forecast: str) -> str:
+def bias(actual: Column, forecast: Column) -> Column:
     """The signed errors over the actual units, at least 1. Positive means over-forecast."""
-    return _per_actual_unit(f"{forecast} - {actual}", actual)
+    return per_actual_unit(forecast - actual, actual)
 
 
-def mape(actual: str, forecast: str) -> str:
+def mape(actual: Column, forecast: Column) -> Column:
     """Mean absolute percentage error over the rows whose actual is not 0; null if there are none."""
-    return f"avg(try_divide(abs({actual} - {forecast}), {actual}))"
+    return F.avg(F.try_divide(F.abs(actual - forecast), actual))
+
+
+def per_actual_unit(error: Column, actual: Column) -> Column:
+    """The total of an error over the total of the actual units, which counts as at least 1."""
+    return total(error) / F.greatest(F.sum(actual), F.lit(1.0))

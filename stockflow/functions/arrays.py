@@ -1,88 +1,115 @@
 """Statistics and fills over an array of doubles with one slot per day, null where nothing is known."""
 
-from stockflow.functions.literals import double
+from collections.abc import Callable
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def let(name: str, value: str, body: str) -> str:
-    """Evaluate ``value`` once and call it ``name`` in ``body``.
+from stockflow.functions.columns import ColumnOrName
 
-    The optimizer may inline a column into a lambda, where it would be evaluated for each element.
+
+def once(value: ColumnOrName, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once per row.
+
+    Spark computes an expression inside a lambda anew for each element, and its optimizer may move
+    even the expression behind a plain column reference there.
     """
-    return f"transform(array({value}), {name} -> {body})[0]"
+    return F.get(F.transform(F.array(value), use), 0)
 
 
-def nulls(count: int) -> str:
+def nulls(count: int) -> Column:
     """An array of ``count`` unknown days."""
-    return f"array_repeat(double(NULL), {count})"
+    return F.array_repeat(F.lit(None), count)
 
 
-def zero_filled(values: str) -> str:
+def zero_filled(values: ColumnOrName) -> Column:
     """The array with 0 in place of null."""
-    return f"transform({values}, _x -> coalesce(_x, 0D))"
+    return F.transform(values, F.zeroifnull)
 
 
-def array_sum(values: str) -> str:
+def array_sum(values: ColumnOrName) -> Column:
     """The sum, nulls counting as 0."""
-    return f"aggregate({values}, 0D, (_sum, _x) -> _sum + coalesce(_x, 0D))"
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + F.zeroifnull(value))
 
 
-def array_mean(values: str) -> str:
+def array_mean(values: ColumnOrName) -> Column:
     """The mean, nulls counting as 0; 0 for an empty array."""
-    return let("_all", values, f"{array_sum('_all')} / greatest(size(_all), 1)")
+    return F.zeroifnull(F.try_divide(array_sum(values), F.size(values)))
 
 
-def array_std_dev(values: str) -> str:
+def array_std_dev(values: ColumnOrName) -> Column:
     """The sample standard deviation, nulls counting as 0; 0 for fewer than two slots."""
-    deviation = "(coalesce(_x, 0D) - _mean)"
-    squares = f"aggregate(_sample, 0D, (_sum, _x) -> _sum + {deviation} * {deviation})"
-    spread = let("_mean", array_mean("_sample"), f"sqrt({squares} / greatest(size(_sample) - 1, 1))")
-    return let("_sample", values, spread)
+    squares = once(array_mean(values), lambda mean: F.transform(values, lambda x: F.pow(F.zeroifnull(x) - mean, 2)))
+    return F.sqrt(array_sum(squares) / F.greatest(F.size(values) - 1, F.lit(1)))
 
 
-def array_quantiles(values: str, *fractions: float) -> str:
+def array_quantiles(values: ColumnOrName, *fractions: float) -> Column:
     """An array of exact, linearly interpolated quantiles of the non-null values."""
 
-    def quantile(fraction: float) -> str:
-        position = f"((size(_sorted) - 1) * {double(fraction)})"
-        low, high = f"get(_sorted, int(floor({position})))", f"get(_sorted, int(ceil({position})))"
-        return f"{low} + ({high} - {low}) * ({position} - floor({position}))"
+    def quantile(ordered: Column, fraction: Column) -> Column:
+        position = (F.size(ordered) - 1) * fraction
+        low, high = F.get(ordered, position.cast("int")), F.get(ordered, F.ceil(position).cast("int"))
+        return low + (high - low) * (position % 1)
 
-    return let("_sorted", f"sort_array(array_compact({values}))", f"array({', '.join(map(quantile, fractions))})")
+    wanted = F.lit([float(fraction) for fraction in fractions])
+    ascending = F.sort_array(F.array_compact(values))
+    return once(ascending, lambda ordered: F.transform(wanted, lambda fraction: quantile(ordered, fraction)))
 
 
-def carried_forward(values: str, default: float) -> str:
+def carried_forward(values: ColumnOrName, default: float) -> Column:
     """Each null replaced by the last value before it, or by ``default`` if there is none."""
-    changes = "filter(sequence(0, size(_known) - 1), _day -> _day = 0 OR _known[_day] IS NOT NULL)"
-    length = "coalesce(get(_changes, _i + 1), size(_known)) - _day"
-    spans = f"transform(_changes, (_day, _i) -> array_repeat(coalesce(_known[_day], {double(default)}), {length}))"
-    return let("_known", values, let("_changes", changes, f"flatten({spans})"))
+
+    def repeat_until_next(days: Column, starts: Column) -> Column:
+        def span(start: Column, index: Column) -> Column:
+            end = F.ifnull(F.get(starts, index + 1), F.size(days))
+            return F.array_repeat(F.ifnull(F.get(days, start), F.lit(float(default))), end - start)
+
+        return F.flatten(F.transform(starts, span))
+
+    def fill(days: Column) -> Column:
+        starts = F.array_compact(F.transform(days, lambda value, day: F.when((day == 0) | F.isnotnull(value), day)))
+        return once(starts, lambda found: repeat_until_next(days, found))
+
+    return once(values, fill)
 
 
-def true_runs(flags: str) -> str:
+def true_runs(flags: ColumnOrName) -> Column:
     """The unbroken runs of true in a boolean array, as structs of 0-based ``first`` and ``last``."""
-    edges = "filter(sequence(0, size(_flags)), _i -> (get(_flags, _i) IS TRUE) != (get(_flags, _i - 1) IS TRUE))"
-    starts = "filter(_edges, (_edge, _i) -> _i % 2 = 0)"
-    runs = f"transform({starts}, (_edge, _i) -> named_struct('first', _edge, 'last', _edges[2 * _i + 1] - 1))"
-    return let("_flags", flags, let("_edges", edges, runs))
 
+    def ends(days: Column, side: int) -> Column:
+        """The true days whose neighbour on one side is not true."""
+        return F.array_compact(
+            F.transform(days, lambda flag, day: F.when(flag & ~F.get(days, day + side).eqNullSafe(True), day))
+        )
 
-def window_sums(values: str, width: str) -> str:
+    runs = once(flags, lambda days: F.arrays_zip(ends(days, -1), ends(days, 1)))
+    return runs.cast("array<struct<first: int, last: int>>")
+
+
+def window_sums(values: ColumnOrName, width: Column) -> Column:
     """The sum of each run of ``width`` consecutive slots, nulls as 0; empty if the array is shorter."""
-    starts = "filter(sequence(1, size(_days)), _i -> _i BETWEEN 1 AND size(_days) - _width + 1)"
-    sums = f"transform({starts}, _i -> {array_sum('slice(_days, _i, _width)')})"
-    return let("_days", values, let("_width", width, sums))
 
+    def sums(days: Column) -> Column:
+        starts = F.slice(days, 1, F.greatest(F.size(days) - width + 1, F.lit(0)))
+        return F.transform(starts, lambda _, day: array_sum(F.slice(days, day + 1, width)))
+
+    return once(values, sums)
 
-def sliding_sums(values: str, width: int) -> str:
-    """``window_sums`` for a fixed width, in a few passes: each adds two shifted arrays of half the width."""
 
-    def add(left: str, right: str, shift: int, summed: int) -> str:
-        length = f"greatest(size(_ones) - {summed - 1}, 0)"
-        return f"zip_with(slice({left}, 1, {length}), slice({right}, {shift + 1}, {length}), (_a, _b) -> _a + _b)"
+def sliding_sums(values: ColumnOrName, width: int) -> Column:
+    """``window_sums`` for a fixed width, in a few passes: each adds two shifted arrays of half the width.
+
+    Differences of a running total would take one pass, but would leave rounding noise in empty windows.
+    """
+
+    def add_shifted(left: Column, right: Column, shift: int) -> Column:
+        return F.array_compact(F.zip_with(left, F.slice(right, shift + 1, F.size(right)), lambda a, b: a + b))
 
-    def sums(summed: int) -> str:
+    def sums(days: Column, summed: int) -> Column:
+        if summed == 1:
+            return days
         if summed % 2:
-            return add(sums(summed - 1), "_ones", summed - 1, summed) if summed > 1 else "_ones"
-        return let("_halves", sums(summed // 2), add("_halves", "_halves", summed // 2, summed))
+            return add_shifted(sums(days, summed - 1), days, summed - 1)
+        return once(sums(days, summed // 2), lambda halves: add_shifted(halves, halves, summed // 2))
 
-    return let("_ones", zero_filled(values), sums(width))
+    return once(zero_filled(values), lambda days: sums(days, width))

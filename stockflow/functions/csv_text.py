@@ -5,40 +5,47 @@
 
 from collections.abc import Sequence
 
-from stockflow.functions.literals import text
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # What spreadsheets and data tools write for a missing value.
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None")
 
-_BYTE_ORDER_MARK = text(r"\A\x{FEFF}")
-_LINE_END = text(r"\r?\n")
+_BYTE_ORDER_MARK = r"\A\x{FEFF}"
+_LINE_END = r"\r?\n"
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = text(rf'((?:"{_QUOTED_TEXT}")?+[^,]*+),')
-_CLOSED_FIELDS = text(rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+\z')
-_QUOTED_FIELD = text(rf'(?s)\A"({_QUOTED_TEXT})"(.*)\z')
+_QUOTED_FIELD = rf'(?s)\A"({_QUOTED_TEXT})"(.*)\z'
+# These two match a line whose last field is also followed by a comma.
+_FIELD = rf'((?:"{_QUOTED_TEXT}")?+[^,]*+),'
+_CLOSED_FIELDS = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+\z'
 
 
-def lines(content: str) -> str:
+def lines(content: Column) -> Column:
     """The non-empty lines of a file, without a byte order mark or line ends."""
-    return f"array_remove(split(regexp_replace({content}, {_BYTE_ORDER_MARK}, ''), {_LINE_END}), '')"
+    return F.array_remove(F.split(F.regexp_replace(content, _BYTE_ORDER_MARK, ""), _LINE_END), "")
 
 
-def has_open_quote(line: str) -> str:
+def has_open_quote(line: Column) -> Column:
     """Whether the line ends inside a quoted field."""
-    return f"""(contains({line}, '"') AND concat({line}, ',') NOT RLIKE {_CLOSED_FIELDS})"""
+    return line.contains('"') & ~_terminated(line).rlike(_CLOSED_FIELDS)
 
 
-def fields(line: str) -> str:
+def fields(line: Column) -> Column:
     """The fields of a line, still with their quotes."""
-    return f"""if(contains({line}, '"'), regexp_extract_all(concat({line}, ','), {_FIELD}), split({line}, ','))"""
+    quote_aware = F.regexp_extract_all(_terminated(line), F.lit(_FIELD))
+    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
 
 
-def unquoted(field: str) -> str:
+def unquoted(field: Column) -> Column:
     """The value of a field: outer quotes removed and doubled ones made single."""
-    inside, after = (f"regexp_extract({field}, {_QUOTED_FIELD}, {group})" for group in (1, 2))
-    return f"""if(startswith({field}, '"'), concat(replace({inside}, '""', '"'), {after}), {field})"""
+    inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, _QUOTED_FIELD, 2))).otherwise(field)
 
 
-def null_if_token(value: str, tokens: Sequence[str] = NULL_TOKENS) -> str:
+def null_if_token(value: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
     """Null if the value is exactly one of the tokens."""
-    return f"if({value} IN ({', '.join(map(text, tokens))}), NULL, {value})" if tokens else value
+    return F.when(~value.isin(*tokens), value) if tokens else value
+
+
+def _terminated(line: Column) -> Column:
+    return F.concat(line, F.lit(","))

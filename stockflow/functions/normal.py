@@ -2,8 +2,10 @@
 
 from collections.abc import Sequence
 
-from stockflow.functions.arrays import let
-from stockflow.functions.literals import double
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from stockflow.functions.columns import ColumnOrName, as_column
 
 # Numerator and denominator coefficients, highest power first, of the rational approximations in
 # Wichura (1988), "Algorithm AS 241: The Percentage Points of the Normal Distribution".
@@ -53,18 +55,17 @@ _TAIL = (
 )
 
 
-def _polynomial(coefficients: Sequence[float]) -> str:
-    return f"aggregate(array({', '.join(map(double, coefficients))}), 0D, (_sum, _term) -> _sum * _x + _term)"
-
-
-def _rational(factor: str, coefficients: Sequence[Sequence[float]], x: str) -> str:
-    numerator, denominator = map(_polynomial, coefficients)
-    return let("_x", x, f"{factor} * {numerator} / {denominator}")
+def normal_quantile(probability: ColumnOrName) -> Column:
+    """z to double precision; null for a probability within 1e-10 of 0 or 1, or beyond them."""
+    probability = as_column(probability)
+    from_centre, tail_mass = probability - 0.5, F.least(probability, 1 - probability)
+    centre = _rational(from_centre, _CENTRE, 0.180625 - from_centre * from_centre)
+    tail = _rational(F.signum(from_centre), _TAIL, F.sqrt(-F.ln(tail_mass)) - 1.6)
+    return F.when(F.abs(from_centre) <= 0.425, centre).when(tail_mass >= 1e-10, tail)
 
 
-def normal_quantile(probability: str) -> str:
-    """z to double precision; null for a probability within 1e-10 of 0 or 1, or beyond them."""
-    centre = _rational("(_p - 0.5D)", _CENTRE, "0.180625D - (_p - 0.5D) * (_p - 0.5D)")
-    tail = _rational("signum(_p - 0.5D)", _TAIL, "sqrt(-ln(least(_p, 1 - _p))) - 1.6D")
-    z = f"CASE WHEN abs(_p - 0.5D) <= 0.425D THEN {centre} WHEN least(_p, 1 - _p) >= 1e-10D THEN {tail} END"
-    return let("_p", probability, z)
+def _rational(factor: Column, coefficients: Sequence[Sequence[float]], x: Column) -> Column:
+    numerator, denominator = (
+        F.aggregate(F.lit(list(terms)), F.lit(0.0), lambda so_far, term: so_far * x + term) for terms in coefficients
+    )
+    return factor * numerator / denominator

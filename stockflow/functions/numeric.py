@@ -1,29 +1,35 @@
 """Rounding and bounds in doubles, where the nearest built-in would change the result."""
 
-from stockflow.functions.literals import double
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from stockflow.functions.columns import ColumnOrName, as_column
 
-def rounded(value: str, places: int = 3) -> str:
+
+def rounded(value: ColumnOrName, places: int = 3) -> Column:
     """Scale, round half to even and scale back. ``round`` and ``bround`` break ties differently."""
-    scale = double(10**places)
-    return f"(rint(({value}) * {scale}) / {scale} + 0D)"
+    scale = 10.0**places
+    # Adding zero turns -0.0 into 0.0.
+    return F.rint(as_column(value) * scale) / scale + 0.0
 
 
-def whole_units(value: str) -> str:
+def whole_units(value: ColumnOrName) -> Column:
     """The nearest whole number, ties to even, as a bigint; null if it doesn't fit."""
-    return f"try_cast(rint({value}) AS BIGINT)"
+    return F.rint(value).try_cast("bigint")
 
 
-def round_up(value: str) -> str:
+def round_up(value: ColumnOrName) -> Column:
     """The ceiling as a double; ``ceil`` returns a bigint and saturates."""
-    return f"(rint({value}) + if(rint({value}) < ({value}), 1D, 0D))"
+    nearest = F.rint(value)
+    return nearest + (nearest < as_column(value)).cast("double")
 
 
-def zero_below(value: str, limit: float = 0.0) -> str:
+def zero_below(value: ColumnOrName, limit: float = 0.0) -> Column:
     """0 for a value below ``limit``. A null stays null, which ``greatest`` would turn into 0."""
-    return f"if(({value}) < {double(limit)}, 0D, {value})"
+    value = as_column(value)
+    return F.when(value < limit, 0.0).otherwise(value)
 
 
-def total(value: str) -> str:
+def total(value: ColumnOrName) -> Column:
     """An aggregate sum that is 0 when there is nothing to add."""
-    return f"coalesce(sum({value}), 0)"
+    return F.zeroifnull(F.sum(value))

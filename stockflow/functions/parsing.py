@@ -1,62 +1,75 @@
 """How ids, labels, dates and numbers are read from the text of a feed.
 
-No value makes these fail, and reading a value that was read before changes nothing. They run on
-every raw row, so each first tries a cheap test for a tidy value and only then the general rule.
+No value makes these fail, and reading a value that was read before changes nothing. A column that
+comes typed is read as its text. The rules run on every raw row, so each first tries a cheap test
+for a tidy value and only then the general case.
 """
 
-from stockflow.functions.literals import text
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from stockflow.functions.columns import ColumnOrName, as_column
 
 MISSING_ID = "NAN"
 MISSING_LABEL = "unknown"
 
-_OUTER_SPACE = text(r"(?U)\A\s++|(?<!\s)\s++\z")
-_SPACE_RUN = text(r"(?U)\s++")
+_OUTER_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
+_SPACE_RUN = r"(?U)\s++"
 _ISO_DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
 _PLAIN_DIGITS = r"\d{1,15}"
 _NUMERAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
 
-def _is_exactly(value: str, pattern: str) -> str:
-    return f"{value} RLIKE " + text(rf"\A{pattern}\z")
-
-
-def _unpadded(value: str, pattern: str) -> str:
-    """The stripped text if it matches the pattern, else the empty string."""
-    padded = text(rf"\A(?U:\s*+)({pattern})(?U:\s*+)\z")
-    return f"regexp_extract({value}, {padded}, 1)"
-
-
-def strip(value: str) -> str:
+def strip(value: ColumnOrName) -> Column:
     """The text without outer Unicode white space; ``trim`` would remove plain spaces only."""
-    return f"regexp_replace({value}, {_OUTER_SPACE}, '')"
+    return F.regexp_replace(value, _OUTER_SPACE, "")
 
 
-def as_id(value: str, null_token: str = MISSING_ID) -> str:
+def as_id(value: ColumnOrName, null_token: str = MISSING_ID) -> Column:
     """A stripped, upper-cased id. Null and blank become ``null_token``, which joins like any id."""
-    # A character sits at the position of the last byte only in pure ASCII, where no space follows '!'.
-    unpadded = f"{value} >= '!' AND substring({value}, octet_length({value})) >= '!'"
-    return f"coalesce(upper(if({unpadded}, {value}, nullif({strip(value)}, ''))), {text(null_token)})"
+    text = _text(value)
+    # Only ASCII text has a character at the position of its last byte, and ASCII spaces sort before '!'.
+    is_unpadded = F.least(text, F.substr(text, F.octet_length(text))) >= "!"
+    stripped = F.when(is_unpadded, text).otherwise(F.nullif(strip(text), F.lit("")))
+    return F.ifnull(F.upper(stripped), F.lit(null_token))
 
 
-def as_label(value: str) -> str:
+def as_label(value: ColumnOrName) -> Column:
     """A stripped, lower-cased label with one underscore for each run of inner white space."""
-    return f"coalesce(regexp_replace(lower({strip(value)}), {_SPACE_RUN}, '_'), {text(MISSING_LABEL)})"
+    return F.ifnull(F.regexp_replace(F.lower(strip(_text(value))), _SPACE_RUN, "_"), F.lit(MISSING_LABEL))
 
 
-def as_date(value: str, pattern: str | None = None) -> str:
+def as_date(value: ColumnOrName, pattern: str | None = None) -> Column:
     """A real day written exactly as yyyy-mm-dd, or in the given Spark date pattern; else null."""
+    text = _text(value)
     if pattern is not None:
-        return f"try_to_date({strip(value)}, {text(pattern)})"
-    return f"try_cast(if({_is_exactly(value, _ISO_DATE)}, {value}, {_unpadded(value, _ISO_DATE)}) AS DATE)"
+        return F.try_to_date(strip(text), pattern)
+    return F.when(_is_exactly(text, _ISO_DATE), text).otherwise(_unpadded(text, _ISO_DATE)).try_cast("date")
 
 
-def as_number(value: str) -> str:
+def as_number(value: ColumnOrName) -> Column:
     """A finite decimal numeral as a double; else null. A plain cast would accept 'NaN' and '7f'."""
+    text = _text(value)
     # The remainder by infinity keeps a finite value and makes NaN of one that overflowed.
-    finite = f"nanvl(try_cast({_unpadded(value, _NUMERAL)} AS DOUBLE) % double('inf') + 0D, NULL)"
-    return f"if({_is_exactly(value, _PLAIN_DIGITS)}, double(bigint({value})), {finite})"
+    finite = F.nanvl(_unpadded(text, _NUMERAL).try_cast("double") % math.inf + 0.0, F.lit(None))
+    return F.when(_is_exactly(text, _PLAIN_DIGITS), text.cast("bigint")).otherwise(finite)
 
 
-def as_integer(value: str) -> str:
+def as_integer(value: ColumnOrName) -> Column:
     """A numeral cut toward zero to a 32-bit integer; null if unreadable or too large."""
-    return f"try_cast({as_number(value)} AS INT)"
+    return as_number(value).try_cast("int")
+
+
+def _text(value: ColumnOrName) -> Column:
+    return as_column(value).cast("string")
+
+
+def _is_exactly(text: Column, pattern: str) -> Column:
+    return F.rlike(text, F.lit(rf"\A{pattern}\z"))
+
+
+def _unpadded(text: Column, pattern: str) -> Column:
+    """The stripped text if it matches the pattern, else the empty string."""
+    return F.regexp_extract(text, rf"\A(?U:\s*+)({pattern})(?U:\s*+)\z", 1)

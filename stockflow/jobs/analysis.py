@@ -1,4 +1,8 @@
-"""The analysis: the curated tables in, one table per report out."""
+"""The analysis: the curated tables in, one table per report out.
+
+Its sections run side by side. Each writes its main table first and derives its other reports from
+the written copy, so nothing is computed twice.
+"""
 
 from collections.abc import Callable, Mapping
 
@@ -15,15 +19,13 @@ from stockflow.plans.forecast import backtest, scores
 from stockflow.plans.replenishment import impact, policy
 from stockflow.plans.risk import segments, stockouts
 from stockflow.schemas import FACT_INVENTORY, FACT_SALES, REPLENISHMENT_INPUTS
-from stockflow.session import run_together
+from stockflow.session import run_together, tuned
 from stockflow.settings import DEFAULTS, Settings
 from stockflow.sources.curated import curated_paths, read_curated
 from stockflow.sources.files import write_table
 from stockflow.sources.filesystem import child
 from stockflow.sources.scratch import working_folder
 
-Reports = dict[str, Callable[[], DataFrame]]
-
 
 def run_analysis(
     spark: SparkSession,
@@ -38,15 +40,12 @@ def run_analysis(
     The profile of the curated tables is logged.
     """
 
-    def write(reports: Reports) -> dict[str, DataFrame]:
-        return run_together(spark, lambda n: write_table(reports[n](), child(report_folder, n), report_format), reports)
+    def write(name: str, report: DataFrame) -> DataFrame:
+        return write_table(report, child(report_folder, name), report_format)
 
-    with working_folder(spark, "analysis") as staging:
-        curated = _load(spark, curated_folder, curated_format, staging)
-        log_report("curated_profile", profile_tables(curated))
-        written = write(_reports_on_curated(curated, settings))
-    written |= write(_reports_on_reports(written, settings))
-    return quality_summary(written).selectExpr("table_name AS report", "row_count")
+    with working_folder(tuned(spark), "analysis") as staging:
+        written = _Analysis(spark, _load(spark, curated_folder, curated_format, staging), settings, write).run()
+    return quality_summary(written).withColumnRenamed("table_name", "report").drop("outlier_count")
 
 
 def _load(spark: SparkSession, folder: str, file_format: str, staging: str) -> dict[str, DataFrame]:
@@ -62,37 +61,82 @@ def _load(spark: SparkSession, folder: str, file_format: str, staging: str) -> d
     return tables if file_format == "parquet" else run_together(spark, parse, tables)
 
 
-def _reports_on_curated(curated: Mapping[str, DataFrame], settings: Settings) -> Reports:
-    sales, stock, inputs = curated[FACT_SALES], curated[FACT_INVENTORY], curated[REPLENISHMENT_INPUTS]
-    period = Period.observed(sales)
-    if period is None:
-        raise ValidationError(f"{FACT_SALES} has no dated rows")
-    contribution = stockouts.store_contribution(stock)
-    return {
-        "inventory_risk": lambda: segments.inventory_risk(stock, inputs, settings.overstock_days),
-        "forecast_backtest": lambda: backtest.forecast_backtest(sales, period, settings),
-        "replenishment_policy": lambda: policy.replenishment_policy(inputs, stock, sales, settings),
-        "stockout_investigation": lambda: stockouts.investigation_table(stock, inputs),
-        "top_stores_per_category": lambda: stockouts.top_stores_per_category(contribution),
-        "top_stockout_stores": lambda: stockouts.top_stockout_stores(contribution),
-        "daily_demand_trend": lambda: profile.daily_demand_trend(sales),
-        "weekly_seasonality": lambda: profile.weekly_seasonality(sales),
-        "promo_holiday_demand": lambda: profile.demand_by_flag(sales),
-        "top_skus": lambda: profile.top_skus(sales),
-    }
-
-
-def _reports_on_reports(written: Mapping[str, DataFrame], settings: Settings) -> Reports:
-    forecasts, risk = written["forecast_backtest"], written["inventory_risk"]
-    errors = scores.regression_errors(forecasts)
-    return {
-        "category_scorecard": lambda: scores.category_scorecard(forecasts),
-        "forecast_error_histogram": lambda: scores.error_histogram(errors),
-        "forecast_error_density": lambda: scores.error_density(errors),
-        "forecast_scorecard": lambda: scores.forecast_scorecard(forecasts),
-        "actual_vs_forecast": lambda: scores.actual_vs_forecast(forecasts),
-        "risk_segment_counts": lambda: segments.risk_counts(risk),
-        "top_stockout_risk": lambda: segments.top_stockout_risk(risk),
-        "top_overstock_risk": lambda: segments.top_overstock_risk(risk),
-        "impact_summary": lambda: impact.impact_summary(written["replenishment_policy"], settings),
-    }
+class _Analysis:
+    """One run over the curated tables. ``write`` stores a report under its name and returns the stored copy."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        curated: Mapping[str, DataFrame],
+        settings: Settings,
+        write: Callable[[str, DataFrame], DataFrame],
+    ):
+        self.spark = spark
+        self.curated = curated
+        self.sales = curated[FACT_SALES]
+        self.stock = curated[FACT_INVENTORY]
+        self.inputs = curated[REPLENISHMENT_INPUTS]
+        self.settings = settings
+        self.write = write
+        self.written: dict[str, DataFrame] = {}
+
+    def run(self) -> dict[str, DataFrame]:
+        """Write all reports and return them by name."""
+        sections = {
+            "forecasts": self.forecasts,
+            "risk": self.risk,
+            "orders": self.orders,
+            "stockouts": self.stockouts,
+            "demand": self.demand,
+            "profile": lambda: log_report("curated_profile", profile_tables(self.curated)),
+        }
+        run_together(self.spark, lambda name: sections[name](), sections)
+        return dict(sorted(self.written.items()))
+
+    def publish(self, **reports: DataFrame) -> None:
+        self.written.update(run_together(self.spark, lambda name: self.write(name, reports[name]), reports))
+
+    def demand(self) -> None:
+        self.publish(
+            daily_demand_trend=profile.daily_demand_trend(self.sales),
+            weekly_seasonality=profile.weekly_seasonality(self.sales),
+            promo_holiday_demand=profile.demand_by_flag(self.sales),
+            top_skus=profile.top_skus(self.sales),
+        )
+
+    def forecasts(self) -> None:
+        period = Period.observed(self.sales)
+        if period is None:
+            raise ValidationError(f"{FACT_SALES} has no dated rows")
+        self.publish(forecast_backtest=backtest.forecast_backtest(self.sales, period, self.settings))
+        forecasts = self.written["forecast_backtest"]
+        errors = scores.regression_errors(forecasts)
+        self.publish(
+            forecast_scorecard=scores.forecast_scorecard(forecasts),
+            category_scorecard=scores.category_scorecard(forecasts),
+            actual_vs_forecast=scores.actual_vs_forecast(forecasts),
+            forecast_error_histogram=scores.error_histogram(errors),
+            forecast_error_density=scores.error_density(errors),
+        )
+
+    def risk(self) -> None:
+        self.publish(inventory_risk=segments.inventory_risk(self.stock, self.inputs, self.settings.overstock_days))
+        risk = self.written["inventory_risk"]
+        self.publish(
+            risk_segment_counts=segments.risk_counts(risk),
+            top_stockout_risk=segments.top_stockout_risk(risk),
+            top_overstock_risk=segments.top_overstock_risk(risk),
+        )
+
+    def stockouts(self) -> None:
+        contribution = stockouts.store_contribution(self.stock)
+        self.publish(
+            stockout_investigation=stockouts.investigation_table(self.stock, self.inputs),
+            top_stores_per_category=stockouts.top_stores_per_category(contribution),
+            top_stockout_stores=stockouts.top_stockout_stores(contribution),
+        )
+
+    def orders(self) -> None:
+        plan = policy.replenishment_policy(self.inputs, self.stock, self.sales, self.settings)
+        self.publish(replenishment_policy=plan)
+        self.publish(impact_summary=impact.impact_summary(self.written["replenishment_policy"], self.settings))

@@ -8,11 +8,15 @@ partitions, unless it brings a new date, which by definition changes every serie
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stockflow.functions.columns import date_literal
+from stockflow.functions.numeric import total
+from stockflow.operators.cleaning import with_optional_columns
 from stockflow.operators.period import NO_DAYS, Period
-from stockflow.operators.relational import summarize, union_all
+from stockflow.operators.relational import union_all
 from stockflow.plans.cleaning.tables import clean_inventory, clean_sales
-from stockflow.plans.facts.inventory import fact_inventory, last_daily_snapshot, stock_timelines
+from stockflow.plans.facts.inventory import days_of_cover, flag_stockouts, stock_timelines
 from stockflow.plans.facts.sales import fact_sales, sales_timelines
 from stockflow.schemas import (
     CURATED_COLUMNS,
@@ -25,7 +29,7 @@ from stockflow.schemas import (
 )
 from stockflow.settings import DEFAULTS
 from stockflow.sources.filesystem import child
-from stockflow.sources.stored_table import BY_MONTH, DEFAULT_BUCKETS, Change, StoredTable, by_hash, month_of
+from stockflow.sources.stored_table import DEFAULT_BUCKETS, Change, StoredTable, by_hash
 
 
 class IncrementalSalesFact:
@@ -41,83 +45,88 @@ class IncrementalSalesFact:
         self._calendar = calendar
         self._catalog = catalog
 
+    def read(self) -> DataFrame:
+        """The fact as it stands."""
+        return self.table.read()
+
     def apply(self, delivery_id: str, raw_sales: DataFrame) -> None:
         """Merge a delivery into the fact. One whose id was applied before is ignored."""
         change = Change(delivery_id)
-        if self.table.has_applied(change) or not (delivered := Period.observed(raw_sales)):
+        if self.table.has_applied(change):
             return
-        before = _period_from_note(self.table.notes.get("period"))
-        period = delivered.spanning(before)
+        period = _widened(self.table.notes.get("period"), raw_sales)
+        notes = {"period": _as_note(period)}
         rows = clean_sales(raw_sales)
-        touched = self.table.partitions_of(rows) if period == before else None
+        touched = self.table.partitions_of(rows) if notes == self.table.notes else None
         stored = self.table.read(touched).where("units_sold IS NOT NULL")
-        merged = sales_timelines(union_all(df.selectExpr(*SERIES_DAY, "units_sold") for df in (stored, rows)), period)
-        self.table.replace(fact_sales(merged, self._calendar, self._catalog), touched, change, period=_as_note(period))
+        merged = sales_timelines(union_all(df.select(*SERIES_DAY, "units_sold") for df in (stored, rows)), period)
+        self.table.replace(fact_sales(merged, self._calendar, self._catalog), touched, change, **notes)
 
 
 class IncrementalInventoryFact:
     """The stock fact in ``folder``.
 
-    Carried-forward stock doesn't show which days had readings, so two ledgers lie beside the fact:
-    each day's last snapshot, and recent daily sales. Each takes a delivery once and the fact takes
-    it last, so a run that stops between them is finished by applying the delivery again.
+    Carried-forward stock doesn't show which days had readings, so each stored row also keeps its
+    day's last snapshot, and a ledger of recent sales lies beside the fact. Both take a delivery
+    once, so a run that stops between them is finished by applying the delivery again.
     """
 
+    _FACT_COLUMNS = CURATED_COLUMNS[FACT_INVENTORY] | SNAPSHOT_COLUMNS
+    _LEDGER_COLUMNS = SERIES_DAY_COLUMNS | {"units_sold": "double", "row_count": "bigint"}
+
     def __init__(
         self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS, cover_days: int = DEFAULTS.cover_days
     ):
-        sales_columns = {**SERIES_DAY_COLUMNS, "units": "double", "row_count": "bigint"}
         by_store = by_hash("store_id", buckets)
-        self.table = StoredTable(spark, child(folder, "fact"), CURATED_COLUMNS[FACT_INVENTORY], by_store)
-        self._snapshots = StoredTable(spark, child(folder, "snapshots"), SNAPSHOT_COLUMNS, BY_MONTH)
-        self._sales = StoredTable(spark, child(folder, "sales"), sales_columns, BY_MONTH)
+        self.table = StoredTable(spark, child(folder, "fact"), self._FACT_COLUMNS, by_store)
+        self._recent_sales = StoredTable(spark, child(folder, "sales"), self._LEDGER_COLUMNS, by_store)
         self._cover_days = cover_days
 
+    def read(self) -> DataFrame:
+        """The fact as it stands, without what is only stored for later deliveries."""
+        return self.table.read().where("date IS NOT NULL").select(*CURATED_COLUMNS[FACT_INVENTORY])
+
     def apply(self, delivery_id: str, raw_inventory: DataFrame, raw_sales: DataFrame) -> None:
         """Merge a delivery of both feeds into the fact. One whose id was applied before is ignored."""
         change = Change(delivery_id)
         if self.table.has_applied(change):
             return
-        stock_rows, sales_rows = clean_inventory(raw_inventory), clean_sales(raw_sales)
-        period = self._record_snapshots(stock_rows, Period.observed(raw_inventory), change)
-        window = self._record_sales(sales_rows, Period.observed(raw_sales), change)
-
+        period = _widened(self.table.notes.get("period"), raw_inventory)
+        window = _widened(self.table.notes.get("window"), raw_sales).last(self._cover_days)
         notes = {"period": _as_note(period), "window": _as_note(window)}
-        stores = union_all(df.select("store_id") for df in (stock_rows, sales_rows))
-        touched = self.table.partitions_of(stores) if notes == self.table.notes else None
-        recent = self._sales.read(range(month_of(window.start), month_of(window.end) + 1)).where(window.holds())
-        recent = self.table.within(recent, touched)
-        demand = summarize(recent, SERIES, avg_daily_demand_4w="sum(units) / sum(row_count)")
-        stock = stock_timelines(self.table.within(self._snapshots.read(), touched), period)
-        self.table.replace(fact_inventory(stock, demand), touched, change, **notes)
-
-    def _record_snapshots(self, stock_rows: DataFrame, delivered: Period | None, change: Change) -> Period:
-        period = _widened(self._snapshots, delivered)
-        self._snapshots.merge(stock_rows, last_daily_snapshot, change, period=_as_note(period))
-        return period
-
-    def _record_sales(self, sales_rows: DataFrame, delivered: Period | None, change: Change) -> Period:
-        """Keep the sales in the demand window. It only moves forward, so older ones never matter again."""
-        period = _widened(self._sales, delivered)
-        window = period.last(self._cover_days)
-        recent = sales_rows.where(window.holds())
-        self._sales.merge(
-            recent.selectExpr(*SERIES_DAY, "coalesce(units_sold, 0D) AS units", "1L AS row_count"),
-            lambda rows: summarize(rows, SERIES_DAY, units="sum(units)", row_count="sum(row_count)"),
-            change,
-            period=_as_note(period),
+        stock_rows, sales_rows = clean_inventory(raw_inventory), clean_sales(raw_sales)
+        touched = self.table.partitions_of(union_all([stock_rows, sales_rows])) if notes == self.table.notes else None
+
+        demand = self._record_sales(sales_rows, window, touched, change)
+        snapshots = union_all([self.table.read(touched).select(*SNAPSHOT_COLUMNS), stock_rows])
+        self.table.replace(self._rebuilt(snapshots, demand, period), touched, change, **notes)
+
+    def _record_sales(self, rows: DataFrame, window: Period, stores: set[int] | None, change: Change) -> DataFrame:
+        """Add sales to the ledger and return the demand. The window only moves forward, so older days can go."""
+        days = (
+            union_all([self._recent_sales.read(stores), rows.withColumn("row_count", F.lit(1))])
+            .where(F.col("date") >= date_literal(window.start))
+            .groupBy(*SERIES_DAY)
+            .agg(total("units_sold").alias("units_sold"), F.sum("row_count").alias("row_count"))
         )
-        return window
+        self._recent_sales.replace(days, stores, change)
+        mean_units = F.sum("units_sold") / F.sum("row_count")
+        return self._recent_sales.read(stores).groupBy(*SERIES).agg(mean_units.alias("avg_daily_demand_4w"))
+
+    def _rebuilt(self, snapshots: DataFrame, demand: DataFrame, period: Period) -> DataFrame:
+        if not period.days:
+            # Until a valid date arrives there are no days, and an undated row remembers each series.
+            return with_optional_columns(snapshots.select(*SERIES).distinct(), self._FACT_COLUMNS)
+        stock = stock_timelines(snapshots, period, row_no="max(row_no)")
+        return days_of_cover(flag_stockouts(stock.look_up(demand).daily_rows()))
 
 
-def _widened(ledger: StoredTable, delivered: Period | None) -> Period:
-    stored = _period_from_note(ledger.notes.get("period"))
-    return delivered.spanning(stored) if delivered else stored or NO_DAYS
+def _widened(note: str | None, delivery: DataFrame) -> Period:
+    """The period that a table has noted, extended to the dates of a delivery."""
+    noted = Period.between(*map(date.fromisoformat, note.split("/"))) if note else None
+    delivered = Period.observed(delivery)
+    return delivered.spanning(noted) if delivered else noted or NO_DAYS
 
 
 def _as_note(period: Period) -> str:
     return f"{period.start}/{period.end}" if period.days else ""
-
-
-def _period_from_note(note: str | None) -> Period | None:
-    return Period.between(*map(date.fromisoformat, note.split("/"))) if note else None

@@ -3,36 +3,38 @@
 The file with the highest id wins a key, so files may be applied in any order and any number of times.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from decimal import Decimal
 
-from stockflow.operators.cleaning import dedup_by_key
-from stockflow.operators.relational import derive, summarize
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stockflow.operators.cleaning import dedup_by_key, with_optional_columns
 from stockflow.plans.facts.sales import daily_sales
 from stockflow.schemas import SERIES_DAY, SERIES_DAY_COLUMNS
 from stockflow.sources.scratch import checkpoint
 from stockflow.sources.stored_table import BY_MONTH, DEFAULT_BUCKETS, StoredTable, by_hash
 
-# A row that no file has touched ranks below every possible file id.
-_LATEST_FILE = f"coalesce(CAST(file_id AS DECIMAL(20)), {-(2**64)})"
+_FILE_ID = {"file_id": "bigint"}
 
 
 class DailySalesTotals:
     """Units per series and day, which stores can restate. A restatement rewrites only its own months."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        columns = {**SERIES_DAY_COLUMNS, "units_sold": "double", "original_units": "double", "file_id": "bigint"}
+        columns = {**SERIES_DAY_COLUMNS, "units_sold": "double", "original_units": "double", **_FILE_ID}
         self.table = StoredTable(spark, folder, columns, BY_MONTH)
 
     def load(self, sales_rows: DataFrame) -> None:
         """Start the table afresh from typed sales rows."""
-        self.table.replace(derive(daily_sales(sales_rows), original_units="units_sold", file_id="bigint(NULL)"))
+        totals = daily_sales(sales_rows).withColumn("original_units", F.col("units_sold"))
+        self.table.replace(with_optional_columns(totals, _FILE_ID))
 
     def restate(self, records: DataFrame) -> None:
         """Apply the records of whole sales files: a file's sum for a key replaces the total, or is inserted."""
         usable = records.where("date IS NOT NULL AND units_sold IS NOT NULL")
         self.table.merge(
-            checkpoint(summarize(usable, [*SERIES_DAY, "file_id"], units_sold="sum(units_sold)")),
-            lambda rows: dedup_by_key(rows, SERIES_DAY, _LATEST_FILE, "last", original_units="max(original_units)"),
+            checkpoint(usable.groupBy(*SERIES_DAY, "file_id").agg(F.sum("units_sold").alias("units_sold"))),
+            lambda rows: dedup_by_key(rows, SERIES_DAY, _file_rank(), "last", original_units=F.max("original_units")),
         )
 
 
@@ -41,21 +43,23 @@ class ProductList:
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
         numbers = dict.fromkeys(("price", "cost", "shelf_life_days", "moq_units"), "double")
-        columns = {"sku_id": "string", "category": "string", **numbers, "file_id": "bigint", "status": "string"}
+        columns = {"sku_id": "string", "category": "string", **numbers, **_FILE_ID, "status": "string"}
         self.table = StoredTable(spark, folder, columns, by_hash("sku_id", buckets))
 
     def load(self, catalog: DataFrame) -> None:
         """Start the table afresh from one clean row per SKU."""
-        self.table.replace(derive(catalog, file_id="bigint(NULL)", status="'kept'"))
+        self.table.replace(with_optional_columns(catalog, _FILE_ID).withColumn("status", F.lit("kept")))
 
     def upsert(self, records: DataFrame) -> None:
         """Apply the records of whole product files: a file's first record for a SKU replaces the whole row."""
-        status = """CASE
-            WHEN max(file_id) IS NULL THEN 'kept'
-            WHEN bool_or(status IN ('kept', 'updated')) THEN 'updated'
-            ELSE 'inserted'
-        END"""
+        was_listed = F.bool_or(F.col("status").isin("kept", "updated"))
+        status = F.when(F.count("file_id") == 0, "kept").when(was_listed, "updated").otherwise("inserted")
         self.table.merge(
             checkpoint(dedup_by_key(records, ["sku_id", "file_id"], "record_no")),
-            lambda rows: dedup_by_key(rows, ["sku_id"], _LATEST_FILE, "last", status=status),
+            lambda rows: dedup_by_key(rows, ["sku_id"], _file_rank(), "last", status=status),
         )
+
+
+def _file_rank() -> Column:
+    """Orders rows by ``file_id``; a row that no file has touched ranks below every possible id."""
+    return F.ifnull(F.col("file_id").cast("decimal(20)"), F.lit(Decimal(-(2**64))))

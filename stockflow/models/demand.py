@@ -1,9 +1,9 @@
 """The factor model put to work: forecasting sales, and estimating what customers wanted on stockout days."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stockflow.functions.literals import double, text
-from stockflow.functions.numeric import rounded
+from stockflow.functions.numeric import rounded, zero_below
 from stockflow.functions.parsing import MISSING_ID, MISSING_LABEL
 from stockflow.models.factors import FactorModel
 from stockflow.operators.timelines import Timelines
@@ -34,11 +34,11 @@ def learned_demand_forecast(
     described = (
         _with_category(sales, catalog)
         .look_up(stores.select("store_id", "store_size"), ["store_id"])
-        .with_attributes(store_size=f"coalesce(store_size, {text(MISSING_ID)})")
+        .with_attributes(store_size=F.ifnull("store_size", F.lit(MISSING_ID)))
     )
     scored = _train_and_score(FactorModel(model_folder, SALES_FACTORS), described, "units_sold", calendar, horizon)
-    forecast = rounded(f"greatest(expected_units - {double(MEDIAN_BELOW_MEAN)}, 0D)")
-    return scored.selectExpr(*SERIES_DAY, "units_sold", f"{forecast} AS forecast")
+    forecast = rounded(zero_below(F.col("expected_units") - MEDIAN_BELOW_MEAN))
+    return scored.select(*SERIES_DAY, "units_sold", forecast.alias("forecast"))
 
 
 def true_demand_estimates(
@@ -56,17 +56,14 @@ def true_demand_estimates(
     described = _with_category(sales.join(stock.only("on_hand_units")), catalog)
     model = FactorModel(model_folder, TRUE_DEMAND_FACTORS)
     scored = _train_and_score(model, described, "true_demand_units", calendar, horizon)
-    return scored.where("on_hand_units = 0 AND units_sold IS NOT NULL").selectExpr(
-        *SERIES_DAY,
-        "units_sold",
-        "true_demand_units",
-        f"greatest({rounded('expected_units')}, units_sold) AS estimated_demand",
-    )
+    sold_out = scored.where("on_hand_units = 0 AND units_sold IS NOT NULL")
+    estimate = F.greatest(rounded("expected_units"), "units_sold")
+    return sold_out.select(*SERIES_DAY, "units_sold", "true_demand_units", estimate.alias("estimated_demand"))
 
 
 def _with_category(series: Timelines, catalog: DataFrame) -> Timelines:
     found = series.look_up(catalog.select("sku_id", "category"), ["sku_id"])
-    return found.with_attributes(category=f"coalesce(category, {text(MISSING_LABEL)})")
+    return found.with_attributes(category=F.ifnull("category", F.lit(MISSING_LABEL)))
 
 
 def _train_and_score(

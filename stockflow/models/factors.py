@@ -11,11 +11,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from stockflow.functions.literals import day, double
+from stockflow.functions.columns import date_literal
 from stockflow.functions.numeric import zero_below
-from stockflow.operators.relational import derive, summarize
 from stockflow.schemas import SERIES
 from stockflow.sources.files import write_table
 from stockflow.sources.filesystem import child
@@ -26,8 +26,6 @@ PRIOR_UNITS = 20.0
 # A day's weight in the level halves with this age.
 HALF_LIFE_DAYS = 28.0
 
-_DAY_TYPES = {"weekday": "weekday(date)", "promotion": "promo_flag != 0", "holiday": "holiday_flag != 0"}
-
 
 @dataclass(frozen=True)
 class FactorModel:
@@ -42,42 +40,60 @@ class FactorModel:
 
     def train(self, days: DataFrame, target: str, cutoff: date) -> None:
         """Learn from the non-null ``target`` up to and including the cutoff, and store the model."""
-        known = derive(
-            days.where(f"date <= {day(cutoff)} AND {target} IS NOT NULL"),
-            **_DAY_TYPES,
-            actual=zero_below(target),
-            weight=f"pow(0.5D, datediff({day(cutoff)}, date) / {double(HALF_LIFE_DAYS)})",
-        )
-        grain = dict.fromkeys([*SERIES, "category", *(key for keys in self.factors.values() for key in keys)])
-        cells = summarize(
-            known,
-            list(grain),
-            days="count(*)",
-            actual="sum(actual)",
-            recent_days="sum(weight)",
-            recent_actual="sum(weight * actual)",
-        )
-        of_series = f"OVER (PARTITION BY {', '.join(SERIES)})"
-        cells = checkpoint(derive(cells, flat=f"days * sum(actual) {of_series} / sum(days) {of_series}", scale="1D"))
-        ratio = f"(sum(actual) + {double(PRIOR_UNITS)}) / (sum(flat * scale) + {double(PRIOR_UNITS)})"
+        cells = checkpoint(self._training_cells(days, target, cutoff))
+        ratio = (F.sum("actual") + PRIOR_UNITS) / (F.sum(F.col("flat") * F.col("scale")) + PRIOR_UNITS)
         for name, keys in self.factors.items():
-            cells = _scaled(cells, write_table(summarize(cells, keys, factor=ratio), child(self.folder, name)), keys)
-        level = "try_divide(sum(recent_actual), sum(recent_days * scale))"
-        levels = write_table(summarize(cells, [*SERIES, "category"], level=level), child(self.folder, "levels"))
-        write_table(summarize(levels, ["category"], usual_level="avg(level)"), child(self.folder, "usual_levels"))
+            cells = _scaled(cells, self._store(name, cells.groupBy(*keys).agg(ratio.alias("factor"))), keys)
+        level = F.try_divide(F.sum("recent_actual"), F.sum(F.col("recent_days") * F.col("scale")))
+        levels = self._store("levels", cells.groupBy(*SERIES, "category").agg(level.alias("level")))
+        self._store("usual_levels", levels.groupBy("category").agg(F.avg("level").alias("usual_level")))
 
     def predict(self, days: DataFrame) -> DataFrame:
         """Add ``expected_units`` by the stored model. A series without history starts at its category's level."""
-        stored = days.sparkSession.read
+
+        def stored(name: str) -> DataFrame:
+            return days.sparkSession.read.parquet(child(self.folder, name))
+
         scored = (
-            derive(days, **_DAY_TYPES, scale="1D")
-            .join(stored.parquet(child(self.folder, "levels")).drop("category"), list(SERIES), "left")
-            .join(stored.parquet(child(self.folder, "usual_levels")), "category", "left")
+            _with_day_types(days)
+            .withColumn("scale", F.lit(1.0))
+            .join(stored("levels").drop("category"), list(SERIES), "left")
+            .join(stored("usual_levels"), "category", "left")
         )
         for name, keys in self.factors.items():
-            scored = _scaled(scored, stored.parquet(child(self.folder, name)), keys)
-        return scored.selectExpr(*days.columns, "coalesce(level, usual_level, 0D) * scale AS expected_units")
+            scored = _scaled(scored, stored(name), keys)
+        expected = F.coalesce("level", "usual_level", F.lit(0.0)) * F.col("scale")
+        return scored.select(*days.columns, expected.alias("expected_units"))
+
+    def _training_cells(self, days: DataFrame, target: str, cutoff: date) -> DataFrame:
+        """A series' days that share all factors, summed. ``flat`` is what its plain mean expects of them."""
+        grain = dict.fromkeys([*SERIES, "category", *(key for keys in self.factors.values() for key in keys)])
+        actual, age = zero_below(target), F.datediff(date_literal(cutoff), "date")
+        weight = F.pow(F.lit(0.5), age / HALF_LIFE_DAYS)
+        series = Window.partitionBy(*SERIES)
+        return (
+            _with_day_types(days.where((age >= 0) & F.isnotnull(target)))
+            .groupBy(*grain)
+            .agg(
+                F.count("*").alias("days"),
+                F.sum(actual).alias("actual"),
+                F.sum(weight).alias("recent_days"),
+                F.sum(weight * actual).alias("recent_actual"),
+            )
+            .withColumn("flat", F.col("days") * F.sum("actual").over(series) / F.sum("days").over(series))
+            .withColumn("scale", F.lit(1.0))
+        )
+
+    def _store(self, name: str, table: DataFrame) -> DataFrame:
+        return write_table(table, child(self.folder, name))
+
+
+def _with_day_types(days: DataFrame) -> DataFrame:
+    return days.withColumns(
+        {"weekday": F.weekday("date"), "promotion": F.col("promo_flag") != 0, "holiday": F.col("holiday_flag") != 0}
+    )
 
 
 def _scaled(rows: DataFrame, factor: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return derive(rows.join(factor, list(keys), "left"), scale="scale * coalesce(factor, 1D)").drop("factor")
+    scale = F.col("scale") * F.ifnull("factor", F.lit(1.0))
+    return rows.join(factor, list(keys), "left").withColumn("scale", scale).drop("factor")

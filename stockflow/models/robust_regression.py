@@ -9,9 +9,10 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stockflow.functions.literals import double
-from stockflow.operators.relational import derive, summarize
+from stockflow.functions.columns import double_literal
+from stockflow.operators.relational import constants
 from stockflow.sources.scratch import checkpoint
 
 RELATIVE_GAP = 1e-4
@@ -26,8 +27,7 @@ def fit_least_absolute_error(df: DataFrame, features: Sequence[str], target: str
 
     Meant for features with few combinations, such as those of a calendar. Null targets are skipped.
     """
-    rows = df.where(f"{target} IS NOT NULL")
-    counts = checkpoint(summarize(rows, [*features, target], copies="count(*)"))
+    counts = checkpoint(df.where(F.isnotnull(target)).groupBy(*features, target).count())
     candidate = np.zeros(1 + len(features))
     best, least_error, size = [None] * len(candidate), None, 0
     for _ in range(MAX_PASSES):
@@ -43,22 +43,20 @@ def fit_least_absolute_error(df: DataFrame, features: Sequence[str], target: str
         if least_error - bound <= RELATIVE_GAP * bound + ABSOLUTE_GAP:
             break
         candidate = candidate + correction
-    figures = zip(["intercept", *features, "mean_absolute_error"], [*best, least_error])
-    return df.sparkSession.range(1, numPartitions=1).selectExpr(
-        f"{size}L AS training_rows", *(f"{double(value)} AS {name}" for name, value in figures)
-    )
+    figures = dict(zip(["intercept", *features, "mean_absolute_error"], map(double_literal, [*best, least_error])))
+    return constants(df.sparkSession, {"training_rows": F.lit(size).cast("bigint"), **figures})
 
 
 def _condense(counts: DataFrame, features: Sequence[str], target: str, coefficients: np.ndarray) -> DataFrame:
     """The mean residual and row count of each band. No band mixes signs, so the absolute error is kept."""
-    fitted = " + ".join(f"{double(value)} * {name}" for value, name in zip(coefficients, ["1", *features]))
-    banded = derive(
-        counts,
-        residual=f"{target} - ({fitted})",
-        band=f"signum(residual) * ceil({BANDS_PER_DOUBLING} * log2(1 + abs(residual) / {double(ABSOLUTE_GAP)}))",
+    intercept, *slopes = coefficients.tolist()
+    residual = F.col(target) - sum((F.col(name) * slope for name, slope in zip(features, slopes)), F.lit(intercept))
+    band = F.signum(residual) * F.ceil(F.log2(F.abs(residual) / ABSOLUTE_GAP + 1) * BANDS_PER_DOUBLING)
+    return (
+        counts.groupBy(*features, band)
+        .agg((F.sum(residual * F.col("count")) / F.sum("count")).alias("mean"), F.sum("count").alias("weight"))
+        .select(F.lit(1).alias("constant"), *features, "mean", "weight")
     )
-    points = summarize(banded, [*features, "band"], mean="sum(residual * copies) / sum(copies)", weight="sum(copies)")
-    return points.selectExpr("1 AS constant", *features, "mean", "weight")
 
 
 def _weighted_median_fit(design: np.ndarray, values: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, float]:

@@ -8,13 +8,12 @@ from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from stockflow.functions.arrays import array_mean
-from stockflow.functions.literals import day, double
+from stockflow.functions.columns import date_literal, named
 from stockflow.functions.parsing import as_date
-from stockflow.operators.cleaning import as_text
-from stockflow.operators.relational import summarize
 from stockflow.operators.timelines import Timelines
 from stockflow.plans.cleaning.tables import clean_purchase_orders
 from stockflow.plans.facts.sales import sales_timelines
@@ -24,69 +23,79 @@ from stockflow.sources.scratch import checkpoint
 HORIZON_DAYS = 7
 DEMAND_DAYS = 28
 TRACK_RECORD_DAYS = 56
-
-
-def _log_cover(days: str) -> str:
-    """Stock over the demand of so many days, on a log scale that flattens where the outcome is certain."""
-    return f"greatest(least(ln((on_hand_units + 0.5D) / (({days}) * demand + 0.5D)), 2D), -2D)"
-
-
-FEATURES = {
-    "cover_of_horizon": _log_cover(str(HORIZON_DAYS)),
-    "cover_until_delivery": _log_cover(f"least(days_to_delivery - 1, {HORIZON_DAYS})"),
-    "delivery_in_horizon": f"if(days_to_delivery <= {HORIZON_DAYS}, 1D, 0D)",
-    "past_stockouts": "sqrt(stockout_rate)",
-    "volume": "log1p(demand)",
-}
+# Beyond this logarithm of stock over demand, the outcome is as good as certain.
+CERTAIN_LOG_COVER = 2.0
 
 
 def stockout_probabilities(stock: Timelines, sales_rows: DataFrame, raw_orders: DataFrame) -> DataFrame:
     """Score the series in stock a week before the last day, beside whether they then ``ran_out``."""
-    scoring_day = stock.period.end - timedelta(HORIZON_DAYS)
+    last_day = stock.period.end - timedelta(HORIZON_DAYS)
+    scoring_day = date_literal(last_day)
     # Later orders go before repeats are dropped, or one could hide an earlier order with the same id.
-    orders = clean_purchase_orders(raw_orders.where(f"{as_date(as_text('order_date'))} <= {day(scoring_day)}"))
-    examples = checkpoint(weekly_examples(stock, sales_rows, orders, scoring_day))
-    probability = _fit(examples.where(f"date < {day(scoring_day)}"))
-    scored = examples.where(f"date = {day(scoring_day)}")
-    return scored.selectExpr(*SERIES, "on_hand_units", "ran_out", f"{probability} AS probability")
+    orders = clean_purchase_orders(raw_orders.where(as_date("order_date") <= scoring_day))
+    features = _features()
+    examples = checkpoint(weekly_examples(stock, sales_rows, orders, last_day)).select("*", *named(features))
+    probability = _fit(examples.where(F.col("date") < scoring_day), list(features))
+    scored = examples.where(F.col("date") == scoring_day)
+    return scored.select(*SERIES, "on_hand_units", "ran_out", probability.alias("probability"))
 
 
 def weekly_examples(stock: Timelines, sales_rows: DataFrame, orders: DataFrame, last_day: date) -> DataFrame:
-    """The features and outcome of every series in stock on ``last_day``, and on each day whole weeks before."""
-    period = stock.period
-    placed = orders.where("order_qty > 0 AND order_date IS NOT NULL").selectExpr(
+    """The situation and outcome of every series in stock on ``last_day``, and on each day whole weeks before."""
+    period, today = stock.period, F.col("today")
+    placed = orders.where("order_qty > 0 AND order_date IS NOT NULL").select(
         *SERIES,
-        f"greatest(order_date, {day(period.start)}) AS date",
-        f"{period.position_of('expected_receipt_date')} AS due",
+        F.greatest("order_date", date_literal(period.start)).alias("date"),
+        period.position_of("expected_receipt_date").alias("due"),
     )
     due_by_order_day = Timelines.from_rows(placed, SERIES, period, due="max(due)")
     series = stock.join(sales_timelines(sales_rows, period)).join(due_by_order_day)
 
-    def trailing(measure: str, days: int) -> str:
-        return f"slice({measure}, greatest(today + 2 - {days}, 1), least(today + 1, {days}))"
-
-    stockouts = f"transform({trailing('on_hand_units', TRACK_RECORD_DAYS)}, units -> if(units = 0, 1D, 0D))"
-    example = f"""named_struct(
-        'date', {period.date_at("today")},
-        'on_hand_units', on_hand_units[today],
-        'demand', greatest({array_mean(f"array_compact({trailing('units_sold', DEMAND_DAYS)})")}, 0D),
-        'days_to_delivery', array_min(filter(slice(due, 1, today + 1), due_day -> due_day > today)) - today,
-        'stockout_rate', {array_mean(stockouts)},
-        'ran_out', int(array_contains(slice(on_hand_units, today + 2, {HORIZON_DAYS}), 0D)))"""
+    def trailing(measure: str, days: int) -> Column:
+        return F.slice(measure, F.greatest(today + 2 - days, F.lit(1)), F.least(today + 1, F.lit(days)))
+
     last = (last_day - period.start).days
-    days = f"filter(sequence({last}, least({last}, 0), -{HORIZON_DAYS}), today -> get(on_hand_units, today) > 0)"
-    examples = series.frame.selectExpr(*SERIES, f"inline(transform({days}, today -> {example}))")
-    features = (f"{sql} AS {name}" for name, sql in FEATURES.items())
-    return examples.selectExpr(*SERIES, "date", "on_hand_units", "ran_out", *features)
-
-
-def _fit(examples: DataFrame) -> str:
-    """The SQL of the fitted probability. Without examples of both outcomes it is the smoothed base rate."""
-    seen = summarize(examples, [], examples="count(*)", ran_out="count_if(ran_out = 1)").first()
-    if seen.ran_out in (0, seen.examples):
-        return double((seen.ran_out + 1) / (seen.examples + 2))
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)
+    example_days = F.sequence(F.lit(last), F.lit(min(last, 0)), F.lit(-HORIZON_DAYS))
+    next_due = F.array_min(F.filter(trailing("due", period.days), lambda due: due > today))
+    was_out = F.transform(trailing("on_hand_units", TRACK_RECORD_DAYS), lambda units: (units == 0).cast("double"))
+    return (
+        series.frame.withColumn("today", F.explode(example_days))
+        .where(F.get("on_hand_units", today) > 0)
+        .select(
+            *SERIES,
+            period.date_at(today).alias("date"),
+            F.get("on_hand_units", today).alias("on_hand_units"),
+            F.greatest(array_mean(F.array_compact(trailing("units_sold", DEMAND_DAYS))), F.lit(0.0)).alias("demand"),
+            (next_due - today).alias("days_to_delivery"),
+            array_mean(was_out).alias("stockout_rate"),
+            F.array_contains(F.slice("on_hand_units", today + 2, HORIZON_DAYS), 0.0).cast("int").alias("ran_out"),
+        )
+    )
+
+
+def _features() -> dict[str, Column]:
+    horizon, days_to_delivery = F.lit(HORIZON_DAYS), F.col("days_to_delivery")
+
+    def log_cover(days: Column) -> Column:
+        ratio = (F.col("on_hand_units") + 0.5) / (days * F.col("demand") + 0.5)
+        return F.greatest(F.least(F.ln(ratio), F.lit(CERTAIN_LOG_COVER)), F.lit(-CERTAIN_LOG_COVER))
+
+    return {
+        "cover_of_horizon": log_cover(horizon),
+        "cover_until_delivery": log_cover(F.least(days_to_delivery - 1, horizon)),
+        "delivery_in_horizon": F.when(days_to_delivery <= horizon, 1.0).otherwise(0.0),
+        "past_stockouts": F.sqrt("stockout_rate"),
+        "volume": F.log1p("demand"),
+    }
+
+
+def _fit(examples: DataFrame, features: list[str]) -> Column:
+    """The fitted probability. Without examples of both outcomes it is the smoothed base rate."""
+    seen, ran_out = examples.agg(F.count("*"), F.count_if(F.col("ran_out") == 1)).first()
+    if ran_out in (0, seen):
+        return F.lit((ran_out + 1) / (seen + 2))
+    vectors = VectorAssembler(inputCols=features, outputCol="features").transform(examples)
     model = LogisticRegression(labelCol="ran_out", regParam=1e-4).fit(vectors)
     # Rounding removes the noise that the order of summation leaves in the last digits.
-    terms = zip([model.intercept, *model.coefficients], ["1", *FEATURES])
-    return f"1 / (1 + exp(-({' + '.join(f'{double(round(weight, 4))} * {name}' for weight, name in terms)})))"
+    terms = (F.col(name) * round(weight, 4) for name, weight in zip(features, model.coefficients.toArray().tolist()))
+    return 1 / (1 + F.exp(-sum(terms, start=F.lit(round(model.intercept, 4)))))

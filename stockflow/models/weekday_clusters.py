@@ -5,16 +5,17 @@ seeds come from a sample chosen by hash, and Lloyd's passes over all series are
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.functions.literals import double
+from stockflow.functions.arrays import array_sum, once
 from stockflow.functions.numeric import rounded
-from stockflow.operators.relational import derive, summarize
 from stockflow.schemas import SERIES
 from stockflow.sources.scratch import checkpoint
 
-SHARES = tuple(f"share_{weekday}" for weekday in range(7))
+WEEKDAYS = range(7)
+# Shares are rounded far below any real difference, so that proportional series get equal shapes.
+SHARE_PLACES = 12
 SEED_SAMPLE = 2000
 SEED_TRIALS = 16
 MAX_PASSES = 100
@@ -23,23 +24,25 @@ SETTLED = 0.005
 
 
 def weekday_shapes(fact_sales: DataFrame) -> DataFrame:
-    """Each series' ``weekly_units`` and the weekdays' shares of them, if it has all seven and sells.
-
-    Shares are rounded far below any real difference, so that proportional series get equal shapes.
-    """
-    means = {name: f"avg(units_sold) FILTER (WHERE weekday = {i})" for i, name in enumerate(SHARES)}
-    weekdays = summarize(derive(fact_sales, weekday="weekday(date)"), SERIES, **means)
-    weeks = derive(weekdays, weekly_units=" + ".join(SHARES))
-    return derive(weeks.where("weekly_units > 0"), **{name: rounded(f"{name} / weekly_units", 12) for name in SHARES})
+    """Each series' ``weekly_units`` and its ``shape``, the weekdays' shares of them, if it has all seven and sells."""
+    means = F.array(*(F.avg(F.when(F.weekday("date") == weekday, F.col("units_sold"))) for weekday in WEEKDAYS))
+    shape = F.transform("means", lambda mean: rounded(mean / F.col("weekly_units"), SHARE_PLACES))
+    return (
+        fact_sales.groupBy(*SERIES)
+        .agg(means.alias("means"))
+        .withColumn("weekly_units", array_sum("means"))
+        .where(F.forall("means", F.isnotnull) & (F.col("weekly_units") > 0))
+        .select(*SERIES, "weekly_units", shape.alias("shape"))
+    )
 
 
 def cluster_shapes(shapes: DataFrame, k: int = 4) -> DataFrame:
     """Each series' ``cluster_no`` from 1, and its ``distance`` from the mean shape of that cluster."""
     shapes = checkpoint(shapes)
-    sample = shapes.select(*SHARES).distinct().orderBy(F.xxhash64(*SHARES), *SHARES).limit(SEED_SAMPLE).collect()
+    sample = shapes.select("shape").distinct().orderBy(F.xxhash64("shape"), "shape").limit(SEED_SAMPLE).collect()
     if not sample:
-        return shapes.selectExpr(*SERIES, "weekly_units", "1 AS cluster_no", "0D AS distance")
-    centres = _seed(np.array(sample), min(k, len(sample)))
+        return shapes.drop("shape").withColumns({"cluster_no": F.lit(1), "distance": F.lit(0.0)})
+    centres = _seed(np.array([row.shape for row in sample]), min(k, len(sample)))
     means, _ = _lloyd_pass(shapes, centres, centres)
     for _ in range(MAX_PASSES):
         proposal = _with_empty_reseeded(shapes, means)
@@ -47,34 +50,36 @@ def cluster_shapes(shapes: DataFrame, k: int = 4) -> DataFrame:
         if moving <= SETTLED and np.array_equal(proposal, means):
             break
         centres, means = proposal, next_means
-    return shapes.selectExpr(
-        *SERIES,
-        "weekly_units",
-        f"{_nearest(centres)} AS cluster_no",
-        f"sqrt(element_at({_squared_distances(means)}, cluster_no)) AS distance",
-    )
+    distance = F.sqrt(F.element_at(_squared_distances(means), F.col("cluster_no")))
+    return shapes.withColumn("cluster_no", _nearest(centres)).withColumn("distance", distance).drop("shape")
 
 
-def _squared_distances(centres: np.ndarray) -> str:
-    sums = (" + ".join(f"pow({name} - {double(x)}, 2)" for name, x in zip(SHARES, centre)) for centre in centres)
-    return f"array({', '.join(sums)})"
+def _squared_distances(centres: np.ndarray) -> Column:
+    """An array with the squared distance from the row's ``shape`` to each centre."""
+    return F.transform(
+        F.lit(centres.tolist()), lambda centre: array_sum(F.zip_with("shape", centre, lambda a, b: F.pow(a - b, 2)))
+    )
 
 
-def _nearest(centres: np.ndarray) -> str:
-    distances = _squared_distances(centres)
-    return f"int(array_position({distances}, array_min({distances})))"
+def _nearest(centres: np.ndarray) -> Column:
+    return once(_squared_distances(centres), lambda found: F.array_position(found, F.array_min(found))).cast("int")
 
 
 def _lloyd_pass(shapes: DataFrame, centres: np.ndarray, previous: np.ndarray) -> tuple[np.ndarray, float]:
     """The mean of the shapes nearest to each centre (NaN if none), and the share that changed its centre."""
-    assigned = derive(shapes, cluster_no=_nearest(centres), previous_no=_nearest(previous))
-    averages = {name: rounded(f"avg({name})", 12) for name in SHARES}
-    clusters = summarize(
-        assigned, ["cluster_no"], members="count(*)", moved="count_if(cluster_no != previous_no)", **averages
-    ).collect()
+    clusters = (
+        shapes.withColumns({"cluster_no": _nearest(centres), "previous_no": _nearest(previous)})
+        .groupBy("cluster_no")
+        .agg(
+            F.count("*").alias("members"),
+            F.count_if(F.col("cluster_no") != F.col("previous_no")).alias("moved"),
+            F.array(*(F.avg(F.get("shape", weekday)) for weekday in WEEKDAYS)).alias("mean"),
+        )
+        .collect()
+    )
     means = np.full(centres.shape, np.nan)
     for cluster in clusters:
-        means[cluster.cluster_no - 1] = [cluster[name] for name in SHARES]
+        means[cluster.cluster_no - 1] = np.round(cluster.mean, SHARE_PLACES)
     return means, sum(cluster.moved for cluster in clusters) / sum(cluster.members for cluster in clusters)
 
 
@@ -82,8 +87,7 @@ def _with_empty_reseeded(shapes: DataFrame, means: np.ndarray) -> np.ndarray:
     """The means, with the shape furthest from all others standing in for a cluster that lost its members."""
     centres = means.copy()
     for empty in np.flatnonzero(np.isnan(centres[:, 0])):
-        remoteness = F.expr(f"array_min({_squared_distances(centres)})")
-        centres[empty] = shapes.select(*SHARES).orderBy(remoteness.desc(), *SHARES).first()
+        centres[empty] = shapes.orderBy(F.array_min(_squared_distances(centres)).desc(), "shape").first().shape
     return centres
 
 

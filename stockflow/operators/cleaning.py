@@ -3,25 +3,16 @@
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from stockflow.functions import parsing
-from stockflow.functions.literals import double, quoted
-from stockflow.operators.relational import derive, summarize
-
-
-def as_text(column: str) -> str:
-    """A column of any type as text, so that feeds that come typed follow the same rules."""
-    return f"string({quoted(column)})"
-
-
-def _rewrite(df: DataFrame, columns: Iterable[str], rule: Callable[[str], str]) -> DataFrame:
-    return derive(df, **{name: rule(as_text(name)) for name in columns if name in df.columns})
+from stockflow.functions.columns import ColumnOrName, named, quoted
 
 
 def normalize_ids(df: DataFrame, columns: Iterable[str], null_token: str = parsing.MISSING_ID) -> DataFrame:
     """Strip and upper-case ids; a null or blank one becomes ``null_token``."""
-    return _rewrite(df, columns, lambda value: parsing.as_id(value, null_token))
+    return _rewrite(df, columns, lambda name: parsing.as_id(name, null_token))
 
 
 def normalize_labels(df: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -31,7 +22,7 @@ def normalize_labels(df: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 def coerce_dates(df: DataFrame, columns: Iterable[str], pattern: str | None = None) -> DataFrame:
     """Read ISO dates, or dates in a Spark ``pattern``; an unreadable one becomes null."""
-    return _rewrite(df, columns, lambda value: parsing.as_date(value, pattern))
+    return _rewrite(df, columns, lambda name: parsing.as_date(name, pattern))
 
 
 def coerce_numbers(df: DataFrame, columns: Iterable[str], fill: float | None = None, as_int: bool = False) -> DataFrame:
@@ -39,27 +30,35 @@ def coerce_numbers(df: DataFrame, columns: Iterable[str], fill: float | None = N
     read = parsing.as_integer if as_int else parsing.as_number
     if fill is None:
         return _rewrite(df, columns, read)
-    fallback = int(fill) if as_int else double(fill)
-    return _rewrite(df, columns, lambda value: f"coalesce({read(value)}, {fallback})")
+    return _rewrite(df, columns, lambda name: F.ifnull(read(name), F.lit(int(fill) if as_int else float(fill))))
 
 
 def with_optional_columns(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Add each of the columns that is absent, as nulls of the given type."""
-    absent = {name: data_type for name, data_type in columns.items() if name not in df.columns}
-    return derive(df, **{name: f"CAST(NULL AS {data_type})" for name, data_type in absent.items()})
+    absent = {name: F.lit(None).cast(data_type) for name, data_type in columns.items() if name not in df.columns}
+    return df.withColumns(absent) if absent else df
 
 
 def dedup_by_key(
-    df: DataFrame, keys: Sequence[str], order_by: str, keep: Literal["first", "last"] = "first", **measures: str
+    df: DataFrame,
+    keys: Sequence[str],
+    order_by: ColumnOrName,
+    keep: Literal["first", "last"] = "first",
+    **measures: Column,
 ) -> DataFrame:
-    """Keep the first or last whole row of each key, by the non-null expression ``order_by``.
+    """Keep the first or last whole row of each key. ``order_by`` is never null and tells differing rows apart.
 
     Null keys are equal. ``measures`` are aggregates over all rows of a key, added as columns or
     replacing the kept row's. This is an aggregate rather than a window, so a key with very many
     copies is reduced before the shuffle.
     """
-    pick = {"first": "min_by", "last": "max_by"}[keep]
-    kept = {name: f"{pick}({quoted(name)}, {order_by})" for name in df.columns if name not in keys}
-    if not kept and not measures:
+    pick = {"first": F.min_by, "last": F.max_by}[keep]
+    kept = {name: pick(quoted(name), order_by) for name in df.columns if name not in keys} | measures
+    if not kept:
         return df.distinct()
-    return summarize(df, keys, **{**kept, **measures}).selectExpr(*map(quoted, dict.fromkeys([*df.columns, *measures])))
+    return df.groupBy(*keys).agg(*named(kept)).select(*map(quoted, dict.fromkeys([*df.columns, *measures])))
+
+
+def _rewrite(df: DataFrame, columns: Iterable[str], rule: Callable[[str], Column]) -> DataFrame:
+    rewritten = {name: rule(quoted(name)) for name in columns if name in df.columns}
+    return df.withColumns(rewritten) if rewritten else df

@@ -5,11 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stockflow.functions.literals import day
-from stockflow.operators.cleaning import coerce_dates
-from stockflow.operators.relational import summarize
+from stockflow.functions.columns import ColumnOrName, date_literal
+from stockflow.functions.parsing import as_date
 
 
 @dataclass(frozen=True)
@@ -30,9 +30,10 @@ class Period:
 
         Only that column is read, and each distinct text is parsed once.
         """
-        dates = coerce_dates(df.groupBy("date").count(), ["date"])
-        found = summarize(dates, [], start="min(date)", end="max(date)", rows="sum(if(date IS NULL, 0, count))").first()
-        return cls.between(found.start, found.end) if found.rows else None
+        texts, day = df.groupBy("date").count(), as_date("date")
+        # Without a use for the counts the optimizer would drop the grouping and parse every row.
+        start, end, _ = texts.agg(F.min(day), F.max(day), F.sum("count")).first()
+        return cls.between(start, end) if start else None
 
     @property
     def end(self) -> date:
@@ -60,17 +61,21 @@ class Period:
         """The shortest period that holds both."""
         return Period.between(min(self.start, other.start), max(self.end, other.end)) if other else self
 
-    def holds(self, column: str = "date") -> str:
-        """The SQL condition that a date lies in the period."""
-        return f"({column} >= {day(self.start)} AND {column} <= {day(self.end)})"
+    def holds(self, column: str = "date") -> Column:
+        """Whether a date lies in the period."""
+        return F.col(column).between(date_literal(self.start), date_literal(self.end))
 
-    def date_at(self, position: str) -> str:
-        """The SQL date at a 0-based position."""
-        return f"date_add({day(self.start)}, {position})"
+    def date_at(self, position: ColumnOrName) -> Column:
+        """The date at a 0-based position."""
+        return F.date_add(date_literal(self.start), position)
 
-    def position_of(self, column: str = "date") -> str:
-        """The SQL 0-based position of a date."""
-        return f"datediff({column}, {day(self.start)})"
+    def position_of(self, column: ColumnOrName = "date") -> Column:
+        """The 0-based position of a date."""
+        return F.datediff(column, date_literal(self.start))
+
+    def dates(self, spark: SparkSession) -> DataFrame:
+        """One row for each ``date``."""
+        return spark.range(self.days, numPartitions=1).select(self.date_at(F.col("id").cast("int")).alias("date"))
 
 
 # Stands in for the period of a table without any valid date, where the result is simply empty.

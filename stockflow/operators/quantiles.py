@@ -1,14 +1,13 @@
 """Exact quantiles of a column, however many distinct values it has."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from stockflow.functions.literals import double
 from stockflow.operators.ranking import running_totals
-from stockflow.operators.relational import derive, summarize
 
 MAX_DISTINCT_IN_MEMORY = 20_000
 
@@ -20,15 +19,18 @@ class Quantiles:
     are known to number at most ``max_distinct``; beyond that, values are ranked across tasks.
     """
 
-    def __init__(self, df: DataFrame, value: str, weight: str = "1", max_distinct: int = MAX_DISTINCT_IN_MEMORY):
-        self._rows = derive(df, _value=f"double({value})", _weight=f"bigint({weight})").where("_value IS NOT NULL")
+    def __init__(
+        self, df: DataFrame, value: str, weight: str | None = None, max_distinct: int = MAX_DISTINCT_IN_MEMORY
+    ):
+        copies = F.col(weight) if weight else F.lit(1)
+        rows = df.withColumns({"_value": F.col(value).cast("double"), "_weight": copies.cast("bigint")})
+        self._rows = rows.where("_value IS NOT NULL")
         self._max_distinct = max_distinct
 
     def overall(self, *fractions: float) -> list[float | None]:
         """The quantiles over all rows; None if there are no values."""
         if self._histogram is None:
-            named = {f"q{i}": fraction for i, fraction in enumerate(fractions)}
-            return list(self._by_rank([], named).first())
+            return list(self._by_rank([], {f"q{i}": fraction for i, fraction in enumerate(fractions)}).first())
         if not self._histogram:
             return [None] * len(fractions)
         values, counts = map(np.array, zip(*self._histogram))
@@ -42,25 +44,29 @@ class Quantiles:
         """One row per group that has values, with a column for each named fraction."""
         if self._histogram is None:
             return self._by_rank(by, fractions)
-        measures = {name: f"percentile(_value, {double(p)}, _weight)" for name, p in fractions.items()}
-        return summarize(self._rows, by, **measures)
+        quantiles = (F.percentile("_value", float(p), F.col("_weight")).alias(name) for name, p in fractions.items())
+        return self._rows.groupBy(*by).agg(*quantiles)
 
     @cached_property
     def _histogram(self) -> list[tuple[float, int]] | None:
+        """The distinct values in order with their counts, or None if there are too many."""
         counts = self._counts([]).limit(self._max_distinct + 1).collect()
         return sorted(map(tuple, counts)) if len(counts) <= self._max_distinct else None
 
     def _counts(self, by: Sequence[str]) -> DataFrame:
-        return summarize(self._rows, [*by, "_value"], _count="sum(_weight)")
+        return self._rows.groupBy(*by, "_value").agg(F.sum("_weight").alias("_count"))
 
-    def _by_rank(self, by: Sequence[str], fractions: dict[str, float]) -> DataFrame:
-        ranked = running_totals(self._counts(by), ["_value"], by, _through="_count")
-        sizes = summarize(ranked, by, _size="sum(_count)")
+    def _by_rank(self, by: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
+        ranked = running_totals(self._counts(by), ["_value"], by, _through=F.col("_count"))
+        sizes = ranked.groupBy(*by).agg(F.sum("_count").alias("_size"))
         sized = ranked.join(sizes, list(by)) if by else ranked.withColumn("_size", sizes.scalar())
 
-        def quantile(fraction: float) -> str:
-            position = f"((_size - 1) * {double(fraction)})"
-            low, high = (f"min(_value) FILTER (WHERE _through > {edge}({position}))" for edge in ("floor", "ceil"))
-            return f"{low} + ({high} - {low}) * max({position} % 1)"
+        def value_at(position: Column) -> Column:
+            return F.min(F.when(F.col("_through") > position, F.col("_value")))
 
-        return summarize(sized, by, **{name: quantile(p) for name, p in fractions.items()})
+        def quantile(fraction: float) -> Column:
+            position = (F.col("_size") - 1) * float(fraction)
+            low, high = value_at(F.floor(position)), value_at(F.ceil(position))
+            return low + (high - low) * F.max(position % 1)
+
+        return sized.groupBy(*by).agg(*(quantile(fraction).alias(name) for name, fraction in fractions.items()))

@@ -1,15 +1,14 @@
 """Top lists and running totals that never sort a whole table, or a whole group, in one task."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.operators.relational import derive, summarize
+from stockflow.functions.columns import ColumnOrName
 from stockflow.sources.scratch import checkpoint
 
-Ordering = Sequence[Column | str]
+Ordering = Sequence[ColumnOrName]
 
 
 def top_n(df: DataFrame, n: int, order: Ordering) -> DataFrame:
@@ -21,39 +20,29 @@ def top_n(df: DataFrame, n: int, order: Ordering) -> DataFrame:
 def top_n_per_group(df: DataFrame, n: int, by: Sequence[str], order: Ordering) -> DataFrame:
     """The first ``n`` rows of each group, with their ``rank``. Spark trims groups before the shuffle."""
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return df.withColumn("rank", rank).where(f"rank <= {n}")
+    return df.withColumn("rank", rank).where(F.col("rank") <= n)
 
 
-def running_totals(df: DataFrame, order: Ordering, by: Sequence[str] = (), **amounts: str) -> DataFrame:
+def running_totals(df: DataFrame, order: Ordering, by: Sequence[str] = (), **amounts: Column) -> DataFrame:
     """Add the running sum of each whole-number amount, current row included, within each group.
 
     ``order`` must tell all rows of a group apart, and ``by`` must not be null. Rows are cut into
     sorted slices of even size, so a large group spreads over many tasks; each slice is summed on
     its own and then raised by what the group's earlier slices hold.
     """
-    spread = derive(df, **{name: f"bigint({sql})" for name, sql in amounts.items()}).repartitionByRange(*by, *order)
+    counted = df.withColumns({name: amount.cast("bigint") for name, amount in amounts.items()})
     # Slice boundaries are sampled, so they are fixed before two branches of the plan rely on them.
-    sliced = checkpoint(derive(spread, _slice="spark_partition_id()"))
-    subtotals = summarize(sliced, [*by, "_slice"], **{name: f"sum({name})" for name in amounts})
-    if by:
-        frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        earlier = f"OVER (PARTITION BY {', '.join(by)} ORDER BY _slice {frame})"
-        offsets = derive(subtotals, _earlier=f"count(*) {earlier}", **{f"_{n}": f"sum({n}) {earlier}" for n in amounts})
-        # Only a group that crosses into a slice has an offset there: at most one row per slice.
-        offsets = offsets.where("_earlier > 0").drop("_earlier", *amounts)
-        sliced = sliced.join(F.broadcast(offsets), [*by, "_slice"], "left")
-    else:
-        sliced = derive(sliced, **_offsets_by_slice(subtotals, list(amounts)))
-    within = Window.partitionBy(*by, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    sums = [(F.sum(name).over(within) + F.expr(f"coalesce(_{name}, 0)")).alias(name) for name in amounts]
-    return sliced.select(*df.columns, *sums)
-
-
-def _offsets_by_slice(subtotals: DataFrame, names: Sequence[str]) -> dict[str, str]:
-    """For each amount, the SQL lookup of its sum over earlier slices. One row per slice is fetched."""
-    slices = {row["_slice"]: row for row in subtotals.collect()}
-    lookups = {}
-    for name in names:
-        sums = (slices[i][name] if i in slices else 0 for i in range(max(slices, default=0)))
-        lookups[f"_{name}"] = f"array({', '.join(f'{before}L' for before in accumulate(sums, initial=0))})[_slice]"
-    return lookups
+    sliced = checkpoint(counted.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
+
+    earlier_slices = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        sliced.groupBy(*by, "_slice")
+        .agg(*(F.sum(name).alias(name) for name in amounts))
+        .select(*by, "_slice", *(F.sum(name).over(earlier_slices).alias(f"_before_{name}") for name in amounts))
+        .dropna(how="all", subset=[f"_before_{name}" for name in amounts])
+    )
+
+    so_far = Window.partitionBy(*by, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = ((F.sum(name).over(so_far) + F.zeroifnull(f"_before_{name}")).alias(name) for name in amounts)
+    # Only a group that crosses into a slice has an offset there, so this side has at most one row per slice.
+    return sliced.join(F.broadcast(offsets), [*by, "_slice"], "left").select(*df.columns, *totals)

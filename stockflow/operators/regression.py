@@ -1,25 +1,30 @@
 """Least squares as an aggregate: one pass fits one model, or one for each of any number of groups.
 
-With up to three features the normal equations have a closed form, so the fit stays a part of the
-plan. When features are constant or collinear it is the one with the smallest squared slopes.
+MLlib fits one model per job. With up to three features the normal equations have a closed form,
+so here the fit stays a part of the plan. When features are constant or collinear, it is the fit
+with the smallest sum of squared slopes.
+
+Columns are named after the algebra: ``s01`` is the sum of feature 0 times feature 1, the normal
+equations are ``a * slopes = b``, and ``c`` is the adjugate of the symmetric matrix ``a``.
 """
 
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from stockflow.operators.relational import derive, summarize
+from stockflow.functions.numeric import total
 
 MAX_FEATURES = 3
 # A variance or determinant this small, relative to the terms it is made of, is rounding noise.
-_NOISE = "1e-12D"
+_NOISE = 1e-12
 _AXES = range(MAX_FEATURES)
 _PAIRS = list(combinations_with_replacement(_AXES, 2))
 
 
 def fit_least_squares(
-    df: DataFrame, features: Sequence[str], target: str, by: Sequence[str] = (), row_count: str = "1"
+    df: DataFrame, features: Sequence[str], target: str, by: Sequence[str] = (), row_count: str | None = None
 ) -> DataFrame:
     """Fit ``target`` on an intercept and the features, per group. Rows with a null target are skipped.
 
@@ -29,75 +34,65 @@ def fit_least_squares(
     """
     if len(features) > MAX_FEATURES:
         raise ValueError(f"at most {MAX_FEATURES} features can be fitted, not {len(features)}")
-    x = [f"double({name})" for name in features] + ["0D"] * (MAX_FEATURES - len(features))
-    weight = f"if({target} IS NULL, 0, {row_count})"
-    sums = summarize(
-        df,
-        by,
-        n=f"coalesce(sum({weight}), 0)",
-        sy=f"sum({target})",
-        **{f"s{i}": f"sum({weight} * {x[i]})" for i in _AXES},
-        **{f"s{i}y": f"sum({x[i]} * {target})" for i in _AXES},
-        **{f"s{i}{j}": f"sum({weight} * {x[i]} * {x[j]})" for i, j in _PAIRS},
+    x = [F.col(name).cast("double") for name in features] + [F.lit(0.0)] * (MAX_FEATURES - len(features))
+    y = F.col(target)
+    weight = F.when(F.isnotnull(y), F.col(row_count) if row_count else 1)
+    weighted = [weight * feature for feature in x]
+    sums = df.groupBy(*by).agg(
+        total(weight).alias("n"),
+        F.sum(y).alias("sy"),
+        *(F.sum(weighted[i]).alias(f"s{i}") for i in _AXES),
+        *(F.sum(x[i] * y).alias(f"s{i}y") for i in _AXES),
+        *(F.sum(weighted[i] * x[j]).alias(f"s{i}{j}") for i, j in _PAIRS),
     )
-    solved = _solve(_centre(sums))
-    intercept = f"try_divide(sy - ({_add(f'slope{i} * s{i}' for i in _AXES)}), n)"
-    slopes = (f"if(n > 0, slope{i}, NULL) AS {name}" for i, name in enumerate(features))
-    return solved.selectExpr(*by, "n AS training_rows", f"struct({intercept} AS intercept, {', '.join(slopes)}) AS fit")
-
-
-def prediction(features: Sequence[str]) -> str:
-    """The SQL value that the model in a row's ``fit`` column gives for the row's features."""
-    return _add(["fit.intercept", *(f"fit.{name} * {name}" for name in features)])
+    intercept = F.expr("try_divide(sy - (slopes[0] * s0 + slopes[1] * s1 + slopes[2] * s2), n)")
+    fit = F.struct(intercept.alias("intercept"), *(F.get("slopes", i).alias(name) for i, name in enumerate(features)))
+    return _solve(_normal_equations(sums)).select(*by, F.col("n").alias("training_rows"), fit.alias("fit"))
 
 
-def _add(terms) -> str:
-    return f"({' + '.join(terms)})"
+def prediction(features: Sequence[str]) -> Column:
+    """The value that the model in a row's ``fit`` column gives for the row's features."""
+    return sum((F.col(f"fit.{name}") * F.col(name) for name in features), start=F.col("fit.intercept"))
 
 
-def _at(matrix: str, i: int, j: int) -> str:
-    """The column that holds an entry of a symmetric matrix; indices wrap around."""
-    low, high = sorted((i % MAX_FEATURES, j % MAX_FEATURES))
-    return f"{matrix}{low}{high}"
-
-
-def _centre(sums: DataFrame) -> DataFrame:
-    """The normal equations ``a * slopes = b`` around the means, times n so that whole numbers stay exact."""
-    marked = derive(sums, **{f"varies{i}": f"n * s{i}{i} - s{i} * s{i} > {_NOISE} * n * s{i}{i}" for i in _AXES})
-    return derive(
-        marked,
-        **{f"a{i}{j}": f"if(varies{i} AND varies{j}, n * s{i}{j} - s{i} * s{j}, 0D)" for i, j in _PAIRS},
-        **{f"b{i}": f"if(varies{i}, n * s{i}y - s{i} * sy, 0D)" for i in _AXES},
+def _normal_equations(sums: DataFrame) -> DataFrame:
+    """Add ``a`` and ``b``, taken around the means and times n so that whole numbers stay exact."""
+    varies = (f"n * s{i}{i} - s{i} * s{i} > {_NOISE} * n * s{i}{i} AS varies{i}" for i in _AXES)
+    return sums.selectExpr("*", *varies).selectExpr(
+        "*",
+        *(f"if(varies{i} AND varies{j}, n * s{i}{j} - s{i} * s{j}, 0) AS a{i}{j}" for i, j in _PAIRS),
+        *(f"if(varies{i}, n * s{i}y - s{i} * sy, 0) AS b{i}" for i in _AXES),
     )
 
 
 def _solve(equations: DataFrame) -> DataFrame:
-    """Apply the pseudo-inverse of ``a`` to ``b``.
+    """Add ``slopes``: the pseudo-inverse of ``a`` applied to ``b``.
 
-    By the Cayley-Hamilton theorem that is ``adj(a) b / det(a)`` at rank 3,
-    ``(trace(a) b - a b) / trace(adj(a))`` at rank 2 and ``b / trace(a)`` at rank 1.
+    By the Cayley-Hamilton theorem that is ``c b / det(a)`` at rank 3,
+    ``(trace(a) b - a b) / trace(c)`` at rank 2 and ``b / trace(a)`` at rank 1.
     """
-
-    def a(i: int, j: int) -> str:
-        return _at("a", i, j)
-
-    def cofactor(i: int, j: int) -> str:
-        return f"{a(i + 1, j + 1)} * {a(i + 2, j + 2)} - {a(i + 1, j + 2)} * {a(i + 2, j + 1)}"
-
-    invariants = derive(
-        derive(equations, **{f"c{i}{j}": cofactor(i, j) for i, j in _PAIRS}),
-        determinant=_add(f"a0{j} * c0{j}" for j in _AXES),
-        minors=_add(f"c{i}{i}" for i in _AXES),
-        trace=_add(a(i, i) for i in _AXES),
+    adjugate = equations.selectExpr(
+        "*",
+        "a11 * a22 - a12 * a12 AS c00",
+        "a12 * a02 - a01 * a22 AS c01",
+        "a01 * a12 - a11 * a02 AS c02",
+        "a22 * a00 - a02 * a02 AS c11",
+        "a02 * a01 - a12 * a00 AS c12",
+        "a00 * a11 - a01 * a01 AS c22",
     )
-
-    def slope(i: int) -> str:
-        rank_3 = _add(f"{_at('c', i, j)} * b{j}" for j in _AXES)
-        rank_2 = _add(f"({a(j, j)} * b{i} - {a(i, j)} * b{j})" for j in _AXES if j != i)
-        return (
-            f"CASE WHEN determinant > {_NOISE} * a00 * a11 * a22 THEN {rank_3} / determinant "
-            f"WHEN minors > {_NOISE} * (a00 * a11 + a00 * a22 + a11 * a22) THEN {rank_2} / minors "
-            f"WHEN trace > 0 THEN b{i} / trace ELSE 0D END"
-        )
-
-    return derive(invariants, **{f"slope{i}": slope(i) for i in _AXES})
+    invariants = adjugate.selectExpr(
+        "*", "a00 * c00 + a01 * c01 + a02 * c02 AS det", "c00 + c11 + c22 AS trace_c", "a00 + a11 + a22 AS trace_a"
+    )
+    slopes = f"""CASE
+        WHEN det > {_NOISE} * a00 * a11 * a22 THEN array(
+            (c00 * b0 + c01 * b1 + c02 * b2) / det,
+            (c01 * b0 + c11 * b1 + c12 * b2) / det,
+            (c02 * b0 + c12 * b1 + c22 * b2) / det)
+        WHEN trace_c > {_NOISE} * (a00 * a11 + a00 * a22 + a11 * a22) THEN array(
+            ((a11 * b0 - a01 * b1) + (a22 * b0 - a02 * b2)) / trace_c,
+            ((a00 * b1 - a01 * b0) + (a22 * b1 - a12 * b2)) / trace_c,
+            ((a00 * b2 - a02 * b0) + (a11 * b2 - a12 * b1)) / trace_c)
+        WHEN trace_a > 0 THEN array(b0 / trace_a, b1 / trace_a, b2 / trace_a)
+        WHEN n > 0 THEN array(0D, 0D, 0D)
+    END"""
+    return invariants.withColumn("slopes", F.expr(slopes))

@@ -1,27 +1,11 @@
-"""Short forms of the projections, aggregations and joins that the plans are made of."""
+"""Unions and joins that many plans share."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from stockflow.functions.literals import quoted
-
-
-def derive(df: DataFrame, /, **columns: str) -> DataFrame:
-    """Add or replace columns. An expression may use the new columns named before it."""
-    if not columns:
-        return df
-    expressions = {name: quoted(name) for name in df.columns}
-    expressions.update({name: f"{sql} AS {quoted(name)}" for name, sql in columns.items()})
-    return df.selectExpr(*expressions.values())
-
-
-def summarize(df: DataFrame, by: Sequence[str], /, **measures: str) -> DataFrame:
-    """One row per value of ``by`` (a single row if it is empty) with the named aggregates."""
-    aggregates = [f"{sql} AS {quoted(name)}" for name, sql in measures.items()]
-    return df.groupBy(*by).agg(*map(F.expr, aggregates)) if by else df.selectExpr(*aggregates)
+from stockflow.functions.columns import named
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -36,3 +20,8 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> Da
     smaller than the matching one of ``rows``, so hashing it spares sorting the large side.
     """
     return rows.join(summary.hint("shuffle_hash"), list(keys), "left")
+
+
+def constants(spark: SparkSession, columns: Mapping[str, Column]) -> DataFrame:
+    """A table made of constant expressions, which unlike ``createDataFrame`` starts no Python worker."""
+    return spark.range(1, numPartitions=1).select(*named(columns))

@@ -9,26 +9,28 @@ per day on the map side, and what is gathered for it is one entry per fortnight.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from stockflow.functions import arrays
-from stockflow.functions.literals import double
+from stockflow.functions.columns import named
 from stockflow.operators.period import Period
-from stockflow.operators.relational import derive, join_summary, summarize
+from stockflow.operators.relational import join_summary
 from stockflow.sources.scratch import checkpoint
 
 # Days that travel through the shuffles in one row. More mean fewer rows but wider, sparser ones.
 BLOCK_DAYS = 14
+_OUTSIDE_PERIOD = -1
 
 
 @dataclass(frozen=True)
 class Timelines:
     """One row per value of ``keys``.
 
-    The ``measures`` are arrays of doubles with a slot for each day of ``period``. Every other
+    The ``measures`` are arrays of numbers with a slot for each day of ``period``. Every other
     column is an attribute of the whole series.
     """
 
@@ -43,24 +45,22 @@ class Timelines:
     ) -> Timelines:
         """Aggregate rows with a ``date`` per series and day; a day without rows is null.
 
-        Each measure is one call of an aggregate function, such as ``sum(units)``. Rows outside the
+        Each measure is one call of a SQL aggregate function, such as ``sum(units)``. Rows outside the
         period only make their series exist, and so do rows without a date if ``keep_undated``.
         """
-        placed = derive(
-            rows,
-            _day=period.position_of(),
-            _block=f"if(_day < 0 OR _day >= {period.days}, -1, int(_day div {BLOCK_DAYS}))",
-            _slot=f"_day % {BLOCK_DAYS}",
+        day, block = F.col("_day"), F.col("_block")
+        outside = (day < 0) | (day >= period.days)
+        blocks = (
+            rows.withColumn("_day", period.position_of())
+            .withColumn("_slot", day % BLOCK_DAYS)
+            .groupBy(*keys, F.when(outside, _OUTSIDE_PERIOD).otherwise((day / BLOCK_DAYS).cast("int")).alias("_block"))
+            .agg(*(_per_slot(aggregate).alias(name) for name, aggregate in measures.items()))
         )
-        blocks = summarize(placed, [*keys, "_block"], **{name: _per_slot(sql) for name, sql in measures.items()})
-        gathered = {
-            name: f"map_from_entries(collect_list(struct(_block, {name})) FILTER (WHERE _block >= 0))"
-            for name in measures
-        }
-        series = summarize(blocks, keys, _dated="count(_block) > 0", **gathered)
+        gathered = {name: F.collect_list(F.when(block >= 0, F.struct(block, name))) for name in measures}
+        series = blocks.groupBy(*keys).agg(F.count(block).alias("_dated_blocks"), *named(gathered))
         if not keep_undated:
-            series = series.where("_dated")
-        frame = series.selectExpr(*keys, *(f"{_lined_up(name, period.days)} AS {name}" for name in measures))
+            series = series.where("_dated_blocks > 0")
+        frame = series.select(*keys, *(_lined_up(name, period.days).alias(name) for name in measures))
         return cls(frame, tuple(keys), period, tuple(measures))
 
     @property
@@ -68,44 +68,46 @@ class Timelines:
         """The columns that are not daily, keys included."""
         return [name for name in self.frame.columns if name not in self.measures]
 
-    def during(self, measure: str, period: Period) -> str:
-        """The SQL array of a measure over any period; null on days that the timelines don't cover."""
+    def during(self, measure: str, period: Period) -> Column:
+        """A measure over any period; null on days that the timelines don't cover."""
         if period == self.period:
-            return measure
+            return F.col(measure)
         offset = (period.start - self.period.start).days
         before = min(max(-offset, 0), period.days)
         shared = max(min(self.period.days, offset + period.days) - max(offset, 0), 0)
-        middle = f"slice({measure}, {max(offset, 0) + 1}, {shared})"
+        middle = F.slice(measure, max(offset, 0) + 1, shared)
         if shared == period.days:
             return middle
-        return f"concat({arrays.nulls(before)}, {middle}, {arrays.nulls(period.days - before - shared)})"
+        return F.concat(arrays.nulls(before), middle, arrays.nulls(period.days - before - shared))
 
-    def lagged(self, measure: str, days: int) -> str:
-        """The SQL array that holds, for each day, the measure of ``days`` days earlier."""
+    def lagged(self, measure: str, days: int) -> Column:
+        """The array that holds, for each day, the measure of ``days`` days earlier."""
         return self.during(measure, self.period.shifted(-days))
 
     def over(self, period: Period) -> Timelines:
         """The same series, cut or padded with nulls to another period."""
-        frame = derive(self.frame, **{name: self.during(name, period) for name in self.measures})
+        if period == self.period:
+            return self
+        frame = self.frame.withColumns({name: self.during(name, period) for name in self.measures})
         return replace(self, frame=frame, period=period)
 
     def trailing_sums(self, days: int) -> Timelines:
         """Each measure summed over the ``days`` days up to each day, from the first day that has so many."""
-        frame = derive(self.frame, **{name: arrays.sliding_sums(name, days) for name in self.measures})
+        frame = self.frame.withColumns({name: arrays.sliding_sums(name, days) for name in self.measures})
         return replace(self, frame=frame, period=self.period.last(max(self.period.days - days + 1, 0)))
 
     def only(self, *measures: str) -> Timelines:
         """Leave out all other measures."""
-        return replace(self, frame=self.frame.selectExpr(*self.attributes, *measures), measures=measures)
+        return replace(self, frame=self.frame.select(*self.attributes, *measures), measures=measures)
 
-    def with_measures(self, **measures: str) -> Timelines:
+    def with_measures(self, **measures: Column) -> Timelines:
         """Add or replace daily arrays."""
         names = tuple(dict.fromkeys([*self.measures, *measures]))
-        return replace(self, frame=derive(self.frame, **measures), measures=names)
+        return replace(self, frame=self.frame.withColumns(measures), measures=names)
 
-    def with_attributes(self, **attributes: str) -> Timelines:
+    def with_attributes(self, **attributes: Column) -> Timelines:
         """Add or replace values that describe a whole series."""
-        return replace(self, frame=derive(self.frame, **attributes))
+        return replace(self, frame=self.frame.withColumns(attributes))
 
     def look_up(self, table: DataFrame, on: Sequence[str] | None = None) -> Timelines:
         """Add attributes from a table with one row per series, or per value of some of the keys.
@@ -119,8 +121,8 @@ class Timelines:
         """Add the columns of other timelines over this period. A side's missing series is all null."""
         measures = (*self.measures, *other.measures)
         joined = self.frame.join(other.over(self.period).frame, list(self.keys), how)
-        padded = {name: f"coalesce({name}, {arrays.nulls(self.period.days)})" for name in measures}
-        return replace(self, frame=derive(joined, **padded), measures=measures)
+        padded = {name: F.coalesce(name, arrays.nulls(self.period.days)) for name in measures}
+        return replace(self, frame=joined.withColumns(padded), measures=measures)
 
     def checkpointed(self) -> Timelines:
         """The same timelines, computed now and stored, for jobs that run several actions on them."""
@@ -129,40 +131,30 @@ class Timelines:
     def daily_rows(self, *measures: str) -> DataFrame:
         """One row per series and day: ``date``, the attributes and the given measures (default: all)."""
         first, *others = measures or self.measures
-        # The plain posexplode would add a filter on the array's size, which builds the array a second time.
         series = self.frame if self.period.days else self.frame.limit(0)
-        days = series.selectExpr(*self.attributes, *others, f"posexplode_outer({first}) AS (_day, {first})")
-        return days.selectExpr(
-            f"{self.period.date_at('_day')} AS date",
+        # The plain posexplode would add a filter on the array's size, which builds the array a second time.
+        days = series.select(*self.attributes, *others, F.posexplode_outer(first).alias("_day", first))
+        return days.select(
+            self.period.date_at("_day").alias("date"),
             *self.attributes,
             first,
-            *(f"{name}[_day] AS {name}" for name in others),
+            *(F.get(name, "_day").alias(name) for name in others),
         )
 
-    def runs(self, measure: str, test: str) -> DataFrame:
-        """One row per unbroken run of days on which a measure passes a test such as ``= 0``.
+    def runs(self, measure: str, test: Callable[[Column], Column]) -> DataFrame:
+        """One row per unbroken run of days on which a measure passes a test.
 
         The rows hold the attributes, ``start_date``, ``end_date`` and ``run_days``.
         """
-        found = arrays.true_runs(f"transform({measure}, _value -> _value {test})")
-        return self.frame.selectExpr(*self.attributes, f"inline({found}) AS (_first, _last)").selectExpr(
+        found = arrays.true_runs(F.transform(measure, test))
+        return self.frame.select(*self.attributes, F.inline(found).alias("_first", "_last")).select(
             *self.attributes,
-            f"{self.period.date_at('_first')} AS start_date",
-            f"{self.period.date_at('_last')} AS end_date",
-            "_last - _first + 1 AS run_days",
+            self.period.date_at("_first").alias("start_date"),
+            self.period.date_at("_last").alias("end_date"),
+            (F.col("_last") - F.col("_first") + 1).alias("run_days"),
         )
 
 
-def _per_slot(aggregate: str) -> str:
-    slots = (f"double({aggregate} FILTER (WHERE _slot = {slot}))" for slot in range(BLOCK_DAYS))
-    return f"array({', '.join(slots)})"
-
-
-def _lined_up(blocks: str, days: int) -> str:
-    block = f"coalesce(try_element_at({blocks}, _block), {arrays.nulls(BLOCK_DAYS)})"
-    return f"slice(flatten(transform(sequence(0, {days // BLOCK_DAYS}), _block -> {block})), 1, {days})"
-
-
 def complete_daily_grid(df: DataFrame, keys: Sequence[str], values: Sequence[str], period: Period) -> DataFrame:
     """One row per day of the period for every key that occurs, with null ``values`` on added days.
 
@@ -183,12 +175,27 @@ def flag_outliers_iqr(timelines: Timelines, measure: str, factor: float = 1.5) -
     A value is an outlier when it lies strictly more than ``factor`` interquartile ranges outside
     the exact quartiles. Nulls are left out of the quartiles and are never outliers.
     """
-    fenced = timelines.with_attributes(
-        _quartiles=arrays.array_quantiles(measure, 0.25, 0.75),
-        q1="_quartiles[0]",
-        q3="_quartiles[1]",
-        lower_fence=f"q1 - {double(factor)} * (q3 - q1)",
-        upper_fence=f"q3 + {double(factor)} * (q3 - q1)",
+    q1, q3 = F.get("_quartiles", 0), F.get("_quartiles", 1)
+    reach = (q3 - q1) * factor
+    days = (
+        timelines.with_attributes(_quartiles=arrays.array_quantiles(measure, 0.25, 0.75))
+        .with_attributes(q1=q1, q3=q3, lower_fence=q1 - reach, upper_fence=q3 + reach)
+        .daily_rows()
     )
-    outside = f"coalesce({measure} < lower_fence OR {measure} > upper_fence, false)"
-    return derive(fenced.daily_rows().drop("_quartiles"), outlier_flag=outside)
+    outside = ~F.col(measure).between(F.col("lower_fence"), F.col("upper_fence"))
+    return days.drop("_quartiles").withColumn("outlier_flag", F.ifnull(outside, F.lit(False)))
+
+
+def _per_slot(aggregate: str) -> Column:
+    """The aggregate for each day of a block. Only SQL has FILTER, with which a row updates just its own day."""
+    return F.array(*(F.expr(f"{aggregate} FILTER (WHERE _slot = {slot})") for slot in range(BLOCK_DAYS)))
+
+
+def _lined_up(numbered_blocks: str, days: int) -> Column:
+    """One array of ``days`` slots from a list of blocks with their numbers, of which any may be absent."""
+
+    def in_order(blocks: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.lit(days // BLOCK_DAYS))
+        return F.transform(numbers, lambda number: F.ifnull(F.try_element_at(blocks, number), arrays.nulls(BLOCK_DAYS)))
+
+    return F.slice(F.flatten(arrays.once(F.map_from_entries(numbered_blocks), in_order)), 1, days)

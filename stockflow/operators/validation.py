@@ -3,10 +3,10 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stockflow.errors import ValidationError
-from stockflow.functions.literals import quoted, text
-from stockflow.operators.relational import summarize
+from stockflow.functions.columns import quoted
 
 
 def require_columns(df: DataFrame, required: Iterable[str], name: str) -> None:
@@ -24,7 +24,6 @@ def validate_table(df: DataFrame, required: Iterable[str], name: str) -> None:
 
 def profile_table(df: DataFrame) -> DataFrame:
     """One row per column, from a single scan: its type, the table's rows and its non-null values."""
-    columns = (f"struct({text(name)}, {text(kind)}, count(*), count({quoted(name)}))" for name, kind in df.dtypes)
-    return summarize(df, [], columns=f"array({', '.join(columns)})").selectExpr(
-        "inline(columns) AS (column_name, data_type, row_count, non_null_count)"
-    )
+    columns = (F.struct(F.lit(name), F.lit(kind), F.count("*"), F.count(quoted(name))) for name, kind in df.dtypes)
+    profile = df.agg(F.array(*columns).alias("columns"))
+    return profile.select(F.inline("columns").alias("column_name", "data_type", "row_count", "non_null_count"))

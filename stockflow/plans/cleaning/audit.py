@@ -2,13 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from stockflow.functions import parsing
-from stockflow.functions.literals import text
 from stockflow.functions.numeric import total
-from stockflow.operators.cleaning import as_text
-from stockflow.operators.relational import summarize, union_all
+from stockflow.operators.relational import union_all
 from stockflow.schemas import LOAD_INPUTS, RAW_COLUMNS, Kind
 
 _READERS = {Kind.DATE: parsing.as_date, Kind.NUMBER: parsing.as_number, Kind.FLAG: parsing.as_number}
@@ -24,41 +23,42 @@ def unreadable_rows(raw: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(_table_unreadable_rows(raw[table], table) for table in LOAD_INPUTS)
 
 
-def _present(df: DataFrame, table: str) -> dict[str, Kind]:
-    return {name: kind for name, kind in RAW_COLUMNS[table].items() if name in df.columns}
-
-
-def _defect(name: str, kind: Kind) -> str | None:
-    """The condition that cleaning changes an id or cannot read a value. Labels have none."""
-    value = as_text(name)
-    if kind is Kind.ID:
-        return f"{parsing.as_id(value)} != {value}"
-    return f"({value} IS NOT NULL AND {_READERS[kind](value)} IS NULL)" if kind in _READERS else None
-
-
 def _table_defects(df: DataFrame, table: str) -> DataFrame:
-    columns = _present(df, table)
+    columns, copies = _present(df, table), F.col("count")
 
-    def rows_where(condition: str | None) -> str:
-        return total(f"if({condition}, copies, 0)") if condition else "bigint(NULL)"
+    def counts(name: str, kind: Kind) -> Column:
+        defect = _defect(name, kind)
+        defects = F.lit(None).cast("bigint") if defect is None else total(F.when(defect, copies))
+        return F.struct(F.lit(name), total(copies), total(F.when(F.isnull(name), copies)), defects)
 
-    counts = (
-        f"struct({text(name)}, {total('copies')}, {rows_where(f'{name} IS NULL')}, {rows_where(_defect(name, kind))})"
-        for name, kind in columns.items()
+    distinct = df.groupBy(*columns).count()
+    summary = distinct.agg(
+        F.array(*(counts(name, kind) for name, kind in columns.items())).alias("columns"),
+        total(copies - 1).alias("repeated_rows"),
     )
-    distinct = summarize(df, list(columns), copies="count(*)")
-    return summarize(distinct, [], columns=f"array({', '.join(counts)})", repeated_rows=total("copies - 1")).selectExpr(
-        f"{text(table)} AS table_name",
-        "inline(columns) AS (column_name, row_count, null_count, defect_count)",
+    return summary.select(
+        F.lit(table).alias("table_name"),
+        F.inline("columns").alias("column_name", "row_count", "null_count", "defect_count"),
         "repeated_rows",
     )
 
 
 def _table_unreadable_rows(df: DataFrame, table: str) -> DataFrame:
-    unreadable = {name: _defect(name, kind) for name, kind in _present(df, table).items() if kind in _READERS}
-    names = "".join(f", if({condition}, {text(name)}, NULL)" for name, condition in unreadable.items())
-    return df.where(" OR ".join(unreadable.values()) or "false").selectExpr(
-        f"{text(table)} AS table_name",
-        f"concat('unreadable ', concat_ws(', '{names})) AS reason",
-        "to_json(struct(*)) AS record",
+    unreadable = (F.when(_defect(name, kind), name) for name, kind in _present(df, table).items() if kind in _READERS)
+    names = F.concat_ws(", ", *unreadable)
+    return df.where(names != "").select(
+        F.lit(table).alias("table_name"),
+        F.concat(F.lit("unreadable "), names).alias("reason"),
+        F.to_json(F.struct("*")).alias("record"),
     )
+
+
+def _present(df: DataFrame, table: str) -> dict[str, Kind]:
+    return {name: kind for name, kind in RAW_COLUMNS[table].items() if name in df.columns}
+
+
+def _defect(name: str, kind: Kind) -> Column | None:
+    """Whether cleaning changes an id or cannot read a value. Labels have no defects."""
+    if kind is Kind.ID:
+        return parsing.as_id(name) != F.col(name).cast("string")
+    return F.isnotnull(name) & F.isnull(_READERS[kind](name)) if kind in _READERS else None

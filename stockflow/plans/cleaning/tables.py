@@ -1,9 +1,16 @@
 """The raw feeds as typed tables. Where a key repeats, ``row_no`` decides which row counts."""
 
 from pyspark.sql import DataFrame
-
-from stockflow.operators.cleaning import coerce_dates, coerce_numbers, dedup_by_key, normalize_ids, normalize_labels
-from stockflow.operators.relational import derive
+from pyspark.sql import functions as F
+
+from stockflow.operators.cleaning import (
+    coerce_dates,
+    coerce_numbers,
+    dedup_by_key,
+    normalize_ids,
+    normalize_labels,
+    with_optional_columns,
+)
 from stockflow.schemas import RAW_COLUMNS, SERIES, Kind
 
 # What identifies an order in a feed without order ids.
@@ -26,7 +33,7 @@ def typed(raw: DataFrame, table: str) -> DataFrame:
 
 
 def _declared(raw: DataFrame, table: str, *also: str) -> DataFrame:
-    return typed(raw.selectExpr(*also, *(name for name in RAW_COLUMNS[table] if name in raw.columns)), table)
+    return typed(raw.select(*also, *(name for name in RAW_COLUMNS[table] if name in raw.columns)), table)
 
 
 def _first_per_key(raw: DataFrame, table: str, *keys: str) -> DataFrame:
@@ -40,8 +47,7 @@ def clean_sales(raw: DataFrame) -> DataFrame:
 
 def clean_inventory(raw: DataFrame) -> DataFrame:
     """Every stock snapshot, typed. A feed without ``on_hand_close`` has no readings."""
-    snapshots = _declared(raw, "inventory_daily", "row_no")
-    return snapshots if "on_hand_close" in raw.columns else derive(snapshots, on_hand_close="double(NULL)")
+    return with_optional_columns(_declared(raw, "inventory_daily", "row_no"), {"on_hand_close": "double"})
 
 
 def clean_calendar(raw: DataFrame) -> DataFrame:
@@ -83,4 +89,5 @@ def infer_lead_time(orders: DataFrame) -> DataFrame:
     """Replace a null lead time by the days from order to expected receipt, which may be negative."""
     if not {"lead_time_days", "order_date", "expected_receipt_date"} <= set(orders.columns):
         return orders
-    return derive(orders, lead_time_days="coalesce(lead_time_days, datediff(expected_receipt_date, order_date))")
+    planned_days = F.datediff("expected_receipt_date", "order_date")
+    return orders.withColumn("lead_time_days", F.coalesce("lead_time_days", planned_days))

@@ -1,19 +1,28 @@
 """Sales, stock and planning demand related without double counting, and the measures built on that."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from stockflow.functions.literals import text
 from stockflow.functions.numeric import total, zero_below
 from stockflow.functions.parsing import MISSING_ID
-from stockflow.operators.relational import derive, summarize
 from stockflow.operators.timelines import Timelines
 from stockflow.plans.facts.inventory import days_of_cover, flag_stockouts
 from stockflow.plans.facts.sales import revenue_and_margin, with_prices
-from stockflow.plans.groupings import WEEK_START, sku_prefix_category
+from stockflow.plans.groupings import sku_prefix_category, week_start
 from stockflow.plans.risk.stockouts import lost_sales_proxy
 from stockflow.schemas import SERIES, SERIES_DAY
 
-_UNIT_TOTALS = {name: total(name) for name in ("units_sold", "lost_sales_units")}
+EXTRACT_COLUMNS = (
+    *SERIES_DAY,
+    "category",
+    "units_sold",
+    "revenue",
+    "on_hand_units",
+    "stockout_flag",
+    "days_of_cover",
+    "avg_daily_demand",
+    "lost_sales_units",
+)
 
 
 def dashboard_extract(
@@ -24,84 +33,82 @@ def dashboard_extract(
     The facts meet as one row per series, so their daily rows are never shuffled.
     """
     period = sales.period.spanning(stock.period)
-    selling = sales.look_up(inputs.selectExpr(*SERIES, "avg_daily_demand")).with_attributes(sells="true").over(period)
-    series = with_prices(selling.join(stock.look_up(trailing_demand), "full"), catalog)
-    days = (
+    selling = sales.look_up(inputs.select(*SERIES, "avg_daily_demand")).with_attributes(sells=F.lit(True))
+    series = with_prices(selling.over(period).join(stock.look_up(trailing_demand), "full"), catalog)
+    in_stock_fact, in_sales_fact = F.isnotnull("on_hand_units"), F.col("sells") & sales.period.holds()
+    return (
         series.daily_rows("units_sold", "on_hand_units")
-        .where(f"on_hand_units IS NOT NULL OR sells AND {sales.period.holds()}")
+        .where(in_stock_fact | in_sales_fact)
         .transform(sku_prefix_category)
         .transform(revenue_and_margin)
         .transform(flag_stockouts)
         .transform(days_of_cover)
+        .withColumn("days_of_cover", F.when(in_stock_fact, F.col("days_of_cover")))
         .transform(lost_sales_proxy)
-    )
-    return days.selectExpr(
-        *SERIES_DAY,
-        "category",
-        "units_sold",
-        "revenue",
-        "on_hand_units",
-        "stockout_flag",
-        "if(on_hand_units IS NULL, NULL, days_of_cover) AS days_of_cover",
-        "avg_daily_demand",
-        "lost_sales_units",
+        .select(*EXTRACT_COLUMNS)
     )
 
 
 def with_fill_rate(totals: DataFrame) -> DataFrame:
     """Add ``fill_rate``, the share of demand that was met; null when there was none."""
-    return derive(totals, fill_rate="try_divide(units_sold, units_sold + lost_sales_units)")
+    return totals.withColumn("fill_rate", F.try_divide("units_sold", F.col("units_sold") + F.col("lost_sales_units")))
 
 
 def weekly_fill_rate(extract: DataFrame, stores: DataFrame) -> DataFrame:
     """The fill rate by week and region. Stores that are not listed form the region 'NAN'."""
-    store_weeks = summarize(derive(extract, week_start=WEEK_START), ["store_id", "week_start"], **_UNIT_TOTALS)
-    located = store_weeks.join(stores.selectExpr("store_id", "region"), "store_id", "left")
-    return with_fill_rate(summarize(located.fillna({"region": MISSING_ID}), ["week_start", "region"], **_UNIT_TOTALS))
+    units = _totals("units_sold", "lost_sales_units")
+    return (
+        extract.groupBy("store_id", week_start().alias("week_start"))
+        .agg(*units)
+        .join(stores.select("store_id", "region"), "store_id", "left")
+        .fillna({"region": MISSING_ID})
+        .groupBy("week_start", "region")
+        .agg(*units)
+        .transform(with_fill_rate)
+    )
 
 
 def series_totals(extract: DataFrame) -> DataFrame:
     """The extract summed over all days of each series."""
-    return summarize(
-        extract,
-        [*SERIES, "category"],
-        **_UNIT_TOTALS,
-        revenue=total("revenue"),
-        stockout_days=total("stockout_flag"),
-        stock_days="count(stockout_flag)",
+    return extract.groupBy(*SERIES, "category").agg(
+        *_totals("units_sold", "lost_sales_units", "revenue"),
+        total("stockout_flag").alias("stockout_days"),
+        F.count("stockout_flag").alias("stock_days"),
     )
 
 
 def kpi_rollup(extract: DataFrame, inputs: DataFrame) -> DataFrame:
     """Sales, stockouts, lost units, order quantity and fill rate by store, SKU, category and in total."""
-    series = series_totals(extract).join(inputs.selectExpr(*SERIES, "recommended_order_qty"), list(SERIES), "left")
-    levels = {"store": "store_id", "sku": "sku_id", "category": "category", "total": "'ALL'"}
-    members = ", ".join(f"{text(level)}, {member}" for level, member in levels.items())
-    sums = ("units_sold", "revenue", "stockout_days", "lost_sales_units", "recommended_order_qty")
-    rollup = summarize(
-        series.selectExpr(f"stack({len(levels)}, {members}) AS (level, member)", *sums),
-        ["level", "member"],
-        series_count="count(*)",
-        **{name: total(name) for name in sums},
+    sums = ["units_sold", "revenue", "stockout_days", "lost_sales_units", "recommended_order_qty"]
+    levels = [F.col("store_id").alias("store"), F.col("sku_id").alias("sku"), "category", F.lit("ALL").alias("total")]
+    return (
+        series_totals(extract)
+        .join(inputs.select(*SERIES, "recommended_order_qty"), list(SERIES), "left")
+        .unpivot(sums, levels, "level", "member")
+        .groupBy("level", "member")
+        .agg(F.count("*").alias("series_count"), *_totals(*sums))
+        .transform(with_fill_rate)
     )
-    return with_fill_rate(rollup)
 
 
 def lost_sales_proxy_check(extract: DataFrame, sales_rows: DataFrame) -> DataFrame:
     """Per category, the lost units and fill rate by the average-demand proxy and by recorded true demand."""
-    proxy = with_fill_rate(summarize(extract, ["category"], **_UNIT_TOTALS))
-    recorded = derive(sales_rows, shortfall=f"if(date IS NULL, NULL, {zero_below('true_demand_units - units_sold')})")
-    truth = summarize(
-        sku_prefix_category(recorded),
-        ["category"],
-        wanted="sum(true_demand_units) FILTER (WHERE shortfall IS NOT NULL)",
-        missed="sum(shortfall)",
+    proxy = with_fill_rate(extract.groupBy("category").agg(*_totals("units_sold", "lost_sales_units")))
+    wanted = F.when(F.isnotnull("date") & F.isnotnull("units_sold"), F.col("true_demand_units"))
+    truth = (
+        sku_prefix_category(sales_rows)
+        .groupBy("category")
+        .agg(F.sum(wanted).alias("wanted"), F.sum(zero_below(wanted - F.col("units_sold"))).alias("missed"))
     )
-    return proxy.join(truth, "category", "left").selectExpr(
+    return proxy.join(truth, "category", "left").select(
         "category",
-        "lost_sales_units AS proxy_lost_units",
-        "fill_rate AS proxy_fill_rate",
-        "coalesce(wanted, 0D) AS true_demand_units",
-        "coalesce(missed, 0D) AS true_lost_units",
-        "1 - try_divide(missed, wanted) AS true_fill_rate",
+        F.col("lost_sales_units").alias("proxy_lost_units"),
+        F.col("fill_rate").alias("proxy_fill_rate"),
+        F.zeroifnull("wanted").alias("true_demand_units"),
+        F.zeroifnull("missed").alias("true_lost_units"),
+        (1 - F.try_divide("missed", "wanted")).alias("true_fill_rate"),
     )
+
+
+def _totals(*names: str) -> list[Column]:
+    return [total(name).alias(name) for name in names]

@@ -1,80 +1,113 @@
-"""The headline measures of the dashboard's four tabs, for the chain and for each category."""
+"""The headline measures of the dashboard's four tabs, for the chain and for each category.
 
-from pyspark.sql import DataFrame
+Each measure is an aggregate over one row per series, so ratios are ratios of sums at any level.
+"""
 
-from stockflow.functions.literals import text
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stockflow.functions.accuracy import bias, per_actual_unit
 from stockflow.functions.numeric import total
-from stockflow.operators.relational import derive, summarize
 from stockflow.plans.dashboard.kpis import series_totals
+from stockflow.plans.groupings import also_in_total
 from stockflow.plans.risk.segments import HEALTHY, OVERSTOCK_RISK, STOCKOUT_RISK
 from stockflow.schemas import SERIES
 
-# Each measure is an aggregate over one row per series, so ratios are ratios of sums at any level.
-TAB_MEASURES = {
-    "summary": {
-        "series": "count(*)",
-        "units_sold": total("units_sold"),
-        "revenue": total("revenue"),
-        "lost_sales_units": total("lost_sales_units"),
-        "lost_sales_value": total("lost_sales_units * unit_price"),
-        "fill_rate": "try_divide(sum(units_sold), sum(units_sold + lost_sales_units))",
-        "stockout_rate": "try_divide(sum(stockout_days), sum(stock_days))",
-    },
-    "forecast_explorer": {
-        "actual_units": total("actual_units"),
-        "forecast_units": total("forecast_units"),
-        "wape": "sum(absolute_error) / greatest(sum(actual_units), 1)",
-        "mape": "try_divide(sum(relative_error), sum(selling_days))",
-        "bias": "sum(forecast_units - actual_units) / greatest(sum(actual_units), 1)",
-        "naive_wape": "sum(naive_error) / greatest(sum(actual_units), 1)",
-    },
-    "risk_monitor": {
-        "on_hand_units": total("on_hand_units"),
-        "days_on_hand": "try_divide(sum(on_hand_units), sum(avg_daily_demand))",
-        "series_out_of_stock": "count_if(on_hand_units = 0)",
-        "series_at_stockout_risk": f"count_if(risk_segment = {text(STOCKOUT_RISK)})",
-        "series_at_overstock_risk": f"count_if(risk_segment = {text(OVERSTOCK_RISK)})",
-        "series_healthy": f"count_if(risk_segment = {text(HEALTHY)})",
-    },
-    "order_planner": {
-        "series_below_reorder_point": "count_if(on_hand_units < rop)",
-        "series_to_order": "count_if(recommended_order_qty > 0)",
-        "order_units": total("double(recommended_order_qty)"),
-        "order_value_at_cost": total("recommended_order_qty * unit_cost_by_rate"),
-        "safety_stock_units": total("safety_stock"),
-        "mean_lead_time_days": "avg(lead_time_days)",
-    },
-}
-
 
 def tab_measures(extract: DataFrame, backtest: DataFrame, risk_today: DataFrame, priced_plan: DataFrame) -> DataFrame:
     """Rows of ``tab``, ``category`` ('TOTAL' for the chain), ``measure`` and ``value``.
 
     Every source is reduced to one row per series before they are joined, so nothing counts twice.
     """
-    errors = summarize(
-        backtest.where("units_sold IS NOT NULL"),
-        SERIES,
-        actual_units="sum(units_sold)",
-        forecast_units="sum(forecast_reg)",
-        absolute_error="sum(abs(units_sold - forecast_reg))",
-        relative_error="sum(try_divide(abs(units_sold - forecast_reg), units_sold))",
-        selling_days="count_if(units_sold != 0)",
-        naive_error="sum(abs(units_sold - coalesce(forecast_naive, 0D)))",
-    )
-    risk = risk_today.selectExpr(*SERIES, "on_hand_units", "avg_daily_demand", "risk_segment")
-    orders = priced_plan.selectExpr(
+    risk = risk_today.select(*SERIES, "on_hand_units", "avg_daily_demand", "risk_segment")
+    orders = priced_plan.select(
         *SERIES, "lead_time_days", "safety_stock", "rop", "recommended_order_qty", "unit_price", "unit_cost_by_rate"
     )
-    series = series_totals(extract)
-    for source in (errors, risk, orders):
-        series = series.join(source, list(SERIES), "left")
-    values = ", ".join(
-        f"struct({text(tab)}, {text(name)}, double({sql}))"
-        for tab, measures in TAB_MEASURES.items()
-        for name, sql in measures.items()
+    tabs = {
+        "summary": _summary(),
+        "forecast_explorer": _forecast_explorer(),
+        "risk_monitor": _risk_monitor(),
+        "order_planner": _order_planner(),
+    }
+    values = (
+        F.struct(F.lit(tab), F.lit(name), value.cast("double"))
+        for tab, measures in tabs.items()
+        for name, value in measures.items()
     )
-    members = derive(series, member="explode(array(category, 'TOTAL'))")
-    groups = summarize(members, ["member"], measures=f"array({values})")
-    rows = groups.selectExpr("member AS category", "inline(measures) AS (tab, measure, value)")
-    return rows.selectExpr("tab", "category", "measure", "value")
+    return (
+        series_totals(extract)
+        .join(_forecast_errors(backtest), list(SERIES), "left")
+        .join(risk, list(SERIES), "left")
+        .join(orders, list(SERIES), "left")
+        .transform(also_in_total, "category")
+        .groupBy("category")
+        .agg(F.array(*values).alias("measures"))
+        .select("category", F.inline("measures").alias("tab", "measure", "value"))
+        .select("tab", "category", "measure", "value")
+    )
+
+
+def _forecast_errors(backtest: DataFrame) -> DataFrame:
+    actual = F.col("units_sold")
+    error = F.abs(actual - F.col("forecast_reg"))
+    return (
+        backtest.where(F.isnotnull(actual))
+        .groupBy(*SERIES)
+        .agg(
+            F.sum(actual).alias("actual_units"),
+            F.sum("forecast_reg").alias("forecast_units"),
+            F.sum(error).alias("absolute_error"),
+            F.sum(F.try_divide(error, actual)).alias("relative_error"),
+            F.count_if(actual != 0).alias("selling_days"),
+            F.sum(F.abs(actual - F.zeroifnull("forecast_naive"))).alias("naive_error"),
+        )
+    )
+
+
+def _summary() -> dict[str, Column]:
+    sold, lost = total("units_sold"), total("lost_sales_units")
+    return {
+        "series": F.count("*"),
+        "units_sold": sold,
+        "revenue": total("revenue"),
+        "lost_sales_units": lost,
+        "lost_sales_value": total(F.col("lost_sales_units") * F.col("unit_price")),
+        "fill_rate": F.try_divide(sold, sold + lost),
+        "stockout_rate": F.try_divide(F.sum("stockout_days"), F.sum("stock_days")),
+    }
+
+
+def _forecast_explorer() -> dict[str, Column]:
+    actual = F.col("actual_units")
+    return {
+        "actual_units": total(actual),
+        "forecast_units": total("forecast_units"),
+        "wape": per_actual_unit(F.col("absolute_error"), actual),
+        "mape": F.try_divide(F.sum("relative_error"), F.sum("selling_days")),
+        "bias": bias(actual, F.col("forecast_units")),
+        "naive_wape": per_actual_unit(F.col("naive_error"), actual),
+    }
+
+
+def _risk_monitor() -> dict[str, Column]:
+    stock, segment = F.col("on_hand_units"), F.col("risk_segment")
+    return {
+        "on_hand_units": total(stock),
+        "days_on_hand": F.try_divide(F.sum(stock), F.sum("avg_daily_demand")),
+        "series_out_of_stock": F.count_if(stock == 0),
+        "series_at_stockout_risk": F.count_if(segment == STOCKOUT_RISK),
+        "series_at_overstock_risk": F.count_if(segment == OVERSTOCK_RISK),
+        "series_healthy": F.count_if(segment == HEALTHY),
+    }
+
+
+def _order_planner() -> dict[str, Column]:
+    order = F.col("recommended_order_qty").cast("double")
+    return {
+        "series_below_reorder_point": F.count_if(F.col("on_hand_units") < F.col("rop")),
+        "series_to_order": F.count_if(order > 0),
+        "order_units": total(order),
+        "order_value_at_cost": total(order * F.col("unit_cost_by_rate")),
+        "safety_stock_units": total("safety_stock"),
+        "mean_lead_time_days": F.avg("lead_time_days"),
+    }

@@ -5,14 +5,13 @@ Days on which a series sent no row have null units and are left out of every mea
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.functions.literals import text
 from stockflow.functions.numeric import rounded, total
 from stockflow.operators.ranking import top_n_per_group
-from stockflow.operators.relational import derive, summarize, union_all
-from stockflow.plans.groupings import WEEK_START
+from stockflow.operators.relational import constants, union_all
+from stockflow.plans.groupings import TOTAL, also_in_total, week_start
 from stockflow.schemas import SERIES
 
 # Sketches keep the 2^14 smallest hashes: exact up to that count, within about 0.8% beyond it.
@@ -21,52 +20,54 @@ SKETCH_BITS = 14
 
 def daily_demand_trend(fact_sales: DataFrame) -> DataFrame:
     """The units sold on each day over all series."""
-    return summarize(fact_sales, ["date"], units_sold=total("units_sold"))
+    return fact_sales.groupBy("date").agg(total("units_sold").alias("units_sold"))
 
 
 def weekly_seasonality(fact_sales: DataFrame) -> DataFrame:
     """The mean daily units of a series on each weekday."""
-    return summarize(fact_sales, ["day_of_week"], observed_rows="count(units_sold)", avg_units="avg(units_sold)")
+    return fact_sales.groupBy("day_of_week").agg(
+        F.count("units_sold").alias("observed_rows"), F.avg("units_sold").alias("avg_units")
+    )
 
 
 def demand_by_flag(fact_sales: DataFrame, flags: Sequence[str] = ("promo_flag", "holiday_flag")) -> DataFrame:
     """The mean daily units for each value of each flag, and its ratio to the mean where that flag is 0."""
-    cells = summarize(fact_sales, flags, days="count(units_sold)", units="sum(units_sold)")
-    means = summarize(
-        cells.unpivot(["days", "units"], list(flags), "flag", "flag_value"),
-        ["flag", "flag_value"],
-        observed_rows="sum(days)",
-        avg_units="try_divide(sum(units), sum(days))",
+    unflagged_mean = F.max(F.when(F.col("flag_value") == 0, F.col("avg_units"))).over(Window.partitionBy("flag"))
+    return (
+        fact_sales.groupBy(*flags)
+        .agg(F.count("units_sold").alias("days"), F.sum("units_sold").alias("units"))
+        .unpivot(["days", "units"], list(flags), "flag", "flag_value")
+        .groupBy("flag", "flag_value")
+        .agg(F.sum("days").alias("observed_rows"), F.try_divide(F.sum("units"), F.sum("days")).alias("avg_units"))
+        .withColumn("uplift_ratio", F.try_divide("avg_units", unflagged_mean))
     )
-    baseline = "max(if(flag_value = 0, avg_units, NULL)) OVER (PARTITION BY flag)"
-    return derive(means, uplift_ratio=f"try_divide(avg_units, {baseline})")
 
 
 def top_skus(fact_sales: DataFrame, n: int = 10, by: Sequence[str] = ("revenue", "units")) -> DataFrame:
     """The best SKUs over all stores, as one list for each measure in ``by``."""
-    skus = summarize(fact_sales, ["sku_id"], units=rounded(total("units_sold")), revenue=rounded(total("revenue")))
-    lists = ", ".join(f"{text(measure)}, {measure}" for measure in by)
-    candidates = skus.selectExpr("*", f"stack({len(by)}, {lists}) AS (ranked_by, score)")
+    skus = fact_sales.groupBy("sku_id").agg(
+        rounded(total("units_sold")).alias("units"), rounded(total("revenue")).alias("revenue")
+    )
+    candidates = skus.unpivot(skus.columns, list(by), "ranked_by", "score")
     best = top_n_per_group(candidates, n, ["ranked_by"], [F.desc("score"), "sku_id"])
-    return best.selectExpr("ranked_by", "rank", "sku_id", "units", "revenue")
+    return best.select("ranked_by", "rank", "sku_id", "units", "revenue")
 
 
 def sku_promo_uplift(fact_sales: DataFrame, daily_stock: DataFrame) -> DataFrame:
     """Each SKU's mean units and stockout rate on promotion days and on others. Both tables need ``promo_flag``."""
-    sales = summarize(
-        fact_sales,
-        ["sku_id"],
-        promo_avg_units="avg(units_sold) FILTER (WHERE promo_flag != 0)",
-        regular_avg_units="avg(units_sold) FILTER (WHERE promo_flag = 0)",
-    )
-    stockouts = summarize(
-        daily_stock,
-        ["sku_id"],
-        promo_stockout_rate="avg(stockout_flag) FILTER (WHERE promo_flag != 0)",
-        regular_stockout_rate="avg(stockout_flag) FILTER (WHERE promo_flag = 0)",
+    on_promotion = F.col("promo_flag") != 0
+
+    def means(value: str, name: str) -> list[Column]:
+        kinds = {"promo": on_promotion, "regular": ~on_promotion}
+        return [F.avg(F.when(is_kind, F.col(value))).alias(f"{kind}_{name}") for kind, is_kind in kinds.items()]
+
+    stockouts = daily_stock.groupBy("sku_id").agg(*means("stockout_flag", "stockout_rate"))
+    return (
+        fact_sales.groupBy("sku_id")
+        .agg(*means("units_sold", "avg_units"))
+        .withColumn("uplift_ratio", F.try_divide("promo_avg_units", "regular_avg_units"))
+        .join(stockouts, "sku_id", "left")
     )
-    uplift = derive(sales, uplift_ratio="try_divide(promo_avg_units, regular_avg_units)")
-    return uplift.join(stockouts, "sku_id", "left")
 
 
 def approx_selling_assortment(sales_rows: DataFrame) -> DataFrame:
@@ -75,19 +76,16 @@ def approx_selling_assortment(sales_rows: DataFrame) -> DataFrame:
     Only one sketch per task and week is shuffled, and the total is their union. A theta sketch
     depends on the set of values alone, so repeats and row order never change an estimate.
     """
-    weeks = summarize(
-        derive(sales_rows.where("units_sold > 0"), week=WEEK_START),
-        ["week"],
-        selling_rows="count(date)",
-        skus=f"theta_sketch_agg(xxhash64(sku_id), {SKETCH_BITS})",
-        series=f"theta_sketch_agg(xxhash64({', '.join(SERIES)}), {SKETCH_BITS})",
-    ).where("selling_rows > 0")
-    periods = derive(weeks, period="explode(array(string(week), 'TOTAL'))")
-    always_total = sales_rows.sparkSession.range(1, numPartitions=1).selectExpr("'TOTAL' AS period")
-    return summarize(
-        union_all([periods, always_total]),
-        ["period"],
-        selling_rows=total("selling_rows"),
-        sku_count=f"theta_sketch_estimate(theta_union_agg(skus, {SKETCH_BITS}))",
-        series_count=f"theta_sketch_estimate(theta_union_agg(series, {SKETCH_BITS}))",
+    counted = {"sku_count": ["sku_id"], "series_count": SERIES}
+    sketches = (F.theta_sketch_agg(F.xxhash64(*keys), SKETCH_BITS).alias(name) for name, keys in counted.items())
+    weeks = (
+        sales_rows.where("units_sold > 0")
+        .groupBy(week_start().alias("week"))
+        .agg(F.count("date").alias("selling_rows"), *sketches)
+        .where("selling_rows > 0")
+        .withColumn("period", F.col("week").cast("string"))
     )
+    always_total = constants(sales_rows.sparkSession, {"period": F.lit(TOTAL)})
+    estimates = (F.theta_sketch_estimate(F.theta_union_agg(name, SKETCH_BITS)).alias(name) for name in counted)
+    periods = union_all([also_in_total(weeks, "period"), always_total])
+    return periods.groupBy("period").agg(total("selling_rows").alias("selling_rows"), *estimates)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockflow.operators.relational import union_all
 from stockflow.plans.demand import profile
 from stockflow.plans.facts.sales import enrich_calendar
 from stockflow.plans.warehouse import Warehouse
@@ -9,7 +10,10 @@ from stockflow.plans.warehouse import Warehouse
 
 def daily_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units sold per day over the whole chain."""
-    return profile.daily_demand_trend(Warehouse.open(spark, data_dir).sales.daily_rows())
+    data = Warehouse.open(spark, data_dir)
+    # A total needs no grid per series: the rows as sent, and one empty row per day, add up to the same.
+    days = union_all([data.sales_rows, data.require_sales_period().dates(spark)])
+    return profile.daily_demand_trend(days).where("date IS NOT NULL")
 
 
 def weekly_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,11 @@
 """The daily stock fact: stock carried over days without a reading, stockouts and days of cover."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from stockflow.functions.numeric import rounded
 from stockflow.operators.cleaning import dedup_by_key
 from stockflow.operators.period import Period
-from stockflow.operators.relational import derive, summarize
 from stockflow.operators.timelines import Timelines, forward_fill
 from stockflow.operators.validation import require_columns
 from stockflow.plans.facts.sales import UNITS_OF_DAY
@@ -13,24 +13,24 @@ from stockflow.schemas import CURATED_COLUMNS, FACT_INVENTORY, SERIES, SERIES_DA
 from stockflow.settings import DEFAULTS
 
 
-def last_daily_snapshot(stock_rows: DataFrame, **measures: str) -> DataFrame:
+def last_daily_snapshot(stock_rows: DataFrame, **measures: Column) -> DataFrame:
     """The last snapshot of each series and date. A recount wins even if its value is null."""
     return dedup_by_key(stock_rows, SERIES_DAY, "row_no", keep="last", **measures)
 
 
-def stock_timelines(stock_rows: DataFrame, period: Period) -> Timelines:
-    """Each day's reading, ``on_hand_close``, and the stock carried forward from it, ``on_hand_units``.
+def stock_timelines(stock_rows: DataFrame, period: Period, **measures: str) -> Timelines:
+    """Each day's reading, ``on_hand_close``, the stock carried forward from it, ``on_hand_units``, and any measures.
 
     Stock is 0 before the first reading, so on all days for a series whose dates are all unreadable.
     """
-    last_reading = "max_by(on_hand_close, row_no)"
-    readings = Timelines.from_rows(stock_rows, SERIES, period, keep_undated=True, on_hand_close=last_reading)
+    measures = {"on_hand_close": "max_by(on_hand_close, row_no)", **measures}
+    readings = Timelines.from_rows(stock_rows, SERIES, period, keep_undated=True, **measures)
     return forward_fill(readings, "on_hand_close", into="on_hand_units")
 
 
 def flag_stockouts(df: DataFrame) -> DataFrame:
     """Add ``stockout_flag``: 1 when stock is exactly 0. Negative stock is a booking error, not a stockout."""
-    return derive(df, stockout_flag="int(on_hand_units = 0)")
+    return df.withColumn("stockout_flag", (F.col("on_hand_units") == 0).cast("int"))
 
 
 def daily_stock(stock: Timelines) -> DataFrame:
@@ -38,28 +38,31 @@ def daily_stock(stock: Timelines) -> DataFrame:
     return flag_stockouts(stock.daily_rows("on_hand_units"))
 
 
-def trailing_avg_demand(sales_rows: DataFrame, window: Period | None) -> DataFrame:
-    """``avg_daily_demand_4w``: each series' mean units over its individual rows in the window, if there is one."""
+def trailing_avg_demand(sales_rows: DataFrame, window: Period) -> DataFrame:
+    """``avg_daily_demand_4w``: each series' mean units over its individual rows in the window."""
     require_columns(sales_rows, ["units_sold"], "sales_daily")
-    recent = sales_rows.where(window.holds() if window else "false")
-    return summarize(recent, SERIES, avg_daily_demand_4w="avg(coalesce(units_sold, 0D))")
+    mean_units = F.avg(F.zeroifnull("units_sold"))
+    return sales_rows.where(window.holds()).groupBy(*SERIES).agg(mean_units.alias("avg_daily_demand_4w"))
 
 
 def days_of_cover(df: DataFrame) -> DataFrame:
     """Add the days that stock lasts at ``avg_daily_demand_4w``; 0 when that is missing or not positive."""
-    cover = rounded("on_hand_units / avg_daily_demand_4w")
-    return derive(df, days_of_cover=f"if(avg_daily_demand_4w > 0, {cover}, 0D)")
+    demand = F.col("avg_daily_demand_4w")
+    return df.withColumn("days_of_cover", F.when(demand > 0, rounded(F.col("on_hand_units") / demand)).otherwise(0.0))
 
 
 def fact_inventory(stock: Timelines, demand: DataFrame) -> DataFrame:
     """The curated stock table. One trailing demand figure per series gives the cover of all its days."""
-    return days_of_cover(daily_stock(stock.look_up(demand))).selectExpr(*CURATED_COLUMNS[FACT_INVENTORY])
+    return days_of_cover(daily_stock(stock.look_up(demand))).select(*CURATED_COLUMNS[FACT_INVENTORY])
 
 
 def rolling_days_of_cover(stock: Timelines, sales_rows: DataFrame, days: int = DEFAULTS.cover_days) -> DataFrame:
     """Each day's cover at the demand of the ``days`` days up to it, as it could have been known then."""
     with_lead_in = stock.period.spanning(stock.period.shifted(1 - days))
     sales = Timelines.from_rows(sales_rows, SERIES, with_lead_in, units=UNITS_OF_DAY, row_counts="count(*)")
-    rows = stock.join(sales.trailing_sums(days)).daily_rows("on_hand_units", "units", "row_counts")
-    demand = rows.selectExpr(*SERIES_DAY, "on_hand_units", "try_divide(units, row_counts) AS avg_daily_demand_4w")
-    return days_of_cover(demand)
+    return (
+        stock.join(sales.trailing_sums(days))
+        .daily_rows("on_hand_units", "units", "row_counts")
+        .select(*SERIES_DAY, "on_hand_units", F.try_divide("units", "row_counts").alias("avg_daily_demand_4w"))
+        .transform(days_of_cover)
+    )

@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockflow.operators.period import NO_DAYS
 from stockflow.plans.facts import inventory, quality, sales
@@ -29,8 +30,8 @@ def fact_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_stock_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last stock snapshot of each series and day, and how many snapshots it stands for."""
     dated = Warehouse.open(spark, data_dir).stock_rows.where("date IS NOT NULL")
-    last = inventory.last_daily_snapshot(dated, snapshot_count="count(*)")
-    return last.selectExpr(*SERIES_DAY, "row_no", "on_hand_close", "snapshot_count")
+    last = inventory.last_daily_snapshot(dated, snapshot_count=F.count("*"))
+    return last.select(*SERIES_DAY, "row_no", "on_hand_close", "snapshot_count")
 
 
 def rolling_days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from stockflow.functions.arrays import zero_filled
 from stockflow.functions.numeric import rounded
 from stockflow.operators.cleaning import with_optional_columns
 from stockflow.operators.period import Period
-from stockflow.operators.relational import derive, summarize
 from stockflow.operators.timelines import Timelines, flag_outliers_iqr
 from stockflow.schemas import CURATED_COLUMNS, FACT_SALES, SERIES, SERIES_DAY
 from stockflow.settings import DEFAULTS, Settings
@@ -15,12 +14,12 @@ from stockflow.settings import DEFAULTS, Settings
 CALENDAR_FEATURES = ("day_of_week", "promo_flag", "holiday_flag")
 
 # A row whose units are unreadable still shows that the series reported that day.
-UNITS_OF_DAY = "sum(coalesce(units_sold, 0D))"
+UNITS_OF_DAY = "sum(zeroifnull(units_sold))"
 
 
 def daily_sales(sales_rows: DataFrame) -> DataFrame:
     """The units of each series on each day that it reported. Repeated rows all count."""
-    return summarize(sales_rows.where("date IS NOT NULL"), SERIES_DAY, units_sold=UNITS_OF_DAY)
+    return sales_rows.where("date IS NOT NULL").groupBy(*SERIES_DAY).agg(F.expr(UNITS_OF_DAY).alias("units_sold"))
 
 
 def sales_timelines(sales_rows: DataFrame, period: Period, settings: Settings = DEFAULTS) -> Timelines:
@@ -36,28 +35,32 @@ def enrich_calendar(df: DataFrame, calendar: DataFrame, period: Period) -> DataF
     """Add the weekday, promotion and holiday of dates in ``period``; 0 where the calendar has none."""
     days = with_optional_columns(calendar, dict.fromkeys(CALENDAR_FEATURES, "int")).where(period.holds())
     # The clean calendar has one row per date, so this side has at most period.days rows.
-    joined = df.join(F.broadcast(days.selectExpr("date", *CALENDAR_FEATURES)), "date", "left")
-    return derive(joined, **{name: f"coalesce({name}, 0)" for name in CALENDAR_FEATURES})
+    return df.join(F.broadcast(days.select("date", *CALENDAR_FEATURES)), "date", "left").fillna(0, CALENDAR_FEATURES)
 
 
 def with_prices(sales: Timelines, catalog: DataFrame) -> Timelines:
     """Add each series' ``price`` and ``cost``, as far as the catalog has these columns."""
     present = [name for name in ("price", "cost") if name in catalog.columns]
-    return sales.look_up(catalog.selectExpr("sku_id", *present), ["sku_id"])
+    return sales.look_up(catalog.select("sku_id", *present), ["sku_id"])
 
 
 def revenue_and_margin(df: DataFrame) -> DataFrame:
     """Add ``revenue`` and ``margin_proxy``. A null price or cost is 0; without its column, so is the measure."""
+    units, price, cost = F.col("units_sold"), F.zeroifnull("price"), F.zeroifnull("cost")
     has_price, has_cost = "price" in df.columns, "cost" in df.columns
-    margin = rounded("units_sold * (coalesce(price, 0D) - coalesce(cost, 0D))")
-    return derive(
-        df,
-        revenue=rounded("units_sold * coalesce(price, 0D)") if has_price else "0D",
-        margin_proxy=margin if has_price and has_cost else "0D",
+    return df.withColumns(
+        {
+            "revenue": rounded(units * price) if has_price else F.lit(0.0),
+            "margin_proxy": rounded(units * (price - cost)) if has_price and has_cost else F.lit(0.0),
+        }
     )
 
 
 def fact_sales(sales: Timelines, calendar: DataFrame, catalog: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The curated sales table. Outliers are flagged but stay, and feed every later statistic."""
-    days = flag_outliers_iqr(with_prices(sales, catalog), "units_sold", settings.outlier_iqr_factor)
-    return enrich_calendar(revenue_and_margin(days), calendar, sales.period).selectExpr(*CURATED_COLUMNS[FACT_SALES])
+    return (
+        flag_outliers_iqr(with_prices(sales, catalog), "units_sold", settings.outlier_iqr_factor)
+        .transform(revenue_and_margin)
+        .transform(enrich_calendar, calendar, sales.period)
+        .select(*CURATED_COLUMNS[FACT_SALES])
+    )

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from stockflow.functions.literals import text
 from stockflow.functions.numeric import zero_below
 from stockflow.operators.period import Period
 from stockflow.operators.regression import fit_least_squares, prediction
-from stockflow.operators.relational import derive, join_summary, summarize
+from stockflow.operators.relational import join_summary
 from stockflow.plans.facts.sales import CALENDAR_FEATURES
 from stockflow.schemas import SERIES, SERIES_DAY
 from stockflow.settings import DEFAULTS, Settings
@@ -26,7 +26,7 @@ def time_split(
 
 def seasonal_naive(df: DataFrame, season: int = DEFAULTS.season_days, by: Sequence[str] = SERIES) -> DataFrame:
     """Add ``forecast_naive`` to gap-free rows: the units one season earlier, null if ``df`` starts later."""
-    return derive(df, forecast_naive=f"lag(units_sold, {season}) OVER (PARTITION BY {', '.join(by)} ORDER BY date)")
+    return df.withColumn("forecast_naive", F.lag("units_sold", season).over(Window.partitionBy(*by).orderBy("date")))
 
 
 def fit_demand_regression(train: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -36,19 +36,20 @@ def fit_demand_regression(train: DataFrame, by: Sequence[str] = ()) -> DataFrame
 
 def coefficient_table(model: DataFrame) -> DataFrame:
     """A pooled model as one row per term, the form in which it is stored."""
-    terms = model.selectExpr("fit.*", "training_rows").unpivot("training_rows", None, "term", "coefficient")
-    return terms.selectExpr("term", "coefficient", "training_rows")
+    terms = model.select("fit.*", "training_rows").unpivot("training_rows", None, "term", "coefficient")
+    return terms.select("term", "coefficient", "training_rows")
 
 
 def model_from_coefficients(coefficients: DataFrame) -> DataFrame:
     """The pooled model that a stored coefficient table describes."""
-    terms = (f"max(coefficient) FILTER (WHERE term = {text(t)}) AS {t}" for t in ("intercept", *CALENDAR_FEATURES))
-    return summarize(coefficients, [], training_rows="max(training_rows)", fit=f"struct({', '.join(terms)})")
+    terms = ("intercept", *CALENDAR_FEATURES)
+    fit = F.struct(*(F.max(F.when(F.col("term") == term, F.col("coefficient"))).alias(term) for term in terms))
+    return coefficients.agg(F.max("training_rows").alias("training_rows"), fit.alias("fit"))
 
 
 def floored_prediction(df: DataFrame) -> DataFrame:
     """Turn each row's ``fit`` into its ``forecast_reg``, which is never negative."""
-    return derive(df, forecast_reg=zero_below(prediction(CALENDAR_FEATURES))).drop("fit")
+    return df.withColumn("forecast_reg", zero_below(prediction(CALENDAR_FEATURES))).drop("fit")
 
 
 def predict_demand(df: DataFrame, model: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def forecast_backtest(
     else:
         held_out = seasonal_naive(held_out, settings.season_days)
     forecasts = predict_demand(held_out, fit_demand_regression(train))
-    return forecasts.selectExpr(*SERIES_DAY, "units_sold", "forecast_naive", "forecast_reg")
+    return forecasts.select(*SERIES_DAY, "units_sold", "forecast_naive", "forecast_reg")
 
 
 def series_regression_forecast(
@@ -78,9 +79,9 @@ def series_regression_forecast(
 ) -> DataFrame:
     """The held-out rows with the forecast of their own series' regression; null without training rows."""
     train, held_out = time_split(fact_sales, period, horizon)
-    return floored_prediction(join_summary(held_out, fit_demand_regression(train, SERIES), SERIES)).selectExpr(
+    return floored_prediction(join_summary(held_out, fit_demand_regression(train, SERIES), SERIES)).select(
         *SERIES_DAY,
         "units_sold",
-        "coalesce(training_rows, 0) AS training_days",
-        f"{zero_below('forecast_reg', NEGLIGIBLE)} AS forecast",
+        F.zeroifnull("training_rows").alias("training_days"),
+        zero_below("forecast_reg", NEGLIGIBLE).alias("forecast"),
     )

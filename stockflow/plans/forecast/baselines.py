@@ -3,16 +3,15 @@
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from stockflow.functions.arrays import array_mean, let, zero_filled
-from stockflow.functions.literals import double
+from stockflow.functions.arrays import array_mean, once, zero_filled
 from stockflow.functions.numeric import zero_below
-from stockflow.operators.relational import derive
 from stockflow.operators.timelines import Timelines
 from stockflow.plans.facts.sales import enrich_calendar
 from stockflow.plans.forecast.backtest import NEGLIGIBLE, fit_demand_regression, predict_demand
-from stockflow.plans.forecast.scores import score_models
+from stockflow.plans.forecast.scores import SCORES, score_models
 from stockflow.schemas import SERIES, SERIES_DAY
 from stockflow.settings import DEFAULTS, Settings
 
@@ -27,45 +26,56 @@ def series_forecast_accuracy(sales: Timelines, calendar: DataFrame, settings: Se
         .with_measures(last_season=sales.lagged("units_sold", settings.season_days))
         .over(sales.period.last(settings.horizon_days))
     )
-    models = {"regression": "forecast_reg", "naive_history": "coalesce(last_season, 0D)", "baseline": "baseline"}
+    models = {
+        "regression": F.col("forecast_reg"),
+        "naive_history": F.zeroifnull("last_season"),
+        "baseline": F.col("baseline"),
+    }
     scores = score_models(_with_regression(held_out, sales.over(known), calendar), models, SERIES)
-    denoised = (f"if(abs({name}) < {double(NEGLIGIBLE)}, 0D, {name}) AS {name}" for name in ("wape", "mape", "bias"))
-    return scores.selectExpr(*SERIES, "model", "scored_rows AS scored_days", *denoised)
+    denoised = {name: F.when(F.abs(name) < NEGLIGIBLE, 0.0).otherwise(F.col(name)) for name in SCORES}
+    return scores.withColumns(denoised).withColumnRenamed("scored_rows", "scored_days")
 
 
 def forecast_ahead(sales: Timelines, calendar: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Three forecasts for each series on the days after the last sales date, using all history."""
     season, horizon = settings.season_days, settings.horizon_days
     last_season = zero_filled(sales.during("units_sold", sales.period.following(season).shifted(-season)))
-    series = sales.frame.selectExpr(
+    series = sales.frame.select(
         *SERIES,
-        f"slice(flatten(array_repeat({last_season}, {ceil(horizon / season)})), 1, {horizon}) AS forecast_naive",
-        f"{array_mean(sales.during('units_sold', sales.period.last(settings.demand_days)))} AS forecast_baseline",
+        F.slice(F.flatten(F.array_repeat(last_season, ceil(horizon / season))), 1, horizon).alias("forecast_naive"),
+        array_mean(sales.during("units_sold", sales.period.last(settings.demand_days))).alias("forecast_baseline"),
     )
     future = Timelines(series, SERIES, sales.period.following(horizon), measures=("forecast_naive",))
     forecasts = _with_regression(future, sales, calendar)
-    return forecasts.selectExpr(*SERIES_DAY, "forecast_naive", "forecast_baseline", "forecast_reg")
+    return forecasts.select(*SERIES_DAY, "forecast_naive", "forecast_baseline", "forecast_reg")
 
 
 def smoothed_demand_level(sales: Timelines, weights: Sequence[float] = SMOOTHING_WEIGHTS) -> DataFrame:
     """Each series' exponentially smoothed level, at the smallest weight with the least one-day-ahead error."""
-    error = "(_units - _state.level)"
-    smoothed = f"""aggregate(
-        _days,
-        named_struct('level', _days[0], 'squares', 0D),
-        (_state, _units) ->
-            named_struct('level', _state.level + _alpha * {error}, 'squares', _state.squares + {error} * {error}),
-        _state -> named_struct('alpha', _alpha, 'squares', _state.squares, 'level', _state.level))"""
-    trials = f"transform(array({', '.join(map(double, sorted(weights)))}), _alpha -> {smoothed})"
-    tied = f"array_min(_trials.squares) * {double(1 + NEGLIGIBLE)}"
-    first_best = f"filter(_trials, _trial -> _trial.squares <= {tied})[0]"
-    best = derive(sales.frame, best=let("_days", zero_filled("units_sold"), let("_trials", trials, first_best)))
-    return best.selectExpr(
-        *SERIES,
-        "best.alpha",
-        "best.squares AS squared_error",
-        f"{zero_below('best.level', NEGLIGIBLE)} AS demand_level",
-    )
+
+    def first_best(trials: Column) -> Column:
+        tied = F.array_min(trials["squared_error"]) * (1 + NEGLIGIBLE)
+        return F.get(F.filter(trials, lambda trial: trial["squared_error"] <= tied), 0)
+
+    def best_trial(days: Column) -> Column:
+        return once(F.transform(F.lit(sorted(weights)), lambda alpha: _smoothed(days, alpha)), first_best)
+
+    best = sales.frame.withColumn("best", once(zero_filled("units_sold"), best_trial))
+    level = zero_below("best.level", NEGLIGIBLE)
+    return best.select(*SERIES, "best.alpha", "best.squared_error", level.alias("demand_level"))
+
+
+def _smoothed(days: Column, alpha: Column) -> Column:
+    """A struct of ``alpha``, the ``level`` after the last day and the ``squared_error`` on the way there."""
+
+    def state(level: Column, squared_error: Column) -> Column:
+        return F.struct(level.alias("level"), squared_error.alias("squared_error"))
+
+    def step(before: Column, units: Column) -> Column:
+        error = units - before["level"]
+        return state(before["level"] + alpha * error, before["squared_error"] + F.pow(error, 2))
+
+    return F.aggregate(days, state(F.get(days, 0), F.lit(0.0)), step, lambda last: last.withField("alpha", alpha))
 
 
 def _with_regression(wanted: Timelines, history: Timelines, calendar: DataFrame) -> DataFrame:

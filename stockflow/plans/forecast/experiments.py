@@ -2,14 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from stockflow.functions.accuracy import bias, wape
-from stockflow.functions.literals import day, text
+from stockflow.functions.columns import date_literal
 from stockflow.functions.numeric import rounded
 from stockflow.operators.period import Period
 from stockflow.operators.regression import fit_least_squares
-from stockflow.operators.relational import derive, summarize
 from stockflow.plans.facts.sales import CALENDAR_FEATURES
 from stockflow.plans.forecast.backtest import floored_prediction, seasonal_naive, time_split
 from stockflow.plans.forecast.scores import forecast_scorecard
@@ -28,14 +28,16 @@ def rolling_origin_backtest(
     fact_sales: DataFrame, period: Period, min_training_days: int = 56, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The scorecard at the usual cutoff (fold 1) and at every earlier one, a horizon apart, with enough history."""
-    horizon = settings.horizon_days
-    folds = (period.days - min_training_days) // horizon
-    rows = derive(fact_sales, fold=f"int(datediff({day(period.end)}, date) div {horizon}) + 1")
-    cells = _training_cells(rows.where("fold > 1"), "fold").withColumnRenamed("fold", "held_out_in")
-    models = _fit_cells(derive(cells, fold="explode(sequence(1, held_out_in - 1))"), "fold")
-    held_out = seasonal_naive(rows.where(f"fold <= {folds}"), settings.season_days, by=[*SERIES, "fold"])
-    return forecast_scorecard(_predict(held_out, models, "fold"), ["fold"]).selectExpr(
-        "fold", "model", f"date_sub({day(period.end)}, fold * {horizon}) AS cutoff", "scored_rows", "wape", "bias"
+    horizon, last_day, fold = settings.horizon_days, date_literal(period.end), F.col("fold")
+    rows = fact_sales.withColumn("fold", (F.datediff(last_day, "date") / horizon).cast("int") + 1)
+    # The days that one fold holds out are training days of all folds with a lower number.
+    cells = _training_cells(rows.where(fold > 1), "fold").withColumn("fold", F.explode(F.sequence(F.lit(1), fold - 1)))
+    return (
+        rows.where(fold <= (period.days - min_training_days) // horizon)
+        .transform(seasonal_naive, settings.season_days, by=[*SERIES, "fold"])
+        .transform(_predict, cells, "fold")
+        .transform(forecast_scorecard, ["fold"])
+        .select("fold", "model", F.date_sub(last_day, fold * horizon).alias("cutoff"), "scored_rows", "wape", "bias")
     )
 
 
@@ -46,39 +48,42 @@ def promo_feature_experiment(
     horizon: int = DEFAULTS.horizon_days,
 ) -> DataFrame:
     """The regression's scores with each set of features, on all held-out days and on promotion days."""
-    each_set = f"explode(array({', '.join(map(text, feature_sets))}))"
+    train, held_out = time_split(fact_sales, period, horizon)
+    units, promo_units, forecast = F.col("units_sold"), F.col("promo_units"), F.col("forecast_reg")
+    has_promotions = F.count(promo_units) > 0
+    return (
+        held_out.withColumn("promo_units", F.when(F.col("promo_flag") != 0, units))
+        .transform(_per_feature_set, feature_sets)
+        .transform(_predict, _per_feature_set(_training_cells(train), feature_sets), "feature_set")
+        .groupBy("feature_set")
+        .agg(
+            rounded(wape(units, forecast)).alias("wape"),
+            rounded(bias(units, forecast)).alias("bias"),
+            F.when(has_promotions, rounded(wape(promo_units, forecast))).alias("promo_wape"),
+            F.when(has_promotions, rounded(bias(promo_units, forecast))).alias("promo_bias"),
+        )
+    )
 
-    def masked(feature: str) -> str:
-        """The feature, or 0 in sets without it: a constant gets no slope, as if it were left out."""
-        users = ", ".join(text(name) for name, used in feature_sets.items() if feature in used)
-        return f"if(feature_set IN ({users}), {feature}, 0)" if users else "0"
 
-    def per_feature_set(df: DataFrame) -> DataFrame:
-        return derive(derive(df, feature_set=each_set), **{feature: masked(feature) for feature in CALENDAR_FEATURES})
+def _per_feature_set(df: DataFrame, feature_sets: Mapping[str, Sequence[str]]) -> DataFrame:
+    """A copy of each row per set, with the features outside it set to 0: a constant gets no slope."""
 
-    train, held_out = time_split(fact_sales, period, horizon)
-    models = _fit_cells(per_feature_set(_training_cells(train)), "feature_set")
-    candidates = per_feature_set(derive(held_out, promo_units="if(promo_flag != 0, units_sold, NULL)"))
-    return summarize(
-        _predict(candidates, models, "feature_set"),
-        ["feature_set"],
-        wape=rounded(wape("units_sold", "forecast_reg")),
-        bias=rounded(bias("units_sold", "forecast_reg")),
-        promo_wape=f"if(count(promo_units) > 0, {rounded(wape('promo_units', 'forecast_reg'))}, NULL)",
-        promo_bias=f"if(count(promo_units) > 0, {rounded(bias('promo_units', 'forecast_reg'))}, NULL)",
-    )
+    def masked(feature: str) -> Column:
+        users = [name for name, features in feature_sets.items() if feature in features]
+        return F.when(F.col("feature_set").isin(users), F.col(feature)).otherwise(0)
+
+    copies = df.withColumn("feature_set", F.explode(F.lit(list(feature_sets))))
+    return copies.withColumns({feature: masked(feature) for feature in CALENDAR_FEATURES})
 
 
 def _training_cells(train: DataFrame, *by: str) -> DataFrame:
     """Rows with equal features merged into one, so that copying them for each variant costs nothing."""
-    return summarize(train, [*by, *CALENDAR_FEATURES], days="count(units_sold)", units="sum(units_sold)")
-
-
-def _fit_cells(cells: DataFrame, variant: str) -> DataFrame:
-    return fit_least_squares(cells, CALENDAR_FEATURES, "units", [variant], row_count="days")
+    cells = train.groupBy(*by, *CALENDAR_FEATURES)
+    return cells.agg(F.count("units_sold").alias("days"), F.sum("units_sold").alias("units"))
 
 
-def _predict(rows: DataFrame, models: DataFrame, variant: str) -> DataFrame:
-    """Forecast with the model of each row's variant. There are a handful, which travel as one value."""
-    fits = summarize(models, [], fits=f"map_from_entries(collect_list(struct({variant}, fit)))")
-    return floored_prediction(derive(rows.withColumn("fits", fits.scalar()), fit=f"try_element_at(fits, {variant})"))
+def _predict(rows: DataFrame, cells: DataFrame, variant: str) -> DataFrame:
+    """Forecast each row by a model fitted on its variant's cells. The handful of models travel as one value."""
+    models = fit_least_squares(cells, CALENDAR_FEATURES, "units", [variant], row_count="days")
+    fits = models.agg(F.map_from_entries(F.collect_list(F.struct(variant, "fit"))))
+    return floored_prediction(rows.withColumn("fit", F.try_element_at(fits.scalar(), variant)))

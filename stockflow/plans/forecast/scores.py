@@ -2,58 +2,58 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from stockflow.functions.accuracy import bias, mape, wape
-from stockflow.functions.literals import text
 from stockflow.functions.numeric import rounded, total
 from stockflow.operators.distribution import Distribution
 from stockflow.operators.ranking import running_totals
-from stockflow.operators.relational import derive, summarize
 from stockflow.plans.groupings import sku_prefix_category
 
-# A day that the naive model cannot forecast counts as a forecast of 0.
-BACKTEST_MODELS = {"naive": "coalesce(forecast_naive, 0D)", "regression": "forecast_reg"}
+SCORES = {"wape": wape, "mape": mape, "bias": bias}
 
 
-def score_models(df: DataFrame, models: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
+def score_models(df: DataFrame, models: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:
     """One row per group and model with ``scored_rows``, ``wape``, ``mape`` and ``bias``, from one pass.
 
-    ``models`` maps a name to the SQL of its forecast of ``units_sold``.
+    ``models`` maps a name to its forecast of ``units_sold``.
     """
-
-    def model_row(name: str) -> str:
-        measures = (measure("units_sold", models[name]) for measure in (wape, mape, bias))
-        return f"struct({text(name)}, count(units_sold), {', '.join(measures)})"
-
-    return summarize(df, by, scores=f"array({', '.join(map(model_row, models))})").selectExpr(
-        *by, "inline(scores) AS (model, scored_rows, wape, mape, bias)"
+    actual = F.col("units_sold")
+    per_model = (
+        F.struct(F.lit(name), F.count(actual), *(score(actual, forecast) for score in SCORES.values()))
+        for name, forecast in models.items()
     )
+    scored = df.groupBy(*by).agg(F.array(*per_model).alias("models"))
+    return scored.select(*by, F.inline("models").alias("model", "scored_rows", *SCORES))
 
 
 def forecast_scorecard(backtest: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The weighted error and bias of both models, overall or per group."""
-    scores = score_models(backtest, BACKTEST_MODELS, by).drop("mape")
-    return derive(scores, wape=rounded("wape"), bias=rounded("bias"))
+    """The weighted error and bias of both models, overall or per group. A missing naive forecast counts as 0."""
+    models = {"naive": F.zeroifnull("forecast_naive"), "regression": F.col("forecast_reg")}
+    return score_models(backtest, models, by).withColumns({name: rounded(name) for name in SCORES}).drop("mape")
 
 
 def category_scorecard(backtest: DataFrame) -> DataFrame:
     """The regression's scores per category, ranked from the lowest weighted error."""
-    scores = score_models(sku_prefix_category(backtest), {"regression": "forecast_reg"}, ["category"])
-    shown = scores.selectExpr("category", *(f"{rounded(name)} AS {name}" for name in ("wape", "mape", "bias")))
-    return derive(running_totals(shown, ["wape", "category"], rank="1"), rank="int(rank)")
+    return (
+        score_models(sku_prefix_category(backtest), {"regression": F.col("forecast_reg")}, ["category"])
+        .select("category", *(rounded(name).alias(name) for name in SCORES))
+        .transform(running_totals, ["wape", "category"], rank=F.lit(1))
+        .withColumn("rank", F.col("rank").cast("int"))
+    )
 
 
 def actual_vs_forecast(backtest: DataFrame) -> DataFrame:
     """The actual and forecast units of each held-out day over all series."""
-    return summarize(
-        backtest, ["date"], actual=total("units_sold"), naive=total("forecast_naive"), reg=total("forecast_reg")
+    return backtest.groupBy("date").agg(
+        total("units_sold").alias("actual"), total("forecast_naive").alias("naive"), total("forecast_reg").alias("reg")
     )
 
 
 def regression_errors(backtest: DataFrame) -> Distribution:
     """The regression's forecast less the actual units, on every day that has both."""
-    return Distribution(backtest, "forecast_reg - units_sold")
+    return Distribution(backtest, F.col("forecast_reg") - F.col("units_sold"))
 
 
 def error_histogram(errors: Distribution, bins: int = 40) -> DataFrame:

@@ -1,12 +1,22 @@
 """The groups that reports are broken down by."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from stockflow.operators.relational import derive
+# The group that stands for all rows in reports that also list their parts.
+TOTAL = "TOTAL"
 
-WEEK_START = "date_sub(date, weekday(date))"
+
+def week_start() -> Column:
+    """The Monday on or before a row's ``date``."""
+    return F.trunc("date", "week")
 
 
 def sku_prefix_category(df: DataFrame, length: int = 3) -> DataFrame:
     """Add ``category`` as the start of the SKU. A table that brings its own category keeps it."""
-    return df if "category" in df.columns else derive(df, category=f"substring(sku_id, 1, {length})")
+    return df if "category" in df.columns else df.withColumn("category", F.substring("sku_id", 1, length))
+
+
+def also_in_total(df: DataFrame, group: str) -> DataFrame:
+    """Each row twice: in its own group and in the group ``TOTAL``."""
+    return df.withColumn(group, F.explode(F.array(group, F.lit(TOTAL))))

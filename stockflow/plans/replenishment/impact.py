@@ -1,10 +1,9 @@
 """What the policy is worth, assuming that it ends the stockouts of every series below its reorder point."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stockflow.functions.literals import double
 from stockflow.functions.numeric import rounded, total
-from stockflow.operators.relational import derive, summarize
 from stockflow.schemas import SERIES
 from stockflow.settings import DEFAULTS, Settings
 
@@ -23,33 +22,29 @@ SUMMARY_METRICS = {
 
 def stockout_days_avoided(policy: DataFrame, days: int = DEFAULTS.impact_days) -> DataFrame:
     """Flag the series below their reorder point; each is spared ``days`` stockout days."""
-    return derive(
-        policy,
-        baseline_stockout_flag="if(on_hand_units < rop, 1, 0)",
-        stockout_days_avoided=f"baseline_stockout_flag * {days}",
-    )
+    flag = F.when(F.col("on_hand_units") < F.col("rop"), 1).otherwise(0)
+    return policy.withColumns({"baseline_stockout_flag": flag, "stockout_days_avoided": flag * days})
 
 
 def lost_sales_scenarios(
     policy: DataFrame, best: float = DEFAULTS.best_case_factor, worst: float = DEFAULTS.worst_case_factor
 ) -> DataFrame:
     """Add the units and sales that a flagged series keeps: one lead time's demand, scaled per scenario."""
-    factors = {"base": 1.0, "best": best, "worst": worst}
-    at_stake = "if(baseline_stockout_flag = 1, avg_daily_demand * lead_time_days, 0D)"
-    return derive(
-        policy,
-        **{f"lost_units_avoided_{case}": f"{at_stake} * {double(factor)}" for case, factor in factors.items()},
-        **{f"lost_sales_value_{case}": f"lost_units_avoided_{case} * unit_price" for case in factors},
+    lead_time_demand = F.col("avg_daily_demand") * F.col("lead_time_days")
+    base = F.when(F.col("baseline_stockout_flag") == 1, lead_time_demand).otherwise(0.0)
+    cases = {"base": base, "best": base * best, "worst": base * worst}
+    return policy.withColumns(
+        {f"lost_units_avoided_{case}": units for case, units in cases.items()}
+        | {f"lost_sales_value_{case}": units * F.col("unit_price") for case, units in cases.items()}
     )
 
 
 def inventory_value_change(policy: DataFrame) -> DataFrame:
     """Add the value of the stock at unit cost, before and after the order arrives."""
-    return derive(
-        policy,
-        inventory_value_before="on_hand_units * unit_cost",
-        inventory_value_after="(on_hand_units + recommended_order_qty) * unit_cost",
-        inventory_value_change="inventory_value_after - inventory_value_before",
+    stock, cost = F.col("on_hand_units"), F.col("unit_cost")
+    before, after = stock * cost, (stock + F.col("recommended_order_qty")) * cost
+    return policy.withColumns(
+        {"inventory_value_before": before, "inventory_value_after": after, "inventory_value_change": after - before}
     )
 
 
@@ -61,11 +56,13 @@ def series_impact(policy: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
         .transform(inventory_value_change)
     )
     if "unit_cost_by_rate" in policy.columns:
-        impact = derive(impact, inventory_value_change_by_rate="recommended_order_qty * unit_cost_by_rate")
-    return impact.selectExpr(*SERIES, *(name for name in impact.columns if name not in policy.columns))
+        at_true_cost = F.col("recommended_order_qty") * F.col("unit_cost_by_rate")
+        impact = impact.withColumn("inventory_value_change_by_rate", at_true_cost)
+    return impact.select(*SERIES, *(name for name in impact.columns if name not in policy.columns))
 
 
 def impact_summary(policy: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The effect of the policy on the whole chain, as rows of ``metric`` and ``value``."""
-    totals = {metric: rounded(total(column)) for metric, column in SUMMARY_METRICS.items()}
-    return summarize(series_impact(policy, settings), [], **totals).unpivot([], None, "metric", "value")
+    totals = (total(column).alias(metric) for metric, column in SUMMARY_METRICS.items())
+    summary = series_impact(policy, settings).agg(*totals).unpivot([], None, "metric", "value")
+    return summary.withColumn("value", rounded("value"))

@@ -3,13 +3,13 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stockflow.functions.arrays import array_mean, array_std_dev
-from stockflow.functions.literals import double, text
+from stockflow.functions.columns import ColumnOrName, as_column, mapped
 from stockflow.functions.normal import normal_quantile
-from stockflow.functions.numeric import round_up, rounded
+from stockflow.functions.numeric import round_up, rounded, zero_below
 from stockflow.operators.quantiles import Quantiles
-from stockflow.operators.relational import derive
 from stockflow.operators.timelines import Timelines
 from stockflow.schemas import CURATED_COLUMNS, REPLENISHMENT_INPUTS, SERIES
 from stockflow.settings import DEFAULTS, Settings
@@ -17,15 +17,16 @@ from stockflow.settings import DEFAULTS, Settings
 
 def demand_stats(sales: Timelines, days: int = DEFAULTS.demand_days) -> DataFrame:
     """The mean and sample standard deviation of each series' units over its last days, gaps as 0."""
-    recent = sales.during("units_sold", sales.period.last(days))
-    return sales.frame.selectExpr(
-        *sales.attributes, f"{array_mean(recent)} AS avg_daily_demand", f"{array_std_dev(recent)} AS demand_std_dev"
+    return sales.over(sales.period.last(days)).frame.select(
+        *sales.attributes,
+        array_mean("units_sold").alias("avg_daily_demand"),
+        array_std_dev("units_sold").alias("demand_std_dev"),
     )
 
 
 def round_demand(df: DataFrame) -> DataFrame:
     """Round the demand statistics as they are published; everything downstream starts from these."""
-    return derive(df, avg_daily_demand=rounded("avg_daily_demand"), demand_std_dev=rounded("demand_std_dev"))
+    return df.withColumns({name: rounded(name) for name in ("avg_daily_demand", "demand_std_dev")})
 
 
 def median_lead_time(df: DataFrame, orders: DataFrame | None, default: float = DEFAULTS.default_lead_time) -> DataFrame:
@@ -33,15 +34,18 @@ def median_lead_time(df: DataFrame, orders: DataFrame | None, default: float = D
 
     It is the median of the series' orders, else the median of all orders, else ``default``.
     """
-    if orders is None or not {*SERIES, "lead_time_days"} <= set(orders.columns):
-        return derive(df, lead_time_days=double(max(default, 0)), source="'default'")
-    lead_times = Quantiles(orders, "lead_time_days")
-    [overall] = lead_times.overall(0.5)
+    if orders is not None and {*SERIES, "lead_time_days"} <= set(orders.columns):
+        lead_times = Quantiles(orders, "lead_time_days")
+        [overall] = lead_times.overall(0.5)
+        series = df.join(lead_times.per_group(SERIES, own_median=0.5), list(SERIES), "left")
+    else:
+        overall, series = None, df.withColumn("own_median", F.lit(None))
     fallback, fallback_source = (default, "default") if overall is None else (overall, "overall")
-    return derive(
-        df.join(lead_times.per_group(SERIES, own_median=0.5), list(SERIES), "left"),
-        lead_time_days=f"greatest(coalesce(own_median, {double(fallback)}), 0D)",
-        source=f"if(own_median IS NULL, {text(fallback_source)}, 'series')",
+    return series.withColumns(
+        {
+            "lead_time_days": zero_below(F.coalesce("own_median", F.lit(float(fallback)))),
+            "source": F.when(F.isnull("own_median"), fallback_source).otherwise("series"),
+        }
     ).drop("own_median")
 
 
@@ -53,42 +57,40 @@ def service_level(
 ) -> DataFrame:
     """Add ``service_level_target`` by the category of the SKU; ``default`` for others and unknown SKUs."""
     if catalog is None or "category" not in catalog.columns or not levels:
-        return derive(df, service_level_target=double(default))
-    cases = " ".join(f"WHEN {text(category)} THEN {double(level)}" for category, level in levels.items())
-    targets = catalog.selectExpr("sku_id", f"CASE category {cases} END AS service_level_target")
-    joined = df.join(targets, "sku_id", "left")
-    return derive(joined, service_level_target=f"coalesce(service_level_target, {double(default)})")
+        return df.withColumn("service_level_target", F.lit(default))
+    targets = catalog.select("sku_id", mapped("category", levels).alias("service_level_target"))
+    return df.join(targets, "sku_id", "left").fillna({"service_level_target": default})
 
 
 def service_z_score(
-    df: DataFrame, level: str = "service_level_target", clamp: tuple[float, float] | None = None
+    df: DataFrame, level: ColumnOrName = "service_level_target", clamp: tuple[float, float] | None = None
 ) -> DataFrame:
-    """Add ``service_level``, the expression ``level`` held within ``clamp``, and its normal quantile ``z``."""
+    """Add ``service_level``, which is ``level`` held within ``clamp``, and its normal quantile ``z``."""
     if clamp:
-        level = f"least(greatest({level}, {double(clamp[0])}), {double(clamp[1])})"
-    return derive(derive(df, service_level=level), z=normal_quantile("service_level"))
+        level = F.least(F.greatest(level, F.lit(clamp[0])), F.lit(clamp[1]))
+    return df.withColumn("service_level", as_column(level)).withColumn("z", normal_quantile("service_level"))
 
 
 def safety_stock(df: DataFrame, into: str = "safety_stock") -> DataFrame:
     """Add the buffer against varying demand during the lead time."""
-    return derive(df, **{into: "z * demand_std_dev * sqrt(lead_time_days)"})
+    return df.withColumn(into, F.col("z") * F.col("demand_std_dev") * F.sqrt("lead_time_days"))
 
 
 def reorder_point(df: DataFrame, into: str = "reorder_point") -> DataFrame:
     """Add the stock at which to order: demand during the lead time plus safety stock."""
-    return derive(df, **{into: "avg_daily_demand * lead_time_days + safety_stock"})
+    return df.withColumn(into, F.col("avg_daily_demand") * F.col("lead_time_days") + F.col("safety_stock"))
 
 
 def cycle_order_qty(df: DataFrame, days: int = DEFAULTS.cycle_days) -> DataFrame:
     """Add ``recommended_order_qty``: one cycle's demand, rounded up, whatever is in stock."""
-    return derive(df, recommended_order_qty=f"greatest({round_up(f'avg_daily_demand * {days}')}, 0D)")
+    return df.withColumn("recommended_order_qty", F.greatest(round_up(F.col("avg_daily_demand") * days), F.lit(0.0)))
 
 
 def replenishment_inputs(
     sales: Timelines, orders: DataFrame | None, catalog: DataFrame | None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The curated planning table, one row per series. Figures are rounded only after all are computed."""
-    figures = (
+    return (
         demand_stats(sales, settings.demand_days)
         .transform(median_lead_time, orders, settings.default_lead_time)
         .transform(service_level, catalog, settings.service_levels, settings.default_service_level)
@@ -97,6 +99,6 @@ def replenishment_inputs(
         .transform(reorder_point)
         .transform(cycle_order_qty, settings.cycle_days)
         .transform(round_demand)
-        .transform(derive, safety_stock=rounded("safety_stock", 2), reorder_point=rounded("reorder_point", 2))
+        .withColumns({name: rounded(name, 2) for name in ("safety_stock", "reorder_point")})
+        .select(*CURATED_COLUMNS[REPLENISHMENT_INPUTS])
     )
-    return figures.selectExpr(*CURATED_COLUMNS[REPLENISHMENT_INPUTS])

@@ -2,29 +2,29 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from stockflow.functions.literals import day
+from stockflow.functions.columns import date_literal
 from stockflow.functions.numeric import total, whole_units, zero_below
 from stockflow.operators.period import Period
-from stockflow.operators.relational import derive, summarize, union_all
+from stockflow.operators.relational import union_all
 from stockflow.schemas import SERIES
 
 
 def orders_net_of_open_orders(plan: DataFrame, orders: DataFrame, today: date) -> DataFrame:
     """The orders to place for series that are below their reorder point even with what is on its way."""
-    on_the_way = orders.where(f"order_qty > 0 AND order_date <= {day(today)} AND {day(today)} < expected_receipt_date")
-    joined = plan.join(summarize(on_the_way, SERIES, open_units="sum(order_qty)"), list(SERIES), "left")
-    positions = derive(
-        joined, on_order_units="coalesce(open_units, 0D)", inventory_position="on_hand_units + on_order_units"
-    )
-    return positions.where("inventory_position < rop").selectExpr(
-        *SERIES,
-        "on_hand_units",
-        "on_order_units",
-        "inventory_position",
-        "rop",
-        f"{whole_units(zero_below('order_up_to_level - inventory_position'))} AS order_qty",
+    day = date_literal(today)
+    is_open = (F.col("order_qty") > 0) & (F.col("order_date") <= day) & (day < F.col("expected_receipt_date"))
+    on_order = orders.where(is_open).groupBy(*SERIES).agg(F.sum("order_qty").alias("on_order_units"))
+    shortfall = zero_below(F.col("order_up_to_level") - F.col("inventory_position"))
+    return (
+        plan.join(on_order, list(SERIES), "left")
+        .fillna({"on_order_units": 0.0})
+        .withColumn("inventory_position", F.col("on_hand_units") + F.col("on_order_units"))
+        .where("inventory_position < rop")
+        .withColumn("order_qty", whole_units(shortfall))
+        .select(*SERIES, "on_hand_units", "on_order_units", "inventory_position", "rop", "order_qty")
     )
 
 
@@ -35,24 +35,29 @@ def stockouts_awaiting_delivery(daily_stock: DataFrame, orders: DataFrame, perio
     due date so far lies after it, and an order is involved if the next stockout comes before it is due.
     Orders are first cut to the period and counted per pair of dates, which bounds a series' rows.
     """
-    spans = orders.where("order_qty > 0 AND order_date < expected_receipt_date").selectExpr(
-        *SERIES,
-        f"greatest(order_date, {day(period.start)}) AS date",
-        f"least(expected_receipt_date, date_add({day(period.end)}, 1)) AS due",
+    opens = F.greatest("order_date", date_literal(period.start))
+    due = F.least("expected_receipt_date", F.date_add(date_literal(period.end), 1))
+    order_spans = (
+        orders.where("order_qty > 0 AND order_date < expected_receipt_date")
+        .groupBy(*SERIES, opens.alias("date"), due.alias("due"))
+        .agg(F.count("*").alias("orders"))
+        .where("date < due")
     )
-    events = union_all(
-        [
-            summarize(spans.where("date < due"), [*SERIES, "date", "due"], orders="count(*)"),
-            daily_stock.where("stockout_flag = 1").selectExpr(*SERIES, "date", "date AS stockout"),
-        ]
+    stockouts = daily_stock.where("stockout_flag = 1").select(*SERIES, "date", F.col("date").alias("stockout"))
+
+    sweep = Window.partitionBy(*SERIES).orderBy("date", F.asc_nulls_first("stockout"))
+    latest_due = F.max("due").over(sweep)
+    next_stockout = F.expr("lead(stockout) IGNORE NULLS").over(sweep)
+    stockout_days, awaiting_days = F.count("stockout"), F.count_if(F.col("stockout") < F.col("latest_due"))
+    return (
+        union_all([order_spans, stockouts])
+        .withColumns({"latest_due": latest_due, "next_stockout": next_stockout})
+        .groupBy(*SERIES)
+        .agg(
+            stockout_days.alias("stockout_days"),
+            awaiting_days.alias("awaiting_days"),
+            (stockout_days - awaiting_days).alias("unordered_days"),
+            total(F.when(F.col("next_stockout") < F.col("due"), F.col("orders"))).alias("orders_involved"),
+        )
+        .where("stockout_days > 0")
     )
-    sweep = f"OVER (PARTITION BY {', '.join(SERIES)} ORDER BY date, stockout NULLS FIRST)"
-    swept = derive(events, latest_due=f"max(due) {sweep}", next_stockout=f"lead(stockout) IGNORE NULLS {sweep}")
-    return summarize(
-        swept,
-        SERIES,
-        stockout_days="count(stockout)",
-        awaiting_days="count_if(stockout < latest_due)",
-        unordered_days="count(stockout) - count_if(stockout < latest_due)",
-        orders_involved=total("if(next_stockout < due, orders, 0)"),
-    ).where("stockout_days > 0")

@@ -15,7 +15,7 @@ def replenishment_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each selling series' planning lead time, the orders behind it and whether a fallback was used."""
     data = Warehouse.open(spark, data_dir)
-    series = data.sales_rows.where("date IS NOT NULL").selectExpr(*SERIES).distinct()
+    series = data.sales_rows.where("date IS NOT NULL").select(*SERIES).distinct()
     return safety_stock.series_lead_times(series, data.orders)
 
 
@@ -30,7 +30,7 @@ def constrained_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Warehouse.open(spark, data_dir)
     stocked = data.planning_demand.join(policy.current_inventory(data.stock_today), list(SERIES), "left")
     limited = policy.with_order_limits(policy.order_up_to(stocked), data.catalog, data.planning_settings)
-    return policy.constrain_orders(limited).selectExpr(*SERIES, "raw_order_qty", *policy.ORDER_LIMITS, "order_qty")
+    return policy.constrain_orders(limited).select(*SERIES, "raw_order_qty", *policy.ORDER_LIMITS, "order_qty")
 
 
 def sku_unit_economics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stockflow.functions.arrays import window_sums
-from stockflow.functions.literals import double
 from stockflow.functions.numeric import round_up, total
-from stockflow.operators.relational import derive, summarize, union_all
+from stockflow.operators.relational import constants, union_all
 from stockflow.operators.timelines import Timelines
 from stockflow.plans.replenishment.inputs import (
     demand_stats,
@@ -25,41 +25,41 @@ TESTED_SERVICE_LEVELS = (0.94, 0.95, 0.96, 0.97, 0.99, 0.999)
 
 def lead_time_spread(df: DataFrame, orders: DataFrame) -> DataFrame:
     """Add the number of a series' orders with a lead time, and their sample standard deviation or 0."""
-    spread = summarize(
-        orders, SERIES, order_count="count(lead_time_days)", lead_time_std_dev="stddev_samp(lead_time_days)"
-    )
-    return derive(
-        df.join(spread, list(SERIES), "left"),
-        order_count="coalesce(order_count, 0)",
-        lead_time_std_dev="coalesce(lead_time_std_dev, 0D)",
+    spread = orders.groupBy(*SERIES).agg(
+        F.count("lead_time_days").alias("order_count"), F.stddev_samp("lead_time_days").alias("lead_time_std_dev")
     )
+    return df.join(spread, list(SERIES), "left").fillna({"order_count": 0, "lead_time_std_dev": 0.0})
 
 
 def series_lead_times(series: DataFrame, orders: DataFrame, default: float = DEFAULTS.default_lead_time) -> DataFrame:
     """Each series' planning lead time, the orders behind it and whether a fallback was used."""
     described = lead_time_spread(median_lead_time(series, orders, default), orders)
-    return described.selectExpr(*SERIES, "order_count", "lead_time_days", "lead_time_std_dev", "source")
+    return described.select(*SERIES, "order_count", "lead_time_days", "lead_time_std_dev", "source")
 
 
 def lead_time_safety_stock(inputs: DataFrame, orders: DataFrame) -> DataFrame:
     """Safety stock and reorder point that cover varying lead times as well as varying demand."""
-    variance = "lead_time_days * pow(demand_std_dev, 2) + pow(avg_daily_demand * lead_time_std_dev, 2)"
-    both = f"if(lead_time_std_dev > 0, z * sqrt({variance}), NULL)"
+    lead_time_std_dev = F.col("lead_time_std_dev")
+    from_demand = F.col("lead_time_days") * F.pow("demand_std_dev", 2)
+    from_lead_time = F.pow(F.col("avg_daily_demand") * lead_time_std_dev, 2)
+    against_both = F.when(lead_time_std_dev > 0, F.col("z") * F.sqrt(from_demand + from_lead_time))
     return (
         lead_time_spread(inputs, orders)
         .transform(service_z_score)
         .transform(safety_stock, into="demand_only_safety_stock")
-        .transform(derive, safety_stock=f"greatest({both}, demand_only_safety_stock)")
+        .withColumn("safety_stock", F.greatest(against_both, "demand_only_safety_stock"))
         .transform(reorder_point, into="rop")
-        .selectExpr(*SERIES, "lead_time_std_dev", "demand_only_safety_stock", "safety_stock", "rop")
+        .select(*SERIES, "lead_time_std_dev", "demand_only_safety_stock", "safety_stock", "rop")
     )
 
 
 def planner_service_levels(inputs: DataFrame, planning_settings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Safety stock and reorder point at the level that a planner chose, or else at the category's."""
-    chosen = inputs.join(planning_settings.selectExpr(*SERIES, "planner_service_level"), list(SERIES), "left")
-    return policy_levels(chosen, "coalesce(planner_service_level, service_level_target)", settings).selectExpr(
-        *SERIES, "planner_service_level IS NOT NULL AS overridden", "service_level", "z", "safety_stock", "rop"
+    return (
+        inputs.join(planning_settings.select(*SERIES, "planner_service_level"), list(SERIES), "left")
+        .withColumn("overridden", F.isnotnull("planner_service_level"))
+        .transform(policy_levels, F.coalesce("planner_service_level", "service_level_target"), settings)
+        .select(*SERIES, "overridden", "service_level", "z", "safety_stock", "rop")
     )
 
 
@@ -70,29 +70,30 @@ def service_level_backtest(
 
     Every run of lead-time length counts. Series whose lead time doesn't fit the horizon are left out.
     """
-    horizon = settings.horizon_days
-    each_level = f"explode(array({', '.join(map(double, levels))}))"
+    horizon, lead_time = settings.horizon_days, F.col("lead_time_days")
+    each_level = F.explode(F.lit(list(levels)))
     split = sales.with_attributes(held_out=sales.during("units_sold", sales.period.last(horizon)))
-    series = (
+    covered = F.filter("demands", lambda units: units <= F.col("reorder_point"))
+    outcomes = (
         demand_stats(split.over(sales.period.without_last(horizon)), settings.demand_days)
         .transform(median_lead_time, orders, settings.default_lead_time)
-        .transform(derive, lead_time_days=round_up("lead_time_days"))
-        .where(f"lead_time_days BETWEEN 1 AND {horizon}")
-        .transform(derive, demands=window_sums("held_out", "int(lead_time_days)"))
+        .withColumn("lead_time_days", round_up(lead_time))
+        .where(lead_time.between(1, horizon))
+        .withColumn("demands", window_sums("held_out", lead_time.cast("int")))
+        .withColumn("level", each_level)
+        .transform(service_z_score, "level")
+        .transform(safety_stock)
+        .transform(reorder_point)
+        .select("service_level", "safety_stock", F.size("demands").alias("windows"), F.size(covered).alias("covered"))
     )
-    tested = reorder_point(safety_stock(service_z_score(derive(series, level=each_level), "level")))
-    outcomes = tested.selectExpr(
-        "service_level",
-        "safety_stock",
-        "size(demands) AS windows",
-        "size(filter(demands, units -> units <= reorder_point)) AS covered",
-    )
-    every_level = sales.frame.sparkSession.range(1, numPartitions=1).selectExpr(f"{each_level} AS service_level")
-    return summarize(
-        union_all([outcomes, every_level]),
-        ["service_level"],
-        window_count=total("windows"),
-        covered_count=total("covered"),
-        achieved_level="try_divide(sum(covered), sum(windows))",
-        total_safety_stock=total("safety_stock"),
+    every_level = constants(sales.frame.sparkSession, {"service_level": each_level})
+    return (
+        union_all([outcomes, every_level])
+        .groupBy("service_level")
+        .agg(
+            total("windows").alias("window_count"),
+            total("covered").alias("covered_count"),
+            F.try_divide(F.sum("covered"), F.sum("windows")).alias("achieved_level"),
+            total("safety_stock").alias("total_safety_stock"),
+        )
     )

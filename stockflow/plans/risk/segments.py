@@ -1,13 +1,13 @@
 """Each stock figure classed as stockout risk, overstock risk or healthy, with the action to take."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.functions.literals import double, text
+from stockflow.functions.columns import mapped
 from stockflow.functions.numeric import rounded
 from stockflow.operators.ranking import top_n
-from stockflow.operators.relational import derive, join_summary, summarize
-from stockflow.plans.groupings import sku_prefix_category
+from stockflow.operators.relational import join_summary
+from stockflow.plans.groupings import also_in_total, sku_prefix_category
 from stockflow.schemas import SERIES, SERIES_DAY
 from stockflow.settings import DEFAULTS
 
@@ -22,36 +22,36 @@ ACTIONS = {
     HEALTHY: "Maintain",
 }
 
-COVER_PERCENTILES = (5, 25, 50, 75, 95)
+EXPOSURE_COLUMNS = ("on_hand_units", "avg_daily_demand", "lead_time_days", "doh", "lt_demand")
+
+COVER_PERCENTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 # The rank error of an approximate percentile is at most the inverse of this.
 PERCENTILE_ACCURACY = 5000
 
 
 def inventory_exposure(daily_stock: DataFrame, inputs: DataFrame) -> DataFrame:
     """Add demand and lead time, the days on hand ``doh`` (null without demand) and ``lt_demand``."""
-    return derive(
-        join_summary(daily_stock, inputs.selectExpr(*SERIES, "avg_daily_demand", "lead_time_days"), SERIES),
-        doh=rounded("try_divide(on_hand_units, avg_daily_demand)"),
-        lt_demand="avg_daily_demand * lead_time_days",
+    return join_summary(daily_stock, inputs.select(*SERIES, "avg_daily_demand", "lead_time_days"), SERIES).withColumns(
+        {
+            "doh": rounded(F.try_divide("on_hand_units", "avg_daily_demand")),
+            "lt_demand": F.col("avg_daily_demand") * F.col("lead_time_days"),
+        }
     )
 
 
 def risk_segments(df: DataFrame, overstock_days: float = DEFAULTS.overstock_days) -> DataFrame:
     """Add ``risk_segment``. A comparison with null fails, so stock that never sells counts as healthy."""
-    return derive(
-        df,
-        risk_segment=f"""CASE
-            WHEN on_hand_units < lt_demand THEN {text(STOCKOUT_RISK)}
-            WHEN doh > {double(overstock_days)} THEN {text(OVERSTOCK_RISK)}
-            ELSE {text(HEALTHY)}
-        END""",
+    segment = (
+        F.when(F.col("on_hand_units") < F.col("lt_demand"), STOCKOUT_RISK)
+        .when(F.col("doh") > overstock_days, OVERSTOCK_RISK)
+        .otherwise(HEALTHY)
     )
+    return df.withColumn("risk_segment", segment)
 
 
 def risk_actions(df: DataFrame) -> DataFrame:
     """Add the ``recommended_action`` of the row's segment."""
-    cases = " ".join(f"WHEN {text(segment)} THEN {text(action)}" for segment, action in ACTIONS.items())
-    return derive(df, recommended_action=f"CASE risk_segment {cases} END")
+    return df.withColumn("recommended_action", mapped("risk_segment", ACTIONS))
 
 
 def inventory_risk(
@@ -59,27 +59,27 @@ def inventory_risk(
 ) -> DataFrame:
     """Every given stock row with its exposure, segment and action; pass the last day's for today's picture."""
     return (
-        inventory_exposure(daily_stock.selectExpr(*SERIES_DAY, "on_hand_units"), inputs)
+        inventory_exposure(daily_stock, inputs)
+        .select(*SERIES_DAY, *EXPOSURE_COLUMNS)
         .transform(risk_segments, overstock_days)
         .transform(risk_actions)
-        .selectExpr("date", "* EXCEPT (date)")
     )
 
 
 def risk_counts(risk: DataFrame) -> DataFrame:
     """The number of rows in each segment that occurs."""
-    return summarize(risk, ["risk_segment"], row_count="count(*)")
+    return risk.groupBy("risk_segment").agg(F.count("*").alias("row_count"))
 
 
 def top_stockout_risk(risk: DataFrame, n: int = 10) -> DataFrame:
     """The stockout-risk rows with the least stock."""
-    at_risk = risk.where(f"risk_segment = {text(STOCKOUT_RISK)}").drop("doh")
+    at_risk = risk.where(F.col("risk_segment") == STOCKOUT_RISK).drop("doh")
     return top_n(at_risk, n, ["on_hand_units", *SERIES, "date"])
 
 
 def top_overstock_risk(risk: DataFrame, n: int = 10) -> DataFrame:
     """The overstock rows with the most days on hand."""
-    overstocked = risk.where(f"risk_segment = {text(OVERSTOCK_RISK)}").drop("lead_time_days", "lt_demand")
+    overstocked = risk.where(F.col("risk_segment") == OVERSTOCK_RISK).drop("lead_time_days", "lt_demand")
     return top_n(overstocked, n, [F.desc("doh"), *SERIES, "date"])
 
 
@@ -88,32 +88,34 @@ def current_risk(risk: DataFrame) -> DataFrame:
 
     The current run starts the day after any other segment was last seen, so no ordering is needed.
     """
-    figures = ("on_hand_units", "avg_daily_demand", "doh", "lt_demand")
-    last_seen = (
-        f"struct(max(date) FILTER (WHERE risk_segment = {segment}) AS date, {segment} AS segment)"
-        for segment in map(text, ACTIONS)
-    )
-    series = summarize(
-        risk,
-        SERIES,
-        **{name: f"max_by({name}, date)" for name in figures},
-        first_date="min(date)",
-        seen=f"sort_array(array({', '.join(last_seen)}), false)",
+
+    def last_seen(segment: str) -> Column:
+        day = F.max(F.when(F.col("risk_segment") == segment, F.col("date")))
+        return F.struct(day.alias("date"), F.lit(segment).alias("segment"))
+
+    series = risk.groupBy(*SERIES).agg(
+        *(F.max_by(name, "date").alias(name) for name in ("on_hand_units", "avg_daily_demand", "doh", "lt_demand")),
+        F.min("date").alias("first_date"),
+        F.sort_array(F.array(*map(last_seen, ACTIONS)), asc=False).alias("latest_first"),
     )
-    return derive(
-        risk_actions(derive(series, risk_segment="seen[0].segment")),
-        segment_since="coalesce(date_add(seen[1].date, 1), first_date)",
-        days_in_segment="datediff(seen[0].date, segment_since) + 1",
-        previous_segment="if(seen[1].date IS NULL, NULL, seen[1].segment)",
-    ).drop("first_date", "seen")
+    current, previous = F.get("latest_first", 0), F.get("latest_first", 1)
+    since = F.coalesce(F.date_add(previous["date"], 1), "first_date")
+    history = {
+        "segment_since": since,
+        "days_in_segment": F.datediff(current["date"], since) + 1,
+        "previous_segment": F.when(F.isnotnull(previous["date"]), previous["segment"]),
+    }
+    today = risk_actions(series.withColumn("risk_segment", current["segment"]))
+    return today.withColumns(history).drop("first_date", "latest_first")
 
 
 def approx_cover_quantiles(fact_inventory: DataFrame) -> DataFrame:
     """Estimated percentiles of days of cover per category and in total, from mergeable summaries."""
-    fractions = ", ".join(double(percent / 100) for percent in COVER_PERCENTILES)
-    days = sku_prefix_category(fact_inventory)
-    groups = days.selectExpr("explode(array(category, 'TOTAL')) AS category", "days_of_cover")
-    estimates = f"percentile_approx(days_of_cover, array({fractions}), {PERCENTILE_ACCURACY})"
-    return summarize(groups, ["category"], row_count="count(*)", estimates=estimates).selectExpr(
-        "category", "row_count", *(f"estimates[{i}] AS p{percent:02d}" for i, percent in enumerate(COVER_PERCENTILES))
+    estimates = F.percentile_approx("days_of_cover", list(COVER_PERCENTILES.values()), PERCENTILE_ACCURACY)
+    return (
+        also_in_total(sku_prefix_category(fact_inventory), "category")
+        .groupBy("category")
+        .agg(F.count("*").alias("row_count"), estimates.alias("estimates"))
+        .withColumns({name: F.get("estimates", i) for i, name in enumerate(COVER_PERCENTILES)})
+        .drop("estimates")
     )

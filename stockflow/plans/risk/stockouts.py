@@ -5,10 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.functions.literals import day, text
+from stockflow.functions.columns import date_literal, named
 from stockflow.functions.numeric import rounded, total
 from stockflow.operators.ranking import running_totals, top_n, top_n_per_group
-from stockflow.operators.relational import derive, join_summary, summarize
+from stockflow.operators.relational import join_summary
 from stockflow.operators.timelines import Timelines
 from stockflow.plans.groupings import sku_prefix_category
 from stockflow.schemas import SERIES
@@ -27,7 +27,8 @@ PLAYBOOK = {
 
 def lost_sales_proxy(df: DataFrame) -> DataFrame:
     """Add ``lost_sales_units``: a day's average demand on a stockout day, otherwise 0."""
-    return derive(df, lost_sales_units="if(stockout_flag = 1, avg_daily_demand, 0D)")
+    lost = F.when(F.col("stockout_flag") == 1, F.col("avg_daily_demand")).otherwise(0.0)
+    return df.withColumn("lost_sales_units", lost)
 
 
 def top_stockout_categories(categories: DataFrame, n: int = 2) -> DataFrame:
@@ -40,68 +41,79 @@ def category_stockout_metrics(daily_stock: DataFrame, inputs: DataFrame, n: int
 
     Volatility is the spread of average demand between the category's series, not its variation in time.
     """
-    days = join_summary(daily_stock, inputs.selectExpr(*SERIES, "avg_daily_demand"), SERIES)
     metrics = {
-        "stockout_rate": "avg(stockout_flag)",
+        "stockout_rate": F.avg("stockout_flag"),
         "lost_sales_proxy_units": total("lost_sales_units"),
-        "demand_volatility": "stddev_samp(avg_daily_demand)",
+        "demand_volatility": F.stddev_samp("avg_daily_demand"),
     }
-    categories = summarize(sku_prefix_category(lost_sales_proxy(days)), ["category"], **metrics)
-    return derive(top_stockout_categories(categories, n), **{name: rounded(name) for name in metrics})
+    return (
+        join_summary(daily_stock, inputs.select(*SERIES, "avg_daily_demand"), SERIES)
+        .transform(lost_sales_proxy)
+        .transform(sku_prefix_category)
+        .groupBy("category")
+        .agg(*named(metrics))
+        .transform(top_stockout_categories, n)
+        .withColumns({name: rounded(name) for name in metrics})
+    )
 
 
 def investigation_table(daily_stock: DataFrame, inputs: DataFrame, playbook: Mapping[str, str] = PLAYBOOK) -> DataFrame:
     """The metrics of the two worst categories, with the playbook's notes as further columns."""
-    metrics = category_stockout_metrics(daily_stock, inputs)
-    return derive(metrics, **{name: text(note) for name, note in playbook.items()})
+    notes = {name: F.lit(note) for name, note in playbook.items()}
+    return category_stockout_metrics(daily_stock, inputs).withColumns(notes)
 
 
 def store_contribution(daily_stock: DataFrame, n: int = 2) -> DataFrame:
     """Each store's stockout days within each of the ``n`` worst categories."""
-    cells = summarize(
-        sku_prefix_category(daily_stock), ["category", "store_id"], stockout_days="sum(stockout_flag)", days="count(*)"
+    cells = checkpoint(
+        sku_prefix_category(daily_stock)
+        .groupBy("category", "store_id")
+        .agg(F.sum("stockout_flag").alias("stockout_days"), F.count("*").alias("days"))
     )
-    cells = checkpoint(cells)
-    rates = summarize(cells, ["category"], stockout_rate="sum(stockout_days) / sum(days)")
+    rates = cells.groupBy("category").agg((F.sum("stockout_days") / F.sum("days")).alias("stockout_rate"))
+    # The broadcast side has at most n rows.
     return cells.join(F.broadcast(top_stockout_categories(rates, n)), "category", "left_semi").drop("days")
 
 
 def top_stores_per_category(contribution: DataFrame, n: int = 3) -> DataFrame:
     """The stores with the most stockout days in each category."""
     worst = top_n_per_group(contribution, n, ["category"], [F.desc("stockout_days"), "store_id"])
-    return worst.selectExpr("category", "rank", "store_id", "stockout_days")
+    return worst.select("category", "rank", "store_id", "stockout_days")
 
 
 def top_stockout_stores(contribution: DataFrame, n: int = 10) -> DataFrame:
     """The stores with the most stockout days over all the given categories."""
-    stores = summarize(contribution, ["store_id"], stockout_days="sum(stockout_days)")
+    stores = contribution.groupBy("store_id").agg(F.sum("stockout_days").alias("stockout_days"))
     return top_n(stores, n, [F.desc("stockout_days"), "store_id"])
 
 
 def stockout_concentration(daily_stock: DataFrame) -> DataFrame:
     """All stores ranked by stockout days, with their own and their cumulative share of the total."""
-    stores = summarize(
-        daily_stock, ["store_id"], stockout_days="sum(stockout_flag)", stockout_rate="avg(stockout_flag)"
+    days = F.col("stockout_days")
+    ranked = (
+        daily_stock.groupBy("store_id")
+        .agg(F.sum("stockout_flag").alias("stockout_days"), F.avg("stockout_flag").alias("stockout_rate"))
+        .transform(running_totals, [days.desc(), "store_id"], rank=F.lit(1), days_so_far=days)
     )
-    ranked = running_totals(stores, [F.desc("stockout_days"), "store_id"], rank="1", days_so_far="stockout_days")
-    return derive(
-        ranked.withColumn("all_days", ranked.selectExpr("sum(stockout_days)").scalar()),
-        share="try_divide(stockout_days, all_days)",
-        cumulative_share="try_divide(days_so_far, all_days)",
-    ).drop("days_so_far", "all_days")
+    shares = {"share": F.try_divide(days, "all_days"), "cumulative_share": F.try_divide("days_so_far", "all_days")}
+    with_total = ranked.withColumn("all_days", ranked.agg(F.sum(days)).scalar())
+    return with_total.withColumns(shares).drop("days_so_far", "all_days")
 
 
 def stockout_episodes(stock: Timelines, inputs: DataFrame) -> DataFrame:
     """The unbroken runs of stockout days, with their lost units and whether the zero was only assumed."""
-    first_reading = "nullif(array_position(transform(on_hand_close, units -> units IS NOT NULL), true), 0) - 1"
-    series = stock.with_attributes(first_reading=stock.period.date_at(f"int({first_reading})"))
-    episodes = series.look_up(inputs.selectExpr(*SERIES, "avg_daily_demand")).runs("on_hand_units", "= 0")
-    return episodes.selectExpr(
-        *SERIES,
-        "start_date",
-        "end_date",
-        "run_days AS stockout_days",
-        "run_days * avg_daily_demand AS lost_sales_units",
-        f"end_date = {day(stock.period.end)} AS still_open",
-        "coalesce(start_date < first_reading, true) AS before_first_reading",
+    first_known = F.nullifzero(F.array_position(F.transform("on_hand_close", F.isnotnull), True)).cast("int") - 1
+    return (
+        stock.with_attributes(first_reading=stock.period.date_at(first_known))
+        .look_up(inputs.select(*SERIES, "avg_daily_demand"))
+        .runs("on_hand_units", lambda units: units == 0)
+        .select(
+            *SERIES,
+            "start_date",
+            "end_date",
+            F.col("run_days").alias("stockout_days"),
+            (F.col("run_days") * F.col("avg_daily_demand")).alias("lost_sales_units"),
+            (F.col("end_date") == date_literal(stock.period.end)).alias("still_open"),
+            (F.isnull("first_reading") | (F.col("start_date") < F.col("first_reading"))).alias("before_first_reading"),
+        )
     )

@@ -8,15 +8,16 @@ summed across tasks, so a SKU that nearly every store carries is not a bottlenec
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.functions.literals import double, text
 from stockflow.functions.numeric import total
 from stockflow.functions.parsing import MISSING_ID
 from stockflow.operators.ranking import running_totals
-from stockflow.operators.relational import derive, summarize
 from stockflow.plans.risk.segments import HEALTHY, OVERSTOCK_RISK
 from stockflow.schemas import SERIES
 from stockflow.settings import DEFAULTS
 
+GIVE = "give"
+RECEIVE = "receive"
+
 
 def allocate_transfers(risk_today: DataFrame, overstock_days: float = DEFAULTS.overstock_days) -> DataFrame:
     """What each series gives or receives, from one day of the risk table.
@@ -24,30 +25,21 @@ def allocate_transfers(risk_today: DataFrame, overstock_days: float = DEFAULTS.o
     A giver keeps ``overstock_days`` of demand, and a receiver is filled to its lead-time demand at
     most. ``queue_no`` and ``queue_start`` are the series' place and first unit in its queue.
     """
-    known = f"store_id != {text(MISSING_ID)} AND sku_id != {text(MISSING_ID)}"
-    surplus = f"floor(on_hand_units - {double(overstock_days)} * avg_daily_demand)"
-    candidates = risk_today.where(f"{known} AND risk_segment != {text(HEALTHY)}").selectExpr(
-        *SERIES,
-        f"if(risk_segment = {text(OVERSTOCK_RISK)}, 'give', 'receive') AS role",
-        f"if(role = 'give', {surplus}, ceil(lt_demand - on_hand_units)) AS limit_units",
-    )
+    limit = F.col("limit_units")
     queued = running_totals(
-        candidates.where("limit_units > 0"),
-        order=[F.desc("limit_units"), "store_id"],
+        _candidates(risk_today, overstock_days),
+        order=[limit.desc(), "store_id"],
         by=["sku_id", "role"],
-        queue_no="1",
-        queue_end="limit_units",
+        queue_no=F.lit(1),
+        queue_end=limit,
     )
-    offered, wanted = (total(f"if(role = '{role}', limit_units, 0)") for role in ("give", "receive"))
-    skus = summarize(queued, ["sku_id"], sku_moved_units=f"least({offered}, {wanted})").where("sku_moved_units > 0")
-    return derive(queued.join(skus, "sku_id"), queue_start="queue_end - limit_units").selectExpr(
-        *SERIES,
-        "role",
-        "limit_units",
-        "greatest(least(queue_end, sku_moved_units) - queue_start, 0) AS moved_units",
-        "sku_moved_units",
-        "queue_no",
-        "queue_start",
+    offered, wanted = (total(F.when(F.col("role") == role, limit)) for role in (GIVE, RECEIVE))
+    skus = queued.groupBy("sku_id").agg(F.least(offered, wanted).alias("sku_moved_units"))
+    return (
+        queued.join(skus.where("sku_moved_units > 0"), "sku_id")
+        .withColumn("queue_start", F.col("queue_end") - limit)
+        .withColumn("moved_units", F.greatest(F.least("queue_end", "sku_moved_units") - F.col("queue_start"), F.lit(0)))
+        .select(*SERIES, "role", "limit_units", "moved_units", "sku_moved_units", "queue_no", "queue_start")
     )
 
 
@@ -58,20 +50,37 @@ def store_to_store_transfers(allocation: DataFrame) -> DataFrame:
     tells which two stores are at the head of their queues there.
     """
     moving = allocation.where("moved_units > 0")
+    sides = {"from": F.col("role") == GIVE, "to": F.col("role") == RECEIVE}
     heads = running_totals(
-        moving.selectExpr("sku_id", "queue_start", "role"),
+        moving.select("sku_id", "queue_start", "role"),
         order=["queue_start", "role"],
         by=["sku_id"],
-        from_no="role = 'give'",
-        to_no="role = 'receive'",
+        from_no=sides["from"],
+        to_no=sides["to"],
     )
-    for side, role in (("from", "give"), ("to", "receive")):
-        queue = moving.where(f"role = '{role}'").selectExpr(
+    for side, is_on_side in sides.items():
+        queue = moving.where(is_on_side).select(
             "sku_id",
-            f"queue_no AS {side}_no",
-            f"store_id AS {side}_store_id",
-            f"queue_start + moved_units AS {side}_end",
+            F.col("queue_no").alias(f"{side}_no"),
+            F.col("store_id").alias(f"{side}_store_id"),
+            (F.col("queue_start") + F.col("moved_units")).alias(f"{side}_end"),
         )
         heads = heads.join(queue, ["sku_id", f"{side}_no"])
-    shipments = derive(heads, units="least(from_end, to_end) - queue_start").where("units > 0")
-    return shipments.selectExpr("sku_id", "from_store_id", "to_store_id", "units")
+    units = F.least("from_end", "to_end") - F.col("queue_start")
+    return heads.select("sku_id", "from_store_id", "to_store_id", units.alias("units")).where("units > 0")
+
+
+def _candidates(risk_today: DataFrame, overstock_days: float) -> DataFrame:
+    """The identified series with a whole unit to spare or to fill, with their ``role`` and ``limit_units``."""
+    stock, segment = F.col("on_hand_units"), F.col("risk_segment")
+    surplus = F.floor(stock - F.col("avg_daily_demand") * overstock_days)
+    shortfall = F.ceil(F.col("lt_demand") - stock)
+    return (
+        risk_today.where((F.col("store_id") != MISSING_ID) & (F.col("sku_id") != MISSING_ID) & (segment != HEALTHY))
+        .select(
+            *SERIES,
+            F.when(segment == OVERSTOCK_RISK, GIVE).otherwise(RECEIVE).alias("role"),
+            F.when(segment == OVERSTOCK_RISK, surplus).otherwise(shortfall).alias("limit_units"),
+        )
+        .where("limit_units > 0")
+    )

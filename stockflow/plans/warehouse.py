@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.errors import ValidationError
-from stockflow.operators.period import Period
+from stockflow.operators.period import NO_DAYS, Period
 from stockflow.operators.timelines import Timelines
 from stockflow.plans.cleaning import tables
 from stockflow.plans.facts import inventory, sales
@@ -89,16 +89,20 @@ class Warehouse:
         """The first to the last valid snapshot date."""
         return Period.observed(self.raw["inventory_daily"])
 
+    def require_sales_period(self) -> Period:
+        """The sales period, for results that mean nothing without one."""
+        return _required(self.sales_period, "sales_daily")
+
     @cached_property
     def sales(self) -> Timelines:
         """The daily units of every series."""
-        return sales.sales_timelines(self.sales_rows, _required(self.sales_period, "sales_daily"), self.settings)
+        return sales.sales_timelines(self.sales_rows, self.require_sales_period(), self.settings)
 
     @cached_property
     def sales_and_true_demand(self) -> Timelines:
         """The daily units of every series, with what customers wanted on the days that record it."""
         measures = {"units_sold": sales.UNITS_OF_DAY, "true_demand_units": "sum(true_demand_units)"}
-        return Timelines.from_rows(self.sales_rows, SERIES, _required(self.sales_period, "sales_daily"), **measures)
+        return Timelines.from_rows(self.sales_rows, SERIES, self.require_sales_period(), **measures)
 
     @cached_property
     def stock(self) -> Timelines:
@@ -123,7 +127,7 @@ class Warehouse:
     @cached_property
     def trailing_demand(self) -> DataFrame:
         """The demand per series that days of cover are measured in."""
-        window = self.sales_period and self.sales_period.last(self.settings.cover_days)
+        window = (self.sales_period or NO_DAYS).last(self.settings.cover_days)
         return inventory.trailing_avg_demand(self.sales_rows, window)
 
     @cached_property

@@ -1,7 +1,10 @@
 """The columns of the raw feeds and of the curated tables."""
 
+from collections.abc import Mapping
 from enum import Enum, auto
 
+from stockflow.functions.columns import quoted
+
 SERIES = ("store_id", "sku_id")
 SERIES_DAY = ("date", *SERIES)
 SERIES_DAY_COLUMNS = {"date": "date", "store_id": "string", "sku_id": "string"}
@@ -117,3 +120,8 @@ CURATED_COLUMNS = {
         "recommended_order_qty": "double",
     },
 }
+
+
+def ddl(columns: Mapping[str, str]) -> str:
+    """The schema of a table with the given column types, as Spark's readers take it."""
+    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns.items())

@@ -1,4 +1,7 @@
-"""A Spark session with the settings that suit the jobs, and a way to overlap independent ones."""
+"""Session settings that suit the jobs, and a way to overlap independent ones.
+
+No result depends on these settings; they only affect speed and housekeeping.
+"""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -9,27 +12,43 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# No result depends on these; they only affect speed and housekeeping.
-RECOMMENDED = {
+# Settings that can only be given when a session starts.
+START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A job's stages repeat the same generated code, which stays compiled if it is found again.
-    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Settings that a running session accepts.
+RUNTIME_SETTINGS = {
+    # Feeds compress to a few bytes a row, so even a file of a few MB is worth several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
+    # One shuffled series becomes hundreds of daily rows, so a small partition is still much work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Split a hot SKU or store in a join even if the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Queries share stages such as reading a feed, whose code stays compiled if it has the same name.
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
 
 def get_session(app_name: str = "stockflow", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch the session. The master and the cluster's sizing come from ``spark-submit``."""
-    conf = SparkConf().setAppName(app_name).setAll(list({**RECOMMENDED, **(overrides or {})}.items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    conf = SparkConf().setAppName(app_name).setAll(list({**START_SETTINGS, **(overrides or {})}.items()))
+    return tuned(SparkSession.builder.config(conf=conf).getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """The session, with each of the ``RUNTIME_SETTINGS`` that its owner has left unset."""
+    for key, value in RUNTIME_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
-def run_together(spark: SparkSession, action: Callable[[str], T], names: Iterable[str], width: int = 6) -> dict[str, T]:
+def run_together(spark: SparkSession, action: Callable[[str], T], names: Iterable[str], width: int = 8) -> dict[str, T]:
     """Run a Spark action for each name side by side, so that one's last tasks don't idle the cluster.
 
     Every action ends before this returns; the first failure, if any, is then raised.

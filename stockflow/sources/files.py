@@ -7,19 +7,19 @@ from itertools import starmap
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stockflow.functions import csv_text
-from stockflow.functions.literals import quoted, schema
-from stockflow.operators.relational import derive, summarize, union_all
+from stockflow.functions.columns import named
+from stockflow.operators.relational import union_all
+from stockflow.schemas import ddl
 from stockflow.sources import filesystem
 
 # Standard CSV: a header, doubled quotes, and values kept exactly as they are.
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# Sorts like the records of the input: by file name, then by place in the file.
-_FILE_ORDER = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS record)"
-
 
 def read_csv_table(
     spark: SparkSession, path: str, order_column: str | None = None, null_tokens: Sequence[str] = ()
@@ -32,18 +32,22 @@ def read_csv_table(
     layouts = _csv_layouts(spark, path)
 
     def read(layout: _Layout, files: list[str]) -> DataFrame:
-        fields = schema({f"_c{i}": "string" for i in range(len(layout.header))})
+        fields = ddl({f"_c{i}": "string" for i in range(len(layout.header))})
         reader = spark.read.options(**CSV_DIALECT, multiLine=layout.has_line_breaks).schema(fields)
-        named = [name for name in dict.fromkeys(layout.header) if name and not name.lower().startswith("unnamed")]
-        values = {name: csv_text.null_if_token(f"_c{layout.header.index(name)}", null_tokens) for name in named}
+        names = [name for name in dict.fromkeys(layout.header) if name and not name.lower().startswith("unnamed")]
+        values = {name: csv_text.null_if_token(F.col(f"_c{layout.header.index(name)}"), null_tokens) for name in names}
         if order_column:
-            values.setdefault(order_column, _FILE_ORDER)
-        table = reader.csv(files if len(layouts) > 1 else path)
-        return table.selectExpr(*(f"{sql} AS {quoted(name)}" for name, sql in values.items()))
+            values.setdefault(order_column, _file_order())
+        return reader.csv(files if len(layouts) > 1 else path).select(*named(values))
 
     return union_all(starmap(read, layouts.items())) if layouts else spark.range(0).drop("id")
 
 
+def _file_order() -> Column:
+    """Sorts like the records of the input: by file name, then by place in the file."""
+    return F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+
+
 class _Layout(NamedTuple):
     header: tuple[str, ...]
     has_line_breaks: bool
@@ -55,13 +59,17 @@ def _csv_layouts(spark: SparkSession, path: str) -> dict[_Layout, list[str]]:
     Spark maps CSV columns by position, so files with different headers need their own reads. And it
     can spread a large file over many tasks only if no quoted value holds a line break.
     """
-    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start")
     # collect_set rather than bool_or: it makes this a hash aggregate, so the lines aren't sorted.
-    open_quotes = f"array_contains(collect_set({csv_text.has_open_quote('value')}), true)"
-    blocks = summarize(
-        lines.where("value != ''"), ["file_path", "file_block_start"], line="first(value)", open_quotes=open_quotes
+    open_quotes = F.array_contains(F.collect_set(csv_text.has_open_quote(F.col("value"))), True)
+    files = (
+        spark.read.text(path)
+        .select("value", "_metadata.file_path", "_metadata.file_block_start")
+        .where("value != ''")
+        .groupBy("file_path", "file_block_start")
+        .agg(F.first("value").alias("line"), open_quotes.alias("open_quotes"))
+        .groupBy("file_path")
+        .agg(F.min_by("line", "file_block_start").alias("header"), F.bool_or("open_quotes").alias("open_quotes"))
     )
-    files = summarize(blocks, ["file_path"], header="min_by(line, file_block_start)", open_quotes="any(open_quotes)")
     layouts = defaultdict(list)
     for file in files.collect():
         header = next(csv.reader([file.header.removeprefix("\N{BYTE ORDER MARK}")]))
@@ -82,18 +90,18 @@ def read_json_table(
     declared = [name for name in columns if name in keys or not keys]
     if order_column in keys:
         declared.append(order_column)
-    table = spark.read.options(**options).schema(schema(dict.fromkeys(declared or keys, "string"))).json(path)
-    return derive(table, **{order_column: _FILE_ORDER}) if order_column and order_column not in keys else table
+    table = spark.read.options(**options).schema(ddl(dict.fromkeys(declared or keys, "string"))).json(path)
+    return table.withColumn(order_column, _file_order()) if order_column and order_column not in keys else table
 
 
 def write_table(df: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
     """Write a table in place of any earlier one, and return it as read from there."""
     options = CSV_DIALECT if file_format == "csv" else {}
     df.write.format(file_format).options(**options).mode("overwrite").save(path)
-    return read_table(df.sparkSession, path, schema(dict(df.dtypes)), file_format)
+    return read_table(df.sparkSession, path, df.schema, file_format)
 
 
-def read_table(spark: SparkSession, path: str, ddl: str, file_format: str = "parquet") -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
     """Read a table with a declared schema. CSV that doesn't match it makes the read fail."""
     strict_csv = {**CSV_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
-    return spark.read.format(file_format).options(**(strict_csv if file_format == "csv" else {})).schema(ddl).load(path)
+    return spark.read.load(path, file_format, schema, **(strict_csv if file_format == "csv" else {}))

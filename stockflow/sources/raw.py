@@ -1,11 +1,11 @@
 """The raw feeds in a folder, found by table name."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockflow.errors import InputError
-from stockflow.operators.relational import derive
 from stockflow.schemas import LOAD_INPUTS, RAW_COLUMNS, UNNUMBERED_FEEDS
-from stockflow.session import run_together
+from stockflow.session import run_together, tuned
 from stockflow.sources import filesystem
 from stockflow.sources.files import read_csv_table, read_json_table
 
@@ -16,12 +16,12 @@ class RawFolder(dict[str, DataFrame]):
     """The tables ``<name>.parquet``, ``<name>.csv`` or ``<name>.json`` of a folder, opened on first use.
 
     ``row_no`` decides which of several rows for one key counts. Text files without that column
-    get one that follows the order of their records.
+    get one that follows the order of their records. The session is ``tuned`` for such feeds.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__()
-        self.spark = spark
+        self.spark = tuned(spark)
         self.folder = folder
 
     def locate(self, name: str) -> str | None:
@@ -42,7 +42,8 @@ class RawFolder(dict[str, DataFrame]):
         else:
             table = read_csv_table(self.spark, path, order_column=None if name in UNNUMBERED_FEEDS else "row_no")
         table = table.select(*(column for column in ("row_no", *RAW_COLUMNS[name]) if column in table.columns))
-        return derive(table, row_no="bigint(row_no)") if ("row_no", "string") in table.dtypes else table
+        has_own_numbers = ("row_no", "string") in table.dtypes
+        return table.withColumn("row_no", F.col("row_no").cast("bigint")) if has_own_numbers else table
 
 
 def load_raw_inputs(spark: SparkSession, folder: str) -> RawFolder:

@@ -12,27 +12,21 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
-from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.errors import ConfigurationError
-from stockflow.functions.literals import schema
 from stockflow.operators.cleaning import with_optional_columns
 from stockflow.operators.relational import union_all
+from stockflow.schemas import ddl
 from stockflow.sources import filesystem
 
 BY_MONTH = "coalesce(year(date) * 100 + month(date), 0)"
 DEFAULT_BUCKETS = 8
 
 
-def month_of(day: date) -> int:
-    """The ``BY_MONTH`` partition of a date."""
-    return day.year * 100 + day.month
-
-
 def by_hash(column: str, buckets: int) -> str:
     """A partitioning into a fixed number of buckets."""
     return f"pmod(hash({column}), {buckets})"
@@ -82,8 +76,10 @@ class StoredTable:
         """Whether the change is already part of the table."""
         return self._commit.applied.get(change.source, -1) >= change.sequence
 
-    def partitions_of(self, rows: DataFrame) -> set[int]:
-        """The partitions that the rows belong to."""
+    def partitions_of(self, rows: DataFrame) -> set[int] | None:
+        """The partitions that the rows belong to. An empty table spares the scan and says None, for all."""
+        if not self.partitions:
+            return None
         return {row[0] for row in rows.selectExpr(self._commit.partitioning).distinct().collect()}
 
     def within(self, rows: DataFrame, partitions: Collection[int] | None) -> DataFrame:
@@ -95,7 +91,7 @@ class StoredTable:
         paths = [path for part, path in self._live(self._commit).items() if partitions is None or part in partitions]
         if not paths:
             return with_optional_columns(self._spark.range(0).drop("id"), self._columns).limit(0)
-        return self._spark.read.schema(schema(self._columns)).parquet(*paths)
+        return self._spark.read.schema(ddl(self._columns)).parquet(*paths)
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], change: Change | None = None, **notes: str
@@ -107,7 +103,7 @@ class StoredTable:
         """
         touched = self.partitions_of(rows)
         self.replace(combine(union_all([self.read(touched), rows])), touched, change, **notes)
-        return touched
+        return self.partitions if touched is None else touched
 
     def replace(
         self, rows: DataFrame, partitions: Collection[int] | None = None, change: Change | None = None, **notes: str
@@ -118,7 +114,7 @@ class StoredTable:
         before = self._commit
         folder = f"{before.version + 1:010d}-{uuid.uuid4().hex[:12]}"
         target = filesystem.child(self._path, "data", folder)
-        rows.selectExpr(*self._columns, f"{before.partitioning} AS part").write.partitionBy("part").parquet(target)
+        rows.select(*self._columns, F.expr(before.partitioning).alias("part")).write.partitionBy("part").parquet(target)
         names = filesystem.list_names(self._spark, target)
         written = {name.removeprefix("part="): folder for name in names if name.startswith("part=")}
         kept = {} if partitions is None else {p: f for p, f in before.folders.items() if int(p) not in partitions}

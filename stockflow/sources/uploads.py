@@ -7,18 +7,18 @@ one row of a table with ``file_id`` and ``content``, and is checked and split wi
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockflow.functions import csv_text
-from stockflow.functions.arrays import let
-from stockflow.functions.literals import schema, text
-from stockflow.operators.relational import derive
+from stockflow.functions.arrays import once
 from stockflow.plans.cleaning.tables import typed
-from stockflow.schemas import RAW_COLUMNS, SERIES_DAY
+from stockflow.schemas import RAW_COLUMNS, SERIES_DAY, ddl
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _JSON_NUMBER = r"(?<=[:,\[\s])(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)"
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_TEXT_MARK = "="
 
 
 class Uploads(NamedTuple):
@@ -35,66 +35,84 @@ def read_upload_folder(spark: SparkSession, folder: str, pattern: str = "*", fir
     names = sorted(found.inputFiles())
     ids = pa.array(range(first_file_id, first_file_id + len(names)), pa.int64())
     listed = spark.createDataFrame(pa.table({"file_id": ids, "file_name": pa.array(names, pa.string())}))
-    location = "parse_url({}, 'PATH') AS location"
-    contents = found.selectExpr(location.format("_metadata.file_path"), "value AS content")
-    return listed.selectExpr("*", location.format("file_name")).join(contents, "location", "left").drop("location")
+
+    def location(uri: str) -> Column:
+        return F.parse_url(uri, F.lit("PATH")).alias("location")
+
+    contents = found.select(location("_metadata.file_path"), F.col("value").alias("content"))
+    return listed.select("*", location("file_name")).join(contents, "location", "left").drop("location")
 
 
 def parse_sales_files(files: DataFrame) -> Uploads:
     """Read sales CSV files, finding each file's columns by the names in its own header."""
-    columns = RAW_COLUMNS["sales_daily"]
-    too_wide = f"exists(lines, line -> size({csv_text.fields('line')}) > width)"
-    checked = derive(
-        files.select("file_id", "content"),
-        lines=csv_text.lines("coalesce(content, '')"),
-        header=f"transform({csv_text.fields('get(lines, 0)')}, name -> {csv_text.unquoted('name')})",
-        absent=f"array_except(array({', '.join(map(text, SERIES_DAY))}), header)",
-        reason=f"""CASE
-            WHEN size(lines) = 0 THEN 'the file is empty'
-            WHEN exists(lines, line -> {csv_text.has_open_quote("line")}) THEN 'a quoted field is not closed'
-            WHEN size(absent) > 0 THEN concat('the header lacks ', array_join(absent, ', '))
-            WHEN {let("width", "size(header)", too_wide)} THEN 'a record has more fields than the header'
-        END""",
+    columns = list(RAW_COLUMNS["sales_daily"])
+    checked = (
+        files.select("file_id", csv_text.lines(F.ifnull("content", F.lit(""))).alias("lines"))
+        .withColumn("header", F.transform(csv_text.fields(F.get("lines", 0)), csv_text.unquoted))
+        .withColumn("reason", _csv_flaw())
     )
-    positions = f"transform(array({', '.join(map(text, columns))}), name -> int(array_position(header, name)) - 1)"
-    picked = let("fields", csv_text.fields("line"), f"transform(positions, i -> {csv_text.unquoted('get(fields, i)')})")
+
+    def values_at(positions: Column, fields: Column) -> Column:
+        return F.transform(positions, lambda position: csv_text.unquoted(F.get(fields, position)))
+
     # Lines are split before they become rows, or a later filter on a column would split them again.
-    split = let("positions", positions, f"transform(slice(lines, 2, size(lines)), line -> {picked})")
-    records = checked.selectExpr("file_id", f"explode(if(reason IS NULL, {split}, NULL)) AS fields").selectExpr(
-        "file_id", *(f"{csv_text.null_if_token(f'get(fields, {i})')} AS {name}" for i, name in enumerate(columns))
+    split_lines = F.transform(F.slice("lines", 2, F.size("lines")), csv_text.fields)
+    wanted = F.transform(F.lit(columns), lambda name: F.array_position("header", name).cast("int") - 1)
+    picked = once(wanted, lambda positions: F.transform(split_lines, lambda fields: values_at(positions, fields)))
+    records = checked.select("file_id", F.explode(F.when(F.isnull("reason"), picked)).alias("record")).select(
+        "file_id", *(csv_text.null_if_token(F.get("record", i)).alias(name) for i, name in enumerate(columns))
     )
     return Uploads(typed(records, "sales_daily"), _rejected(checked))
 
 
 def parse_product_files(files: DataFrame) -> Uploads:
     """Read JSON files that each hold an array of flat product records."""
-    columns = RAW_COLUMNS["products"]
-    # Asked for text, from_json respells numbers and returns true or {} as if they were strings. So
-    # strings and numbers first become strings that start with '=', which nothing else does.
-    marked = f"""regexp_replace(content, {text(f"{_JSON_STRING}|{_JSON_NUMBER}")}, '"=$1$2"')"""
+    # Asked for text, from_json respells numbers and returns true or {} as if they were strings. So keys,
+    # strings and numbers first become strings that start with a mark, which nothing else does.
+    marked = F.regexp_replace("content", f"{_JSON_STRING}|{_JSON_NUMBER}", f'"{_TEXT_MARK}$1$2"')
     # It also ignores what follows the first value. So the file is parsed as the first of two items;
     # the second is its checksum, which it cannot hold itself.
-    wrapped = f"""concat('[', {marked}, ',"', md5(content), '"]')"""
-    checked = derive(
-        files.select("file_id", "content"),
-        pair=f"from_json({wrapped}, 'array<string>', {_STRICT_JSON})",
-        items=f"from_json(get(pair, 0), 'array<string>', {_STRICT_JSON})",
-        reason="""CASE
-            WHEN (get(pair, 1) = md5(content)) IS NOT TRUE THEN 'the file is not valid JSON'
-            WHEN items IS NULL THEN 'the file is not an array'
-            WHEN exists(items, item -> startswith(item, '{') IS NOT TRUE) THEN 'an item is not an object'
-        END""",
+    with_checksum = F.format_string('[%s,"%s"]', F.ifnull(marked, F.lit("")), F.md5("content"))
+    checked = (
+        files.select("file_id", "content", F.from_json(with_checksum, "array<string>", _STRICT_JSON).alias("pair"))
+        .withColumn("items", F.from_json(F.get("pair", 0), "array<string>", _STRICT_JSON))
+        .withColumn("reason", _json_flaw())
     )
-    items = checked.selectExpr("file_id", "posexplode(if(reason IS NULL, items, NULL)) AS (position, item)")
-    record_schema = schema({f"={name}": "string" for name in columns})
-    records = derive(items, record=f"from_json(item, {text(record_schema)})").selectExpr(
-        "file_id",
-        "position + 1 AS record_no",
-        *(f"if(startswith(record.`={name}`, '='), substring(record.`={name}`, 2), NULL) AS {name}" for name in columns),
+
+    def text_of(name: str) -> Column:
+        value = F.col("record")[_TEXT_MARK + name]
+        return F.when(value.startswith(_TEXT_MARK), F.substr(value, F.lit(2))).alias(name)
+
+    record_schema = ddl({_TEXT_MARK + name: "string" for name in RAW_COLUMNS["products"]})
+    records = (
+        checked.select("file_id", F.posexplode(F.when(F.isnull("reason"), F.col("items"))).alias("position", "item"))
+        .withColumn("record", F.from_json("item", record_schema))
+        .select("file_id", (F.col("position") + 1).alias("record_no"), *map(text_of, RAW_COLUMNS["products"]))
     )
     return Uploads(typed(records, "products"), _rejected(checked))
 
 
+def _csv_flaw() -> Column:
+    """Why a file with these ``lines`` and this ``header`` is rejected; null if it is not."""
+    absent = F.array_except(F.lit(list(SERIES_DAY)), "header")
+    widest = F.array_max(F.transform("lines", lambda line: F.size(csv_text.fields(line))))
+    return (
+        F.when(F.size("lines") == 0, "the file is empty")
+        .when(F.exists("lines", csv_text.has_open_quote), "a quoted field is not closed")
+        .when(F.size(absent) > 0, F.concat(F.lit("the header lacks "), F.array_join(absent, ", ")))
+        .when(widest > F.size("header"), "a record has more fields than the header")
+    )
+
+
+def _json_flaw() -> Column:
+    """Why a file that was parsed into this ``pair`` and these ``items`` is rejected; null if it is not."""
+    return (
+        F.when(F.isnull("content") | ~F.get("pair", 1).eqNullSafe(F.md5("content")), "the file is not valid JSON")
+        .when(F.isnull("items"), "the file is not an array")
+        .when(F.exists("items", lambda item: F.isnull(item) | ~item.startswith("{")), "an item is not an object")
+    )
+
+
 def _rejected(checked: DataFrame) -> DataFrame:
     # A filter would be pushed below the parse and repeat it for each test in the reason.
-    return checked.selectExpr("file_id", "explode(array_compact(array(reason))) AS reason")
+    return checked.select("file_id", F.explode(F.array_compact(F.array("reason"))).alias("reason"))

@@ -1,9 +1,9 @@
 """The purchase order stream as a table that holds each order once."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockflow.operators.cleaning import dedup_by_key
-from stockflow.operators.relational import derive
 from stockflow.plans.cleaning.tables import infer_lead_time, typed
 from stockflow.sources.stored_table import DEFAULT_BUCKETS, Change, by_hash
 from stockflow.streaming.base import StreamJob
@@ -31,7 +31,7 @@ class PurchaseOrders(StreamJob):
     def apply(self, batch: DataFrame, change: Change) -> None:
         orders = infer_lead_time(typed(batch.drop("received_at"), "purchase_orders"))
         self.table.merge(
-            derive(orders, times_received="1L"),
-            lambda rows: dedup_by_key(rows, ["po_id"], "row_no", times_received="sum(times_received)"),
+            orders.withColumn("times_received", F.lit(1)),
+            lambda rows: dedup_by_key(rows, ["po_id"], "row_no", times_received=F.sum("times_received")),
             change,
         )

@@ -1,10 +1,11 @@
 """Running sales totals per store, and the sales of days that closed sold out."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockflow.functions.numeric import total, zero_below
 from stockflow.functions.parsing import as_date
-from stockflow.operators.relational import summarize, union_all
+from stockflow.operators.relational import union_all
 from stockflow.plans.cleaning.tables import clean_inventory, clean_sales, typed
 from stockflow.schemas import SERIES_DAY, SERIES_DAY_COLUMNS, SNAPSHOT_COLUMNS
 from stockflow.sources.files import write_table
@@ -13,7 +14,7 @@ from stockflow.sources.scratch import checkpoint
 from stockflow.sources.stored_table import BY_MONTH, Change
 from stockflow.streaming.base import StreamJob
 
-_UTC_DAY_RECEIVED = "floor(unix_seconds(received_at) / 86400)"
+_SECONDS_PER_DAY = 86_400
 
 
 class StoreDailySales(StreamJob):
@@ -28,26 +29,31 @@ class StoreDailySales(StreamJob):
         self._prices = catalog.select("sku_id", "price")
 
     def apply(self, batch: DataFrame, change: Change) -> None:
-        totals = summarize(
-            typed(batch, "sales_daily").join(self._prices, "sku_id", "left"),
-            ["date", "store_id"],
-            units_sold=total("units_sold"),
-            revenue=total("units_sold * price"),
-            row_count="count(*)",
-            late_rows=f"count_if({_UTC_DAY_RECEIVED} - unix_date(date) > 1)",
+        write_table(batch.where(F.isnull(as_date("date"))), child(self.quarantine, f"batch={change.sequence}"))
+        utc_day_received = F.floor(F.unix_seconds("received_at") / _SECONDS_PER_DAY)
+        totals = checkpoint(
+            typed(batch, "sales_daily")
+            .join(self._prices, "sku_id", "left")
+            .groupBy("date", "store_id")
+            .agg(
+                total("units_sold").alias("units_sold"),
+                total(F.col("units_sold") * F.col("price")).alias("revenue"),
+                F.count("*").alias("row_count"),
+                F.count_if(utc_day_received - F.unix_date("date") > 1).alias("late_rows"),
+            )
         )
-        write_table(batch.where(f"{as_date('date')} IS NULL"), child(self.quarantine, f"batch={change.sequence}"))
-        sums = {name: f"sum({name})" for name in self._TOTALS}
-        dated = checkpoint(totals).where("date IS NOT NULL")
-        self.table.merge(dated, lambda rows: summarize(rows, ["date", "store_id"], **sums), change)
+        self.table.merge(totals.where("date IS NOT NULL"), self._added_up, change)
+
+    def _added_up(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("date", "store_id").agg(*(F.sum(name).alias(name) for name in self._TOTALS))
 
 
 def sales_and_snapshots(raw_sales: DataFrame, raw_inventory: DataFrame) -> DataFrame:
     """Both feeds as the one stream that ``SoldOutSales`` takes; each leaves the other's columns null."""
-    sales = clean_sales(raw_sales).selectExpr(
+    sales = clean_sales(raw_sales).select(
         *SERIES_DAY,
-        f"{zero_below('true_demand_units - units_sold')} AS unmet_units",
-        "coalesce(units_sold, 0D) AS units_sold",
+        zero_below(F.col("true_demand_units") - F.col("units_sold")).alias("unmet_units"),
+        F.zeroifnull("units_sold").alias("units_sold"),
     )
     return union_all([sales, clean_inventory(raw_inventory)])
 
@@ -66,8 +72,13 @@ class SoldOutSales(StreamJob):
         self._days = self._stored("days", {**SNAPSHOT_COLUMNS, **self._SALES}, BY_MONTH)
 
     def apply(self, batch: DataFrame, change: Change) -> None:
-        combined = {"row_no": "max(row_no)", "on_hand_close": "max_by(on_hand_close, row_no)"}
-        combined |= {name: f"sum({name})" for name in self._SALES}
-        months = self._days.merge(batch, lambda rows: summarize(rows, SERIES_DAY, **combined), change)
+        months = self._days.merge(batch, self._one_per_day, change)
         sold_out = self._days.read(months).where("date IS NOT NULL AND on_hand_close = 0 AND units_sold IS NOT NULL")
         self.table.replace(sold_out, months, change)
+
+    def _one_per_day(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*SERIES_DAY).agg(
+            F.max("row_no").alias("row_no"),
+            F.max_by("on_hand_close", "row_no").alias("on_hand_close"),
+            *(F.sum(name).alias(name) for name in self._SALES),
+        )

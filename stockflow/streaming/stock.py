@@ -8,17 +8,16 @@ the months that it touches, and the result is condensed from those rows in the s
 from abc import abstractmethod
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from stockflow.operators.relational import derive, join_summary, summarize
+from stockflow.operators.relational import join_summary
 from stockflow.plans.cleaning.tables import clean_inventory
 from stockflow.plans.facts.inventory import flag_stockouts, last_daily_snapshot
 from stockflow.schemas import SERIES, SERIES_DAY, SERIES_DAY_COLUMNS, SNAPSHOT_COLUMNS
 from stockflow.sources.stored_table import BY_MONTH, DEFAULT_BUCKETS, Change, by_hash
 from stockflow.streaming.base import StreamJob
 
-_LATEST = {"date": "max(date)", "on_hand_units": "max_by(on_hand_units, date)"}
-
 
 class _ReadingsJob(StreamJob):
     """Keeps the snapshots, their condensed months and one result row per series."""
@@ -41,7 +40,7 @@ class _ReadingsJob(StreamJob):
         readings = (
             self._snapshots.read(months)
             .where("date IS NOT NULL AND on_hand_close IS NOT NULL")
-            .selectExpr(*SERIES_DAY, "on_hand_close AS on_hand_units", f"{BY_MONTH} AS month")
+            .select(*SERIES_DAY, F.col("on_hand_close").alias("on_hand_units"), F.expr(BY_MONTH).alias("month"))
         )
         self._months.replace(self._condense_months(readings), months, change)
         result = self._conclude(self.table.within(self._months.read(), stores))
@@ -63,10 +62,10 @@ class CurrentStock(_ReadingsJob):
         super().__init__(spark, folder, buckets, monthly={}, result={"stockout_flag": "int"})
 
     def _condense_months(self, readings: DataFrame) -> DataFrame:
-        return summarize(readings, [*SERIES, "month"], **_LATEST)
+        return readings.groupBy(*SERIES, "month").agg(*_latest_reading())
 
     def _conclude(self, months: DataFrame) -> DataFrame:
-        return flag_stockouts(summarize(months, SERIES, **_LATEST))
+        return flag_stockouts(months.groupBy(*SERIES).agg(*_latest_reading()))
 
 
 class ReorderAlerts(_ReadingsJob):
@@ -75,7 +74,7 @@ class ReorderAlerts(_ReadingsJob):
     def __init__(self, spark: SparkSession, folder: str, inputs: DataFrame, buckets: int = DEFAULT_BUCKETS):
         alert = {"reorder_point": "double", "below_since": "date"}
         super().__init__(spark, folder, buckets, monthly={**alert, "last_enough": "date"}, result=alert)
-        self._reorder_points = inputs.selectExpr(*SERIES, "reorder_point")
+        self._reorder_points = inputs.select(*SERIES, "reorder_point")
 
     def reassess(self) -> None:
         """Judge the stored readings anew. Call this before resuming a folder with changed reorder points."""
@@ -83,10 +82,9 @@ class ReorderAlerts(_ReadingsJob):
             self._refresh(None, None, None)
 
     def _condense_months(self, readings: DataFrame) -> DataFrame:
-        judged = derive(
-            join_summary(readings, self._reorder_points, SERIES),
-            below_since="if(on_hand_units < reorder_point, date, NULL)",
-            last_enough="if(on_hand_units >= reorder_point, date, NULL)",
+        is_below, day = F.col("on_hand_units") < F.col("reorder_point"), F.col("date")
+        judged = join_summary(readings, self._reorder_points, SERIES).withColumns(
+            {"below_since": F.when(is_below, day), "last_enough": F.when(~is_below, day)}
         )
         return _latest_run(judged, [*SERIES, "month"])
 
@@ -94,13 +92,20 @@ class ReorderAlerts(_ReadingsJob):
         return _latest_run(months, SERIES).where("below_since IS NOT NULL")
 
 
+def _latest_reading() -> list[Column]:
+    return [F.max("date").alias("date"), F.max_by("on_hand_units", "date").alias("on_hand_units")]
+
+
 def _latest_run(spans: DataFrame, by: Sequence[str]) -> DataFrame:
     """Join a series' days or months into one span. It is below since the first such date after it last had enough."""
-    return summarize(
-        derive(spans, last_enough=f"max(last_enough) OVER (PARTITION BY {', '.join(by)})"),
-        by,
-        **_LATEST,
-        reorder_point="max(reorder_point)",
-        last_enough="max(last_enough)",
-        below_since="min(below_since) FILTER (WHERE last_enough IS NULL OR below_since > last_enough)",
+    since, last_enough = F.col("below_since"), F.col("last_enough")
+    return (
+        spans.withColumn("last_enough", F.max(last_enough).over(Window.partitionBy(*by)))
+        .groupBy(*by)
+        .agg(
+            *_latest_reading(),
+            F.max("reorder_point").alias("reorder_point"),
+            F.max(last_enough).alias("last_enough"),
+            F.min(F.when(F.isnull(last_enough) | (since > last_enough), since)).alias("below_since"),
+        )
     )

@@ -56,7 +56,8 @@ def write_text_feeds(source: str, folder: Path, without: Collection[str] = ()) -
         rows = pq.read_table(Path(source, f"{table}.parquet"))
         rows = rows.select([name for name in reversed(rows.column_names) if name not in without])
         if table == "products":
-            (folder / "products.json").write_text(json.dumps([{**row, "tags": [1]} for row in rows.to_pylist()], indent=1))
+            products = [{**row, "tags": [1]} for row in rows.to_pylist()]
+            (folder / "products.json").write_text(json.dumps(products, indent=1))
         else:
             rows.to_pandas().assign(**{"Unnamed: 9": "", "note": "a, b"}).to_csv(folder / f"{table}.csv")
     return str(folder)
@@ -97,16 +98,18 @@ def write_awkward_chain(folder: Path, seed: int = 7) -> str:
                 po_id = untidy(rng.choice([None] + [f"PO{rng.randrange(900)}"] * 20))
                 quoted, quantity = rng.choice([number(lead), number(lead + 0.5), None]), number(rng.choice([0, 12, 60]))
                 order = (date(placed), untidy(store), untidy(sku), quantity, quoted, date(placed + lead))
-                orders += [(po_id, *order), (rng.choice([po_id, f"PO{rng.randrange(900)}"]), *order)][: rng.choice([1, 1, 2])]
+                entries = [(po_id, *order), (rng.choice([po_id, f"PO{rng.randrange(900)}"]), *order)]
+                orders += entries[: rng.choice([1, 1, 2])]
             for _ in range(rng.choice([0, 1, 2])):
                 level_text = rng.choice([None, "0", "0.5", "0.7", "0.93", "0.9875", "95", "97%"])
                 settings.append((untidy(store), untidy(sku), rng.choice([None, "0", "-4", "20.5", "300"]), level_text))
     sales.append(("unknown", "ST7", "GRO1", 5, 5))
     stock.append(("unknown", "ST8", "GRO1", 5))
     rng.shuffle(stock)
+    weekdays = {n: day(n).weekday() for n in range(-3, DAYS + 20)}
     calendar = [
-        (date(n), number(day(n).weekday()), int(day(n).weekday() > 4), number(int(n % 20 < 4)), number(int(n % 33 == 0)))
-        for n in range(-3, DAYS + 20)
+        (date(n), number(weekday), int(weekday > 4), number(int(n % 20 < 4)), number(int(n % 33 == 0)))
+        for n, weekday in weekdays.items()
     ]
     return write_feeds(
         folder,

@@ -7,9 +7,10 @@ from statistics import NormalDist
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from stockflow.functions import accuracy, arrays, numeric, parsing
-from stockflow.functions.literals import double, text
+from stockflow.functions.columns import date_literal, double_literal, mapped, quoted
 from stockflow.functions.normal import normal_quantile
 from tests.support import frame
 
@@ -43,8 +44,8 @@ READINGS = {
 }
 
 
-def evaluate(spark, sql, data_type, values):
-    return [row[0] for row in frame(spark, f"x {data_type}", [(value,) for value in values]).selectExpr(sql).collect()]
+def evaluate(spark, rule, data_type, values):
+    return [row[0] for row in frame(spark, f"x {data_type}", [(value,) for value in values]).select(rule).collect()]
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"])
@@ -58,7 +59,8 @@ def any_mode(spark, request):
 def test_reading_rules_and_that_reading_twice_changes_nothing(spark, any_mode, rule):
     expected = list(READINGS[rule].values())
     assert evaluate(spark, rule("x"), "string", READINGS[rule]) == expected
-    assert evaluate(spark, rule("x"), "string", [None if value is None else str(value) for value in expected]) == expected
+    as_text = [None if value is None else str(value) for value in expected]
+    assert evaluate(spark, rule("x"), "string", as_text) == expected
 
 
 def test_dates_in_another_pattern(spark):
@@ -66,9 +68,13 @@ def test_dates_in_another_pattern(spark):
     assert read == [date(2024, 3, 14), None, None]
 
 
-def test_literals_survive_quoting(spark):
-    awkward = "it's a \\ \"test\"\n"
-    assert tuple(spark.range(1).selectExpr(text(awkward), double(-1e-300), double(None)).first()) == (awkward, -1e-300, None)
+def test_awkward_names_and_constants(spark):
+    awkward = "it's a \\ `\"test\"`.\n"
+    constants = [double_literal(-1e-300), double_literal(None), date_literal(date(987, 6, 5)).cast("string")]
+    table = spark.range(1).select(F.lit(awkward).alias(awkward))
+    found = table.select(mapped(quoted(awkward), {"other": 1, awkward: 2}), *constants)
+    assert tuple(found.first()) == (2, -1e-300, None, "0987-06-05")
+    assert [kind for _, kind in found.dtypes[1:3]] == ["double", "double"]
 
 
 def test_rounding_breaks_ties_like_numpy(spark):
@@ -91,10 +97,10 @@ def test_normal_quantile(spark):
 
 def test_accuracy_measures(spark):
     rows = frame(spark, "a double, f double", [(10, 8), (0, 1), (5, 5), (None, 99)])
-    scores = [measure("a", "f") for measure in (accuracy.wape, accuracy.mape, accuracy.bias)]
-    assert tuple(rows.selectExpr(*scores).first()) == pytest.approx((0.2, 0.1, -1 / 15))
-    assert tuple(rows.where("a = 0").selectExpr(*scores).first()) == (1, None, 1)
-    assert tuple(rows.limit(0).selectExpr(*scores).first()) == (0, None, 0)
+    scores = [measure(F.col("a"), F.col("f")) for measure in (accuracy.wape, accuracy.mape, accuracy.bias)]
+    assert tuple(rows.select(*scores).first()) == pytest.approx((0.2, 0.1, -1 / 15))
+    assert tuple(rows.where("a = 0").select(*scores).first()) == (1, None, 1)
+    assert tuple(rows.limit(0).select(*scores).first()) == (0, None, 0)
 
 
 def test_array_statistics_match_pandas(spark):
@@ -105,10 +111,10 @@ def test_array_statistics_match_pandas(spark):
         arrays.array_std_dev("x"),
         arrays.array_quantiles("x", 0.25, 0.75),
         arrays.carried_forward("x", -1),
-        arrays.window_sums("x", "3"),
+        arrays.window_sums("x", F.lit(3)),
         arrays.sliding_sums("x", 7),
     ]
-    for values, row in zip(days, frame(spark, "x array<double>", zip(days)).selectExpr(*rules).collect(), strict=True):
+    for values, row in zip(days, frame(spark, "x array<double>", zip(days)).select(*rules).collect(), strict=True):
         series = pd.Series(values, dtype=float)
         assert row[0] == pytest.approx(series.fillna(0).mean())
         assert row[1] == pytest.approx(np.nan_to_num(series.fillna(0).std()))

@@ -30,7 +30,9 @@ def deliveries(spark, source, folder):
 
         return copy_feeds(source, folder / name, sales_daily=pick, inventory_daily=pick)
 
-    return [(f"d{n}", Warehouse.open(spark, feeds(f"only{n}", [n])).raw, feeds(f"upto{n}", range(n + 1))) for n in range(4)]
+    return [
+        (f"d{n}", Warehouse.open(spark, feeds(f"only{n}", [n])).raw, feeds(f"upto{n}", range(n + 1))) for n in range(4)
+    ]
 
 
 def test_sales_fact_equals_a_full_build_after_every_delivery(spark, awkward_dir, tmp_path):
@@ -41,16 +43,16 @@ def test_sales_fact_equals_a_full_build_after_every_delivery(spark, awkward_dir,
 
     arrivals = deliveries(spark, awkward_dir, tmp_path)
     for name, raw, so_far in arrivals:
-        files_before = set(restarted().table.read().inputFiles())
+        files_before = set(restarted().read().inputFiles())
         if name == "d2":
             with crash_at_commit(1):
                 restarted().apply(name, raw["sales_daily"])
         restarted().apply(name, raw["sales_daily"])
-        assert_matches_sql(restarted().table.read(), "fact_sales", so_far)
-    assert files_before & set(restarted().table.read().inputFiles()), "one store's rows rewrote the whole fact"
+        assert_matches_sql(restarted().read(), "fact_sales", so_far)
+    assert files_before & set(restarted().read().inputFiles()), "one store's rows rewrote the whole fact"
     for name, raw, _ in arrivals:
         restarted().apply(name, raw["sales_daily"])
-    assert_matches_sql(restarted().table.read(), "fact_sales", awkward_dir)
+    assert_matches_sql(restarted().read(), "fact_sales", awkward_dir)
 
 
 def test_stock_fact_equals_a_full_build_after_every_delivery(spark, awkward_dir, tmp_path):
@@ -58,29 +60,31 @@ def test_stock_fact_equals_a_full_build_after_every_delivery(spark, awkward_dir,
         return IncrementalInventoryFact(spark, str(tmp_path / "fact"))
 
     arrivals = deliveries(spark, awkward_dir, tmp_path)
-    for commit, (name, raw, so_far) in enumerate(arrivals):
-        files_before = set(restarted().table.read().inputFiles())
-        if commit:
-            with crash_at_commit(commit):
-                restarted().apply(name, raw["inventory_daily"], raw["sales_daily"])
+    # A delivery commits twice, to the sales ledger and then to the fact.
+    for fatal_commit, (name, raw, so_far) in zip([2, 1, 2, 1], arrivals, strict=True):
+        files_before = set(restarted().read().inputFiles())
+        with crash_at_commit(fatal_commit):
+            restarted().apply(name, raw["inventory_daily"], raw["sales_daily"])
         restarted().apply(name, raw["inventory_daily"], raw["sales_daily"])
-        assert_matches_sql(restarted().table.read(), "fact_inventory", so_far)
-    assert files_before & set(restarted().table.read().inputFiles()), "one store's rows rewrote the whole fact"
+        assert_matches_sql(restarted().read(), "fact_inventory", so_far)
+    assert files_before & set(restarted().read().inputFiles()), "one store's rows rewrote the whole fact"
     for name, raw, _ in arrivals:
         restarted().apply(name, raw["inventory_daily"], raw["sales_daily"])
-    assert_matches_sql(restarted().table.read(), "fact_inventory", awkward_dir)
+    assert_matches_sql(restarted().read(), "fact_inventory", awkward_dir)
 
 
 @pytest.mark.parametrize("order", [(1, 2, 2), (2, 1)])
 def test_restatements_in_any_order(spark, tmp_path, order):
     ddl = "date date, store_id string, sku_id string, units_sold double"
     totals = DailySalesTotals(spark, str(tmp_path))
-    totals.load(frame(spark, ddl, [(day(1), "S", "A", 3), (day(1), "S", "A", 3), (day(40), "S", "A", None), (None, "S", "A", 1)]))
+    sent = [(day(1), 3), (day(1), 3), (day(40), None), (None, 1)]
+    totals.load(frame(spark, ddl, [(date, "S", "A", units) for date, units in sent]))
     restated = [(day(1), 9, 1), (day(1), 1, 2), (day(1), 1, 2), (day(70), 5, 1), (day(70), None, 2), (None, 4, 2)]
-    files = frame(spark, f"{ddl}, file_id bigint", [(date, "S", "A", units, file_id) for date, units, file_id in restated])
+    files = frame(spark, f"{ddl}, file_id bigint", [(date, "S", "A", *rest) for date, *rest in restated])
     for file_id in order:
         totals.restate(files.where(f"file_id = {file_id}"))
-    assert tuples(totals.table.read().drop("store_id", "sku_id")) == [(day(1), 2, 6, 2), (day(40), 0, 0, None), (day(70), 5, None, 1)]
+    merged = tuples(totals.table.read().drop("store_id", "sku_id"))
+    assert merged == [(day(1), 2, 6, 2), (day(40), 0, 0, None), (day(70), 5, None, 1)]
 
 
 @pytest.mark.parametrize("order", [(1, 2, 2), (2, 1)])
@@ -89,7 +93,8 @@ def test_product_files_in_any_order(spark, tmp_path, order):
     products = ProductList(spark, str(tmp_path))
     products.load(frame(spark, ddl, [("A", "old", 1, 1, 1, 1), ("B", "old", 1, 1, 1, 1)]))
     updates = [("A", 5, 1, 1), ("A", None, 2, 1), ("A", 7, 2, 2), ("NAN", 3, 1, 2), ("NAN", 4, 2, 3)]
-    files = frame(spark, f"{ddl}, file_id bigint, record_no int", [(sku, "new", price, 2, 2, 2, *at) for sku, price, *at in updates])
+    rows = [(sku, "new", price, 2, 2, 2, *at) for sku, price, *at in updates]
+    files = frame(spark, f"{ddl}, file_id bigint, record_no int", rows)
     for file_id in order:
         products.upsert(files.where(f"file_id = {file_id}"))
     assert tuples(products.table.read(), "sku_id", "category", "price", "file_id", "status") == [
@@ -111,7 +116,8 @@ def test_restating_the_sample_sales(spark, sample_dir):
 def test_upserting_the_sample_products(spark, sample_dir):
     stored = {row[0]: (*row, None, "kept") for row in records(sql_table("product_catalog", sample_dir))}
     known = set(stored)
-    for file_id, _, *row in sorted(read_product_files(spark, sample_dir).collect(), key=lambda r: (r.file_id, -r.record_no)):
+    updates = read_product_files(spark, sample_dir).collect()
+    for file_id, _, *row in sorted(updates, key=lambda update: (update.file_id, -update.record_no)):
         stored[row[0]] = (*row, file_id, "updated" if row[0] in known else "inserted")
     assert_rows(queries.upsert_product_catalog(spark, sample_dir), stored.values())
 

@@ -1,7 +1,7 @@
 """The learned models: accuracy on held-out days, no leaks from the future, and the same result every time."""
 
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pandas as pd
@@ -23,18 +23,24 @@ def changed_after(last_day, column="date", **values):
 
     def change(rows):
         later = pd.to_datetime(rows[column], format="%Y-%m-%d", errors="coerce") > pd.Timestamp(last_day)
-        return rows.assign(**{name: rows[name].mask(later, value) for name, value in values.items()}).sample(frac=1, random_state=0)
+        changed = rows.assign(**{name: rows[name].mask(later, value) for name, value in values.items()})
+        return changed.sample(frac=1, random_state=0)
 
     return change
 
 
+def results(spark, query, data_dirs, without):
+    return [tuples(query(spark, data_dir).drop(without)) for data_dir in data_dirs]
+
+
 @pytest.mark.parametrize("seed", range(6))
 def test_least_absolute_error_reaches_the_best_of_all_exact_fits(spark, seed):
     rng = random.Random(seed)
     days = [(rng.randrange(7), promo := rng.randrange(2), promo if seed % 2 else rng.randrange(2)) for _ in range(5)]
-    rows = [(*rng.choice(days), rng.choice([0, 3, 1e4 * (seed > 3), rng.uniform(-2, 9)]) + 1e5 * (seed % 3)) for _ in range(18)]
+    spike, level = 1e4 * (seed > 3), 1e5 * (seed % 3)
+    rows = [(*rng.choice(days), rng.choice([0, 3, spike, rng.uniform(-2, 9)]) + level) for _ in range(18)]
     x, y = np.array([(1, *row[:3]) for row in rows], float), np.array([row[3] for row in rows])
-    through_four = (np.linalg.lstsq(x[list(chosen)], y[list(chosen)], rcond=1e-9)[0] for chosen in combinations(range(18), 4))
+    through_four = (np.linalg.lstsq(x[four], y[four], rcond=1e-9)[0] for four in map(list, combinations(range(18), 4)))
     best = min(np.abs(y - x @ fit).mean() for fit in through_four)
     table = frame(spark, "a int, b int, c int, y double", [*rows, (1, 1, 1, None)])
     size, *fit, error = fit_least_absolute_error(table, ["a", "b", "c"], "y").first()
@@ -69,9 +75,13 @@ def test_clusters_are_settled_around_their_means(spark, request, source):
 
 
 def test_equal_shapes_share_a_cluster_in_any_layout(spark):
-    rows = [(f"S{size}", f"K{peak}", day(n), size / 7 * (1 + (n == peak))) for size in range(1, 9) for peak in (1, 6) for n in range(1, 8)]
+    rows = [
+        (f"S{size}", f"K{peak}", day(n), size / 7 * (1 + (n == peak)))
+        for size, peak, n in product(range(1, 9), (1, 6), range(1, 8))
+    ]
     table = frame(spark, "store_id string, sku_id string, date date, units_sold double", rows)
-    first, second = (tuples(cluster_shapes(weekday_shapes(table).repartition(n)), "sku_id", "cluster_no") for n in (1, 5))
+    layouts = (weekday_shapes(table).repartition(n) for n in (1, 5))
+    first, second = (tuples(cluster_shapes(shapes), "sku_id", "cluster_no") for shapes in layouts)
     assert first == second and len(set(first)) == len({cluster for _, cluster in first}) == 2
 
 
@@ -88,14 +98,15 @@ def test_learned_forecast_beats_the_regression_and_the_baseline(spark, sample_di
 
 def test_learned_forecast_ignores_held_out_sales(spark, awkward_dir, tmp_path):
     changed = copy_feeds(awkward_dir, tmp_path, sales_daily=changed_after(day(DAYS - 28), units_sold="77"))
-    before, after = (tuples(queries.learned_demand_forecast(spark, d).drop("units_sold")) for d in (awkward_dir, changed))
+    before, after = results(spark, queries.learned_demand_forecast, [awkward_dir, changed], without="units_sold")
     assert before == after and all(0 <= row[-1] < np.inf for row in before)
 
 
 def test_true_demand_estimate_beats_taking_sales(spark, sample_dir):
     held_out = brute_force.split(sql_table("fact_sales", sample_dir))[1].dropna(subset="units_sold")
     labels = sql_table("clean_sales_rows", sample_dir).groupby(DAY).true_demand_units.sum(min_count=1).reset_index()
-    expected = held_out.merge(sql_table("fact_inventory", sample_dir).query("stockout_flag == 1")).merge(labels, how="left")
+    sold_out = sql_table("fact_inventory", sample_dir).query("stockout_flag == 1")
+    expected = held_out.merge(sold_out).merge(labels, how="left")
     found = queries.true_demand_model(spark, sample_dir).toPandas()
     assert_rows(records(found.iloc[:, :-1]), records(expected[found.columns[:-1]]))
     assert (found.estimated_demand >= found.units_sold.clip(lower=0)).all()
@@ -105,7 +116,7 @@ def test_true_demand_estimate_beats_taking_sales(spark, sample_dir):
 
 def test_true_demand_estimate_ignores_held_out_labels(spark, awkward_dir, tmp_path):
     changed = copy_feeds(awkward_dir, tmp_path, sales_daily=changed_after(day(DAYS - 28), true_demand_units="500"))
-    before, after = (tuples(queries.true_demand_model(spark, d).drop("true_demand_units")) for d in (awkward_dir, changed))
+    before, after = results(spark, queries.true_demand_model, [awkward_dir, changed], without="true_demand_units")
     assert before == after != []
 
 
@@ -134,7 +145,7 @@ def test_stockout_probability_ignores_what_happened_later(spark, awkward_dir, tm
         inventory_daily=changed_after(scoring_day, on_hand_close="0"),
         purchase_orders=hide_every_order,
     )
-    before, after = (tuples(queries.stockout_probability_model(spark, d).drop("ran_out")) for d in (awkward_dir, changed))
+    before, after = results(spark, queries.stockout_probability_model, [awkward_dir, changed], without="ran_out")
     assert before == after != []
 
 

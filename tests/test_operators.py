@@ -45,7 +45,8 @@ def test_cleaning_skips_absent_columns_and_accepts_typed_ones(spark):
 def test_dedup_keeps_whole_rows_and_treats_null_keys_as_equal(spark):
     table = frame(spark, "n int, key string, x int", [(2, "a", 5), (1, "a", None), (3, None, 1), (4, None, None)])
     assert tuples(dedup_by_key(table, ["key"], "n")) == [(1, "a", None), (3, None, 1)]
-    assert tuples(dedup_by_key(table, ["key"], "n", "last", copies="count(*)")) == [(2, "a", 5, 2), (4, None, None, 2)]
+    last = dedup_by_key(table, ["key"], "n", "last", copies=F.count("*"))
+    assert tuples(last) == [(2, "a", 5, 2), (4, None, None, 2)]
 
 
 def test_period_of_raw_dates(spark):
@@ -57,7 +58,8 @@ def test_period_of_raw_dates(spark):
 def test_grid_covers_every_key_over_the_whole_period(spark):
     rows = [("a", day(2), 1.0), ("a", day(9), 2.0), (None, day(1), 3.0), ("b", None, 4.0)]
     grid = complete_daily_grid(frame(spark, "key string, date date, x double", rows), ["key"], ["x"], Period(day(1), 2))
-    assert_rows(grid, [(day(n), key, {("a", 2): 1.0, (None, 1): 3.0}.get((key, n))) for key in ("a", "b", None) for n in (1, 2)])
+    known = {("a", 2): 1.0, (None, 1): 3.0}
+    assert_rows(grid, [(day(n), key, known.get((key, n))) for key in ("a", "b", None) for n in (1, 2)])
 
 
 @pytest.mark.parametrize("start, days", [(1, 30), (5, 14), (-2, 6), (28, 5), (-9, 3), (40, 2), (-1, 40), (3, 0)])
@@ -81,8 +83,11 @@ def test_top_lists(spark):
 @pytest.mark.parametrize("by", [[], ["g"]])
 def test_running_totals_with_a_hot_group_and_many_ties(spark, many_partitions, by):
     rng = random.Random(5)
-    rows = [(rng.choice(["hot", "hot", f"g{rng.randrange(40)}", "z"]), n, rng.choice([0, 0, 0, 7, n])) for n in range(900)]
-    totals = running_totals(frame(spark, "g string, n int, x int", rows), [F.desc("x"), "n"], by, place="1", so_far="x")
+    rows = [
+        (rng.choice(["hot", "hot", f"g{rng.randrange(40)}", "z"]), n, rng.choice([0, 0, 0, 7, n])) for n in range(900)
+    ]
+    table = frame(spark, "g string, n int, x int", rows)
+    totals = running_totals(table, [F.desc("x"), "n"], by, place=F.lit(1), so_far=F.col("x"))
     expected = pd.DataFrame(rows, columns=["g", "n", "x"]).sort_values(["x", "n"], ascending=[False, True])
     groups = expected.groupby(by or np.zeros(len(rows)))
     assert_rows(totals, records(expected.assign(place=groups.cumcount() + 1, so_far=groups.x.cumsum())))
@@ -91,7 +96,8 @@ def test_running_totals_with_a_hot_group_and_many_ties(spark, many_partitions, b
 @pytest.mark.parametrize("max_distinct", [5, 5000], ids=["ranked", "in memory"])
 def test_quantiles_are_exact_either_way(spark, many_partitions, max_distinct):
     rng = random.Random(8)
-    rows = [(rng.choice("aaabc"), rng.choice([None, 2.0, rng.gauss(0, 9)])) for _ in range(500)] + [("d", 1.0), ("e", None)]
+    rows = [(rng.choice("aaabc"), rng.choice([None, 2.0, rng.gauss(0, 9)])) for _ in range(500)]
+    rows += [("d", 1.0), ("e", None)]
     table = pd.DataFrame(rows, columns=["g", "x"]).dropna()
     quantiles = Quantiles(frame(spark, "g string, x double", rows), "x", max_distinct=max_distinct)
     assert quantiles.overall(0, 0.1, 0.5, 0.85, 1) == pytest.approx(table.x.quantile([0, 0.1, 0.5, 0.85, 1]).tolist())
@@ -131,13 +137,21 @@ def test_least_squares_takes_the_smallest_slopes_at_every_rank(spark):
         lambda d, p, h: (d, 2 * d, -d),
         lambda d, p, h: (4, 1, 0),
     ]
+
+    def observation(design):
+        return *design(rng.randrange(7), rng.randrange(2), rng.randrange(2)), rng.uniform(-3, 30)
+
     groups = {
-        group: [(*designs[group % 7](rng.randrange(7), rng.randrange(2), rng.randrange(2)), rng.uniform(-3, 30)) for _ in range(size)]
+        group: [observation(designs[group % 7]) for _ in range(size)]
         for group, size in enumerate([1, 2, 3, 4, 5, 49, 170, 900] * 7)
     }
-    rows = [(group, *row) for group, members in groups.items() for row in members] + [(0, 6, 1, 1, None), (-1, 6, 1, 1, None)]
+    rows = [(group, *row) for group, members in groups.items() for row in members]
+    rows += [(0, 6, 1, 1, None), (-1, 6, 1, 1, None)]
     fits = fit_least_squares(frame(spark, "g int, a int, b int, c int, y double", rows), ["a", "b", "c"], "y", ["g"])
-    expected = [(g, len(members), *least_squares(np.array(members)[:, :3], np.array(members)[:, 3])) for g, members in groups.items()]
+    expected = [
+        (group, len(members), *least_squares(np.array(members)[:, :3], np.array(members)[:, 3]))
+        for group, members in groups.items()
+    ]
     assert_rows(fits.selectExpr("g", "training_rows", "fit.*"), [*expected, (-1, 0, None, None, None, None)])
 
 

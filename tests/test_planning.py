@@ -31,13 +31,15 @@ def test_repeats_add_up_and_gaps_stay_null(spark, tmp_path):
     stock = [(day(n), "S", "A", units) for n, units in [(1, None), (2, 5), (3, 9), (3, None), (4, 0), (5, -2)]]
     data = Warehouse.open(spark, write_feeds(tmp_path, sales_daily=sales, inventory_daily=stock))
     assert [units for _, units in tuples(data.fact_sales, "date", "units_sold")] == [6, None, None, 0]
-    assert [row[3:] for row in tuples(data.fact_inventory)] == [(0, 1, 0), (5, 0, 2.5), (5, 0, 2.5), (0, 1, 0), (-2, 0, -1)]
+    stock_days = [row[3:] for row in tuples(data.fact_inventory)]
+    assert stock_days == [(0, 1, 0), (5, 0, 2.5), (5, 0, 2.5), (0, 1, 0), (-2, 0, -1)]
     assert tuples(data.replenishment_inputs) == [("S", "A", 1.5, 3, 3, 0.95, 13.05, 8.55, 42)]
 
 
 def test_lead_time_falls_back_to_the_median_of_all_orders(spark):
     rows = [("A", 2, None), ("A", None, day(6)), ("B", 10, day(2))]
-    raw = raw_frame(spark, "purchase_orders", [(n, day(1), "S", sku, 1, lead, due) for n, (sku, lead, due) in enumerate(rows)])
+    orders = [(n, day(1), "S", sku, 1, lead, due) for n, (sku, lead, due) in enumerate(rows)]
+    raw = raw_frame(spark, "purchase_orders", orders)
     found = inputs.median_lead_time(frame(spark, KEY, [("S", sku) for sku in "ABC"]), clean_purchase_orders(raw))
     assert tuples(found) == [("S", "A", 3.5, "series"), ("S", "B", 10, "series"), ("S", "C", 5, "overall")]
 
@@ -50,8 +52,9 @@ def test_order_quantity_is_rounded_up_in_doubles_and_needs_no_orders_or_products
 
 def test_risk_boundaries(spark):
     levels = [("A", 39), ("A", 40), ("A", 450), ("A", 451), ("IDLE", 100)]
-    stock = frame(spark, f"date date, {KEY}, on_hand_units double", [(day(n), "S", *row) for n, row in enumerate(levels)])
-    planned = frame(spark, f"{KEY}, avg_daily_demand double, lead_time_days double", [("S", "A", 10, 4), ("S", "IDLE", 0, 4)])
+    days, demand = [(day(n), "S", *row) for n, row in enumerate(levels)], [("S", "A", 10, 4), ("S", "IDLE", 0, 4)]
+    stock = frame(spark, f"date date, {KEY}, on_hand_units double", days)
+    planned = frame(spark, f"{KEY}, avg_daily_demand double, lead_time_days double", demand)
     found = [segment for _, segment in tuples(segments.inventory_risk(stock, planned), "date", "risk_segment")]
     assert found == ["Stockout Risk", "Healthy", "Healthy", "Overstock Risk", "Healthy"]
 
@@ -81,7 +84,8 @@ def test_policy_and_its_impact(spark, cost_basis, value_change):
         replace(DEFAULTS, cost_basis=cost_basis),
     )
     assert_rows(plan.select("safety_stock", "rop", "recommended_order_qty"), [(6.58, 46.58, 280)], tolerance=1e-3)
-    assert_rows(impact.impact_summary(plan), zip(impact.SUMMARY_METRICS, [30, 40, 48, 32, 4000, 4800, 3200, value_change]))
+    totals = [30, 40, 48, 32, 4000, 4800, 3200, value_change]
+    assert_rows(impact.impact_summary(plan), zip(impact.SUMMARY_METRICS, totals))
 
 
 def test_investigation(spark, awkward_dir):
@@ -92,12 +96,13 @@ def test_investigation(spark, awkward_dir):
 
 def test_shipments_add_up_to_what_each_series_moves(spark):
     rng = random.Random(9)
-    rows = [
-        (f"S{n}", rng.choice(["HOT", "HOT", f"K{rng.randrange(30)}", "NAN"]), *rng.choice([give, receive]))
-        for n in range(600)
-        for give, receive in [((segments.OVERSTOCK_RISK, 45.5 + rng.randrange(6), 1, 0), (segments.STOCKOUT_RISK, 0, 1, rng.randint(1, 6)))]
-    ]
-    risk = frame(spark, f"{KEY}, risk_segment string, on_hand_units double, avg_daily_demand double, lt_demand double", rows)
+    rows = []
+    for n in range(600):
+        give = (segments.OVERSTOCK_RISK, 45.5 + rng.randrange(6), 1, 0)
+        receive = (segments.STOCKOUT_RISK, 0, 1, rng.randint(1, 6))
+        rows.append((f"S{n}", rng.choice(["HOT", "HOT", f"K{rng.randrange(30)}", "NAN"]), *rng.choice([give, receive])))
+    figures = "on_hand_units double, avg_daily_demand double, lt_demand double"
+    risk = frame(spark, f"{KEY}, risk_segment string, {figures}", rows)
     allocation = transfers.allocate_transfers(risk)
     planned = {(row.store_id, row.sku_id, row.role): row.moved_units for row in allocation.collect() if row.moved_units}
     shipments, shipped = tuples(transfers.store_to_store_transfers(allocation)), Counter()
@@ -120,7 +125,8 @@ def test_cover_quantiles_are_within_their_rank_error(spark, sample_dir):
 def test_assortment_is_exact_for_small_counts(spark, awkward_dir):
     rows = sql_table("clean_sales_rows", awkward_dir).dropna(subset="date").query("units_sold > 0")
     weeks = rows.groupby(pd.to_datetime(rows.date).dt.to_period("W").dt.start_time.astype(str))
-    expected = [(name, len(g), g.sku_id.nunique(), g.groupby(brute_force.KEY).ngroups) for name, g in [*weeks, ("TOTAL", rows)]]
+    periods = [*weeks, ("TOTAL", rows)]
+    expected = [(name, len(g), g.sku_id.nunique(), g.groupby(brute_force.KEY).ngroups) for name, g in periods]
     assert_rows(approx_selling_assortment(spark, awkward_dir), expected)
 
 
@@ -128,7 +134,8 @@ def test_large_assortment_estimates_are_close_and_ignore_repeats(spark):
     rows = spark.range(200_000).selectExpr(
         "DATE'2024-01-03' AS date", "string(id % 4) AS store_id", "string(id div 4) AS sku_id", "1D AS units_sold"
     )
-    once, twice = (tuples(profile.approx_selling_assortment(df).drop("selling_rows")) for df in (rows, rows.union(rows).repartition(3)))
+    repeated = rows.union(rows).repartition(3)
+    once, twice = (tuples(profile.approx_selling_assortment(df).drop("selling_rows")) for df in (rows, repeated))
     assert once == twice and once[1][1:] == pytest.approx((50_000, 200_000), rel=0.05)
     assert tuples(profile.approx_selling_assortment(rows.limit(0))) == [("TOTAL", 0, 0, 0)]
 
@@ -141,6 +148,7 @@ def test_dashboard_tabs_agree_with_the_reports(spark, awkward_dir):
     for name in ("units_sold", "revenue", "lost_sales_units", "fill_rate"):
         assert values[name].to_dict() == pytest.approx(rollup.set_index("member")[name].to_dict())
     chain, forecasts = values.loc["TOTAL"], brute_force.backtest(sql_table("fact_sales", awkward_dir))
-    assert (chain.wape, chain.mape, chain.bias) == pytest.approx(brute_force.scores(forecasts.units_sold, forecasts.forecast_reg)[1:])
+    _, *scores = brute_force.scores(forecasts.units_sold, forecasts.forecast_reg)
+    assert [chain.wape, chain.mape, chain.bias] == pytest.approx(scores)
     assert chain.order_units == sql_table("replenishment_policy", awkward_dir).recommended_order_qty.sum()
     assert chain.series_healthy == (sql_table("current_risk_monitor", awkward_dir).risk_segment == "Healthy").sum()

@@ -65,7 +65,8 @@ def test_audit_counts_defects_and_quarantines_unreadable_rows(spark, tmp_path):
     feeds = write_feeds(tmp_path / "raw", sales_daily=sales, stores=[("S", None, "tier 2", "l")])
     report = validate_raw_inputs(spark, feeds, str(tmp_path / "quarantine"))
     counts = {(row.table_name, row.column_name): tuple(row[2:]) for row in report.collect()}
-    assert [counts["sales_daily", name][1:3] for name in RAW_COLUMNS["sales_daily"]] == [(1, 1), (0, 2), (1, 0), (0, 2), (2, 0)]
+    nulls_and_defects = [counts["sales_daily", name][1:3] for name in RAW_COLUMNS["sales_daily"]]
+    assert nulls_and_defects == [(1, 1), (0, 2), (1, 0), (0, 2), (2, 0)]
     assert counts["stores", "region"] == (1, 1, None, 0) and counts["calendar", "promo_flag"] == (0, 0, 0, 0)
     quarantined = tuples(spark.read.parquet(str(tmp_path / "quarantine")))
     assert [(table, reason, json.loads(record)["store_id"]) for table, reason, record in quarantined] == [
@@ -76,8 +77,10 @@ def test_audit_counts_defects_and_quarantines_unreadable_rows(spark, tmp_path):
 
 
 def test_audit_counts_rows_nulls_and_repeats(spark, awkward_dir):
-    feeds = {table: pd.read_parquet(Path(awkward_dir, f"{table}.parquet"))[list(RAW_COLUMNS[table])] for table in LOAD_INPUTS}
-    expected = [(table, name, len(rows), rows[name].isna().sum(), rows.duplicated().sum()) for table, rows in feeds.items() for name in rows]
+    expected = []
+    for table in LOAD_INPUTS:
+        rows = pd.read_parquet(Path(awkward_dir, f"{table}.parquet"), columns=list(RAW_COLUMNS[table]))
+        expected += [(table, name, len(rows), rows[name].isna().sum(), rows.duplicated().sum()) for name in rows]
     assert_rows(validate_raw_inputs(spark, awkward_dir).drop("defect_count"), expected)
 
 

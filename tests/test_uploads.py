@@ -72,7 +72,8 @@ PRODUCT_FILES = [
     '[{"sku_id": " a1", "category": "Home  Care", "price": 12.5, "cost": "12.5", "other": {"price": 1}}, {}]',
     '\n[\n{"sku_id":12.50,"category":1E3,"price":-1e2,"price":7,"cost":3,"cost":null,"SKU_ID":"x"}\n]\n',
     '[{"sku_id": true, "category": ["a"], "price": {"x": 1, "x": 2}}, {"sku_id": "true", "category": "=[1, \\"2\\"]"}]',
-    '[{"sku\\u005fid": "caf\\u00e9\\\\", "category": "\\tx\\ny", "moq_units": 1e999, "price": 123456789012345678901234}]',
+    '[{"sku\\u005fid": "caf\\u00e9\\\\", "category": "\\tx\\ny", "moq_units": 1e999,'
+    ' "price": 123456789012345678901234}]',
     "[]",
     None,
     "",
