@@ -27,14 +27,14 @@ def weekday_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learned_demand_forecast(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
     """The last 28 days, forecast by a stored model of level, weekday, promotion and holiday effects."""
-    data = Warehouse.open(spark, data_dir)
+    data = Warehouse.open(spark, data_dir).prepare("sales", "calendar", "catalog", "stores")
     folder = model_folder or new_folder(spark, "sales-model")
     return demand.learned_demand_forecast(data.sales, data.calendar, data.catalog, data.stores, folder)
 
 
 def true_demand_model(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
     """What customers probably wanted on the stockout days of the last four weeks."""
-    data = Warehouse.open(spark, data_dir)
+    data = Warehouse.open(spark, data_dir).prepare("sales_and_true_demand", "stock", "calendar", "catalog")
     folder = model_folder or new_folder(spark, "true-demand-model")
     return demand.true_demand_estimates(data.sales_and_true_demand, data.stock, data.calendar, data.catalog, folder)
 

@@ -188,7 +188,8 @@ def flag_outliers_iqr(timelines: Timelines, measure: str, factor: float = 1.5) -
 
 def _per_slot(aggregate: str) -> Column:
     """The aggregate for each day of a block. Only SQL has FILTER, with which a row updates just its own day."""
-    return F.array(*(F.expr(f"{aggregate} FILTER (WHERE _slot = {slot})") for slot in range(BLOCK_DAYS)))
+    slots = ", ".join(f"{aggregate} FILTER (WHERE _slot = {slot})" for slot in range(BLOCK_DAYS))
+    return F.expr(f"array({slots})")
 
 
 def _lined_up(numbered_blocks: str, days: int) -> Column:

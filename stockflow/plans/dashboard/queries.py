@@ -13,6 +13,7 @@ from stockflow.sources.scratch import new_folder
 
 
 def _extract(data: Warehouse) -> DataFrame:
+    data.prepare("planning_demand", "stock", "catalog")
     return kpis.dashboard_extract(data.sales, data.stock, data.catalog, data.trailing_demand, data.planning_demand)
 
 
@@ -42,7 +43,7 @@ def lost_sales_proxy_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_tab_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures of the summary, forecast explorer, risk monitor and order planner tabs."""
-    data = Warehouse.open(spark, data_dir)
+    data = Warehouse.open(spark, data_dir).prepare("replenishment_inputs", "stock_today", "fact_sales")
     return tabs.tab_measures(
         _extract(data),
         forecast_backtest(data.daily_units, data.sales.period),

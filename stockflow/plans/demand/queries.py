@@ -33,7 +33,7 @@ def top_skus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sku_promo_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much promotions raise each SKU's sales, and whether they also raise its stockouts."""
-    data = Warehouse.open(spark, data_dir)
+    data = Warehouse.open(spark, data_dir).prepare("daily_units", "daily_stock")
     stock_days = enrich_calendar(data.daily_stock, data.calendar, data.stock.period)
     return profile.sku_promo_uplift(data.daily_units, stock_days)
 

@@ -21,13 +21,13 @@ def series_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replenishment_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' reorder point and its order up to 30 days of cover, with unit price and cost."""
-    data = Warehouse.open(spark, data_dir)
+    data = Warehouse.open(spark, data_dir).prepare("replenishment_inputs", "stock_today", "fact_sales")
     return policy.replenishment_policy(data.replenishment_inputs, data.stock_today, data.fact_sales)
 
 
 def constrained_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' order under the supplier's minimum, the shelf life and the store's capacity."""
-    data = Warehouse.open(spark, data_dir)
+    data = Warehouse.open(spark, data_dir).prepare("planning_demand", "stock_today", "catalog", "planning_settings")
     stocked = data.planning_demand.join(policy.current_inventory(data.stock_today), list(SERIES), "left")
     limited = policy.with_order_limits(policy.order_up_to(stocked), data.catalog, data.planning_settings)
     return policy.constrain_orders(limited).select(*SERIES, "raw_order_qty", *policy.ORDER_LIMITS, "order_qty")
@@ -40,7 +40,7 @@ def sku_unit_economics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The policy's 30-day effect on each series: stockouts and lost sales avoided, and stock value."""
-    data = Warehouse.open(spark, data_dir)
+    data = Warehouse.open(spark, data_dir).prepare("replenishment_inputs", "stock_today", "fact_sales")
     plan = policy.order_plan(data.replenishment_inputs, data.stock_today)
     return impact.series_impact(policy.priced_plan(plan, data.fact_sales))
 
@@ -70,7 +70,7 @@ def service_level_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_net_of_open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's orders for series below their reorder point, after counting what is on its way."""
-    data = Warehouse.open(spark, data_dir)
+    data = Warehouse.open(spark, data_dir).prepare("replenishment_inputs", "stock_today")
     plan = policy.order_plan(data.replenishment_inputs, data.stock_today)
     return open_orders.orders_net_of_open_orders(plan, data.orders, today=data.stock.period.end)
 

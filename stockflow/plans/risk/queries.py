@@ -10,7 +10,7 @@ from stockflow.sources.scratch import checkpoint, new_folder
 
 def inventory_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every daily stock row classed as stockout risk, overstock risk or healthy, with the action to take."""
-    data = Warehouse.open(spark, data_dir)
+    data = Warehouse.open(spark, data_dir).prepare("replenishment_inputs", "daily_stock")
     return segments.inventory_risk(data.daily_stock, data.replenishment_inputs)
 
 
@@ -41,7 +41,7 @@ def approx_cover_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stockout_investigation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two categories with the highest stockout rate, their lost sales and demand spread, and next steps."""
-    data = Warehouse.open(spark, data_dir)
+    data = Warehouse.open(spark, data_dir).prepare("planning_demand", "daily_stock")
     return stockouts.investigation_table(data.daily_stock, data.planning_demand)
 
 
@@ -67,13 +67,13 @@ def stockout_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stockout days joined into episodes, with their length and estimated lost units."""
-    data = Warehouse.open(spark, data_dir)
+    data = Warehouse.open(spark, data_dir).prepare("planning_demand", "stock")
     return stockouts.stockout_episodes(data.stock, data.planning_demand)
 
 
 def stock_transfer_plan(spark: SparkSession, data_dir: str, transfers_path: str | None = None) -> DataFrame:
     """What each series gives to or gets from other stores today. The shipments are written as a table."""
-    data = Warehouse.open(spark, data_dir)
+    data = Warehouse.open(spark, data_dir).prepare("replenishment_inputs", "stock_today")
     risk_today = segments.inventory_risk(data.stock_today, data.replenishment_inputs)
     allocation = checkpoint(transfers.allocate_transfers(risk_today))
     write_table(transfers.store_to_store_transfers(allocation), transfers_path or new_folder(spark, "transfers"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Mapping
 from functools import cached_property
 
@@ -20,20 +21,37 @@ from stockflow.sources.raw import RawFolder
 from stockflow.sources.scratch import checkpoint
 
 
+class _planned_once(cached_property):
+    """A cached property that is computed once even when several threads ask for it together."""
+
+    def __get__(self, warehouse: Warehouse | None, owner: type | None = None):
+        if warehouse is None:
+            return self
+        with warehouse._locks.setdefault(self.attrname, threading.Lock()):
+            return super().__get__(warehouse, owner)
+
+
 class Warehouse:
     """Cleaned feeds, daily facts and planning inputs over the raw tables, which are keyed by name.
 
     A query reads only the feeds it needs, and tables that meet in one query share their shuffles.
     """
 
-    def __init__(self, raw: Mapping[str, DataFrame], settings: Settings = DEFAULTS):
+    def __init__(self, spark: SparkSession, raw: Mapping[str, DataFrame], settings: Settings = DEFAULTS):
+        self.spark = spark
         self.raw = raw
         self.settings = settings
+        self._locks: dict[str, threading.Lock] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> Warehouse:
         """The warehouse over the raw feeds in a folder."""
-        return cls(RawFolder(spark, folder), settings)
+        return cls(spark, RawFolder(spark, folder), settings)
+
+    def prepare(self, *names: str) -> Warehouse:
+        """Plan the named tables side by side, so that the short scans for their periods and medians overlap."""
+        run_together(self.spark, lambda name: getattr(self, name), names)
+        return self
 
     def checkpoint(self, *names: str) -> None:
         """Compute the named tables now, side by side, and build whatever is planned later on their stored copies."""
@@ -42,49 +60,49 @@ class Warehouse:
             table = getattr(self, name)
             setattr(self, name, table.checkpointed() if isinstance(table, Timelines) else checkpoint(table))
 
-        run_together(SparkSession.active(), store, names)
+        run_together(self.spark, store, names)
 
-    @cached_property
+    @_planned_once
     def calendar(self) -> DataFrame:
         """One row per date."""
         return tables.clean_calendar(self.raw["calendar"])
 
-    @cached_property
+    @_planned_once
     def stores(self) -> DataFrame:
         """One row per store."""
         return tables.clean_stores(self.raw["stores"])
 
-    @cached_property
+    @_planned_once
     def catalog(self) -> DataFrame:
         """One row per SKU."""
         return tables.product_catalog(tables.clean_products(self.raw["products"]))
 
-    @cached_property
+    @_planned_once
     def orders(self) -> DataFrame:
         """One row per purchase order."""
         return tables.clean_purchase_orders(self.raw["purchase_orders"])
 
-    @cached_property
+    @_planned_once
     def planning_settings(self) -> DataFrame:
         """One row per series that has planner settings."""
         return tables.clean_planning_settings(self.raw["planning_settings"])
 
-    @cached_property
+    @_planned_once
     def sales_rows(self) -> DataFrame:
         """Every sales row, typed."""
         return tables.clean_sales(self.raw["sales_daily"])
 
-    @cached_property
+    @_planned_once
     def stock_rows(self) -> DataFrame:
         """Every stock snapshot, typed."""
         return tables.clean_inventory(self.raw["inventory_daily"])
 
-    @cached_property
+    @_planned_once
     def sales_period(self) -> Period | None:
         """The first to the last valid sales date."""
         return Period.observed(self.raw["sales_daily"])
 
-    @cached_property
+    @_planned_once
     def stock_period(self) -> Period | None:
         """The first to the last valid snapshot date."""
         return Period.observed(self.raw["inventory_daily"])
@@ -93,61 +111,65 @@ class Warehouse:
         """The sales period, for results that mean nothing without one."""
         return _required(self.sales_period, "sales_daily")
 
-    @cached_property
+    @_planned_once
     def sales(self) -> Timelines:
         """The daily units of every series."""
         return sales.sales_timelines(self.sales_rows, self.require_sales_period(), self.settings)
 
-    @cached_property
+    @_planned_once
     def sales_and_true_demand(self) -> Timelines:
         """The daily units of every series, with what customers wanted on the days that record it."""
         measures = {"units_sold": sales.UNITS_OF_DAY, "true_demand_units": "sum(true_demand_units)"}
         return Timelines.from_rows(self.sales_rows, SERIES, self.require_sales_period(), **measures)
 
-    @cached_property
+    @_planned_once
     def stock(self) -> Timelines:
         """The daily readings and carried-forward stock of every series."""
         return inventory.stock_timelines(self.stock_rows, _required(self.stock_period, "inventory_daily"))
 
-    @cached_property
+    @_planned_once
     def daily_units(self) -> DataFrame:
         """The sales fact's units and calendar columns, which need no products."""
+        self.prepare("sales", "calendar")
         return sales.enrich_calendar(self.sales.daily_rows(), self.calendar, self.sales.period)
 
-    @cached_property
+    @_planned_once
     def daily_stock(self) -> DataFrame:
         """The stock fact without days of cover, which needs no sales."""
         return inventory.daily_stock(self.stock)
 
-    @cached_property
+    @_planned_once
     def stock_today(self) -> DataFrame:
         """The last day of ``daily_stock``."""
         return inventory.daily_stock(self.stock.over(self.stock.period.last(1)))
 
-    @cached_property
+    @_planned_once
     def trailing_demand(self) -> DataFrame:
         """The demand per series that days of cover are measured in."""
         window = (self.sales_period or NO_DAYS).last(self.settings.cover_days)
         return inventory.trailing_avg_demand(self.sales_rows, window)
 
-    @cached_property
+    @_planned_once
     def fact_sales(self) -> DataFrame:
         """The curated daily sales."""
+        self.prepare("sales", "calendar", "catalog")
         return sales.fact_sales(self.sales, self.calendar, self.catalog, self.settings)
 
-    @cached_property
+    @_planned_once
     def fact_inventory(self) -> DataFrame:
         """The curated daily stock."""
+        self.prepare("stock", "trailing_demand")
         return inventory.fact_inventory(self.stock, self.trailing_demand)
 
-    @cached_property
+    @_planned_once
     def planning_demand(self) -> DataFrame:
         """The demand columns of the replenishment inputs, which need no orders or products."""
         return inputs.round_demand(inputs.demand_stats(self.sales, self.settings.demand_days))
 
-    @cached_property
+    @_planned_once
     def replenishment_inputs(self) -> DataFrame:
         """The curated planning figures of every series."""
+        self.prepare("sales", "orders", "catalog")
         return inputs.replenishment_inputs(self.sales, self.orders, self.catalog, self.settings)
 
 
