@@ -44,7 +44,7 @@ def unquoted(field: Column) -> Column:
 
 def null_if_token(value: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
     """Null if the value is exactly one of the tokens."""
-    return F.when(~value.isin(*tokens), value) if tokens else value
+    return F.when(~F.array_contains(F.lit(list(tokens)), value), value) if tokens else value
 
 
 def _terminated(line: Column) -> Column:

@@ -3,15 +3,13 @@
 The file with the highest id wins a key, so files may be applied in any order and any number of times.
 """
 
-from decimal import Decimal
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.operators.cleaning import dedup_by_key, with_optional_columns
 from stockflow.plans.facts.sales import daily_sales
 from stockflow.schemas import SERIES_DAY, SERIES_DAY_COLUMNS
-from stockflow.sources.scratch import checkpoint
+from stockflow.sources.scratch import staged
 from stockflow.sources.stored_table import BY_MONTH, DEFAULT_BUCKETS, StoredTable, by_hash
 
 _FILE_ID = {"file_id": "bigint"}
@@ -32,9 +30,15 @@ class DailySalesTotals:
     def restate(self, records: DataFrame) -> None:
         """Apply the records of whole sales files: a file's sum for a key replaces the total, or is inserted."""
         usable = records.where("date IS NOT NULL AND units_sold IS NOT NULL")
-        self.table.merge(
-            checkpoint(usable.groupBy(*SERIES_DAY, "file_id").agg(F.sum("units_sold").alias("units_sold"))),
-            lambda rows: dedup_by_key(rows, SERIES_DAY, _file_rank(), "last", original_units=F.max("original_units")),
+        with staged(usable.groupBy(*SERIES_DAY, "file_id").agg(F.sum("units_sold").alias("units_sold"))) as restated:
+            self.table.merge(restated, self._latest_statement)
+
+    @staticmethod
+    def _latest_statement(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*SERIES_DAY).agg(
+            F.ifnull(F.max_by("units_sold", "file_id"), F.max("original_units")).alias("units_sold"),
+            F.max("original_units").alias("original_units"),
+            F.max("file_id").alias("file_id"),
         )
 
 
@@ -52,14 +56,12 @@ class ProductList:
 
     def upsert(self, records: DataFrame) -> None:
         """Apply the records of whole product files: a file's first record for a SKU replaces the whole row."""
+        with staged(dedup_by_key(records, ["sku_id", "file_id"], "record_no")) as updates:
+            self.table.merge(updates, self._latest_record)
+
+    @staticmethod
+    def _latest_record(rows: DataFrame) -> DataFrame:
         was_listed = F.bool_or(F.col("status").isin("kept", "updated"))
         status = F.when(F.count("file_id") == 0, "kept").when(was_listed, "updated").otherwise("inserted")
-        self.table.merge(
-            checkpoint(dedup_by_key(records, ["sku_id", "file_id"], "record_no")),
-            lambda rows: dedup_by_key(rows, ["sku_id"], _file_rank(), "last", status=status),
-        )
-
-
-def _file_rank() -> Column:
-    """Orders rows by ``file_id``; a row that no file has touched ranks below every possible id."""
-    return F.ifnull(F.col("file_id").cast("decimal(20)"), F.lit(Decimal(-(2**64))))
+        # Inside a struct a null sorts first, so a row that no file has touched loses to any file.
+        return dedup_by_key(rows, ["sku_id"], F.struct("file_id"), "last", status=status)

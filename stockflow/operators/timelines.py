@@ -17,14 +17,11 @@ from pyspark.sql import functions as F
 
 from stockflow.functions import arrays
 from stockflow.functions.columns import named
+from stockflow.operators import fortnights
 from stockflow.operators.period import Period
 from stockflow.operators.relational import join_summary
 from stockflow.sources.scratch import checkpoint
 
-# Days that travel through the shuffles in one row. More mean fewer rows but wider, sparser ones.
-BLOCK_DAYS = 14
-_OUTSIDE_PERIOD = -1
-
 
 @dataclass(frozen=True)
 class Timelines:
@@ -48,19 +45,14 @@ class Timelines:
         Each measure is one call of a SQL aggregate function, such as ``sum(units)``. Rows outside the
         period only make their series exist, and so do rows without a date if ``keep_undated``.
         """
-        day, block = F.col("_day"), F.col("_block")
-        outside = (day < 0) | (day >= period.days)
-        blocks = (
-            rows.withColumn("_day", period.position_of())
-            .withColumn("_slot", day % BLOCK_DAYS)
-            .groupBy(*keys, F.when(outside, _OUTSIDE_PERIOD).otherwise((day / BLOCK_DAYS).cast("int")).alias("_block"))
-            .agg(*(_per_slot(aggregate).alias(name) for name, aggregate in measures.items()))
-        )
-        gathered = {name: F.collect_list(F.when(block >= 0, F.struct(block, name))) for name in measures}
-        series = blocks.groupBy(*keys).agg(F.count(block).alias("_dated_blocks"), *named(gathered))
+        first, last = (fortnights.locate(day)[0] for day in (period.start, period.end))
+        in_period = F.col("fortnight").between(first, last)
+        gathered = {name: F.collect_list(F.when(in_period, F.struct("fortnight", name))) for name in measures}
+        packed = fortnights.pack(rows, keys, **measures)
+        series = packed.groupBy(*keys).agg(F.count("fortnight").alias("_dated"), *named(gathered))
         if not keep_undated:
-            series = series.where("_dated_blocks > 0")
-        frame = series.select(*keys, *(_lined_up(name, period.days).alias(name) for name in measures))
+            series = series.where("_dated > 0")
+        frame = series.select(*keys, *(_lined_up(name, period).alias(name) for name in measures))
         return cls(frame, tuple(keys), period, tuple(measures))
 
     @property
@@ -186,17 +178,12 @@ def flag_outliers_iqr(timelines: Timelines, measure: str, factor: float = 1.5) -
     return days.drop("_quartiles").withColumn("outlier_flag", F.ifnull(outside, F.lit(False)))
 
 
-def _per_slot(aggregate: str) -> Column:
-    """The aggregate for each day of a block. Only SQL has FILTER, with which a row updates just its own day."""
-    slots = ", ".join(f"{aggregate} FILTER (WHERE _slot = {slot})" for slot in range(BLOCK_DAYS))
-    return F.expr(f"array({slots})")
-
-
-def _lined_up(numbered_blocks: str, days: int) -> Column:
-    """One array of ``days`` slots from a list of blocks with their numbers, of which any may be absent."""
+def _lined_up(gathered: str, period: Period) -> Column:
+    """The slots of a period from a list of numbered fortnights, of which any may be absent."""
+    (first, lead_in), (last, _) = fortnights.locate(period.start), fortnights.locate(period.end)
+    numbers, absent = F.sequence(F.lit(first), F.lit(last)), arrays.nulls(fortnights.DAYS)
 
-    def in_order(blocks: Column) -> Column:
-        numbers = F.sequence(F.lit(0), F.lit(days // BLOCK_DAYS))
-        return F.transform(numbers, lambda number: F.ifnull(F.try_element_at(blocks, number), arrays.nulls(BLOCK_DAYS)))
+    def in_order(by_number: Column) -> Column:
+        return F.transform(numbers, lambda number: F.ifnull(F.try_element_at(by_number, number), absent))
 
-    return F.slice(F.flatten(arrays.once(F.map_from_entries(numbered_blocks), in_order)), 1, days)
+    return F.slice(F.flatten(arrays.once(F.map_from_entries(gathered), in_order)), lead_in + 1, period.days)

@@ -12,6 +12,9 @@ from stockflow.plans.facts.sales import UNITS_OF_DAY
 from stockflow.schemas import CURATED_COLUMNS, FACT_INVENTORY, SERIES, SERIES_DAY
 from stockflow.settings import DEFAULTS
 
+# A recount wins even if its value is null.
+READING_OF_DAY = "max_by(on_hand_close, row_no)"
+
 
 def last_daily_snapshot(stock_rows: DataFrame, **measures: Column) -> DataFrame:
     """The last snapshot of each series and date. A recount wins even if its value is null."""
@@ -23,7 +26,7 @@ def stock_timelines(stock_rows: DataFrame, period: Period, **measures: str) -> T
 
     Stock is 0 before the first reading, so on all days for a series whose dates are all unreadable.
     """
-    measures = {"on_hand_close": "max_by(on_hand_close, row_no)", **measures}
+    measures = {"on_hand_close": READING_OF_DAY, **measures}
     readings = Timelines.from_rows(stock_rows, SERIES, period, keep_undated=True, **measures)
     return forward_fill(readings, "on_hand_close", into="on_hand_units")
 

@@ -47,6 +47,14 @@ def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         files.delete(location, True)
 
 
+@contextmanager
+def staged(df: DataFrame) -> Iterator[DataFrame]:
+    """A written copy of a frame that is removed afterwards, so that a long-running job leaves nothing behind."""
+    with working_folder(df.sparkSession, "staged") as folder:
+        df.write.parquet(folder)
+        yield df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute a frame now and continue from its reliable copy in the shared folder."""
     shared_folder(df.sparkSession)

@@ -1,18 +1,20 @@
 """Running sales totals per store, and the sales of days that closed sold out."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.functions.numeric import total, zero_below
 from stockflow.functions.parsing import as_date
+from stockflow.operators import fortnights
 from stockflow.operators.relational import union_all
 from stockflow.plans.cleaning.tables import clean_inventory, clean_sales, typed
-from stockflow.schemas import SERIES_DAY, SERIES_DAY_COLUMNS, SNAPSHOT_COLUMNS
+from stockflow.schemas import SERIES, SERIES_DAY, SERIES_DAY_COLUMNS
 from stockflow.sources.files import write_table
 from stockflow.sources.filesystem import child
-from stockflow.sources.scratch import checkpoint
+from stockflow.sources.scratch import staged
 from stockflow.sources.stored_table import BY_MONTH, Change
 from stockflow.streaming.base import StreamJob
+from stockflow.streaming.snapshots import LEDGER_COLUMNS, later_snapshot, pack_snapshots
 
 _SECONDS_PER_DAY = 86_400
 
@@ -31,7 +33,7 @@ class StoreDailySales(StreamJob):
     def apply(self, batch: DataFrame, change: Change) -> None:
         write_table(batch.where(F.isnull(as_date("date"))), child(self.quarantine, f"batch={change.sequence}"))
         utc_day_received = F.floor(F.unix_seconds("received_at") / _SECONDS_PER_DAY)
-        totals = checkpoint(
+        totals = (
             typed(batch, "sales_daily")
             .join(self._prices, "sku_id", "left")
             .groupBy("date", "store_id")
@@ -42,7 +44,8 @@ class StoreDailySales(StreamJob):
                 F.count_if(utc_day_received - F.unix_date("date") > 1).alias("late_rows"),
             )
         )
-        self.table.merge(totals.where("date IS NOT NULL"), self._added_up, change)
+        with staged(totals) as arrived:
+            self.table.merge(arrived.where("date IS NOT NULL"), self._added_up, change)
 
     def _added_up(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("date", "store_id").agg(*(F.sum(name).alias(name) for name in self._TOTALS))
@@ -64,21 +67,26 @@ class SoldOutSales(StreamJob):
     Both sides of a day meet in one ledger row, so either may come first and a recount can undo a match.
     """
 
-    _SALES = {"units_sold": "double", "unmet_units": "double"}
+    _SALES = ("units_sold", "unmet_units")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = self._stored("matches", {**SERIES_DAY_COLUMNS, **self._SALES}, BY_MONTH)
-        self._days = self._stored("days", {**SNAPSHOT_COLUMNS, **self._SALES}, BY_MONTH)
+        matches = SERIES_DAY_COLUMNS | dict.fromkeys(self._SALES, "double")
+        self.table = self._stored("matches", matches, fortnights.FORTNIGHT_OF_DATE)
+        self._ledger = self._stored("ledger", LEDGER_COLUMNS | dict.fromkeys(self._SALES, "array<double>"), "fortnight")
 
     def apply(self, batch: DataFrame, change: Change) -> None:
-        months = self._days.merge(batch, self._one_per_day, change)
-        sold_out = self._days.read(months).where("date IS NOT NULL AND on_hand_close = 0 AND units_sold IS NOT NULL")
-        self.table.replace(sold_out, months, change)
-
-    def _one_per_day(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*SERIES_DAY).agg(
-            F.max("row_no").alias("row_no"),
-            F.max_by("on_hand_close", "row_no").alias("on_hand_close"),
-            *(F.sum(name).alias(name) for name in self._SALES),
-        )
+        with staged(pack_snapshots(batch, units_sold="sum(units_sold)", unmet_units="sum(unmet_units)")) as packed:
+            arrived = packed.where("fortnight IS NOT NULL")
+            touched = self._ledger.partitions_of(arrived)
+            combine = {"snapshots": later_snapshot, **dict.fromkeys(self._SALES, _sum_of_known)}
+            merged = fortnights.merge(self._ledger.read(touched), arrived, SERIES, **combine)
+            self._ledger.replace(merged, touched, change)
+        readings = self._ledger.read(touched).withColumn("on_hand_close", F.col("snapshots.on_hand_close"))
+        with_sell_out = readings.where(F.array_contains("on_hand_close", 0.0))
+        days = fortnights.unpack(with_sell_out, SERIES, "on_hand_close", *self._SALES)
+        self.table.replace(days.where("on_hand_close = 0 AND units_sold IS NOT NULL"), touched, change)
+
+
+def _sum_of_known(first: Column, second: Column) -> Column:
+    return F.coalesce(first + second, first, second)

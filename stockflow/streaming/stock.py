@@ -1,71 +1,73 @@
 """Current stock and reorder alerts from the snapshot stream.
 
-A recount can withdraw any reading, so each day's last snapshot is kept. To spare a batch reading
-that whole history, every month of a series is condensed to one row; a batch condenses again only
-the months that it touches, and the result is condensed from those rows in the same way.
+To spare a batch reading the whole history of snapshots, every stored fortnight of a series carries
+a summary in plain columns. A batch rewrites only the fortnights that it touches, and the result
+is concluded from the summary columns alone.
 """
 
 from abc import abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stockflow.functions.arrays import once
+from stockflow.operators import fortnights
 from stockflow.operators.relational import join_summary
 from stockflow.plans.cleaning.tables import clean_inventory
-from stockflow.plans.facts.inventory import flag_stockouts, last_daily_snapshot
-from stockflow.schemas import SERIES, SERIES_DAY, SERIES_DAY_COLUMNS, SNAPSHOT_COLUMNS
-from stockflow.sources.stored_table import BY_MONTH, DEFAULT_BUCKETS, Change, by_hash
+from stockflow.plans.facts.inventory import flag_stockouts
+from stockflow.schemas import SERIES
+from stockflow.sources.scratch import staged
+from stockflow.sources.stored_table import DEFAULT_BUCKETS, Change, by_hash
 from stockflow.streaming.base import StreamJob
+from stockflow.streaming.snapshots import LEDGER_COLUMNS, later_snapshot, pack_snapshots
+
+_LATEST_READING = {"store_id": "string", "sku_id": "string", "as_of_date": "date", "on_hand_units": "double"}
 
 
 class _ReadingsJob(StreamJob):
-    """Keeps the snapshots, their condensed months and one result row per series."""
+    """Keeps the snapshots with their summaries, and one result row per series."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, buckets: int, monthly: Mapping[str, str], result: Mapping[str, str]
+        self, spark: SparkSession, folder: str, buckets: int, summary: Mapping[str, str], result: Mapping[str, str]
     ):
         super().__init__(spark, folder)
-        latest = {"store_id": "string", "sku_id": "string", "as_of_date": "date", "on_hand_units": "double"}
-        self.table = self._stored("result", {**latest, **result}, by_hash("store_id", buckets))
-        self._snapshots = self._stored("snapshots", SNAPSHOT_COLUMNS, BY_MONTH)
-        self._months = self._stored("months", {**SERIES_DAY_COLUMNS, "on_hand_units": "double", **monthly}, BY_MONTH)
+        self.table = self._stored("result", {**_LATEST_READING, **result}, by_hash("store_id", buckets))
+        self._ledger = self._stored("ledger", {**LEDGER_COLUMNS, **_LATEST_READING, **summary}, "fortnight")
 
     def apply(self, batch: DataFrame, change: Change) -> None:
-        rows = clean_inventory(batch)
-        months = self._snapshots.merge(rows, last_daily_snapshot, change)
-        self._refresh(months, self.table.partitions_of(rows), change)
-
-    def _refresh(self, months: set[int] | None, stores: set[int] | None, change: Change | None) -> None:
-        readings = (
-            self._snapshots.read(months)
-            .where("date IS NOT NULL AND on_hand_close IS NOT NULL")
-            .select(*SERIES_DAY, F.col("on_hand_close").alias("on_hand_units"), F.expr(BY_MONTH).alias("month"))
-        )
-        self._months.replace(self._condense_months(readings), months, change)
-        result = self._conclude(self.table.within(self._months.read(), stores))
-        self.table.replace(result.withColumnRenamed("date", "as_of_date"), stores, change)
+        with staged(pack_snapshots(clean_inventory(batch))) as packed:
+            arrived = packed.where("fortnight IS NOT NULL")
+            touched = self._ledger.partitions_of(arrived)
+            merged = fortnights.merge(self._ledger.read(touched), arrived, SERIES, snapshots=later_snapshot)
+            self._ledger.replace(self._summarized(merged), touched, change)
+            stores = self.table.partitions_of(arrived)
+        self.table.replace(self._concluded(self.table.within(self._ledger.read(), stores)), stores, change)
 
-    @abstractmethod
-    def _condense_months(self, readings: DataFrame) -> DataFrame:
-        """One row per series and ``month``."""
+    def _summarized(self, ledger: DataFrame) -> DataFrame:
+        """Add each fortnight's non-null ``readings``, as structs of ``date`` and ``units``, and the latest of them."""
+
+        def reading(snapshot: Column, slot: Column) -> Column:
+            units = snapshot["on_hand_close"]
+            return F.when(F.isnotnull(units), F.struct(fortnights.date_at(slot).alias("date"), units.alias("units")))
+
+        latest = F.try_element_at("readings", F.lit(-1))
+        with_readings = ledger.withColumn("readings", F.array_compact(F.transform("snapshots", reading)))
+        return with_readings.withColumns({"as_of_date": latest["date"], "on_hand_units": latest["units"]})
 
     @abstractmethod
-    def _conclude(self, months: DataFrame) -> DataFrame:
-        """The result rows, from all condensed months of their series."""
+    def _concluded(self, summaries: DataFrame) -> DataFrame:
+        """The result rows, from all summaries of their series."""
 
 
 class CurrentStock(_ReadingsJob):
     """Each series' latest non-null reading."""
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
-        super().__init__(spark, folder, buckets, monthly={}, result={"stockout_flag": "int"})
-
-    def _condense_months(self, readings: DataFrame) -> DataFrame:
-        return readings.groupBy(*SERIES, "month").agg(*_latest_reading())
+        super().__init__(spark, folder, buckets, summary={}, result={"stockout_flag": "int"})
 
-    def _conclude(self, months: DataFrame) -> DataFrame:
-        return flag_stockouts(months.groupBy(*SERIES).agg(*_latest_reading()))
+    def _concluded(self, summaries: DataFrame) -> DataFrame:
+        return flag_stockouts(summaries.where("as_of_date IS NOT NULL").groupBy(*SERIES).agg(*_latest_reading()))
 
 
 class ReorderAlerts(_ReadingsJob):
@@ -73,39 +75,39 @@ class ReorderAlerts(_ReadingsJob):
 
     def __init__(self, spark: SparkSession, folder: str, inputs: DataFrame, buckets: int = DEFAULT_BUCKETS):
         alert = {"reorder_point": "double", "below_since": "date"}
-        super().__init__(spark, folder, buckets, monthly={**alert, "last_enough": "date"}, result=alert)
+        super().__init__(spark, folder, buckets, summary={**alert, "last_enough": "date"}, result=alert)
         self._reorder_points = inputs.select(*SERIES, "reorder_point")
 
     def reassess(self) -> None:
         """Judge the stored readings anew. Call this before resuming a folder with changed reorder points."""
-        if self._snapshots.partitions:
-            self._refresh(None, None, None)
-
-    def _condense_months(self, readings: DataFrame) -> DataFrame:
-        is_below, day = F.col("on_hand_units") < F.col("reorder_point"), F.col("date")
-        judged = join_summary(readings, self._reorder_points, SERIES).withColumns(
-            {"below_since": F.when(is_below, day), "last_enough": F.when(~is_below, day)}
+        if self._ledger.partitions:
+            self._ledger.replace(self._summarized(self._ledger.read().select(*LEDGER_COLUMNS)))
+            self.table.replace(self._concluded(self._ledger.read()))
+
+    def _summarized(self, ledger: DataFrame) -> DataFrame:
+        """Also add the fortnight's last date with enough stock, and its first reading after that."""
+        enough = F.filter("readings", lambda reading: reading["units"] >= F.col("reorder_point"))
+        later = once("last_enough", lambda last: F.filter("readings.date", lambda day: _is_after(day, last)))
+        return (
+            join_summary(ledger, self._reorder_points, SERIES)
+            .transform(super()._summarized)
+            .withColumn("last_enough", F.array_max(enough["date"]))
+            .withColumn("below_since", F.array_min(later))
         )
-        return _latest_run(judged, [*SERIES, "month"])
 
-    def _conclude(self, months: DataFrame) -> DataFrame:
-        return _latest_run(months, SERIES).where("below_since IS NOT NULL")
+    def _concluded(self, summaries: DataFrame) -> DataFrame:
+        since = F.col("below_since")
+        return (
+            summaries.withColumn("last_enough", F.max("last_enough").over(Window.partitionBy(*SERIES)))
+            .groupBy(*SERIES, "reorder_point")
+            .agg(*_latest_reading(), F.min(F.when(_is_after(since, F.col("last_enough")), since)).alias("below_since"))
+            .where("on_hand_units < reorder_point")
+        )
 
 
 def _latest_reading() -> list[Column]:
-    return [F.max("date").alias("date"), F.max_by("on_hand_units", "date").alias("on_hand_units")]
-
-
-def _latest_run(spans: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Join a series' days or months into one span. It is below since the first such date after it last had enough."""
-    since, last_enough = F.col("below_since"), F.col("last_enough")
-    return (
-        spans.withColumn("last_enough", F.max(last_enough).over(Window.partitionBy(*by)))
-        .groupBy(*by)
-        .agg(
-            *_latest_reading(),
-            F.max("reorder_point").alias("reorder_point"),
-            F.max(last_enough).alias("last_enough"),
-            F.min(F.when(F.isnull(last_enough) | (since > last_enough), since)).alias("below_since"),
-        )
-    )
+    return [F.max("as_of_date").alias("as_of_date"), F.max_by("on_hand_units", "as_of_date").alias("on_hand_units")]
+
+
+def _is_after(day: Column, last_enough: Column) -> Column:
+    return F.isnull(last_enough) | (day > last_enough)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockflow.errors import ValidationError
+from stockflow.operators import fortnights
 from stockflow.operators.cleaning import coerce_dates, coerce_numbers, dedup_by_key, normalize_ids
 from stockflow.operators.distribution import Distribution
 from stockflow.operators.period import Period
@@ -62,6 +63,19 @@ def test_grid_covers_every_key_over_the_whole_period(spark):
     assert_rows(grid, [(day(n), key, known.get((key, n))) for key in ("a", "b", None) for n in (1, 2)])
 
 
+def test_fortnights_merge_day_by_day_also_before_1970(spark):
+    def packed(*rows):
+        days = frame(spark, "key string, date date, x double", [(key, day(n), x) for key, n, x in rows])
+        return fortnights.pack(days, ["key"], x="sum(x)")
+
+    left, right = packed(("a", 1, 1), ("a", 1, 2), ("a", -20_000, 4)), packed(("a", 1, 5), ("a", 2, 6), ("b", 1, 7))
+    merged = fortnights.merge(left, right, ["key"], x=lambda a, b: F.coalesce(a + b, a, b))
+    days = fortnights.unpack(merged, ["key"], "x").dropna()
+    assert tuples(days) == [(day(-20_000), "a", 4), (day(1), "a", 8), (day(1), "b", 7), (day(2), "a", 6)]
+    early = Timelines.from_rows(days, ["key"], Period(day(-20_001), 2), x="sum(x)")
+    assert tuples(early.frame) == [("a", [None, 4]), ("b", [None, None])]
+
+
 @pytest.mark.parametrize("start, days", [(1, 30), (5, 14), (-2, 6), (28, 5), (-9, 3), (40, 2), (-1, 40), (3, 0)])
 def test_timelines_can_be_cut_and_padded(spark, start, days):
     moved = timelines_of(spark, [float(n) for n in range(1, 31)]).over(Period(day(start), days))

@@ -16,7 +16,7 @@ from tests.support import assert_matches_sql, crash_at_commit, day, frame, raw_f
 
 FILES = 3
 
-# For each result: how to make its job, the feeds that it reads, and the commit of a batch at which it dies.
+# For each result: how to make its job, the feeds that it reads, and the commit at which it dies.
 JOBS = {
     "stream_daily_sales": (lambda *at, data: StoreDailySales(*at, data.catalog), ["sales_daily"], 1),
     "stream_purchase_orders": (lambda *at, data: PurchaseOrders(*at), ["purchase_orders"], 1),
