@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.plans.dashboard import kpis, tabs
+from stockflow.plans.dashboard import kpis, tabs, turnover
 from stockflow.plans.forecast.backtest import forecast_backtest
 from stockflow.plans.replenishment.inputs import cycle_order_qty, demand_stats
 from stockflow.plans.replenishment.policy import order_plan, priced_plan
@@ -50,3 +50,9 @@ def dashboard_tab_measures(spark: SparkSession, data_dir: str) -> DataFrame:
         inventory_risk(data.stock_today, data.replenishment_inputs),
         priced_plan(order_plan(data.replenishment_inputs, data.stock_today), data.fact_sales),
     )
+
+
+def inventory_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly stock turns and margin return on stock of each product category."""
+    data = Warehouse.open(spark, data_dir).prepare("sales", "stock", "catalog")
+    return turnover.inventory_turnover(data.sales, data.stock, data.catalog)

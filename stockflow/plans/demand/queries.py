@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.operators.relational import union_all
-from stockflow.plans.demand import profile
+from stockflow.plans.demand import classes, profile
 from stockflow.plans.facts.sales import enrich_calendar
 from stockflow.plans.warehouse import Warehouse
 
@@ -41,3 +41,9 @@ def sku_promo_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_selling_assortment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of how many distinct SKUs and series sold in each week and overall."""
     return profile.approx_selling_assortment(Warehouse.open(spark, data_dir).sales_rows)
+
+
+def abc_xyz_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each SKU classed by its share of revenue and by how steady its weekly demand is."""
+    data = Warehouse.open(spark, data_dir)
+    return classes.abc_xyz_classes(data.fact_sales, data.sales.period)

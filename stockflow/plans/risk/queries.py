@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.plans.risk import segments, stockouts, transfers
+from stockflow.plans.risk import overstock, segments, stockouts, transfers
 from stockflow.plans.warehouse import Warehouse
 from stockflow.sources.files import write_table
 from stockflow.sources.scratch import checkpoint, new_folder
@@ -78,3 +78,15 @@ def stock_transfer_plan(spark: SparkSession, data_dir: str, transfers_path: str
     allocation = checkpoint(transfers.allocate_transfers(risk_today))
     write_table(transfers.store_to_store_transfers(allocation), transfers_path or new_folder(spark, "transfers"))
     return allocation.drop("queue_no", "queue_start")
+
+
+def dead_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock that has not sold for eight weeks, and the money that it ties up."""
+    data = Warehouse.open(spark, data_dir).prepare("stock_today", "sales_rows", "catalog")
+    return overstock.dead_stock(data.stock_today, data.sales_rows, data.catalog)
+
+
+def expiry_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock that cannot sell within its shelf life, and what writing it off would cost."""
+    data = Warehouse.open(spark, data_dir).prepare("stock_today", "planning_demand", "catalog")
+    return overstock.expiry_risk(data.stock_today, data.planning_demand, data.catalog)

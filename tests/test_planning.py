@@ -9,13 +9,13 @@ import pytest
 
 from stockflow.operators.period import Period
 from stockflow.plans.cleaning.tables import clean_purchase_orders
-from stockflow.plans.dashboard.queries import dashboard_tab_measures
+from stockflow.plans.dashboard.queries import dashboard_tab_measures, inventory_turnover
 from stockflow.plans.demand import profile
-from stockflow.plans.demand.queries import approx_selling_assortment
+from stockflow.plans.demand.queries import abc_xyz_classes, approx_selling_assortment
 from stockflow.plans.facts.sales import sales_timelines
 from stockflow.plans.replenishment import impact, inputs, policy
 from stockflow.plans.risk import segments, transfers
-from stockflow.plans.risk.queries import approx_cover_quantiles, stockout_investigation
+from stockflow.plans.risk.queries import approx_cover_quantiles, dead_stock, expiry_risk, stockout_investigation
 from stockflow.plans.risk.stockouts import PLAYBOOK
 from stockflow.plans.warehouse import Warehouse
 from stockflow.settings import DEFAULTS
@@ -88,6 +88,30 @@ def test_policy_and_its_impact(spark, cost_basis, value_change):
     assert_rows(impact.impact_summary(plan), zip(impact.SUMMARY_METRICS, totals))
 
 
+def test_stock_that_stopped_selling_or_will_spoil(spark, tmp_path):
+    sales = [(day(4), "S", "OLD", 9, 9), (day(60), "S", "OLD", -1, 0), (day(5), "S", "SLOW", 112, 112)]
+    stock = [(day(60), "S", sku, 30) for sku in ("OLD", "SLOW", "NEW")]
+    products = [("OLD", "a", 5, 2, 10, 1), ("SLOW", "a", 5, 3, 10, 1)]
+    feeds = write_feeds(tmp_path, sales_daily=sales, inventory_daily=stock, products=products)
+    assert tuples(dead_stock(spark, feeds)) == [("S", "NEW", 30, None, None, None), ("S", "OLD", 30, day(4), 56, 60)]
+    spoiling = tuples(expiry_risk(spark, feeds), "sku_id", "expiring_units", "expiring_value")
+    assert spoiling == [("OLD", 30, 60), ("SLOW", 10, 30)]
+
+
+def test_classes_and_turnover(spark, tmp_path):
+    weekly_units = {"TOP": (40, 40), "MID": (10, 5), "LOW": (5, 0)}
+    sales = [(day(n), "S", sku, units, None) for sku, weeks in weekly_units.items() for n, units in zip((1, 14), weeks)]
+    products = [(sku, "Dairy", 3, 2, 9, 1) for sku in weekly_units]
+    stock = [(day(1), "S", "TOP", 100), (day(2), "S", "TOP", -7)]
+    feeds = write_feeds(tmp_path, sales_daily=sales, inventory_daily=stock, products=products)
+    assert tuples(abc_xyz_classes(spark, feeds)) == [
+        ("LOW", 15, 3, 1, "C", 1, "Z"),
+        ("MID", 45, 2, 0.95, "B", 0.333, "Y"),
+        ("TOP", 240, 1, 0.8, "A", 0, "X"),
+    ]
+    assert_rows(inventory_turnover(spark, feeds), [("dairy", 3, 200, 100, 100, 2 * 365 / 14, 365 / 14)])
+
+
 def test_investigation(spark, awkward_dir):
     table = stockout_investigation(spark, awkward_dir)
     assert_matches_sql(table.drop(*PLAYBOOK), "category_stockout_metrics", awkward_dir)
