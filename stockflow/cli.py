@@ -1,19 +1,20 @@
 """Demand analytics and replenishment planning for store and SKU series."""
 
 import argparse
+import inspect
 import logging
 import sys
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.catalog import queries
-from stockflow.errors import StockflowError
+from stockflow.errors import ConfigurationError, StockflowError
 from stockflow.jobs.analysis import run_analysis
 from stockflow.jobs.etl import run_etl
+from stockflow.jobs.incremental import apply_delivery
 from stockflow.session import get_session
-from stockflow.settings import DEFAULTS
+from stockflow.settings import DEFAULTS, Settings
 from stockflow.sources.files import write_table
 
 FORMATS = ("csv", "parquet")
@@ -37,21 +38,31 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    settings = replace(DEFAULTS, count_repeats_once=options.count_repeats_once, gaps_as_zero=options.gaps_as_zero)
-    return run_etl(spark, options.raw_folder, options.curated_folder, settings, options.format)
+    return run_etl(spark, options.raw_folder, options.curated_folder, _settings(options), options.format)
 
 
 def _analyze(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    settings = replace(DEFAULTS, cost_basis=options.cost_basis)
     formats = {"curated_format": options.curated_format, "report_format": options.format}
-    return run_analysis(spark, options.curated_folder, options.report_folder, settings, **formats)
+    return run_analysis(spark, options.curated_folder, options.report_folder, _settings(options), **formats)
+
+
+def _deliver(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return apply_delivery(spark, options.id, options.delivery_folder, options.master_folder, options.table_folder)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    result = queries()[options.name](spark, options.raw_folder)
+    query = queries()[options.name]
+    arguments = [spark, options.raw_folder, *([options.keep] if options.keep else [])]
+    if len(arguments) > len(inspect.signature(query).parameters):
+        raise ConfigurationError(f"{options.name} stores nothing that --keep could hold")
+    result = query(*arguments)
     return write_table(result, options.output, options.format) if options.output else result
 
 
+def _settings(options: argparse.Namespace) -> Settings:
+    return Settings.from_file(options.settings) if options.settings else DEFAULTS
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stockflow", description=__doc__)
     parser.add_argument("--show", type=int, default=30, metavar="ROWS", help="rows of the result to print")
@@ -61,8 +72,6 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("raw_folder")
     load.add_argument("curated_folder")
     load.add_argument("--format", choices=FORMATS, default="csv", help="of the curated tables")
-    load.add_argument("--count-repeats-once", action="store_true", help="drop sales rows that were sent twice")
-    load.add_argument("--gaps-as-zero", action="store_true", help="take a day without sales rows as zero sales")
     load.set_defaults(run=_load)
 
     analyze = commands.add_parser("analyze", help="write every report from the curated tables")
@@ -70,14 +79,24 @@ def _parser() -> argparse.ArgumentParser:
     analyze.add_argument("report_folder")
     analyze.add_argument("--curated-format", choices=FORMATS, default="csv")
     analyze.add_argument("--format", choices=FORMATS, default="parquet", help="of the reports")
-    analyze.add_argument("--cost-basis", choices=("mean_margin", "margin_rate"), default=DEFAULTS.cost_basis)
     analyze.set_defaults(run=_analyze)
 
+    for command in (load, analyze):
+        command.add_argument("--settings", metavar="FILE", help="a TOML file with the business parameters to change")
+
+    deliver = commands.add_parser("deliver", help="merge one delivery of sales and snapshots into the stored facts")
+    deliver.add_argument("id", help="names the delivery; one that was applied before is ignored")
+    deliver.add_argument("delivery_folder")
+    deliver.add_argument("master_folder", help="holds the calendar and the products")
+    deliver.add_argument("table_folder")
+    deliver.set_defaults(run=_deliver)
+
     query = commands.add_parser("query", help="run one query on the raw feeds")
     query.add_argument("name", choices=sorted(queries()), metavar="name")
     query.add_argument("raw_folder")
     query.add_argument("--output", help="a folder to write the result to, replacing what it holds")
     query.add_argument("--format", choices=FORMATS, default="parquet", help="of the output")
+    query.add_argument("--keep", metavar="FOLDER", help="for what the query stores: stream state, a model, rejects")
     query.set_defaults(run=_query)
 
     commands.add_parser("list", help="name and describe the queries")

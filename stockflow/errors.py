@@ -14,4 +14,4 @@ class ValidationError(StockflowError):
 
 
 class ConfigurationError(StockflowError):
-    """The session or a stored table is not set up for what was asked of it."""
+    """The settings, the session or a stored table are not set up for what was asked of them."""

@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockflow.errors import InputError
 from stockflow.functions.columns import date_literal
 from stockflow.functions.numeric import total
 from stockflow.operators.cleaning import with_optional_columns
@@ -17,7 +18,9 @@ from stockflow.operators.period import NO_DAYS, Period
 from stockflow.operators.relational import union_all
 from stockflow.plans.cleaning.tables import clean_inventory, clean_sales
 from stockflow.plans.facts.inventory import days_of_cover, flag_stockouts, stock_timelines
+from stockflow.plans.facts.quality import quality_summary
 from stockflow.plans.facts.sales import fact_sales, sales_timelines
+from stockflow.plans.warehouse import Warehouse
 from stockflow.schemas import (
     CURATED_COLUMNS,
     FACT_INVENTORY,
@@ -29,9 +32,28 @@ from stockflow.schemas import (
 )
 from stockflow.settings import DEFAULTS
 from stockflow.sources.filesystem import child
+from stockflow.sources.raw import RawFolder
 from stockflow.sources.stored_table import DEFAULT_BUCKETS, Change, StoredTable, by_hash
 
 
+def apply_delivery(
+    spark: SparkSession, delivery_id: str, delivery_folder: str, master_folder: str, table_folder: str
+) -> DataFrame:
+    """Merge a folder's sales and snapshots into both stored facts, and return their row and outlier counts.
+
+    ``master_folder`` holds the raw calendar and products.
+    """
+    delivery, master = RawFolder(spark, delivery_folder), Warehouse.open(spark, master_folder)
+    raw_sales, raw_inventory = delivery["sales_daily"], delivery["inventory_daily"]
+    if dict(raw_inventory.dtypes).get("row_no") != "bigint":
+        raise InputError(f"inventory_daily in {delivery_folder} needs a row_no that counts on between deliveries")
+    sales = IncrementalSalesFact(spark, child(table_folder, FACT_SALES), master.calendar, master.catalog)
+    stock = IncrementalInventoryFact(spark, child(table_folder, FACT_INVENTORY))
+    sales.apply(delivery_id, raw_sales)
+    stock.apply(delivery_id, raw_inventory, raw_sales)
+    return quality_summary({FACT_SALES: sales.read(), FACT_INVENTORY: stock.read()})
+
+
 class IncrementalSalesFact:
     """The sales fact in ``folder``, for a fixed clean calendar and catalog.
 

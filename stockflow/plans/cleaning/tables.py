@@ -1,8 +1,12 @@
 """The raw feeds as typed tables. Where a key repeats, ``row_no`` decides which row counts."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.functions.columns import date_literal
+from stockflow.functions.parsing import as_date
 from stockflow.operators.cleaning import (
     coerce_dates,
     coerce_numbers,
@@ -32,6 +36,13 @@ def typed(raw: DataFrame, table: str) -> DataFrame:
     )
 
 
+def within_dates(raw: DataFrame, earliest: date, latest: date) -> DataFrame:
+    """A daily feed without the rows dated outside the given days. Rows without a valid date stay."""
+    if (earliest, latest) == (date.min, date.max):
+        return raw
+    return raw.where(F.ifnull(as_date("date").between(date_literal(earliest), date_literal(latest)), F.lit(True)))
+
+
 def _declared(raw: DataFrame, table: str, *also: str) -> DataFrame:
     return typed(raw.select(*also, *(name for name in RAW_COLUMNS[table] if name in raw.columns)), table)
 

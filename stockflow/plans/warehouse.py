@@ -90,22 +90,22 @@ class Warehouse:
     @_planned_once
     def sales_rows(self) -> DataFrame:
         """Every sales row, typed."""
-        return tables.clean_sales(self.raw["sales_daily"])
+        return tables.clean_sales(self._sales_feed)
 
     @_planned_once
     def stock_rows(self) -> DataFrame:
         """Every stock snapshot, typed."""
-        return tables.clean_inventory(self.raw["inventory_daily"])
+        return tables.clean_inventory(self._stock_feed)
 
     @_planned_once
     def sales_period(self) -> Period | None:
         """The first to the last valid sales date."""
-        return Period.observed(self.raw["sales_daily"])
+        return Period.observed(self._sales_feed)
 
     @_planned_once
     def stock_period(self) -> Period | None:
         """The first to the last valid snapshot date."""
-        return Period.observed(self.raw["inventory_daily"])
+        return Period.observed(self._stock_feed)
 
     def require_sales_period(self) -> Period:
         """The sales period, for results that mean nothing without one."""
@@ -172,6 +172,14 @@ class Warehouse:
         self.prepare("sales", "orders", "catalog")
         return inputs.replenishment_inputs(self.sales, self.orders, self.catalog, self.settings)
 
+    @_planned_once
+    def _sales_feed(self) -> DataFrame:
+        return tables.within_dates(self.raw["sales_daily"], self.settings.earliest_date, self.settings.latest_date)
+
+    @_planned_once
+    def _stock_feed(self) -> DataFrame:
+        return tables.within_dates(self.raw["inventory_daily"], self.settings.earliest_date, self.settings.latest_date)
+
 
 def _required(period: Period | None, table: str) -> Period:
     if period is None:

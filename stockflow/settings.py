@@ -1,8 +1,16 @@
 """The business parameters of loading, forecasting and planning."""
 
+from __future__ import annotations
+
+import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Literal
+from datetime import date
+from pathlib import Path
+
+from stockflow.errors import ConfigurationError
+
+COST_BASES = ("mean_margin", "margin_rate")
 
 # Target service level of each product category, by normalised label.
 CATEGORY_SERVICE_LEVELS = {
@@ -19,6 +27,10 @@ CATEGORY_SERVICE_LEVELS = {
 class Settings:
     """Every number and switch that shapes a result. Vary it with ``dataclasses.replace``."""
 
+    # Sales and snapshots dated outside these days are left out.
+    earliest_date: date = date.min
+    latest_date: date = date.max
+
     # Daily facts
     cover_days: int = 28
     outlier_iqr_factor: float = 1.5
@@ -40,10 +52,31 @@ class Settings:
     overstock_days: float = 45.0
     service_level_range: tuple[float, float] = (0.5, 0.999)
     target_cover_days: float = 30.0
-    cost_basis: Literal["mean_margin", "margin_rate"] = "mean_margin"
+    cost_basis: str = "mean_margin"
     impact_days: int = 30
     best_case_factor: float = 1.2
     worst_case_factor: float = 0.8
 
+    def __post_init__(self):
+        for name in ("cover_days", "demand_days", "cycle_days", "horizon_days", "season_days", "impact_days"):
+            days = getattr(self, name)
+            if not isinstance(days, int) or days < 1:
+                raise ConfigurationError(f"{name} must be a whole number of at least 1, not {days!r}")
+        levels = (self.default_service_level, *self.service_levels.values(), *self.service_level_range)
+        if not all(0 < level < 1 for level in levels):
+            raise ConfigurationError("service levels must be fractions between 0 and 1")
+        if self.cost_basis not in COST_BASES:
+            raise ConfigurationError(f"cost_basis must be one of {', '.join(COST_BASES)}")
+        if self.earliest_date > self.latest_date:
+            raise ConfigurationError("earliest_date lies after latest_date")
+
+    @classmethod
+    def from_file(cls, path: str) -> Settings:
+        """The defaults, changed by the keys of a local TOML file."""
+        try:
+            return cls(**tomllib.loads(Path(path).read_text(encoding="utf-8")))
+        except (OSError, TypeError, tomllib.TOMLDecodeError) as error:
+            raise ConfigurationError(f"cannot use the settings in {path}: {error}") from error
+
 
 DEFAULTS = Settings()
