@@ -43,21 +43,27 @@ def stockout_probabilities(stock: Timelines, sales_rows: DataFrame, raw_orders:
 def weekly_examples(stock: Timelines, sales_rows: DataFrame, orders: DataFrame, last_day: date) -> DataFrame:
     """The situation and outcome of every series in stock on ``last_day``, and on each day whole weeks before."""
     period, today = stock.period, F.col("today")
-    placed = orders.where("order_qty > 0 AND order_date IS NOT NULL").select(
+    placed = orders.where((F.col("order_qty") > 0) & (F.col("order_date") <= date_literal(last_day))).select(
         *SERIES,
-        F.greatest("order_date", date_literal(period.start)).alias("date"),
+        F.greatest(period.position_of("order_date"), F.lit(0)).alias("placed"),
         period.position_of("expected_receipt_date").alias("due"),
     )
-    due_by_order_day = Timelines.from_rows(placed, SERIES, period, due="max(due)")
-    series = stock.join(sales_timelines(sales_rows, period)).join(due_by_order_day)
+    # One order per day is kept, so a series' list is no longer than the period.
+    order_lists = (
+        placed.groupBy(*SERIES, "placed")
+        .agg(F.max("due").alias("due"))
+        .groupBy(*SERIES)
+        .agg(F.collect_list(F.struct("placed", "due")).alias("orders"))
+    )
+    series = stock.join(sales_timelines(sales_rows, period)).look_up(order_lists)
 
     def trailing(measure: str, days: int) -> Column:
         return F.slice(measure, F.greatest(today + 2 - days, F.lit(1)), F.least(today + 1, F.lit(days)))
 
     last = (last_day - period.start).days
     example_days = F.sequence(F.lit(last), F.lit(min(last, 0)), F.lit(-HORIZON_DAYS))
-    next_due = F.array_min(F.filter(trailing("due", period.days), lambda due: due > today))
-    was_out = F.transform(trailing("on_hand_units", TRACK_RECORD_DAYS), lambda units: (units == 0).cast("double"))
+    open_orders = F.filter("orders", lambda order: (order["placed"] <= today) & (order["due"] > today))
+    track_record = trailing("on_hand_units", TRACK_RECORD_DAYS)
     return (
         series.frame.withColumn("today", F.explode(example_days))
         .where(F.get("on_hand_units", today) > 0)
@@ -66,8 +72,8 @@ def weekly_examples(stock: Timelines, sales_rows: DataFrame, orders: DataFrame,
             period.date_at(today).alias("date"),
             F.get("on_hand_units", today).alias("on_hand_units"),
             F.greatest(array_mean(F.array_compact(trailing("units_sold", DEMAND_DAYS))), F.lit(0.0)).alias("demand"),
-            (next_due - today).alias("days_to_delivery"),
-            array_mean(was_out).alias("stockout_rate"),
+            (F.array_min(open_orders["due"]) - today).alias("days_to_delivery"),
+            (1 - F.size(F.array_remove(track_record, 0.0)) / F.size(track_record)).alias("stockout_rate"),
             F.array_contains(F.slice("on_hand_units", today + 2, HORIZON_DAYS), 0.0).cast("int").alias("ran_out"),
         )
     )

@@ -26,12 +26,17 @@ def date_at(slot: Column) -> Column:
     return F.date_from_unix_date(F.col("fortnight") * DAYS + slot)
 
 
+def numbered(rows: DataFrame) -> DataFrame:
+    """Add the ``fortnight`` of each row's ``date``."""
+    return rows.withColumn("fortnight", F.expr(FORTNIGHT_OF_DATE))
+
+
 def pack(rows: DataFrame, keys: Sequence[str], **measures: str) -> DataFrame:
     """Aggregate rows by ``date`` into ``fortnight`` rows; that is null for rows without a date.
 
     Each measure is one call of a SQL aggregate function, such as ``sum(units)``.
     """
-    placed = rows.withColumns({"fortnight": F.expr(FORTNIGHT_OF_DATE), "_slot": F.pmod(F.unix_date("date"), DAYS)})
+    placed = numbered(rows).withColumn("_slot", F.pmod(F.unix_date("date"), DAYS))
     return placed.groupBy(*keys, "fortnight").agg(*(_per_slot(sql).alias(name) for name, sql in measures.items()))
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.functions.columns import date_literal
 from stockflow.functions.numeric import rounded
 from stockflow.operators.cleaning import dedup_by_key
 from stockflow.operators.period import Period
@@ -41,6 +42,13 @@ def daily_stock(stock: Timelines) -> DataFrame:
     return flag_stockouts(stock.daily_rows("on_hand_units"))
 
 
+def closing_stock(stock: Timelines) -> DataFrame:
+    """The last day of ``daily_stock``. It needs only each series' last reading, so nothing is carried forward."""
+    last_reading = F.try_element_at(F.array_compact("on_hand_close"), F.lit(-1))
+    today = date_literal(stock.period.end).alias("date")
+    return flag_stockouts(stock.frame.select(today, *SERIES, F.zeroifnull(last_reading).alias("on_hand_units")))
+
+
 def trailing_avg_demand(sales_rows: DataFrame, window: Period) -> DataFrame:
     """``avg_daily_demand_4w``: each series' mean units over its individual rows in the window."""
     require_columns(sales_rows, ["units_sold"], "sales_daily")

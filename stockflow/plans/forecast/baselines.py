@@ -1,12 +1,14 @@
 """Forecasts from a series' own history: last week, the recent mean, and exponential smoothing."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.functions.arrays import array_mean, once, zero_filled
+from stockflow.functions.arrays import array_mean, zero_filled
 from stockflow.functions.numeric import zero_below
 from stockflow.operators.timelines import Timelines
 from stockflow.plans.facts.sales import enrich_calendar
@@ -51,31 +53,29 @@ def forecast_ahead(sales: Timelines, calendar: DataFrame, settings: Settings = D
 
 
 def smoothed_demand_level(sales: Timelines, weights: Sequence[float] = SMOOTHING_WEIGHTS) -> DataFrame:
-    """Each series' exponentially smoothed level, at the smallest weight with the least one-day-ahead error."""
-
-    def first_best(trials: Column) -> Column:
-        tied = F.array_min(trials["squared_error"]) * (1 + NEGLIGIBLE)
-        return F.get(F.filter(trials, lambda trial: trial["squared_error"] <= tied), 0)
-
-    def best_trial(days: Column) -> Column:
-        return once(F.transform(F.lit(sorted(weights)), lambda alpha: _smoothed(days, alpha)), first_best)
-
-    best = sales.frame.withColumn("best", once(zero_filled("units_sold"), best_trial))
-    level = zero_below("best.level", NEGLIGIBLE)
-    return best.select(*SERIES, "best.alpha", "best.squared_error", level.alias("demand_level"))
-
-
-def _smoothed(days: Column, alpha: Column) -> Column:
-    """A struct of ``alpha``, the ``level`` after the last day and the ``squared_error`` on the way there."""
-
-    def state(level: Column, squared_error: Column) -> Column:
-        return F.struct(level.alias("level"), squared_error.alias("squared_error"))
-
-    def step(before: Column, units: Column) -> Column:
-        error = units - before["level"]
-        return state(before["level"] + alpha * error, before["squared_error"] + F.pow(error, 2))
-
-    return F.aggregate(days, state(F.get(days, 0), F.lit(0.0)), step, lambda last: last.withField("alpha", alpha))
+    """Each series' exponentially smoothed level, at the smallest weight with the least one-day-ahead error.
+
+    Spark would interpret this recurrence element by element, so NumPy steps a whole batch of
+    series and all weights through the days at once.
+    """
+    alphas = np.sort(weights)
+
+    def smooth(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for series in batches:
+            first_day, *later_days = np.nan_to_num(np.stack(series.pop("units_sold").to_list(), axis=1))
+            levels = np.tile(first_day, (len(alphas), 1))
+            squares = np.zeros_like(levels)
+            for units in later_days:
+                errors = units - levels
+                squares += errors**2
+                levels += alphas[:, None] * errors
+            best = (squares <= squares.min(axis=0) * (1 + NEGLIGIBLE)).argmax(axis=0)
+            chosen = best, np.arange(len(best))
+            yield series.assign(alpha=alphas[best], squared_error=squares[chosen], demand_level=levels[chosen])
+
+    columns = "store_id string, sku_id string, alpha double, squared_error double, demand_level double"
+    smoothed = sales.frame.select(*SERIES, "units_sold").mapInPandas(smooth, columns)
+    return smoothed.withColumn("demand_level", zero_below("demand_level", NEGLIGIBLE))
 
 
 def _with_regression(wanted: Timelines, history: Timelines, calendar: DataFrame) -> DataFrame:

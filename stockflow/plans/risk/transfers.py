@@ -14,6 +14,7 @@ from stockflow.operators.ranking import running_totals
 from stockflow.plans.risk.segments import HEALTHY, OVERSTOCK_RISK
 from stockflow.schemas import SERIES
 from stockflow.settings import DEFAULTS
+from stockflow.sources.scratch import checkpoint
 
 GIVE = "give"
 RECEIVE = "receive"
@@ -27,7 +28,8 @@ def allocate_transfers(risk_today: DataFrame, overstock_days: float = DEFAULTS.o
     """
     limit = F.col("limit_units")
     queued = running_totals(
-        _candidates(risk_today, overstock_days),
+        # Sorting reads its input twice, the first time to sample it.
+        checkpoint(_candidates(risk_today, overstock_days)),
         order=[limit.desc(), "store_id"],
         by=["sku_id", "role"],
         queue_no=F.lit(1),

@@ -141,7 +141,7 @@ class Warehouse:
     @_planned_once
     def stock_today(self) -> DataFrame:
         """The last day of ``daily_stock``."""
-        return inventory.daily_stock(self.stock.over(self.stock.period.last(1)))
+        return inventory.closing_stock(self.stock)
 
     @_planned_once
     def trailing_demand(self) -> DataFrame:

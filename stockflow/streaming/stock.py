@@ -17,7 +17,6 @@ from stockflow.operators.relational import join_summary
 from stockflow.plans.cleaning.tables import clean_inventory
 from stockflow.plans.facts.inventory import flag_stockouts
 from stockflow.schemas import SERIES
-from stockflow.sources.scratch import staged
 from stockflow.sources.stored_table import DEFAULT_BUCKETS, Change, by_hash
 from stockflow.streaming.base import StreamJob
 from stockflow.streaming.snapshots import LEDGER_COLUMNS, later_snapshot, pack_snapshots
@@ -36,12 +35,11 @@ class _ReadingsJob(StreamJob):
         self._ledger = self._stored("ledger", {**LEDGER_COLUMNS, **_LATEST_READING, **summary}, "fortnight")
 
     def apply(self, batch: DataFrame, change: Change) -> None:
-        with staged(pack_snapshots(clean_inventory(batch))) as packed:
-            arrived = packed.where("fortnight IS NOT NULL")
-            touched = self._ledger.partitions_of(arrived)
-            merged = fortnights.merge(self._ledger.read(touched), arrived, SERIES, snapshots=later_snapshot)
-            self._ledger.replace(self._summarized(merged), touched, change)
-            stores = self.table.partitions_of(arrived)
+        rows = clean_inventory(batch).where("date IS NOT NULL")
+        touched = self._ledger.partitions_of(fortnights.numbered(rows))
+        merged = fortnights.merge(self._ledger.read(touched), pack_snapshots(rows), SERIES, snapshots=later_snapshot)
+        self._ledger.replace(self._summarized(merged), touched, change)
+        stores = self.table.partitions_of(rows)
         self.table.replace(self._concluded(self.table.within(self._ledger.read(), stores)), stores, change)
 
     def _summarized(self, ledger: DataFrame) -> DataFrame:
