@@ -1,4 +1,4 @@
-"""Rounding and bounds in doubles, where the nearest built-in would change the result."""
+"""Rounding, bounds and sums in doubles, where the nearest built-in would change the result."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,3 +33,12 @@ def zero_below(value: ColumnOrName, limit: float = 0.0) -> Column:
 def total(value: ColumnOrName) -> Column:
     """An aggregate sum that is 0 when there is nothing to add."""
     return F.zeroifnull(F.sum(value))
+
+
+def weighted_std_dev(value: Column, copies: Column) -> Column:
+    """The aggregate sample standard deviation of a value that counts ``copies`` times; null for fewer than two."""
+    size = F.sum(F.when(F.isnotnull(value), copies))
+    squares = F.sum(copies * value * value) - F.pow(F.sum(copies * value), 2) / size
+    # For equal values that difference would be rounding noise, which the root magnifies.
+    denoised = F.when(F.min(value) == F.max(value), 0.0).otherwise(zero_below(squares))
+    return F.sqrt(F.try_divide(denoised, size - 1))

@@ -6,7 +6,7 @@ from stockflow.jobs.analysis import run_analysis
 from stockflow.jobs.etl import curated_tables
 from stockflow.jobs.upserts import DailySalesTotals, ProductList
 from stockflow.plans.facts.quality import profile_tables
-from stockflow.plans.warehouse import Warehouse
+from stockflow.plans.warehouse import StoredWarehouse, Warehouse
 from stockflow.sources.curated import read_curated, write_curated
 from stockflow.sources.scratch import new_folder
 from stockflow.sources.uploads import parse_product_files, parse_sales_files
@@ -14,7 +14,7 @@ from stockflow.sources.uploads import parse_product_files, parse_sales_files
 
 def _curate(spark: SparkSession, data_dir: str) -> str:
     folder = new_folder(spark, "curated")
-    write_curated(spark, curated_tables(Warehouse.open(spark, data_dir)), folder)
+    write_curated(spark, curated_tables(StoredWarehouse.open(spark, data_dir)), folder)
     return folder
 
 

@@ -34,10 +34,15 @@ def numbered(rows: DataFrame) -> DataFrame:
 def pack(rows: DataFrame, keys: Sequence[str], **measures: str) -> DataFrame:
     """Aggregate rows by ``date`` into ``fortnight`` rows; that is null for rows without a date.
 
-    Each measure is one call of a SQL aggregate function, such as ``sum(units)``.
+    Each measure is one call of a SQL aggregate function, such as ``sum(units)``. ``first_date`` and
+    ``last_date`` are the outermost days that have rows.
     """
     placed = numbered(rows).withColumn("_slot", F.pmod(F.unix_date("date"), DAYS))
-    return placed.groupBy(*keys, "fortnight").agg(*(_per_slot(sql).alias(name) for name, sql in measures.items()))
+    return placed.groupBy(*keys, "fortnight").agg(
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        *(_per_slot(aggregate).alias(name) for name, aggregate in measures.items()),
+    )
 
 
 def unpack(packed: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:

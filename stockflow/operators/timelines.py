@@ -16,9 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions import arrays
-from stockflow.functions.columns import named
 from stockflow.operators import fortnights
-from stockflow.operators.period import Period
+from stockflow.operators.period import NO_DAYS, Period
 from stockflow.operators.relational import join_summary
 from stockflow.sources.scratch import checkpoint
 
@@ -38,20 +37,33 @@ class Timelines:
 
     @classmethod
     def from_rows(
-        cls, rows: DataFrame, keys: Sequence[str], period: Period, keep_undated: bool = False, **measures: str
+        cls, rows: DataFrame, keys: Sequence[str], period: Period | None, keep_undated: bool = False, **measures: str
     ) -> Timelines:
         """Aggregate rows with a ``date`` per series and day; a day without rows is null.
 
         Each measure is one call of a SQL aggregate function, such as ``sum(units)``. Rows outside the
         period only make their series exist, and so do rows without a date if ``keep_undated``.
+
+        If ``period`` is None it runs from the rows' first date to their last. The series are then
+        computed and stored at once, so that finding those dates costs no second scan.
         """
-        first, last = (fortnights.locate(day)[0] for day in (period.start, period.end))
-        in_period = F.col("fortnight").between(first, last)
-        gathered = {name: F.collect_list(F.when(in_period, F.struct("fortnight", name))) for name in measures}
-        packed = fortnights.pack(rows, keys, **measures)
-        series = packed.groupBy(*keys).agg(F.count("fortnight").alias("_dated"), *named(gathered))
+        wanted = F.isnotnull("fortnight") if period is None else F.col("fortnight").between(*_fortnights_of(period))
+        series = (
+            fortnights.pack(rows, keys, **measures)
+            .groupBy(*keys)
+            .agg(
+                F.min("first_date").alias("first_date"),
+                F.max("last_date").alias("last_date"),
+                F.count("fortnight").alias("fortnights"),
+                *(F.collect_list(F.when(wanted, F.struct("fortnight", name))).alias(name) for name in measures),
+            )
+        )
         if not keep_undated:
-            series = series.where("_dated > 0")
+            series = series.where("fortnights > 0")
+        if period is None:
+            series = checkpoint(series)
+            start, end = series.agg(F.min("first_date"), F.max("last_date")).first()
+            period = Period.between(start, end) if start else NO_DAYS
         frame = series.select(*keys, *(_lined_up(name, period).alias(name) for name in measures))
         return cls(frame, tuple(keys), period, tuple(measures))
 
@@ -178,10 +190,15 @@ def flag_outliers_iqr(timelines: Timelines, measure: str, factor: float = 1.5) -
     return days.drop("_quartiles").withColumn("outlier_flag", F.ifnull(outside, F.lit(False)))
 
 
+def _fortnights_of(period: Period) -> list[Column]:
+    """The numbers of a period's first and last fortnight."""
+    return [F.lit(fortnights.locate(day)[0]) for day in (period.start, period.end)]
+
+
 def _lined_up(gathered: str, period: Period) -> Column:
     """The slots of a period from a list of numbered fortnights, of which any may be absent."""
-    (first, lead_in), (last, _) = fortnights.locate(period.start), fortnights.locate(period.end)
-    numbers, absent = F.sequence(F.lit(first), F.lit(last)), arrays.nulls(fortnights.DAYS)
+    numbers, absent = F.sequence(*_fortnights_of(period)), arrays.nulls(fortnights.DAYS)
+    _, lead_in = fortnights.locate(period.start)
 
     def in_order(by_number: Column) -> Column:
         return F.transform(numbers, lambda number: F.ifnull(F.try_element_at(by_number, number), absent))

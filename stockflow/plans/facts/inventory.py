@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.functions.arrays import array_sum
 from stockflow.functions.columns import date_literal
 from stockflow.functions.numeric import rounded
 from stockflow.operators.cleaning import dedup_by_key
@@ -22,7 +23,7 @@ def last_daily_snapshot(stock_rows: DataFrame, **measures: Column) -> DataFrame:
     return dedup_by_key(stock_rows, SERIES_DAY, "row_no", keep="last", **measures)
 
 
-def stock_timelines(stock_rows: DataFrame, period: Period, **measures: str) -> Timelines:
+def stock_timelines(stock_rows: DataFrame, period: Period | None, **measures: str) -> Timelines:
     """Each day's reading, ``on_hand_close``, the stock carried forward from it, ``on_hand_units``, and any measures.
 
     Stock is 0 before the first reading, so on all days for a series whose dates are all unreadable.
@@ -56,6 +57,12 @@ def trailing_avg_demand(sales_rows: DataFrame, window: Period) -> DataFrame:
     return sales_rows.where(window.holds()).groupBy(*SERIES).agg(mean_units.alias("avg_daily_demand_4w"))
 
 
+def trailing_avg_demand_of_totals(sales: Timelines, days: int = DEFAULTS.cover_days) -> DataFrame:
+    """The same mean over the last days, from timelines that hold each day's ``units_sold`` and ``row_count``."""
+    mean_units = F.try_divide(array_sum("units_sold"), array_sum("row_count"))
+    return sales.over(sales.period.last(days)).frame.select(*SERIES, mean_units.alias("avg_daily_demand_4w"))
+
+
 def days_of_cover(df: DataFrame) -> DataFrame:
     """Add the days that stock lasts at ``avg_daily_demand_4w``; 0 when that is missing or not positive."""
     demand = F.col("avg_daily_demand_4w")

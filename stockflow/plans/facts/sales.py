@@ -22,13 +22,13 @@ def daily_sales(sales_rows: DataFrame) -> DataFrame:
     return sales_rows.where("date IS NOT NULL").groupBy(*SERIES_DAY).agg(F.expr(UNITS_OF_DAY).alias("units_sold"))
 
 
-def sales_timelines(sales_rows: DataFrame, period: Period, settings: Settings = DEFAULTS) -> Timelines:
-    """The ``units_sold`` per day of every series that has a dated row; null on days without rows."""
+def sales_timelines(
+    sales_rows: DataFrame, period: Period | None, gaps_as_zero: bool = False, **measures: str
+) -> Timelines:
+    """The ``units_sold`` and any measures per day of every series with a dated row; null on days without rows."""
     rows = with_optional_columns(sales_rows, {"units_sold": "double"})
-    if settings.count_repeats_once:
-        rows = rows.distinct()
-    sales = Timelines.from_rows(rows, SERIES, period, units_sold=UNITS_OF_DAY)
-    return sales.with_measures(units_sold=zero_filled("units_sold")) if settings.gaps_as_zero else sales
+    sales = Timelines.from_rows(rows, SERIES, period, units_sold=UNITS_OF_DAY, **measures)
+    return sales.with_measures(units_sold=zero_filled("units_sold")) if gaps_as_zero else sales
 
 
 def enrich_calendar(df: DataFrame, calendar: DataFrame, period: Period) -> DataFrame:

@@ -10,8 +10,8 @@ from stockflow.sources.scratch import checkpoint, new_folder
 
 def inventory_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every daily stock row classed as stockout risk, overstock risk or healthy, with the action to take."""
-    data = Warehouse.open(spark, data_dir).prepare("replenishment_inputs", "daily_stock")
-    return segments.inventory_risk(data.daily_stock, data.replenishment_inputs)
+    data = Warehouse.open(spark, data_dir).prepare("replenishment_inputs", "stock")
+    return segments.inventory_risk(data.stock, data.replenishment_inputs)
 
 
 def risk_segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stockflow.functions.columns import mapped
 from stockflow.functions.numeric import rounded
 from stockflow.operators.ranking import top_n
-from stockflow.operators.relational import join_summary
+from stockflow.operators.timelines import Timelines
 from stockflow.plans.groupings import also_in_total, sku_prefix_category
 from stockflow.schemas import SERIES, SERIES_DAY
 from stockflow.settings import DEFAULTS
@@ -22,16 +22,24 @@ ACTIONS = {
     HEALTHY: "Maintain",
 }
 
-EXPOSURE_COLUMNS = ("on_hand_units", "avg_daily_demand", "lead_time_days", "doh", "lt_demand")
+_PLANNING_FIGURES = ("avg_daily_demand", "lead_time_days")
 
 COVER_PERCENTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 # The rank error of an approximate percentile is at most the inverse of this.
 PERCENTILE_ACCURACY = 5000
 
 
-def inventory_exposure(daily_stock: DataFrame, inputs: DataFrame) -> DataFrame:
-    """Add demand and lead time, the days on hand ``doh`` (null without demand) and ``lt_demand``."""
-    return join_summary(daily_stock, inputs.select(*SERIES, "avg_daily_demand", "lead_time_days"), SERIES).withColumns(
+def inventory_exposure(stock: DataFrame | Timelines, inputs: DataFrame) -> DataFrame:
+    """Each day's stock with demand and lead time, the days on hand ``doh`` (null without demand) and ``lt_demand``.
+
+    Timelines are joined once per series, before they become daily rows.
+    """
+    figures = inputs.select(*SERIES, *_PLANNING_FIGURES)
+    if isinstance(stock, Timelines):
+        days = stock.look_up(figures).daily_rows("on_hand_units")
+    else:
+        days = stock.join(figures, list(SERIES), "left")
+    return days.select(*SERIES_DAY, "on_hand_units", *_PLANNING_FIGURES).withColumns(
         {
             "doh": rounded(F.try_divide("on_hand_units", "avg_daily_demand")),
             "lt_demand": F.col("avg_daily_demand") * F.col("lead_time_days"),
@@ -55,15 +63,10 @@ def risk_actions(df: DataFrame) -> DataFrame:
 
 
 def inventory_risk(
-    daily_stock: DataFrame, inputs: DataFrame, overstock_days: float = DEFAULTS.overstock_days
+    stock: DataFrame | Timelines, inputs: DataFrame, overstock_days: float = DEFAULTS.overstock_days
 ) -> DataFrame:
     """Every given stock row with its exposure, segment and action; pass the last day's for today's picture."""
-    return (
-        inventory_exposure(daily_stock, inputs)
-        .select(*SERIES_DAY, *EXPOSURE_COLUMNS)
-        .transform(risk_segments, overstock_days)
-        .transform(risk_actions)
-    )
+    return inventory_exposure(stock, inputs).transform(risk_segments, overstock_days).transform(risk_actions)
 
 
 def risk_counts(risk: DataFrame) -> DataFrame:

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.columns import date_literal, named
-from stockflow.functions.numeric import rounded, total
+from stockflow.functions.numeric import rounded, total, weighted_std_dev
 from stockflow.operators.ranking import running_totals, top_n, top_n_per_group
-from stockflow.operators.relational import join_summary
 from stockflow.operators.timelines import Timelines
 from stockflow.plans.groupings import sku_prefix_category
 from stockflow.schemas import SERIES
@@ -41,15 +40,15 @@ def category_stockout_metrics(daily_stock: DataFrame, inputs: DataFrame, n: int
 
     Volatility is the spread of average demand between the category's series, not its variation in time.
     """
+    demand = F.col("avg_daily_demand")
     metrics = {
-        "stockout_rate": F.avg("stockout_flag"),
-        "lost_sales_proxy_units": total("lost_sales_units"),
-        "demand_volatility": F.stddev_samp("avg_daily_demand"),
+        "stockout_rate": F.sum("stockout_days") / F.sum("days"),
+        "lost_sales_proxy_units": total(F.col("stockout_days") * demand),
+        "demand_volatility": weighted_std_dev(demand, F.col("days")),
     }
     return (
-        join_summary(daily_stock, inputs.select(*SERIES, "avg_daily_demand"), SERIES)
-        .transform(lost_sales_proxy)
-        .transform(sku_prefix_category)
+        _stockout_days(daily_stock, *SERIES)
+        .join(inputs.select(*SERIES, "avg_daily_demand"), list(SERIES), "left")
         .groupBy("category")
         .agg(*named(metrics))
         .transform(top_stockout_categories, n)
@@ -65,11 +64,7 @@ def investigation_table(daily_stock: DataFrame, inputs: DataFrame, playbook: Map
 
 def store_contribution(daily_stock: DataFrame, n: int = 2) -> DataFrame:
     """Each store's stockout days within each of the ``n`` worst categories."""
-    cells = checkpoint(
-        sku_prefix_category(daily_stock)
-        .groupBy("category", "store_id")
-        .agg(F.sum("stockout_flag").alias("stockout_days"), F.count("*").alias("days"))
-    )
+    cells = checkpoint(_stockout_days(daily_stock, "store_id"))
     rates = cells.groupBy("category").agg((F.sum("stockout_days") / F.sum("days")).alias("stockout_rate"))
     # The broadcast side has at most n rows.
     return cells.join(F.broadcast(top_stockout_categories(rates, n)), "category", "left_semi").drop("days")
@@ -117,3 +112,9 @@ def stockout_episodes(stock: Timelines, inputs: DataFrame) -> DataFrame:
             (F.isnull("first_reading") | (F.col("start_date") < F.col("first_reading"))).alias("before_first_reading"),
         )
     )
+
+
+def _stockout_days(daily_stock: DataFrame, *by: str) -> DataFrame:
+    """The ``stockout_days`` and all ``days`` per category and further keys."""
+    groups = sku_prefix_category(daily_stock).groupBy("category", *by)
+    return groups.agg(F.sum("stockout_flag").alias("stockout_days"), F.count("*").alias("days"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockflow.errors import ValidationError
 from stockflow.operators.period import NO_DAYS, Period
 from stockflow.operators.timelines import Timelines
+from stockflow.operators.validation import require_columns
 from stockflow.plans.cleaning import tables
 from stockflow.plans.facts import inventory, sales
 from stockflow.plans.replenishment import inputs
@@ -53,19 +54,10 @@ class Warehouse:
         run_together(self.spark, lambda name: getattr(self, name), names)
         return self
 
-    def checkpoint(self, *names: str) -> None:
-        """Compute the named tables now, side by side, and build whatever is planned later on their stored copies."""
-
-        def store(name: str) -> None:
-            table = getattr(self, name)
-            setattr(self, name, table.checkpointed() if isinstance(table, Timelines) else checkpoint(table))
-
-        run_together(self.spark, store, names)
-
     @_planned_once
     def calendar(self) -> DataFrame:
         """One row per date."""
-        return tables.clean_calendar(self.raw["calendar"])
+        return self._shared(tables.clean_calendar(self.raw["calendar"]))
 
     @_planned_once
     def stores(self) -> DataFrame:
@@ -75,12 +67,12 @@ class Warehouse:
     @_planned_once
     def catalog(self) -> DataFrame:
         """One row per SKU."""
-        return tables.product_catalog(tables.clean_products(self.raw["products"]))
+        return self._shared(tables.product_catalog(tables.clean_products(self.raw["products"])))
 
     @_planned_once
     def orders(self) -> DataFrame:
         """One row per purchase order."""
-        return tables.clean_purchase_orders(self.raw["purchase_orders"])
+        return self._shared(tables.clean_purchase_orders(self.raw["purchase_orders"]))
 
     @_planned_once
     def planning_settings(self) -> DataFrame:
@@ -90,7 +82,8 @@ class Warehouse:
     @_planned_once
     def sales_rows(self) -> DataFrame:
         """Every sales row, typed."""
-        return tables.clean_sales(self._sales_feed)
+        rows = tables.clean_sales(self._sales_feed)
+        return rows.distinct() if self.settings.count_repeats_once else rows
 
     @_planned_once
     def stock_rows(self) -> DataFrame:
@@ -114,7 +107,7 @@ class Warehouse:
     @_planned_once
     def sales(self) -> Timelines:
         """The daily units of every series."""
-        return sales.sales_timelines(self.sales_rows, self.require_sales_period(), self.settings)
+        return sales.sales_timelines(self.sales_rows, self.require_sales_period(), self.settings.gaps_as_zero)
 
     @_planned_once
     def sales_and_true_demand(self) -> Timelines:
@@ -170,7 +163,11 @@ class Warehouse:
     def replenishment_inputs(self) -> DataFrame:
         """The curated planning figures of every series."""
         self.prepare("sales", "orders", "catalog")
-        return inputs.replenishment_inputs(self.sales, self.orders, self.catalog, self.settings)
+        return self._shared(inputs.replenishment_inputs(self.sales, self.orders, self.catalog, self.settings))
+
+    def _shared(self, table: DataFrame) -> DataFrame:
+        """A table that several others build on. Within one query Spark shares its work unaided."""
+        return table
 
     @_planned_once
     def _sales_feed(self) -> DataFrame:
@@ -181,7 +178,38 @@ class Warehouse:
         return tables.within_dates(self.raw["inventory_daily"], self.settings.earliest_date, self.settings.latest_date)
 
 
+class StoredWarehouse(Warehouse):
+    """A warehouse for jobs that run many actions. It reads each feed once, which matters most for text.
+
+    On first use it stores one row per series, order, SKU or day, and builds everything else on that.
+    """
+
+    @_planned_once
+    def sales(self) -> Timelines:
+        return self._counted_sales.only("units_sold")
+
+    @_planned_once
+    def stock(self) -> Timelines:
+        stock = inventory.stock_timelines(self.stock_rows, period=None)
+        _required(stock.period, "inventory_daily")
+        return stock
+
+    @_planned_once
+    def trailing_demand(self) -> DataFrame:
+        return inventory.trailing_avg_demand_of_totals(self._counted_sales, self.settings.cover_days)
+
+    @_planned_once
+    def _counted_sales(self) -> Timelines:
+        require_columns(self.sales_rows, ["units_sold"], "sales_daily")
+        counted = sales.sales_timelines(self.sales_rows, None, self.settings.gaps_as_zero, row_count="count(*)")
+        _required(counted.period, "sales_daily")
+        return counted
+
+    def _shared(self, table: DataFrame) -> DataFrame:
+        return checkpoint(table)
+
+
 def _required(period: Period | None, table: str) -> Period:
-    if period is None:
+    if period is None or not period.days:
         raise ValidationError(f"no row of {table} has a valid date")
     return period

@@ -59,12 +59,13 @@ def _csv_layouts(spark: SparkSession, path: str) -> dict[_Layout, list[str]]:
     Spark maps CSV columns by position, so files with different headers need their own reads. And it
     can spread a large file over many tasks only if no quoted value holds a line break.
     """
+    is_open = csv_text.has_open_quote(F.col("value"))
     # collect_set rather than bool_or: it makes this a hash aggregate, so the lines aren't sorted.
-    open_quotes = F.array_contains(F.collect_set(csv_text.has_open_quote(F.col("value"))), True)
+    open_quotes = F.array_contains(F.collect_set(is_open), True)
     files = (
         spark.read.text(path)
         .select("value", "_metadata.file_path", "_metadata.file_block_start")
-        .where("value != ''")
+        .where(((F.col("file_block_start") == 0) & (F.col("value") != "")) | is_open)
         .groupBy("file_path", "file_block_start")
         .agg(F.first("value").alias("line"), open_quotes.alias("open_quotes"))
         .groupBy("file_path")

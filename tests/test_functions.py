@@ -88,6 +88,16 @@ def test_whole_numbers_and_bounds(spark, any_mode):
     assert evaluate(spark, numeric.zero_below("x"), "double", [-1.0, 2.0, None]) == [0, 2, None]
 
 
+def test_weighted_standard_deviation(spark):
+    def spread(*rows):
+        table = frame(spark, "x double, copies bigint", rows)
+        return table.agg(numeric.weighted_std_dev(F.col("x"), F.col("copies"))).first()[0]
+
+    assert spread((1.5, 3), (4, 2), (None, 9)) == pytest.approx(np.std([1.5, 1.5, 1.5, 4, 4], ddof=1))
+    assert spread((1234567.891, 197), (1234567.891, 13)) == 0
+    assert spread((2, 1), (None, 9)) is spread((None, 9)) is None
+
+
 def test_normal_quantile(spark):
     levels = [1e-9, *(n / 1000 for n in range(1, 1000))]
     expected = [NormalDist().inv_cdf(level) for level in levels]
