@@ -13,6 +13,7 @@ Ordering = Sequence[ColumnOrName]
 
 def top_n(df: DataFrame, n: int, order: Ordering) -> DataFrame:
     """The first ``n`` rows, with their ``rank`` as the first column. Each task passes on only ``n``."""
+    # The window has no partition, but it sees only the rows that the limit lets through.
     rank = F.row_number().over(Window.orderBy(*order))
     return df.orderBy(*order).limit(n).select(rank.alias("rank"), "*")
 

@@ -19,8 +19,8 @@ SKETCH_BITS = 14
 
 
 def daily_demand_trend(fact_sales: DataFrame) -> DataFrame:
-    """The units sold on each day over all series."""
-    return fact_sales.groupBy("date").agg(total("units_sold").alias("units_sold"))
+    """The units sold on each day over all series, in date order."""
+    return fact_sales.groupBy("date").agg(total("units_sold").alias("units_sold")).orderBy("date")
 
 
 def weekly_seasonality(fact_sales: DataFrame) -> DataFrame:

@@ -41,6 +41,7 @@ def category_scorecard(backtest: DataFrame) -> DataFrame:
         .select("category", *(rounded(name).alias(name) for name in SCORES))
         .transform(running_totals, ["wape", "category"], rank=F.lit(1))
         .withColumn("rank", F.col("rank").cast("int"))
+        .orderBy("rank")
     )
 
 

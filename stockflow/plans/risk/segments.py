@@ -70,8 +70,8 @@ def inventory_risk(
 
 
 def risk_counts(risk: DataFrame) -> DataFrame:
-    """The number of rows in each segment that occurs."""
-    return risk.groupBy("risk_segment").agg(F.count("*").alias("row_count"))
+    """The number of rows in each segment that occurs, largest first."""
+    return risk.groupBy("risk_segment").agg(F.count("*").alias("row_count")).orderBy(F.desc("row_count"))
 
 
 def top_stockout_risk(risk: DataFrame, n: int = 10) -> DataFrame:

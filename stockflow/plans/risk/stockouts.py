@@ -63,11 +63,12 @@ def investigation_table(daily_stock: DataFrame, inputs: DataFrame, playbook: Map
 
 
 def store_contribution(daily_stock: DataFrame, n: int = 2) -> DataFrame:
-    """Each store's stockout days within each of the ``n`` worst categories."""
+    """Each store's stockout days within each of the ``n`` worst categories, most first."""
     cells = checkpoint(_stockout_days(daily_stock, "store_id"))
     rates = cells.groupBy("category").agg((F.sum("stockout_days") / F.sum("days")).alias("stockout_rate"))
     # The broadcast side has at most n rows.
-    return cells.join(F.broadcast(top_stockout_categories(rates, n)), "category", "left_semi").drop("days")
+    worst = cells.join(F.broadcast(top_stockout_categories(rates, n)), "category", "left_semi")
+    return worst.drop("days").orderBy("category", F.desc("stockout_days"), "store_id")
 
 
 def top_stores_per_category(contribution: DataFrame, n: int = 3) -> DataFrame:

@@ -19,6 +19,8 @@ from stockflow.sources import filesystem
 
 # Standard CSV: a header, doubled quotes, and values kept exactly as they are.
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# A written value may hold a line break, so each file is read back by one task and must stay small.
+CSV_RECORDS_PER_FILE = 2_000_000
 
 
 def read_csv_table(
@@ -97,7 +99,7 @@ def read_json_table(
 
 def write_table(df: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
     """Write a table in place of any earlier one, and return it as read from there."""
-    options = CSV_DIALECT if file_format == "csv" else {}
+    options = {**CSV_DIALECT, "maxRecordsPerFile": CSV_RECORDS_PER_FILE} if file_format == "csv" else {}
     df.write.format(file_format).options(**options).mode("overwrite").save(path)
     return read_table(df.sparkSession, path, df.schema, file_format)
 
