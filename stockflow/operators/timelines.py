@@ -124,7 +124,8 @@ class Timelines:
     def join(self, other: Timelines, how: str = "left") -> Timelines:
         """Add the columns of other timelines over this period. A side's missing series is all null."""
         measures = (*self.measures, *other.measures)
-        joined = self.frame.join(other.over(self.period).frame, list(self.keys), how)
+        # Spark sizes an array as one element and might broadcast these wide rows. A merge join can spill.
+        joined = self.frame.join(other.over(self.period).frame.hint("merge"), list(self.keys), how)
         padded = {name: F.coalesce(name, arrays.nulls(self.period.days)) for name in measures}
         return replace(self, frame=joined.withColumns(padded), measures=measures)
 
