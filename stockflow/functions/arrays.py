@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stockflow.functions.columns import ColumnOrName
+from stockflow.functions.columns import ColumnOrName, reused
 
 
 def once(value: ColumnOrName, use: Callable[[Column], Column]) -> Column:
@@ -32,17 +32,20 @@ def array_sum(values: ColumnOrName) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + F.zeroifnull(value))
 
 
+@reused
 def array_mean(values: ColumnOrName) -> Column:
     """The mean, nulls counting as 0; 0 for an empty array."""
     return F.zeroifnull(F.try_divide(array_sum(values), F.size(values)))
 
 
+@reused
 def array_std_dev(values: ColumnOrName) -> Column:
     """The sample standard deviation, nulls counting as 0; 0 for fewer than two slots."""
     squares = once(array_mean(values), lambda mean: F.transform(values, lambda x: F.pow(F.zeroifnull(x) - mean, 2)))
     return F.sqrt(array_sum(squares) / F.greatest(F.size(values) - 1, F.lit(1)))
 
 
+@reused
 def array_quantiles(values: ColumnOrName, *fractions: float) -> Column:
     """An array of exact, linearly interpolated quantiles of the non-null values."""
 
@@ -56,6 +59,7 @@ def array_quantiles(values: ColumnOrName, *fractions: float) -> Column:
     return once(ascending, lambda ordered: F.transform(wanted, lambda fraction: quantile(ordered, fraction)))
 
 
+@reused
 def carried_forward(values: ColumnOrName, default: float) -> Column:
     """Each null replaced by the last value before it, or by ``default`` if there is none."""
 
@@ -96,6 +100,7 @@ def window_sums(values: ColumnOrName, width: Column) -> Column:
     return once(values, sums)
 
 
+@reused
 def sliding_sums(values: ColumnOrName, width: int) -> Column:
     """``window_sums`` for a fixed width, in a few passes: each adds two shifted arrays of half the width.
 

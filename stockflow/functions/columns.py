@@ -1,12 +1,35 @@
-"""Ways to name columns and constants."""
+"""Ways to name, reuse and state columns and constants."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
+from functools import lru_cache, wraps
+from typing import ParamSpec
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
+P = ParamSpec("P")
+
+
+def reused(build: Callable[P, Column]) -> Callable[P, Column]:
+    """Build a long expression over named columns once per Spark context.
+
+    Each operation on a column costs several calls to the JVM, which adds up to seconds for a plan.
+    """
+
+    @lru_cache(maxsize=256)
+    def cached(_: SparkContext, /, *args, **kwargs) -> Column:
+        return build(*args, **kwargs)
+
+    @wraps(build)
+    def expression(*args: P.args, **kwargs: P.kwargs) -> Column:
+        if any(isinstance(value, Column) for value in (*args, *kwargs.values())):
+            return build(*args, **kwargs)
+        return cached(SparkContext.getOrCreate(), *args, **kwargs)
+
+    return expression
 
 
 def as_column(value: ColumnOrName) -> Column:
@@ -24,6 +47,7 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+@reused
 def date_literal(day: date) -> Column:
     """A date as a column. It goes by way of text because ``lit`` fails on years before 1000."""
     return F.to_date(F.lit(day.isoformat()))

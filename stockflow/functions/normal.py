@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stockflow.functions.columns import ColumnOrName, as_column
+from stockflow.functions.columns import ColumnOrName, as_column, reused
 
 # Numerator and denominator coefficients, highest power first, of the rational approximations in
 # Wichura (1988), "Algorithm AS 241: The Percentage Points of the Normal Distribution".
@@ -55,6 +55,7 @@ _TAIL = (
 )
 
 
+@reused
 def normal_quantile(probability: ColumnOrName) -> Column:
     """z to double precision; null for a probability within 1e-10 of 0 or 1, or beyond them."""
     probability = as_column(probability)

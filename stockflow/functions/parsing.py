@@ -10,7 +10,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stockflow.functions.columns import ColumnOrName, as_column
+from stockflow.functions.columns import ColumnOrName, as_column, reused
 
 MISSING_ID = "NAN"
 MISSING_LABEL = "unknown"
@@ -27,6 +27,7 @@ def strip(value: ColumnOrName) -> Column:
     return F.regexp_replace(value, _OUTER_SPACE, "")
 
 
+@reused
 def as_id(value: ColumnOrName, null_token: str = MISSING_ID) -> Column:
     """A stripped, upper-cased id. Null and blank become ``null_token``, which joins like any id."""
     text = _text(value)
@@ -36,11 +37,13 @@ def as_id(value: ColumnOrName, null_token: str = MISSING_ID) -> Column:
     return F.ifnull(F.upper(stripped), F.lit(null_token))
 
 
+@reused
 def as_label(value: ColumnOrName) -> Column:
     """A stripped, lower-cased label with one underscore for each run of inner white space."""
     return F.ifnull(F.regexp_replace(F.lower(strip(_text(value))), _SPACE_RUN, "_"), F.lit(MISSING_LABEL))
 
 
+@reused
 def as_date(value: ColumnOrName, pattern: str | None = None) -> Column:
     """A real day written exactly as yyyy-mm-dd, or in the given Spark date pattern; else null."""
     text = _text(value)
@@ -49,6 +52,7 @@ def as_date(value: ColumnOrName, pattern: str | None = None) -> Column:
     return F.when(_is_exactly(text, _ISO_DATE), text).otherwise(_unpadded(text, _ISO_DATE)).try_cast("date")
 
 
+@reused
 def as_number(value: ColumnOrName) -> Column:
     """A finite decimal numeral as a double; else null. A plain cast would accept 'NaN' and '7f'."""
     text = _text(value)
@@ -57,6 +61,7 @@ def as_number(value: ColumnOrName) -> Column:
     return F.when(_is_exactly(text, _PLAIN_DIGITS), text.cast("bigint")).otherwise(finite)
 
 
+@reused
 def as_integer(value: ColumnOrName) -> Column:
     """A numeral cut toward zero to a 32-bit integer; null if unreadable or too large."""
     return as_number(value).try_cast("int")

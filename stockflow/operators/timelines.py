@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions import arrays
+from stockflow.functions.columns import reused
 from stockflow.operators import fortnights
 from stockflow.operators.period import NO_DAYS, Period
 from stockflow.operators.relational import join_summary
@@ -196,6 +197,7 @@ def _fortnights_of(period: Period) -> list[Column]:
     return [F.lit(fortnights.locate(day)[0]) for day in (period.start, period.end)]
 
 
+@reused
 def _lined_up(gathered: str, period: Period) -> Column:
     """The slots of a period from a list of numbered fortnights, of which any may be absent."""
     numbers, absent = F.sequence(*_fortnights_of(period)), arrays.nulls(fortnights.DAYS)
