@@ -94,7 +94,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="run one query on the raw feeds")
     query.add_argument("name", choices=sorted(queries()), metavar="name")
     query.add_argument("raw_folder")
-    query.add_argument("--output", help="a folder to write the result to, replacing what it holds")
+    query.add_argument("--output", help="a folder to write the result to, replacing an earlier table there")
     query.add_argument("--format", choices=FORMATS, default="parquet", help="of the output")
     query.add_argument("--keep", metavar="FOLDER", help="for what the query stores: stream state, a model, rejects")
     query.set_defaults(run=_query)

@@ -1,4 +1,4 @@
-"""Ways to name, reuse and state columns and constants."""
+"""Helpers for building column expressions."""
 
 from collections.abc import Callable, Mapping
 from datetime import date
@@ -60,7 +60,5 @@ def double_literal(value: float | None) -> Column:
 
 def mapped(key: ColumnOrName, values: Mapping[str, float | str]) -> Column:
     """The value that a short, non-empty mapping lists for the key; null for any other key."""
-    key, cases = as_column(key), F
-    for candidate, value in values.items():
-        cases = cases.when(key == candidate, value)
-    return cases
+    key = as_column(key)
+    return F.coalesce(*(F.when(key == candidate, value) for candidate, value in values.items()))

@@ -94,9 +94,11 @@ class _Analysis:
         return dict(sorted(self.written.items()))
 
     def publish(self, **reports: DataFrame) -> None:
+        """Write reports side by side."""
         self.written.update(run_together(self.spark, lambda name: self.write(name, reports[name]), reports))
 
     def demand(self) -> None:
+        """What sells, and when."""
         self.publish(
             daily_demand_trend=profile.daily_demand_trend(self.sales),
             weekly_seasonality=profile.weekly_seasonality(self.sales),
@@ -105,6 +107,7 @@ class _Analysis:
         )
 
     def forecasts(self) -> None:
+        """The backtest and its scores."""
         period = Period.observed(self.sales)
         if period is None:
             raise ValidationError(f"{FACT_SALES} has no dated rows")
@@ -120,6 +123,7 @@ class _Analysis:
         )
 
     def risk(self) -> None:
+        """The risk segments and their worst cases."""
         self.publish(inventory_risk=segments.inventory_risk(self.stock, self.inputs, self.settings.overstock_days))
         risk = self.written["inventory_risk"]
         self.publish(
@@ -129,6 +133,7 @@ class _Analysis:
         )
 
     def stockouts(self) -> None:
+        """The categories and stores behind the stockouts."""
         contribution = stockouts.store_contribution(self.stock)
         self.publish(
             stockout_investigation=stockouts.investigation_table(self.stock, self.inputs),
@@ -137,6 +142,7 @@ class _Analysis:
         )
 
     def orders(self) -> None:
+        """The order policy and what it is worth."""
         plan = policy.replenishment_policy(self.inputs, self.stock, self.sales, self.settings)
         self.publish(replenishment_policy=plan)
         self.publish(impact_summary=impact.impact_summary(self.written["replenishment_policy"], self.settings))

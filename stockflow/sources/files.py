@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stockflow.errors import ConfigurationError
 from stockflow.functions import csv_text
 from stockflow.functions.columns import named
 from stockflow.operators.relational import union_all
@@ -22,6 +23,9 @@ CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 # A written value may hold a line break, so each file is read back by one task and must stay small.
 CSV_RECORDS_PER_FILE = 2_000_000
 
+# How the names start of what Spark leaves in a table's folder, finished or not.
+_TABLE_FILES = ("part-", "_", ".part-", "._", ".spark-staging")
+
 
 def read_csv_table(
     spark: SparkSession, path: str, order_column: str | None = None, null_tokens: Sequence[str] = ()
@@ -98,7 +102,12 @@ def read_json_table(
 
 
 def write_table(df: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
-    """Write a table in place of any earlier one, and return it as read from there."""
+    """Write a table in place of any earlier one, and return it as read from there.
+
+    A path that holds anything but a table's part files is refused, so that a mistyped one loses nothing.
+    """
+    if others := [name for name in filesystem.list_names(df.sparkSession, path) if not name.startswith(_TABLE_FILES)]:
+        raise ConfigurationError(f"{path} is not a table that may be replaced: it holds {others[0]}")
     options = {**CSV_DIALECT, "maxRecordsPerFile": CSV_RECORDS_PER_FILE} if file_format == "csv" else {}
     df.write.format(file_format).options(**options).mode("overwrite").save(path)
     return read_table(df.sparkSession, path, df.schema, file_format)

@@ -93,17 +93,14 @@ class StoredTable:
             return with_optional_columns(self._spark.range(0).drop("id"), self._columns).limit(0)
         return self._spark.read.schema(ddl(self._columns)).parquet(*paths)
 
-    def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], change: Change | None = None, **notes: str
-    ) -> set[int]:
-        """Rewrite the partitions that ``rows`` belong to, and return which those are.
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], change: Change | None = None) -> None:
+        """Rewrite the partitions that ``rows`` belong to.
 
         ``combine`` gets their stored rows together with the new ones and reduces them to one per
         key. ``change`` may be left out if combining the same rows twice does no harm.
         """
         touched = self.partitions_of(rows)
-        self.replace(combine(union_all([self.read(touched), rows])), touched, change, **notes)
-        return self.partitions if touched is None else touched
+        self.replace(combine(union_all([self.read(touched), rows])), touched, change)
 
     def replace(
         self, rows: DataFrame, partitions: Collection[int] | None = None, change: Change | None = None, **notes: str

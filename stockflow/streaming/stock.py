@@ -97,8 +97,12 @@ class ReorderAlerts(_ReadingsJob):
         since = F.col("below_since")
         return (
             summaries.withColumn("last_enough", F.max("last_enough").over(Window.partitionBy(*SERIES)))
-            .groupBy(*SERIES, "reorder_point")
-            .agg(*_latest_reading(), F.min(F.when(_is_after(since, F.col("last_enough")), since)).alias("below_since"))
+            .groupBy(*SERIES)
+            .agg(
+                *_latest_reading(),
+                F.max_by("reorder_point", "as_of_date").alias("reorder_point"),
+                F.min(F.when(_is_after(since, F.col("last_enough")), since)).alias("below_since"),
+            )
             .where("on_hand_units < reorder_point")
         )
 

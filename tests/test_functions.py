@@ -77,6 +77,11 @@ def test_awkward_names_and_constants(spark):
     assert [kind for _, kind in found.dtypes[1:3]] == ["double", "double"]
 
 
+def test_rules_are_built_once_per_name_and_also_take_columns(spark):
+    assert parsing.as_id("x") is parsing.as_id("x") is not parsing.as_id("x", "?")
+    assert evaluate(spark, parsing.as_id(F.reverse("x")), "string", ["ab "]) == ["BA"]
+
+
 def test_rounding_breaks_ties_like_numpy(spark):
     values = [n / 2000 for n in range(-3000, 3000)]
     assert evaluate(spark, numeric.rounded("x"), "double", values) == np.round(values, 3).tolist()

@@ -59,6 +59,16 @@ def test_csv_round_trip_changes_no_value(spark, tmp_path):
     assert tuples(write_table(table, str(tmp_path / "t"), "csv")) == tuples(table)
 
 
+def test_a_write_replaces_an_earlier_table_but_nothing_else(spark, tmp_path):
+    for size in (3, 2):
+        assert write_table(spark.range(size), str(tmp_path)).count() == size
+    (tmp_path / "products.json").write_text("[]")
+    for path in (tmp_path, tmp_path / "products.json"):
+        with pytest.raises(ConfigurationError, match="holds products.json"):
+            write_table(spark.range(1), str(path))
+    assert (tmp_path / "products.json").read_text() == "[]"
+
+
 def test_audit_counts_defects_and_quarantines_unreadable_rows(spark, tmp_path):
     # The corrupt values are made up for the test.
     sales = [("2024-01-01", "S", "A", " 1", None)] * 2 + [("soon", "s", None, "7f", "2"), (None, "", "A", "", "2")]
