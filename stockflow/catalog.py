@@ -8,15 +8,16 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-import stockflow
-
 Query = Callable[[SparkSession, str], DataFrame]
 
+PACKAGES = ("stockflow.sources", "stockflow.plans", "stockflow.models", "stockflow.jobs", "stockflow.streaming")
+
 
 @cache
 def queries() -> dict[str, Query]:
-    """The public functions of every ``queries`` module in the library, by name."""
-    modules = [info.name for info in pkgutil.walk_packages(stockflow.__path__, "stockflow.")]
+    """The public functions of every ``queries`` module in the ``PACKAGES``, by name."""
+    packages = map(import_module, PACKAGES)
+    modules = [info.name for top in packages for info in pkgutil.walk_packages(top.__path__, f"{top.__name__}.")]
     return {
         name: function
         for module in modules
