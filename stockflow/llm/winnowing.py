@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.functions.arrays import once
 from stockflow.llm.arrays import as_lists, code_points, mix, offsets_of, rolling_hashes, run_starts, strings
 from stockflow.llm.frames import chunk_udf, with_fields
 
@@ -66,15 +67,14 @@ def likeness(hashes: Column, other_hashes: Column) -> Column:
 def shared_positions(own: Column, other: Column) -> Column:
     """Where two fingerprints match: each ``position`` in the first text and the first ``other_position`` like it."""
 
-    def pairs_with(known: Column) -> Column:
+    def pairs(both: Column) -> Column:
         def locate(kept: Column, position: Column) -> Column:
-            index = F.array_position(known["hashes"], kept).cast("int") - 1
-            return F.struct(position.alias("position"), F.get(known["positions"], index).alias("other_position"))
+            index = F.array_position(both[1]["hashes"], kept).cast("int") - 1
+            return F.struct(position.alias("position"), F.get(both[1]["positions"], index).alias("other_position"))
 
-        return F.zip_with(own["hashes"], own["positions"], locate)
+        return F.zip_with(both[0]["hashes"], both[0]["positions"], locate)
 
-    # Spark allows no Python function inside a lambda, so the other fingerprint is passed in as an argument.
-    return F.filter(F.transform(F.array(other), pairs_with)[0], lambda pair: pair["other_position"].isNotNull())
+    return F.filter(once(F.array(own, other), pairs), lambda pair: pair["other_position"].isNotNull())
 
 
 def _rightmost_minima(hashes: np.ndarray, window: int) -> np.ndarray:
