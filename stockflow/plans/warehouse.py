@@ -47,7 +47,7 @@ class Warehouse:
     @classmethod
     def open(cls, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> Warehouse:
         """The warehouse over the raw feeds in a folder."""
-        return cls(spark, RawFolder(spark, folder), settings)
+        return cls(spark, RawFolder(spark, folder, settings), settings)
 
     def prepare(self, *names: str) -> Warehouse:
         """Plan the named tables side by side, so that the short scans for their periods and medians overlap."""
@@ -62,7 +62,7 @@ class Warehouse:
     @_planned_once
     def stores(self) -> DataFrame:
         """One row per store."""
-        return tables.clean_stores(self.raw["stores"])
+        return self._shared(tables.clean_stores(self.raw["stores"]))
 
     @_planned_once
     def catalog(self) -> DataFrame:

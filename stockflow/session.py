@@ -41,7 +41,7 @@ def get_session(app_name: str = "stockflow", overrides: Mapping[str, str] | None
 
 
 def tuned(spark: SparkSession) -> SparkSession:
-    """The session, with each of the ``RUNTIME_SETTINGS`` that its owner has left unset."""
+    """The session, with each of the ``RUNTIME_SETTINGS`` that is still unset. Call it for a session of your own."""
     for key, value in RUNTIME_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -27,7 +27,10 @@ CATEGORY_SERVICE_LEVELS = {
 class Settings:
     """Every number and switch that shapes a result. Vary it with ``dataclasses.replace``."""
 
-    # Sales and snapshots dated outside these days are left out.
+    # Turn this off if no CSV value holds a line break; feeds are then read in a single pass.
+    csv_line_breaks: bool = True
+
+    # Sales and snapshots dated outside these days are left out, and their number is logged.
     earliest_date: date = date.min
     latest_date: date = date.max
 

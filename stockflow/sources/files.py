@@ -1,21 +1,25 @@
 """Tables as CSV, JSON or Parquet. A path may name one file or a folder of part files."""
 
 import csv
+import re
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import starmap
-from typing import NamedTuple
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stockflow.errors import ConfigurationError
+from stockflow.errors import ConfigurationError, InputError
 from stockflow.functions import csv_text
-from stockflow.functions.columns import named
+from stockflow.functions.columns import named, quoted
 from stockflow.operators.relational import union_all
 from stockflow.schemas import ddl
+from stockflow.session import run_together
 from stockflow.sources import filesystem
 
 # Standard CSV: a header, doubled quotes, and values kept exactly as they are.
@@ -25,80 +29,131 @@ CSV_RECORDS_PER_FILE = 2_000_000
 
 # How the names start of what Spark leaves in a table's folder, finished or not.
 _TABLE_FILES = ("part-", "_", ".part-", "._", ".spark-staging")
+_HEADER_READERS = 32
+# Holds the text of a CSV record whose field count differs from the header's.
+_MISFIT = "_misfit"
+_FILE_COMPLAINT = re.compile(r"(?P<ours>cannot read \S+: [a-z ]*[a-z])|error while reading file (?P<file>\S+)\.\s")
 
 
 def read_csv_table(
-    spark: SparkSession, path: str, order_column: str | None = None, null_tokens: Sequence[str] = ()
+    spark: SparkSession,
+    path: str,
+    order_column: str | None = None,
+    null_tokens: Sequence[str] = (),
+    columns: Collection[str] | None = None,
+    keys: Collection[str] = (),
+    line_breaks: bool = True,
 ) -> DataFrame:
-    """Read CSV as text columns by the names in each file's header, leaving out blank and 'unnamed' ones.
+    """Read CSV as text columns by the exact names in each file's header: the given ones, or all named ones.
 
-    If ``order_column`` is not among the columns, it is added and sorts the rows in file order.
-    Values in ``null_tokens`` become null.
-    """
-    layouts = _csv_layouts(spark, path)
+    If ``order_column`` is not among the columns, it is added and sorts the rows in file order. Values
+    in ``null_tokens`` become null, and so do the fields that a short record lacks. No row is ever
+    skipped: a file with an unclosed quote, a surplus field, or without ``keys`` that other files have
+    makes the read fail with its name.
 
-    def read(layout: _Layout, files: list[str]) -> DataFrame:
-        fields = ddl({f"_c{i}": "string" for i in range(len(layout.header))})
-        reader = spark.read.options(**CSV_DIALECT, multiLine=layout.has_line_breaks).schema(fields)
-        names = [name for name in dict.fromkeys(layout.header) if name and not name.lower().startswith("unnamed")]
-        values = {name: csv_text.null_if_token(F.col(f"_c{layout.header.index(name)}"), null_tokens) for name in names}
+    A file can be split between tasks only if no value holds a line break, so the text is first skimmed
+    for open quotes. Without ``line_breaks`` that pass is spared and every line is one record.
+    """
+    headers = csv_headers(spark, path)
+    expected = {key for header in set(headers.values()) for key in keys if key in header}
+    for file, header in headers.items():
+        if lacking := expected.difference(header):
+            raise InputError(f"cannot read {file}: its header lacks {', '.join(sorted(lacking))}")
+    unsplittable = _files_with_line_breaks(spark, path) if line_breaks and headers else set()
+    layouts = defaultdict(list)
+    for file, header in headers.items():
+        layouts[header, file in unsplittable].append(filesystem.escape_glob(file))
+
+    def read(header: tuple[str, ...], multi_line: bool) -> DataFrame:
+        fields = ddl(dict.fromkeys([*(f"_c{i}" for i in range(len(header))), _MISFIT], "string"))
+        options = {**CSV_DIALECT, "columnPruning": False, "columnNameOfCorruptRecord": _MISFIT}
+        if multi_line:
+            options |= {"multiLine": True, "unescapedQuoteHandling": "RAISE_ERROR"}
+        records = spark.read.load(layouts[header, multi_line] if len(layouts) > 1 else path, "csv", fields, **options)
+        names = [name for name in dict.fromkeys(header) if name and not name.lower().startswith("unnamed")]
+        names = [name for name in names if columns is None or name in (*columns, order_column)]
+        values = {name: csv_text.null_if_token(F.col(f"_c{header.index(name)}"), null_tokens) for name in names}
         if order_column:
             values.setdefault(order_column, _file_order())
-        return reader.csv(files if len(layouts) > 1 else path).select(*named(values))
+        return records.where(_fits_header(len(header))).select(*named(values))
 
-    return union_all(starmap(read, layouts.items())) if layouts else spark.range(0).drop("id")
+    return union_all(starmap(read, sorted(layouts))) if layouts else spark.range(0).drop("id")
 
 
-def _file_order() -> Column:
-    """Sorts like the records of the input: by file name, then by place in the file."""
-    return F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+def csv_headers(spark: SparkSession, path: str) -> dict[str, tuple[str, ...]]:
+    """The column names of each file under a path that has any. Only first lines are read."""
+    files = sorted(map(_plain_path, spark.read.text(path).inputFiles()))
+    lines = run_together(spark, lambda file: filesystem.first_line(spark, file), files, _HEADER_READERS)
+    return {file: tuple(next(csv.reader([line]))) for file, line in lines.items() if line}
 
 
-class _Layout(NamedTuple):
-    header: tuple[str, ...]
-    has_line_breaks: bool
-
-
-def _csv_layouts(spark: SparkSession, path: str) -> dict[_Layout, list[str]]:
-    """The files under a path, grouped by their layout. One row per file is fetched.
-
-    Spark maps CSV columns by position, so files with different headers need their own reads. And it
-    can spread a large file over many tasks only if no quoted value holds a line break.
-    """
-    is_open = csv_text.has_open_quote(F.col("value"))
-    # collect_set rather than bool_or: it makes this a hash aggregate, so the lines aren't sorted.
-    open_quotes = F.array_contains(F.collect_set(is_open), True)
+def _files_with_line_breaks(spark: SparkSession, path: str) -> set[str]:
+    """The files in which a quoted value runs over several lines. Fails if one never ends."""
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
     files = (
         spark.read.text(path)
-        .select("value", "_metadata.file_path", "_metadata.file_block_start")
-        .where(((F.col("file_block_start") == 0) & (F.col("value") != "")) | is_open)
-        .groupBy("file_path", "file_block_start")
-        .agg(F.first("value").alias("line"), open_quotes.alias("open_quotes"))
-        .groupBy("file_path")
-        .agg(F.min_by("line", "file_block_start").alias("header"), F.bool_or("open_quotes").alias("open_quotes"))
+        .where(line.contains('"') & (quotes % 2 == 1))
+        .groupBy("_metadata.file_path")
+        .agg(F.count("*").alias("odd_lines"), F.bool_or(csv_text.has_open_quote(line)).alias("opens"))
+        .where("opens")
+        .collect()
     )
-    layouts = defaultdict(list)
-    for file in files.collect():
-        header = next(csv.reader([file.header.removeprefix("\N{BYTE ORDER MARK}")]))
-        layouts[_Layout(tuple(header), file.open_quotes)].append(filesystem.escape_glob(unquote(file.file_path)))
-    return dict(sorted(layouts.items()))
+    if unclosed := [_plain_path(file.file_path) for file in files if file.odd_lines % 2]:
+        raise InputError(f"cannot read {min(unclosed)}: a quoted value is not closed")
+    return {_plain_path(file.file_path) for file in files}
+
+
+def _fits_header(width: int) -> Column:
+    """True for a record with no more fields than the header; any other fails the read."""
+    has_surplus = F.isnotnull(f"_c{width - 1}") | (F.size(csv_text.fields(F.col(_MISFIT))) > width)
+    complaint = F.format_string("cannot read %s: a record has more fields than the header", "_metadata.file_path")
+    return F.when(F.isnotnull(_MISFIT) & has_surplus, F.raise_error(complaint)).otherwise(True)
+
+
+def _file_order() -> Column:
+    """Sorts like the records of the input: by file name, then by place in the file."""
+    return F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+
+
+def _plain_path(uri: str) -> str:
+    return unquote(uri).replace(":///", ":/", 1)
 
 
 def read_json_table(
-    spark: SparkSession, path: str, columns: Iterable[str], order_column: str | None = None
+    spark: SparkSession, path: str, columns: Collection[str], order_column: str | None = None
 ) -> DataFrame:
     """Read files that each hold an array of flat records, as the declared text columns.
 
-    Other keys are ignored. A column that none of the records has is left out, as it would be from
-    a CSV file. ``order_column`` is as in ``read_csv_table``.
+    Keys must match exactly, and others are ignored. A column that none of the records has is left out,
+    as it would be from a CSV file. ``order_column`` is as in ``read_csv_table``.
     """
-    options = {"multiLine": True, "mode": "FAILFAST", "primitivesAsString": True}
-    keys = spark.read.options(**options).json(path).columns
-    declared = [name for name in columns if name in keys or not keys]
-    if order_column in keys:
-        declared.append(order_column)
-    table = spark.read.options(**options).schema(ddl(dict.fromkeys(declared or keys, "string"))).json(path)
-    return table.withColumn(order_column, _file_order()) if order_column and order_column not in keys else table
+
+    def read(names: Iterable[str], data_type: str) -> DataFrame:
+        return spark.read.json(path, ddl(dict.fromkeys(names, data_type)), multiLine=True, mode="FAILFAST")
+
+    wanted = [*columns, order_column] if order_column else list(columns)
+    # As a variant, a key that is null differs from one that is absent. Usually the first record has them all.
+    keys = read(wanted, "variant").select(*(F.isnotnull(quoted(name)).alias(name) for name in wanted))
+    unseen = set(wanted)
+    with naming_unreadable_files():
+        while unseen and (record := keys.where(" OR ".join(map(quoted, unseen))).first()):
+            unseen = {name for name in unseen if not record[name]}
+        if len(unseen) == len(wanted) and keys.isEmpty():
+            unseen -= set(columns)
+    numbering = [_file_order().alias(order_column)] if order_column in unseen else []
+    return read(wanted, "string").select(*(quoted(name) for name in wanted if name not in unseen), *numbering)
+
+
+@contextmanager
+def naming_unreadable_files() -> Iterator[None]:
+    """Report a task that failed on a damaged file as an ``InputError`` with that file's name."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        if found := _FILE_COMPLAINT.search(str(error)):
+            raise InputError(found["ours"] or f"cannot read {found['file']}") from error
+        raise
 
 
 def write_table(df: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:

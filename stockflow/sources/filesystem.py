@@ -17,7 +17,7 @@ def escape_glob(path: str) -> str:
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system and path objects of a path."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -39,6 +39,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in files.listStatus(location)) if files.exists(location) else []
 
 
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a UTF-8 file, compressed or not, that isn't blank; None if there is none."""
+    jvm, (files, location) = spark._jvm, resolve(spark, path)
+    codecs = getattr(jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(files.getConf())
+    codec, stream = codecs.getCodec(location), files.open(location)
+    try:
+        text = getattr(jvm, "java.io.InputStreamReader")(codec.createInputStream(stream) if codec else stream, "UTF-8")
+        lines = iter(getattr(jvm, "java.io.BufferedReader")(text).readLine, None)
+        return next((bare for line in lines if (bare := line.removeprefix("\N{BYTE ORDER MARK}")).strip()), None)
+    finally:
+        stream.close()
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a small bookkeeping file."""
     files, location = resolve(spark, path)

@@ -1,11 +1,14 @@
 """The raw feeds in a folder, found by table name."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.errors import InputError
 from stockflow.schemas import LOAD_INPUTS, RAW_COLUMNS, UNNUMBERED_FEEDS
-from stockflow.session import run_together, tuned
+from stockflow.session import run_together
+from stockflow.settings import DEFAULTS, Settings
 from stockflow.sources import filesystem
 from stockflow.sources.files import read_csv_table, read_json_table
 
@@ -16,19 +19,23 @@ class RawFolder(dict[str, DataFrame]):
     """The tables ``<name>.parquet``, ``<name>.csv`` or ``<name>.json`` of a folder, opened on first use.
 
     ``row_no`` decides which of several rows for one key counts. Text files without that column
-    get one that follows the order of their records. The session is ``tuned`` for such feeds.
+    get one that follows the order of their records.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS):
         super().__init__()
-        self.spark = tuned(spark)
+        self.spark = spark
         self.folder = folder
+        self._line_breaks = settings.csv_line_breaks
 
     def locate(self, name: str) -> str | None:
         """The path of a table, if it is there."""
         paths = (filesystem.child(self.folder, f"{name}.{suffix}") for suffix in FORMATS)
         return next((path for path in paths if filesystem.exists(self.spark, path)), None)
 
+    def __contains__(self, name: str) -> bool:
+        return super().__contains__(name) or self.locate(name) is not None
+
     def __missing__(self, name: str) -> DataFrame:
         path = self.locate(name)
         if path is None:
@@ -40,22 +47,31 @@ class RawFolder(dict[str, DataFrame]):
         if path.endswith(".json"):
             table = read_json_table(self.spark, path, RAW_COLUMNS[name], order_column="row_no")
         else:
-            table = read_csv_table(self.spark, path, order_column=None if name in UNNUMBERED_FEEDS else "row_no")
+            table = read_csv_table(
+                self.spark,
+                path,
+                order_column=None if name in UNNUMBERED_FEEDS else "row_no",
+                columns=RAW_COLUMNS[name],
+                keys=LOAD_INPUTS.get(name, ()),
+                line_breaks=self._line_breaks,
+            )
         table = table.select(*(column for column in ("row_no", *RAW_COLUMNS[name]) if column in table.columns))
         has_own_numbers = ("row_no", "string") in table.dtypes
         return table.withColumn("row_no", F.col("row_no").cast("bigint")) if has_own_numbers else table
 
 
-def load_raw_inputs(spark: SparkSession, folder: str) -> RawFolder:
-    """Open the six inputs of a load. One error names every missing table and key column."""
-    raw = RawFolder(spark, folder)
+def load_raw_inputs(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, required: Iterable[str] = LOAD_INPUTS
+) -> RawFolder:
+    """Open the required feeds, by default the six of a load. One error names every missing table and key column."""
+    raw = RawFolder(spark, folder, settings)
 
     def lacks(name: str) -> list[str]:
         if raw.locate(name) is None:
             return [f"table {name}"]
         return [f"column {name}.{column}" for column in LOAD_INPUTS[name] if column not in raw[name].columns]
 
-    checks = run_together(spark, lacks, LOAD_INPUTS)
+    checks = run_together(spark, lacks, required)
     if missing := [item for items in checks.values() for item in items]:
         raise InputError(f"missing in {folder}: {', '.join(missing)}")
     return raw

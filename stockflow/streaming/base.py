@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stockflow.schemas import RAW_COLUMNS, UNNUMBERED_FEEDS, ddl
-from stockflow.session import tuned
 from stockflow.sources import filesystem
 from stockflow.sources.stored_table import Change, StoredTable
 
@@ -23,7 +22,7 @@ def read_feed(spark: SparkSession, path: str, table: str, file_format: str = "pa
     if filesystem.is_file(spark, path):
         # The file source takes folders and patterns only, so the last character becomes a pattern.
         path = re.sub(r".$", r"[\g<0>]", path)
-    return tuned(spark).readStream.load(path, file_format, ddl(columns), **options)
+    return spark.readStream.load(path, file_format, ddl(columns), **options)
 
 
 class StreamJob(ABC):

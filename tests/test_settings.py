@@ -45,6 +45,12 @@ def test_date_bounds_keep_a_stray_year_from_widening_every_series(spark, tmp_pat
     assert tuples(data.fact_inventory) == [(day(2), "S", "A", 8, 0, 4), (day(2), "S", "C", 0, 1, 0)]
 
 
+def test_opening_a_folder_leaves_the_session_as_it_is(spark, tiny_dir):
+    own = spark.newSession()
+    Warehouse.open(own, tiny_dir).fact_sales.collect()
+    assert [own.conf.get(key, None) for key in RUNTIME_SETTINGS] == [None] * len(RUNTIME_SETTINGS)
+
+
 def test_tuning_leaves_the_owners_choices_alone(spark):
     key = "spark.sql.files.openCostInBytes"
     spark.conf.set(key, "7m")

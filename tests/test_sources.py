@@ -1,5 +1,6 @@
 """Reading text files, auditing feeds, and the shared scratch folder."""
 
+import gzip
 import json
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,11 +8,12 @@ from types import SimpleNamespace
 import pandas as pd
 import pytest
 
-from stockflow.errors import ConfigurationError
+from stockflow.errors import ConfigurationError, InputError
 from stockflow.plans.cleaning.queries import validate_raw_inputs
 from stockflow.schemas import LOAD_INPUTS, RAW_COLUMNS
 from stockflow.sources import scratch
-from stockflow.sources.files import read_csv_table, read_json_table, write_table
+from stockflow.sources.files import naming_unreadable_files, read_csv_table, read_json_table, write_table
+from stockflow.sources.raw import RawFolder
 from tests.chain import write_feeds
 from tests.support import assert_rows, day, frame, tuples
 
@@ -46,6 +48,56 @@ def test_part_files_may_have_different_headers(spark, tmp_path):
     assert tuples(read_csv_table(spark, str(tmp_path)), "a", "b", "c") == [("1", "2", None), ("4", None, "3")]
 
 
+def test_hundreds_of_part_files_in_one_task_lose_no_row(spark, tmp_path):
+    for number in range(800):
+        (tmp_path / f"{number}.csv").write_text(f"n,side\n{number},a\n{number},b\n")
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        table = read_csv_table(spark, str(tmp_path))
+        assert 800 / table.rdd.getNumPartitions() > 128
+        assert tuples(table) == sorted((str(number), side) for number in range(800) for side in "ab")
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
+# The damage is made up for the test.
+@pytest.mark.parametrize(
+    "content, complaint",
+    [
+        ('id,units\n1,"3\n2,4\n', "is not closed"),
+        ('id,units\n1,"3\n2,"a,b"\n', "is not closed"),
+        ('id,units\n1,"3\n2,4\n3,"5\n4,6\n', ""),
+        ("id,units\n1,1,250\n", "more fields than the header"),
+        ("id,units\n1,,250\n", "more fields than the header"),
+        ('id,units\n1,"a\nb"\n2,1,250\n', "more fields than the header"),
+        ("1,3\n2,4\n", "header lacks id"),
+    ],
+)
+def test_a_damaged_csv_file_fails_the_read_by_name(spark, tmp_path, content, complaint):
+    (tmp_path / "good.csv").write_text("id,units\n0,1\n")
+    (tmp_path / "damaged.csv").write_text(content)
+    with pytest.raises(InputError, match=f"damaged.csv.*{complaint}"), naming_unreadable_files():
+        read_csv_table(spark, str(tmp_path), keys=["id"]).select("id").collect()
+
+
+def test_short_records_and_compressed_files_are_read(spark, tmp_path):
+    (tmp_path / "t.csv.gz").write_bytes(gzip.compress(b'id,size\n1\n2,5" nail\n'))
+    assert tuples(read_csv_table(spark, str(tmp_path))) == [("1", None), ("2", '5" nail')]
+
+
+def test_without_line_breaks_an_open_quote_ends_with_its_line(spark, tmp_path):
+    (tmp_path / "t.csv").write_text('id,units\n1,"3\n2,4\n')
+    assert tuples(read_csv_table(spark, str(tmp_path), line_breaks=False)) == [("1", "3"), ("2", "4")]
+
+
+def test_extra_columns_that_differ_only_in_case_are_ignored(spark, tmp_path):
+    (tmp_path / "calendar.csv").write_text("Date,date,ROW_NO\nno,2024-01-01,x\n")
+    (tmp_path / "products.json").write_text('[{"SKU_ID": "no", "sku_id": "A", "note": 1, "Note": 2, "Price": 3}]')
+    raw = RawFolder(spark, str(tmp_path))
+    assert tuples(raw["calendar"].drop("row_no")) == [("2024-01-01",)]
+    assert tuples(raw["products"].drop("row_no")) == [("A",)]
+
+
 def test_json_has_the_declared_columns_that_occur(spark, tmp_path):
     (tmp_path / "t.json").write_text('[{"b": 1.5, "a": null, "extra": {}},\n {"b": "x"}]')
     table = read_json_table(spark, str(tmp_path / "t.json"), ["a", "b", "c"])
