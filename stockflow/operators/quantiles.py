@@ -1,72 +1,51 @@
 """Exact quantiles of a column, however many distinct values it has."""
 
-from collections.abc import Mapping, Sequence
-from functools import cached_property
+from collections.abc import Sequence
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.operators.ranking import running_totals
-
-MAX_DISTINCT_IN_MEMORY = 20_000
+# A slice holds the values that agree to about one part in this many.
+SLICE_PRECISION = 4096
 
 
 class Quantiles:
     """Linearly interpolated quantiles of the non-null ``value``, each row counting ``weight`` times.
 
-    Spark's ``percentile`` holds a group's distinct values in one task. It is used only once they
-    are known to number at most ``max_distinct``; beyond that, values are ranked across tasks.
+    Spark's ``percentile`` holds all distinct values of a group in one task. Here rows are first counted
+    per narrow slice of values, and only the few slices that hold a wanted rank are then sorted.
     """
 
-    def __init__(
-        self, df: DataFrame, value: str, weight: str | None = None, max_distinct: int = MAX_DISTINCT_IN_MEMORY
-    ):
-        copies = F.col(weight) if weight else F.lit(1)
-        rows = df.withColumns({"_value": F.col(value).cast("double"), "_weight": copies.cast("bigint")})
-        self._rows = rows.where("_value IS NOT NULL")
-        self._max_distinct = max_distinct
+    def __init__(self, df: DataFrame, value: str, weight: str | None = None):
+        number, copies = F.col(value).cast("double"), F.col(weight) if weight else F.lit(1)
+        narrow_slice = F.signum(number) * F.rint(F.log1p(F.abs(number)) * SLICE_PRECISION)
+        columns = {"_value": number, "_weight": copies.cast("bigint"), "_slice": narrow_slice}
+        self._rows = df.where(F.isnotnull(number)).withColumns(columns)
 
     def overall(self, *fractions: float) -> list[float | None]:
         """The quantiles over all rows; None if there are no values."""
-        if self._histogram is None:
-            return list(self._by_rank([], {f"q{i}": fraction for i, fraction in enumerate(fractions)}).first())
-        if not self._histogram:
-            return [None] * len(fractions)
-        values, counts = map(np.array, zip(*self._histogram))
-        ends = counts.cumsum()
-        positions = (ends[-1] - 1) * np.array(fractions)
-        low = values[ends.searchsorted(np.floor(positions), side="right")]
-        high = values[ends.searchsorted(np.ceil(positions), side="right")]
-        return (low + (high - low) * (positions % 1)).tolist()
+        return list(self.per_group([], **{f"q{i}": fraction for i, fraction in enumerate(fractions)}).first())
 
     def per_group(self, by: Sequence[str], **fractions: float) -> DataFrame:
-        """One row per group that has values, with a column for each named fraction."""
-        if self._histogram is None:
-            return self._by_rank(by, fractions)
-        quantiles = (F.percentile("_value", float(p), F.col("_weight")).alias(name) for name, p in fractions.items())
-        return self._rows.groupBy(*by).agg(*quantiles)
-
-    @cached_property
-    def _histogram(self) -> list[tuple[float, int]] | None:
-        """The distinct values in order with their counts, or None if there are too many."""
-        counts = self._counts([]).limit(self._max_distinct + 1).collect()
-        return sorted(map(tuple, counts)) if len(counts) <= self._max_distinct else None
-
-    def _counts(self, by: Sequence[str]) -> DataFrame:
-        return self._rows.groupBy(*by, "_value").agg(F.sum("_weight").alias("_count"))
-
-    def _by_rank(self, by: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
-        ranked = running_totals(self._counts(by), ["_value"], by, _through=F.col("_count"))
-        sizes = ranked.groupBy(*by).agg(F.sum("_count").alias("_size"))
-        sized = ranked.join(sizes, list(by)) if by else ranked.withColumn("_size", sizes.scalar())
-
-        def value_at(position: Column) -> Column:
-            return F.min(F.when(F.col("_through") > position, F.col("_value")))
-
-        def quantile(fraction: float) -> Column:
-            position = (F.col("_size") - 1) * float(fraction)
+        """One row per group that has values, with a column for each named fraction. ``by`` must not be null."""
+        positions = {name: (F.col("_size") - 1) * float(fraction) for name, fraction in fractions.items()}
+        ranks = F.array(*(side(position) for position in positions.values() for side in (F.floor, F.ceil)))
+        group, before, count = Window.partitionBy(*by), F.col("_before"), F.col("_count")
+
+        counts = self._rows.groupBy(*by, "_slice", "_value").agg(F.sum("_weight").alias("_count"))
+        slices = counts.groupBy(*by, "_slice").agg(F.sum(count).alias("_count"))
+        placed = slices.withColumns(
+            {"_before": F.sum(count).over(group.orderBy("_slice")) - count, "_size": F.sum(count).over(group)}
+        )
+        wanted = placed.where(F.exists(ranks, lambda rank: (before <= rank) & (rank < before + count)))
+        within_slice = F.sum(count).over(Window.partitionBy(*by, "_slice").orderBy("_value"))
+        ranked = counts.join(wanted.drop("_count"), [*by, "_slice"]).withColumn("_through", before + within_slice)
+
+        def value_at(rank: Column) -> Column:
+            return F.min(F.when(F.col("_through") > rank, F.col("_value")))
+
+        def quantile(position: Column) -> Column:
             low, high = value_at(F.floor(position)), value_at(F.ceil(position))
             return low + (high - low) * F.max(position % 1)
 
-        return sized.groupBy(*by).agg(*(quantile(fraction).alias(name) for name, fraction in fractions.items()))
+        return ranked.groupBy(*by).agg(*(quantile(position).alias(name) for name, position in positions.items()))

@@ -107,14 +107,15 @@ def test_running_totals_with_a_hot_group_and_many_ties(spark, many_partitions, b
     assert_rows(totals, records(expected.assign(place=groups.cumcount() + 1, so_far=groups.x.cumsum())))
 
 
-@pytest.mark.parametrize("max_distinct", [5, 5000], ids=["ranked", "in memory"])
-def test_quantiles_are_exact_either_way(spark, many_partitions, max_distinct):
+@pytest.mark.parametrize("spread", [9, 1e-3], ids=["many slices", "few slices"])
+def test_quantiles_are_exact(spark, many_partitions, spread):
     rng = random.Random(8)
-    rows = [(rng.choice("aaabc"), rng.choice([None, 2.0, rng.gauss(0, 9)])) for _ in range(500)]
+    rows = [(rng.choice("aaabc"), rng.choice([None, 2.0, rng.gauss(2, spread)])) for _ in range(500)]
     rows += [("d", 1.0), ("e", None)]
     table = pd.DataFrame(rows, columns=["g", "x"]).dropna()
-    quantiles = Quantiles(frame(spark, "g string, x double", rows), "x", max_distinct=max_distinct)
-    assert quantiles.overall(0, 0.1, 0.5, 0.85, 1) == pytest.approx(table.x.quantile([0, 0.1, 0.5, 0.85, 1]).tolist())
+    quantiles = Quantiles(frame(spark, "g string, x double", rows), "x")
+    fractions = [0, 0.1, 0.5, 0.85, 1]
+    assert quantiles.overall(*fractions) == pytest.approx(table.x.quantile(fractions).tolist(), rel=1e-12)
     expected = table.groupby("g").x.quantile([0.2, 0.5]).unstack().reset_index()
     assert_rows(quantiles.per_group(["g"], low=0.2, median=0.5), records(expected))
 
