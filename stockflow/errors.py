@@ -15,3 +15,7 @@ class ValidationError(StockflowError):
 
 class ConfigurationError(StockflowError):
     """The settings, the session or a stored table are not set up for what was asked of them."""
+
+
+class ConvergenceError(StockflowError):
+    """An iterative fit used up its passes before it reached the promised accuracy."""

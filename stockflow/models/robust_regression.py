@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.errors import ConvergenceError
 from stockflow.functions.columns import double_literal
 from stockflow.operators.relational import constants
 from stockflow.sources.scratch import checkpoint
@@ -18,6 +19,7 @@ from stockflow.sources.scratch import checkpoint
 RELATIVE_GAP = 1e-4
 ABSOLUTE_GAP = 1e-7
 MAX_PASSES = 30
+MAX_SOLVER_STEPS = 200
 # Bands widen geometrically, so their number grows only with the logarithm of the largest residual.
 BANDS_PER_DOUBLING = 8
 
@@ -43,6 +45,8 @@ def fit_least_absolute_error(df: DataFrame, features: Sequence[str], target: str
         if least_error - bound <= RELATIVE_GAP * bound + ABSOLUTE_GAP:
             break
         candidate = candidate + correction
+    else:
+        raise ConvergenceError(f"the least absolute error was not reached in {MAX_PASSES} passes")
     figures = dict(zip(["intercept", *features, "mean_absolute_error"], map(double_literal, [*best, least_error])))
     return constants(df.sparkSession, {"training_rows": F.lit(size).cast("bigint"), **figures})
 
@@ -67,13 +71,13 @@ def _weighted_median_fit(design: np.ndarray, values: np.ndarray, weights: np.nda
     units = np.abs(design).max(axis=0).clip(min=1)
     design = design / units
     dual = np.zeros(len(values))
-    for _ in range(200):
+    for _ in range(MAX_SOLVER_STEPS):
         slack = weights - np.abs(dual)
         coefficients = np.linalg.lstsq(design * slack[:, None], values * slack, rcond=None)[0]
         residuals = values - design @ coefficients
         error, bound = weights @ np.abs(residuals), dual @ residuals
         if error - bound <= (RELATIVE_GAP * error + ABSOLUTE_GAP) / 100:
-            break
+            return coefficients / units, bound
         direction = slack**2 * residuals
         dual += 2 / 3 * direction / np.maximum(direction / (weights - dual), -direction / (weights + dual)).max()
-    return coefficients / units, bound
+    raise ConvergenceError(f"the weighted median fit did not settle in {MAX_SOLVER_STEPS} steps")

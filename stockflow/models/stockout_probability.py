@@ -1,7 +1,8 @@
 """The chance that a series in stock runs out within a week, by logistic regression.
 
-An example is a series on one day, described only by what was known on that day. Examples lie a
-week apart, so that their outcomes don't overlap and all are settled by the day that is scored.
+An example is a series on one day, described only by what was known on that day. Only examples whose
+outcome is settled by the day that is scored are learned from. They lie ``spacing_days`` apart: by
+default a week, so that every day counts in exactly one outcome.
 """
 
 from datetime import date, timedelta
@@ -27,31 +28,37 @@ TRACK_RECORD_DAYS = 56
 CERTAIN_LOG_COVER = 2.0
 
 
-def stockout_probabilities(stock: Timelines, sales_rows: DataFrame, raw_orders: DataFrame) -> DataFrame:
+def stockout_probabilities(
+    stock: Timelines, sales_rows: DataFrame, raw_orders: DataFrame, spacing_days: int = HORIZON_DAYS
+) -> DataFrame:
     """Score the series in stock a week before the last day, beside whether they then ``ran_out``."""
     last_day = stock.period.end - timedelta(HORIZON_DAYS)
     scoring_day = date_literal(last_day)
     # Later orders go before repeats are dropped, or one could hide an earlier order with the same id.
     orders = clean_purchase_orders(raw_orders.where(as_date("order_date") <= scoring_day))
     features = _features()
-    examples = checkpoint(weekly_examples(stock, sales_rows, orders, last_day)).select("*", *named(features))
-    probability = _fit(examples.where(F.col("date") < scoring_day), list(features))
+    situations = checkpoint(spaced_examples(stock, sales_rows, orders, last_day, spacing_days))
+    examples = situations.select("*", *named(features))
+    probability = _fit(examples.where(F.col("date") <= F.date_sub(scoring_day, HORIZON_DAYS)), list(features))
     scored = examples.where(F.col("date") == scoring_day)
     return scored.select(*SERIES, "on_hand_units", "ran_out", probability.alias("probability"))
 
 
-def weekly_examples(stock: Timelines, sales_rows: DataFrame, orders: DataFrame, last_day: date) -> DataFrame:
-    """The situation and outcome of every series in stock on ``last_day``, and on each day whole weeks before."""
+def spaced_examples(
+    stock: Timelines, sales_rows: DataFrame, orders: DataFrame, last_day: date, spacing_days: int = HORIZON_DAYS
+) -> DataFrame:
+    """The situation and outcome of every series in stock on ``last_day``, and every ``spacing_days`` before."""
     period, today = stock.period, F.col("today")
     placed = orders.where((F.col("order_qty") > 0) & (F.col("order_date") <= date_literal(last_day))).select(
         *SERIES,
         F.greatest(period.position_of("order_date"), F.lit(0)).alias("placed"),
         period.position_of("expected_receipt_date").alias("due"),
     )
-    # One order per day is kept, so a series' list is no longer than the period.
+    # Of one day's orders that are due after the period only the first can matter, which bounds a series' list.
     order_lists = (
-        placed.groupBy(*SERIES, "placed")
-        .agg(F.max("due").alias("due"))
+        placed.where("due > placed")
+        .groupBy(*SERIES, "placed", F.least("due", F.lit(period.days)))
+        .agg(F.min("due").alias("due"))
         .groupBy(*SERIES)
         .agg(F.collect_list(F.struct("placed", "due")).alias("orders"))
     )
@@ -61,7 +68,7 @@ def weekly_examples(stock: Timelines, sales_rows: DataFrame, orders: DataFrame,
         return F.slice(measure, F.greatest(today + 2 - days, F.lit(1)), F.least(today + 1, F.lit(days)))
 
     last = (last_day - period.start).days
-    example_days = F.sequence(F.lit(last), F.lit(min(last, 0)), F.lit(-HORIZON_DAYS))
+    example_days = F.sequence(F.lit(last), F.lit(min(last, 0)), F.lit(-spacing_days))
     open_orders = F.filter("orders", lambda order: (order["placed"] <= today) & (order["due"] > today))
     track_record = trailing("on_hand_units", TRACK_RECORD_DAYS)
     return (

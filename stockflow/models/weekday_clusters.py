@@ -1,13 +1,15 @@
 """Series grouped by how their sales spread over the week, by k-means.
 
 MLlib's k-means seeds by partition, so its groups change with the layout of the input. Here the
-seeds come from a sample chosen by hash, and Lloyd's passes over all series are aggregations.
+seeds come from a weighted pick over all shapes, made by hash, in which unusual shapes are the likeliest
+(a lightweight coreset; Bachem, Lucic and Krause, 2018). Lloyd's passes over all series are aggregations.
 """
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.errors import ConvergenceError
 from stockflow.functions.arrays import array_sum, once
 from stockflow.functions.numeric import rounded
 from stockflow.schemas import SERIES
@@ -16,7 +18,7 @@ from stockflow.sources.scratch import checkpoint
 WEEKDAYS = range(7)
 # Shares are rounded far below any real difference, so that proportional series get equal shapes.
 SHARE_PLACES = 12
-SEED_SAMPLE = 2000
+CORESET_SIZE = 2000
 SEED_TRIALS = 16
 MAX_PASSES = 100
 # Passes stop once at most this share of the series would still change its group.
@@ -39,10 +41,10 @@ def weekday_shapes(fact_sales: DataFrame) -> DataFrame:
 def cluster_shapes(shapes: DataFrame, k: int = 4) -> DataFrame:
     """Each series' ``cluster_no`` from 1, and its ``distance`` from the mean shape of that cluster."""
     shapes = checkpoint(shapes)
-    sample = shapes.select("shape").distinct().orderBy(F.xxhash64("shape"), "shape").limit(SEED_SAMPLE).collect()
-    if not sample:
+    if shapes.isEmpty():
         return shapes.drop("shape").withColumns({"cluster_no": F.lit(1), "distance": F.lit(0.0)})
-    centres = _seed(np.array([row.shape for row in sample]), min(k, len(sample)))
+    sample, weights = _coreset(shapes)
+    centres = _seed(sample, weights, min(k, len(sample)))
     means, _ = _lloyd_pass(shapes, centres, centres)
     for _ in range(MAX_PASSES):
         proposal = _with_empty_reseeded(shapes, means)
@@ -50,6 +52,8 @@ def cluster_shapes(shapes: DataFrame, k: int = 4) -> DataFrame:
         if moving <= SETTLED and np.array_equal(proposal, means):
             break
         centres, means = proposal, next_means
+    else:
+        raise ConvergenceError(f"the clusters did not settle in {MAX_PASSES} passes")
     distance = F.sqrt(F.element_at(_squared_distances(means), F.col("cluster_no")))
     return shapes.withColumn("cluster_no", _nearest(centres)).withColumn("distance", distance).drop("shape")
 
@@ -91,22 +95,35 @@ def _with_empty_reseeded(shapes: DataFrame, means: np.ndarray) -> np.ndarray:
     return centres
 
 
-def _seed(sample: np.ndarray, k: int) -> np.ndarray:
-    """The best of several k-means++ runs on distinct shapes."""
+def _coreset(shapes: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shapes, drawn by their series and distance from the mean, with the series that each stands for."""
+    shares = [F.get("shape", weekday) for weekday in WEEKDAYS]
+    mean, variance = shapes.agg(F.array(*map(F.avg, shares)), sum(map(F.var_pop, shares))).first()
+    remoteness = _squared_distances(np.round([mean], SHARE_PLACES))[0] / (round(variance, SHARE_PLACES) or 1.0)
+    draw = (F.pmod(F.xxhash64("shape"), F.lit(2**52)) + 1) / 2**52
+    ranked = shapes.groupBy("shape").agg(F.count("*").alias("series"), (F.count("*") * (1 + remoteness)).alias("claim"))
+    drawn = ranked.withColumn("priority", F.col("claim") / draw).orderBy(F.desc("priority"), "shape")
+    rows = drawn.limit(CORESET_SIZE + 1).collect()
+    cutoff = rows.pop().priority if len(rows) > CORESET_SIZE else 0.0
+    return np.array([row.shape for row in rows]), np.array([row.series * max(1, cutoff / row.claim) for row in rows])
+
+
+def _seed(sample: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+    """The best of several k-means++ runs on weighted, distinct shapes."""
     random = np.random.default_rng(0)
 
     def distances(centres: np.ndarray) -> np.ndarray:
         return ((sample[:, None] - centres) ** 2).sum(axis=2)
 
     def trial() -> np.ndarray:
-        centres = random.choice(sample, 1)
+        centres = random.choice(sample, 1, p=weights / weights.sum())
         while len(centres) < k:
-            gaps = distances(centres).min(axis=1)
+            gaps = weights * distances(centres).min(axis=1)
             centres = np.vstack([centres, random.choice(sample, p=gaps / gaps.sum())])
         for _ in range(15):
             nearest = distances(centres).argmin(axis=1)
             for cluster in np.unique(nearest):
-                centres[cluster] = sample[nearest == cluster].mean(axis=0)
+                centres[cluster] = np.average(sample, axis=0, weights=weights * (nearest == cluster))
         return centres
 
-    return min((trial() for _ in range(SEED_TRIALS)), key=lambda centres: distances(centres).min(axis=1).sum())
+    return min((trial() for _ in range(SEED_TRIALS)), key=lambda centres: weights @ distances(centres).min(axis=1))

@@ -7,12 +7,15 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from stockflow.models import queries
+from stockflow.errors import ConvergenceError
+from stockflow.models import queries, robust_regression, weekday_clusters
 from stockflow.models.robust_regression import fit_least_absolute_error
+from stockflow.models.stockout_probability import spaced_examples
 from stockflow.models.weekday_clusters import cluster_shapes, weekday_shapes
+from stockflow.plans.warehouse import Warehouse
 from tests import brute_force
 from tests.brute_force import FEATURES, KEY
-from tests.chain import DAYS, copy_feeds
+from tests.chain import DAYS, copy_feeds, write_feeds
 from tests.support import assert_rows, day, frame, records, sql_table, tuples
 
 DAY = ["date", *KEY]
@@ -153,3 +156,31 @@ def test_models_cope_with_a_single_day(spark, tiny_dir):
     assert tuples(queries.learned_demand_forecast(spark, tiny_dir), "forecast") == [(0,), (0,)]
     for query in (queries.true_demand_model, queries.stockout_probability_model, queries.weekday_shape_clusters):
         assert query(spark, tiny_dir).isEmpty()
+
+
+def test_each_of_two_orders_placed_on_one_day_is_awaited(spark, tmp_path):
+    orders = [(f"PO{due}", day(2), "S", "A", 5, None, day(due)) for due in (4, 20)]
+    stock = [(day(n), "S", "A", 9) for n in (1, 12)]
+    data = Warehouse.open(spark, write_feeds(tmp_path, inventory_daily=stock, purchase_orders=orders))
+    examples = spaced_examples(data.stock, data.sales_rows, data.orders, day(5), spacing_days=1)
+    assert [days for _, days in tuples(examples, "date", "days_to_delivery")] == [None, 2, 1, 16, 15]
+
+
+def many_shapes(spark, *rare):
+    flat = np.random.default_rng(0).dirichlet([5000] * 7, 3000).tolist()
+    return frame(spark, "sku_id int, shape array<double>", enumerate([*rare, *flat]))
+
+
+def test_a_rare_shape_is_seeded_however_few_shapes_are_drawn(spark, monkeypatch):
+    monkeypatch.setattr(weekday_clusters, "CORESET_SIZE", 30)
+    (_, rare), *others = tuples(cluster_shapes(many_shapes(spark, [1.0] + [0.0] * 6), k=2), "sku_id", "cluster_no")
+    assert {cluster for _, cluster in others} == {3 - rare}
+
+
+def test_a_fit_that_runs_out_of_passes_fails(spark, monkeypatch):
+    for module in (robust_regression, weekday_clusters):
+        monkeypatch.setattr(module, "MAX_PASSES", 1)
+    with pytest.raises(ConvergenceError):
+        fit_least_absolute_error(frame(spark, "x int, y double", [(0, 5), (1, 9), (2, 11)]), ["x"], "y")
+    with pytest.raises(ConvergenceError):
+        cluster_shapes(many_shapes(spark))
