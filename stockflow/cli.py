@@ -15,7 +15,7 @@ from stockflow.jobs.etl import run_etl
 from stockflow.jobs.incremental import apply_delivery
 from stockflow.session import get_session
 from stockflow.settings import DEFAULTS, Settings
-from stockflow.sources.files import write_table
+from stockflow.sources.files import naming_unreadable_files, write_table
 
 FORMATS = ("csv", "parquet")
 
@@ -30,7 +30,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("stockflow").setLevel(logging.INFO)
     try:
-        options.run(get_session(), options).show(options.show, truncate=False)
+        with naming_unreadable_files():
+            options.run(get_session(), options).show(options.show, truncate=False)
     except StockflowError as error:
         print(f"stockflow: {error}", file=sys.stderr)
         return 1
@@ -42,8 +43,8 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _analyze(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    formats = {"curated_format": options.curated_format, "report_format": options.format}
-    return run_analysis(spark, options.curated_folder, options.report_folder, _settings(options), **formats)
+    folders, formats = (options.curated_folder, options.report_folder), (options.curated_format, options.format)
+    return run_analysis(spark, *folders, _settings(options), *formats, limits_folder=options.limits)
 
 
 def _deliver(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -52,10 +53,13 @@ def _deliver(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     query = queries()[options.name]
+    accepted = inspect.getfullargspec(query)
     arguments = [spark, options.raw_folder, *([options.keep] if options.keep else [])]
-    if len(arguments) > len(inspect.signature(query).parameters):
+    if len(arguments) > len(accepted.args):
         raise ConfigurationError(f"{options.name} stores nothing that --keep could hold")
-    result = query(*arguments)
+    if options.settings and "settings" not in accepted.kwonlyargs:
+        raise ConfigurationError(f"no setting affects {options.name}")
+    result = query(*arguments, settings=_settings(options)) if options.settings else query(*arguments)
     return write_table(result, options.output, options.format) if options.output else result
 
 
@@ -79,11 +83,9 @@ def _parser() -> argparse.ArgumentParser:
     analyze.add_argument("report_folder")
     analyze.add_argument("--curated-format", choices=FORMATS, default="csv")
     analyze.add_argument("--format", choices=FORMATS, default="parquet", help="of the reports")
+    analyze.add_argument("--limits", metavar="FOLDER", help="raw products and planning settings that limit orders")
     analyze.set_defaults(run=_analyze)
 
-    for command in (load, analyze):
-        command.add_argument("--settings", metavar="FILE", help="a TOML file with the business parameters to change")
-
     deliver = commands.add_parser("deliver", help="merge one delivery of sales and snapshots into the stored facts")
     deliver.add_argument("id", help="names the delivery; one that was applied before is ignored")
     deliver.add_argument("delivery_folder")
@@ -99,5 +101,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--keep", metavar="FOLDER", help="for what the query stores: stream state, a model, rejects")
     query.set_defaults(run=_query)
 
+    for command in (load, analyze, query):
+        command.add_argument("--settings", metavar="FILE", help="a TOML file with the business parameters to change")
+
     commands.add_parser("list", help="name and describe the queries")
     return parser

@@ -18,6 +18,7 @@ from stockflow.plans.facts.quality import profile_tables, quality_summary
 from stockflow.plans.forecast import backtest, scores
 from stockflow.plans.replenishment import impact, policy
 from stockflow.plans.risk import segments, stockouts
+from stockflow.plans.warehouse import Warehouse
 from stockflow.schemas import FACT_INVENTORY, FACT_SALES, REPLENISHMENT_INPUTS
 from stockflow.session import run_together
 from stockflow.settings import DEFAULTS, Settings
@@ -34,17 +35,23 @@ def run_analysis(
     settings: Settings = DEFAULTS,
     curated_format: str = "csv",
     report_format: str = "parquet",
+    limits_folder: str | None = None,
 ) -> DataFrame:
     """Replace every report in ``report_folder`` and return each one's row count as written.
 
-    The profile of the curated tables is logged.
+    The profile of the curated tables is logged. Orders are unlimited, unless ``limits_folder`` names raw
+    feeds whose products and planning settings give the minimum order, shelf life and capacity.
     """
 
     def write(name: str, report: DataFrame) -> DataFrame:
         return write_table(report, child(report_folder, name), report_format)
 
+    limits = Warehouse.open(spark, limits_folder, settings) if limits_folder else None
+    if limits and not any(name in limits.raw for name in ("products", "planning_settings")):
+        raise InputError(f"missing in {limits_folder}: table products or table planning_settings")
     with working_folder(spark, "analysis") as staging:
-        written = _Analysis(spark, _load(spark, curated_folder, curated_format, staging), settings, write).run()
+        curated = _load(spark, curated_folder, curated_format, staging)
+        written = _Analysis(spark, curated, settings, write, limits).run()
     return quality_summary(written).withColumnRenamed("table_name", "report").drop("outlier_count")
 
 
@@ -70,6 +77,7 @@ class _Analysis:
         curated: Mapping[str, DataFrame],
         settings: Settings,
         write: Callable[[str, DataFrame], DataFrame],
+        limits: Warehouse | None,
     ):
         self.spark = spark
         self.curated = curated
@@ -78,6 +86,7 @@ class _Analysis:
         self.inputs = curated[REPLENISHMENT_INPUTS]
         self.settings = settings
         self.write = write
+        self.limits = limits
         self.written: dict[str, DataFrame] = {}
 
     def run(self) -> dict[str, DataFrame]:
@@ -143,6 +152,9 @@ class _Analysis:
 
     def orders(self) -> None:
         """The order policy and what it is worth."""
-        plan = policy.replenishment_policy(self.inputs, self.stock, self.sales, self.settings)
+        inputs = self.inputs
+        if self.limits:
+            inputs = policy.with_order_limits(inputs, self.limits.catalog, self.limits.planning_settings)
+        plan = policy.replenishment_policy(inputs, self.stock, self.sales, self.settings)
         self.publish(replenishment_policy=plan)
         self.publish(impact_summary=impact.impact_summary(self.written["replenishment_policy"], self.settings))

@@ -7,40 +7,48 @@ from stockflow.jobs.etl import curated_tables
 from stockflow.jobs.upserts import DailySalesTotals, ProductList
 from stockflow.plans.facts.quality import profile_tables
 from stockflow.plans.warehouse import StoredWarehouse, Warehouse
+from stockflow.settings import DEFAULTS, Settings
 from stockflow.sources.curated import read_curated, write_curated
 from stockflow.sources.scratch import new_folder
-from stockflow.sources.uploads import parse_product_files, parse_sales_files
+from stockflow.sources.uploads import parse_product_files, parse_sales_files, read_uploads
 
 
-def _curate(spark: SparkSession, data_dir: str) -> str:
+def _curate(spark: SparkSession, data_dir: str, settings: Settings) -> str:
     folder = new_folder(spark, "curated")
-    write_curated(spark, curated_tables(StoredWarehouse.open(spark, data_dir)), folder)
+    write_curated(spark, curated_tables(StoredWarehouse.open(spark, data_dir, settings)), folder)
     return folder
 
 
-def curated_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def curated_profile(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The type and null count of every curated column, after a round trip through CSV."""
-    return profile_tables(read_curated(spark, _curate(spark, data_dir)))
+    return profile_tables(read_curated(spark, _curate(spark, data_dir, settings)))
 
 
-def analysis_run(spark: SparkSession, data_dir: str, report_folder: str | None = None) -> DataFrame:
+def analysis_run(
+    spark: SparkSession, data_dir: str, report_folder: str | None = None, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Curate the feeds, write every report of the analysis, and count each one's rows."""
-    return run_analysis(spark, _curate(spark, data_dir), report_folder or new_folder(spark, "reports"))
+    curated = _curate(spark, data_dir, settings)
+    return run_analysis(spark, curated, report_folder or new_folder(spark, "reports"), settings)
 
 
-def merge_sales_restatements(spark: SparkSession, data_dir: str, table_folder: str | None = None) -> DataFrame:
+def merge_sales_restatements(
+    spark: SparkSession, data_dir: str, table_folder: str | None = None, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The stored daily sales totals after the stores' restated files are applied."""
-    data = Warehouse.open(spark, data_dir)
+    data = Warehouse.open(spark, data_dir, settings)
     totals = DailySalesTotals(spark, table_folder or new_folder(spark, "daily-sales"))
     totals.load(data.sales_rows)
-    totals.restate(parse_sales_files(data.raw["sales_files"]).records)
+    totals.restate(parse_sales_files(read_uploads(spark, data_dir, "sales_files")).records)
     return totals.table.read()
 
 
-def upsert_product_catalog(spark: SparkSession, data_dir: str, table_folder: str | None = None) -> DataFrame:
+def upsert_product_catalog(
+    spark: SparkSession, data_dir: str, table_folder: str | None = None, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The stored product list after the product files have updated known SKUs and added new ones."""
-    data = Warehouse.open(spark, data_dir)
+    data = Warehouse.open(spark, data_dir, settings)
     products = ProductList(spark, table_folder or new_folder(spark, "products"))
     products.load(data.catalog)
-    products.upsert(parse_product_files(data.raw["product_files"]).records)
+    products.upsert(parse_product_files(read_uploads(spark, data_dir, "product_files")).records)
     return products.table.read()

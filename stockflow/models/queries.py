@@ -9,37 +9,44 @@ from stockflow.models.weekday_clusters import cluster_shapes, weekday_shapes
 from stockflow.plans.facts.sales import CALENDAR_FEATURES
 from stockflow.plans.forecast.backtest import time_split
 from stockflow.plans.warehouse import Warehouse
+from stockflow.settings import DEFAULTS, Settings
 from stockflow.sources.scratch import new_folder
 
 
-def robust_demand_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def robust_demand_regression(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The pooled demand model fitted for the least absolute error, which is what it is scored by."""
-    data = Warehouse.open(spark, data_dir)
-    train, _ = time_split(data.daily_units, data.sales.period)
+    data = Warehouse.open(spark, data_dir, settings)
+    train, _ = time_split(data.daily_units, data.sales.period, settings.horizon_days)
     slopes = {"day_of_week": "weekday_slope", "promo_flag": "promo_slope", "holiday_flag": "holiday_slope"}
     return fit_least_absolute_error(train, CALENDAR_FEATURES, "units_sold").withColumnsRenamed(slopes)
 
 
-def weekday_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekday_shape_clusters(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Four groups of series with a similar week, so that each group can share its weekday factors."""
-    return cluster_shapes(weekday_shapes(Warehouse.open(spark, data_dir).sales.daily_rows()))
+    return cluster_shapes(weekday_shapes(Warehouse.open(spark, data_dir, settings).sales.daily_rows()))
 
 
-def learned_demand_forecast(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
+def learned_demand_forecast(
+    spark: SparkSession, data_dir: str, model_folder: str | None = None, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The last 28 days, forecast by a stored model of level, weekday, promotion and holiday effects."""
-    data = Warehouse.open(spark, data_dir).prepare("sales", "calendar", "catalog", "stores")
+    data = Warehouse.open(spark, data_dir, settings).prepare("sales", "calendar", "catalog", "stores")
     folder = model_folder or new_folder(spark, "sales-model")
-    return demand.learned_demand_forecast(data.sales, data.calendar, data.catalog, data.stores, folder)
+    tables = data.sales, data.calendar, data.catalog, data.stores
+    return demand.learned_demand_forecast(*tables, folder, settings.horizon_days)
 
 
-def true_demand_model(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
+def true_demand_model(
+    spark: SparkSession, data_dir: str, model_folder: str | None = None, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """What customers probably wanted on the stockout days of the last four weeks."""
-    data = Warehouse.open(spark, data_dir).prepare("sales_and_true_demand", "stock", "calendar", "catalog")
+    data = Warehouse.open(spark, data_dir, settings).prepare("sales_and_true_demand", "stock", "calendar", "catalog")
     folder = model_folder or new_folder(spark, "true-demand-model")
-    return demand.true_demand_estimates(data.sales_and_true_demand, data.stock, data.calendar, data.catalog, folder)
+    tables = data.sales_and_true_demand, data.stock, data.calendar, data.catalog
+    return demand.true_demand_estimates(*tables, folder, settings.horizon_days)
 
 
-def stockout_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def stockout_probability_model(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The chance, as of a week before the last day, that each series in stock would run out by then."""
-    data = Warehouse.open(spark, data_dir)
-    return stockout_probabilities(data.stock, data.sales_rows, data.raw["purchase_orders"])
+    data = Warehouse.open(spark, data_dir, settings)
+    return stockout_probabilities(data.stock, data.sales_rows, data.feed("purchase_orders"))

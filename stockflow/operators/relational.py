@@ -4,6 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockflow.functions.columns import named
 
@@ -22,6 +23,11 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> Da
     return rows.join(summary.hint("shuffle_hash"), list(keys), "left")
 
 
+def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
+    """A table with the given column types and no rows."""
+    return constants(spark, {name: F.lit(None).cast(data_type) for name, data_type in columns.items()}).limit(0)
+
+
 def constants(spark: SparkSession, columns: Mapping[str, Column]) -> DataFrame:
     """A table made of constant expressions, which unlike ``createDataFrame`` starts no Python worker."""
     return spark.range(1, numPartitions=1).select(*named(columns))

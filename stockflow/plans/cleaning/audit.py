@@ -1,33 +1,52 @@
 """What is wrong with the raw feeds, measured before a load."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions import parsing
+from stockflow.functions.dates import ISO_DATE, date_in_formats, fitting_format
 from stockflow.functions.numeric import total
 from stockflow.operators.relational import union_all
+from stockflow.plans.cleaning.tables import date_columns
 from stockflow.schemas import LOAD_INPUTS, RAW_COLUMNS, Kind
 
-_READERS = {Kind.DATE: parsing.as_date, Kind.NUMBER: parsing.as_number, Kind.FLAG: parsing.as_number}
+_PARSED = (Kind.DATE, Kind.NUMBER, Kind.FLAG)
 
 
-def column_defects(raw: Mapping[str, DataFrame]) -> DataFrame:
+def column_defects(raw: Mapping[str, DataFrame], date_formats: Sequence[str] = (ISO_DATE,)) -> DataFrame:
     """One row per column of the six inputs: rows, nulls, untidy or unreadable values, repeated rows."""
-    return union_all(_table_defects(raw[table], table) for table in LOAD_INPUTS)
+    return union_all(_table_defects(raw[table], table, date_formats) for table in LOAD_INPUTS)
 
 
-def unreadable_rows(raw: Mapping[str, DataFrame]) -> DataFrame:
+def unreadable_rows(raw: Mapping[str, DataFrame], date_formats: Sequence[str] = (ISO_DATE,)) -> DataFrame:
     """The rows of the six inputs with an unreadable date or number, as JSON with table and reason."""
-    return union_all(_table_unreadable_rows(raw[table], table) for table in LOAD_INPUTS)
+    return union_all(_table_unreadable_rows(raw[table], table, date_formats) for table in LOAD_INPUTS)
 
 
-def _table_defects(df: DataFrame, table: str) -> DataFrame:
+def date_readings(feeds: Mapping[str, DataFrame], formats: Sequence[str]) -> DataFrame:
+    """How many rows of each date column are read by which format as which date. Each distinct text is read once."""
+
+    def texts(table: str, df: DataFrame) -> DataFrame:
+        values = (F.struct(F.lit(name), F.col(name).cast("string").alias("text")) for name in date_columns(df, table))
+        return df.select(F.lit(table).alias("table_name"), F.inline(F.array(*values)).alias("column_name", "text"))
+
+    reading = fitting_format("text", formats).alias("date_format"), date_in_formats("text", formats).alias("date")
+    return (
+        union_all(texts(table, df) for table, df in feeds.items() if date_columns(df, table))
+        .groupBy("table_name", "column_name", "text")
+        .count()
+        .groupBy("table_name", "column_name", *reading)
+        .agg(F.sum("count").alias("row_count"))
+    )
+
+
+def _table_defects(df: DataFrame, table: str, date_formats: Sequence[str]) -> DataFrame:
     columns, copies = _present(df, table), F.col("count")
 
     def counts(name: str, kind: Kind) -> Column:
-        defect = _defect(name, kind)
+        defect = _defect(name, kind, date_formats)
         defects = F.lit(None).cast("bigint") if defect is None else total(F.when(defect, copies))
         return F.struct(F.lit(name), total(copies), total(F.when(F.isnull(name), copies)), defects)
 
@@ -43,9 +62,9 @@ def _table_defects(df: DataFrame, table: str) -> DataFrame:
     )
 
 
-def _table_unreadable_rows(df: DataFrame, table: str) -> DataFrame:
-    unreadable = (F.when(_defect(name, kind), name) for name, kind in _present(df, table).items() if kind in _READERS)
-    names = F.concat_ws(", ", *unreadable)
+def _table_unreadable_rows(df: DataFrame, table: str, date_formats: Sequence[str]) -> DataFrame:
+    parsed = {name: kind for name, kind in _present(df, table).items() if kind in _PARSED}
+    names = F.concat_ws(", ", *(F.when(_defect(name, kind, date_formats), name) for name, kind in parsed.items()))
     return df.where(names != "").select(
         F.lit(table).alias("table_name"),
         F.concat(F.lit("unreadable "), names).alias("reason"),
@@ -57,8 +76,9 @@ def _present(df: DataFrame, table: str) -> dict[str, Kind]:
     return {name: kind for name, kind in RAW_COLUMNS[table].items() if name in df.columns}
 
 
-def _defect(name: str, kind: Kind) -> Column | None:
+def _defect(name: str, kind: Kind, date_formats: Sequence[str]) -> Column | None:
     """Whether cleaning changes an id or cannot read a value. Labels have no defects."""
     if kind is Kind.ID:
         return parsing.as_id(name) != F.col(name).cast("string")
-    return F.isnotnull(name) & F.isnull(_READERS[kind](name)) if kind in _READERS else None
+    value = date_in_formats(name, date_formats) if kind is Kind.DATE else parsing.as_number(name)
+    return F.isnotnull(name) & F.isnull(value) if kind in _PARSED else None

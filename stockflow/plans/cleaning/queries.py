@@ -4,43 +4,47 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.plans.cleaning import audit, tables
 from stockflow.plans.warehouse import Warehouse
+from stockflow.settings import DEFAULTS, Settings
 from stockflow.sources.files import write_table
-from stockflow.sources.raw import RawFolder, load_raw_inputs
+from stockflow.sources.raw import load_raw_inputs
 from stockflow.sources.scratch import new_folder
 
 
-def clean_sales_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_sales_rows(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Every sales row with its ids, date and numbers read by the rules that all jobs share."""
-    return Warehouse.open(spark, data_dir).sales_rows
+    return Warehouse.open(spark, data_dir, settings).sales_rows
 
 
-def clean_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_calendar(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The typed calendar, one row per date, in date order."""
-    return Warehouse.open(spark, data_dir).calendar.orderBy("date")
+    return Warehouse.open(spark, data_dir, settings).calendar.orderBy("date")
 
 
-def clean_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_stores(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The normalised store list, one row per store."""
-    return Warehouse.open(spark, data_dir).stores
+    return Warehouse.open(spark, data_dir, settings).stores
 
 
-def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_products(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Every product row with a normalised id, category and numbers."""
-    return tables.clean_products(RawFolder(spark, data_dir)["products"])
+    return tables.clean_products(Warehouse.open(spark, data_dir, settings).feed("products"))
 
 
-def clean_purchase_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_purchase_orders(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """One typed row per purchase order, with missing lead times inferred from the dates."""
-    return Warehouse.open(spark, data_dir).orders.drop("row_no")
+    return Warehouse.open(spark, data_dir, settings).orders.drop("row_no")
 
 
-def clean_orders_without_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_orders_without_ids(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The purchase orders de-duplicated by their content, as for a feed that carries no order id."""
-    return tables.clean_purchase_orders(RawFolder(spark, data_dir)["purchase_orders"].drop("po_id"))
+    orders = Warehouse.open(spark, data_dir, settings).feed("purchase_orders")
+    return tables.clean_purchase_orders(orders.drop("po_id"))
 
 
-def validate_raw_inputs(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
+def validate_raw_inputs(
+    spark: SparkSession, data_dir: str, quarantine_path: str | None = None, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Defect counts for each column of the six inputs. Rows with unreadable values go to a quarantine."""
-    raw = load_raw_inputs(spark, data_dir)
-    write_table(audit.unreadable_rows(raw), quarantine_path or new_folder(spark, "quarantine"))
-    return audit.column_defects(raw)
+    raw, formats = load_raw_inputs(spark, data_dir, settings), settings.date_formats
+    write_table(audit.unreadable_rows(raw, formats), quarantine_path or new_folder(spark, "quarantine"))
+    return audit.column_defects(raw, formats)

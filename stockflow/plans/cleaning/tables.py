@@ -1,11 +1,13 @@
 """The raw feeds as typed tables. Where a key repeats, ``row_no`` decides which row counts."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.columns import date_literal
+from stockflow.functions.dates import date_in_formats
 from stockflow.functions.parsing import as_date
 from stockflow.operators.cleaning import (
     coerce_dates,
@@ -36,11 +38,19 @@ def typed(raw: DataFrame, table: str) -> DataFrame:
     )
 
 
-def within_dates(raw: DataFrame, earliest: date, latest: date) -> DataFrame:
-    """A daily feed without the rows dated outside the given days. Rows without a valid date stay."""
-    if (earliest, latest) == (date.min, date.max):
-        return raw
-    return raw.where(F.ifnull(as_date("date").between(date_literal(earliest), date_literal(latest)), F.lit(True)))
+def date_columns(raw: DataFrame, table: str) -> list[str]:
+    """The declared date columns that a feed has."""
+    return [name for name, kind in RAW_COLUMNS[table].items() if kind is Kind.DATE and name in raw.columns]
+
+
+def with_iso_dates(raw: DataFrame, table: str, formats: Sequence[str]) -> DataFrame:
+    """A raw feed with its dates rewritten as yyyy-mm-dd, or null where no format fits."""
+    return raw.withColumns({name: date_in_formats(name, formats).cast("string") for name in date_columns(raw, table)})
+
+
+def is_dated_outside(earliest: date, latest: date) -> Column:
+    """Whether a row of a daily feed has a valid date outside the given days."""
+    return F.ifnull(~as_date("date").between(date_literal(earliest), date_literal(latest)), F.lit(False))
 
 
 def _declared(raw: DataFrame, table: str, *also: str) -> DataFrame:
@@ -76,6 +86,11 @@ def clean_planning_settings(raw: DataFrame) -> DataFrame:
     return _first_per_key(raw, "planning_settings", *SERIES)
 
 
+def clean_receipts(raw: DataFrame) -> DataFrame:
+    """Every goods receipt row, typed, with its ``row_no``. Repeats stay."""
+    return _declared(raw, "goods_receipts", "row_no")
+
+
 def clean_products(raw: DataFrame) -> DataFrame:
     """Every product row, typed, with its ``row_no``. Repeated SKUs stay."""
     return _declared(raw, "products", "row_no")

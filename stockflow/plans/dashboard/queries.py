@@ -8,51 +8,56 @@ from stockflow.plans.replenishment.inputs import cycle_order_qty, demand_stats
 from stockflow.plans.replenishment.policy import order_plan, priced_plan
 from stockflow.plans.risk.segments import inventory_risk
 from stockflow.plans.warehouse import Warehouse
+from stockflow.settings import DEFAULTS, Settings
 from stockflow.sources.files import write_table
 from stockflow.sources.scratch import new_folder
 
 
 def _extract(data: Warehouse) -> DataFrame:
-    data.prepare("planning_demand", "stock", "catalog")
+    data.with_history().prepare("planning_demand", "stock", "catalog")
     return kpis.dashboard_extract(data.sales, data.stock, data.catalog, data.trailing_demand, data.planning_demand)
 
 
-def dashboard_extract(spark: SparkSession, data_dir: str, extract_path: str | None = None) -> DataFrame:
+def dashboard_extract(
+    spark: SparkSession, data_dir: str, extract_path: str | None = None, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Daily sales, daily stock and planning demand in one table, published for the dashboard."""
-    extract = _extract(Warehouse.open(spark, data_dir))
+    extract = _extract(Warehouse.open(spark, data_dir, settings))
     return write_table(extract, extract_path or new_folder(spark, "dashboard-extract"))
 
 
-def fill_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_rate(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The share of demand that was met, by week and region."""
-    data = Warehouse.open(spark, data_dir)
+    data = Warehouse.open(spark, data_dir, settings)
     return kpis.weekly_fill_rate(_extract(data), data.stores)
 
 
-def kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_rollup(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Sales, stockouts, lost units, fill rate and order quantity by store, SKU, category and in total."""
-    data = Warehouse.open(spark, data_dir)
-    return kpis.kpi_rollup(_extract(data), cycle_order_qty(demand_stats(data.sales)))
+    data = Warehouse.open(spark, data_dir, settings)
+    extract, demand = _extract(data), demand_stats(data.sales, settings.demand_days)
+    return kpis.kpi_rollup(extract, cycle_order_qty(demand, settings.cycle_days))
 
 
-def lost_sales_proxy_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def lost_sales_proxy_check(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The average-demand proxy for lost sales against the loss that recorded true demand shows."""
-    data = Warehouse.open(spark, data_dir)
+    data = Warehouse.open(spark, data_dir, settings)
     return kpis.lost_sales_proxy_check(_extract(data), data.sales_rows)
 
 
-def dashboard_tab_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_tab_measures(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The measures of the summary, forecast explorer, risk monitor and order planner tabs."""
-    data = Warehouse.open(spark, data_dir).prepare("replenishment_inputs", "stock_today", "fact_sales")
+    data = Warehouse.open(spark, data_dir, settings).with_history()
+    data.prepare("replenishment_inputs", "stock_today", "fact_sales")
     return tabs.tab_measures(
         _extract(data),
-        forecast_backtest(data.daily_units, data.sales.period),
-        inventory_risk(data.stock_today, data.replenishment_inputs),
-        priced_plan(order_plan(data.replenishment_inputs, data.stock_today), data.fact_sales),
+        forecast_backtest(data.daily_units, data.sales.period, settings),
+        inventory_risk(data.stock_today, data.replenishment_inputs, settings.overstock_days),
+        priced_plan(order_plan(data.replenishment_inputs, data.stock_today, settings), data.fact_sales, settings),
     )
 
 
-def inventory_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+def inventory_turnover(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The yearly stock turns and margin return on stock of each product category."""
-    data = Warehouse.open(spark, data_dir).prepare("sales", "stock", "catalog")
+    data = Warehouse.open(spark, data_dir, settings).prepare("sales", "stock", "catalog")
     return turnover.inventory_turnover(data.sales, data.stock, data.catalog)

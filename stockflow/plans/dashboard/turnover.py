@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.arrays import array_mean, array_sum
 from stockflow.functions.numeric import total
+from stockflow.functions.parsing import MISSING_LABEL
 from stockflow.operators.relational import union_all
 from stockflow.operators.timelines import Timelines
 
@@ -14,7 +15,9 @@ DAYS_PER_YEAR = 365
 def inventory_turnover(sales: Timelines, stock: Timelines, catalog: DataFrame) -> DataFrame:
     """Per product category, how often a year its stock turns and the yearly margin per unit of money in it.
 
-    Only SKUs with both a price and a cost count. Negative stock is a booking error and counts as 0.
+    Every traded SKU counts, under 'unknown' if the catalog lacks it. Turns rest on the SKUs with a cost,
+    and the margin figures on those with a price as well; the others are counted. Negative stock is a
+    booking error and counts as 0.
     """
     held = array_mean(F.transform("on_hand_units", lambda units: F.greatest(units, F.lit(0.0))))
     series = union_all(
@@ -23,19 +26,21 @@ def inventory_turnover(sales: Timelines, stock: Timelines, catalog: DataFrame) -
             stock.frame.select("sku_id", held.alias("held")),
         ]
     )
-    sold, cost = F.col("sold"), F.col("cost")
-    money_years = F.col("avg_stock_value") * (sales.period.days / DAYS_PER_YEAR)
+    sold, cost, years = F.col("sold"), F.col("cost"), sales.period.days / DAYS_PER_YEAR
+    margin, value = sold * (F.col("price") - cost), F.col("held") * cost
     return (
         series.groupBy("sku_id")
         .agg(total("sold").alias("sold"), total("held").alias("held"))
-        .join(catalog.dropna(subset=["price", "cost"]), "sku_id")
-        .groupBy("category")
+        .join(catalog, "sku_id", "left")
+        .groupBy(F.ifnull("category", F.lit(MISSING_LABEL)).alias("category"))
         .agg(
             F.count("*").alias("sku_count"),
             F.sum(sold * cost).alias("cost_of_sales"),
-            F.sum(sold * (F.col("price") - cost)).alias("gross_margin"),
-            F.sum(F.col("held") * cost).alias("avg_stock_value"),
+            F.sum(margin).alias("gross_margin"),
+            F.sum(value).alias("avg_stock_value"),
+            F.try_divide(F.sum(sold * cost), F.sum(value) * years).alias("annual_turns"),
+            F.try_divide(F.sum(margin), F.sum(F.when(F.isnotnull(margin), value)) * years).alias("margin_return"),
+            F.count_if(F.isnull(cost)).alias("skus_without_cost"),
+            F.count_if(F.isnull(margin)).alias("skus_without_margin"),
         )
-        .withColumn("annual_turns", F.try_divide("cost_of_sales", money_years))
-        .withColumn("margin_return", F.try_divide("gross_margin", money_years))
     )

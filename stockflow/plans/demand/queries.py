@@ -6,44 +6,45 @@ from stockflow.operators.relational import union_all
 from stockflow.plans.demand import classes, profile
 from stockflow.plans.facts.sales import enrich_calendar
 from stockflow.plans.warehouse import Warehouse
+from stockflow.settings import DEFAULTS, Settings
 
 
-def daily_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_demand_trend(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The units sold per day over the whole chain."""
-    data = Warehouse.open(spark, data_dir)
+    data = Warehouse.open(spark, data_dir, settings)
     # A total needs no grid per series: the rows as sent, and one empty row per day, add up to the same.
     days = union_all([data.sales_rows, data.require_sales_period().dates(spark)])
     return profile.daily_demand_trend(days).where("date IS NOT NULL")
 
 
-def weekly_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_seasonality(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The mean daily units per series on each weekday."""
-    return profile.weekly_seasonality(Warehouse.open(spark, data_dir).daily_units)
+    return profile.weekly_seasonality(Warehouse.open(spark, data_dir, settings).daily_units)
 
 
-def promo_holiday_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def promo_holiday_demand(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Mean demand on promotion days and holidays against the other days."""
-    return profile.demand_by_flag(Warehouse.open(spark, data_dir).daily_units)
+    return profile.demand_by_flag(Warehouse.open(spark, data_dir, settings).daily_units)
 
 
-def top_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_skus(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The ten best SKUs by revenue and the ten best by volume."""
-    return profile.top_skus(Warehouse.open(spark, data_dir).fact_sales)
+    return profile.top_skus(Warehouse.open(spark, data_dir, settings).fact_sales)
 
 
-def sku_promo_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+def sku_promo_uplift(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """How much promotions raise each SKU's sales, and whether they also raise its stockouts."""
-    data = Warehouse.open(spark, data_dir).prepare("daily_units", "daily_stock")
+    data = Warehouse.open(spark, data_dir, settings).prepare("daily_units", "daily_stock")
     stock_days = enrich_calendar(data.daily_stock, data.calendar, data.stock.period)
     return profile.sku_promo_uplift(data.daily_units, stock_days)
 
 
-def approx_selling_assortment(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_selling_assortment(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimates of how many distinct SKUs and series sold in each week and overall."""
-    return profile.approx_selling_assortment(Warehouse.open(spark, data_dir).sales_rows)
+    return profile.approx_selling_assortment(Warehouse.open(spark, data_dir, settings).sales_rows)
 
 
-def abc_xyz_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def abc_xyz_classes(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Each SKU classed by its share of revenue and by how steady its weekly demand is."""
-    data = Warehouse.open(spark, data_dir)
+    data = Warehouse.open(spark, data_dir, settings)
     return classes.abc_xyz_classes(data.fact_sales, data.sales.period)

@@ -1,11 +1,14 @@
 """The daily stock fact: stock carried over days without a reading, stockouts and days of cover."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.arrays import array_sum
 from stockflow.functions.columns import date_literal
 from stockflow.functions.numeric import rounded
+from stockflow.operators import fortnights
 from stockflow.operators.cleaning import dedup_by_key
 from stockflow.operators.period import Period
 from stockflow.operators.timelines import Timelines, forward_fill
@@ -43,11 +46,20 @@ def daily_stock(stock: Timelines) -> DataFrame:
     return flag_stockouts(stock.daily_rows("on_hand_units"))
 
 
-def closing_stock(stock: Timelines) -> DataFrame:
-    """The last day of ``daily_stock``. It needs only each series' last reading, so nothing is carried forward."""
-    last_reading = F.try_element_at(F.array_compact("on_hand_close"), F.lit(-1))
-    today = date_literal(stock.period.end).alias("date")
-    return flag_stockouts(stock.frame.select(today, *SERIES, F.zeroifnull(last_reading).alias("on_hand_units")))
+def closing_stock(stock_rows: DataFrame, today: date) -> DataFrame:
+    """The last day of ``daily_stock``, and the date on which each series was ``first_stocked``.
+
+    No timeline is built: once its recounts are resolved, each fortnight is reduced to two values.
+    """
+    first_positive = F.array_min(F.transform("readings", lambda units, slot: F.when(units > 0, slot)))
+    reduced = fortnights.pack(stock_rows, SERIES, readings=READING_OF_DAY).withColumns(
+        {"last": F.try_element_at(F.array_compact("readings"), F.lit(-1)), "first": fortnights.date_at(first_positive)}
+    )
+    series = reduced.groupBy(*SERIES).agg(
+        F.zeroifnull(F.max_by("last", F.when(F.isnotnull("last"), F.col("fortnight")))).alias("on_hand_units"),
+        F.min("first").alias("first_stocked"),
+    )
+    return flag_stockouts(series.select(date_literal(today).alias("date"), "*"))
 
 
 def trailing_avg_demand(sales_rows: DataFrame, window: Period) -> DataFrame:

@@ -9,60 +9,60 @@ from stockflow.operators.period import NO_DAYS
 from stockflow.plans.facts import inventory, quality, sales
 from stockflow.plans.warehouse import Warehouse
 from stockflow.schemas import SERIES_DAY
-from stockflow.settings import DEFAULTS
+from stockflow.settings import DEFAULTS, Settings
 
 
-def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_sales(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The gap-free daily sales fact with revenue, margin, calendar flags and an outlier flag."""
-    return Warehouse.open(spark, data_dir).fact_sales
+    return Warehouse.open(spark, data_dir, settings).fact_sales
 
 
-def fact_sales_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_sales_corrected(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The sales fact with re-sent rows counted once and days without rows as zero sales."""
-    return Warehouse.open(spark, data_dir, replace(DEFAULTS, count_repeats_once=True, gaps_as_zero=True)).fact_sales
+    return Warehouse.open(spark, data_dir, replace(settings, count_repeats_once=True, gaps_as_zero=True)).fact_sales
 
 
-def fact_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_inventory(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The gap-free daily stock fact with carried-forward stock, a stockout flag and days of cover."""
-    return Warehouse.open(spark, data_dir).fact_inventory
+    return Warehouse.open(spark, data_dir, settings).fact_inventory
 
 
-def daily_stock_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_stock_snapshots(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The last stock snapshot of each series and day, and how many snapshots it stands for."""
-    dated = Warehouse.open(spark, data_dir).stock_rows.where("date IS NOT NULL")
+    dated = Warehouse.open(spark, data_dir, settings).stock_rows.where("date IS NOT NULL")
     last = inventory.last_daily_snapshot(dated, snapshot_count=F.count("*"))
     return last.select(*SERIES_DAY, "row_no", "on_hand_close", "snapshot_count")
 
 
-def rolling_days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_days_of_cover(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Each day's cover from the four weeks of demand up to that day."""
-    data = Warehouse.open(spark, data_dir)
-    return inventory.rolling_days_of_cover(data.stock, data.sales_rows)
+    data = Warehouse.open(spark, data_dir, settings)
+    return inventory.rolling_days_of_cover(data.stock, data.sales_rows, settings.cover_days)
 
 
-def sales_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_outliers(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The sales days flagged as outliers, with the fences that they broke."""
-    return quality.sales_outliers(Warehouse.open(spark, data_dir).sales)
+    return quality.sales_outliers(Warehouse.open(spark, data_dir, settings).sales, settings.outlier_iqr_factor)
 
 
-def sales_gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_gap_runs(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The runs of days on which a series sent no sales row, so that they can be requested again."""
-    data = Warehouse.open(spark, data_dir)
+    data = Warehouse.open(spark, data_dir, settings)
     return quality.sales_gap_runs(sales.sales_timelines(data.sales_rows, data.sales_period or NO_DAYS))
 
 
-def units_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def units_box_stats(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The numbers behind a box plot of daily units sold."""
-    return quality.units_box_stats(Warehouse.open(spark, data_dir).sales.daily_rows())
+    return quality.units_box_stats(Warehouse.open(spark, data_dir, settings).sales.daily_rows())
 
 
-def top_stockout_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_stockout_series(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The ten series with the most stockout days."""
-    return quality.top_stockout_series(Warehouse.open(spark, data_dir).daily_stock)
+    return quality.top_stockout_series(Warehouse.open(spark, data_dir, settings).daily_stock)
 
 
-def stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_reconciliation(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Stock changes set against sales and planned deliveries, to find series whose feeds disagree."""
-    data = Warehouse.open(spark, data_dir)
+    data = Warehouse.open(spark, data_dir, settings)
     stock = inventory.stock_timelines(data.stock_rows, data.stock_period or NO_DAYS)
     return quality.stock_reconciliation(stock, data.sales_rows, data.orders)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.arrays import zero_filled
+from stockflow.functions.columns import date_literal
 from stockflow.functions.numeric import rounded
 from stockflow.operators.cleaning import with_optional_columns
 from stockflow.operators.period import Period
@@ -31,6 +32,12 @@ def sales_timelines(
     return sales.with_measures(units_sold=zero_filled("units_sold")) if gaps_as_zero else sales
 
 
+def recent_sales(sales_rows: DataFrame, window: Period) -> Timelines:
+    """The timelines of a period's last days. Older rows shrink to one marker per series before the shuffle."""
+    marked = F.greatest("date", F.date_sub(date_literal(window.start), 1))
+    return sales_timelines(sales_rows.withColumn("date", F.when(F.isnotnull("date"), marked)), window)
+
+
 def enrich_calendar(df: DataFrame, calendar: DataFrame, period: Period) -> DataFrame:
     """Add the weekday, promotion and holiday of dates in ``period``; 0 where the calendar has none."""
     days = with_optional_columns(calendar, dict.fromkeys(CALENDAR_FEATURES, "int")).where(period.holds())

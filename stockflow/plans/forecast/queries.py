@@ -4,80 +4,85 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.plans.forecast import backtest, baselines, experiments, scores
 from stockflow.plans.warehouse import Warehouse
+from stockflow.settings import DEFAULTS, Settings
 from stockflow.sources.files import write_table
 from stockflow.sources.scratch import new_folder
 
 
-def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_backtest(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The last 28 days, forecast by a seasonal naive model and by one regression pooled over all series."""
-    data = Warehouse.open(spark, data_dir)
-    return backtest.forecast_backtest(data.daily_units, data.sales.period)
+    data = Warehouse.open(spark, data_dir, settings)
+    return backtest.forecast_backtest(data.daily_units, data.sales.period, settings)
 
 
-def demand_regression_fit(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def demand_regression_fit(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The coefficients of the pooled regression, which are stored so that scoring needs no new fit."""
-    data = Warehouse.open(spark, data_dir)
-    train, _ = backtest.time_split(data.daily_units, data.sales.period)
+    data = Warehouse.open(spark, data_dir, settings)
+    train, _ = backtest.time_split(data.daily_units, data.sales.period, settings.horizon_days)
     coefficients = backtest.coefficient_table(backtest.fit_demand_regression(train))
     return write_table(coefficients, model_path or new_folder(spark, "demand-regression"))
 
 
-def forecast_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_scorecard(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The weighted error and bias of both backtest models."""
-    return scores.forecast_scorecard(forecast_backtest(spark, data_dir))
+    return scores.forecast_scorecard(forecast_backtest(spark, data_dir, settings=settings))
 
 
-def category_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_scorecard(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The regression's weighted error, percentage error and bias per category."""
-    return scores.category_scorecard(forecast_backtest(spark, data_dir))
+    return scores.category_scorecard(forecast_backtest(spark, data_dir, settings=settings))
 
 
-def actual_vs_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def actual_vs_forecast(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Total actual and forecast units on each held-out day."""
-    return scores.actual_vs_forecast(forecast_backtest(spark, data_dir))
+    return scores.actual_vs_forecast(forecast_backtest(spark, data_dir, settings=settings))
 
 
-def forecast_error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_error_histogram(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The regression's forecast errors, counted in 40 equal bins."""
-    return scores.error_histogram(scores.regression_errors(forecast_backtest(spark, data_dir)))
+    return scores.error_histogram(scores.regression_errors(forecast_backtest(spark, data_dir, settings=settings)))
 
 
-def forecast_error_density(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_error_density(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The smooth density curve of the regression's forecast errors."""
-    return scores.error_density(scores.regression_errors(forecast_backtest(spark, data_dir)))
+    return scores.error_density(scores.regression_errors(forecast_backtest(spark, data_dir, settings=settings)))
 
 
-def series_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_forecast_accuracy(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The scores of three forecasts for every series, including the average that planning relies on."""
-    data = Warehouse.open(spark, data_dir)
-    return baselines.series_forecast_accuracy(data.sales, data.calendar)
+    data = Warehouse.open(spark, data_dir, settings)
+    return baselines.series_forecast_accuracy(data.sales, data.calendar, settings)
 
 
-def forecast_next_28_days(spark: SparkSession, data_dir: str, forecast_path: str | None = None) -> DataFrame:
+def forecast_next_28_days(
+    spark: SparkSession, data_dir: str, forecast_path: str | None = None, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every series' forecasts for the four weeks after the last sales date, published as a table."""
-    data = Warehouse.open(spark, data_dir)
-    forecasts = baselines.forecast_ahead(data.sales, data.calendar)
+    data = Warehouse.open(spark, data_dir, settings)
+    forecasts = baselines.forecast_ahead(data.sales, data.calendar, settings)
     return write_table(forecasts, forecast_path or new_folder(spark, "forecast"))
 
 
-def smoothed_demand_level(spark: SparkSession, data_dir: str) -> DataFrame:
+def smoothed_demand_level(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Each series' exponentially smoothed demand level with its best smoothing weight."""
-    return baselines.smoothed_demand_level(Warehouse.open(spark, data_dir).sales)
+    return baselines.smoothed_demand_level(Warehouse.open(spark, data_dir, settings).sales)
 
 
-def series_regression_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_regression_forecast(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The last 28 days, forecast by a regression fitted for each series on its own."""
-    data = Warehouse.open(spark, data_dir)
-    return backtest.series_regression_forecast(data.daily_units, data.sales.period)
+    data = Warehouse.open(spark, data_dir, settings)
+    return backtest.series_regression_forecast(data.daily_units, data.sales.period, settings.horizon_days)
 
 
-def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_origin_backtest(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The backtest repeated at earlier cutoffs, to show whether forecast quality is stable."""
-    data = Warehouse.open(spark, data_dir)
-    return experiments.rolling_origin_backtest(data.daily_units, data.sales.period)
+    data = Warehouse.open(spark, data_dir, settings)
+    return experiments.rolling_origin_backtest(data.daily_units, data.sales.period, settings=settings)
 
 
-def promo_feature_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def promo_feature_experiment(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """How much the promotion and holiday flags improve the regression."""
-    data = Warehouse.open(spark, data_dir)
-    return experiments.promo_feature_experiment(data.daily_units, data.sales.period)
+    data = Warehouse.open(spark, data_dir, settings)
+    return experiments.promo_feature_experiment(data.daily_units, data.sales.period, horizon=settings.horizon_days)

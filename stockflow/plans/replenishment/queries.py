@@ -5,77 +5,82 @@ from pyspark.sql import DataFrame, SparkSession
 from stockflow.plans.replenishment import impact, open_orders, policy, safety_stock
 from stockflow.plans.warehouse import Warehouse
 from stockflow.schemas import SERIES
+from stockflow.settings import DEFAULTS, Settings
 
 
-def replenishment_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+def replenishment_inputs(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Demand, lead time, service level, safety stock, reorder point and order quantity of each series."""
-    return Warehouse.open(spark, data_dir).replenishment_inputs
+    return Warehouse.open(spark, data_dir, settings).replenishment_inputs
 
 
-def series_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_lead_times(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Each selling series' planning lead time, the orders behind it and whether a fallback was used."""
-    data = Warehouse.open(spark, data_dir)
+    data = Warehouse.open(spark, data_dir, settings)
     series = data.sales_rows.where("date IS NOT NULL").select(*SERIES).distinct()
-    return safety_stock.series_lead_times(series, data.orders)
+    return safety_stock.series_lead_times(series, data.orders, settings.default_lead_time)
 
 
-def replenishment_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+def replenishment_policy(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Each series' reorder point and its order up to 30 days of cover, with unit price and cost."""
-    data = Warehouse.open(spark, data_dir).prepare("replenishment_inputs", "stock_today", "fact_sales")
-    return policy.replenishment_policy(data.replenishment_inputs, data.stock_today, data.fact_sales)
+    data = Warehouse.open(spark, data_dir, settings).with_history()
+    data.prepare("replenishment_inputs", "stock_today", "fact_sales")
+    return policy.replenishment_policy(data.replenishment_inputs, data.stock_today, data.fact_sales, settings)
 
 
-def constrained_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def constrained_orders(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Each series' order under the supplier's minimum, the shelf life and the store's capacity."""
-    data = Warehouse.open(spark, data_dir).prepare("planning_demand", "stock_today", "catalog", "planning_settings")
+    data = Warehouse.open(spark, data_dir, settings)
+    data.prepare("planning_demand", "stock_today", "catalog", "planning_settings")
     stocked = data.planning_demand.join(policy.current_inventory(data.stock_today), list(SERIES), "left")
-    limited = policy.with_order_limits(policy.order_up_to(stocked), data.catalog, data.planning_settings)
+    wanted = policy.order_up_to(stocked, settings.target_cover_days)
+    limited = policy.with_order_limits(wanted, data.catalog, data.planning_settings)
     return policy.constrain_orders(limited).select(*SERIES, "raw_order_qty", *policy.ORDER_LIMITS, "order_qty")
 
 
-def sku_unit_economics(spark: SparkSession, data_dir: str) -> DataFrame:
+def sku_unit_economics(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Each SKU's unit price, and its unit cost by mean margin and by margin rate."""
-    return policy.sku_unit_economics(Warehouse.open(spark, data_dir).fact_sales)
+    return policy.sku_unit_economics(Warehouse.open(spark, data_dir, settings).fact_sales)
 
 
-def series_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_impact(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The policy's 30-day effect on each series: stockouts and lost sales avoided, and stock value."""
-    data = Warehouse.open(spark, data_dir).prepare("replenishment_inputs", "stock_today", "fact_sales")
-    plan = policy.order_plan(data.replenishment_inputs, data.stock_today)
-    return impact.series_impact(policy.priced_plan(plan, data.fact_sales))
+    data = Warehouse.open(spark, data_dir, settings).with_history()
+    data.prepare("replenishment_inputs", "stock_today", "fact_sales")
+    plan = policy.order_plan(data.replenishment_inputs, data.stock_today, settings)
+    return impact.series_impact(policy.priced_plan(plan, data.fact_sales, settings), settings)
 
 
-def impact_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def impact_summary(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The policy's 30-day effect on the chain, in a base, a best and a worst case."""
-    return impact.impact_summary(replenishment_policy(spark, data_dir))
+    return impact.impact_summary(replenishment_policy(spark, data_dir, settings=settings), settings)
 
 
-def planner_service_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def planner_service_levels(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Safety stock and reorder point at the service levels that planners chose for single series."""
-    data = Warehouse.open(spark, data_dir)
-    return safety_stock.planner_service_levels(data.replenishment_inputs, data.planning_settings)
+    data = Warehouse.open(spark, data_dir, settings)
+    return safety_stock.planner_service_levels(data.replenishment_inputs, data.planning_settings, settings)
 
 
-def lead_time_safety_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+def lead_time_safety_stock(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Safety stock that also protects against varying lead times."""
-    data = Warehouse.open(spark, data_dir)
+    data = Warehouse.open(spark, data_dir, settings)
     return safety_stock.lead_time_safety_stock(data.replenishment_inputs, data.orders)
 
 
-def service_level_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def service_level_backtest(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The service that each of six levels would have given in the last four weeks, and the stock it needs."""
-    data = Warehouse.open(spark, data_dir)
-    return safety_stock.service_level_backtest(data.sales, data.orders)
+    data = Warehouse.open(spark, data_dir, settings)
+    return safety_stock.service_level_backtest(data.sales, data.orders, settings=settings)
 
 
-def orders_net_of_open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_net_of_open_orders(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Today's orders for series below their reorder point, after counting what is on its way."""
-    data = Warehouse.open(spark, data_dir).prepare("replenishment_inputs", "stock_today")
-    plan = policy.order_plan(data.replenishment_inputs, data.stock_today)
-    return open_orders.orders_net_of_open_orders(plan, data.orders, today=data.stock.period.end)
+    data = Warehouse.open(spark, data_dir, settings).prepare("replenishment_inputs", "stock_today")
+    plan = policy.order_plan(data.replenishment_inputs, data.stock_today, settings)
+    return open_orders.orders_net_of_open_orders(plan, data.orders, today=data.require_stock_period().end)
 
 
-def stockouts_awaiting_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+def stockouts_awaiting_delivery(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Each series' stockout days spent waiting for an order, and those with nothing on order."""
-    data = Warehouse.open(spark, data_dir)
+    data = Warehouse.open(spark, data_dir, settings)
     return open_orders.stockouts_awaiting_delivery(data.daily_stock, data.orders, data.stock.period)

@@ -14,13 +14,16 @@ from stockflow.settings import DEFAULTS
 def dead_stock(
     stock_today: DataFrame, sales_rows: DataFrame, catalog: DataFrame, idle_days: int = DEFAULTS.demand_days
 ) -> DataFrame:
-    """The series in stock that have not sold for ``idle_days``, or ever, with the stock's value at cost."""
+    """The series in stock that have not sold for ``idle_days``, with the stock's value at cost.
+
+    A series that never sold has been idle since it was ``first_stocked``.
+    """
     last_sale = F.max(F.when(F.col("units_sold") > 0, F.col("date")))
     return (
         stock_today.where("on_hand_units > 0")
         .join(sales_rows.groupBy(*SERIES).agg(last_sale.alias("last_sale_date")), list(SERIES), "left")
-        .withColumn("idle_days", F.datediff("date", "last_sale_date"))
-        .where(F.isnull("idle_days") | (F.col("idle_days") >= idle_days))
+        .withColumn("idle_days", F.datediff("date", F.coalesce("last_sale_date", "first_stocked")))
+        .where(F.col("idle_days") >= idle_days)
         .join(catalog.select("sku_id", "cost"), "sku_id", "left")
         .withColumn("stock_value", F.col("on_hand_units") * F.col("cost"))
         .select(*SERIES, "on_hand_units", "last_sale_date", "idle_days", "stock_value")

@@ -4,89 +4,92 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.plans.risk import overstock, segments, stockouts, transfers
 from stockflow.plans.warehouse import Warehouse
+from stockflow.settings import DEFAULTS, Settings
 from stockflow.sources.files import write_table
 from stockflow.sources.scratch import checkpoint, new_folder
 
 
-def inventory_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def inventory_risk(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Every daily stock row classed as stockout risk, overstock risk or healthy, with the action to take."""
-    data = Warehouse.open(spark, data_dir).prepare("replenishment_inputs", "stock")
-    return segments.inventory_risk(data.stock, data.replenishment_inputs)
+    data = Warehouse.open(spark, data_dir, settings).prepare("replenishment_inputs", "stock")
+    return segments.inventory_risk(data.stock, data.replenishment_inputs, settings.overstock_days)
 
 
-def risk_segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_segment_counts(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The number of daily stock rows in each risk segment."""
-    return segments.risk_counts(inventory_risk(spark, data_dir))
+    return segments.risk_counts(inventory_risk(spark, data_dir, settings=settings))
 
 
-def top_stockout_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_stockout_risk(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The ten stockout-risk rows with the least stock."""
-    return segments.top_stockout_risk(inventory_risk(spark, data_dir))
+    return segments.top_stockout_risk(inventory_risk(spark, data_dir, settings=settings))
 
 
-def top_overstock_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_overstock_risk(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The ten overstock rows with the most days of stock on hand."""
-    return segments.top_overstock_risk(inventory_risk(spark, data_dir))
+    return segments.top_overstock_risk(inventory_risk(spark, data_dir, settings=settings))
 
 
-def current_risk_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_risk_monitor(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Each series' risk segment today and how long it has been in it."""
-    return segments.current_risk(inventory_risk(spark, data_dir))
+    return segments.current_risk(inventory_risk(spark, data_dir, settings=settings))
 
 
-def approx_cover_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_cover_quantiles(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The estimated spread of days of cover per category and overall."""
-    return segments.approx_cover_quantiles(Warehouse.open(spark, data_dir).fact_inventory)
+    return segments.approx_cover_quantiles(Warehouse.open(spark, data_dir, settings).fact_inventory)
 
 
-def stockout_investigation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stockout_investigation(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The two categories with the highest stockout rate, their lost sales and demand spread, and next steps."""
-    data = Warehouse.open(spark, data_dir).prepare("planning_demand", "daily_stock")
+    data = Warehouse.open(spark, data_dir, settings).prepare("planning_demand", "daily_stock")
     return stockouts.investigation_table(data.daily_stock, data.planning_demand)
 
 
-def store_stockout_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_stockout_contribution(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Each store's stockout days within the two worst categories."""
-    return stockouts.store_contribution(Warehouse.open(spark, data_dir).daily_stock)
+    return stockouts.store_contribution(Warehouse.open(spark, data_dir, settings).daily_stock)
 
 
-def top_stores_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_stores_per_category(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The three stores with the most stockout days in each of the two worst categories."""
-    return stockouts.top_stores_per_category(store_stockout_contribution(spark, data_dir))
+    return stockouts.top_stores_per_category(store_stockout_contribution(spark, data_dir, settings=settings))
 
 
-def top_stockout_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_stockout_stores(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The ten stores with the most stockout days across the two worst categories."""
-    return stockouts.top_stockout_stores(store_stockout_contribution(spark, data_dir))
+    return stockouts.top_stockout_stores(store_stockout_contribution(spark, data_dir, settings=settings))
 
 
-def stockout_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def stockout_concentration(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """How far stockouts are concentrated in a few stores, over all categories."""
-    return stockouts.stockout_concentration(Warehouse.open(spark, data_dir).daily_stock)
+    return stockouts.stockout_concentration(Warehouse.open(spark, data_dir, settings).daily_stock)
 
 
-def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stockout_episodes(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Stockout days joined into episodes, with their length and estimated lost units."""
-    data = Warehouse.open(spark, data_dir).prepare("planning_demand", "stock")
+    data = Warehouse.open(spark, data_dir, settings).prepare("planning_demand", "stock")
     return stockouts.stockout_episodes(data.stock, data.planning_demand)
 
 
-def stock_transfer_plan(spark: SparkSession, data_dir: str, transfers_path: str | None = None) -> DataFrame:
+def stock_transfer_plan(
+    spark: SparkSession, data_dir: str, transfers_path: str | None = None, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """What each series gives to or gets from other stores today. The shipments are written as a table."""
-    data = Warehouse.open(spark, data_dir).prepare("replenishment_inputs", "stock_today")
-    risk_today = segments.inventory_risk(data.stock_today, data.replenishment_inputs)
-    allocation = checkpoint(transfers.allocate_transfers(risk_today))
+    data = Warehouse.open(spark, data_dir, settings).prepare("replenishment_inputs", "stock_today")
+    risk_today = segments.inventory_risk(data.stock_today, data.replenishment_inputs, settings.overstock_days)
+    allocation = checkpoint(transfers.allocate_transfers(risk_today, settings.overstock_days))
     write_table(transfers.store_to_store_transfers(allocation), transfers_path or new_folder(spark, "transfers"))
     return allocation.drop("queue_no", "queue_start")
 
 
-def dead_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+def dead_stock(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The stock that has not sold for eight weeks, and the money that it ties up."""
-    data = Warehouse.open(spark, data_dir).prepare("stock_today", "sales_rows", "catalog")
-    return overstock.dead_stock(data.stock_today, data.sales_rows, data.catalog)
+    data = Warehouse.open(spark, data_dir, settings).prepare("stock_today", "sales_rows", "catalog")
+    return overstock.dead_stock(data.stock_today, data.sales_rows, data.catalog, settings.demand_days)
 
 
-def expiry_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def expiry_risk(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The stock that cannot sell within its shelf life, and what writing it off would cost."""
-    data = Warehouse.open(spark, data_dir).prepare("stock_today", "planning_demand", "catalog")
+    data = Warehouse.open(spark, data_dir, settings).prepare("stock_today", "planning_demand", "catalog")
     return overstock.expiry_risk(data.stock_today, data.planning_demand, data.catalog)

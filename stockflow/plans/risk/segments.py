@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stockflow.functions.columns import mapped
 from stockflow.functions.numeric import rounded
 from stockflow.operators.ranking import top_n
+from stockflow.operators.relational import join_summary
 from stockflow.operators.timelines import Timelines
 from stockflow.plans.groupings import also_in_total, sku_prefix_category
 from stockflow.schemas import SERIES, SERIES_DAY
@@ -38,7 +39,7 @@ def inventory_exposure(stock: DataFrame | Timelines, inputs: DataFrame) -> DataF
     if isinstance(stock, Timelines):
         days = stock.look_up(figures).daily_rows("on_hand_units")
     else:
-        days = stock.join(figures, list(SERIES), "left")
+        days = join_summary(stock, figures, SERIES)
     return days.select(*SERIES_DAY, "on_hand_units", *_PLANNING_FIGURES).withColumns(
         {
             "doh": rounded(F.try_divide("on_hand_units", "avg_daily_demand")),

@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
+import logging
 import threading
 from collections.abc import Mapping
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.errors import ValidationError
+from stockflow.functions.dates import ISO_DATE
 from stockflow.operators.period import NO_DAYS, Period
+from stockflow.operators.relational import empty_table
 from stockflow.operators.timelines import Timelines
 from stockflow.operators.validation import require_columns
 from stockflow.plans.cleaning import tables
 from stockflow.plans.facts import inventory, sales
 from stockflow.plans.replenishment import inputs
-from stockflow.schemas import SERIES
+from stockflow.schemas import OPTIONAL_FEEDS, RAW_COLUMNS, SERIES
 from stockflow.session import run_together
 from stockflow.settings import DEFAULTS, Settings
 from stockflow.sources.raw import RawFolder
 from stockflow.sources.scratch import checkpoint
 
+log = logging.getLogger(__name__)
+
 
 class _planned_once(cached_property):
     """A cached property that is computed once even when several threads ask for it together."""
@@ -42,6 +48,7 @@ class Warehouse:
         self.spark = spark
         self.raw = raw
         self.settings = settings
+        self._whole_history = False
         self._locks: dict[str, threading.Lock] = {}
 
     @classmethod
@@ -49,6 +56,18 @@ class Warehouse:
         """The warehouse over the raw feeds in a folder."""
         return cls(spark, RawFolder(spark, folder, settings), settings)
 
+    def with_history(self) -> Warehouse:
+        """For a query that needs all daily sales anyway: take planning demand from them and spare a second scan."""
+        self._whole_history = True
+        return self
+
+    def feed(self, name: str) -> DataFrame:
+        """A raw feed with its dates as yyyy-mm-dd, whatever their formats. An absent optional feed is empty."""
+        if name in OPTIONAL_FEEDS and name not in self.raw:
+            return empty_table(self.spark, {"row_no": "bigint", **dict.fromkeys(RAW_COLUMNS[name], "string")})
+        formats = self.settings.date_formats_of(name)
+        return self.raw[name] if formats == (ISO_DATE,) else tables.with_iso_dates(self.raw[name], name, formats)
+
     def prepare(self, *names: str) -> Warehouse:
         """Plan the named tables side by side, so that the short scans for their periods and medians overlap."""
         run_together(self.spark, lambda name: getattr(self, name), names)
@@ -57,27 +76,32 @@ class Warehouse:
     @_planned_once
     def calendar(self) -> DataFrame:
         """One row per date."""
-        return self._shared(tables.clean_calendar(self.raw["calendar"]))
+        return self._shared(tables.clean_calendar(self.feed("calendar")))
 
     @_planned_once
     def stores(self) -> DataFrame:
         """One row per store."""
-        return self._shared(tables.clean_stores(self.raw["stores"]))
+        return self._shared(tables.clean_stores(self.feed("stores")))
 
     @_planned_once
     def catalog(self) -> DataFrame:
         """One row per SKU."""
-        return self._shared(tables.product_catalog(tables.clean_products(self.raw["products"])))
+        return self._shared(tables.product_catalog(tables.clean_products(self.feed("products"))))
 
     @_planned_once
     def orders(self) -> DataFrame:
         """One row per purchase order."""
-        return self._shared(tables.clean_purchase_orders(self.raw["purchase_orders"]))
+        return self._shared(tables.clean_purchase_orders(self.feed("purchase_orders")))
+
+    @_planned_once
+    def receipts(self) -> DataFrame:
+        """Every goods receipt row, typed."""
+        return tables.clean_receipts(self.feed("goods_receipts"))
 
     @_planned_once
     def planning_settings(self) -> DataFrame:
         """One row per series that has planner settings."""
-        return tables.clean_planning_settings(self.raw["planning_settings"])
+        return tables.clean_planning_settings(self.feed("planning_settings"))
 
     @_planned_once
     def sales_rows(self) -> DataFrame:
@@ -104,11 +128,22 @@ class Warehouse:
         """The sales period, for results that mean nothing without one."""
         return _required(self.sales_period, "sales_daily")
 
+    def require_stock_period(self) -> Period:
+        """The snapshot period, whose last day is today for all planning."""
+        return _required(self.stock_period, "inventory_daily")
+
     @_planned_once
     def sales(self) -> Timelines:
         """The daily units of every series."""
         return sales.sales_timelines(self.sales_rows, self.require_sales_period(), self.settings.gaps_as_zero)
 
+    @_planned_once
+    def planning_sales(self) -> Timelines:
+        """The daily units of every series over the last days, those from which demand is planned."""
+        if self._whole_history:
+            return self.sales.over(self.sales.period.last(self.settings.demand_days))
+        return sales.recent_sales(self.sales_rows, self.require_sales_period().last(self.settings.demand_days))
+
     @_planned_once
     def sales_and_true_demand(self) -> Timelines:
         """The daily units of every series, with what customers wanted on the days that record it."""
@@ -118,7 +153,7 @@ class Warehouse:
     @_planned_once
     def stock(self) -> Timelines:
         """The daily readings and carried-forward stock of every series."""
-        return inventory.stock_timelines(self.stock_rows, _required(self.stock_period, "inventory_daily"))
+        return inventory.stock_timelines(self.stock_rows, self.require_stock_period())
 
     @_planned_once
     def daily_units(self) -> DataFrame:
@@ -133,8 +168,8 @@ class Warehouse:
 
     @_planned_once
     def stock_today(self) -> DataFrame:
-        """The last day of ``daily_stock``."""
-        return inventory.closing_stock(self.stock)
+        """The last day of ``daily_stock``, with the day on which each series was first stocked."""
+        return inventory.closing_stock(self.stock_rows, self.require_stock_period().end)
 
     @_planned_once
     def trailing_demand(self) -> DataFrame:
@@ -157,13 +192,13 @@ class Warehouse:
     @_planned_once
     def planning_demand(self) -> DataFrame:
         """The demand columns of the replenishment inputs, which need no orders or products."""
-        return inputs.round_demand(inputs.demand_stats(self.sales, self.settings.demand_days))
+        return inputs.round_demand(inputs.demand_stats(self.planning_sales, self.settings.demand_days))
 
     @_planned_once
     def replenishment_inputs(self) -> DataFrame:
         """The curated planning figures of every series."""
-        self.prepare("sales", "orders", "catalog")
-        return self._shared(inputs.replenishment_inputs(self.sales, self.orders, self.catalog, self.settings))
+        self.prepare("planning_sales", "orders", "catalog")
+        return self._shared(inputs.replenishment_inputs(self.planning_sales, self.orders, self.catalog, self.settings))
 
     def _shared(self, table: DataFrame) -> DataFrame:
         """A table that several others build on. Within one query Spark shares its work unaided."""
@@ -171,11 +206,20 @@ class Warehouse:
 
     @_planned_once
     def _sales_feed(self) -> DataFrame:
-        return tables.within_dates(self.raw["sales_daily"], self.settings.earliest_date, self.settings.latest_date)
+        return self._within_dates("sales_daily")
 
     @_planned_once
     def _stock_feed(self) -> DataFrame:
-        return tables.within_dates(self.raw["inventory_daily"], self.settings.earliest_date, self.settings.latest_date)
+        return self._within_dates("inventory_daily")
+
+    def _within_dates(self, name: str) -> DataFrame:
+        rows, bounds = self.feed(name), (self.settings.earliest_date, self.settings.latest_date)
+        if bounds == (date.min, date.max):
+            return rows
+        outside = tables.is_dated_outside(*bounds)
+        if left_out := rows.where(outside).count():
+            log.warning("left out %d rows of %s that are dated outside %s to %s", left_out, name, *bounds)
+        return rows.where(~outside)
 
 
 class StoredWarehouse(Warehouse):
@@ -188,6 +232,10 @@ class StoredWarehouse(Warehouse):
     def sales(self) -> Timelines:
         return self._counted_sales.only("units_sold")
 
+    @_planned_once
+    def planning_sales(self) -> Timelines:
+        return self.sales
+
     @_planned_once
     def stock(self) -> Timelines:
         stock = inventory.stock_timelines(self.stock_rows, period=None)

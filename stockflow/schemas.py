@@ -72,11 +72,20 @@ RAW_COLUMNS = {
         "max_store_capacity": Kind.NUMBER,
         "planner_service_level": Kind.NUMBER,
     },
+    "goods_receipts": {
+        "receipt_id": Kind.ID,
+        "po_id": Kind.ID,
+        "received_date": Kind.DATE,
+        "received_qty": Kind.NUMBER,
+    },
 }
 
 # Feeds whose rows all count, so that they need no row_no to choose between repeats.
 UNNUMBERED_FEEDS = ("sales_daily",)
 
+# Feeds that count as empty when a folder lacks them, except in a load.
+OPTIONAL_FEEDS = ("purchase_orders", "products", "planning_settings")
+
 # The six inputs of a load, with the columns that each cannot do without.
 LOAD_INPUTS = {
     "sales_daily": SERIES_DAY,

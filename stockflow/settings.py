@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from pathlib import Path
 
 from stockflow.errors import ConfigurationError
+from stockflow.functions.dates import COMMON_DATE_FORMATS, ISO_DATE, format_pattern
 
 COST_BASES = ("mean_margin", "margin_rate")
 
@@ -29,6 +30,9 @@ class Settings:
 
     # Turn this off if no CSV value holds a line break; feeds are then read in a single pass.
     csv_line_breaks: bool = True
+    # The first format that fits a date counts. Stores write the dates of goods receipts as they please.
+    date_formats: Sequence[str] = (ISO_DATE,)
+    receipt_date_formats: Sequence[str] = COMMON_DATE_FORMATS
 
     # Sales and snapshots dated outside these days are left out, and their number is logged.
     earliest_date: date = date.min
@@ -72,6 +76,14 @@ class Settings:
             raise ConfigurationError(f"cost_basis must be one of {', '.join(COST_BASES)}")
         if self.earliest_date > self.latest_date:
             raise ConfigurationError("earliest_date lies after latest_date")
+        if not self.date_formats or not self.receipt_date_formats:
+            raise ConfigurationError("at least one date format is needed")
+        for date_format in (*self.date_formats, *self.receipt_date_formats):
+            format_pattern(date_format)
+
+    def date_formats_of(self, feed: str) -> tuple[str, ...]:
+        """The formats in which a feed may write its dates."""
+        return tuple(self.receipt_date_formats if feed == "goods_receipts" else self.date_formats)
 
     @classmethod
     def from_file(cls, path: str) -> Settings:

@@ -3,20 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.sources.files import write_table
-from stockflow.sources.raw import RawFolder
 from stockflow.sources.scratch import new_folder
-from stockflow.sources.uploads import parse_product_files, parse_sales_files
+from stockflow.sources.uploads import parse_product_files, parse_sales_files, read_uploads
 
 
 def read_sales_files(spark: SparkSession, data_dir: str, rejects_path: str | None = None) -> DataFrame:
     """The typed records of the readable sales uploads. The others' ids are written out with a reason."""
-    records, rejected = parse_sales_files(RawFolder(spark, data_dir)["sales_files"])
+    records, rejected = parse_sales_files(read_uploads(spark, data_dir, "sales_files"))
     write_table(rejected, rejects_path or new_folder(spark, "rejected-sales-files"))
     return records
 
 
 def read_product_files(spark: SparkSession, data_dir: str, rejects_path: str | None = None) -> DataFrame:
     """The typed records of the readable product uploads. The others' ids are written out with a reason."""
-    records, rejected = parse_product_files(RawFolder(spark, data_dir)["product_files"])
+    records, rejected = parse_product_files(read_uploads(spark, data_dir, "product_files"))
     write_table(rejected, rejects_path or new_folder(spark, "rejected-product-files"))
     return records

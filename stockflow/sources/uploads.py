@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from stockflow.functions import csv_text
 from stockflow.functions.arrays import once
+from stockflow.operators.relational import union_all
 from stockflow.plans.cleaning.tables import typed
 from stockflow.schemas import RAW_COLUMNS, SERIES_DAY, ddl
+from stockflow.sources import filesystem
+from stockflow.sources.raw import RawFolder
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _JSON_NUMBER = r"(?<=[:,\[\s])(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)"
@@ -28,6 +31,12 @@ class Uploads(NamedTuple):
     rejected: DataFrame
 
 
+def read_uploads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The uploads of a data folder: the files in its subfolder ``name``, or else the rows of the table of that name."""
+    folder = filesystem.child(data_dir, name)
+    return read_upload_folder(spark, folder) if filesystem.exists(spark, folder) else RawFolder(spark, data_dir)[name]
+
+
 def read_upload_folder(spark: SparkSession, folder: str, pattern: str = "*", first_file_id: int = 1) -> DataFrame:
     """The UTF-8 files of a folder as ``file_id``, ``file_name`` and ``content``, numbered by name."""
     found = spark.read.option("pathGlobFilter", pattern).text(folder, wholetext=True)
@@ -39,8 +48,12 @@ def read_upload_folder(spark: SparkSession, folder: str, pattern: str = "*", fir
     def location(uri: str) -> Column:
         return F.parse_url(uri, F.lit("PATH")).alias("location")
 
+    listed = listed.select("*", location("file_name"))
     contents = found.select(location("_metadata.file_path"), F.col("value").alias("content"))
-    return listed.select("*", location("file_name")).join(contents, "location", "left").drop("location")
+    # Unlike an outer join, these two let Spark send the names to the contents. Paths alone read no content.
+    filled = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern).where("length > 0")
+    empty = listed.join(filled.select(location("_metadata.file_path")), "location", "left_anti")
+    return union_all([listed.join(contents, "location"), empty]).drop("location")
 
 
 def parse_sales_files(files: DataFrame) -> Uploads:

@@ -6,6 +6,7 @@ Given the ``state_folder`` of an earlier run, each processes only the files that
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.plans.warehouse import Warehouse
+from stockflow.settings import DEFAULTS, Settings
 from stockflow.sources.filesystem import child
 from stockflow.sources.scratch import checkpoint, new_folder
 from stockflow.streaming.base import read_feed
@@ -18,34 +19,44 @@ def _feed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_feed(spark, child(data_dir, f"{table}.parquet"), table)
 
 
-def stream_daily_sales(spark: SparkSession, data_dir: str, state_folder: str | None = None) -> DataFrame:
+def stream_daily_sales(
+    spark: SparkSession, data_dir: str, state_folder: str | None = None, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Running daily units and revenue per store, with late rows counted under their own date."""
-    catalog = Warehouse.open(spark, data_dir).catalog
+    catalog = Warehouse.open(spark, data_dir, settings).catalog
     job = StoreDailySales(spark, state_folder or new_folder(spark, "store-daily-sales"), catalog)
     return job.catch_up(_feed(spark, data_dir, "sales_daily"))
 
 
-def stream_current_stock(spark: SparkSession, data_dir: str, state_folder: str | None = None) -> DataFrame:
+def stream_current_stock(
+    spark: SparkSession, data_dir: str, state_folder: str | None = None, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each series' current stock, despite late snapshots and recounts."""
     job = CurrentStock(spark, state_folder or new_folder(spark, "current-stock"))
     return job.catch_up(_feed(spark, data_dir, "inventory_daily"))
 
 
-def stream_purchase_orders(spark: SparkSession, data_dir: str, state_folder: str | None = None) -> DataFrame:
+def stream_purchase_orders(
+    spark: SparkSession, data_dir: str, state_folder: str | None = None, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each purchase order once, with the number of times that it was received."""
     job = PurchaseOrders(spark, state_folder or new_folder(spark, "purchase-orders"))
     return job.catch_up(_feed(spark, data_dir, "purchase_orders")).drop("row_no")
 
 
-def stream_reorder_alerts(spark: SparkSession, data_dir: str, state_folder: str | None = None) -> DataFrame:
+def stream_reorder_alerts(
+    spark: SparkSession, data_dir: str, state_folder: str | None = None, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """An open alert for every series whose stock is below its reorder point."""
-    inputs = checkpoint(Warehouse.open(spark, data_dir).replenishment_inputs)
+    inputs = checkpoint(Warehouse.open(spark, data_dir, settings).replenishment_inputs)
     job = ReorderAlerts(spark, state_folder or new_folder(spark, "reorder-alerts"), inputs)
     job.reassess()
     return job.catch_up(_feed(spark, data_dir, "inventory_daily"))
 
 
-def stream_sold_out_sales(spark: SparkSession, data_dir: str, state_folder: str | None = None) -> DataFrame:
+def stream_sold_out_sales(
+    spark: SparkSession, data_dir: str, state_folder: str | None = None, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Sales and unmet demand on the days that closed sold out."""
     job = SoldOutSales(spark, state_folder or new_folder(spark, "sold-out-sales"))
     sales, snapshots = _feed(spark, data_dir, "sales_daily"), _feed(spark, data_dir, "inventory_daily")

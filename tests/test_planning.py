@@ -1,12 +1,15 @@
 """Hand-worked cases, which guard against the plans and their SQL sharing a misreading, and the open-ended queries."""
 
 import random
+import shutil
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 
 import pandas as pd
 import pytest
 
+from stockflow.catalog import queries
 from stockflow.operators.period import Period
 from stockflow.plans.cleaning.tables import clean_purchase_orders
 from stockflow.plans.dashboard.queries import dashboard_tab_measures, inventory_turnover
@@ -20,7 +23,7 @@ from stockflow.plans.risk.stockouts import PLAYBOOK
 from stockflow.plans.warehouse import Warehouse
 from stockflow.settings import DEFAULTS
 from tests import brute_force
-from tests.chain import write_feeds
+from tests.chain import write_feeds, write_text_feeds
 from tests.support import assert_matches_sql, assert_rows, day, frame, raw_frame, sql_table, tuples
 
 KEY = "store_id string, sku_id string"
@@ -90,10 +93,12 @@ def test_policy_and_its_impact(spark, cost_basis, value_change):
 
 def test_stock_that_stopped_selling_or_will_spoil(spark, tmp_path):
     sales = [(day(4), "S", "OLD", 9, 9), (day(60), "S", "OLD", -1, 0), (day(5), "S", "SLOW", 112, 112)]
-    stock = [(day(60), "S", sku, 30) for sku in ("OLD", "SLOW", "NEW")]
+    stock = [(day(60), "S", sku, 30) for sku in ("OLD", "SLOW")]
+    stock += [(day(1), "S", "NEW", 0), (day(59), "S", "NEW", 30)]
+    stock += [(day(4), "S", "UNSOLD", 7), (day(5), "S", "ALMOST", 7)]
     products = [("OLD", "a", 5, 2, 10, 1), ("SLOW", "a", 5, 3, 10, 1)]
     feeds = write_feeds(tmp_path, sales_daily=sales, inventory_daily=stock, products=products)
-    assert tuples(dead_stock(spark, feeds)) == [("S", "NEW", 30, None, None, None), ("S", "OLD", 30, day(4), 56, 60)]
+    assert tuples(dead_stock(spark, feeds)) == [("S", "OLD", 30, day(4), 56, 60), ("S", "UNSOLD", 7, None, 56, None)]
     spoiling = tuples(expiry_risk(spark, feeds), "sku_id", "expiring_units", "expiring_value")
     assert spoiling == [("OLD", 30, 60), ("SLOW", 10, 30)]
 
@@ -109,7 +114,35 @@ def test_classes_and_turnover(spark, tmp_path):
         ("MID", 45, 2, 0.95, "B", 0.333, "Y"),
         ("TOP", 240, 1, 0.8, "A", 0, "X"),
     ]
-    assert_rows(inventory_turnover(spark, feeds), [("dairy", 3, 200, 100, 100, 2 * 365 / 14, 365 / 14)])
+    assert_rows(inventory_turnover(spark, feeds), [("dairy", 3, 200, 100, 100, 2 * 365 / 14, 365 / 14, 0, 0)])
+
+
+def test_turnover_accounts_for_skus_that_cannot_be_valued(spark, tmp_path):
+    skus = ["BOTH", "COST", "PRICE", "UNLISTED"]
+    feeds = write_feeds(
+        tmp_path,
+        sales_daily=[(day(1), "S", sku, 1, 1) for sku in skus],
+        inventory_daily=[(day(1), "S", sku, 10) for sku in skus],
+        products=[("BOTH", "a", 5, 2, 9, 1), ("COST", "a", None, 3, 9, 1), ("PRICE", "a", 5, None, 9, 1)],
+    )
+    expected = [("a", 3, 5, 3, 50, 36.5, 54.75, 1, 2), ("unknown", 1, None, None, None, None, None, 1, 1)]
+    assert_rows(inventory_turnover(spark, feeds), expected)
+
+
+@pytest.mark.parametrize("name", ["replenishment_inputs", "constrained_orders", "planner_service_levels"])
+def test_absent_optional_feeds_count_as_empty(spark, tiny_dir, tmp_path, name):
+    for table in ("sales_daily", "inventory_daily"):
+        shutil.copy(Path(tiny_dir, f"{table}.parquet"), tmp_path)
+    assert_matches_sql(queries()[name](spark, str(tmp_path)), name, tiny_dir)
+
+
+def test_a_limit_without_its_column_is_skipped(spark, tmp_path):
+    row = (day(1), "S", "A", 2)
+    products = [("A", "a", 1, 1, 10, 100)]
+    feeds = write_feeds(tmp_path / "all", sales_daily=[(*row, 2)], inventory_daily=[row], products=products)
+    for column, quantity in (("moq_units", 20), ("shelf_life_days", 100)):
+        orders = queries()["constrained_orders"](spark, write_text_feeds(feeds, tmp_path / column, without=[column]))
+        assert tuples(orders, "raw_order_qty", column, "order_qty") == [(58, None, quantity)]
 
 
 def test_investigation(spark, awkward_dir):

@@ -8,8 +8,9 @@ import pandas as pd
 import pytest
 
 from stockflow.catalog import queries
-from tests.chain import DAYS, copy_feeds
-from tests.support import assert_matches_sql, sql_table
+from stockflow.plans.warehouse import Warehouse
+from tests.chain import DAYS, copy_feeds, write_feeds
+from tests.support import assert_matches_sql, day, sql_table, tuples
 
 HOT_COPIES = 60_000
 
@@ -94,6 +95,20 @@ def test_fitting_and_scoring_share_one_scan_and_shuffle_no_daily_rows(spark, awk
     assert shuffled < len(sql_table("fact_sales", awkward_dir)) / 5
 
 
+def test_planning_shuffles_recent_days_only_and_builds_no_long_timeline(spark, tmp_path):
+    days = [(day(n), "S", sku, 2) for n in range(1, 701) for sku in "AB"] + [("1024-03-05", "S", "STRAY", 7)]
+    data = Warehouse.open(spark, write_feeds(tmp_path, sales_daily=[(*row, 2) for row in days], inventory_daily=days))
+    demand, stock = data.planning_demand, data.stock_today
+    assert tuples(demand) == [("S", "A", 2, 0), ("S", "B", 2, 0), ("S", "STRAY", 0, 0)]
+    assert [row[2:4] for row in tuples(stock)] == [("A", 2), ("B", 2), ("STRAY", 7)]
+
+    def shuffled(df):
+        return sorted(metric(node, "shuffleRecordsWritten") for node in executed(df, "ShuffleExchange"))
+
+    assert data.planning_sales.period.days == 56 and shuffled(demand) == [3, 2 * 5 + 1]
+    assert shuffled(stock) == [3, 2 * 51 + 1] and not executed(stock, "ObjectHashAggregate")
+
+
 def test_scans_read_only_the_columns_that_a_query_needs(spark, awkward_dir):
     result = queries()["top_skus"](spark, awkward_dir)
     result.collect()

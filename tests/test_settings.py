@@ -27,6 +27,7 @@ def test_a_file_changes_only_what_it_names(tmp_path):
         ("default_service_level = 95", "fractions"),
         ("cost_basis = 'list'", "cost_basis must be"),
         ("earliest_date = 2024-02-01\nlatest_date = 2024-01-01", "lies after"),
+        ("date_formats = ['dd/mm/yy']", "must have yyyy"),
         ("cover_days =", "cannot use the settings"),
     ],
 )
@@ -36,13 +37,14 @@ def test_unfit_settings_are_refused(tmp_path, content, complaint):
         Settings.from_file(str(tmp_path / "s.toml"))
 
 
-def test_date_bounds_keep_a_stray_year_from_widening_every_series(spark, tmp_path):
+def test_date_bounds_keep_a_stray_year_from_widening_every_series(spark, tmp_path, caplog):
     sales = [(day(1), "S", "A", 3, 3), (day(2), "S", "A", 1, 1), ("2204-01-02", "S", "B", 9, 9)]
     stock = [(day(2), "S", "A", 8), ("1924-01-02", "S", "B", 5), ("unknown", "S", "C", 5)]
     feeds = write_feeds(tmp_path, sales_daily=sales, inventory_daily=stock)
     data = Warehouse.open(spark, feeds, replace(DEFAULTS, earliest_date=day(-400), latest_date=day(400)))
     assert tuples(data.fact_sales, "date", "sku_id", "units_sold") == [(day(1), "A", 3), (day(2), "A", 1)]
     assert tuples(data.fact_inventory) == [(day(2), "S", "A", 8, 0, 4), (day(2), "S", "C", 0, 1, 0)]
+    assert all(f"left out 1 rows of {feed}" in caplog.text for feed in ("sales_daily", "inventory_daily"))
 
 
 def test_opening_a_folder_leaves_the_session_as_it_is(spark, tiny_dir):
