@@ -13,6 +13,7 @@ from stockflow.errors import ConfigurationError, StockflowError
 from stockflow.jobs.analysis import run_analysis
 from stockflow.jobs.etl import run_etl
 from stockflow.jobs.incremental import apply_delivery
+from stockflow.jobs.planning import run_order_planning
 from stockflow.session import get_session
 from stockflow.settings import DEFAULTS, Settings
 from stockflow.sources.files import naming_unreadable_files, write_table
@@ -47,6 +48,10 @@ def _analyze(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return run_analysis(spark, *folders, _settings(options), *formats, limits_folder=options.limits)
 
 
+def _plan(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return run_order_planning(spark, options.raw_folder, options.plan_folder, _settings(options), options.format)
+
+
 def _deliver(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return apply_delivery(spark, options.id, options.delivery_folder, options.master_folder, options.table_folder)
 
@@ -86,6 +91,12 @@ def _parser() -> argparse.ArgumentParser:
     analyze.add_argument("--limits", metavar="FOLDER", help="raw products and planning settings that limit orders")
     analyze.set_defaults(run=_analyze)
 
+    plan = commands.add_parser("plan", help="turn the raw feeds into today's orders, under the order limits")
+    plan.add_argument("raw_folder")
+    plan.add_argument("plan_folder")
+    plan.add_argument("--format", choices=FORMATS, default="parquet", help="of the plan")
+    plan.set_defaults(run=_plan)
+
     deliver = commands.add_parser("deliver", help="merge one delivery of sales and snapshots into the stored facts")
     deliver.add_argument("id", help="names the delivery; one that was applied before is ignored")
     deliver.add_argument("delivery_folder")
@@ -101,7 +112,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--keep", metavar="FOLDER", help="for what the query stores: stream state, a model, rejects")
     query.set_defaults(run=_query)
 
-    for command in (load, analyze, query):
+    for command in (load, analyze, plan, query):
         command.add_argument("--settings", metavar="FILE", help="a TOML file with the business parameters to change")
 
     commands.add_parser("list", help="name and describe the queries")

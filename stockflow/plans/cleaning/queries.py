@@ -1,14 +1,23 @@
 """Queries that clean and audit the raw feeds of a data folder."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
+from stockflow.errors import ConfigurationError, InputError
+from stockflow.functions.dates import COMMON_DATE_FORMATS
 from stockflow.plans.cleaning import audit, tables
 from stockflow.plans.warehouse import Warehouse
+from stockflow.session import run_together
 from stockflow.settings import DEFAULTS, Settings
+from stockflow.sources import filesystem
 from stockflow.sources.files import write_table
-from stockflow.sources.raw import load_raw_inputs
+from stockflow.sources.raw import RawFolder, load_raw_inputs
 from stockflow.sources.scratch import new_folder
 
+DATED_FEEDS = ("sales_daily", "inventory_daily", "purchase_orders", "calendar", "goods_receipts")
+ANY_COMMON_DATES = replace(DEFAULTS, date_formats=COMMON_DATE_FORMATS)
+
 
 def clean_sales_rows(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Every sales row with its ids, date and numbers read by the rules that all jobs share."""
@@ -48,3 +57,22 @@ def validate_raw_inputs(
     raw, formats = load_raw_inputs(spark, data_dir, settings), settings.date_formats
     write_table(audit.unreadable_rows(raw, formats), quarantine_path or new_folder(spark, "quarantine"))
     return audit.column_defects(raw, formats)
+
+
+def normalize_feed_dates(
+    spark: SparkSession, data_dir: str, output_folder: str | None = None, *, settings: Settings = ANY_COMMON_DATES
+) -> DataFrame:
+    """How each date of the feeds reads under the accepted formats. The feeds are written anew with ISO dates."""
+    raw, folder = RawFolder(spark, data_dir, settings), output_folder or new_folder(spark, "iso-dated-feeds")
+    feeds = {name: raw[name] for name in DATED_FEEDS if name in raw}
+    if not feeds:
+        raise InputError(f"missing in {data_dir}: any of the tables {', '.join(DATED_FEEDS)}")
+    if filesystem.is_same(spark, folder, data_dir):
+        raise ConfigurationError(f"the rewritten feeds cannot replace their originals in {data_dir}")
+
+    def rewrite(name: str) -> None:
+        path = filesystem.child(folder, f"{name}.parquet")
+        write_table(tables.with_iso_dates(feeds[name], name, settings.date_formats), path)
+
+    run_together(spark, rewrite, feeds)
+    return audit.date_readings(feeds, settings.date_formats)

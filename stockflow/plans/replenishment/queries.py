@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.plans.replenishment import impact, open_orders, policy, safety_stock
+from stockflow.plans.replenishment import impact, open_orders, policy, replay, safety_stock
 from stockflow.plans.warehouse import Warehouse
 from stockflow.schemas import SERIES
 from stockflow.settings import DEFAULTS, Settings
@@ -55,6 +55,11 @@ def impact_summary(spark: SparkSession, data_dir: str, *, settings: Settings = D
     return impact.impact_summary(replenishment_policy(spark, data_dir, settings=settings), settings)
 
 
+def policy_backtest(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """The stockouts and stock that the policy would have given over the last 30 days, beside the real ones."""
+    return replay.policy_backtest(Warehouse.open(spark, data_dir, settings).prepare("sales_period", "stock_period"))
+
+
 def planner_service_levels(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Safety stock and reorder point at the service levels that planners chose for single series."""
     data = Warehouse.open(spark, data_dir, settings)

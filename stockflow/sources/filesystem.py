@@ -33,6 +33,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(location)
 
 
+def is_same(spark: SparkSession, path: str, other: str) -> bool:
+    """Whether two paths name the same place, however they are written."""
+    (files, location), (other_files, other_location) = resolve(spark, path), resolve(spark, other)
+    return files.makeQualified(location).equals(other_files.makeQualified(other_location))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it doesn't exist."""
     files, location = resolve(spark, folder)

@@ -111,8 +111,17 @@ def write_awkward_chain(folder: Path, seed: int = 7) -> str:
         (date(n), number(weekday), int(weekday > 4), number(int(n % 20 < 4)), number(int(n % 33 == 0)))
         for n, weekday in weekdays.items()
     ]
+    receipts = []
+    for po_id, *_ in [*orders, ("PO-UNKNOWN",)]:
+        for _ in range(rng.choice([0, 1, 1, 3])):
+            came = day(rng.randint(1, DAYS + 9))
+            readable = [came, f"{came} 09:30:00", f"{came:%d/%m/%Y}"]
+            written = rng.choice(readable * 4 + [f"{came} 24:00:00", "31/02/2024"])
+            receipt_id = rng.choice([None] + [f"GR{rng.randrange(900)}"] * 9)
+            receipts.append((untidy(receipt_id), po_id, untidy(written), number(rng.choice([-1, 0, 5, 12, 12, 60]))))
     return write_feeds(
         folder,
+        goods_receipts=receipts,
         sales_daily=sales,
         inventory_daily=stock,
         purchase_orders=orders,
