@@ -17,6 +17,7 @@ from stockflow.jobs.planning import run_order_planning
 from stockflow.session import get_session
 from stockflow.settings import DEFAULTS, Settings
 from stockflow.sources.files import naming_unreadable_files, write_table
+from stockflow.sources.stored_table import unused_folders
 
 FORMATS = ("csv", "parquet")
 
@@ -32,7 +33,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("stockflow").setLevel(logging.INFO)
     try:
         with naming_unreadable_files():
-            options.run(get_session(), options).show(options.show, truncate=False)
+            if (result := options.run(get_session(), options)) is not None:
+                result.show(options.show, truncate=False)
     except StockflowError as error:
         print(f"stockflow: {error}", file=sys.stderr)
         return 1
@@ -53,7 +55,13 @@ def _plan(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _deliver(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return apply_delivery(spark, options.id, options.delivery_folder, options.master_folder, options.table_folder)
+    folders = options.delivery_folder, options.master_folder, options.table_folder
+    return apply_delivery(spark, options.id, *folders, _settings(options), options.export)
+
+
+def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    for folder in unused_folders(spark, options.table_folder):
+        print(folder)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -102,8 +110,13 @@ def _parser() -> argparse.ArgumentParser:
     deliver.add_argument("delivery_folder")
     deliver.add_argument("master_folder", help="holds the calendar and the products")
     deliver.add_argument("table_folder")
+    deliver.add_argument("--export", metavar="FOLDER", help="also write both facts in full to this folder")
     deliver.set_defaults(run=_deliver)
 
+    unused = commands.add_parser("unused", help="list the old versions of stored tables, which may be deleted")
+    unused.add_argument("table_folder", help="as given to deliver or to --keep")
+    unused.set_defaults(run=_unused)
+
     query = commands.add_parser("query", help="run one query on the raw feeds")
     query.add_argument("name", choices=sorted(queries()), metavar="name")
     query.add_argument("raw_folder")
@@ -112,7 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--keep", metavar="FOLDER", help="for what the query stores: stream state, a model, rejects")
     query.set_defaults(run=_query)
 
-    for command in (load, analyze, plan, query):
+    for command in (load, analyze, plan, deliver, query):
         command.add_argument("--settings", metavar="FILE", help="a TOML file with the business parameters to change")
 
     commands.add_parser("list", help="name and describe the queries")

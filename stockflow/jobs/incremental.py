@@ -1,154 +1,129 @@
 """Stored daily facts that take one delivery of raw rows at a time.
 
-After each delivery a fact equals a full build over everything delivered, without reading earlier
-deliveries again. Facts are partitioned by store. A delivery rewrites only its own stores'
-partitions, unless it brings a new date, which by definition changes every series.
+A delivery is typed, reduced and appended, so it costs what it holds and leaves earlier files alone.
+One new day can change the outlier flags and the cover of a series' whole history. Those columns and
+the gap days are therefore not stored but derived on reading, which equals a full build over
+everything delivered.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.errors import InputError
-from stockflow.functions.columns import date_literal
 from stockflow.functions.numeric import total
 from stockflow.operators.cleaning import with_optional_columns
 from stockflow.operators.period import NO_DAYS, Period
-from stockflow.operators.relational import union_all
-from stockflow.plans.cleaning.tables import clean_inventory, clean_sales
-from stockflow.plans.facts.inventory import days_of_cover, flag_stockouts, stock_timelines
+from stockflow.plans.cleaning.tables import clean_inventory, clean_sales, readable_dates, within_dates
+from stockflow.plans.facts.inventory import fact_inventory, last_daily_snapshot, stock_timelines
 from stockflow.plans.facts.quality import quality_summary
 from stockflow.plans.facts.sales import fact_sales, sales_timelines
 from stockflow.plans.warehouse import Warehouse
-from stockflow.schemas import (
-    CURATED_COLUMNS,
-    FACT_INVENTORY,
-    FACT_SALES,
-    SERIES,
-    SERIES_DAY,
-    SERIES_DAY_COLUMNS,
-    SNAPSHOT_COLUMNS,
-)
-from stockflow.settings import DEFAULTS
+from stockflow.schemas import FACT_INVENTORY, FACT_SALES, SERIES, SERIES_DAY_COLUMNS, SNAPSHOT_COLUMNS
+from stockflow.settings import DEFAULTS, Settings
+from stockflow.sources.appended_table import AppendedTable
+from stockflow.sources.files import write_table
 from stockflow.sources.filesystem import child
 from stockflow.sources.raw import RawFolder
-from stockflow.sources.stored_table import DEFAULT_BUCKETS, Change, StoredTable, by_hash
+from stockflow.sources.stored_table import Change
 
 
 def apply_delivery(
-    spark: SparkSession, delivery_id: str, delivery_folder: str, master_folder: str, table_folder: str
+    spark: SparkSession,
+    delivery_id: str,
+    delivery_folder: str,
+    master_folder: str,
+    table_folder: str,
+    settings: Settings = DEFAULTS,
+    export_folder: str | None = None,
 ) -> DataFrame:
-    """Merge a folder's sales and snapshots into both stored facts, and return their row and outlier counts.
+    """Merge a folder's sales and snapshots into both stored facts, and return the delivered row counts.
 
-    ``master_folder`` holds the raw calendar and products.
+    ``master_folder`` holds the raw calendar and products. With an ``export_folder`` both facts are also
+    written there in full, and their row and outlier counts are returned instead.
     """
-    delivery, master = RawFolder(spark, delivery_folder), Warehouse.open(spark, master_folder)
+    delivery, master = RawFolder(spark, delivery_folder, settings), Warehouse.open(spark, master_folder, settings)
     raw_sales, raw_inventory = delivery["sales_daily"], delivery["inventory_daily"]
     if dict(raw_inventory.dtypes).get("row_no") != "bigint":
         raise InputError(f"inventory_daily in {delivery_folder} needs a row_no that counts on between deliveries")
-    sales = IncrementalSalesFact(spark, child(table_folder, FACT_SALES), master.calendar, master.catalog)
-    stock = IncrementalInventoryFact(spark, child(table_folder, FACT_INVENTORY))
-    sales.apply(delivery_id, raw_sales)
+    # Both facts keep their sales in the same place, so the stock fact takes the delivery for the two.
+    stock = IncrementalInventoryFact(spark, table_folder, settings)
     stock.apply(delivery_id, raw_inventory, raw_sales)
-    return quality_summary({FACT_SALES: sales.read(), FACT_INVENTORY: stock.read()})
+    if export_folder is None:
+        return quality_summary(delivery)
+    sales = IncrementalSalesFact(spark, table_folder, master.calendar, master.catalog, settings)
+    facts = {FACT_SALES: sales.read(), FACT_INVENTORY: stock.read()}
+    return quality_summary({name: write_table(fact, child(export_folder, name)) for name, fact in facts.items()})
 
 
-class IncrementalSalesFact:
-    """The sales fact in ``folder``, for a fixed clean calendar and catalog.
+class _DeliveredSales:
+    """Each distinct typed sales row with its number of copies."""
 
-    The fact holds each day's total, so it is its own state: a late row is added to its date.
-    """
+    _ROW = SERIES_DAY_COLUMNS | {"units_sold": "double", "true_demand_units": "double"}
+
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings):
+        self._table = AppendedTable(spark, child(folder, "sales"), self._ROW | {"copies": "bigint"}, self._counted)
+        self._settings = settings
+
+    def add(self, delivery_id: str, raw: DataFrame) -> None:
+        rows = with_optional_columns(clean_sales(readable_dates(raw, "sales_daily", self._settings)), self._ROW)
+        self._table.add(rows.withColumn("copies", F.lit(1)), Change(delivery_id))
+
+    def read(self) -> DataFrame:
+        """Rows whose ``units_sold`` are those of all the ``copies`` that count."""
+        once = self._settings.count_repeats_once
+        rows = self._table.read().withColumn("copies", F.lit(1)) if once else self._table.unresolved()
+        dated = within_dates(rows, "sales_daily", self._settings)
+        return dated.withColumn("units_sold", F.col("units_sold") * F.col("copies"))
+
+    def _counted(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self._ROW).agg(F.sum("copies").alias("copies"))
+
+
+class IncrementalSalesFact:
+    """The sales fact in ``folder``, under a clean calendar and catalog."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, calendar: DataFrame, catalog: DataFrame, buckets: int = DEFAULT_BUCKETS
+        self, spark: SparkSession, folder: str, calendar: DataFrame, catalog: DataFrame, settings: Settings = DEFAULTS
     ):
-        self.table = StoredTable(spark, folder, CURATED_COLUMNS[FACT_SALES], by_hash("store_id", buckets))
+        self._sales = _DeliveredSales(spark, folder, settings)
         self._calendar = calendar
         self._catalog = catalog
-
-    def read(self) -> DataFrame:
-        """The fact as it stands."""
-        return self.table.read()
+        self._settings = settings
 
     def apply(self, delivery_id: str, raw_sales: DataFrame) -> None:
         """Merge a delivery into the fact. One whose id was applied before is ignored."""
-        change = Change(delivery_id)
-        if self.table.has_applied(change):
-            return
-        period = _widened(self.table.notes.get("period"), raw_sales)
-        notes = {"period": _as_note(period)}
-        rows = clean_sales(raw_sales)
-        touched = self.table.partitions_of(rows) if notes == self.table.notes else None
-        stored = self.table.read(touched).where("units_sold IS NOT NULL")
-        merged = sales_timelines(union_all(df.select(*SERIES_DAY, "units_sold") for df in (stored, rows)), period)
-        self.table.replace(fact_sales(merged, self._calendar, self._catalog), touched, change, **notes)
+        self._sales.add(delivery_id, raw_sales)
+
+    def read(self) -> DataFrame:
+        """The fact as it stands."""
+        rows = self._sales.read()
+        timelines = sales_timelines(rows, Period.observed(rows) or NO_DAYS, self._settings.gaps_as_zero)
+        return fact_sales(timelines, self._calendar, self._catalog, self._settings)
 
 
 class IncrementalInventoryFact:
     """The stock fact in ``folder``.
 
-    Carried-forward stock doesn't show which days had readings, so each stored row also keeps its
-    day's last snapshot, and a ledger of recent sales lies beside the fact. Both take a delivery
-    once, so a run that stops between them is finished by applying the delivery again.
+    The sales and each day's last snapshot are two tables. Both take a delivery once, so a run that
+    stops between them is finished by applying the delivery again.
     """
 
-    _FACT_COLUMNS = CURATED_COLUMNS[FACT_INVENTORY] | SNAPSHOT_COLUMNS
-    _LEDGER_COLUMNS = SERIES_DAY_COLUMNS | {"units_sold": "double", "row_count": "bigint"}
-
-    def __init__(
-        self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS, cover_days: int = DEFAULTS.cover_days
-    ):
-        by_store = by_hash("store_id", buckets)
-        self.table = StoredTable(spark, child(folder, "fact"), self._FACT_COLUMNS, by_store)
-        self._recent_sales = StoredTable(spark, child(folder, "sales"), self._LEDGER_COLUMNS, by_store)
-        self._cover_days = cover_days
-
-    def read(self) -> DataFrame:
-        """The fact as it stands, without what is only stored for later deliveries."""
-        return self.table.read().where("date IS NOT NULL").select(*CURATED_COLUMNS[FACT_INVENTORY])
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS):
+        self._sales = _DeliveredSales(spark, folder, settings)
+        self._snapshots = AppendedTable(spark, child(folder, "snapshots"), SNAPSHOT_COLUMNS, last_daily_snapshot)
+        self._settings = settings
 
     def apply(self, delivery_id: str, raw_inventory: DataFrame, raw_sales: DataFrame) -> None:
         """Merge a delivery of both feeds into the fact. One whose id was applied before is ignored."""
-        change = Change(delivery_id)
-        if self.table.has_applied(change):
-            return
-        period = _widened(self.table.notes.get("period"), raw_inventory)
-        window = _widened(self.table.notes.get("window"), raw_sales).last(self._cover_days)
-        notes = {"period": _as_note(period), "window": _as_note(window)}
-        stock_rows, sales_rows = clean_inventory(raw_inventory), clean_sales(raw_sales)
-        touched = self.table.partitions_of(union_all([stock_rows, sales_rows])) if notes == self.table.notes else None
-
-        demand = self._record_sales(sales_rows, window, touched, change)
-        snapshots = union_all([self.table.read(touched).select(*SNAPSHOT_COLUMNS), stock_rows])
-        self.table.replace(self._rebuilt(snapshots, demand, period), touched, change, **notes)
-
-    def _record_sales(self, rows: DataFrame, window: Period, stores: set[int] | None, change: Change) -> DataFrame:
-        """Add sales to the ledger and return the demand. The window only moves forward, so older days can go."""
-        days = (
-            union_all([self._recent_sales.read(stores), rows.withColumn("row_count", F.lit(1))])
-            .where(F.col("date") >= date_literal(window.start))
-            .groupBy(*SERIES_DAY)
-            .agg(total("units_sold").alias("units_sold"), F.sum("row_count").alias("row_count"))
-        )
-        self._recent_sales.replace(days, stores, change)
-        mean_units = F.sum("units_sold") / F.sum("row_count")
-        return self._recent_sales.read(stores).groupBy(*SERIES).agg(mean_units.alias("avg_daily_demand_4w"))
-
-    def _rebuilt(self, snapshots: DataFrame, demand: DataFrame, period: Period) -> DataFrame:
-        if not period.days:
-            # Until a valid date arrives there are no days, and an undated row remembers each series.
-            return with_optional_columns(snapshots.select(*SERIES).distinct(), self._FACT_COLUMNS)
-        stock = stock_timelines(snapshots, period, row_no="max(row_no)")
-        return days_of_cover(flag_stockouts(stock.look_up(demand).daily_rows()))
-
-
-def _widened(note: str | None, delivery: DataFrame) -> Period:
-    """The period that a table has noted, extended to the dates of a delivery."""
-    noted = Period.between(*map(date.fromisoformat, note.split("/"))) if note else None
-    delivered = Period.observed(delivery)
-    return delivered.spanning(noted) if delivered else noted or NO_DAYS
-
-
-def _as_note(period: Period) -> str:
-    return f"{period.start}/{period.end}" if period.days else ""
+        snapshots = clean_inventory(readable_dates(raw_inventory, "inventory_daily", self._settings))
+        self._sales.add(delivery_id, raw_sales)
+        self._snapshots.add(snapshots, Change(delivery_id))
+
+    def read(self) -> DataFrame:
+        """The fact as it stands."""
+        sales = self._sales.read()
+        snapshots = within_dates(self._snapshots.unresolved(), "inventory_daily", self._settings)
+        window = (Period.observed(sales) or NO_DAYS).last(self._settings.cover_days)
+        mean_units = (total("units_sold") / F.sum("copies")).alias("avg_daily_demand_4w")
+        demand = sales.where(window.holds()).groupBy(*SERIES).agg(mean_units)
+        return fact_inventory(stock_timelines(snapshots, Period.observed(snapshots) or NO_DAYS), demand)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from stockflow.operators.cleaning import dedup_by_key, with_optional_columns
 from stockflow.plans.facts.sales import daily_sales
 from stockflow.schemas import SERIES_DAY, SERIES_DAY_COLUMNS
+from stockflow.sources.appended_table import AppendedTable
 from stockflow.sources.scratch import staged
-from stockflow.sources.stored_table import BY_MONTH, DEFAULT_BUCKETS, StoredTable, by_hash
+from stockflow.sources.stored_table import BY_MONTH, StoredTable
 
 _FILE_ID = {"file_id": "bigint"}
 
@@ -45,19 +46,18 @@ class DailySalesTotals:
 class ProductList:
     """One row per SKU, which product files update or add to."""
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str):
         numbers = dict.fromkeys(("price", "cost", "shelf_life_days", "moq_units"), "double")
         columns = {"sku_id": "string", "category": "string", **numbers, **_FILE_ID, "status": "string"}
-        self.table = StoredTable(spark, folder, columns, by_hash("sku_id", buckets))
+        self.table = AppendedTable(spark, folder, columns, self._latest_record)
 
     def load(self, catalog: DataFrame) -> None:
         """Start the table afresh from one clean row per SKU."""
-        self.table.replace(with_optional_columns(catalog, _FILE_ID).withColumn("status", F.lit("kept")))
+        self.table.reset(with_optional_columns(catalog, _FILE_ID).withColumn("status", F.lit("kept")))
 
     def upsert(self, records: DataFrame) -> None:
         """Apply the records of whole product files: a file's first record for a SKU replaces the whole row."""
-        with staged(dedup_by_key(records, ["sku_id", "file_id"], "record_no")) as updates:
-            self.table.merge(updates, self._latest_record)
+        self.table.add(dedup_by_key(records, ["sku_id", "file_id"], "record_no").drop("record_no"))
 
     @staticmethod
     def _latest_record(rows: DataFrame) -> DataFrame:

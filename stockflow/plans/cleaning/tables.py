@@ -1,13 +1,14 @@
 """The raw feeds as typed tables. Where a key repeats, ``row_no`` decides which row counts."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.columns import date_literal
-from stockflow.functions.dates import date_in_formats
+from stockflow.functions.dates import ISO_DATE, date_in_formats
 from stockflow.functions.parsing import as_date
 from stockflow.operators.cleaning import (
     coerce_dates,
@@ -18,6 +19,9 @@ from stockflow.operators.cleaning import (
     with_optional_columns,
 )
 from stockflow.schemas import RAW_COLUMNS, SERIES, Kind
+from stockflow.settings import Settings
+
+log = logging.getLogger(__name__)
 
 # What identifies an order in a feed without order ids.
 ORDER_CONTENT = (*SERIES, "order_date", "expected_receipt_date", "order_qty")
@@ -48,9 +52,21 @@ def with_iso_dates(raw: DataFrame, table: str, formats: Sequence[str]) -> DataFr
     return raw.withColumns({name: date_in_formats(name, formats).cast("string") for name in date_columns(raw, table)})
 
 
-def is_dated_outside(earliest: date, latest: date) -> Column:
-    """Whether a row of a daily feed has a valid date outside the given days."""
-    return F.ifnull(~as_date("date").between(date_literal(earliest), date_literal(latest)), F.lit(False))
+def readable_dates(raw: DataFrame, table: str, settings: Settings) -> DataFrame:
+    """A raw feed whose dates the strict reader takes, in whichever of the accepted formats they came."""
+    formats = settings.date_formats_of(table)
+    return raw if formats == (ISO_DATE,) else with_iso_dates(raw, table, formats)
+
+
+def within_dates(rows: DataFrame, table: str, settings: Settings) -> DataFrame:
+    """A daily feed without the rows dated outside the settings' bounds, whose number is logged. Undated rows stay."""
+    bounds = settings.earliest_date, settings.latest_date
+    if bounds == (date.min, date.max):
+        return rows
+    inside = F.ifnull(as_date("date").between(*map(date_literal, bounds)), F.lit(True))
+    if left_out := rows.where(~inside).count():
+        log.warning("left out %d rows of %s that are dated outside %s to %s", left_out, table, *bounds)
+    return rows.where(inside)
 
 
 def _declared(raw: DataFrame, table: str, *also: str) -> DataFrame:

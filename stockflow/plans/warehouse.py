@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-import logging
 import threading
 from collections.abc import Mapping
-from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.errors import ValidationError
-from stockflow.functions.dates import ISO_DATE
 from stockflow.operators.period import NO_DAYS, Period
 from stockflow.operators.relational import empty_table
 from stockflow.operators.timelines import Timelines
@@ -25,8 +22,6 @@ from stockflow.settings import DEFAULTS, Settings
 from stockflow.sources.raw import RawFolder
 from stockflow.sources.scratch import checkpoint
 
-log = logging.getLogger(__name__)
-
 
 class _planned_once(cached_property):
     """A cached property that is computed once even when several threads ask for it together."""
@@ -65,8 +60,7 @@ class Warehouse:
         """A raw feed with its dates as yyyy-mm-dd, whatever their formats. An absent optional feed is empty."""
         if name in OPTIONAL_FEEDS and name not in self.raw:
             return empty_table(self.spark, {"row_no": "bigint", **dict.fromkeys(RAW_COLUMNS[name], "string")})
-        formats = self.settings.date_formats_of(name)
-        return self.raw[name] if formats == (ISO_DATE,) else tables.with_iso_dates(self.raw[name], name, formats)
+        return tables.readable_dates(self.raw[name], name, self.settings)
 
     def prepare(self, *names: str) -> Warehouse:
         """Plan the named tables side by side, so that the short scans for their periods and medians overlap."""
@@ -206,20 +200,11 @@ class Warehouse:
 
     @_planned_once
     def _sales_feed(self) -> DataFrame:
-        return self._within_dates("sales_daily")
+        return tables.within_dates(self.feed("sales_daily"), "sales_daily", self.settings)
 
     @_planned_once
     def _stock_feed(self) -> DataFrame:
-        return self._within_dates("inventory_daily")
-
-    def _within_dates(self, name: str) -> DataFrame:
-        rows, bounds = self.feed(name), (self.settings.earliest_date, self.settings.latest_date)
-        if bounds == (date.min, date.max):
-            return rows
-        outside = tables.is_dated_outside(*bounds)
-        if left_out := rows.where(outside).count():
-            log.warning("left out %d rows of %s that are dated outside %s to %s", left_out, name, *bounds)
-        return rows.where(~outside)
+        return tables.within_dates(self.feed("inventory_daily"), "inventory_daily", self.settings)
 
 
 class StoredWarehouse(Warehouse):

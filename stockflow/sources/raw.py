@@ -33,13 +33,17 @@ class RawFolder(dict[str, DataFrame]):
         paths = (filesystem.child(self.folder, f"{name}.{suffix}") for suffix in FORMATS)
         return next((path for path in paths if filesystem.exists(self.spark, path)), None)
 
+    def path_of(self, name: str) -> str:
+        """The path of a table that must be there."""
+        if path := self.locate(name):
+            return path
+        raise InputError(f"missing in {self.folder}: table {name}")
+
     def __contains__(self, name: str) -> bool:
         return super().__contains__(name) or self.locate(name) is not None
 
     def __missing__(self, name: str) -> DataFrame:
-        path = self.locate(name)
-        if path is None:
-            raise InputError(f"missing in {self.folder}: table {name}")
+        path = self.path_of(name)
         self[name] = self.spark.read.parquet(path) if path.endswith(".parquet") else self._read_text(name, path)
         return self[name]
 

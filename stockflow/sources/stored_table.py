@@ -1,13 +1,14 @@
 """A partitioned Parquet table that takes each change exactly once, for jobs that merge into their output.
 
 A change writes the partitions it touches to a new folder, and then publishes a small commit note
-that names the live folder of every partition and the changes applied so far. Until the note has
+that names the live folder of every partition and the change itself. Until the note has
 its final name readers see the old table, so a job may stop at any point and simply run again.
 A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from collections.abc import Callable, Collection, Mapping
@@ -17,23 +18,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.errors import ConfigurationError
-from stockflow.operators.cleaning import with_optional_columns
-from stockflow.operators.relational import union_all
+from stockflow.errors import ConfigurationError, InputError
+from stockflow.operators.relational import empty_table, union_all
 from stockflow.schemas import ddl
 from stockflow.sources import filesystem
 
 BY_MONTH = "coalesce(year(date) * 100 + month(date), 0)"
-DEFAULT_BUCKETS = 8
-
-
-def by_hash(column: str, buckets: int) -> str:
-    """A partitioning into a fixed number of buckets."""
-    return f"pmod(hash({column}), {buckets})"
 
 
 class Change(NamedTuple):
-    """Names a change. One with a ``sequence`` no higher than its ``source``'s last is a repeat."""
+    """Names a change. A ``source`` sends its changes in ``sequence``, and may send any of them again."""
 
     source: str
     sequence: int = 0
@@ -47,7 +41,10 @@ class Commit:
     version: int = 0
     folders: Mapping[str, str] = field(default_factory=dict)
     applied: Mapping[str, int] = field(default_factory=dict)
-    notes: Mapping[str, str] = field(default_factory=dict)
+
+    def live(self, path: str) -> dict[int, str]:
+        """The folder of each partition, for the table at ``path``."""
+        return {int(part): filesystem.child(path, "data", name, f"part={part}") for part, name in self.folders.items()}
 
 
 class StoredTable:
@@ -58,14 +55,14 @@ class StoredTable:
         self._path = path
         self._columns = columns
         self._own_folders: set[str] = set()
-        self._commit = self._latest_commit() or Commit(partitioning)
+        self._commit = _latest_commit(spark, path) or Commit(partitioning)
         if self._commit.partitioning != partitioning:
             raise ConfigurationError(f"{path} is partitioned by {self._commit.partitioning}, not by {partitioning}")
 
     @property
-    def notes(self) -> Mapping[str, str]:
-        """What the writer recorded together with its changes."""
-        return self._commit.notes
+    def version(self) -> int:
+        """How many changes the table has taken."""
+        return self._commit.version
 
     @property
     def partitions(self) -> set[int]:
@@ -74,7 +71,9 @@ class StoredTable:
 
     def has_applied(self, change: Change) -> bool:
         """Whether the change is already part of the table."""
-        return self._commit.applied.get(change.source, -1) >= change.sequence
+        if change.source in self._commit.applied:
+            return self._commit.applied[change.source] >= change.sequence
+        return filesystem.exists(self._spark, self._receipt(change))
 
     def partitions_of(self, rows: DataFrame) -> set[int] | None:
         """The partitions that the rows belong to. An empty table spares the scan and says None, for all."""
@@ -82,15 +81,11 @@ class StoredTable:
             return None
         return {row[0] for row in rows.selectExpr(self._commit.partitioning).distinct().collect()}
 
-    def within(self, rows: DataFrame, partitions: Collection[int] | None) -> DataFrame:
-        """Those of any rows that belong to the given partitions; all of them for None."""
-        return rows if partitions is None else rows.where(F.expr(self._commit.partitioning).isin(list(partitions)))
-
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all."""
-        paths = [path for part, path in self._live(self._commit).items() if partitions is None or part in partitions]
+        paths = [path for part, path in self._commit.live(self._path).items() if partitions is None or part in partitions]
         if not paths:
-            return with_optional_columns(self._spark.range(0).drop("id"), self._columns).limit(0)
+            return empty_table(self._spark, self._columns)
         return self._spark.read.schema(ddl(self._columns)).parquet(*paths)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], change: Change | None = None) -> None:
@@ -102,9 +97,7 @@ class StoredTable:
         touched = self.partitions_of(rows)
         self.replace(combine(union_all([self.read(touched), rows])), touched, change)
 
-    def replace(
-        self, rows: DataFrame, partitions: Collection[int] | None = None, change: Change | None = None, **notes: str
-    ) -> None:
+    def replace(self, rows: DataFrame, partitions: Collection[int] | None = None, change: Change | None = None) -> None:
         """Make ``rows`` the content of the given partitions, or of all, unless ``change`` is a repeat."""
         if change and self.has_applied(change):
             return
@@ -117,36 +110,16 @@ class StoredTable:
         kept = {} if partitions is None else {p: f for p, f in before.folders.items() if int(p) not in partitions}
         if strays := written.keys() & kept.keys():
             raise ValueError(f"rows belong to partitions that are not being replaced: {sorted(strays)}")
-        applied = {**before.applied, **dict([change] if change else [])}
-        notes = {**before.notes, **notes}
-        self._publish(Commit(before.partitioning, before.version + 1, kept | written, applied, notes))
+        # A commit names only its own change, so that of the commit before now gets a receipt.
+        for earlier in before.applied.items():
+            filesystem.write_note(self._spark, self._receipt(Change(*earlier)), "")
+        self._publish(Commit(before.partitioning, before.version + 1, kept | written, dict([change] if change else [])))
         self._own_folders.update(filesystem.child(target, f"part={part}") for part in written)
-        self._remove_own_folders(keep={*self._live(before).values(), *self._live(self._commit).values()})
+        self._remove_own_folders(keep={*before.live(self._path).values(), *self._commit.live(self._path).values()})
 
-    def unused_folders(self) -> list[str]:
-        """Partition folders that the table no longer needs, for a retention job to delete.
-
-        A writer clears away only what it wrote itself, so each run leaves its last versions behind.
-        """
-        data = filesystem.child(self._path, "data")
-        present = [
-            filesystem.child(data, folder, name)
-            for folder in filesystem.list_names(self._spark, data)
-            for name in filesystem.list_names(self._spark, filesystem.child(data, folder))
-            if name.startswith("part=")
-        ]
-        return sorted(set(present) - set(self._live(self._commit).values()))
-
-    def _live(self, commit: Commit) -> dict[int, str]:
-        data = filesystem.child(self._path, "data")
-        return {int(part): filesystem.child(data, folder, f"part={part}") for part, folder in commit.folders.items()}
-
-    def _latest_commit(self) -> Commit | None:
-        commits = filesystem.child(self._path, "commits")
-        names = [name for name in filesystem.list_names(self._spark, commits) if name.endswith(".json")]
-        if not names:
-            return None
-        return Commit(**json.loads(filesystem.read_note(self._spark, filesystem.child(commits, names[-1]))))
+    def _receipt(self, change: Change) -> str:
+        source = hashlib.sha256(change.source.encode()).hexdigest()
+        return filesystem.child(self._path, "applied", f"{source}-{change.sequence}")
 
     def _publish(self, commit: Commit) -> None:
         final = filesystem.child(self._path, "commits", f"{commit.version:010d}.json")
@@ -162,3 +135,38 @@ class StoredTable:
             files, location = filesystem.resolve(self._spark, folder)
             files.delete(location, True)
         self._own_folders &= keep
+
+
+def unused_folders(spark: SparkSession, path: str) -> list[str]:
+    """Partition folders that the table at ``path``, or the tables right below it, no longer need.
+
+    A writer clears away only what it wrote itself, so each run can leave replaced versions behind for
+    a retention job to delete. List them only while no writer runs.
+    """
+    if commit := _latest_commit(spark, path):
+        return _unused_folders(spark, path, commit)
+    tables = (filesystem.child(path, name) for name in filesystem.list_names(spark, path))
+    commits = {table: commit for table in tables if (commit := _latest_commit(spark, table))}
+    if not commits:
+        raise InputError(f"{path} holds no stored table")
+    return [folder for table, commit in commits.items() for folder in _unused_folders(spark, table, commit)]
+
+
+def _unused_folders(spark: SparkSession, path: str, commit: Commit) -> list[str]:
+    data = filesystem.child(path, "data")
+    present = [
+        filesystem.child(data, folder, name)
+        for folder in filesystem.list_names(spark, data)
+        for name in filesystem.list_names(spark, filesystem.child(data, folder))
+        if name.startswith("part=")
+    ]
+    return sorted(set(present) - set(commit.live(path).values()))
+
+
+def _latest_commit(spark: SparkSession, path: str) -> Commit | None:
+    commits = filesystem.child(path, "commits")
+    names = [name for name in filesystem.list_names(spark, commits) if name.endswith(".json")]
+    if not names:
+        return None
+    noted = json.loads(filesystem.read_note(spark, filesystem.child(commits, names[-1])))
+    return Commit(noted["partitioning"], noted["version"], noted["folders"], noted["applied"])

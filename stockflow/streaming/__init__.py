@@ -1,5 +1,5 @@
 """Tables kept current from arriving files.
 
 A row counts however late it comes, so no watermark could ever expire Spark's own state. State is
-therefore held in stored tables, of which a batch rewrites only the partitions that it touches.
+therefore held in stored tables, to which a batch is appended or in which it rewrites only its own dates.
 """

@@ -2,27 +2,41 @@
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stockflow.schemas import RAW_COLUMNS, UNNUMBERED_FEEDS, ddl
+from stockflow.errors import InputError
+from stockflow.schemas import LOAD_INPUTS, RAW_COLUMNS, UNNUMBERED_FEEDS, ddl
 from stockflow.sources import filesystem
+from stockflow.sources.appended_table import AppendedTable
+from stockflow.sources.files import CSV_DIALECT, csv_headers
 from stockflow.sources.stored_table import Change, StoredTable
 
 
 def read_feed(spark: SparkSession, path: str, table: str, file_format: str = "parquet", **options) -> DataFrame:
     """The files of a raw feed that are in a folder or will arrive there, with the feed's declared schema.
 
-    A path that names one file replays it. ``options``, such as ``maxFilesPerTrigger``, go to Spark.
+    A path that names one file replays it. ``options``, such as ``maxFilesPerTrigger``, go to Spark. CSV
+    files need the header of the first one and one whole record a line; any other fails its batch.
     """
     numbering = {} if table in UNNUMBERED_FEEDS else {"row_no": "bigint"}
     columns = {**numbering, **dict.fromkeys(RAW_COLUMNS[table], "string"), "received_at": "timestamp"}
-    if filesystem.is_file(spark, path):
-        # The file source takes folders and patterns only, so the last character becomes a pattern.
-        path = re.sub(r".$", r"[\g<0>]", path)
-    return spark.readStream.load(path, file_format, ddl(columns), **options)
+    # The file source takes folders and patterns only, so a file's last character becomes a pattern.
+    source = re.sub(r".$", r"[\g<0>]", path) if filesystem.is_file(spark, path) else path
+    if file_format == "parquet":
+        return spark.readStream.load(source, file_format, ddl(columns), **options)
+    if file_format != "csv":
+        raise InputError(f"cannot stream {path}: only Parquet and CSV feeds can be streamed")
+    header = next(iter(csv_headers(spark, path).values()), tuple(columns))
+    if lacking := [name for name in (*numbering, *LOAD_INPUTS.get(table, ())) if name not in header]:
+        raise InputError(f"cannot stream {path}: its header lacks {', '.join(lacking)}")
+    strict = {**CSV_DIALECT, "enforceSchema": False, "mode": "FAILFAST", "columnPruning": False}
+    text = spark.readStream.load(source, "csv", ddl(dict.fromkeys(header, "string")), **strict, **options)
+    values = {name: F.col(name) if name in header else F.lit(None) for name in columns}
+    return text.select(*(value.cast(columns[name]).alias(name) for name, value in values.items()))
 
 
 class StreamJob(ABC):
@@ -32,7 +46,7 @@ class StreamJob(ABC):
     once. So a job that is started again on its folder neither loses nor doubles a row.
     """
 
-    table: StoredTable
+    table: StoredTable | AppendedTable
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -42,6 +56,10 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, change: Change) -> None:
         """Merge one batch of raw rows into the tables."""
 
+    def read(self) -> DataFrame:
+        """The result as it stands."""
+        return self.table.read()
+
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Run the job from where it last stopped. ``trigger`` is as for Spark, such as ``processingTime``."""
         writer = stream.writeStream.foreachBatch(lambda batch, number: self.apply(batch, Change("stream", number)))
@@ -51,7 +69,12 @@ class StreamJob(ABC):
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process every file that has arrived, stop, and return the result table."""
         self.start(stream, availableNow=True).awaitTermination()
-        return self.table.read()
+        return self.read()
 
     def _stored(self, name: str, columns: Mapping[str, str], partitioning: str) -> StoredTable:
         return StoredTable(self.spark, filesystem.child(self.folder, name), columns, partitioning)
+
+    def _appended(
+        self, name: str, columns: Mapping[str, str], combine: Callable[[DataFrame], DataFrame]
+    ) -> AppendedTable:
+        return AppendedTable(self.spark, filesystem.child(self.folder, name), columns, combine)

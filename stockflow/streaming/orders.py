@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stockflow.operators.cleaning import dedup_by_key
 from stockflow.plans.cleaning.tables import infer_lead_time, typed
-from stockflow.sources.stored_table import DEFAULT_BUCKETS, Change, by_hash
+from stockflow.sources.stored_table import Change
 from stockflow.streaming.base import StreamJob
 
 _COLUMNS = {
@@ -24,14 +24,14 @@ _COLUMNS = {
 class PurchaseOrders(StreamJob):
     """Each order as its row with the lowest ``row_no`` states it, whenever that arrives, and how often it came."""
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = self._stored("orders", _COLUMNS, by_hash("po_id", buckets))
+        self.table = self._appended("orders", _COLUMNS, _first_of_each_order)
 
     def apply(self, batch: DataFrame, change: Change) -> None:
         orders = infer_lead_time(typed(batch.drop("received_at"), "purchase_orders"))
-        self.table.merge(
-            orders.withColumn("times_received", F.lit(1)),
-            lambda rows: dedup_by_key(rows, ["po_id"], "row_no", times_received=F.sum("times_received")),
-            change,
-        )
+        self.table.add(orders.withColumn("times_received", F.lit(1)), change)
+
+
+def _first_of_each_order(rows: DataFrame) -> DataFrame:
+    return dedup_by_key(rows, ["po_id"], "row_no", times_received=F.sum("times_received"))

@@ -5,9 +5,10 @@ Given the ``state_folder`` of an earlier run, each processes only the files that
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockflow.plans.cleaning.tables import readable_dates
 from stockflow.plans.warehouse import Warehouse
 from stockflow.settings import DEFAULTS, Settings
-from stockflow.sources.filesystem import child
+from stockflow.sources.raw import RawFolder
 from stockflow.sources.scratch import checkpoint, new_folder
 from stockflow.streaming.base import read_feed
 from stockflow.streaming.orders import PurchaseOrders
@@ -15,8 +16,9 @@ from stockflow.streaming.sales import SoldOutSales, StoreDailySales, sales_and_s
 from stockflow.streaming.stock import CurrentStock, ReorderAlerts
 
 
-def _feed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return read_feed(spark, child(data_dir, f"{table}.parquet"), table)
+def _feed(spark: SparkSession, data_dir: str, table: str, settings: Settings) -> DataFrame:
+    path = RawFolder(spark, data_dir).path_of(table)
+    return readable_dates(read_feed(spark, path, table, path.rpartition(".")[2]), table, settings)
 
 
 def stream_daily_sales(
@@ -25,7 +27,7 @@ def stream_daily_sales(
     """Running daily units and revenue per store, with late rows counted under their own date."""
     catalog = Warehouse.open(spark, data_dir, settings).catalog
     job = StoreDailySales(spark, state_folder or new_folder(spark, "store-daily-sales"), catalog)
-    return job.catch_up(_feed(spark, data_dir, "sales_daily"))
+    return job.catch_up(_feed(spark, data_dir, "sales_daily", settings))
 
 
 def stream_current_stock(
@@ -33,7 +35,7 @@ def stream_current_stock(
 ) -> DataFrame:
     """Each series' current stock, despite late snapshots and recounts."""
     job = CurrentStock(spark, state_folder or new_folder(spark, "current-stock"))
-    return job.catch_up(_feed(spark, data_dir, "inventory_daily"))
+    return job.catch_up(_feed(spark, data_dir, "inventory_daily", settings))
 
 
 def stream_purchase_orders(
@@ -41,7 +43,7 @@ def stream_purchase_orders(
 ) -> DataFrame:
     """Each purchase order once, with the number of times that it was received."""
     job = PurchaseOrders(spark, state_folder or new_folder(spark, "purchase-orders"))
-    return job.catch_up(_feed(spark, data_dir, "purchase_orders")).drop("row_no")
+    return job.catch_up(_feed(spark, data_dir, "purchase_orders", settings)).drop("row_no")
 
 
 def stream_reorder_alerts(
@@ -51,7 +53,7 @@ def stream_reorder_alerts(
     inputs = checkpoint(Warehouse.open(spark, data_dir, settings).replenishment_inputs)
     job = ReorderAlerts(spark, state_folder or new_folder(spark, "reorder-alerts"), inputs)
     job.reassess()
-    return job.catch_up(_feed(spark, data_dir, "inventory_daily"))
+    return job.catch_up(_feed(spark, data_dir, "inventory_daily", settings))
 
 
 def stream_sold_out_sales(
@@ -59,5 +61,5 @@ def stream_sold_out_sales(
 ) -> DataFrame:
     """Sales and unmet demand on the days that closed sold out."""
     job = SoldOutSales(spark, state_folder or new_folder(spark, "sold-out-sales"))
-    sales, snapshots = _feed(spark, data_dir, "sales_daily"), _feed(spark, data_dir, "inventory_daily")
+    sales, snapshots = (_feed(spark, data_dir, table, settings) for table in ("sales_daily", "inventory_daily"))
     return job.catch_up(sales_and_snapshots(sales, snapshots))

@@ -1,8 +1,8 @@
 """Current stock and reorder alerts from the snapshot stream.
 
-To spare a batch reading the whole history of snapshots, every stored fortnight of a series carries
-a summary in plain columns. A batch rewrites only the fortnights that it touches, and the result
-is concluded from the summary columns alone.
+A batch is appended to the history of snapshots, and the series in it get a new state. That follows
+from their stored state and their new readings alone. The history is read only for series with a late
+row or recount that can overturn the state.
 """
 
 from abc import abstractmethod
@@ -11,105 +11,127 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockflow.functions.arrays import once
-from stockflow.operators import fortnights
-from stockflow.operators.relational import join_summary
+from stockflow.operators.cleaning import dedup_by_key
+from stockflow.operators.relational import join_summary, union_all
 from stockflow.plans.cleaning.tables import clean_inventory
-from stockflow.plans.facts.inventory import flag_stockouts
-from stockflow.schemas import SERIES
-from stockflow.sources.stored_table import DEFAULT_BUCKETS, Change, by_hash
+from stockflow.plans.facts.inventory import flag_stockouts, last_daily_snapshot
+from stockflow.schemas import SERIES, SERIES_DAY, SNAPSHOT_COLUMNS
+from stockflow.sources.scratch import staged
+from stockflow.sources.stored_table import Change
 from stockflow.streaming.base import StreamJob
-from stockflow.streaming.snapshots import LEDGER_COLUMNS, later_snapshot, pack_snapshots
 
 _LATEST_READING = {"store_id": "string", "sku_id": "string", "as_of_date": "date", "on_hand_units": "double"}
+# A state has seen snapshots up to last_date, and none before rests_on can change it. The highest version counts.
+_BOOKKEEPING = {"last_date": "date", "rests_on": "date", "version": "bigint"}
 
 
 class _ReadingsJob(StreamJob):
-    """Keeps the snapshots with their summaries, and one result row per series."""
+    """Keeps each day's last snapshot, and one state per series."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, buckets: int, summary: Mapping[str, str], result: Mapping[str, str]
-    ):
+    def __init__(self, spark: SparkSession, folder: str, state: Mapping[str, str]):
         super().__init__(spark, folder)
-        self.table = self._stored("result", {**_LATEST_READING, **result}, by_hash("store_id", buckets))
-        self._ledger = self._stored("ledger", {**LEDGER_COLUMNS, **_LATEST_READING, **summary}, "fortnight")
+        columns = {**_LATEST_READING, **state, **_BOOKKEEPING}
+        self.table = self._appended("states", columns, lambda rows: dedup_by_key(rows, SERIES, "version", "last"))
+        self._history = self._appended("snapshots", SNAPSHOT_COLUMNS, last_daily_snapshot)
 
     def apply(self, batch: DataFrame, change: Change) -> None:
-        rows = clean_inventory(batch).where("date IS NOT NULL")
-        touched = self._ledger.partitions_of(fortnights.numbered(rows))
-        merged = fortnights.merge(self._ledger.read(touched), pack_snapshots(rows), SERIES, snapshots=later_snapshot)
-        self._ledger.replace(self._summarized(merged), touched, change)
-        stores = self.table.partitions_of(rows)
-        self.table.replace(self._concluded(self.table.within(self._ledger.read(), stores)), stores, change)
-
-    def _summarized(self, ledger: DataFrame) -> DataFrame:
-        """Add each fortnight's non-null ``readings``, as structs of ``date`` and ``units``, and the latest of them."""
-
-        def reading(snapshot: Column, slot: Column) -> Column:
-            units = snapshot["on_hand_close"]
-            return F.when(F.isnotnull(units), F.struct(fortnights.date_at(slot).alias("date"), units.alias("units")))
-
-        latest = F.try_element_at("readings", F.lit(-1))
-        with_readings = ledger.withColumn("readings", F.array_compact(F.transform("snapshots", reading)))
-        return with_readings.withColumns({"as_of_date": latest["date"], "on_hand_units": latest["units"]})
+        with staged(clean_inventory(batch).where("date IS NOT NULL")) as arrived:
+            self._history.add(arrived, change)
+            with staged(self.table.read(lambda states: _among(states, arrived))) as states:
+                self._store(self._readings(arrived, states), change)
+
+    def _readings(self, arrived: DataFrame, states: DataFrame) -> DataFrame:
+        """For each series in a batch, readings that lead to the same state as all of its readings would."""
+        compared = join_summary(arrived, states, SERIES)
+        is_new = F.isnull("last_date") | (F.col("date") > F.col("last_date"))
+        overturning = compared.where(~is_new & (F.isnull("rests_on") | (F.col("date") >= F.col("rests_on"))))
+        new = last_daily_snapshot(compared.where(is_new).select(*SNAPSHOT_COLUMNS))
+        carried = states.select(*SERIES, F.inline(F.array(*self._stand_ins())).alias("date", "on_hand_close"))
+        continued = union_all([carried.where("date IS NOT NULL"), new])
+        if overturning.isEmpty():
+            return continued
+        return union_all([_among(continued, overturning, "left_anti"), self._history_of(overturning)])
+
+    def _history_of(self, series: DataFrame) -> DataFrame:
+        return self._history.read(lambda snapshots: _among(snapshots, series))
+
+    def _store(self, readings: DataFrame, change: Change | None = None) -> None:
+        states = self._concluded(readings.select(*SERIES_DAY, "on_hand_close"))
+        self.table.add(states.withColumn("version", F.lit(self.table.runs.version)), change)
+
+    def _stand_ins(self) -> list[Column]:
+        """Dates and readings from which a stored state would be concluded again."""
+        return [_reading("as_of_date", F.col("on_hand_units")), _reading("last_date", F.lit(None))]
 
     @abstractmethod
-    def _concluded(self, summaries: DataFrame) -> DataFrame:
-        """The result rows, from all summaries of their series."""
+    def _concluded(self, readings: DataFrame) -> DataFrame:
+        """The state of each series."""
 
 
 class CurrentStock(_ReadingsJob):
     """Each series' latest non-null reading."""
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
-        super().__init__(spark, folder, buckets, summary={}, result={"stockout_flag": "int"})
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder, state={})
+
+    def read(self) -> DataFrame:
+        return flag_stockouts(self.table.read().where("as_of_date IS NOT NULL").select(*_LATEST_READING))
 
-    def _concluded(self, summaries: DataFrame) -> DataFrame:
-        return flag_stockouts(summaries.where("as_of_date IS NOT NULL").groupBy(*SERIES).agg(*_latest_reading()))
+    def _concluded(self, readings: DataFrame) -> DataFrame:
+        return readings.groupBy(*SERIES).agg(*_latest_reading()).withColumn("rests_on", F.col("as_of_date"))
 
 
 class ReorderAlerts(_ReadingsJob):
     """The series whose latest reading is below their reorder point in ``inputs``, and since when."""
 
-    def __init__(self, spark: SparkSession, folder: str, inputs: DataFrame, buckets: int = DEFAULT_BUCKETS):
-        alert = {"reorder_point": "double", "below_since": "date"}
-        super().__init__(spark, folder, buckets, summary={**alert, "last_enough": "date"}, result=alert)
+    _ALERT = {"reorder_point": "double", "below_since": "date"}
+
+    def __init__(self, spark: SparkSession, folder: str, inputs: DataFrame):
+        super().__init__(spark, folder, self._ALERT)
         self._reorder_points = inputs.select(*SERIES, "reorder_point")
 
-    def reassess(self) -> None:
-        """Judge the stored readings anew. Call this before resuming a folder with changed reorder points."""
-        if self._ledger.partitions:
-            self._ledger.replace(self._summarized(self._ledger.read().select(*LEDGER_COLUMNS)))
-            self.table.replace(self._concluded(self._ledger.read()))
-
-    def _summarized(self, ledger: DataFrame) -> DataFrame:
-        """Also add the fortnight's last date with enough stock, and its first reading after that."""
-        enough = F.filter("readings", lambda reading: reading["units"] >= F.col("reorder_point"))
-        later = once("last_enough", lambda last: F.filter("readings.date", lambda day: _is_after(day, last)))
-        return (
-            join_summary(ledger, self._reorder_points, SERIES)
-            .transform(super()._summarized)
-            .withColumn("last_enough", F.array_max(enough["date"]))
-            .withColumn("below_since", F.array_min(later))
-        )
+    def read(self) -> DataFrame:
+        return self.table.read().where("on_hand_units < reorder_point").select(*_LATEST_READING, *self._ALERT)
 
-    def _concluded(self, summaries: DataFrame) -> DataFrame:
-        since = F.col("below_since")
+    def reassess(self) -> None:
+        """Judge anew the series whose reorder point has changed. Call this before resuming a folder."""
+        judged_by = self.table.read().select(*SERIES, F.col("reorder_point").alias("earlier"))
+        changed = join_summary(judged_by, self._reorder_points, SERIES).where("NOT earlier <=> reorder_point")
+        if not changed.isEmpty():
+            self._store(self._history_of(changed))
+
+    def _stand_ins(self) -> list[Column]:
+        alert = _reading("rests_on", F.col("reorder_point")), _reading("below_since", F.col("on_hand_units"))
+        return [*super()._stand_ins(), *alert]
+
+    def _concluded(self, readings: DataFrame) -> DataFrame:
+        day, enough = F.col("date"), F.col("on_hand_close") >= F.col("reorder_point")
+        still_below = ~enough & (F.isnull("last_enough") | (day > F.col("last_enough")))
         return (
-            summaries.withColumn("last_enough", F.max("last_enough").over(Window.partitionBy(*SERIES)))
+            join_summary(readings, self._reorder_points, SERIES)
+            .withColumn("last_enough", F.max(F.when(enough, day)).over(Window.partitionBy(*SERIES)))
             .groupBy(*SERIES)
             .agg(
                 *_latest_reading(),
-                F.max_by("reorder_point", "as_of_date").alias("reorder_point"),
-                F.min(F.when(_is_after(since, F.col("last_enough")), since)).alias("below_since"),
+                F.max("reorder_point").alias("reorder_point"),
+                F.max("last_enough").alias("rests_on"),
+                F.min(F.when(still_below, day)).alias("below_since"),
             )
-            .where("on_hand_units < reorder_point")
         )
 
 
-def _latest_reading() -> list[Column]:
-    return [F.max("as_of_date").alias("as_of_date"), F.max_by("on_hand_units", "as_of_date").alias("on_hand_units")]
+def _among(rows: DataFrame, others: DataFrame, how: str = "left_semi") -> DataFrame:
+    return rows.join(others.select(*SERIES), list(SERIES), how)
 
 
-def _is_after(day: Column, last_enough: Column) -> Column:
-    return F.isnull(last_enough) | (day > last_enough)
+def _reading(date_column: str, units: Column) -> Column:
+    return F.struct(F.col(date_column).alias("date"), units.cast("double").alias("on_hand_close"))
+
+
+def _latest_reading() -> list[Column]:
+    read_on = F.when(F.isnotnull("on_hand_close"), F.col("date"))
+    return [
+        F.max("date").alias("last_date"),
+        F.max(read_on).alias("as_of_date"),
+        F.max_by("on_hand_close", read_on).alias("on_hand_units"),
+    ]

@@ -12,6 +12,7 @@ from unittest.mock import patch
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -91,6 +92,19 @@ def crash_at_commit(number: int) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def writes_only(folder: Path, rows: int) -> Iterator[None]:
+    """Expect the block to leave a folder's Parquet files alone and to add files with this many rows."""
+
+    def files() -> set[tuple[Path, int]]:
+        return {(path, path.stat().st_mtime_ns) for path in folder.rglob("*.parquet")}
+
+    before = files()
+    yield
+    assert before <= files(), "earlier files were changed"
+    assert sum(pq.read_metadata(path).num_rows for path, _ in files() - before) == rows
+
+
 def records(table: pd.DataFrame) -> list[tuple]:
     """The rows of a pandas table, with None for NaN."""
     return list(table.astype(object).where(table.notna(), None).itertuples(index=False, name=None))

@@ -4,10 +4,9 @@ import shutil
 from pathlib import Path
 
 from stockflow.cli import main
-from stockflow.jobs.incremental import IncrementalInventoryFact
-from stockflow.schemas import FACT_INVENTORY, REPLENISHMENT_INPUTS
-from tests.chain import write_text_feeds
-from tests.support import assert_matches_sql, tuples
+from stockflow.schemas import FACT_INVENTORY, FACT_SALES, REPLENISHMENT_INPUTS
+from tests.chain import write_feeds, write_text_feeds
+from tests.support import assert_matches_sql, day, tuples
 
 
 def test_load_analyze_and_query(spark, tiny_dir, tmp_path, capsys):
@@ -38,9 +37,54 @@ def test_a_stream_resumes_from_the_folder_that_it_keeps(spark, tiny_dir, tmp_pat
 
 def test_a_delivery_counts_once_and_needs_numbered_snapshots(spark, tiny_dir, tmp_path, capsys):
     tables = str(tmp_path / "tables")
-    for _ in range(2):
-        assert main(["deliver", "first", tiny_dir, tiny_dir, tables]) == 0
-    assert_matches_sql(IncrementalInventoryFact(spark, f"{tables}/{FACT_INVENTORY}").read(), "fact_inventory", tiny_dir)
+    for export in ([], ["--export", str(tmp_path)]):
+        assert main(["deliver", "first", tiny_dir, tiny_dir, tables, *export]) == 0
+    assert_matches_sql(spark.read.parquet(str(tmp_path / FACT_INVENTORY)), "fact_inventory", tiny_dir)
+    assert_matches_sql(spark.read.parquet(str(tmp_path / FACT_SALES)), "fact_sales", tiny_dir)
     unnumbered = write_text_feeds(tiny_dir, tmp_path / "text", without=["row_no"])
     assert main(["deliver", "second", unnumbered, tiny_dir, tables]) == 1
     assert "needs a row_no" in capsys.readouterr().err
+
+
+def test_settings_and_limits_reach_every_command(spark, tmp_path):
+    rows = [("01/01/2024", "S", "A", 2), ("2024-01-02 08:00:00", "S", "A", 2), ("01/01/1024", "S", "A", 2)]
+    sales, products = [(*row, 2) for row in rows], [("A", "a", 1, 1, 99, 25)]
+    raw = write_feeds(tmp_path / "raw", sales_daily=sales, inventory_daily=rows, products=products)
+    (tmp_path / "s.toml").write_text(
+        "date_formats = ['dd/mm/yyyy', 'yyyy-mm-dd hh:mm:ss']\nearliest_date = 2000-01-01\ntarget_cover_days = 10"
+    )
+
+    def run(*command, read, columns):
+        assert main([*map(str, command), "--settings", str(tmp_path / "s.toml")]) == 0
+        return tuples(spark.read.parquet(str(read)), *columns)
+
+    curated, out, dates = tmp_path / "curated", tmp_path / "out", [(day(1),), (day(2),)]
+    assert run("load", raw, curated, "--format", "parquet", read=curated / FACT_SALES, columns=["date"]) == dates
+    assert run("deliver", 1, raw, raw, out / "t", "--export", out, read=out / FACT_SALES, columns=["date"]) == dates
+    for command in (["plan", raw], ["query", "constrained_orders", raw, "--output"]):
+        assert run(*command, out / "plan", read=out / "plan", columns=["raw_order_qty", "order_qty"]) == [(18, 25)]
+    analyze = ["analyze", curated, out, "--curated-format", "parquet", "--limits"]
+    assert run(*analyze, raw, read=out / "replenishment_policy", columns=["recommended_order_qty"]) == [(25,)]
+    assert main([*map(str, analyze), str(out)]) == 1
+
+
+def test_uploads_in_a_subfolder_and_a_stream_of_csv(spark, tiny_dir, tmp_path, capsys):
+    raw, output = write_text_feeds(tiny_dir, tmp_path / "raw"), str(tmp_path / "out")
+    Path(raw, "sales_files").mkdir()
+    Path(raw, "sales_files", "monday.csv").write_text("sku_id,store_id,date,units_sold\na,s,2024-01-01,3\n")
+    assert main(["query", "read_sales_files", raw, "--output", output]) == 0
+    assert tuples(spark.read.parquet(output)) == [(1, day(1), "S", "A", 3, None)]
+    for name in ("stream_current_stock", "stream_daily_sales"):
+        assert main(["query", name, raw, "--output", output]) == 0
+        assert_matches_sql(spark.read.parquet(output), name, tiny_dir)
+    assert main(["query", "stream_current_stock", write_text_feeds(tiny_dir, tmp_path / "bare", ["row_no"])]) == 1
+    assert "its header lacks row_no" in capsys.readouterr().err
+
+
+def test_replaced_versions_are_listed_for_deletion(spark, sample_dir, tmp_path, capsys):
+    for _ in range(2):
+        assert main(["query", "upsert_product_catalog", sample_dir, "--keep", str(tmp_path / "products")]) == 0
+    capsys.readouterr()
+    assert main(["unused", str(tmp_path)]) == 0
+    assert [int(Path(line).parent.name[:10]) for line in capsys.readouterr().out.splitlines()] == [1, 2]
+    assert main(["unused", sample_dir]) == 1

@@ -1,18 +1,33 @@
 """Stored tables under deliveries, repeats and crashes."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from stockflow.errors import ConfigurationError
 from stockflow.jobs import queries
 from stockflow.jobs.incremental import IncrementalInventoryFact, IncrementalSalesFact
 from stockflow.jobs.upserts import DailySalesTotals, ProductList
 from stockflow.plans.warehouse import Warehouse
+from stockflow.settings import DEFAULTS
+from stockflow.sources import appended_table
 from stockflow.sources.queries import read_product_files, read_sales_files
-from stockflow.sources.stored_table import Change, StoredTable
+from stockflow.sources.stored_table import Change, StoredTable, unused_folders
 from tests.chain import copy_feeds
-from tests.support import assert_matches_sql, assert_rows, crash_at_commit, day, frame, records, sql_table, tuples
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    crash_at_commit,
+    day,
+    frame,
+    raw_frame,
+    records,
+    sql_table,
+    tuples,
+    writes_only,
+)
 
 
 def delivery_of(rows):
@@ -60,7 +75,7 @@ def test_stock_fact_equals_a_full_build_after_every_delivery(spark, awkward_dir,
         return IncrementalInventoryFact(spark, str(tmp_path / "fact"))
 
     arrivals = deliveries(spark, awkward_dir, tmp_path)
-    # A delivery commits twice, to the sales ledger and then to the fact.
+    # A delivery commits twice, to the sales and then to the snapshots.
     for fatal_commit, (name, raw, so_far) in zip([2, 1, 2, 1], arrivals, strict=True):
         files_before = set(restarted().read().inputFiles())
         with crash_at_commit(fatal_commit):
@@ -73,6 +88,38 @@ def test_stock_fact_equals_a_full_build_after_every_delivery(spark, awkward_dir,
     assert_matches_sql(restarted().read(), "fact_inventory", awkward_dir)
 
 
+def test_a_delivery_with_a_new_date_writes_only_its_own_rows_and_heeds_the_settings(spark, awkward_dir, tmp_path):
+    settings = replace(DEFAULTS, count_repeats_once=True, gaps_as_zero=True, earliest_date=day(9), cover_days=5)
+    data = Warehouse.open(spark, awkward_dir, settings)
+    stock = IncrementalInventoryFact(spark, str(tmp_path), settings)
+    stock.apply("history", data.raw["inventory_daily"], data.raw["sales_daily"])
+    new = {
+        "inventory_daily": raw_frame(spark, "inventory_daily", [(day(121), "ST1", "GRO1", 4)]),
+        "sales_daily": raw_frame(spark, "sales_daily", [(day(119), "ST1", "GRO1", 4, 4)] * 2),
+    }
+    with writes_only(tmp_path, rows=2):
+        stock.apply("next day", *new.values())
+    data.raw.update({name: data.raw[name].unionByName(rows, allowMissingColumns=True) for name, rows in new.items()})
+    sales = IncrementalSalesFact(spark, str(tmp_path), data.calendar, data.catalog, settings)
+    assert_rows(sales.read(), data.fact_sales)
+    assert_rows(stock.read(), data.fact_inventory)
+
+
+def test_appended_runs_are_folded_and_old_changes_stay_applied(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(appended_table, "RUNS_PER_LEVEL", 2)
+
+    def opened():
+        columns = {"id": "bigint", "n": "bigint"}
+        summed = F.sum("n").alias("n")
+        return appended_table.AppendedTable(spark, str(tmp_path), columns, lambda df: df.groupBy("id").agg(summed))
+
+    runs = []
+    for number in (*range(10), 0, 5, 9):
+        opened().add(spark.range(2).withColumn("n", F.lit(1)), Change(f"delivery/{number}"))
+        runs.append(len(opened().runs.partitions))
+    assert runs == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 2, 2, 2] and tuples(opened().read()) == [(0, 10), (1, 10)]
+
+
 @pytest.mark.parametrize("order", [(1, 2, 2), (2, 1)])
 def test_restatements_in_any_order(spark, tmp_path, order):
     ddl = "date date, store_id string, sku_id string, units_sold double"
@@ -96,7 +143,8 @@ def test_product_files_in_any_order(spark, tmp_path, order):
     rows = [(sku, "new", price, 2, 2, 2, *at) for sku, price, *at in updates]
     files = frame(spark, f"{ddl}, file_id bigint, record_no int", rows)
     for file_id in order:
-        products.upsert(files.where(f"file_id = {file_id}"))
+        with writes_only(tmp_path, rows=2):
+            products.upsert(files.where(f"file_id = {file_id}"))
     assert tuples(products.table.read(), "sku_id", "category", "price", "file_id", "status") == [
         ("A", "new", None, 2, "updated"),
         ("B", "old", 1, None, "kept"),
@@ -132,7 +180,7 @@ def test_a_stored_table_removes_only_what_the_same_writer_wrote(spark, tmp_path)
         table.replace(spark.range(number, number + 1), {0}, Change("feed", number))
     table.replace(spark.range(12, 13), {0}, Change("feed", 12))
     assert tuples(opened().read()) == [(1,), (3,), (14,)]
-    assert [int(Path(folder).parent.name[:10]) for folder in table.unused_folders()] == [1, 3]
+    assert [int(Path(folder).parent.name[:10]) for folder in unused_folders(spark, str(tmp_path))] == [1, 3]
     table.replace(spark.range(0), {1})
     assert tuples(opened().read()) == [(14,)]
 

@@ -1,18 +1,20 @@
 """Each stream job gives the batch result, though files come in any order and the job dies in between."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
 from stockflow.plans.warehouse import Warehouse
+from stockflow.schemas import RAW_COLUMNS
 from stockflow.sources.stored_table import Change
 from stockflow.streaming.base import read_feed
 from stockflow.streaming.orders import PurchaseOrders
 from stockflow.streaming.sales import SoldOutSales, StoreDailySales, sales_and_snapshots
 from stockflow.streaming.stock import CurrentStock, ReorderAlerts
 from tests.chain import STREAMED
-from tests.support import assert_matches_sql, crash_at_commit, day, frame, raw_frame, sql_table, tuples
+from tests.support import assert_matches_sql, crash_at_commit, day, frame, raw_frame, sql_table, tuples, writes_only
 
 FILES = 3
 
@@ -65,7 +67,7 @@ def test_a_null_recount_brings_back_the_reading_of_an_earlier_month(spark, tmp_p
     job, seen = CurrentStock(spark, str(tmp_path)), []
     for batch in snapshot_batches(spark, [(40, 0), (2, 7), (40, None), (2, None)]):
         job.apply(*batch)
-        seen.append(tuples(job.table.read(), "as_of_date", "on_hand_units", "stockout_flag"))
+        seen.append(tuples(job.read(), "as_of_date", "on_hand_units", "stockout_flag"))
     assert seen == [[(day(40), 0, 1)], [(day(40), 0, 1)], [(day(2), 7, 0)], []]
 
 
@@ -77,7 +79,34 @@ def test_late_rows_and_new_reorder_points_open_move_and_close_an_alert(spark, tm
     job, seen = job_at(10), []
     for batch in snapshot_batches(spark, [(70, 3), (2, 9), (40, 10), (70, 11)]):
         job.apply(*batch)
-        seen.append(tuples(job.table.read(), "below_since"))
+        seen.append(tuples(job.read(), "below_since"))
     assert seen == [[(day(70),)], [(day(2),)], [(day(70),)], []]
+    with writes_only(tmp_path, rows=0):
+        job_at(10).reassess()
     job_at(12).reassess()
-    assert tuples(job_at(12).table.read(), "on_hand_units", "below_since") == [(11, day(2))]
+    assert tuples(job_at(12).read(), "on_hand_units", "below_since") == [(11, day(2))]
+
+
+def test_readings_in_date_order_continue_an_alert_without_the_history(spark, tmp_path):
+    inputs = frame(spark, "store_id string, sku_id string, reorder_point double", [("S", "A", 10)])
+    job, seen = ReorderAlerts(spark, str(tmp_path), inputs), []
+    with patch.object(job, "_history_of", side_effect=AssertionError("the history was read")):
+        for batch in snapshot_batches(spark, [(2, 10), (3, 9), (4, None), (1, 0), (5, 8)]):
+            job.apply(*batch)
+            seen += tuples(job.read(), "as_of_date", "below_since")
+    assert seen == [(day(3), day(3))] * 3 + [(day(5), day(3))]
+
+
+@pytest.mark.parametrize(
+    "make_job, feed, rows", [(PurchaseOrders, "purchase_orders", 40), (CurrentStock, "inventory_daily", 80)]
+)
+def test_a_small_batch_on_a_large_table_writes_only_its_own_rows(spark, tmp_path, make_job, feed, rows):
+    def batch(size, date):
+        values = {"date": date, "on_hand_close": 5}
+        return raw_frame(spark, feed, [[values.get(name, n) for name in RAW_COLUMNS[feed]] for n in range(size)])
+
+    job = make_job(spark, str(tmp_path))
+    job.apply(batch(20_000, day(1)), Change("test", 1))
+    with writes_only(tmp_path, rows):
+        job.apply(batch(40, day(2)), Change("test", 2))
+    assert job.read().count() == 20_000
