@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.llm.frames import attach, chunk_udf, row_key, staging, unused_name
+from stockflow.llm.frames import as_text, attach, chunk_udf, row_key, staging, unused_name
 from stockflow.llm.passage_index import Matching, PassageIndex
 from stockflow.operators.ranking import running_totals
 from stockflow.sources.scratch import checkpoint
@@ -54,7 +54,7 @@ def drop_contaminated(
 def _leaks(
     docs: DataFrame, benchmark: DataFrame, matching: Matching, id_column: str, text_column: str, block_characters: int
 ) -> DataFrame:
-    items = benchmark.select("item_id", F.col("text").cast("string")).where(F.length("text") > 0).distinct()
+    items = benchmark.select("item_id", as_text("text").alias("text")).where(F.length("text") > 0).distinct()
     # A block exceeds its size by at most one item.
     items = running_totals(items, ["item_id", "text"], characters=F.length("text"))
     items = items.withColumn("block", F.floor(F.col("characters") / block_characters))
@@ -63,7 +63,7 @@ def _leaks(
         found = []
         for block in range(1 + (items.agg(F.max("block")).first()[0] or 0)):
             search = _searcher(items.where(F.col("block") == block).toArrow(), id_type, matching)
-            leak = F.explode(search(F.col(text_column).cast("string"))["leaks"])
+            leak = F.explode(search(as_text(text_column))["leaks"])
             found.append(stage(docs.select(row_key(id_column, text_column).alias("key"), leak.alias("fact"))))
         return checkpoint(reduce(DataFrame.union, found))
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from stockflow.functions.columns import ColumnOrName, as_column
 from stockflow.llm.arrays import run_starts
 from stockflow.sources.scratch import staged
 
@@ -47,6 +48,11 @@ def chunk_udf(function: Callable[..., Sequence], fields: str, chunk_bytes: int =
     return F.arrow_udf(apply, struct)
 
 
+def as_text(column: ColumnOrName) -> Column:
+    """A column as text that Python can decode: bytes that are not UTF-8 become replacement characters."""
+    return F.make_valid_utf8(as_column(column).cast("string"))
+
+
 def unused_name(df: DataFrame, stem: str) -> str:
     """A column name that the frame doesn't have in any case."""
     taken = {name.lower() for name in df.columns}

@@ -25,7 +25,7 @@ from stockflow.llm.arrays import (
     ranges,
     rolling_hashes,
 )
-from stockflow.llm.frames import chunk_udf, computed_once, unused_name, with_fields
+from stockflow.llm.frames import as_text, chunk_udf, computed_once, unused_name, with_fields
 from stockflow.sources.scratch import staged
 
 UNDETERMINED = "und"
@@ -151,7 +151,7 @@ def _prediction(model: LanguageModel, text_column: str) -> Column:
 
 
 def _if_lettered(text_column: str) -> Column:
-    return F.when(F.col(text_column).rlike(r"\p{L}"), F.col(text_column).cast("string"))
+    return F.when(F.col(text_column).rlike(r"\p{L}"), as_text(text_column))
 
 
 def _count_grams(texts: pa.Array, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.llm.arrays import offsets_of, rolling_hashes, strings, word_hashes
-from stockflow.llm.frames import broadcast_if_small, chunk_udf, with_fields
+from stockflow.llm.frames import as_text, broadcast_if_small, chunk_udf, with_fields
 from stockflow.llm.html_blocks import Block, text_blocks
 from stockflow.llm.suffix_array import Repeats
 from stockflow.sources.scratch import checkpoint
@@ -56,7 +56,7 @@ def extract_main_text(pages: DataFrame, boilerplate: Boilerplate = Boilerplate()
     and a body that would lose all its blocks is taken for a copied article and kept. Of elements
     with equal claims, the first is the body. Other columns are ignored.
     """
-    hosted = pages.select("page_id", "url", F.col("html").cast("string"), _host().alias("host"))
+    hosted = pages.select("page_id", "url", as_text("html").alias("html"), _host().alias("host"))
     slices = F.ceil(F.sum(F.zeroifnull(F.octet_length("html")) + _PAGE_COST) / boilerplate.slice_bytes)
     hosts = hosted.groupBy("host").agg(F.count("*").alias("host_pages"), slices.alias("slices"))
     large = checkpoint(hosts.where(F.col("slices") > 1))

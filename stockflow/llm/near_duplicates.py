@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from stockflow.llm.arrays import as_lists, from_lists, mix, offsets_of, ranges, rolling_hashes, run_starts, word_hashes
 from stockflow.llm.components import connected_components
-from stockflow.llm.frames import Stage, broadcast_if_small, chunk_udf, staging, with_fields
+from stockflow.llm.frames import Stage, as_text, broadcast_if_small, chunk_udf, staging, with_fields
 from stockflow.llm.hyperminhash import Banding, estimate_jaccard, lowest_estimate, sketch
 from stockflow.sources.scratch import checkpoint
 
@@ -79,7 +79,7 @@ def near_duplicate_classes(
     kept with a null component. Rows that share an id count as one document, linked through any of
     its texts. Whole texts are compared, however long. Other columns are ignored.
     """
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), as_text(text_column).alias("text"))
     with staging() as stage:
         sketches = stage(_sketched(texts, similarity))
         linkable = sketches.where(F.col("id").isNotNull() & (F.col("size") > 0))

@@ -9,7 +9,7 @@ from sentencepiece import SentencePieceProcessor
 
 from stockflow.errors import ConfigurationError
 from stockflow.llm.arrays import as_lists, offsets_of, ranges
-from stockflow.llm.frames import chunk_udf, with_fields
+from stockflow.llm.frames import as_text, chunk_udf, with_fields
 from stockflow.llm.piece_lattice import NO_PIECE, PieceLattice
 from stockflow.llm.vocabularies import read_vocabulary
 
@@ -97,7 +97,7 @@ def encode_pieces(
 
     sample = chunk_udf(encode, "piece_ids array<int>, n_pieces long, lossless boolean")
     row_seed = F.xxhash64(F.lit(seed).cast("long"), F.col(key_column).cast("string"))
-    return with_fields(docs, sample(F.col(text_column).cast("string").cast("binary"), row_seed))
+    return with_fields(docs, sample(as_text(text_column).cast("binary"), row_seed))
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel, ids_column: str = "piece_ids") -> DataFrame:

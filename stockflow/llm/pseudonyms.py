@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from stockflow.llm.frames import (
     Stage,
+    as_text,
     attach,
     broadcast_if_small,
     chunk_udf,
@@ -49,7 +50,7 @@ def pseudonymize(docs: DataFrame, key: bytes, id_column: str = "doc_id", text_co
     """
     if not key:
         raise ValueError("surrogates need a key")
-    text, own_key = F.col(text_column).cast("string"), row_key(id_column, text_column)
+    text, own_key = as_text(text_column), row_key(id_column, text_column)
     entities_in = chunk_udf(_entities, "entities array<struct<kind string, value string>>")
     with staging() as stage:
         mentions = stage(docs.select(own_key.alias("key"), F.inline(entities_in(text)["entities"])))

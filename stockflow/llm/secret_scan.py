@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.llm.frames import chunk_udf, with_fields
+from stockflow.llm.frames import as_text, chunk_udf, with_fields
 
 Span = tuple[str, int, int]
 
@@ -118,7 +118,7 @@ def find_secrets(docs: DataFrame, scanner: Scanner | None = None, text_column: s
     """
     scanner = scanner or Scanner()
     scan = chunk_udf(lambda texts: [scanner.scan_all(texts)], "secrets array<struct<kind string, start int, end int>>")
-    return with_fields(docs, scan(F.col(text_column).cast("string")))
+    return with_fields(docs, scan(as_text(text_column)))
 
 
 def redact_secrets(
@@ -131,7 +131,7 @@ def redact_secrets(
         found = scanner.scan_all(texts)
         return [[_redacted(texts[row].as_py(), spans, marker) if spans else None for row, spans in enumerate(found)]]
 
-    text = F.col(text_column).cast("string")
+    text = as_text(text_column)
     return docs.withColumn(text_column, F.coalesce(chunk_udf(redact, "changed string")(text)["changed"], text))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stockflow.errors import ConfigurationError
-from stockflow.llm.frames import chunk_udf, with_fields
+from stockflow.llm.frames import as_text, chunk_udf, with_fields
 from stockflow.llm.vocabularies import read_vocabulary
 
 _REMEMBERED = 600_000
@@ -148,4 +148,4 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text_column: str = "text"
     def count_all(texts: pa.Array) -> list[list[int]]:
         return [[counter.count(text or b"") for text in texts.to_pylist()]]
 
-    return with_fields(docs, chunk_udf(count_all, "n_tokens long")(F.col(text_column).cast("string").cast("binary")))
+    return with_fields(docs, chunk_udf(count_all, "n_tokens long")(as_text(text_column).cast("binary")))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.arrays import once
 from stockflow.llm.arrays import as_lists, code_points, mix, offsets_of, rolling_hashes, run_starts, strings
-from stockflow.llm.frames import chunk_udf, with_fields
+from stockflow.llm.frames import as_text, chunk_udf, with_fields
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,7 @@ def fingerprint(text: Column, winnowing: Winnowing = Winnowing()) -> Column:
         offsets = offsets_of([len(kept) for kept in hashes])
         return [as_lists(np.concatenate(hashes), offsets), as_lists(np.concatenate(positions, dtype=np.int32), offsets)]
 
-    return chunk_udf(select_all, "hashes array<long>, positions array<int>")(text.cast("string"))
+    return chunk_udf(select_all, "hashes array<long>, positions array<int>")(as_text(text))
 
 
 def fingerprint_documents(docs: DataFrame, winnowing: Winnowing = Winnowing(), text_column: str = "text") -> DataFrame:
