@@ -44,19 +44,18 @@ _CONTEXT = 16
 class CharacterClass:
     """Runs of ``alphabet`` that hold something of each of ``mixes`` are secrets if a window reaches ``bits``."""
 
-    name: str
     alphabet: str
     mixes: tuple[str, ...]
     window: int
     bits: float
 
 
-# Each threshold lets through more than 99 of 100 random strings that are as long as the window.
+# Base64, base32, base36 and hexadecimal. Random strings as long as the window reach its threshold 98 times in 100.
 CLASSES = (
-    CharacterClass("base64", "A-Za-z0-9+/_=-", ("A-Z", "a-z"), 20, 3.5),
-    CharacterClass("base32", "A-Z0-9", ("G-Z", "0-9"), 20, 3.25),
-    CharacterClass("base36", "a-z0-9", ("g-z", "0-9"), 20, 3.3),
-    CharacterClass("hex", "0-9a-fA-F", ("a-fA-F", "0-9"), 24, 2.9),
+    CharacterClass("A-Za-z0-9+/_=-", ("A-Z", "a-z"), 20, 3.5),
+    CharacterClass("A-Z0-9", ("G-Z", "0-9"), 20, 3.25),
+    CharacterClass("a-z0-9", ("g-z", "0-9"), 20, 3.3),
+    CharacterClass("0-9a-fA-F", ("a-fA-F", "0-9"), 24, 2.9),
 )
 
 
@@ -90,8 +89,7 @@ class Scanner:
         for row, text in _matching("|".join(pattern for _, pattern, _ in SHAPES), texts):
             spans[row] += self._known_shapes(text)
         for row, text in _matching(self.candidate.pattern, texts):
-            known = {span[1:] for span in spans[row]}
-            spans[row] += (span for span in self._random_runs(text) if span[1:] not in known)
+            spans[row] += self._random_runs(text)
         return [sorted(found, key=lambda span: span[1]) for found in spans]
 
     def _known_shapes(self, text: str) -> Iterator[Span]:
@@ -106,7 +104,7 @@ class Scanner:
                 if random:
                     context = text[max(0, candidate.start() - _CONTEXT) : candidate.end()]
                     if not any(pattern.search(context) for pattern in self.allowed):
-                        yield from ((f"entropy_{known.name}", *span) for span in random)
+                        yield from (("entropy", *span) for span in random)
                     break
 
 

@@ -38,12 +38,12 @@ def test_incremental_entropy_equals_counting_anew(run, window):
         ("password=short", []),
         ("token: token : abcdefg", []),
         ("to\N{KELVIN SIGN}en=abcdefg", []),
-        (f"secret={HEX}", [("assign", HEX), ("hex", HEX)]),
+        (f"secret={HEX}", [("assign", HEX), ("hex", HEX), ("entropy", HEX)]),
         ("AKIA" + "A" * 16 + " AKIA" + "A" * 15, [("access", "AKIA" + "A" * 16)]),
         ("password=example_value", [("assign", "example_value")]),
-        (f"use {RANDOM}.", [("entropy_base64", RANDOM)]),
-        (f"use {HEX.upper()}", [("entropy_hex", HEX.upper())]),
-        ("a" * 500 + RANDOM + "a" * 9, [("hex", "a" * 500), ("entropy_base64", "a" * 500 + RANDOM + "a" * 9)]),
+        (f"use {RANDOM}.", [("entropy", RANDOM)]),
+        (f"use {HEX.upper()}", [("entropy", HEX.upper())]),
+        ("a" * 500 + RANDOM + "a" * 9, [("hex", "a" * 500), ("entropy", "a" * 500 + RANDOM + "a" * 9)]),
     ],
 )
 def test_findings(text, expected):
@@ -76,7 +76,7 @@ def test_random_keys_are_found(alphabet):
 def test_odd_rows(spark):
     long = "long road " * 40_000
     docs = with_clashes(documents(spark, [*ODD_TEXTS[:-1], f"{long}token={HEX} and {RANDOM}"]), "secrets")
-    assert [len(found) for found in column(find_secrets(docs), "secrets")] == [0] * (len(ODD_TEXTS) - 1) + [3]
+    assert [len(found) for found in column(find_secrets(docs), "secrets")] == [0] * (len(ODD_TEXTS) - 1) + [4]
     redacted = redact_secrets(docs)
     assert redacted.columns == docs.columns
     assert column(redacted, "text") == [*ODD_TEXTS[:-1], f"{long}token=[SECRET] and [SECRET]"]
@@ -88,5 +88,5 @@ def test_the_report_digests_known_shapes_and_lists_all_spans(spark, tmp_path):
     base = "assign:8:32,hex:8:32"
     assert sorted(map(tuple, document_secrets(spark, str(tmp_path)).collect())) == [
         (0, 0, 0, 0, hashlib.sha256().hexdigest(), ""),
-        (1, 1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), f"{base},entropy_base64:33:57"),
+        (1, 1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), f"{base},entropy:8:32,entropy:33:57"),
     ]
