@@ -3,16 +3,20 @@
 Forward filtering sums the weight of all segmentations up to each position. Backward sampling then
 draws the last piece in proportion to its share of that sum, and so on towards the start (Kudo, 2018).
 The lattice falls into independent segments wherever no piece crosses, as between words, so all the
-segments of a chunk of texts advance together.
+segments of a chunk of texts advance together. The few longest, such as rules of dashes, finish one by one.
 """
 
+import math
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 
 from stockflow.llm.arrays import GOLDEN, mix
 
 NO_PIECE = -1
+# With fewer segments than this, an array operation costs more than looping over them.
+_MIN_TOGETHER = 8
 
 
 class PieceLattice:
@@ -38,13 +42,21 @@ class PieceLattice:
         totals, carried = self._filter_forward(longest, cuts)
         chosen = np.full(len(longest), NO_PIECE, np.int32)
         starts, ends = cuts[:-1], cuts[1:]
-        while len(ends):
-            draws = (mix(streams[ends] * np.uint64(GOLDEN)) >> 11).view(np.int64) / 2.0**53
-            pieces = self._draw(ends, longest[ends], draws, totals, carried)
+        while len(ends) >= _MIN_TOGETHER:
+            pieces = self._draw(ends, longest[ends], _uniform(streams[ends]), totals, carried)
             chosen[ends] = pieces
             ends = ends - self.lengths[pieces]
             going = np.flatnonzero(ends > starts)
             starts, ends = starts[going], ends[going]
+        for start, end in zip(starts.tolist(), ends.tolist(), strict=True):
+            draws = _uniform(streams[start : end + 1])
+            while end > start:
+                left = draws.item(end - start)
+                for piece, weight in self._paths_to(end, longest, carried):
+                    chosen[end] = piece
+                    if (left := left - math.exp(weight - totals.item(end))) < 0:
+                        break
+                end -= self.lengths.item(chosen.item(end))
         return chosen
 
     def _build_trie(self, pieces: dict[bytes, int]) -> None:
@@ -87,7 +99,7 @@ class PieceLattice:
         """The log weight of all paths from a segment's start to each position, and the same with 0 at the cuts."""
         totals, carried = np.zeros(len(longest)), np.zeros(len(longest))
         cursors, ends = cuts[:-1] + 1, cuts[1:]
-        while len(cursors):
+        while len(cursors) >= _MIN_TOGETHER:
             positions = cursors[longest[cursors] != NO_PIECE]
             pieces = longest[positions]
             # Weights are summed relative to the path through the longest piece, which keeps them in range.
@@ -101,6 +113,12 @@ class PieceLattice:
             cursors, ends = cursors[going], ends[going]
             carried[cursors] = totals[cursors]
             cursors += 1
+        for cursor, end in zip(cursors.tolist(), ends.tolist(), strict=True):
+            for position in range(cursor, end + 1):
+                if weights := [weight for _, weight in self._paths_to(position, longest, carried)]:
+                    total = weights[0] + math.log(sum([math.exp(weight - weights[0]) for weight in weights]))
+                    totals[position] = carried[position] = total
+            carried[end] = 0.0
         return totals, carried
 
     def _draw(
@@ -118,3 +136,14 @@ class PieceLattice:
 
     def _path_weights(self, ends: np.ndarray, pieces: np.ndarray, carried: np.ndarray) -> np.ndarray:
         return carried[ends - self.lengths[pieces]] + self.log_weights[pieces]
+
+    def _paths_to(self, end: int, longest: np.ndarray, carried: np.ndarray) -> Iterator[tuple[int, float]]:
+        """Each piece that ends at one position, longest first, with the log weight of the paths through it."""
+        piece = longest.item(end)
+        while piece != NO_PIECE:
+            yield piece, carried.item(end - self.lengths.item(piece)) + self.log_weights.item(piece)
+            piece = self.next_shorter.item(piece)
+
+
+def _uniform(streams: np.ndarray) -> np.ndarray:
+    return (mix(streams * np.uint64(GOLDEN)) >> 11).view(np.int64) / 2.0**53

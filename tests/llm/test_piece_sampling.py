@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
+from stockflow.llm import piece_lattice
 from stockflow.llm.piece_sampling import PieceModel, decode_pieces, encode_pieces
 from stockflow.llm.queries import PIECE_MODEL
 from stockflow.llm.vocabularies import vocabulary_path
@@ -55,6 +56,14 @@ def test_both_decoders_restore_any_text(model, library, texts, seed):
     assert [library.decode(ids[start:end].tolist()) for start, end in pairwise(offsets)] == texts
 
 
+@pytest.mark.parametrize("together", [1, 10**9])
+def test_segments_get_the_same_pieces_together_or_one_by_one(model, monkeypatch, together):
+    texts = [text.encode() for text in (prose(1), prose(2, language="ru"), "-" * 300 + " 😀" + " " * 70)]
+    expected = model.encode(texts, np.arange(3))[0]
+    monkeypatch.setattr(piece_lattice, "_MIN_TOGETHER", together)
+    assert np.array_equal(model.encode(texts, np.arange(3))[0], expected)
+
+
 def test_a_sample_depends_only_on_text_key_and_seed(spark, model):
     docs = documents(spark, [prose(1)] * 20)
     samples = column(encode_pieces(docs, model), "piece_ids")
