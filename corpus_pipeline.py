@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.llm.decontamination import drop_contaminated
+from stockflow.llm.frames import unused_name
 from stockflow.llm.language_id import drop_unidentified, train_language_model
 from stockflow.llm.near_duplicates import drop_near_duplicates
 from stockflow.llm.piece_sampling import encode_pieces, load_piece_model
@@ -34,8 +35,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a marker and count ``n_chars`` anew. Every row stays, and a null text stays null."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Replace credentials by a marker and correct ``n_chars`` there. All other rows, null texts too, are untouched."""
+    original = unused_name(docs, "original")
+    masked = redact_secrets(docs.withColumn(original, F.col("text")))
+    if "n_chars" in docs.columns:
+        recounted = F.when(F.col("text") != F.col(original), F.length("text"))
+        masked = masked.withColumn("n_chars", F.coalesce(recounted, "n_chars"))
+    return masked.drop(original)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
