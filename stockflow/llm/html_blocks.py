@@ -5,27 +5,29 @@ Tags need not be closed or nested properly. The work is linear in the page's len
 
 import html
 import re
+import zlib
 from collections import Counter
-from dataclasses import dataclass
 from typing import NamedTuple
 
 # Elements by how they treat text.
-INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q s samp small span "
-             "strike strong sub sup time tt u var wbr".split())
+INLINE = set(
+    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q s samp small span "
+    "strike strong sub sup time tt u var wbr".split()
+)
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 PROSE = set("blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre ul".split())
 # Opening one of these ends a sibling that was left open.
-SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"),
-            "tr": ("td", "th", "tr")}
+SIBLINGS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr"}
 
 # Elements, and words in a class, id or role, by which a page marks what is not its article.
 FURNITURE_TAGS = set("aside button dialog footer form header menu nav object select svg".split())
-FURNITURE_WORDS = set("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary "
-                      "consent contentinfo cookie cookies disqus footer header masthead menu nav navbar navigation "
-                      "newsletter notice pagination popup promo related replies reply share sidebar sponsor sponsored "
-                      "subscribe widget".split())
-# A class with one of these words describes the layout or the article itself, as in "has-sidebar" or "entry-header".
-LAYOUT_WORDS = {"has", "no", "with", "without", "tag", "category"}
+FURNITURE_WORDS = set(
+    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
+    "cookie cookies footer header masthead menu nav navbar navigation newsletter notice pagination popup promo "
+    "related replies reply share sidebar sponsor sponsored subscribe widget".split()
+)
+# A class with one of these words describes the layout or the topic, as in "has-sidebar" or "tag-cookies".
+LAYOUT_WORDS = set("category has no tag with without".split())
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _MARKUP = re.compile(
@@ -36,24 +38,36 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_OWN_HEADER = re.compile(r"(?:article|entry|post)[-_]*header", re.IGNORECASE)
+# Python refuses to read a number of thousands of digits; eight already lie beyond Unicode.
+_LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
 
 class Block(NamedTuple):
-    """Text between two block boundaries. ``container`` and ``article`` number enclosing elements, 0 for none."""
+    """Text between two block boundaries.
+
+    Its ``container`` is the nearest element that is more than prose markup. That and its ``article`` are
+    numbered through the page, 0 for none. The container lies ``depth`` containers deep, on a ``path`` of
+    tags and classes, and ``shared`` of those also enclose the block before.
+    """
 
     text: str
     tag: str
     container: int
     article: int
+    depth: int
+    shared: int
+    path: int
     furniture: bool
     links: bool
 
 
-@dataclass(slots=True)
-class _Element:
+class _Element(NamedTuple):
     tag: str = "body"
     container: int = 0
     article: int = 0
+    depth: int = 0
+    path: int = 0
     furniture: bool = False
     headings_only: bool = False
 
@@ -82,11 +96,12 @@ class _Reader:
         self.blocks: list[Block] = []
         self.stack, self.open_tags, self.elements = [_Element()], Counter(), 0
         self.parts: list[str] = []
+        self.shared = 0
         self.in_link, self.link_length, self.muted_by = False, 0, None
 
     def add(self, raw: str) -> None:
         if not self.muted_by:
-            self.parts.append(html.unescape(raw))
+            self.parts.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw)
             self.link_length += self.in_link * len(self.parts[-1].strip())
 
     def end_block(self) -> None:
@@ -94,7 +109,9 @@ class _Reader:
             where = self.stack[-1]
             furniture = where.furniture or where.headings_only and not re.fullmatch(r"h\d", where.tag)
             links = 2 * self.link_length > len(text)
-            self.blocks.append(Block(text, where.tag, where.container, where.article, furniture, links))
+            place = where.container, where.article, where.depth, self.shared, where.path
+            self.blocks.append(Block(text, where.tag, *place, furniture, links))
+            self.shared = where.depth
         self.parts, self.link_length, self.muted_by = [], 0, None
 
     def open(self, tag: str, attributes: str) -> None:
@@ -106,18 +123,21 @@ class _Reader:
         self.end_block()
         if tag in VOID or tag in ("html", "head", "body") or attributes.endswith(("'/", '"/', " /")):
             return
-        while self.stack[-1].tag in ("p", *SIBLINGS.get(tag, ())):
-            self.open_tags[self.stack.pop().tag] -= 1
+        while self.stack[-1].tag in ("p", *SIBLINGS.get(tag, "").split()):
+            self._leave()
         self.elements += 1
-        parent, declares = self.stack[-1], tag in ("article", "main")
+        _, container, article, depth, path, furniture, headings_only = self.stack[-1]
+        if tag not in PROSE:
+            classes = [value for name, value in _ATTRIBUTE.findall(attributes) if name == "class"]
+            container, depth, path = self.elements, depth + 1, zlib.crc32(f"{tag}{classes}".encode(), path)
         # An article's own header holds its title among bylines and buttons.
-        own_header = bool(parent.article) and (tag == "header" or "header" in attributes)
-        marked = not own_header and (tag in FURNITURE_TAGS or _is_furniture(attributes))
-        container = parent.container if tag in PROSE else self.elements
-        article = self.elements if declares else parent.article
-        self.stack.append(
-            _Element(tag, container, article, parent.furniture or marked, parent.headings_only or own_header)
-        )
+        if article and (tag == "header" or "header" in attributes) or _OWN_HEADER.search(attributes):
+            headings_only = True
+        else:
+            furniture = tag != "main" and (furniture or tag in FURNITURE_TAGS or _is_furniture(attributes))
+        if tag in ("article", "main"):
+            article = self.elements
+        self.stack.append(_Element(tag, container, article, depth, path, furniture, headings_only))
         self.open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -129,7 +149,11 @@ class _Reader:
         if self.open_tags[tag]:
             still_open = self.open_tags[tag] - 1
             while self.open_tags[tag] > still_open:
-                self.open_tags[self.stack.pop().tag] -= 1
+                self._leave()
+
+    def _leave(self) -> None:
+        self.open_tags[self.stack.pop().tag] -= 1
+        self.shared = min(self.shared, self.stack[-1].depth)
 
 
 def _is_furniture(attributes: str) -> bool:

@@ -1,24 +1,24 @@
 """Extract the article of each web page, by a suffix array over the pages of its host.
 
 The token streams of a host's pages are concatenated, and the suffix array tells on how many distinct
-pages each long substring stands. The element with the most text of its own is the page's *body*. Outside
+pages each long substring stands. The element with the most text of its own is the page's *body*. Around
 the body, blocks that any other page repeats are boilerplate and unique runs are kept. Inside it, only
-blocks that nearly the whole host repeats are, so that quotations and copied articles survive. What the
-markup itself declares as furniture goes too: comments and one-off adverts never repeat.
+blocks that nearly the whole host repeats are, so that quotations and copied articles survive. Comments
+and one-off adverts never repeat; they go because the markup names them or sets them apart from the body.
 
-A large host is cut into slices with a suffix array each. Their intervals are then merged by a join
-on the substring, so that a repeat is found even if its pages lie in different slices.
+A large host is cut into slices with a suffix array each. Their intervals are then merged
+by substring, so that a repeat is found even if its pages lie in different slices.
 """
 
 import math
 from collections import Counter
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.llm.arrays import offsets_of, rolling_hashes, strings, word_hashes
@@ -27,10 +27,15 @@ from stockflow.llm.html_blocks import Block, text_blocks
 from stockflow.llm.suffix_array import Repeats
 from stockflow.sources.scratch import checkpoint
 
-_BLOCKS = "blocks array<struct<text string, tag string, container int, article int, furniture boolean, links boolean>>"
+_BLOCKS = """blocks array<struct<
+    text string, tag string, container int, article int, depth int, shared int, path long,
+    furniture boolean, links boolean
+>>"""
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 # What a page costs a task besides its markup, in bytes; this bounds the pages of a slice.
 _PAGE_COST = 200
+# A substring's slices are listed in bundles of this many, so that no row grows with the host.
+_SLICES_PER_BUNDLE = 4096
 
 
 @dataclass(frozen=True)
@@ -74,12 +79,19 @@ def extract_main_text(pages: DataFrame, boilerplate: Boilerplate = Boilerplate()
         return _HostSlice(group, boilerplate).extract(merged)
 
     intervals = groups.applyInArrow(list_intervals, "host long, slice long, substring long, pages long")
-    across = intervals.groupBy("host", "substring").agg(
+    schema = pages.select("page_id", "url").schema.toNullable().add("text", "string").add("n_repeated", "long")
+    return groups.cogroup(_merged(intervals).groupBy("host", "slice")).applyInArrow(extract, schema)
+
+
+def _merged(intervals: DataFrame) -> DataFrame:
+    """The host's page count of each substring that several slices hold, addressed to each of them."""
+    bundles = intervals.groupBy("host", "substring", F.floor(F.col("slice") / _SLICES_PER_BUNDLE)).agg(
         F.sum("pages").alias("pages"), F.collect_list("slice").alias("slices")
     )
-    merged = across.where(F.size("slices") > 1).select("host", F.explode("slices").alias("slice"), "substring", "pages")
-    schema = pages.select("page_id", "url").schema.toNullable().add("text", "string").add("n_repeated", "long")
-    return groups.cogroup(merged.groupBy("host", "slice")).applyInArrow(extract, schema)
+    everywhere = Window.partitionBy("host", "substring")
+    totals = {"pages": F.sum("pages").over(everywhere), "holders": F.sum(F.size("slices")).over(everywhere)}
+    shared = bundles.withColumns(totals).where(F.col("holders") > 1)
+    return shared.select("host", F.explode("slices").alias("slice"), "substring", "pages")
 
 
 def _host() -> Column:
@@ -150,7 +162,7 @@ class _MeasuredBlock:
         """How strongly the block suggests that its container is the body. Repeated text counts for little."""
         own = self.tokens - (self.host_wide if self.block.article else self.repeated)
         weight = own + (self.tokens - self.host_wide - own) / 4 + self.host_wide / 1000
-        return weight * (4 if self.block.article else 1) / (10 if self.block.links else 1)
+        return weight * (4 if self.block.article or self.block.tag == "h1" else 1) / (10 if self.block.links else 1)
 
     @property
     def is_repeated(self) -> bool:
@@ -166,15 +178,25 @@ def _article(page: list[_MeasuredBlock]) -> tuple[str, int]:
     body = max(claims, key=claims.get, default=None)
     inside = [not found.block.furniture and (found.block.article or found.block.container) == body for found in page]
     in_body = [found for found, is_inside in zip(page, inside, strict=True) if is_inside]
-    declared = any(found.block.article for found in in_body)
+    declared, paths = any(found.block.article for found in in_body), {found.block.path for found in in_body}
     copied = all(found.host_wide == found.tokens for found in in_body)
 
-    def stays(found: _MeasuredBlock, is_inside: bool) -> bool:
+    def stays(found: _MeasuredBlock, is_inside: bool, is_near: bool) -> bool:
         if is_inside:
             return (copied or found.host_wide < found.tokens) and (declared or not found.block.links)
         unique_run = not (found.block.furniture or found.block.links or found.is_repeated)
-        return unique_run and (found.block.tag == "h1" or not declared)
+        return unique_run and (found.block.tag == "h1" or not declared and (is_near or found.block.path in paths))
 
-    kept = list(map(stays, page, inside))
+    near = _near([found.block for found in page], inside.index(True)) if in_body else inside
+    kept = list(map(stays, page, inside, near))
     text = "\n".join(found.block.text for found, is_kept in zip(page, kept, strict=True) if is_kept)
     return text, sum(found.is_repeated and not is_kept for found, is_kept in zip(page, kept, strict=True))
+
+
+def _near(blocks: list[Block], anchor: int) -> list[bool]:
+    """Whether each block lies within the anchor block's container, or right in that one's parent or a sibling."""
+    depth = blocks[anchor].depth
+    before = accumulate((block.shared for block in blocks[anchor:0:-1]), min)
+    after = accumulate((block.shared for block in blocks[anchor + 1 :]), min)
+    shared = [*reversed(list(before)), depth, *after]
+    return [both == depth or max(depth, block.depth) == both + 1 for block, both in zip(blocks, shared, strict=True)]

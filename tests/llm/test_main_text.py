@@ -55,8 +55,10 @@ def test_cover_counts_the_streams_that_share_a_long_substring(streams, length):
         ('<div title="a>b">x</div><p hidden>no<p>y <span class="ad">no</span>z', ["x", "y z"]),
         ("<nav><ul><li>no<li>no</nav></div>x<div id=userComments><div>no</div>no</div>y", ["x", "y"]),
         ("<header>no</header><article><header><h1>x</h1><p>no</header>y<footer>no", ["x", "y"]),
+        ("<form>no<main>&#" + "0" * 5000 + "65;&#" + "9" * 5000 + ";", ["A\N{REPLACEMENT CHARACTER}"]),
         ('<div class="has-sidebar">x<form>no</form></div><script>no', ["x"]),
     ],
+    ids=lambda value: str(value)[:20],
 )
 def test_blocks(page, expected):
     assert [block.text for block in text_blocks(page) if not block.furniture] == expected
@@ -67,21 +69,27 @@ def test_unmarked_boilerplate_is_found_by_repetition_alone(spark, slice_bytes):
     menu, rare_advert = prose("menu", 12), prose("advert", 10)
     articles = [(prose(n, 30), prose(-n, 40)) for n in range(1, 21)]
     articles[5], articles[7] = articles[4], (articles[6][0], articles[7][1])
-    pages = [
-        (f"https://A.example:80/{n}", f"<div>{menu}</div><div>{paragraphs(*article)}</div>{rare_advert * (n in (2, 11))}")
-        for n, article in enumerate(articles)
-    ]
+    bodies = [f"<div>{menu}</div><div>{paragraphs(*article)}</div>" for article in articles]
+    pages = [(f"https://A.example:80/{n}", body + rare_advert * (n in (2, 11))) for n, body in enumerate(bodies)]
     pages.append(("https://b.example/", pages[0][1]))
     expected = ["\n".join(article) for article in [*articles, (menu, *articles[0])]]
     assert extracted(spark, pages, slice_bytes=slice_bytes) == expected
 
 
 def test_a_notice_inside_every_article_goes_but_copied_articles_stay(spark):
-    noticed = [("http://a.example/", f"<article>{paragraphs(prose(n), prose('notice', 9))}</article>") for n in range(5)]
+    notice = prose("notice", 9)
+    noticed = [("http://a.example/", f"<article>{paragraphs(prose(n), notice)}</article>") for n in range(5)]
     copies = [("http://b.example/", f"<nav>home</nav><article>{paragraphs(prose(9))}</article>")] * 4
     assert extracted(spark, noticed + copies) == [prose(n) for n in range(5)] + [prose(9)] * 4
 
 
+def test_unique_text_stays_beside_the_body_but_not_in_another_part_of_the_page(spark):
+    title, first, table, lead, second, comment = (prose(n, words) for n, words in enumerate((5, 60, 4, 9, 20, 30)))
+    body = f'<div class="a"><p>{first}<table><tr><td>{table}</table></div><div class="b">{lead}</div>'
+    page = f'<h1>{title}</h1><div>{body}</div><div><div class="a">{second}</div></div><div><div class="c">{comment}'
+    assert extracted(spark, [(None, page)]) == ["\n".join((title, first, table, lead, second))]
+
+
 def test_odd_rows(spark):
     long = "long road " * 40_000 + "end"
     rows = [(0, None, None), (1, "", ""), (2, None, prose(1)), (3, "::", "<p>x"), (None, "http://a/", "<p>y")]
