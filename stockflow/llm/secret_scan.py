@@ -50,7 +50,7 @@ class CharacterClass:
     bits: float
 
 
-# Base64, base32, base36 and hexadecimal. Random strings as long as the window reach its threshold 98 times in 100.
+# Base64, base32, base36 and hexadecimal. Random strings as long as the window reach its threshold 99 times in 100.
 CLASSES = (
     CharacterClass("A-Za-z0-9+/_=-", ("A-Z", "a-z"), 20, 3.5),
     CharacterClass("A-Z0-9", ("G-Z", "0-9"), 20, 3.25),

@@ -10,7 +10,8 @@ SYLLABLES = {
     "ru": "пр ст ов ен на ко ра ли то ни ый ть".split(),
 }
 # Null, empty, blank, letterless, tiny, astral, repeated, and very long with and without spaces.
-ODD_TEXTS = [None, "", " \t\n", "12 + 34", "a", "😀 \x00 𝒳", "twice over", "twice over", "long road " * 40_000, "ab" * 20_000]
+ODD_TEXTS = [None, "", " \t\n", "12 + 34", "a", "😀 \x00 𝒳", "twice over", "twice over"]
+ODD_TEXTS += ["long road " * 40_000, "ab" * 20_000]
 
 
 def prose(seed, words=60, language="en"):

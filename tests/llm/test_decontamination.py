@@ -41,11 +41,12 @@ def test_the_filter_loses_nothing_that_full_alignment_finds(monkeypatch, hits_at
     monkeypatch.setattr(passage_index, "_HITS_AT_ONCE", hits_at_once)
     draws, matching = random.Random(1), Matching()
     quotes = [corrupted(item, round(len(item) * draws.uniform(0.05, 0.17)), draws) for item in ITEMS * 12]
-    texts = [" ".join([*prose(n, n % 3 * 9).split(), quote, *prose(-n, n % 2 * 9).split()]) for n, quote in enumerate(quotes)]
+    texts = [f"{prose(n, n % 3 * 9)} {quote} {prose(-n, n % 2 * 9)}".strip() for n, quote in enumerate(quotes)]
     expected, found = {}, {}
     for row, text in enumerate(texts):
         for passage in matching.passages(code_points(ITEMS[row % len(ITEMS)])):
-            if (edits := least_edits(passage, code_points(f" {text} "))) <= min(len(passage) // 10, len(passage) // 7 - 1):
+            edits = least_edits(passage, code_points(f" {text} "))
+            if edits <= min(len(passage) // 10, len(passage) // 7 - 1):
                 expected[row, row % len(ITEMS)] = min(edits, expected.get((row, row % len(ITEMS)), edits))
     for row, item, _, _, edits in PassageIndex(pa.array(ITEMS), matching).search(pa.array(texts)):
         found[row, item] = min(edits, found.get((row, item), edits))
@@ -57,7 +58,8 @@ def test_leaks_are_located_whatever_the_blocks_and_join(spark, monkeypatch, bloc
     monkeypatch.setattr(frames, "BROADCAST_ROWS", broadcast_rows)
     shouted, start = ITEMS[4].upper().replace(" ", "!! "), "😀 " + prose(1, 30_000) + ": "
     texts = [f"{start}{ITEMS[5]}. {prose(2)}", shouted, f"{prose(3)} {ITEMS[5][100:290]}", ITEMS[3][:60], ITEMS[3][60:]]
-    marked = mark_contaminated(documents(spark, texts), benchmark(spark, enumerate(ITEMS)), block_characters=block_characters)
+    items = benchmark(spark, enumerate(ITEMS))
+    marked = mark_contaminated(documents(spark, texts), items, block_characters=block_characters)
     whole, loud, part, *halves = column(marked, "leaks")
     assert whole == [(5, len(start), len(start + ITEMS[5]), 0)] and loud == [(4, 0, len(shouted), 0)]
     assert [leak.item_id for leak in part] == [5] and halves == [[], []]
@@ -77,6 +79,7 @@ def test_odd_rows(spark):
 
 def test_the_sample_loses_its_quotations_and_little_else(spark, sample_dir):
     items = [row.text for row in read_table(spark, sample_dir, "benchmark").collect()]
-    quoting = {d.doc_id for d in read_table(spark, sample_dir, "documents").collect() if any(i in d.text for i in items)}
+    docs = read_table(spark, sample_dir, "documents").collect()
+    quoting = {doc.doc_id for doc in docs if any(item in doc.text for item in items)}
     marked = {row.doc_id for row in benchmark_leaks(spark, sample_dir).where("contaminated").collect()}
     assert quoting and quoting <= marked and len(marked) <= 1.3 * len(quoting)

@@ -94,7 +94,8 @@ def test_crowded_formats_still_give_distinct_surrogates_that_are_not_real(spark)
 def test_odd_rows(spark):
     clean = [*ODD_TEXTS, prose(1).capitalize(), "@" * 50_000, "1" * 50_000]
     result = pseudonymize(with_clashes(documents(spark, clean), "kind", "value", "replacements"), KEY)
-    assert [(row.text, row.replacements, row.kind) for row in sorted(result.collect())] == [(t, [], "mine") for t in clean]
+    found = [(row.text, row.replacements, row.kind) for row in sorted(result.collect())]
+    assert found == [(text, [], "mine") for text in clean]
     rows = [(None, "a@b.org"), (None, "a@b.org"), (1, "a@b.org"), (1, "long road " * 40_000 + "a@b.org")]
     result = pseudonymize(spark.createDataFrame(rows, "doc_id long, text string"), KEY).collect()
     assert len(result) == 4 and len({replaced(row)[0] for row in result} - {"a@b.org"}) == 1

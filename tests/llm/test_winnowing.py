@@ -28,7 +28,8 @@ def test_selection_equals_brute_force_with_rightmost_ties(text, k, window):
 def test_every_shared_passage_of_the_guaranteed_length_is_located(spark):
     pairs = [(prose(n, 20) + prose(-n)[:32] + prose(n + 99), "#" * n + prose(-n)[:32] + "#") for n in range(1, 60)]
     matches = shared_positions(fingerprint(F.col("own")), fingerprint(F.col("other")))
-    for own, other, found in spark.createDataFrame(pairs, "own string, other string").withColumn("m", matches).collect():
+    table = spark.createDataFrame(pairs, "own string, other string")
+    for own, other, found in table.withColumn("matches", matches).collect():
         assert found and all(own[at : at + 12] == other[there : there + 12] for at, there in found)
 
 
