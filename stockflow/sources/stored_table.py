@@ -83,7 +83,8 @@ class StoredTable:
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all."""
-        paths = [path for part, path in self._commit.live(self._path).items() if partitions is None or part in partitions]
+        live = self._commit.live(self._path)
+        paths = [path for part, path in live.items() if partitions is None or part in partitions]
         if not paths:
             return empty_table(self._spark, self._columns)
         return self._spark.read.schema(ddl(self._columns)).parquet(*paths)

@@ -167,7 +167,8 @@ def test_the_plan_equals_the_constrained_orders_and_needs_three_feeds(spark, awk
 
 def test_dates_are_read_by_the_first_format_that_fits_whole(spark, tmp_path):
     readable = ["2024-01-05", "\N{NO-BREAK SPACE}2024-01-05 23:59:59\n", "05/01/2024", "05/01/2024"]
-    unreadable = [None, "5/1/2024", "30/02/2024", "01/01/0000", "2024-01-05 24:00:00", "2024-01-05T10:00:00", "０5/01/2024"]
+    unreadable = [None, "5/1/2024", "30/02/2024", "01/01/0000", "０5/01/2024"]
+    unreadable += ["2024-01-05 24:00:00", "2024-01-05T10:00:00"]
     raw = write_feeds(tmp_path / "raw", goods_receipts=[("r ", "P", text, "x") for text in readable + unreadable])
     assert [row[1:] for row in tuples(normalize_feed_dates(spark, raw, str(tmp_path / "iso")))] == [
         ("received_date", "dd/mm/yyyy", day(5), 2),
