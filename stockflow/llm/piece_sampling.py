@@ -16,6 +16,8 @@ from stockflow.llm.vocabularies import read_vocabulary
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 # Stands before each text of a chunk; it is no part of UTF-8, so no piece reaches across it.
 _BOUNDARY = b"\xff"
+# Beyond this, the weights of two paths to one position could differ by more than a double can hold.
+_MAX_ALPHA = 2
 
 
 class PieceModel:
@@ -27,8 +29,8 @@ class PieceModel:
     """
 
     def __init__(self, definition: bytes, alpha: float = 0.5) -> None:
-        if not 0 <= alpha <= 10:
-            raise ValueError("alpha must lie between 0 and 10")
+        if not 0 <= alpha <= _MAX_ALPHA:
+            raise ValueError(f"alpha must lie between 0 and {_MAX_ALPHA}")
         model = SentencePieceProcessor(model_proto=definition)
         numbers = range(model.get_piece_size())
         fallbacks = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
