@@ -31,7 +31,9 @@ def judge_receipts(receipts: DataFrame, orders: DataFrame, today: Column) -> Dat
         .when(F.isnull("received_date"), "has no readable date")
         .when(~(F.col("received_date") <= today).eqNullSafe(True), "is dated after the last stock day")
     )
-    judged = receipts.join(firsts, "receipt_id", "left").join(known, "po_id", "left")
+    # Many receipts may lack an id. Spark splits such a hot key only if both sides come straight from a shuffle.
+    judged = receipts.join(firsts.hint("rebalance"), "receipt_id", "left")
+    judged = judged.join(known.hint("rebalance"), "po_id", "left")
     return judged.select(*receipts.columns, reason.alias("reason"))
 
 
