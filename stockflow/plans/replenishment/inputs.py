@@ -1,6 +1,7 @@
 """The planning figures of each series: demand, lead time, service level and what follows from them."""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,9 @@ from stockflow.functions.numeric import round_up, rounded, zero_below
 from stockflow.operators.quantiles import Quantiles
 from stockflow.operators.timelines import Timelines
 from stockflow.schemas import CURATED_COLUMNS, REPLENISHMENT_INPUTS, SERIES
+from stockflow.session import run_together
 from stockflow.settings import DEFAULTS, Settings
+from stockflow.sources.scratch import checkpoint
 
 
 def demand_stats(sales: Timelines, days: int = DEFAULTS.demand_days) -> DataFrame:
@@ -29,15 +32,34 @@ def round_demand(df: DataFrame) -> DataFrame:
     return df.withColumns({name: rounded(name) for name in ("avg_daily_demand", "demand_std_dev")})
 
 
-def median_lead_time(df: DataFrame, orders: DataFrame | None, default: float = DEFAULTS.default_lead_time) -> DataFrame:
+class LeadTimes(NamedTuple):
+    """The median lead time of each series that has orders, as ``own_median``, and that of all orders."""
+
+    by_series: DataFrame
+    overall: float | None
+
+
+def measure_lead_times(orders: DataFrame) -> LeadTimes | None:
+    """Compute both medians now, side by side; None if the orders lack the columns."""
+    if not {*SERIES, "lead_time_days"} <= set(orders.columns):
+        return None
+    quantiles = Quantiles(orders, "lead_time_days")
+    medians = {
+        "by_series": lambda: checkpoint(quantiles.per_group(SERIES, own_median=0.5)),
+        "overall": lambda: quantiles.overall(0.5)[0],
+    }
+    return LeadTimes(**run_together(orders.sparkSession, lambda name: medians[name](), medians))
+
+
+def median_lead_time(
+    df: DataFrame, lead_times: LeadTimes | None, default: float = DEFAULTS.default_lead_time
+) -> DataFrame:
     """Add ``lead_time_days``, floored at 0, and its ``source``.
 
     It is the median of the series' orders, else the median of all orders, else ``default``.
     """
-    if orders is not None and {*SERIES, "lead_time_days"} <= set(orders.columns):
-        lead_times = Quantiles(orders, "lead_time_days")
-        [overall] = lead_times.overall(0.5)
-        series = df.join(lead_times.per_group(SERIES, own_median=0.5), list(SERIES), "left")
+    if lead_times:
+        overall, series = lead_times.overall, df.join(lead_times.by_series, list(SERIES), "left")
     else:
         overall, series = None, df.withColumn("own_median", F.lit(None))
     fallback, fallback_source = (default, "default") if overall is None else (overall, "overall")
@@ -87,12 +109,12 @@ def cycle_order_qty(df: DataFrame, days: int = DEFAULTS.cycle_days) -> DataFrame
 
 
 def replenishment_inputs(
-    sales: Timelines, orders: DataFrame | None, catalog: DataFrame | None, settings: Settings = DEFAULTS
+    sales: Timelines, lead_times: LeadTimes | None, catalog: DataFrame | None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The curated planning table, one row per series. Figures are rounded only after all are computed."""
     return (
         demand_stats(sales, settings.demand_days)
-        .transform(median_lead_time, orders, settings.default_lead_time)
+        .transform(median_lead_time, lead_times, settings.default_lead_time)
         .transform(service_level, catalog, settings.service_levels, settings.default_service_level)
         .transform(service_z_score)
         .transform(safety_stock)

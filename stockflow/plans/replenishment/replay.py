@@ -12,7 +12,7 @@ from stockflow.operators.period import NO_DAYS, Period
 from stockflow.operators.timelines import Timelines
 from stockflow.plans.facts.inventory import closing_stock, stock_timelines
 from stockflow.plans.facts.sales import recent_sales
-from stockflow.plans.replenishment.inputs import replenishment_inputs
+from stockflow.plans.replenishment.inputs import measure_lead_times, replenishment_inputs
 from stockflow.plans.replenishment.policy import order_plan
 from stockflow.plans.warehouse import Warehouse
 from stockflow.schemas import SERIES
@@ -39,7 +39,7 @@ def plan_as_of(data: Warehouse, cutoff: date) -> DataFrame:
     sales, snapshots = known(data.sales_rows), known(data.stock_rows)
     window = (Period.observed(sales) or NO_DAYS).last(data.settings.demand_days)
     orders = known(data.orders, "order_date") if "order_date" in data.orders.columns else data.orders
-    inputs = replenishment_inputs(recent_sales(sales, window), orders, data.catalog, data.settings)
+    inputs = replenishment_inputs(recent_sales(sales, window), measure_lead_times(orders), data.catalog, data.settings)
     # Before the first dated snapshot no series has a stock, not even one of zero.
     stock = closing_stock(snapshots, cutoff).where(F.lit(data.require_stock_period().start <= cutoff))
     return order_plan(inputs, stock, data.settings)

@@ -11,6 +11,7 @@ from stockflow.operators.relational import constants, union_all
 from stockflow.operators.timelines import Timelines
 from stockflow.plans.replenishment.inputs import (
     demand_stats,
+    measure_lead_times,
     median_lead_time,
     reorder_point,
     safety_stock,
@@ -33,7 +34,7 @@ def lead_time_spread(df: DataFrame, orders: DataFrame) -> DataFrame:
 
 def series_lead_times(series: DataFrame, orders: DataFrame, default: float = DEFAULTS.default_lead_time) -> DataFrame:
     """Each series' planning lead time, the orders behind it and whether a fallback was used."""
-    described = lead_time_spread(median_lead_time(series, orders, default), orders)
+    described = lead_time_spread(median_lead_time(series, measure_lead_times(orders), default), orders)
     return described.select(*SERIES, "order_count", "lead_time_days", "lead_time_std_dev", "source")
 
 
@@ -76,7 +77,7 @@ def service_level_backtest(
     covered = F.filter("demands", lambda units: units <= F.col("reorder_point"))
     outcomes = (
         demand_stats(split.over(sales.period.without_last(horizon)), settings.demand_days)
-        .transform(median_lead_time, orders, settings.default_lead_time)
+        .transform(median_lead_time, measure_lead_times(orders), settings.default_lead_time)
         .withColumn("lead_time_days", round_up(lead_time))
         .where(lead_time.between(1, horizon))
         .withColumn("demands", window_sums("held_out", lead_time.cast("int")))

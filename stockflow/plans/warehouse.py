@@ -87,6 +87,11 @@ class Warehouse:
         """One row per purchase order."""
         return self._shared(tables.clean_purchase_orders(self.feed("purchase_orders")))
 
+    @_planned_once
+    def lead_times(self) -> inputs.LeadTimes | None:
+        """The median lead times of the orders."""
+        return inputs.measure_lead_times(self.orders)
+
     @_planned_once
     def receipts(self) -> DataFrame:
         """Every goods receipt row, typed."""
@@ -191,8 +196,9 @@ class Warehouse:
     @_planned_once
     def replenishment_inputs(self) -> DataFrame:
         """The curated planning figures of every series."""
-        self.prepare("planning_sales", "orders", "catalog")
-        return self._shared(inputs.replenishment_inputs(self.planning_sales, self.orders, self.catalog, self.settings))
+        self.prepare("planning_sales", "lead_times", "catalog")
+        planned = inputs.replenishment_inputs(self.planning_sales, self.lead_times, self.catalog, self.settings)
+        return self._shared(planned)
 
     def _shared(self, table: DataFrame) -> DataFrame:
         """A table that several others build on. Within one query Spark shares its work unaided."""

@@ -42,8 +42,8 @@ def test_repeats_add_up_and_gaps_stay_null(spark, tmp_path):
 def test_lead_time_falls_back_to_the_median_of_all_orders(spark):
     rows = [("A", 2, None), ("A", None, day(6)), ("B", 10, day(2))]
     orders = [(n, day(1), "S", sku, 1, lead, due) for n, (sku, lead, due) in enumerate(rows)]
-    raw = raw_frame(spark, "purchase_orders", orders)
-    found = inputs.median_lead_time(frame(spark, KEY, [("S", sku) for sku in "ABC"]), clean_purchase_orders(raw))
+    lead_times = inputs.measure_lead_times(clean_purchase_orders(raw_frame(spark, "purchase_orders", orders)))
+    found = inputs.median_lead_time(frame(spark, KEY, [("S", sku) for sku in "ABC"]), lead_times)
     assert tuples(found) == [("S", "A", 3.5, "series"), ("S", "B", 10, "series"), ("S", "C", 5, "overall")]
 
 
