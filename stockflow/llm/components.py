@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.llm.frames import Stage, broadcast_if_small
+from stockflow.llm.frames import Stage, facing_hot_keys
 
 
 def connected_components(links: DataFrame, stage: Stage) -> DataFrame:
@@ -18,7 +18,7 @@ def connected_components(links: DataFrame, stage: Stage) -> DataFrame:
         rows, moved = links.agg(F.count("*"), F.bool_or("moved")).first()
         if not moved:
             return links.drop("moved")
-        lowest = broadcast_if_small(links.groupBy("id").agg(F.min("root")), rows)
+        lowest = facing_hot_keys(links.groupBy("id").agg(F.min("root")), rows)
         seen = links.join(lowest.toDF("id", "own"), "id").join(lowest.toDF("root", "next"), "root", "left")
         hooked = F.col("root") != F.col("own")
         stepped = seen.select(

@@ -89,6 +89,14 @@ def broadcast_if_small(df: DataFrame, rows: int | None = None) -> DataFrame:
     return F.broadcast(df) if (df.count() if rows is None else rows) <= BROADCAST_ROWS else df
 
 
+def facing_hot_keys(summary: DataFrame, rows: int | None = None) -> DataFrame:
+    """An aggregate that is joined back to skewed rows: broadcast if ``rows`` bounds it low enough, else dealt anew.
+
+    Spark splits a hot key of a join only if both sides come straight from a shuffle.
+    """
+    return F.broadcast(summary) if rows is not None and rows <= BROADCAST_ROWS else summary.hint("rebalance")
+
+
 @contextmanager
 def staging() -> Iterator[Stage]:
     """A function that writes a frame to the shared folder and reads it back. The tables go when the block ends."""

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from stockflow.llm.arrays import as_lists, from_lists, mix, offsets_of, ranges, rolling_hashes, run_starts, word_hashes
 from stockflow.llm.components import connected_components
-from stockflow.llm.frames import Stage, as_text, broadcast_if_small, chunk_udf, staging, with_fields
+from stockflow.llm.frames import Stage, as_text, broadcast_if_small, chunk_udf, facing_hot_keys, staging, with_fields
 from stockflow.llm.hyperminhash import Banding, estimate_jaccard, lowest_estimate, sketch
 from stockflow.sources.scratch import checkpoint
 
@@ -83,7 +83,7 @@ def near_duplicate_classes(
     with staging() as stage:
         sketches = stage(_sketched(texts, similarity))
         linkable = sketches.where(F.col("id").isNotNull() & (F.col("size") > 0))
-        copies = stage(_equal_sets(linkable))
+        copies = stage(_equal_sets(linkable, stage))
         stars = stage(_stars(linkable.join(broadcast_if_small(copies), ["id", "digest"], "left_anti"), stage))
         sets = stage(_sets_of(stars, texts, similarity))
 
@@ -94,7 +94,7 @@ def near_duplicate_classes(
         if not crowded.isEmpty():
             undecided = stage(_undecided(stars, crowded, roots, sets, similarity))
             if not undecided.isEmpty():
-                links = _confirmed(_seats_across_blocks(undecided, similarity), sets, similarity)
+                links = _confirmed(_seats_across_blocks(undecided, crowded.count(), similarity), sets, similarity)
                 roots = connected_components(links.unionByName(roots), stage)
 
         classes = sketches.join(broadcast_if_small(roots), "id", "left").select(
@@ -115,8 +115,8 @@ def drop_near_duplicates(
     text, one stays.
     """
     classes = near_duplicate_classes(docs, similarity, id_column, text_column).dropna(subset=[id_column])
-    verdicts = classes.groupBy(id_column).agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
-    surplus = checkpoint(verdicts.where(~F.col("kept") | (F.col("rows") > 1)))
+    by_id = classes.groupBy(id_column).agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
+    surplus = checkpoint(by_id.where(~F.col("kept") | (F.col("rows") > 1)))
 
     def among(ids: DataFrame, how: str) -> DataFrame:
         return docs.join(broadcast_if_small(ids), docs[id_column] == ids[id_column], how)
@@ -140,10 +140,10 @@ def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return with_fields(texts, described("text")).drop("text")
 
 
-def _equal_sets(sketches: DataFrame) -> DataFrame:
+def _equal_sets(sketches: DataFrame, stage: Stage) -> DataFrame:
     """Links from each document to the first one with the same set."""
     groups = sketches.groupBy("digest").agg(F.min("id").alias("root"), F.max("id").alias("last"))
-    copies = sketches.join(groups.where(F.col("root") < F.col("last")), "digest")
+    copies = sketches.join(broadcast_if_small(stage(groups.where(F.col("root") < F.col("last")))), "digest")
     return copies.where(F.col("id") > F.col("root")).select("id", "root", "digest")
 
 
@@ -190,17 +190,20 @@ def _undecided(
     holders = held.groupBy("pivot", "shingle").agg(
         (F.min("label") < F.max("label")).alias("crosses"), F.min("size").alias("smallest")
     )
-    crossing = held.join(holders.where("crosses"), ["pivot", "shingle"]).groupBy("pivot", "id", "size", "label")
-    bounds = crossing.agg(F.count("*").alias("common"), F.min("smallest").alias("smallest"))
+    crossing = held.join(facing_hot_keys(holders.where("crosses")), ["pivot", "shingle"])
+    bounds = crossing.groupBy("pivot", "id", "size", "label").agg(
+        F.count("*").alias("common"), F.min("smallest").alias("smallest")
+    )
     within_reach = similarity.overlap_test()(F.col("common"), F.col("size") + F.greatest("common", "smallest"))
     return bounds.where(within_reach).select("pivot", "id", "size", "label")
 
 
-def _seats_across_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
+def _seats_across_blocks(members: DataFrame, stars: int, similarity: Similarity) -> DataFrame:
     """Seat members so that any two of different classes meet. A star's largest class never meets itself."""
     classes = members.groupBy("pivot", "label").count()
     largest = classes.groupBy("pivot").agg(F.max(F.struct("count", "label"))["label"].alias("largest"))
-    members = members.join(largest, "pivot").withColumn("outsider", F.col("label") != F.col("largest"))
+    members = members.join(facing_hot_keys(largest, stars), "pivot")
+    members = members.withColumn("outsider", F.col("label") != F.col("largest"))
     counts = members.groupBy("pivot").agg(
         _block_count(F.when(F.col("outsider"), F.col("size")), similarity).alias("outer"),
         _block_count(F.when(~F.col("outsider"), F.col("size")), similarity).alias("inner"),
@@ -208,7 +211,7 @@ def _seats_across_blocks(members: DataFrame, similarity: Similarity) -> DataFram
     outsider, outer, inner, draw = F.col("outsider"), F.col("outer"), F.col("inner"), F.xxhash64("id")
     block = F.when(outsider, F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, inner))
     partner = F.explode(F.sequence(F.lit(0), F.when(outsider, outer + inner).otherwise(outer) - 1))
-    seats = members.join(counts.where(outer > 0), "pivot")
+    seats = members.join(facing_hot_keys(counts.where(outer > 0), stars), "pivot")
     seats = seats.select("pivot", "id", "label", block.alias("block"), partner.alias("partner"))
     return seats.withColumns({"first": F.least("block", "partner"), "second": F.greatest("block", "partner")})
 

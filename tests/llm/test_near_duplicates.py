@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from stockflow.llm import frames
 from stockflow.llm.arrays import offsets_of
 from stockflow.llm.components import connected_components
 from stockflow.llm.frames import staging
@@ -27,9 +28,10 @@ def brute_force(texts, k, threshold):
     for text in texts:
         words = (text or "").encode().lower().split()
         sets.append({tuple(words[at : at + k]) for at in range(max(bool(words), len(words) - k + 1))})
-    pairs = ((a, b) for a, b in combinations(range(len(sets)), 2) if 0.7 * len(sets[a]) < len(sets[b]) < len(sets[a]) / 0.7)
-    links = [(a, b) for a, b in pairs if (n := len(sets[a] & sets[b])) >= least * (len(sets[a]) + len(sets[b]) - n)]
-    return [(n, len(sets[n]), root, root == n) for n, root in sorted(least_reachable(range(len(sets)), links).items())]
+    sizes = [len(found) for found in sets]
+    pairs = ((a, b) for a, b in combinations(range(len(sets)), 2) if 0.7 * sizes[a] < sizes[b] < sizes[a] / 0.7)
+    links = [(a, b) for a, b in pairs if (n := len(sets[a] & sets[b])) >= least * (sizes[a] + sizes[b] - n)]
+    return [(n, sizes[n], root, root == n) for n, root in sorted(least_reachable(range(len(sets)), links).items())]
 
 
 def sketches(*sets):
@@ -53,7 +55,8 @@ def test_expected_collisions_match_those_of_disjoint_sets():
     assert seen == pytest.approx(expected_collisions(3000, np.array([3000]))[0], rel=0.1)
 
 
-def test_components_of_a_shuffled_chain_and_a_star(spark):
+def test_components_of_a_shuffled_chain_and_a_star_without_broadcasts(spark, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
     chain = random.Random(1).sample(range(100), 100)
     links = [*zip(chain, chain[1:], strict=False), *((999, leaf) for leaf in range(500, 700))]
     with staging() as stage:
@@ -76,7 +79,8 @@ def test_classes_equal_brute_force_whatever_the_block_size(spark, k, threshold,
 
 
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
-    texts = [" ".join(f"{stem}{n}" for n in range(words)) for stem, words in (("a", 22), ("a", 19), ("b", 22), ("b", 18))]
+    lengths = ("a", 22), ("a", 19), ("b", 22), ("b", 18)
+    texts = [" ".join(f"{stem}{n}" for n in range(words)) for stem, words in lengths]
     assert column(near_duplicate_classes(documents(spark, texts), Similarity(3, 0.85)), "component_id") == [0, 0, 2, 3]
 
 
