@@ -24,7 +24,7 @@ class Splitting:
 
     ranges_per_shard: int = 64
     samples_per_range: int = 32
-    max_group_share: float = 0.2
+    max_group_share: float = 0.05
 
 
 def assign_shards(
