@@ -18,24 +18,36 @@ from stockflow.llm.vocabularies import vocabulary_path
 from stockflow.sources import filesystem
 from stockflow.sources.scratch import new_folder
 
+BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send texts to Python 4 MB at a time, as tasks hold each several times."""
+    if spark.conf.get(BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(BATCH_SIZE_SETTING, "4m")
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter or fit no language learned from ``lang``, which may be null."""
+    _use_small_batches(spark)
     return drop_unidentified(docs, train_language_model(docs))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least ``doc_id`` of each class of near duplicates, and a repeated row once. Empty texts all stay."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote a passage of the ``benchmark`` table. Null and empty texts stay."""
+    _use_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by a marker and correct ``n_chars`` there. All other rows, null texts too, are untouched."""
+    _use_small_batches(spark)
     original = unused_name(docs, "original")
     masked = redact_secrets(docs.withColumn(original, F.col("text")))
     if "n_chars" in docs.columns:
@@ -46,6 +58,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by sampled piece ids that decode back to it. A null or empty text has no pieces."""
+    _use_small_batches(spark)
     return encode_pieces(docs, load_piece_model(spark, vocabulary_path(PIECE_MODEL))).drop("text")
 
 
