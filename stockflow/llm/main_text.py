@@ -10,7 +10,9 @@ A large host is cut into slices with a suffix array each. Their intervals are th
 by substring, so that a repeat is found even if its pages lie in different slices.
 """
 
+import json
 import math
+import zlib
 from collections import Counter
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
@@ -27,10 +29,6 @@ from stockflow.llm.html_blocks import Block, text_blocks
 from stockflow.llm.suffix_array import Repeats
 from stockflow.sources.scratch import checkpoint
 
-_BLOCKS = """blocks array<struct<
-    text string, tag string, container int, article int, depth int, shared int, path long,
-    furniture boolean, links boolean
->>"""
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 # What a page costs a task besides its markup, in bytes; this bounds the pages of a slice.
 _PAGE_COST = 200
@@ -68,7 +66,7 @@ def extract_main_text(pages: DataFrame, boilerplate: Boilerplate = Boilerplate()
     own_slice = F.zeroifnull(F.pmod(F.xxhash64("page_id", "url", "html"), F.col("slices")))
     sliced = hosted.join(broadcast_if_small(large), "host", "left").withColumn("slice", own_slice)
 
-    parse = chunk_udf(lambda markup: [[text_blocks(page) for page in strings(markup)]], _BLOCKS)
+    parse = chunk_udf(lambda markup: [[_packed(text_blocks(page)) for page in strings(markup)]], "blocks binary")
     # Both passes read this one grouping, so the pages are parsed and shuffled once.
     groups = with_fields(sliced, parse("html")).drop("html", "slices").groupBy("host", "slice")
 
@@ -83,6 +81,15 @@ def extract_main_text(pages: DataFrame, boilerplate: Boilerplate = Boilerplate()
     return groups.cogroup(_merged(intervals).groupBy("host", "slice")).applyInArrow(extract, schema)
 
 
+def _packed(blocks: list[Block]) -> bytes:
+    """A page's blocks as they travel through the shuffle; as rows of their own they would take far more room."""
+    return zlib.compress(json.dumps(blocks, ensure_ascii=False, separators=(",", ":")).encode(), 1)
+
+
+def _unpacked(packed: bytes) -> list[Block]:
+    return list(map(Block._make, json.loads(zlib.decompress(packed))))
+
+
 def _merged(intervals: DataFrame) -> DataFrame:
     """The host's page count of each substring that several slices hold, addressed to each of them."""
     bundles = intervals.groupBy("host", "substring", F.floor(F.col("slice") / _SLICES_PER_BUNDLE)).agg(
@@ -104,9 +111,10 @@ class _HostSlice:
 
     def __init__(self, pages: pa.Table, boilerplate: Boilerplate) -> None:
         self.pages, self.boilerplate = pages, boilerplate
-        lists = pages["blocks"].combine_chunks()
-        self.blocks, self.page_blocks = lists.flatten(), offsets_of(pc.list_value_length(lists).to_numpy())
-        streams = pc.binary_join_element_wise("<", self.blocks.field("tag"), "> ", self.blocks.field("text"), "")
+        by_page = [_unpacked(packed) for packed in pages["blocks"].to_pylist()]
+        self.blocks = [block for page in by_page for block in page]
+        self.page_blocks = offsets_of([len(page) for page in by_page])
+        streams = pa.array([f"<{block.tag}> {block.text}" for block in self.blocks], pa.string())
         self.tokens, self.block_tokens = word_hashes(streams)
         self.page_tokens = self.block_tokens[self.page_blocks]
         self.repeats = Repeats.find(self.tokens, np.diff(self.page_tokens), boilerplate.min_tokens)
@@ -120,7 +128,8 @@ class _HostSlice:
         length, starts = self.repeats.length, self.repeats.first_position
         whole = starts + length <= self.page_tokens[np.searchsorted(self.page_tokens, starts, "right")]
         starts, pages = starts[whole], self.repeats.streams[whole]
-        outside = offsets_of(np.repeat(self.blocks.field("article").to_numpy() == 0, np.diff(self.block_tokens)))
+        undeclared = np.array([not block.article for block in self.blocks], bool)
+        outside = offsets_of(np.repeat(undeclared, np.diff(self.block_tokens)))
         wanted = (pages > 1) | (outside[starts + length] > outside[starts])
         found = self.pages.select(["host", "slice"]).take(np.zeros(np.count_nonzero(wanted), np.int64))
         found = found.append_column("substring", [self._substrings()[starts[wanted]]])
@@ -137,8 +146,7 @@ class _HostSlice:
         cover, lengths = self.repeats.cover(counts), np.diff(self.block_tokens)
         repeated, host_wide = (np.diff(offsets_of(cover >= pages)[self.block_tokens]) for pages in (2, most_pages))
 
-        blocks = list(map(Block, *(field.to_pylist() for field in self.blocks.flatten())))
-        measured = list(map(_MeasuredBlock, blocks, lengths.tolist(), repeated.tolist(), host_wide.tolist()))
+        measured = list(map(_MeasuredBlock, self.blocks, lengths.tolist(), repeated.tolist(), host_wide.tolist()))
         texts, removed = zip(*(_article(measured[a:b]) for a, b in pairwise(self.page_blocks)), strict=True)
         found = self.pages.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
         return found.append_column("n_repeated", pa.array(removed, pa.int64()))
