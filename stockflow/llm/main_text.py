@@ -6,8 +6,8 @@ the body, blocks that any other page repeats are boilerplate and unique runs are
 blocks that nearly the whole host repeats are, so that quotations and copied articles survive. Comments
 and one-off adverts never repeat; they go because the markup names them or sets them apart from the body.
 
-A large host is cut into slices with a suffix array each. Their intervals are then merged
-by substring, so that a repeat is found even if its pages lie in different slices.
+A large host is cut into slices with a suffix array each. Their intervals are then merged by substring,
+so that a repeat is found even if its pages lie in different slices.
 """
 
 import json
@@ -56,8 +56,8 @@ def extract_main_text(pages: DataFrame, boilerplate: Boilerplate = Boilerplate()
     The text has one block a line. ``n_repeated`` counts the removed blocks that the suffix array found
     on other pages. Null or empty markup gives an empty text, and pages of any length are read whole. A
     page without a host in its URL is compared with no other. Repeated rows count as copies of a page,
-    and a body that would lose all its blocks is taken for a copied article and kept. Of elements
-    with equal claims, the first is the body. Other columns are ignored.
+    and a host that consists of copies keeps its article. Of elements with equal claims, the first is
+    the body. Other columns are ignored.
     """
     hosted = pages.select("page_id", "url", as_text("html").alias("html"), _host().alias("host"))
     slices = F.ceil(F.sum(F.zeroifnull(F.octet_length("html")) + _PAGE_COST) / boilerplate.slice_bytes)
@@ -147,7 +147,9 @@ class _HostSlice:
         repeated, host_wide = (np.diff(offsets_of(cover >= pages)[self.block_tokens]) for pages in (2, most_pages))
 
         measured = list(map(_MeasuredBlock, self.blocks, lengths.tolist(), repeated.tolist(), host_wide.tolist()))
-        texts, removed = zip(*(_article(measured[a:b]) for a, b in pairwise(self.page_blocks)), strict=True)
+        by_page = [measured[start:end] for start, end in pairwise(self.page_blocks)]
+        alike = 2 * sum(all(found.is_host_wide or found.block.furniture for found in page) for page in by_page)
+        texts, removed = zip(*(_article(page, mostly_copies=alike > len(by_page)) for page in by_page), strict=True)
         found = self.pages.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
         return found.append_column("n_repeated", pa.array(removed, pa.int64()))
 
@@ -176,8 +178,12 @@ class _MeasuredBlock:
     def is_repeated(self) -> bool:
         return 2 * self.repeated > self.tokens
 
+    @property
+    def is_host_wide(self) -> bool:
+        return self.host_wide == self.tokens
+
 
-def _article(page: list[_MeasuredBlock]) -> tuple[str, int]:
+def _article(page: list[_MeasuredBlock], mostly_copies: bool) -> tuple[str, int]:
     """The text of one page, and how many of its removed blocks are repeats."""
     claims = Counter()
     for found in page:
@@ -187,11 +193,13 @@ def _article(page: list[_MeasuredBlock]) -> tuple[str, int]:
     inside = [not found.block.furniture and (found.block.article or found.block.container) == body for found in page]
     in_body = [found for found, is_inside in zip(page, inside, strict=True) if is_inside]
     declared, paths = any(found.block.article for found in in_body), {found.block.path for found in in_body}
-    copied = all(found.host_wide == found.tokens for found in in_body)
+    own = sum(found.tokens for found in in_body if not found.is_host_wide)
+    # A notice is never the bulk of a declared article; such text is that of near copies.
+    copied = 3 * own < sum(found.tokens for found in in_body) if declared else mostly_copies
 
     def stays(found: _MeasuredBlock, is_inside: bool, is_near: bool) -> bool:
         if is_inside:
-            return (copied or found.host_wide < found.tokens) and (declared or not found.block.links)
+            return (copied or not found.is_host_wide) and (declared or not found.block.links)
         unique_run = not (found.block.furniture or found.block.links or found.is_repeated)
         return unique_run and (found.block.tag == "h1" or not declared and (is_near or found.block.path in paths))
 

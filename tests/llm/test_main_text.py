@@ -83,6 +83,15 @@ def test_a_notice_inside_every_article_goes_but_copied_articles_stay(spark):
     assert extracted(spark, noticed + copies) == [prose(n) for n in range(5)] + [prose(9)] * 4
 
 
+def test_a_page_of_boilerplate_is_empty_but_a_host_of_copies_keeps_its_text(spark):
+    menu, story = f"<div>{prose('menu', 9)}</div>", prose("story")
+    varied = [("http://a.example/", f"{menu}<div>{text}</div>") for text in (prose(1), prose(2), "")]
+    copies = [("http://b.example/", f"{menu}<div>{story}</div>")] * 3
+    near_copies = [("http://c.example/", f"<article>{paragraphs(story, n)}</article>") for n in range(3)]
+    expected = [prose(1), prose(2), "", story, story, story, *(f"{story}\n{n}" for n in range(3))]
+    assert extracted(spark, varied + copies + near_copies) == expected
+
+
 def test_unique_text_stays_beside_the_body_but_not_in_another_part_of_the_page(spark):
     title, first, table, lead, second, comment = (prose(n, words) for n, words in enumerate((5, 60, 4, 9, 20, 30)))
     body = f'<div class="a"><p>{first}<table><tr><td>{table}</table></div><div class="b">{lead}</div>'
