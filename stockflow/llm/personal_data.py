@@ -25,18 +25,21 @@ TITLES = {
 }
 HAN_TITLES = {"先生": "male", "女士": "female", "小姐": "female"}
 HAN_FAMILY_NAMES = "王李张刘陈杨黄赵吴周徐孙马朱胡郭何林高罗"
+# Words that may stand between a given name or title and a family name.
+PARTICLES = "al bin da de del della den der di dos du la le van von zu"
 
 NUMBER_KINDS = ("card", "iban", "phone", "ssn")
 
 _GENDER_OF_NAME = {name: gender for (_, gender), names in GIVEN_NAMES.items() for name in names.split()}
 _GENDER_OF_TITLE = {title: gender for gender, titles in TITLES.items() for title in titles.split()}
-_TITLE = "|".join(_GENDER_OF_TITLE)
-_GIVEN = "|".join(name.title() for name in _GENDER_OF_NAME)
+_TITLE = "|".join(case(title) for title in _GENDER_OF_TITLE for case in (str.title, str.upper))
+_GIVEN = "|".join(case(name) for name in _GENDER_OF_NAME for case in (str.title, str.upper))
 _WORD = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++)*+"
+_CAPITALS = r"(?:\p{Lu}['’])?\p{Lu}{2,}+(?:-\p{Lu}{2,}+)*+"
 
 # A text holds no entity of a group unless the group's hint, which is cheap to test, matches.
 IDENTIFIER_HINT = r"[0-9@]"
-NAME_HINT = rf"(?:{_TITLE}|{_GIVEN})\.? \p{{Lu}}|{'|'.join(HAN_TITLES)}"
+NAME_HINT = rf"(?:{_TITLE})\.? |{_GIVEN}|{'|'.join(HAN_TITLES)}"
 
 _EMAIL = regex.compile(r"(?<=(?P<local>\w[\w.%+-]{0,63}))@(?:[\w-]++\.)+\p{L}{2,}")
 _NUMBERS = regex.compile(
@@ -47,13 +50,23 @@ _NUMBERS = regex.compile(
     | (?P<ipv4>[0-9]{1,3}(?:\.[0-9]{1,3}){3})
     | (?P<ipv6>(?:[0-9a-fA-F]{1,4}::?){2,7}[0-9a-fA-F]{1,4})
     | (?P<phone>(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}
-               | \+[0-9](?:[ .()-]{0,2}[0-9]){7,14})
+               | \+[0-9](?:[ .()-]{0,2}[0-9]){7,14}
+               | (?<![0-9][/-])(?:\(0[1-9][0-9]{0,3}\)\ ?|0[1-9][0-9]{0,3}[ /-])[0-9]{3,4}[ -]?[0-9]{3,4}
+               | 0[1-9](?:(?:\ [0-9]{2}){4}|(?:\.[0-9]{2}){4}))
     )(?![A-Za-z0-9_]|\.[0-9])""",
     regex.VERBOSE,
 )
-_PERSON = regex.compile(rf"\b(?:(?P<title>{_TITLE})\.?|(?P<name>{_GIVEN}))(?: (?P<name>{_WORD})){{1,2}}\b")
+# After any initials and particles: two capitalised words at most, or one in capitals, where case shows no end.
+_REST_OF_NAME = (
+    rf"(?: (?:\p{{Lu}}\.-?){{1,3}}| (?:{'|'.join(PARTICLES.split())})\b){{0,3}}"
+    rf"(?:(?: (?P<name>{_WORD})){{1,2}}| (?P<name>{_CAPITALS}))"
+)
+_PERSON = regex.compile(
+    rf"\b(?=\p{{Lu}})(?:(?:(?P<title>{_TITLE})\.? ){{0,2}}(?P<title>{_TITLE})\.?{_REST_OF_NAME}"
+    rf"|(?P<name>(?:\p{{L}}++-)?(?:{_GIVEN})(?:-\p{{Lu}}\p{{L}}++)?)(?:{_REST_OF_NAME})?)\b"
+)
 _HAN_PERSON = regex.compile(rf"([{HAN_FAMILY_NAMES}])(\p{{Han}}{{0,2}}?)({'|'.join(HAN_TITLES)})")
-_CAPITALISED = regex.compile(rf"\b(?:{_WORD}|\p{{Lu}}{{2,}})\b")
+_CAPITALISED = regex.compile(rf"\b(?:{_WORD}|{_CAPITALS})\b")
 
 
 class Mention(NamedTuple):
@@ -85,14 +98,17 @@ def find_identifiers(text: str) -> Iterator[Mention]:
 
 
 def find_names(text: str) -> Iterator[Mention]:
-    """The parts of names that begin with a title or a known given name, also where they recur on their own."""
+    """The parts of names that begin with a title or a known given name, also where they recur on their own.
+
+    Initials and particles are passed over and are no mentions themselves.
+    """
     kinds: dict[str, str] = {}
     for match in _PERSON.finditer(text):
         parts = [part.lower() for part in match.captures("name")]
-        gender = _GENDER_OF_NAME.get(parts[0]) or _GENDER_OF_TITLE[match["title"]]
+        implied = _listed_gender(parts[0]) or _GENDER_OF_TITLE[match.captures("title")[0].title()]
         for part in parts:
-            given = part in _GENDER_OF_NAME or part != parts[-1]
-            kinds.setdefault(part, f"{_GENDER_OF_NAME.get(part, gender)}_name" if given else "family_name")
+            role = _listed_gender(part) or ("family" if part == parts[-1] else implied)
+            kinds.setdefault(part, f"{role}_name")
     for word in _CAPITALISED.finditer(text) if kinds else ():
         if (part := word[0].lower()) in kinds:
             yield Mention(*word.span(), kinds[part], part)
@@ -111,6 +127,11 @@ def without_overlaps(mentions: list[Mention]) -> list[Mention]:
     return kept
 
 
+def _listed_gender(name: str) -> str | None:
+    """The gender of a known given name, or of the first known half of a hyphenated one."""
+    return next(filter(None, map(_GENDER_OF_NAME.get, name.split("-"))), None)
+
+
 def _canonical(kind: str, written: str) -> str | None:
     """The value without its layout, or None if it isn't one of the kind."""
     if kind not in NUMBER_KINDS:

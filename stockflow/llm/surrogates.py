@@ -80,7 +80,7 @@ def _look_alike(value: str, draws: random.Random) -> str:
 def _name(role: str, value: str, draws: random.Random, widening: int) -> str:
     script = _script(value[0])
     if not widening and (script, role) in GIVEN_NAMES:
-        return draws.choice(GIVEN_NAMES[script, role].split())
+        return "-".join(draws.choice(GIVEN_NAMES[script, role].split()) for _ in value.split("-"))
     if not widening and role == "family" and value in HAN_FAMILY_NAMES:
         return draws.choice(HAN_FAMILY_NAMES)
     if script not in _SOUNDS:

@@ -28,6 +28,9 @@ def shape(text):
         ("phone", "+1 (415) 555-0132"),
         ("phone", "415.555.0132"),
         ("phone", "+49 30 5550 1234"),
+        ("phone", "020 7946 0958"),
+        ("phone", "(030) 5550123"),
+        ("phone", "01 99 00 12 34"),
         ("card", "4111 1111 1111 1111"),
         ("card", "378282246310005"),
         ("ssn", "078-05-1120"),
@@ -57,6 +60,34 @@ def test_other_numbers_are_left(text):
     assert not [*find_identifiers(text), *find_names(text)]
 
 
+@pytest.mark.parametrize("text", ["on 01.02.2024 12:30", "01/02/2024 1230", "Marianas Trench, Johnson City", "Mr. and"])
+def test_dates_and_words_that_only_begin_like_a_name_are_left(text):
+    assert not [*find_identifiers(text), *find_names(text)]
+
+
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("John F. Keller spoke", {"John": "male_name", "Keller": "family_name"}),
+        ("ask Mr. J. R. Keller", {"Keller": "family_name"}),
+        ("Juan de la Torre y Frau von Berg", {"Juan": "male_name", "Torre": "family_name", "Berg": "family_name"}),
+        ("Frau Prof. Dr. Wiebke Keller", {"Wiebke": "female_name", "Keller": "family_name"}),
+        ("Jean-Pierre DUBOIS-ROUX", {"Jean-Pierre": "male_name", "DUBOIS-ROUX": "family_name"}),
+        ("MARIA KELLER WENT HOME", {"MARIA": "female_name", "KELLER": "family_name"}),
+        ("Thanks to Maria and ИВАН.", {"Maria": "female_name", "ИВАН": "male_name"}),
+    ],
+)
+def test_ways_of_writing_a_name(text, expected):
+    assert {text[found.start : found.end]: found.kind for found in find_names(text)} == expected
+
+
+def test_a_given_name_alone_has_its_surrogate_and_a_double_one_stays_double(spark):
+    docs = documents(spark, ["Maria F. Keller", "Thanks, Maria!", "Marie-Claire de Roux"])
+    full, alone, double = map(replaced, sorted(pseudonymize(docs, KEY).collect()))
+    assert alone == full[:1] != ["Maria"]
+    assert re.fullmatch(r"[A-Z][a-z]+-[A-Z][a-z]+", double[0]) and double[0] != "Marie-Claire"
+
+
 def test_names_keep_gender_script_and_coreference(spark):
     texts = [
         "Maria Keller met John Doe. Later Ms. Keller and MARIA left.",
