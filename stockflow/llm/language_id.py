@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockflow.errors import ValidationError
 from stockflow.llm.arrays import (
     FoldedTexts,
     as_lists,
@@ -37,9 +38,13 @@ _CALIBRATION_EVERY = 5
 
 @dataclass(frozen=True)
 class Training:
-    """How a model is learned. ``documents_per_language`` bounds the sample of distinct texts."""
+    """How a model is learned. ``documents_per_language`` bounds the sample of distinct texts.
+
+    Every task holds the model, so labels beyond ``max_languages`` are refused before one is built.
+    """
 
     documents_per_language: int = 2000
+    max_languages: int = 256
     documents_per_shard: int = 1000
     epochs: int = 3
     steps_per_epoch: int = 120
@@ -102,7 +107,10 @@ def train_language_model(
     """Learn from the rows that have a label and a letter. Without any, the model knows no language."""
     labelled = docs.select(_if_lettered(text_column).alias("text"), F.col(label_column).cast("string").alias("label"))
     labelled = labelled.dropna().withColumn("hash", F.xxhash64("text"))
-    sizes = labelled.groupBy("label").agg(F.count("*").alias("rows"), F.count_distinct("hash").alias("texts")).collect()
+    by_label = labelled.groupBy("label").agg(F.count("*").alias("rows"), F.count_distinct("hash").alias("texts"))
+    sizes = by_label.take(training.max_languages + 1)
+    if len(sizes) > training.max_languages:
+        raise ValidationError(f"{label_column} has more than {training.max_languages} values; is it a language?")
     vectorizer = _fit_vectorizer(labelled, sum(size.rows for size in sizes))
     languages = tuple(sorted(size.label for size in sizes))
     if not languages:

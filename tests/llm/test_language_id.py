@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from stockflow.errors import ValidationError
 from stockflow.llm.language_id import Training, drop_unidentified, identify_languages, train_language_model
 from stockflow.llm.queries import document_languages, read_table
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, column, documents, prose, with_clashes
@@ -35,6 +36,11 @@ def test_unseen_texts_get_their_language(model):
     assert (model.predict(texts)[0] == truth).mean() > 0.99
 
 
+def test_more_labels_than_a_model_may_hold_are_refused(labelled):
+    with pytest.raises(ValidationError, match="lang has more than 2 values"):
+        train_language_model(labelled, Training(max_languages=2))
+
+
 def test_with_noisy_labels_calibration_brings_confidence_down_to_accuracy(spark):
     draws, languages = np.random.default_rng(1), list(SYLLABLES) * 1200
     noisy = np.where(draws.random(len(languages)) < 0.3, draws.choice(languages, len(languages)), languages).tolist()
