@@ -1,16 +1,17 @@
 """Find the documents that quote benchmark items, exactly or with small edits.
 
 The benchmark is indexed in blocks of bounded size, and each block is searched for in one pass over
-the documents, which are never shuffled for it. See ``passage_index`` for the search itself.
+the documents. The first block is searched for as the rows stream into the result, so a benchmark of one
+block costs one scan and no join. See ``passage_index`` for the search itself.
 """
 
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.llm.frames import as_text, attach, chunk_udf, row_key, staging, unused_name
+from stockflow.llm.frames import as_text, attach, chunk_udf, computed_once, row_key, staging, unused_name
 from stockflow.llm.passage_index import Matching, PassageIndex
 from stockflow.operators.ranking import running_totals
 from stockflow.sources.scratch import checkpoint
@@ -33,8 +34,7 @@ def mark_contaminated(
     items match nothing, and an empty benchmark leaves every document clean. Ids may be null or repeat
     on either side. Every row stays, and columns with the result's names are replaced.
     """
-    leaks = _leaks(docs, benchmark, matching, id_column, text_column, block_characters)
-    marked = attach(docs, row_key(id_column, text_column), leaks, "leaks")
+    marked = _with_leaks(docs, "leaks", _in_blocks(benchmark, block_characters), matching, id_column, text_column)
     return marked.withColumn("contaminated", F.size("leaks") > 0)
 
 
@@ -46,26 +46,35 @@ def drop_contaminated(
     text_column: str = "text",
 ) -> DataFrame:
     """The rows that ``mark_contaminated`` finds clean, with their columns untouched."""
-    leaks = _leaks(docs, benchmark, matching, id_column, text_column, BLOCK_CHARACTERS)
     name = unused_name(docs, "leaks")
-    return attach(docs, row_key(id_column, text_column), leaks, name).where(F.size(name) == 0).drop(name)
+    marked = _with_leaks(docs, name, _in_blocks(benchmark, BLOCK_CHARACTERS), matching, id_column, text_column)
+    return marked.where(F.size(name) == 0).drop(name)
 
 
-def _leaks(
-    docs: DataFrame, benchmark: DataFrame, matching: Matching, id_column: str, text_column: str, block_characters: int
-) -> DataFrame:
+def _in_blocks(benchmark: DataFrame, block_characters: int) -> DataFrame:
+    """The distinct items, each with its ``block``. A block exceeds its size by at most one item."""
     items = benchmark.select("item_id", as_text("text").alias("text")).where(F.length("text") > 0).distinct()
-    # A block exceeds its size by at most one item.
     items = running_totals(items, ["item_id", "text"], characters=F.length("text"))
-    items = items.withColumn("block", F.floor(F.col("characters") / block_characters))
-    id_type = items.schema["item_id"].dataType.simpleString()
-    with staging() as stage:
-        found = []
-        for block in range(1 + (items.agg(F.max("block")).first()[0] or 0)):
-            search = _searcher(items.where(F.col("block") == block).toArrow(), id_type, matching)
-            leak = F.explode(search(as_text(text_column))["leaks"])
-            found.append(stage(docs.select(row_key(id_column, text_column).alias("key"), leak.alias("fact"))))
-        return checkpoint(reduce(DataFrame.union, found))
+    return items.withColumn("block", F.floor((F.col("characters") - F.length("text")) / block_characters))
+
+
+def _with_leaks(
+    docs: DataFrame, name: str, items: DataFrame, matching: Matching, id_column: str, text_column: str
+) -> DataFrame:
+    """Add each row's leaks as the array ``name``. Those of further blocks are found first and joined to the rows."""
+    id_type, key = items.schema["item_id"].dataType.simpleString(), row_key(id_column, text_column)
+
+    def leaks_of(block: int) -> Column:
+        search = _searcher(items.where(F.col("block") == block).toArrow(), id_type, matching)
+        return search(as_text(text_column))["leaks"]
+
+    leaks = leaks_of(0)
+    if further := [row.block for row in items.select("block").where(F.col("block") > 0).distinct().collect()]:
+        with staging() as stage:
+            found = [stage(docs.select(key.alias("key"), F.explode(leaks_of(n)).alias("fact"))) for n in further]
+            docs = attach(docs, key, checkpoint(reduce(DataFrame.union, found)), name)
+        leaks = F.concat(leaks, name)
+    return docs.withColumn(name, computed_once(F.sort_array(F.array_distinct(leaks))))
 
 
 def _searcher(items: pa.Table, id_type: str, matching: Matching):

@@ -65,6 +65,13 @@ def test_leaks_are_located_whatever_the_blocks_and_join(spark, monkeypatch, bloc
     assert [leak.item_id for leak in part] == [5] and halves == [[], []]
 
 
+def test_a_benchmark_of_one_block_costs_one_search_and_no_join(spark):
+    kept = drop_contaminated(documents(spark, [ITEMS[3], prose(1)]), benchmark(spark, enumerate(ITEMS)))
+    plan = kept._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "Join" not in plan
+    assert column(kept, "doc_id") == [1]
+
+
 def test_odd_rows(spark):
     items = benchmark(spark, [(None, ITEMS[2]), (1, None), (2, ""), (3, "a"), (4, ITEMS[3]), (4, ITEMS[3])])
     rows = [*enumerate(ODD_TEXTS), (None, ITEMS[2]), (None, prose(1)), (0, ITEMS[3]), (0, ITEMS[3])]
