@@ -37,7 +37,7 @@ class Matching:
     An item is cut into equal passages of about ``passage_length`` characters, with further ones across
     the cuts, so that part of a long item is found too. A passage may differ by ``edit_rate`` edits per
     character, or by fewer if it is too short to keep one q-gram whole otherwise. Items shorter than
-    ``min_length`` would match by chance and are not searched for.
+    ``min_length`` would occur in longer texts by chance, so they leak only where they are the whole text.
     """
 
     q: int = 7
@@ -63,7 +63,13 @@ class PassageIndex:
     def __init__(self, items: pa.Array, matching: Matching) -> None:
         self.q, self.folding = matching.q, folding_table("LMN")
         folded = FoldedTexts.of(items, self.folding, gap=1)
-        by_item = [matching.passages(folded.symbols[start + 1 : end - 2]) for start, end in pairwise(folded.offsets)]
+        whole_items = [folded.symbols[start + 1 : end - 2] for start, end in pairwise(folded.offsets)]
+        self.min_length, self.short_items = matching.min_length, {}
+        for number, item in enumerate(whole_items):
+            if 0 < len(item) < self.min_length:
+                self.short_items.setdefault(item.tobytes(), []).append(number)
+
+        by_item = [matching.passages(item) for item in whole_items]
         passages = [passage for found in by_item for passage in found]
         self.items = np.repeat(np.arange(len(by_item)), np.array([len(found) for found in by_item], np.int64))
         self.lengths = np.array([len(passage) for passage in passages], np.int64)
@@ -89,6 +95,7 @@ class PassageIndex:
         """The row, item, start, end and edit distance of each occurrence of a passage; overlapping ones repeat."""
         # No alignment within a budget can cross a gap this wide.
         folded = FoldedTexts.of(texts, self.folding, gap=self.slack + 1)
+        yield from self._short_copies(folded)
         bands = self._promising_bands(folded.symbols)
         for first in range(0, len(bands), _BANDS_AT_ONCE):
             for passage, start, end, edits in self._align(folded.symbols, bands[first : first + _BANDS_AT_ONCE]):
@@ -97,6 +104,14 @@ class PassageIndex:
                 span = folded.source_position(row, letters[0]), folded.source_position(row, letters[-1]) + 1
                 yield row, int(self.items[passage]), *span, int(edits)
 
+    def _short_copies(self, folded: FoldedTexts) -> Iterator[tuple[int, int, int, int, int]]:
+        """The texts that consist of an item too short to have a passage."""
+        starts, ends = folded.offsets[:-1] + 1, folded.offsets[1:] - self.slack - 2
+        for row in np.flatnonzero(ends - starts < self.min_length).tolist():
+            start, end = starts[row], ends[row]
+            for item in self.short_items.get(folded.symbols[start:end].tobytes(), ()):
+                yield row, item, folded.source_position(row, start), folded.source_position(row, end - 1) + 1, 0
+
     def _promising_bands(self, symbols: np.ndarray) -> np.ndarray:
         """The passage and first diagonal of each band, two bins wide, that has the hits the lemma demands."""
         slots = hash_slots(rolling_hashes(symbols, self.q), self.slot_bits)

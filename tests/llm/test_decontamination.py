@@ -65,6 +65,12 @@ def test_leaks_are_located_whatever_the_blocks_and_join(spark, monkeypatch, bloc
     assert [leak.item_id for leak in part] == [5] and halves == [[], []]
 
 
+def test_a_short_item_leaks_only_as_a_whole_text():
+    index = PassageIndex(pa.array(["What is 7 x 8?", "?", ITEMS[2], "what is 7 x 8"]), Matching())
+    texts = pa.array([None, "?", "😀 WHAT is 7 x 8", "what is 7 x 81", f"{prose(1)} what is 7 x 8"])
+    assert list(index.search(texts)) == [(2, 0, 2, 15, 0), (2, 3, 2, 15, 0)]
+
+
 def test_a_benchmark_of_one_block_costs_one_search_and_no_join(spark):
     kept = drop_contaminated(documents(spark, [ITEMS[3], prose(1)]), benchmark(spark, enumerate(ITEMS)))
     plan = kept._jdf.queryExecution().sparkPlan().toString()
@@ -78,8 +84,9 @@ def test_odd_rows(spark):
     docs = with_clashes(spark.createDataFrame(rows, "doc_id long, text string"), "leaks", "contaminated")
     kept = drop_contaminated(docs, with_clashes(items, "block"))
     assert kept.columns == docs.columns
-    assert sorted(row.text or "" for row in kept.collect()) == sorted(text or "" for text in [*ODD_TEXTS, prose(1)])
-    assert mark_contaminated(docs, items).where("contaminated").count() == 3
+    clean = [text or "" for text in [*ODD_TEXTS, prose(1)] if text != "a"]
+    assert sorted(row.text or "" for row in kept.collect()) == sorted(clean)
+    assert mark_contaminated(docs, items).where("contaminated").count() == 4
     assert drop_contaminated(docs, benchmark(spark, [])).count() == len(rows)
     assert mark_contaminated(documents(spark, []), items).isEmpty()
 
