@@ -39,6 +39,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _OWN_HEADER = re.compile(r"(?:article|entry|post)[-_]*header", re.IGNORECASE)
+# In place of a marking element's number: the mark is a tag that never just wraps a page, as a form may.
+_CERTAIN = -1
 # Python refuses to read a number of thousands of digits; eight already lie beyond Unicode.
 _LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
@@ -68,7 +70,7 @@ class _Element(NamedTuple):
     article: int = 0
     depth: int = 0
     path: int = 0
-    furniture: bool = False
+    marked_by: int = 0
     headings_only: bool = False
 
 
@@ -86,6 +88,7 @@ def text_blocks(page: str) -> list[Block]:
             reader.open(tag.lower(), attributes)
     reader.add(page[done:])
     reader.end_block()
+    reader.unwrap()
     return reader.blocks
 
 
@@ -97,6 +100,7 @@ class _Reader:
         self.stack, self.open_tags, self.elements = [_Element()], Counter(), 0
         self.parts: list[str] = []
         self.shared = 0
+        self.marked: dict[int, list[int]] = {}
         self.in_link, self.link_length, self.muted_by = False, 0, None
 
     def add(self, raw: str) -> None:
@@ -107,13 +111,25 @@ class _Reader:
     def end_block(self) -> None:
         if self.parts and (text := " ".join("".join(self.parts).split())):
             where = self.stack[-1]
-            furniture = where.furniture or where.headings_only and not re.fullmatch(r"h\d", where.tag)
-            links = 2 * self.link_length > len(text)
+            byline = where.headings_only and not re.fullmatch(r"h\d", where.tag)
+            if where.marked_by > 0 and not byline:
+                self.marked.setdefault(where.marked_by, []).append(len(self.blocks))
+            furniture, links = bool(where.marked_by) or byline, 2 * self.link_length > len(text)
             place = where.container, where.article, where.depth, self.shared, where.path
             self.blocks.append(Block(text, where.tag, *place, furniture, links))
             self.shared = where.depth
         self.parts, self.link_length, self.muted_by = [], 0, None
 
+    def unwrap(self) -> None:
+        """Where marks leave only links, lift the one around a title and most of the text: it wraps the page."""
+        if all(block.furniture or block.links for block in self.blocks):
+            total = sum(len(block.text) for block in self.blocks)
+            for numbers in self.marked.values():
+                held = [self.blocks[number] for number in numbers]
+                if any(block.tag == "h1" for block in held) and 2 * sum(len(block.text) for block in held) > total:
+                    for number in numbers:
+                        self.blocks[number] = self.blocks[number]._replace(furniture=False)
+
     def open(self, tag: str, attributes: str) -> None:
         if tag in INLINE:
             self.in_link |= tag == "a"
@@ -126,18 +142,22 @@ class _Reader:
         while self.stack[-1].tag in ("p", *SIBLINGS.get(tag, "").split()):
             self._leave()
         self.elements += 1
-        _, container, article, depth, path, furniture, headings_only = self.stack[-1]
+        _, container, article, depth, path, marked_by, headings_only = self.stack[-1]
         if tag not in PROSE:
             classes = [value for name, value in _ATTRIBUTE.findall(attributes) if name == "class"]
             container, depth, path = self.elements, depth + 1, zlib.crc32(f"{tag}{classes}".encode(), path)
         # An article's own header holds its title among bylines and buttons.
         if article and (tag == "header" or "header" in attributes) or _OWN_HEADER.search(attributes):
             headings_only = True
-        else:
-            furniture = tag != "main" and (furniture or tag in FURNITURE_TAGS or _is_furniture(attributes))
+        elif tag == "main":
+            marked_by = 0
+        elif tag in FURNITURE_TAGS and tag != "form":
+            marked_by = _CERTAIN
+        elif marked_by != _CERTAIN and (tag == "form" or _is_furniture(attributes)):
+            marked_by = self.elements
         if tag in ("article", "main"):
             article = self.elements
-        self.stack.append(_Element(tag, container, article, depth, path, furniture, headings_only))
+        self.stack.append(_Element(tag, container, article, depth, path, marked_by, headings_only))
         self.open_tags[tag] += 1
 
     def close(self, tag: str) -> None:

@@ -193,6 +193,7 @@ def _article(page: list[_MeasuredBlock], mostly_copies: bool) -> tuple[str, int]
     inside = [not found.block.furniture and (found.block.article or found.block.container) == body for found in page]
     in_body = [found for found, is_inside in zip(page, inside, strict=True) if is_inside]
     declared, paths = any(found.block.article for found in in_body), {found.block.path for found in in_body}
+    untitled = all(found.block.tag != "h1" for found in in_body)
     own = sum(found.tokens for found in in_body if not found.is_host_wide)
     # A notice is never the bulk of a declared article; such text is that of near copies.
     copied = 3 * own < sum(found.tokens for found in in_body) if declared else mostly_copies
@@ -201,7 +202,8 @@ def _article(page: list[_MeasuredBlock], mostly_copies: bool) -> tuple[str, int]
         if is_inside:
             return (copied or not found.is_host_wide) and (declared or not found.block.links)
         unique_run = not (found.block.furniture or found.block.links or found.is_repeated)
-        return unique_run and (found.block.tag == "h1" or not declared and (is_near or found.block.path in paths))
+        is_title = untitled and found.block.tag == "h1"
+        return unique_run and (is_title or not declared and (is_near or found.block.path in paths))
 
     near = _near([found.block for found in page], inside.index(True)) if in_body else inside
     kept = list(map(stays, page, inside, near))

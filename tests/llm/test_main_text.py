@@ -99,6 +99,21 @@ def test_unique_text_stays_beside_the_body_but_not_in_another_part_of_the_page(s
     assert extracted(spark, [(None, page)]) == ["\n".join((title, first, table, lead, second))]
 
 
+def test_a_mark_around_the_whole_page_does_not_hide_its_article(spark):
+    title, story = prose("title", 5), prose("story")
+    content = f'<nav>home</nav><article><h1>{title}</h1><p>{story}</article><div class="comments">{prose(1, 9)}</div>'
+    wrapped = [f'<a href="#top">Skip</a><form>{content}</form>', f'<form><div class="sidebar-left">{content}']
+    bare = [f"<form>{paragraphs(story)}</form>", f"<aside><form>{content}", f'<div class="comments">{story}</div>']
+    beside = f'<p>{title}</p><div class="comments"><h1>Replies</h1>{paragraphs(story)}</div>'
+    pages = [(None, page) for page in (*wrapped, *bare, beside)]
+    assert extracted(spark, pages) == [f"{title}\n{story}"] * 2 + [""] * 3 + [title]
+
+
+def test_a_heading_outside_the_article_is_its_title_only_if_it_has_none(spark):
+    pages = [(None, f"<div><h1>Outer</h1></div><article>{own}<p>{prose(1)}") for own in ("<h1>Own</h1>", "")]
+    assert extracted(spark, pages) == [f"Own\n{prose(1)}", f"Outer\n{prose(1)}"]
+
+
 def test_odd_rows(spark):
     long = "long road " * 40_000 + "end"
     rows = [(0, None, None), (1, "", ""), (2, None, prose(1)), (3, "::", "<p>x"), (None, "http://a/", "<p>y")]
