@@ -108,12 +108,7 @@ class _Analysis:
 
     def demand(self) -> None:
         """What sells, and when."""
-        self.publish(
-            daily_demand_trend=profile.daily_demand_trend(self.sales),
-            weekly_seasonality=profile.weekly_seasonality(self.sales),
-            promo_holiday_demand=profile.demand_by_flag(self.sales),
-            top_skus=profile.top_skus(self.sales),
-        )
+        self.publish(**profile.calendar_profile(self.sales), top_skus=profile.top_skus(self.sales))
 
     def forecasts(self) -> None:
         """The backtest and its scores."""

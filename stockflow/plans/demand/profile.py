@@ -13,7 +13,9 @@ from stockflow.operators.ranking import top_n_per_group
 from stockflow.operators.relational import constants, union_all
 from stockflow.plans.groupings import TOTAL, also_in_total, week_start
 from stockflow.schemas import SERIES
+from stockflow.sources.scratch import checkpoint
 
+FLAGS = ("promo_flag", "holiday_flag")
 # Sketches keep the 2^14 smallest hashes: exact up to that count, within about 0.8% beyond it.
 SKETCH_BITS = 14
 
@@ -25,22 +27,37 @@ def daily_demand_trend(fact_sales: DataFrame) -> DataFrame:
 
 def weekly_seasonality(fact_sales: DataFrame) -> DataFrame:
     """The mean daily units of a series on each weekday."""
-    return fact_sales.groupBy("day_of_week").agg(
-        F.count("units_sold").alias("observed_rows"), F.avg("units_sold").alias("avg_units")
-    )
+    return _means(_totals(fact_sales, "day_of_week"), "day_of_week")
 
 
-def demand_by_flag(fact_sales: DataFrame, flags: Sequence[str] = ("promo_flag", "holiday_flag")) -> DataFrame:
+def demand_by_flag(fact_sales: DataFrame, flags: Sequence[str] = FLAGS) -> DataFrame:
     """The mean daily units for each value of each flag, and its ratio to the mean where that flag is 0."""
+    return _uplifts(_totals(fact_sales, *flags), flags)
+
+
+def calendar_profile(fact_sales: DataFrame) -> dict[str, DataFrame]:
+    """The trend, the weekly pattern and the uplifts by report name, from one scan of the fact."""
+    days = checkpoint(_totals(fact_sales, "date", "day_of_week", *FLAGS))
+    return {
+        "daily_demand_trend": daily_demand_trend(days),
+        "weekly_seasonality": _means(days, "day_of_week"),
+        "promo_holiday_demand": _uplifts(days, FLAGS),
+    }
+
+
+def _totals(fact_sales: DataFrame, *keys: str) -> DataFrame:
+    return fact_sales.groupBy(*keys).agg(F.count("units_sold").alias("days"), F.sum("units_sold").alias("units_sold"))
+
+
+def _means(totals: DataFrame, *keys: str) -> DataFrame:
+    mean = F.try_divide(F.sum("units_sold"), F.sum("days"))
+    return totals.groupBy(*keys).agg(F.sum("days").alias("observed_rows"), mean.alias("avg_units"))
+
+
+def _uplifts(totals: DataFrame, flags: Sequence[str]) -> DataFrame:
     unflagged_mean = F.max(F.when(F.col("flag_value") == 0, F.col("avg_units"))).over(Window.partitionBy("flag"))
-    return (
-        fact_sales.groupBy(*flags)
-        .agg(F.count("units_sold").alias("days"), F.sum("units_sold").alias("units"))
-        .unpivot(["days", "units"], list(flags), "flag", "flag_value")
-        .groupBy("flag", "flag_value")
-        .agg(F.sum("days").alias("observed_rows"), F.try_divide(F.sum("units"), F.sum("days")).alias("avg_units"))
-        .withColumn("uplift_ratio", F.try_divide("avg_units", unflagged_mean))
-    )
+    by_flag = totals.unpivot(["days", "units_sold"], list(flags), "flag", "flag_value")
+    return _means(by_flag, "flag", "flag_value").withColumn("uplift_ratio", F.try_divide("avg_units", unflagged_mean))
 
 
 def top_skus(fact_sales: DataFrame, n: int = 10, by: Sequence[str] = ("revenue", "units")) -> DataFrame:
