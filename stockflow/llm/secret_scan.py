@@ -2,7 +2,8 @@
 
 A candidate is a long run of the characters that keys are written in. Within it, each character class
 has its own window and entropy threshold, since random hexadecimal can never be as varied as random
-base64. A run is reported whole if any one window of it looks random, so padding cannot hide a key.
+base64. A run is reported whole if any one window of it looks random, so padding cannot hide a key. Nor
+can a harmless neighbour, as in a URL: the allow-list takes out only its own matches.
 """
 
 import math
@@ -27,15 +28,25 @@ SHAPES = (
     ("hex", r"([0-9a-f]{24,})", 24),
 )
 
-# Random-looking strings that are no secrets. Each pattern is searched for in a candidate and the text before it.
+# What identifiers and paths are made of: words, and short parts that stand next to a word or end at a separator.
+_IDENTIFIER_PARTS = (
+    r"[A-Z]?[a-z]{3,}",
+    r"[A-Z][a-z](?=[A-Z][a-z]{2})",
+    r"(?:[A-Z][a-z]{2}|[A-Z]{2,4})(?=[A-Z][a-z]{3})",
+    r"(?<=[a-z]{3})V?\d{1,3}(?=[A-Z][a-z]{3})",
+    r"(?:[A-Z]?[a-z]+|[A-Z]+|v?\d+)(?![^\W_])",
+    r"[/_=-]",
+)
+# Random-looking strings that are no secrets. Each pattern is searched for in a candidate and the text before it,
+# and excuses only what it matches.
 ALLOWED = (
-    r"(?i)\b[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",  # UUIDs
-    r"\bsha(1|256|384|512)[-:]\S+$",  # integrity hashes
-    r";base64,\S+$",  # data URIs
-    r"(?i)(example|sample|placeholder|changeme|dummy|your[_-])[\w+/=-]*$",  # placeholders
-    r"(?i)(abcdefgh|01234567|12345678)[\w+/=-]*$",  # alphabets
-    # Identifiers and paths: words, and short parts that end at a separator.
-    r"(?<![\w+/=-])(?>[A-Z]?[a-z]{3,}|[A-Z][a-z](?=[A-Z][a-z]{2})|(?:[a-z]+|[A-Z]+|v?\d+)(?![^\W_])|[/_=-])++$",
+    r"(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}",  # UUIDs
+    r"\bsha(1|256|384|512)[-:]\S+",  # integrity hashes
+    r";base64,\S+",  # data URIs
+    r"(?i)(?<![^\W_])[^\W_]*(example|sample|placeholder|changeme|dummy)[^\W_]*",  # placeholders
+    r"(?<![\w+/])[\w+/]*EXAMPLE(KEY)?$",  # keys from documentation
+    r"(?i)(?<![^\W_])[^\W_]*(abcdefgh|01234567|12345678)[^\W_]*",  # alphabets
+    rf"(?<![\w+/=-])(?>{'|'.join(_IDENTIFIER_PARTS)})++$",  # identifiers and paths
 )
 _CONTEXT = 16
 
@@ -99,14 +110,21 @@ class Scanner:
 
     def _random_runs(self, text: str) -> Iterator[Span]:
         for candidate in self.candidate.finditer(text):
+            start, suspect = candidate.start(), self._unexcused(text, *candidate.span())
             for known, runs in self.classes:
-                random = [run.span() for run in runs.finditer(text, *candidate.span()) if _is_random(run[0], known)]
-                if random:
-                    context = text[max(0, candidate.start() - _CONTEXT) : candidate.end()]
-                    if not any(pattern.search(context) for pattern in self.allowed):
-                        yield from (("entropy", *span) for span in random)
+                if random := [run for run in runs.finditer(suspect) if _is_random(run[0], known)]:
+                    yield from (("entropy", start + run.start(), start + run.end()) for run in random)
                     break
 
+    def _unexcused(self, text: str, start: int, end: int) -> str:
+        """A candidate with blanks in place of all that the allow-list matches."""
+        context = text[max(0, start - _CONTEXT) : end]
+        left = list(context)
+        for pattern in self.allowed:
+            for match in pattern.finditer(context):
+                left[match.start() : match.end()] = " " * len(match[0])
+        return "".join(left[start - end :])
+
 
 def find_secrets(docs: DataFrame, scanner: Scanner | None = None, text_column: str = "text") -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and exclusive ``end``, in code points, of each finding.

@@ -17,6 +17,7 @@ from tests.llm.corpus import ODD_TEXTS, column, documents, prose, with_clashes
 
 HEX = "9f3b7c1e5a0d8e2f46b1c7a3"
 RANDOM = "q7Zk2VxP9mWb4RtY1cLh8NgD"
+UUID = "7c9E6679-7425-40de-944B-e07fc1f90ae7"
 
 
 def scan(text):
@@ -53,10 +54,13 @@ def test_findings(text, expected):
 @pytest.mark.parametrize(
     "text",
     [
-        "id 7c9E6679-7425-40de-944B-e07fc1f90ae7",
+        f"id {UUID}",
         f"integrity sha384-{RANDOM}",
         f"data:image/png;base64,{RANDOM}",
         f"{RANDOM}EXAMPLE",
+        f"{RANDOM}/x8EXAMPLEKEY",
+        "YOUR_API_KEY_goes_here_2",
+        "XMLHttpRequestUploadProgress2Event getElementsByTagNameNS AbstractJDBCConnectionFactoryV2Impl",
         "AbstractSingletonProxyFactoryBean /Users/jack/Library/Python3/my_work",
         string.ascii_letters + string.digits,
         prose(1).replace(" ", "").capitalize(),
@@ -66,6 +70,15 @@ def test_harmless_strings_are_allowed(text):
     assert scan(text) == []
 
 
+@pytest.mark.parametrize(
+    "layout",
+    ["https://a.example/sample/{}", "YOUR_KEY={}", "dummy_user_key={}", "/12345678/{}", "{}/" + UUID, UUID + "/{}"],
+)
+def test_an_allowed_string_does_not_hide_the_key_beside_it(layout):
+    [(kind, found)] = scan(layout.format(RANDOM))
+    assert kind == "entropy" and RANDOM in found and UUID not in found
+
+
 @pytest.mark.parametrize("alphabet", [string.ascii_letters + string.digits + "+/", string.ascii_uppercase + "234567"])
 def test_random_keys_are_found(alphabet):
     draws = random.Random(1)
