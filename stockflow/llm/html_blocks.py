@@ -11,16 +11,20 @@ from typing import NamedTuple
 
 # Elements by how they treat text.
 INLINE = set(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q s samp small span "
+    "a abbr acronym b bdi bdo big cite code data del dfn em embed font i img input ins kbd label mark math mfrac "
+    "mi mn mo mrow msqrt msub msubsup msup mtext nobr output picture q rb rp rt ruby s samp small source span "
     "strike strong sub sup time tt u var wbr".split()
 )
+# These stand within a line too, but what they hold is no text of the page.
+EMBEDDED = set("audio button canvas object select svg video".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 PROSE = set("blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre ul".split())
+TABLE_PARTS = set("td tfoot th thead tr".split())
 # Opening one of these ends a sibling that was left open.
 SIBLINGS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr"}
 
 # Elements, and words in a class, id or role, by which a page marks what is not its article.
-FURNITURE_TAGS = set("aside button dialog footer form header menu nav object select svg".split())
+FURNITURE_TAGS = set("aside dialog footer form header menu nav".split())
 FURNITURE_WORDS = set(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
     "cookie cookies footer header masthead menu nav navbar navigation newsletter notice pagination popup promo "
@@ -34,7 +38,7 @@ _MARKUP = re.compile(
     rf"""<(?:!--.*?(?:-->|\Z)
          | (script|style|title|textarea|noscript|template|iframe)(?=[\s>])[^>]*+(?:(?<=/)>|.*?(?:</\1\s*+>|\Z))
          | (/?)([a-z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)
-         | [!?][^>]*+>?)""",
+         | [!?/][^>]*+>?)""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
@@ -101,7 +105,8 @@ class _Reader:
         self.parts: list[str] = []
         self.shared = 0
         self.marked: dict[int, list[int]] = {}
-        self.in_link, self.link_length, self.muted_by = False, 0, None
+        self.in_link, self.link_length = False, 0
+        self.muted_by, self.muted_tags = None, Counter()
 
     def add(self, raw: str) -> None:
         if not self.muted_by:
@@ -131,13 +136,13 @@ class _Reader:
                         self.blocks[number] = self.blocks[number]._replace(furniture=False)
 
     def open(self, tag: str, attributes: str) -> None:
-        if tag in INLINE:
-            self.in_link |= tag == "a"
-            if tag not in VOID and not self.muted_by and _is_furniture(attributes):
-                self.muted_by = tag
+        empty = tag in VOID or attributes == "/" or attributes.endswith(("'/", '"/', " /"))
+        if tag in INLINE or tag in EMBEDDED or self.muted_by in EMBEDDED:
+            if not empty:
+                self._open_within_block(tag, attributes)
             return
         self.end_block()
-        if tag in VOID or tag in ("html", "head", "body") or attributes.endswith(("'/", '"/', " /")):
+        if empty or tag in ("html", "head", "body"):
             return
         while self.stack[-1].tag in ("p", *SIBLINGS.get(tag, "").split()):
             self._leave()
@@ -146,14 +151,17 @@ class _Reader:
         if tag not in PROSE:
             classes = [value for name, value in _ATTRIBUTE.findall(attributes) if name == "class"]
             container, depth, path = self.elements, depth + 1, zlib.crc32(f"{tag}{classes}".encode(), path)
+        marks = _furniture_marks(attributes)
+        if article and tag in TABLE_PARTS:
+            marks -= {"header", "footer"}
         # An article's own header holds its title among bylines and buttons.
-        if article and (tag == "header" or "header" in attributes) or _OWN_HEADER.search(attributes):
+        if article and (tag == "header" or "header" in marks) or _OWN_HEADER.search(attributes):
             headings_only = True
         elif tag == "main":
             marked_by = 0
         elif tag in FURNITURE_TAGS and tag != "form":
             marked_by = _CERTAIN
-        elif marked_by != _CERTAIN and (tag == "form" or _is_furniture(attributes)):
+        elif marked_by != _CERTAIN and (tag == "form" or marks):
             marked_by = self.elements
         if tag in ("article", "main"):
             article = self.elements
@@ -161,9 +169,13 @@ class _Reader:
         self.open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
-        if tag in INLINE:
+        if self.muted_by and self.muted_tags[tag]:
+            self.muted_tags[tag] -= 1
+            if not self.muted_tags[self.muted_by]:
+                self.muted_by = None
+            return
+        if tag in INLINE or tag in EMBEDDED:
             self.in_link &= tag != "a"
-            self.muted_by = None if tag == self.muted_by else self.muted_by
             return
         self.end_block()
         if self.open_tags[tag]:
@@ -171,20 +183,30 @@ class _Reader:
             while self.open_tags[tag] > still_open:
                 self._leave()
 
+    def _open_within_block(self, tag: str, attributes: str) -> None:
+        """An embedded or marked element mutes the text until it, or an element around the block, is closed."""
+        if self.muted_by:
+            self.muted_tags[tag] += 1
+        elif tag in EMBEDDED or _furniture_marks(attributes):
+            self.muted_by, self.muted_tags = tag, Counter([tag])
+        else:
+            self.in_link |= tag == "a"
+
     def _leave(self) -> None:
         self.open_tags[self.stack.pop().tag] -= 1
         self.shared = min(self.shared, self.stack[-1].depth)
 
 
-def _is_furniture(attributes: str) -> bool:
-    """Whether an element's attributes hide it or name it as something other than the article."""
+def _furniture_marks(attributes: str) -> set[str]:
+    """The words by which an element's attributes hide it or name it as something other than the article."""
+    marks = set()
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name == "hidden" or name == "style" and "display:none" in value.lower().replace(" ", ""):
-            return True
+            return {"hidden"}
         if name in ("class", "id", "role"):
             for label in value.split():
                 words = {word.lower() for word in re.findall(r"[A-Z]+(?![a-z])|[A-Za-z][a-z]*", label)}
-                if words & FURNITURE_WORDS and not words & LAYOUT_WORDS:
-                    return True
-    return False
+                if not words & LAYOUT_WORDS:
+                    marks |= words & FURNITURE_WORDS
+    return marks

@@ -57,6 +57,12 @@ def test_cover_counts_the_streams_that_share_a_long_substring(streams, length):
         ("<header>no</header><article><header><h1>x</h1><p>no</header>y<footer>no", ["x", "y"]),
         ("<form>no<main>&#" + "0" * 5000 + "65;&#" + "9" * 5000 + ";", ["A\N{REPLACEMENT CHARACTER}"]),
         ('<div class="has-sidebar">x<form>no</form></div><script>no', ["x"]),
+        ('<p>x <span class="ad">no <span>no</span> no</span> y</ no></>z', ["x yz"]),
+        ('<article><p title="a header">x<table><tr class="header"><th>y<tr><td headers="h">z', ["x", "y", "z"]),
+        ('<table><tr><td class="header">no</table><article><div class="header"><h1>x</h1>no</div>y', ["x", "y"]),
+        ("<p>x <svg><g><text>no</text></g></svg><svg/> y <button><div>no</div></button>z", ["x y z"]),
+        ("<div>x<video><source><p>no</video> y<select><option>no</div>z", ["x y", "z"]),
+        ("<p>x <acronym>y</acronym> <math><mi>z</mi><mo>=</mo><mn>1</mn></math> <input> w", ["x y z=1 w"]),
     ],
     ids=lambda value: str(value)[:20],
 )
