@@ -1,7 +1,7 @@
 """Detect personal data in a text, and name each entity in one canonical way however it is written."""
 
 import ipaddress
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import regex
@@ -30,6 +30,7 @@ PARTICLES = "al bin da de del della den der di dos du la le van von zu"
 
 NUMBER_KINDS = ("card", "iban", "phone", "ssn")
 
+_SHORTEST_IBAN = 15
 _GENDER_OF_NAME = {name: gender for (_, gender), names in GIVEN_NAMES.items() for name in names.split()}
 _GENDER_OF_TITLE = {title: gender for gender, titles in TITLES.items() for title in titles.split()}
 _TITLE = "|".join(case(title) for title in _GENDER_OF_TITLE for case in (str.title, str.upper))
@@ -92,9 +93,8 @@ def find_identifiers(text: str) -> Iterator[Mention]:
     """Mail and IP addresses, and phone, card, account and social security numbers."""
     for match in _EMAIL.finditer(text):
         yield Mention(match.start("local"), match.end(), "email", (match["local"] + match[0]).lower())
-    for match in _NUMBERS.finditer(text):
-        if value := _canonical(match.lastgroup, match[0]):
-            yield Mention(*match.span(), match.lastgroup, value)
+    # A match that proves to be no entity may overlap one that is.
+    yield from without_overlaps(filter(None, map(_number, _NUMBERS.finditer(text, overlapped=True))))
 
 
 def find_names(text: str) -> Iterator[Mention]:
@@ -118,7 +118,7 @@ def find_names(text: str) -> Iterator[Mention]:
             yield Mention(*match.span(2), f"{HAN_TITLES[match[3]]}_name", match[2])
 
 
-def without_overlaps(mentions: list[Mention]) -> list[Mention]:
+def without_overlaps(mentions: Iterable[Mention]) -> list[Mention]:
     """The mentions in order; of overlapping ones, the earliest and then longest."""
     kept: list[Mention] = []
     for mention in sorted(mentions, key=lambda found: (found.start, -found.end)):
@@ -132,6 +132,16 @@ def _listed_gender(name: str) -> str | None:
     return next(filter(None, map(_GENDER_OF_NAME.get, name.split("-"))), None)
 
 
+def _number(match: regex.Match) -> Mention | None:
+    """The entity of a match, if any. An account number ends where its check digits hold, as codes may follow it."""
+    kind, written = match.lastgroup, match[0]
+    while not (value := _canonical(kind, written)):
+        written = written.rpartition(" ")[0]
+        if kind != "iban" or len(written) < _SHORTEST_IBAN:
+            return None
+    return Mention(match.start(), match.start() + len(written), kind, value)
+
+
 def _canonical(kind: str, written: str) -> str | None:
     """The value without its layout, or None if it isn't one of the kind."""
     if kind not in NUMBER_KINDS:

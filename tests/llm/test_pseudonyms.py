@@ -46,6 +46,20 @@ def test_identifiers_are_found_and_keep_their_format(kind, written):
     assert [again.kind for again in find_identifiers(surrogate)] == [kind]
 
 
+@pytest.mark.parametrize(
+    ("before", "written", "after", "kind"),
+    [
+        ("", "ES91 2100 0418 4502 0005 1332", " EUR", "iban"),
+        ("IBAN ", "BE68 5390 0754 7034", " 2500 EUR", "iban"),
+        ("", "BE68539007547034", " BIC", "iban"),
+        ("REF AB12 ", "4111 1111 1111 1111", "", "card"),
+    ],
+)
+def test_codes_beside_a_number_do_not_hide_it(before, written, after, kind):
+    [found] = find_identifiers(before + written + after)
+    assert (found.start, found.end, found.kind) == (len(before), len(before + written), kind)
+
+
 @pytest.mark.parametrize("attempt", [0, 5, 13, 40])
 def test_surrogates_are_valid_values(attempt):
     assert luhn_remainder(propose(KEY, "card", "4111111111111111", attempt)) == 0
