@@ -94,7 +94,8 @@ def find_identifiers(text: str) -> Iterator[Mention]:
     for match in _EMAIL.finditer(text):
         yield Mention(match.start("local"), match.end(), "email", (match["local"] + match[0]).lower())
     # A match that proves to be no entity may overlap one that is.
-    yield from without_overlaps(filter(None, map(_number, _NUMBERS.finditer(text, overlapped=True))))
+    numbers = (_number(match.lastgroup, match.start(), match[0]) for match in _NUMBERS.finditer(text, overlapped=True))
+    yield from without_overlaps(filter(None, numbers))
 
 
 def find_names(text: str) -> Iterator[Mention]:
@@ -132,14 +133,13 @@ def _listed_gender(name: str) -> str | None:
     return next(filter(None, map(_GENDER_OF_NAME.get, name.split("-"))), None)
 
 
-def _number(match: regex.Match) -> Mention | None:
+def _number(kind: str, start: int, written: str) -> Mention | None:
     """The entity of a match, if any. An account number ends where its check digits hold, as codes may follow it."""
-    kind, written = match.lastgroup, match[0]
     while not (value := _canonical(kind, written)):
         written = written.rpartition(" ")[0]
         if kind != "iban" or len(written) < _SHORTEST_IBAN:
             return None
-    return Mention(match.start(), match.start() + len(written), kind, value)
+    return Mention(start, start + len(written), kind, value)
 
 
 def _canonical(kind: str, written: str) -> str | None:
