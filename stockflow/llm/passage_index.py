@@ -3,7 +3,8 @@
 By the q-gram lemma (Jokinen and Ukkonen, 1991), a passage of length n that occurs with at most k edits
 shares at least n + 1 - q (k + 1) q-grams with that occurrence, and they lie on k + 1 neighbouring
 diagonals. Counting hits in overlapping bands of diagonals (Rasmussen, Stoye and Myers, 2006) therefore
-discards most of a text without losing an occurrence.
+discards most of a text without losing an occurrence. The count is taken over each whole band first, and
+then over a window that slides along it, since a passage may begin anywhere in its item.
 """
 
 from collections.abc import Iterator
@@ -12,6 +13,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from stockflow.llm.arrays import (
     SPACE,
@@ -25,36 +27,45 @@ from stockflow.llm.arrays import (
 )
 
 _HITS_AT_ONCE = 1 << 20
-_BANDS_AT_ONCE = 1 << 12
-# An alignment cell holds its edits in the high bits and the diagonal it began on in the low ones.
-_EDIT = np.int32(1 << 16)
+_BANDS_AT_ONCE = 1 << 6
+# In placing the ends of an occurrence, an edit must be paid for by this many characters.
+_EDIT_COST = 3
 
 
 @dataclass(frozen=True)
 class Matching:
     """What counts as a leak. Texts are compared in lower case, with all but letters and digits as one space.
 
-    An item is cut into equal passages of about ``passage_length`` characters, with further ones across
-    the cuts, so that part of a long item is found too. A passage may differ by ``edit_rate`` edits per
-    character, or by fewer if it is too short to keep one q-gram whole otherwise. Items shorter than
-    ``min_length`` would occur in longer texts by chance, so they leak only where they are the whole text.
+    A passage is any stretch of an item, at any offset, of ``passage_length`` characters or more, or the
+    whole of a shorter item. It may differ by ``edit_rate`` edits per character, or by fewer if it is too
+    short to keep one q-gram whole otherwise. Items shorter than ``min_length`` would occur in longer
+    texts by chance, so they leak only where they are the whole text.
     """
 
     q: int = 7
     edit_rate: float = 0.1
-    passage_length: int = 100
+    passage_length: int = 75
     min_length: int = 20
 
     def __post_init__(self) -> None:
         if not (0 <= self.edit_rate * self.q < 1 and 1 <= self.q <= min(self.min_length, self.passage_length // 2)):
             raise ValueError("q must be below 1 / edit_rate, and at most min_length and half of passage_length")
 
-    def passages(self, item: np.ndarray) -> list[np.ndarray]:
-        """The passages of a folded item."""
+    @property
+    def reach(self) -> int:
+        """The longest passage that must be looked for: a longer one has a half that is as close."""
+        return 2 * self.passage_length - 1
+
+    def budgets(self, lengths: np.ndarray) -> np.ndarray:
+        """The edits that passages of these lengths may have."""
+        return np.minimum(np.floor(lengths * self.edit_rate + 1e-9).astype(np.int64), lengths // self.q - 1)
+
+    def sections(self, item: np.ndarray) -> list[np.ndarray]:
+        """A folded item in parts of bounded size, which overlap so that each passage within reach is whole in one."""
         if len(item) < self.min_length:
             return []
-        halves = 2 * max(1, round(len(item) / self.passage_length))
-        return [item[len(item) * half // halves : len(item) * (half + 2) // halves] for half in range(halves - 1)]
+        starts = range(0, max(1, len(item) - self.reach), 2 * self.reach)
+        return [item[start : start + 3 * self.reach] for start in starts]
 
 
 class PassageIndex:
@@ -69,24 +80,26 @@ class PassageIndex:
             if 0 < len(item) < self.min_length:
                 self.short_items.setdefault(item.tobytes(), []).append(number)
 
-        by_item = [matching.passages(item) for item in whole_items]
-        passages = [passage for found in by_item for passage in found]
+        by_item = [matching.sections(item) for item in whole_items]
+        sections = [section for found in by_item for section in found]
         self.items = np.repeat(np.arange(len(by_item)), np.array([len(found) for found in by_item], np.int64))
-        self.lengths = np.array([len(passage) for passage in passages], np.int64)
-        allowed = np.floor(self.lengths * matching.edit_rate + 1e-9).astype(np.int64)
-        self.budgets = np.minimum(allowed, self.lengths // self.q - 1)
-        self.needed = self.lengths + 1 - self.q * (self.budgets + 1)
+        self.lengths = np.array([len(section) for section in sections], np.int64)
+        self.least, most = np.minimum(self.lengths, matching.passage_length), np.minimum(self.lengths, matching.reach)
+        self.budgets, self.edit_rate = matching.budgets(most), matching.edit_rate
         self.longest, self.slack = int(self.lengths.max(initial=self.q)), int(self.budgets.max(initial=0))
         self.bin_bits = self.slack.bit_length()
-
-        filled = np.arange(self.longest) < self.lengths[:, None]
-        self.symbols = np.zeros(filled.shape, np.uint32)
-        self.symbols[filled] = np.concatenate([np.empty(0, np.uint32), *passages])
-        numbers, starts = np.nonzero(filled[:, self.q - 1 :])
+        sizes = np.arange(matching.reach + 1)
+        shared = sizes + 1 - self.q * (matching.budgets(sizes) + 1)
+        self.needed = np.array([shared[low : high + 1].min() for low, high in zip(self.least, most, strict=True)])
+        self.length_for_edits = np.searchsorted(matching.budgets(sizes), np.arange(self.slack + 1))
+
+        self.symbols, self.offsets = np.concatenate([np.empty(0, np.uint32), *sections]), offsets_of(self.lengths)
+        grams = self.lengths + 1 - self.q
+        numbers, starts = np.repeat(np.arange(len(grams)), grams), ranges(np.zeros_like(grams), grams)
         self.slot_bits = (8 * len(starts) + 1).bit_length()
-        hashes = rolling_hashes(self.symbols.ravel(), self.q)[numbers * self.longest + starts]
+        hashes = rolling_hashes(self.symbols, self.q)[self.offsets[numbers] + starts]
         slots = hash_slots(hashes, self.slot_bits)
-        # Adding a text position to an entry gives the passage in the high bits and the diagonal in the low ones.
+        # Adding a text position to an entry gives the section in the high bits and the diagonal in the low ones.
         self.entries = ((numbers << 32) + self.longest - starts)[np.argsort(slots)]
         self.slot_starts = offsets_of(np.bincount(slots, minlength=1 << self.slot_bits)).astype(np.int32)
         self.occupied = np.diff(self.slot_starts) > 0
@@ -98,11 +111,12 @@ class PassageIndex:
         yield from self._short_copies(folded)
         bands = self._promising_bands(folded.symbols)
         for first in range(0, len(bands), _BANDS_AT_ONCE):
-            for passage, start, end, edits in self._align(folded.symbols, bands[first : first + _BANDS_AT_ONCE]):
-                letters = max(start, 0) + np.flatnonzero(folded.symbols[max(start, 0) : end] > SPACE)
-                row = int(np.searchsorted(folded.offsets, letters[0], "right")) - 1
-                span = folded.source_position(row, letters[0]), folded.source_position(row, letters[-1]) + 1
-                yield row, int(self.items[passage]), *span, int(edits)
+            for section, origin, equal in self._dense_bands(folded.symbols, bands[first : first + _BANDS_AT_ONCE]):
+                for start, end, edits in self._align(section, origin, equal):
+                    letters = max(start, 0) + np.flatnonzero(folded.symbols[max(start, 0) : end] > SPACE)
+                    row = int(np.searchsorted(folded.offsets, letters[0], "right")) - 1
+                    span = folded.source_position(row, letters[0]), folded.source_position(row, letters[-1]) + 1
+                    yield row, int(self.items[section]), *span, int(edits)
 
     def _short_copies(self, folded: FoldedTexts) -> Iterator[tuple[int, int, int, int, int]]:
         """The texts that consist of an item too short to have a passage."""
@@ -113,7 +127,7 @@ class PassageIndex:
                 yield row, item, folded.source_position(row, start), folded.source_position(row, end - 1) + 1, 0
 
     def _promising_bands(self, symbols: np.ndarray) -> np.ndarray:
-        """The passage and first diagonal of each band, two bins wide, that has the hits the lemma demands."""
+        """The section and first diagonal of each band, two bins wide, that has the hits the lemma demands."""
         slots = hash_slots(rolling_hashes(symbols, self.q), self.slot_bits)
         positions = np.flatnonzero(self.occupied[slots])
         slots = slots[positions]
@@ -130,22 +144,62 @@ class PassageIndex:
             bands.append(bins[shared >= self.needed[bins >> (32 - self.bin_bits)]] << self.bin_bits)
         return np.unique(np.concatenate(bands))
 
-    def _align(self, symbols: np.ndarray, bands: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """Align each whole passage with any stretch of its band, all bands at once, one passage symbol a step."""
-        passages, origins = bands >> 32, (bands & 0xFFFFFFFF) - self.longest - self.slack
-        diagonals = np.arange((2 << self.bin_bits) + 2 * self.slack, dtype=np.int32)[:, None]
-        text = symbols.take(origins + np.arange(self.longest + len(diagonals))[:, None], mode="clip")
-        cells = np.repeat(diagonals, len(bands), axis=1)
-        for step in range(self.longest):
-            moved = cells + _EDIT * (text[step : step + len(diagonals)] != self.symbols[passages, step])
-            np.minimum(moved[:-1], cells[1:] + _EDIT, out=moved[:-1])
-            cells = np.minimum.accumulate(moved - _EDIT * diagonals) + _EDIT * diagonals
-            best = cells.min(axis=0)
-            within, ended = best // _EDIT <= self.budgets[passages], self.lengths[passages] == step + 1
-            for band in np.flatnonzero(within & ended):
-                end = origins[band] + step + 1 + cells[:, band].argmin()
-                yield passages[band], origins[band] + best[band] % _EDIT, end, best[band] // _EDIT
-            if not (going := within & ~ended).any():
-                return
-            if not going.all():
-                passages, origins, text, cells = passages[going], origins[going], text[:, going], cells[:, going]
+    def _dense_bands(self, symbols: np.ndarray, bands: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+        """The bands in which some window meets the lemma: section, text position, and equal symbols by diagonal."""
+        sections, origins = bands >> 32, (bands & 0xFFFFFFFF) - self.longest - self.slack
+        lengths, width = self.lengths[sections], (2 << self.bin_bits) + 2 * self.slack
+        steps = np.arange(lengths.max())
+        text = symbols.take(origins[:, None] + np.arange(len(steps) + width - 1), mode="clip")
+        quoted = self.symbols.take(self.offsets[sections, None] + steps, mode="clip")
+        equal = runs = sliding_window_view(text, len(steps), axis=1) == quoted[:, None]
+        left = np.arange(len(bands))
+        # The lemma holds for shorter grams too, and one chance repeat has too few of those.
+        for q in range(2, self.q + 1):
+            runs = runs[:, :, :-1] & runs[:, :, 1:]
+            if 2 * q >= self.q:
+                dense = self._has_dense_window(sections[left], runs.any(axis=1), q)
+                left, runs = left[dense], runs[dense]
+        return ((sections[band], origins[band], equal[band, :, : lengths[band]]) for band in left)
+
+    def _has_dense_window(self, sections: np.ndarray, hits: np.ndarray, q: int) -> np.ndarray:
+        """Whether each section has a passage that lacks no more than q of its q-grams for each edit it may have."""
+        missed = np.zeros((len(hits), hits.shape[1] + 1))
+        np.cumsum(~hits, axis=1, out=missed[:, 1:])
+        ends = np.arange(missed.shape[1])
+        excess = missed - q * self.edit_rate * ends
+        latest_starts = ends - (self.least[sections, None] + 1 - q)
+        before = np.take_along_axis(np.maximum.accumulate(excess, axis=1), np.maximum(latest_starts, 0), axis=1)
+        inside = (latest_starts >= 0) & (ends + q - 1 <= self.lengths[sections, None])
+        return (inside & (excess - before <= q * self.edit_rate * (q - 1) + 1e-6)).any(axis=1)
+
+    def _align(self, section: int, origin: int, equal: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """The start and end of each local alignment in a band that holds a passage, and its closest one's edits.
+
+        For each number of edits, diagonal and end in the section, a cell holds the earliest start that so
+        many edits allow, in its high bits, and the diagonal of that start in the low ones.
+        """
+        width, length = equal.shape
+        bits, ends = width.bit_length(), np.arange(length + 1, dtype=np.int32)
+        # Equal symbols cost nothing, so a cell is as the one at which its run of them began.
+        run_heads = np.arange(width * len(ends)).reshape(width, -1)
+        run_heads[:, 1:][equal] = 0
+        run_heads = np.maximum.accumulate(run_heads, axis=1)
+        cells = np.empty((self.budgets[section] + 1, width, len(ends)), np.int32)
+        cells[0] = ((ends << bits) + np.arange(width, dtype=np.int32)[:, None]).take(run_heads)
+        for fewer, more in pairwise(cells):
+            moved = fewer.copy()
+            moved[:, 1:] = fewer[:, :-1]
+            np.minimum(moved[:-1, 1:], fewer[1:, :-1], out=moved[:-1, 1:])
+            np.minimum(moved[1:], fewer[:-1], out=moved[1:])
+            moved.take(run_heads, out=more, mode="clip")
+
+        least = np.maximum(self.least[section], self.length_for_edits[: len(cells)]).astype(np.int32)
+        is_passage = cells < (ends + 1 - least[:, None, None]) << bits
+        diagonals, ends = np.nonzero(is_passage.any(axis=0))
+        starts, edits = cells[:, diagonals, ends], is_passage[:, diagonals, ends].argmax(axis=0)
+        scores = ends - (starts >> bits) - _EDIT_COST * np.arange(len(cells))[:, None]
+        starts, scores = starts[scores.argmax(axis=0), np.arange(len(ends))], scores.max(axis=0)
+        for start in np.unique(starts).tolist():
+            own = np.flatnonzero(starts == start)
+            best = own[scores[own].argmax()]
+            yield origin + sum(divmod(start, 1 << bits)), origin + ends[best] + diagonals[best], edits[own].min()

@@ -28,12 +28,20 @@ def corrupted(text, edits, draws):
     return " ".join("".join(letters).split())
 
 
-def least_edits(passage, text):
-    places, row = np.arange(len(text) + 1), np.zeros(len(text) + 1, int)
-    for symbol in passage:
-        row = np.append(row[0] + 1, np.minimum(row[1:] + 1, row[:-1] + (text != symbol)))
-        row = np.minimum.accumulate(row - places) + places
-    return row.min()
+def least_edits(item, text):
+    """The edits of the closest passage, by full alignment from every offset; None if none is within its budget."""
+    least, places, found = min(len(item), 75), np.arange(len(text) + 1, dtype=np.int16), []
+    starts = np.arange(len(item) - least + 1)
+    rows = np.zeros((len(starts), len(text) + 1), np.int16)
+    for length in range(1, len(item) + 1):
+        going = (starts + length <= len(item)) & (rows.min(axis=1) <= (len(item) - starts) // 10)
+        starts, rows = starts[going], rows[going]
+        differs = text != item[starts + length - 1, None]
+        rows = np.hstack([rows[:, :1] + 1, np.minimum(rows[:, 1:] + 1, rows[:, :-1] + differs)])
+        rows = np.minimum.accumulate(rows - places, axis=1) + places
+        if length >= least and len(rows) and rows.min() <= min(length // 10, length // 7 - 1):
+            found.append(rows.min())
+    return min(found, default=None)
 
 
 @pytest.mark.parametrize("hits_at_once", [1 << 20, 50])
@@ -44,15 +52,34 @@ def test_the_filter_loses_nothing_that_full_alignment_finds(monkeypatch, hits_at
     texts = [f"{prose(n, n % 3 * 9)} {quote} {prose(-n, n % 2 * 9)}".strip() for n, quote in enumerate(quotes)]
     expected, found = {}, {}
     for row, text in enumerate(texts):
-        for passage in matching.passages(code_points(ITEMS[row % len(ITEMS)])):
-            edits = least_edits(passage, code_points(f" {text} "))
-            if edits <= min(len(passage) // 10, len(passage) // 7 - 1):
-                expected[row, row % len(ITEMS)] = min(edits, expected.get((row, row % len(ITEMS)), edits))
+        if (edits := least_edits(code_points(ITEMS[row % len(ITEMS)]), code_points(f" {text} "))) is not None:
+            expected[row, row % len(ITEMS)] = edits
     for row, item, _, _, edits in PassageIndex(pa.array(ITEMS), matching).search(pa.array(texts)):
         found[row, item] = min(edits, found.get((row, item), edits))
     assert found == expected and 20 < len(found) < 65
 
 
+@pytest.mark.parametrize("length", [75, 100, 148])
+@pytest.mark.parametrize("words", [25, 40, 150])
+def test_a_quote_is_found_at_every_offset(words, length):
+    item = prose("quoted", words).replace(" ", "k")
+    texts = [f"0123456789 {item[at : at + length]} 9876543210" for at in range(len(item) - length + 1)]
+    found = set(PassageIndex(pa.array([item]), Matching()).search(pa.array(texts)))
+    assert texts and found >= {(row, 0, 11, 11 + length, 0) for row in range(len(texts))}
+    assert all(11 <= start and end <= 11 + length for _, _, start, end, _ in found)
+
+
+def test_edits_may_crowd_in_the_middle_of_a_longer_quote():
+    item = ITEMS[5].replace(" ", "k")
+    texts = [item[33:78] + "0" * edits + item[78 + edits : 133] for edits in (10, 11)]
+    assert set(PassageIndex(pa.array([item]), Matching()).search(pa.array(texts))) == {(0, 0, 0, 100, 10)}
+
+
+def test_neighbouring_texts_that_share_an_item_between_them_both_leak():
+    found = PassageIndex(pa.array(ITEMS), Matching()).search(pa.array([ITEMS[4][:90], ITEMS[4][90:170]]))
+    assert {(row, item) for row, item, *_ in found} == {(0, 4), (1, 4)}
+
+
 @pytest.mark.parametrize(("block_characters", "broadcast_rows"), [(500_000, 1000), (400, 0)])
 def test_leaks_are_located_whatever_the_blocks_and_join(spark, monkeypatch, block_characters, broadcast_rows):
     monkeypatch.setattr(frames, "BROADCAST_ROWS", broadcast_rows)
@@ -62,7 +89,7 @@ def test_leaks_are_located_whatever_the_blocks_and_join(spark, monkeypatch, bloc
     marked = mark_contaminated(documents(spark, texts), items, block_characters=block_characters)
     whole, loud, part, *halves = column(marked, "leaks")
     assert whole == [(5, len(start), len(start + ITEMS[5]), 0)] and loud == [(4, 0, len(shouted), 0)]
-    assert [leak.item_id for leak in part] == [5] and halves == [[], []]
+    assert [leak.item_id for leak in part] == [5] and halves == [[], [(3, 0, 85, 0)]]
 
 
 def test_a_short_item_leaks_only_as_a_whole_text():
