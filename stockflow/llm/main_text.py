@@ -7,7 +7,7 @@ blocks that nearly the whole host repeats are, so that quotations and copied art
 and one-off adverts never repeat; they go because the markup names them or sets them apart from the body.
 
 A large host is cut into slices with a suffix array each. Their intervals are then merged by substring,
-so that a repeat is found even if its pages lie in different slices.
+and the host is judged as a whole, so that the result does not depend on how it is cut.
 """
 
 import json
@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.llm.arrays import offsets_of, rolling_hashes, strings, word_hashes
+from stockflow.llm.arrays import as_lists, from_lists, offsets_of, rolling_hashes, run_starts, strings, word_hashes
 from stockflow.llm.frames import as_text, broadcast_if_small, chunk_udf, with_fields
 from stockflow.llm.html_blocks import Block, text_blocks
 from stockflow.llm.suffix_array import Repeats
@@ -32,8 +32,10 @@ from stockflow.sources.scratch import checkpoint
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 # What a page costs a task besides its markup, in bytes; this bounds the pages of a slice.
 _PAGE_COST = 200
-# A substring's slices are listed in bundles of this many, so that no row grows with the host.
-_SLICES_PER_BUNDLE = 4096
+# Substrings travel in bundles of hashes and page counts; as rows of their own they would take far more room.
+_BUNDLE = "host long, slice long, substrings array<long>, pages array<long>"
+# The substrings of about this many slices are merged at once.
+_SLICES_PER_BUCKET = 2
 
 
 @dataclass(frozen=True)
@@ -67,18 +69,28 @@ def extract_main_text(pages: DataFrame, boilerplate: Boilerplate = Boilerplate()
     sliced = hosted.join(broadcast_if_small(large), "host", "left").withColumn("slice", own_slice)
 
     parse = chunk_udf(lambda markup: [[_packed(text_blocks(page)) for page in strings(markup)]], "blocks binary")
-    # Both passes read this one grouping, so the pages are parsed and shuffled once.
-    groups = with_fields(sliced, parse("html")).drop("html", "slices").groupBy("host", "slice")
+    # All passes read this one grouping, so the pages are parsed and shuffled once.
+    groups = with_fields(sliced, parse("html")).drop("html").groupBy("host", "slice")
 
     def list_intervals(group: pa.Table) -> pa.Table:
         return _HostSlice(group.filter(group["host_pages"].is_valid()), boilerplate).intervals()
 
+    def count_alike(group: pa.Table, merged: pa.Table) -> pa.Table:
+        return _HostSlice(group.filter(group["host_pages"].is_valid()), boilerplate).tally(merged)
+
     def extract(group: pa.Table, merged: pa.Table) -> pa.Table:
         return _HostSlice(group, boilerplate).extract(merged)
 
-    intervals = groups.applyInArrow(list_intervals, "host long, slice long, substring long, pages long")
+    intervals = groups.applyInArrow(list_intervals, f"{_BUNDLE}, bucket long")
+    merged = intervals.groupBy("host", "bucket").applyInArrow(_merged, _BUNDLE)
+    tallies = groups.cogroup(merged.groupBy("host", "slice")).applyInArrow(
+        count_alike, "host long, slice long, host_pages long, alike long"
+    )
+    mostly_copies = 2 * F.sum("alike").over(Window.partitionBy("host")) > F.col("host_pages")
+    verdicts = tallies.select("host", "slice", mostly_copies.alias("mostly_copies"))
+    of_host = merged.unionByName(verdicts, allowMissingColumns=True)
     schema = pages.select("page_id", "url").schema.toNullable().add("text", "string").add("n_repeated", "long")
-    return groups.cogroup(_merged(intervals).groupBy("host", "slice")).applyInArrow(extract, schema)
+    return groups.cogroup(of_host.groupBy("host", "slice")).applyInArrow(extract, schema)
 
 
 def _packed(blocks: list[Block]) -> bytes:
@@ -90,15 +102,15 @@ def _unpacked(packed: bytes) -> list[Block]:
     return list(map(Block._make, json.loads(zlib.decompress(packed))))
 
 
-def _merged(intervals: DataFrame) -> DataFrame:
-    """The host's page count of each substring that several slices hold, addressed to each of them."""
-    bundles = intervals.groupBy("host", "substring", F.floor(F.col("slice") / _SLICES_PER_BUNDLE)).agg(
-        F.sum("pages").alias("pages"), F.collect_list("slice").alias("slices")
-    )
-    everywhere = Window.partitionBy("host", "substring")
-    totals = {"pages": F.sum("pages").over(everywhere), "holders": F.sum(F.size("slices")).over(everywhere)}
-    shared = bundles.withColumns(totals).where(F.col("holders") > 1)
-    return shared.select("host", F.explode("slices").alias("slice"), "substring", "pages")
+def _merged(bundles: pa.Table) -> pa.Table:
+    """One bucket's bundles with only the substrings that several slices hold, and the host's page counts of those."""
+    (substrings, offsets), (pages, _) = from_lists(bundles["substrings"]), from_lists(bundles["pages"])
+    _, numbers = np.unique(substrings, return_inverse=True)
+    totals = np.bincount(numbers, pages).astype(np.int64)[numbers]
+    shared = np.flatnonzero(totals > pages)
+    offsets = np.searchsorted(shared, offsets)
+    found = bundles.select(["host", "slice"]).append_column("substrings", as_lists(substrings[shared], offsets))
+    return found.append_column("pages", as_lists(totals[shared], offsets)).filter(np.diff(offsets) > 0)
 
 
 def _host() -> Column:
@@ -120,38 +132,47 @@ class _HostSlice:
         self.repeats = Repeats.find(self.tokens, np.diff(self.page_tokens), boilerplate.min_tokens)
 
     def intervals(self) -> pa.Table:
-        """The substrings whose count in other slices can matter, with their pages here.
-
-        A substring that stands on one page of the slice, wholly inside a declared article, is left
-        out: only host-wide repeats are removed there.
-        """
-        length, starts = self.repeats.length, self.repeats.first_position
-        whole = starts + length <= self.page_tokens[np.searchsorted(self.page_tokens, starts, "right")]
-        starts, pages = starts[whole], self.repeats.streams[whole]
-        undeclared = np.array([not block.article for block in self.blocks], bool)
-        outside = offsets_of(np.repeat(undeclared, np.diff(self.block_tokens)))
-        wanted = (pages > 1) | (outside[starts + length] > outside[starts])
-        found = self.pages.select(["host", "slice"]).take(np.zeros(np.count_nonzero(wanted), np.int64))
-        found = found.append_column("substring", [self._substrings()[starts[wanted]]])
-        return found.append_column("pages", [pages[wanted]])
+        """Every substring with its pages here, in one bundle for each bucket of the host's substrings."""
+        whole = self._is_whole(self.repeats.first_position)
+        substrings, pages = self._substrings()[self.repeats.first_position[whole]], self.repeats.streams[whole]
+        buckets = substrings % math.ceil((pc.max(self.pages["slices"]).as_py() or 1) / _SLICES_PER_BUCKET)
+        # Equal counts in a row compress to almost nothing.
+        order = np.lexsort((pages, buckets))
+        firsts = run_starts(buckets[order])
+        found = self.pages.select(["host", "slice"]).take(np.zeros_like(firsts))
+        for name, values in ("substrings", substrings), ("pages", pages):
+            found = found.append_column(name, as_lists(values[order], np.append(firsts, len(order))))
+        return found.append_column("bucket", [buckets[order[firsts]]])
+
+    def tally(self, merged: pa.Table) -> pa.Table:
+        """How many pages hold nothing but host-wide text and furniture: one row, or none if there are no pages."""
+        found = self.pages.select(["host", "slice", "host_pages"])[:1]
+        alike = [_alike(self._measured(merged))] if found.num_rows else []
+        return found.append_column("alike", pa.array(alike, pa.int64()))
 
     def extract(self, merged: pa.Table) -> pa.Table:
-        """Each page's article, given the host's page counts of the substrings that other slices hold too."""
+        """Each page's article, given the host's counts of shared substrings and whether it is mostly copies."""
+        by_page = self._measured(merged)
+        verdicts = merged["mostly_copies"].drop_null().to_pylist()
+        mostly_copies = verdicts[0] if verdicts else 2 * _alike(by_page) > len(by_page)
+        texts, removed = zip(*(_article(page, mostly_copies) for page in by_page), strict=True)
+        found = self.pages.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+        return found.append_column("n_repeated", pa.array(removed, pa.int64()))
+
+    def _measured(self, merged: pa.Table) -> list[list["_MeasuredBlock"]]:
         counts = self.repeats.streams
-        if merged.num_rows:
-            known = pc.index_in(self._substrings()[self.repeats.first_position], value_set=merged["substring"])
-            counts = np.maximum(counts, merged["pages"].take(known).fill_null(0).to_numpy())
+        if len(shared := pc.list_flatten(merged["substrings"])):
+            known = pc.index_in(self._substrings()[self.repeats.first_position], value_set=shared)
+            counts = np.maximum(counts, pc.list_flatten(merged["pages"]).take(known).fill_null(0).to_numpy())
         host_pages = self.pages["host_pages"][0].as_py() or self.pages.num_rows
         most_pages = max(self.boilerplate.min_host_pages, math.ceil(self.boilerplate.host_share * host_pages))
         cover, lengths = self.repeats.cover(counts), np.diff(self.block_tokens)
         repeated, host_wide = (np.diff(offsets_of(cover >= pages)[self.block_tokens]) for pages in (2, most_pages))
-
         measured = list(map(_MeasuredBlock, self.blocks, lengths.tolist(), repeated.tolist(), host_wide.tolist()))
-        by_page = [measured[start:end] for start, end in pairwise(self.page_blocks)]
-        alike = 2 * sum(all(found.is_host_wide or found.block.furniture for found in page) for page in by_page)
-        texts, removed = zip(*(_article(page, mostly_copies=alike > len(by_page)) for page in by_page), strict=True)
-        found = self.pages.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
-        return found.append_column("n_repeated", pa.array(removed, pa.int64()))
+        return [measured[start:end] for start, end in pairwise(self.page_blocks)]
+
+    def _is_whole(self, starts: np.ndarray) -> np.ndarray:
+        return starts + self.repeats.length <= self.page_tokens[np.searchsorted(self.page_tokens, starts, "right")]
 
     def _substrings(self) -> np.ndarray:
         padded = np.append(self.tokens, np.zeros(self.repeats.length - 1, np.uint64))
@@ -183,6 +204,10 @@ class _MeasuredBlock:
         return self.host_wide == self.tokens
 
 
+def _alike(pages: list[list[_MeasuredBlock]]) -> int:
+    return sum(all(found.is_host_wide or found.block.furniture for found in page) for page in pages)
+
+
 def _article(page: list[_MeasuredBlock], mostly_copies: bool) -> tuple[str, int]:
     """The text of one page, and how many of its removed blocks are repeats."""
     claims = Counter()

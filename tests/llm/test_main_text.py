@@ -98,6 +98,22 @@ def test_a_page_of_boilerplate_is_empty_but_a_host_of_copies_keeps_its_text(spar
     assert extracted(spark, varied + copies + near_copies) == expected
 
 
+@pytest.mark.parametrize("slice_bytes", [10, 1500])
+def test_slices_down_to_single_pages_give_the_unsliced_result(spark, slice_bytes):
+    notice, menu, story = prose("notice", 9), f"<div>{prose('menu', 9)}</div>", prose("story")
+    aside = f"<aside>{prose('aside', 9)}</aside>"
+    hosts = {
+        "noticed": [f"<article>{paragraphs(prose(n), notice)}{aside * (n < 2)}</article>" for n in range(5)],
+        "varied": [f"{menu}<div>{text}</div>" for text in (prose(1), prose(2), prose(3), "", "")],
+        "copies": [f"<div>{paragraphs(story, own)}</div>" for own in ("", "", "", prose(4, 9), prose(5, 9))],
+    }
+    pages = [(f"http://{host}.example/", page) for host, markup in hosts.items() for page in markup]
+    table = spark.createDataFrame([(n, *page) for n, page in enumerate(pages)], SCHEMA).coalesce(2)
+    sliced = sorted(extract_main_text(table, Boilerplate(slice_bytes=slice_bytes)).collect())
+    assert sliced == sorted(extract_main_text(table).collect())
+    assert [sliced[n][2:] for n in (0, 9, 14)] == [(prose(0), 2), ("", 1), (f"{story}\n{prose(5, 9)}", 0)]
+
+
 def test_unique_text_stays_beside_the_body_but_not_in_another_part_of_the_page(spark):
     title, first, table, lead, second, comment = (prose(n, words) for n, words in enumerate((5, 60, 4, 9, 20, 30)))
     body = f'<div class="a"><p>{first}<table><tr><td>{table}</table></div><div class="b">{lead}</div>'
