@@ -112,9 +112,12 @@ class Scanner:
         for candidate in self.candidate.finditer(text):
             start, suspect = candidate.start(), self._unexcused(text, *candidate.span())
             for known, runs in self.classes:
-                if random := [run for run in runs.finditer(suspect) if _is_random(run[0], known)]:
-                    yield from (("entropy", start + run.start(), start + run.end()) for run in random)
-                    break
+                left = list(suspect)
+                for run in runs.finditer(suspect):
+                    if _is_random(run[0], known):
+                        yield "entropy", start + run.start(), start + run.end()
+                        left[run.start() : run.end()] = " " * len(run[0])
+                suspect = "".join(left)
 
     def _unexcused(self, text: str, start: int, end: int) -> str:
         """A candidate with blanks in place of all that the allow-list matches."""

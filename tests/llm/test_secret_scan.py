@@ -79,6 +79,12 @@ def test_an_allowed_string_does_not_hide_the_key_beside_it(layout):
     assert kind == "entropy" and RANDOM in found and UUID not in found
 
 
+def test_keys_of_different_classes_in_one_candidate_are_each_found_once():
+    upper = hashlib.sha1(b"made up").hexdigest().upper()
+    assert scan(f"{RANDOM}/{UUID}/{upper}") == [("entropy", f"{RANDOM}/"), ("entropy", upper)]
+    assert scan(f"{upper}/{UUID}/{RANDOM}") == [("entropy", upper), ("entropy", f"/{RANDOM}")]
+
+
 @pytest.mark.parametrize("alphabet", [string.ascii_letters + string.digits + "+/", string.ascii_uppercase + "234567"])
 def test_random_keys_are_found(alphabet):
     draws = random.Random(1)
