@@ -7,6 +7,7 @@ discards most of a text without losing an occurrence. The count is taken over ea
 then over a window that slides along it, since a passage may begin anywhere in its item.
 """
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -30,6 +31,8 @@ _HITS_AT_ONCE = 1 << 20
 _BANDS_AT_ONCE = 1 << 6
 # In placing the ends of an occurrence, an edit must be paid for by this many characters.
 _EDIT_COST = 3
+# A Chinese, Japanese or Korean character is a syllable or a word, and tells about as much as this many letters.
+_WIDE_LETTERS = 2.5
 
 
 @dataclass(frozen=True)
@@ -39,7 +42,9 @@ class Matching:
     A passage is any stretch of an item, at any offset, of ``passage_length`` characters or more, or the
     whole of a shorter item. It may differ by ``edit_rate`` edits per character, or by fewer if it is too
     short to keep one q-gram whole otherwise. Items shorter than ``min_length`` would occur in longer
-    texts by chance, so they leak only where they are the whole text.
+    texts by chance, so they leak only where they are the whole text. Towards that length, a Chinese,
+    Japanese or Korean character counts as two and a half; an item that reaches it only so, and holds a
+    q-gram, leaks wherever it occurs without edits.
     """
 
     q: int = 7
@@ -58,11 +63,17 @@ class Matching:
 
     def budgets(self, lengths: np.ndarray) -> np.ndarray:
         """The edits that passages of these lengths may have."""
-        return np.minimum(np.floor(lengths * self.edit_rate + 1e-9).astype(np.int64), lengths // self.q - 1)
+        allowed = np.minimum(np.floor(lengths * self.edit_rate + 1e-9).astype(np.int64), lengths // self.q - 1)
+        return np.where(lengths < self.min_length, 0, allowed)
+
+    def is_distinctive(self, item: np.ndarray) -> bool:
+        """Whether a folded item is long enough to be searched for inside longer texts."""
+        wide = sum(unicodedata.east_asian_width(chr(symbol)) == "W" for symbol in item[: self.min_length].tolist())
+        return len(item) >= self.q and len(item) + (_WIDE_LETTERS - 1) * wide >= self.min_length
 
     def sections(self, item: np.ndarray) -> list[np.ndarray]:
         """A folded item in parts of bounded size, which overlap so that each passage within reach is whole in one."""
-        if len(item) < self.min_length:
+        if not self.is_distinctive(item):
             return []
         starts = range(0, max(1, len(item) - self.reach), 2 * self.reach)
         return [item[start : start + 3 * self.reach] for start in starts]
@@ -77,7 +88,7 @@ class PassageIndex:
         whole_items = [folded.symbols[start + 1 : end - 2] for start, end in pairwise(folded.offsets)]
         self.min_length, self.short_items = matching.min_length, {}
         for number, item in enumerate(whole_items):
-            if 0 < len(item) < self.min_length:
+            if len(item) and not matching.is_distinctive(item):
                 self.short_items.setdefault(item.tobytes(), []).append(number)
 
         by_item = [matching.sections(item) for item in whole_items]

@@ -98,6 +98,15 @@ def test_a_short_item_leaks_only_as_a_whole_text():
     assert list(index.search(texts)) == [(2, 0, 2, 15, 0), (2, 3, 2, 15, 0)]
 
 
+@pytest.mark.parametrize("others", [[], ITEMS])
+def test_a_short_item_in_a_dense_script_leaks_verbatim_inside_a_text(others):
+    question, brief, common = "世界上海拔最高的山峰位于哪个国家", "水的沸点是多少度", "为什么"
+    index = PassageIndex(pa.array([f"{question}？", brief, common, *others]), Matching())
+    texts = [f"老师问我们{question}呢", f"{prose(1)}请问{brief}", question, question.replace("高", "低"), f"你{common}不来"]
+    expected = {(0, 0, 5, 21, 0), (1, 1, len(texts[1]) - 8, len(texts[1]), 0), (2, 0, 0, 16, 0)}
+    assert set(index.search(pa.array(texts))) == expected
+
+
 def test_a_benchmark_of_one_block_costs_one_search_and_no_join(spark):
     kept = drop_contaminated(documents(spark, [ITEMS[3], prose(1)]), benchmark(spark, enumerate(ITEMS)))
     plan = kept._jdf.queryExecution().sparkPlan().toString()
