@@ -85,9 +85,15 @@ def window_entropies(run: str, window: int) -> Iterator[float]:
 
 
 class Scanner:
-    """Finds the secrets of a text. The allow-list suppresses entropy findings only, never a known shape."""
+    """Finds the secrets of a text. The allow-list suppresses entropy findings only, never a known shape.
 
-    def __init__(self, classes: Sequence[CharacterClass] = CLASSES, allowed: Sequence[str] = ALLOWED) -> None:
+    The span of an assignment is its value, or with ``whole_matches`` all from its keyword on.
+    """
+
+    def __init__(
+        self, classes: Sequence[CharacterClass] = CLASSES, allowed: Sequence[str] = ALLOWED, whole_matches: bool = False
+    ) -> None:
+        self.whole_matches = whole_matches
         self.shapes = [(kind, re.compile(pattern, re.ASCII), least) for kind, pattern, least in SHAPES]
         self.classes = [(known, re.compile(f"[{known.alphabet}]{{{known.window},}}")) for known in classes]
         self.allowed = [re.compile(pattern, re.ASCII) for pattern in allowed]
@@ -105,8 +111,8 @@ class Scanner:
 
     def _known_shapes(self, text: str) -> Iterator[Span]:
         for kind, pattern, least in self.shapes:
-            found = (match.span(pattern.groups) for match in pattern.finditer(text))
-            yield from ((kind, start, end) for start, end in found if end - start >= least)
+            found = (match for match in pattern.finditer(text) if len(match[pattern.groups]) >= least)
+            yield from ((kind, *match.span(0 if self.whole_matches else pattern.groups)) for match in found)
 
     def _random_runs(self, text: str) -> Iterator[Span]:
         for candidate in self.candidate.finditer(text):

@@ -104,8 +104,20 @@ def test_odd_rows(spark):
 
 def test_the_report_digests_known_shapes_and_lists_all_spans(spark, tmp_path):
     documents(spark, [None, f"😀 token={HEX} {RANDOM}"]).write.parquet(str(tmp_path / "documents.parquet"))
-    base = "assign:8:32,hex:8:32"
+    base = "assign:2:32,hex:8:32"
     assert sorted(map(tuple, document_secrets(spark, str(tmp_path)).collect())) == [
         (0, 0, 0, 0, hashlib.sha256().hexdigest(), ""),
         (1, 1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), f"{base},entropy:8:32,entropy:33:57"),
     ]
+
+
+def test_the_report_spans_an_assignment_from_its_keyword_but_judges_it_by_its_value(spark, tmp_path):
+    expected = {
+        'é "API_Key" : "hunter22"': "assign:3:23",
+        "password=short": "",
+        "passwd=sixsix": "assign:0:13",
+        "0" * 24 + "apikey=AKIA" + "A" * 16: "hex:0:25,assign:24:51,access:31:51",
+    }
+    documents(spark, list(expected)).write.parquet(str(tmp_path / "documents.parquet"))
+    digests = column(document_secrets(spark, str(tmp_path)), "base_sha256")
+    assert digests == [hashlib.sha256(base.encode()).hexdigest() for base in expected.values()]
