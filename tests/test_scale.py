@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from stockflow.catalog import queries
-from stockflow.plans.warehouse import Warehouse
+from stockflow.plans.warehouse import StoredWarehouse, Warehouse
 from tests.chain import DAYS, copy_feeds, write_feeds
 from tests.support import assert_matches_sql, day, sql_table, tuples
 
@@ -117,3 +117,11 @@ def test_scans_read_only_the_columns_that_a_query_needs(spark, awkward_dir):
         "sales_daily": {"date", "store_id", "sku_id", "units_sold"},
         "products": {"row_no", "sku_id", "price"},
     }
+
+
+def test_seeing_that_a_stored_fact_has_rows_shuffles_no_series(spark, tiny_dir):
+    data = StoredWarehouse.open(spark, tiny_dir).prepare("fact_sales", "fact_inventory")
+    for fact in (data.fact_sales, data.fact_inventory):
+        any_row = fact.select().limit(1)
+        assert len(any_row.collect()) == 1
+        assert not any("sku_id" in node.schema().fieldNames() for node in executed(any_row, "ShuffleExchange"))
