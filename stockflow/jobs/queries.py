@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.jobs.analysis import run_analysis
-from stockflow.jobs.etl import curated_tables
+from stockflow.jobs.etl import curated_tables, curated_writer
 from stockflow.jobs.upserts import DailySalesTotals, ProductList
 from stockflow.plans.facts.quality import profile_tables
 from stockflow.plans.warehouse import StoredWarehouse, Warehouse
@@ -15,7 +15,8 @@ from stockflow.sources.uploads import parse_product_files, parse_sales_files, re
 
 def _curate(spark: SparkSession, data_dir: str, settings: Settings) -> str:
     folder = new_folder(spark, "curated")
-    write_curated(spark, curated_tables(StoredWarehouse.open(spark, data_dir, settings)), folder)
+    tables = curated_tables(StoredWarehouse.open(spark, data_dir, settings))
+    write_curated(spark, tables, folder, writer=curated_writer(settings))
     return folder
 
 
