@@ -76,11 +76,12 @@ class SoldOutSales(StreamJob):
         self._ledger = self._stored("ledger", LEDGER_COLUMNS | dict.fromkeys(self._SALES, "array<double>"), "fortnight")
 
     def apply(self, batch: DataFrame, change: Change) -> None:
-        rows = batch.where("date IS NOT NULL")
-        touched = self._ledger.partitions_of(fortnights.numbered(rows))
-        arrived = pack_snapshots(rows, units_sold="sum(units_sold)", unmet_units="sum(unmet_units)")
         combine = {"snapshots": later_snapshot, **dict.fromkeys(self._SALES, _sum_of_known)}
-        self._ledger.replace(fortnights.merge(self._ledger.read(touched), arrived, SERIES, **combine), touched, change)
+        with staged(batch.where("date IS NOT NULL")) as rows:
+            touched = self._ledger.partitions_of(fortnights.numbered(rows))
+            arrived = pack_snapshots(rows, units_sold="sum(units_sold)", unmet_units="sum(unmet_units)")
+            merged = fortnights.merge(self._ledger.read(touched), arrived, SERIES, **combine)
+            self._ledger.replace(merged, touched, change)
 
         readings = self._ledger.read(touched).withColumn("on_hand_close", F.col("snapshots.on_hand_close"))
         with_sell_out = readings.where(F.array_contains("on_hand_close", 0.0))

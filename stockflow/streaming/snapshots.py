@@ -20,7 +20,8 @@ LEDGER_COLUMNS = {
 
 def pack_snapshots(rows: DataFrame, **measures: str) -> DataFrame:
     """Typed rows as fortnights with the ``LEDGER_COLUMNS`` and any further measures."""
-    packed = fortnights.pack(rows, SERIES, row_no="max(row_no)", on_hand_close=READING_OF_DAY, **measures)
+    spread = fortnights.spread(rows, SERIES)
+    packed = fortnights.pack_numbered(spread, SERIES, row_no="max(row_no)", on_hand_close=READING_OF_DAY, **measures)
     return packed.withColumn("snapshots", F.arrays_zip("row_no", "on_hand_close")).select(*LEDGER_COLUMNS, *measures)
 
 

@@ -6,6 +6,7 @@ from unittest.mock import patch
 import pyarrow.parquet as pq
 import pytest
 
+from stockflow.operators import fortnights
 from stockflow.plans.warehouse import Warehouse
 from stockflow.schemas import RAW_COLUMNS
 from stockflow.sources.stored_table import Change
@@ -110,3 +111,13 @@ def test_a_small_batch_on_a_large_table_writes_only_its_own_rows(spark, tmp_path
     with writes_only(tmp_path, rows):
         job.apply(batch(40, day(2)), Change("test", 2))
     assert job.read().count() == 20_000
+
+
+def test_a_large_batch_is_matched_in_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(fortnights, "MAX_TASK_ROWS", 50)
+    sales = raw_frame(spark, "sales_daily", [(day(1), "S", sku, 2, 5) for sku in range(300)])
+    stock = raw_frame(spark, "inventory_daily", [(day(1), "S", sku, sku % 2) for sku in range(300)])
+    job = SoldOutSales(spark, str(tmp_path))
+    job.apply(sales_and_snapshots(sales, stock), Change("test"))
+    assert tuples(job.read()) == sorted((day(1), "S", str(sku), 2, 3) for sku in range(0, 300, 2))
+    assert len(list(tmp_path.glob("ledger/**/*.parquet"))) == 600 / 50
