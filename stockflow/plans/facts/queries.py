@@ -29,8 +29,8 @@ def fact_inventory(spark: SparkSession, data_dir: str, *, settings: Settings = D
 
 def daily_stock_snapshots(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The last stock snapshot of each series and day, and how many snapshots it stands for."""
-    dated = Warehouse.open(spark, data_dir, settings).stock_rows.where("date IS NOT NULL")
-    last = inventory.last_daily_snapshot(dated, snapshot_count=F.count("*"))
+    snapshots = Warehouse.open(spark, data_dir, settings).stock_rows
+    last = inventory.last_daily_snapshot(snapshots, snapshot_count=F.count("*")).where("date IS NOT NULL")
     return last.select(*SERIES_DAY, "row_no", "on_hand_close", "snapshot_count")
 
 

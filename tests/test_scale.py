@@ -1,5 +1,6 @@
 """What the executed plans read, shuffle and broadcast, when nothing is small enough to broadcast by size."""
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from pathlib import Path
@@ -8,6 +9,7 @@ import pandas as pd
 import pytest
 
 from stockflow.catalog import queries
+from stockflow.operators import fortnights
 from stockflow.plans.warehouse import StoredWarehouse, Warehouse
 from tests.chain import DAYS, copy_feeds, write_feeds
 from tests.support import assert_matches_sql, day, sql_table, tuples
@@ -125,3 +127,17 @@ def test_seeing_that_a_stored_fact_has_rows_shuffles_no_series(spark, tiny_dir):
         any_row = fact.select().limit(1)
         assert len(any_row.collect()) == 1
         assert not any("sku_id" in node.schema().fieldNames() for node in executed(any_row, "ShuffleExchange"))
+
+
+def assert_aggregated_in_bounded_tasks(spark, data_dir, monkeypatch, name: str, feed: str) -> None:
+    monkeypatch.setattr(fortnights, "MAX_TASK_ROWS", 100)
+    rows = len(pd.read_parquet(Path(data_dir, f"{feed}.parquet")))
+    result = queries()[name](spark, data_dir)
+    assert_matches_sql(result, name, data_dir)
+    daily = [node for node in executed(result, "ShuffleExchange") if metric(node, "shuffleRecordsWritten") > rows / 2]
+    assert [node.numPartitions() for node in daily] == [math.ceil(rows / 100)]
+    assert "Aggregate" not in daily[0].toString()
+
+
+def test_recounts_are_resolved_in_tasks_of_bounded_size(spark, awkward_dir, monkeypatch):
+    assert_aggregated_in_bounded_tasks(spark, awkward_dir, monkeypatch, "daily_stock_snapshots", "inventory_daily")
