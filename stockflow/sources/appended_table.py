@@ -35,12 +35,16 @@ class AppendedTable:
         """The rows of all runs, for a reader that aggregates them anyway."""
         return self.runs.read().drop("run")
 
-    def add(self, rows: DataFrame, change: Change | None = None) -> None:
-        """Append rows, unless ``change`` is a repeat. It may be left out if adding the same rows twice does no harm."""
+    def add(self, rows: DataFrame, change: Change | None = None, combined: bool = False) -> None:
+        """Append rows, unless ``change`` is a repeat. It may be left out if adding the same rows twice does no harm.
+
+        Rows that are already ``combined`` to one per key are spared a shuffle.
+        """
         taken = self.runs.partitions
         run = next(number for number in count() if number not in taken)
         folded = set(range(run - run % RUNS_PER_LEVEL))
-        reduced = self._combine(union_all([self.runs.read(folded).drop("run"), rows]))
+        rows = union_all([self.runs.read(folded).drop("run"), rows])
+        reduced = rows if combined and not folded else self._combine(rows)
         self.runs.replace(reduced.withColumn("run", F.lit(run)), {*folded, run}, change)
 
     def reset(self, rows: DataFrame) -> None:

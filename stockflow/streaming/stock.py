@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stockflow.functions.columns import date_literal
 from stockflow.operators.cleaning import dedup_by_key
 from stockflow.operators.relational import join_summary, union_all
 from stockflow.plans.cleaning.tables import clean_inventory
@@ -35,17 +36,24 @@ class _ReadingsJob(StreamJob):
         self._history = self._appended("snapshots", SNAPSHOT_COLUMNS, last_daily_snapshot)
 
     def apply(self, batch: DataFrame, change: Change) -> None:
-        with staged(clean_inventory(batch).where("date IS NOT NULL")) as arrived:
-            self._history.add(arrived, change)
+        with staged(last_daily_snapshot(clean_inventory(batch)).where("date IS NOT NULL")) as arrived:
+            self._history.add(arrived, change, combined=True)
             with staged(self.table.read(lambda states: _among(states, arrived))) as states:
                 self._store(self._readings(arrived, states), change)
 
     def _readings(self, arrived: DataFrame, states: DataFrame) -> DataFrame:
-        """For each series in a batch, readings that lead to the same state as all of its readings would."""
-        compared = join_summary(arrived, states, SERIES)
+        """For each series in a batch, readings that lead to the same state as all of its readings would.
+
+        ``arrived`` has one snapshot per series and day. Those after the last day of any state need no comparing.
+        """
+        (last_seen,) = states.agg(F.max("last_date")).first()
+        if last_seen is None:
+            return arrived
+        is_ahead = F.col("date") > date_literal(last_seen)
+        compared = join_summary(arrived.where(~is_ahead), states, SERIES)
         is_new = F.isnull("last_date") | (F.col("date") > F.col("last_date"))
         overturning = compared.where(~is_new & (F.isnull("rests_on") | (F.col("date") >= F.col("rests_on"))))
-        new = last_daily_snapshot(compared.where(is_new).select(*SNAPSHOT_COLUMNS))
+        new = union_all([arrived.where(is_ahead), compared.where(is_new).select(*SNAPSHOT_COLUMNS)])
         carried = states.select(*SERIES, F.inline(F.array(*self._stand_ins())).alias("date", "on_hand_close"))
         continued = union_all([carried.where("date IS NOT NULL"), new])
         if overturning.isEmpty():
@@ -121,7 +129,7 @@ class ReorderAlerts(_ReadingsJob):
 
 
 def _among(rows: DataFrame, others: DataFrame, how: str = "left_semi") -> DataFrame:
-    return rows.join(others.select(*SERIES), list(SERIES), how)
+    return rows.join(others.select(*SERIES).distinct(), list(SERIES), how)
 
 
 def _reading(date_column: str, units: Column) -> Column:

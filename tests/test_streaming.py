@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from stockflow.operators import fortnights
+from stockflow.plans.facts.inventory import last_daily_snapshot
 from stockflow.plans.warehouse import Warehouse
 from stockflow.schemas import RAW_COLUMNS
 from stockflow.sources.stored_table import Change
@@ -121,3 +122,15 @@ def test_a_large_batch_is_matched_in_more_tasks(spark, tmp_path, monkeypatch):
     job.apply(sales_and_snapshots(sales, stock), Change("test"))
     assert tuples(job.read()) == sorted((day(1), "S", str(sku), 2, 3) for sku in range(0, 300, 2))
     assert len(list(tmp_path.glob("ledger/**/*.parquet"))) == 600 / 50
+
+
+def test_the_recounts_of_a_batch_are_resolved_once_also_for_a_series_that_lags(spark, tmp_path):
+    inputs = frame(spark, "store_id string, sku_id string, reorder_point double", [("S", "A", 10), ("S", "B", 10)])
+    readings = [(9, "A", 3), (1, "B", 20), (10, "A", 50), (10, "A", 2), (4, "B", 30), (4, "B", 5), (12, "B", 4)]
+    rows = raw_frame(spark, "inventory_daily", [(day(n), "S", sku, units) for n, sku, units in readings])
+    with patch("stockflow.streaming.stock.last_daily_snapshot", wraps=last_daily_snapshot) as resolve:
+        job = ReorderAlerts(spark, str(tmp_path), inputs)
+        job.apply(rows.where("row_no <= 2"), Change("test", 1))
+        job.apply(rows.where("row_no > 2"), Change("test", 2))
+    assert resolve.call_count == 2
+    assert tuples(job.read(), "sku_id", "on_hand_units", "below_since") == [("A", 2, day(9)), ("B", 4, day(4))]
