@@ -141,3 +141,7 @@ def assert_aggregated_in_bounded_tasks(spark, data_dir, monkeypatch, name: str,
 
 def test_recounts_are_resolved_in_tasks_of_bounded_size(spark, awkward_dir, monkeypatch):
     assert_aggregated_in_bounded_tasks(spark, awkward_dir, monkeypatch, "daily_stock_snapshots", "inventory_daily")
+
+
+def test_repeated_sales_are_dropped_in_tasks_of_bounded_size(spark, awkward_dir, monkeypatch):
+    assert_aggregated_in_bounded_tasks(spark, awkward_dir, monkeypatch, "fact_sales_corrected", "sales_daily")
