@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stockflow.errors import InputError
 from stockflow.functions.numeric import total
+from stockflow.operators import fortnights
 from stockflow.operators.cleaning import with_optional_columns
 from stockflow.operators.period import NO_DAYS, Period
 from stockflow.plans.cleaning.tables import clean_inventory, clean_sales, readable_dates, within_dates
@@ -76,7 +77,8 @@ class _DeliveredSales:
         return dated.withColumn("units_sold", F.col("units_sold") * F.col("copies"))
 
     def _counted(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self._ROW).agg(F.sum("copies").alias("copies"))
+        alike = fortnights.spread(rows, SERIES).groupBy(*self._ROW, "fortnight")
+        return alike.agg(F.sum("copies").alias("copies")).drop("fortnight")
 
 
 class IncrementalSalesFact:

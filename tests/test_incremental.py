@@ -3,6 +3,7 @@
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from stockflow.errors import ConfigurationError
 from stockflow.jobs import queries
 from stockflow.jobs.incremental import IncrementalInventoryFact, IncrementalSalesFact
 from stockflow.jobs.upserts import DailySalesTotals, ProductList
+from stockflow.operators import fortnights
 from stockflow.plans.warehouse import Warehouse
 from stockflow.settings import DEFAULTS
 from stockflow.sources import appended_table
@@ -194,3 +196,15 @@ def test_a_stored_table_refuses_a_second_writer_or_another_partitioning(spark, t
         StoredTable(spark, str(tmp_path), {"id": "bigint"}, "id % 3")
     with pytest.raises(ValueError, match="not being replaced"):
         first.replace(spark.range(2), {0})
+
+
+def test_a_large_delivery_is_stored_by_more_tasks_that_keep_fortnights_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(fortnights, "MAX_TASK_ROWS", 50)
+    days = [(day(n), "S", str(sku), 6) for n in (1, 2) for sku in range(300)]
+    stock, sales = raw_frame(spark, "inventory_daily", days), raw_frame(spark, "sales_daily", [(*d, 6) for d in days])
+    fact = IncrementalInventoryFact(spark, str(tmp_path))
+    fact.apply("first", stock, sales)
+    assert_rows(fact.read(), [(*row, 0, 1) for row in days])
+    for table in ("sales", "snapshots"):
+        skus = [set(pq.read_table(file)["sku_id"].to_pylist()) for file in (tmp_path / table).rglob("*.parquet")]
+        assert len(skus) == 600 / 50 and sum(map(len, skus)) == 300
