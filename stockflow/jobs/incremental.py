@@ -99,7 +99,7 @@ class IncrementalSalesFact:
     def read(self) -> DataFrame:
         """The fact as it stands."""
         rows = self._sales.read()
-        timelines = sales_timelines(rows, Period.observed(rows) or NO_DAYS, self._settings.gaps_as_zero)
+        timelines = sales_timelines(rows, Period.observed(rows) or NO_DAYS, self._settings.gaps_as_zero, together=True)
         return fact_sales(timelines, self._calendar, self._catalog, self._settings)
 
 
@@ -128,4 +128,4 @@ class IncrementalInventoryFact:
         window = (Period.observed(sales) or NO_DAYS).last(self._settings.cover_days)
         mean_units = (total("units_sold") / F.sum("copies")).alias("avg_daily_demand_4w")
         demand = sales.where(window.holds()).groupBy(*SERIES).agg(mean_units)
-        return fact_inventory(stock_timelines(snapshots, Period.observed(snapshots) or NO_DAYS), demand)
+        return fact_inventory(stock_timelines(snapshots, Period.observed(snapshots) or NO_DAYS, together=True), demand)

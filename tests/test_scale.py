@@ -34,6 +34,11 @@ def large_tables(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def large_feeds(monkeypatch):
+    monkeypatch.setattr(fortnights, "SMALL_FEED_BYTES", 0)
+
+
 @pytest.fixture(scope="module")
 def hot_dir(awkward_dir, tmp_path_factory) -> str:
     """The awkward feeds, with the rows of one series repeated until they are most of each feed."""
@@ -145,3 +150,24 @@ def test_recounts_are_resolved_in_tasks_of_bounded_size(spark, awkward_dir, monk
 
 def test_repeated_sales_are_dropped_in_tasks_of_bounded_size(spark, awkward_dir, monkeypatch):
     assert_aggregated_in_bounded_tasks(spark, awkward_dir, monkeypatch, "fact_sales_corrected", "sales_daily")
+
+
+def test_a_large_feed_in_daily_files_makes_each_fortnight_once(spark, tmp_path, monkeypatch):
+    folder = tmp_path / "daily files 100%"
+    folder.mkdir()
+    for number in range(1, 29):
+        pd.DataFrame({"key": range(20), "date": day(number), "x": 1.0}).to_parquet(folder / f"{number}.parquet")
+    monkeypatch.setattr(fortnights, "SMALL_FEED_BYTES", sum(file.stat().st_size for file in folder.iterdir()) - 1)
+    assert not fortnights.is_large(spark.read.parquet(str(folder / "1.parquet")))
+    packed = fortnights.pack(spark.read.parquet(str(folder)), ["key"], x="sum(x)")
+    assert sum(x or 0 for row in packed.collect() for x in row.x) == 20 * 28
+    assert {metric(node, "numOutputRows") for node in executed(packed, "HashAggregate")} == {20 * 3}
+
+
+@pytest.mark.parametrize("name", [*SCANS, "replenishment_policy", "stock_reconciliation"])
+def test_large_feeds_give_the_same_rows(spark, hot_dir, large_feeds, name):
+    assert_matches_sql(queries()[name](spark, hot_dir), name, hot_dir)
+
+
+def test_rows_that_lie_together_are_not_shuffled_again(spark, awkward_dir, monkeypatch, large_feeds):
+    assert_aggregated_in_bounded_tasks(spark, awkward_dir, monkeypatch, "fact_sales_corrected", "sales_daily")
