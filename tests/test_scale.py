@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from stockflow.catalog import queries
+from stockflow.jobs.planning import run_order_planning
 from stockflow.operators import fortnights
 from stockflow.plans.warehouse import StoredWarehouse, Warehouse
 from tests.chain import DAYS, copy_feeds, write_feeds
@@ -171,3 +172,42 @@ def test_large_feeds_give_the_same_rows(spark, hot_dir, large_feeds, name):
 
 def test_rows_that_lie_together_are_not_shuffled_again(spark, awkward_dir, monkeypatch, large_feeds):
     assert_aggregated_in_bounded_tasks(spark, awkward_dir, monkeypatch, "fact_sales_corrected", "sales_daily")
+
+
+def test_older_sales_of_a_large_feed_shrink_to_markers_before_any_shuffle(spark, tmp_path, large_feeds):
+    days = [(day(n), "S", sku, 2, 2) for n in range(1, 701) for sku in "AB"]
+    days += [("1024-03-05", "S", "STRAY", 7, 7), (day(644), "S", "EVE", 7, 7), (None, "S", "UNDATED", 7, 7)]
+    demand = Warehouse.open(spark, write_feeds(tmp_path, sales_daily=days)).planning_demand
+    assert tuples(demand) == [("S", "A", 2, 0), ("S", "B", 2, 0), ("S", "EVE", 0, 0), ("S", "STRAY", 0, 0)]
+    assert max(metric(node, "shuffleRecordsWritten") for node in executed(demand, "ShuffleExchange")) == 2 * 56 + 4
+
+
+@pytest.mark.parametrize(("broadcast_series", "packed_rows"), [(5, 7 + 9), (4, 300 + 9)])
+def test_an_order_plan_packs_old_snapshots_only_of_silent_series(
+    spark, tmp_path, monkeypatch, large_feeds, broadcast_series, packed_rows
+):
+    snapshots = {
+        "DAILY": [(day(n), n) for n in range(1, 301)],
+        "SILENT": [(day(3), 8), (day(40), 6), (day(40), 5)],
+        "VOIDED": [(day(2), 4), (day(299), 9), (day(299), None)],
+        "UNREAD": [(day(300), None)],
+        "UNDATED": [(None, 7)],
+        "SOLD_OUT": [(day(294), 0)],
+        "UNSTOCKED": [],
+    }
+    feeds = write_feeds(
+        tmp_path / "raw",
+        sales_daily=[(day(300), "S", sku, 1, 1) for sku in snapshots],
+        inventory_daily=[(date, "S", sku, units) for sku, rows in snapshots.items() for date, units in rows],
+    )
+    pack, sizes = fortnights.pack, []
+
+    def counting(rows, *arguments, **measures):
+        sizes.append(rows.count())
+        return pack(rows, *arguments, **measures)
+
+    monkeypatch.setattr(fortnights, "pack", counting)
+    monkeypatch.setattr("stockflow.plans.facts.inventory.MAX_SILENT_SERIES", broadcast_series)
+    stock = dict(tuples(run_order_planning(spark, feeds, str(tmp_path / "plan")), "sku_id", "on_hand_units"))
+    assert stock == dict(zip(snapshots, [300, 5, 4, 0, 0, 0, None], strict=True))
+    assert max(sizes) == packed_rows
