@@ -1,6 +1,7 @@
 """NumPy building blocks for working on a chunk of texts at once."""
 
 import unicodedata
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -72,6 +73,22 @@ def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return pc.list_flatten(lists).to_numpy(), offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
 
 
+def deflated(values: np.ndarray) -> bytes:
+    """Whole numbers from 0 up in little more than their entropy: bytes of equal weight are coded side by side."""
+    width = max((int(values.max(initial=0)).bit_length() + 7) // 8, 1)
+    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width]
+    coder = zlib.compressobj(1, wbits=-zlib.MAX_WBITS, memLevel=6, strategy=zlib.Z_RLE)
+    return bytes([width]) + coder.compress(planes.tobytes()) + coder.flush()
+
+
+def inflated(data: bytes) -> np.ndarray:
+    """The numbers that were ``deflated``, as unsigned 64-bit integers."""
+    planes = np.frombuffer(zlib.decompress(data[1:], -zlib.MAX_WBITS), np.uint8).reshape(data[0], -1)
+    values = np.zeros((planes.shape[1], 8), np.uint8)
+    values[:, : len(planes)] = planes.T
+    return values.view("<u8").ravel()
+
+
 def strings(texts: pa.Array) -> list[str]:
     """The texts as Python strings, with null as empty."""
     return texts.fill_null("").to_pylist()

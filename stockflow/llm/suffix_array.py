@@ -55,11 +55,15 @@ class Repeats:
 
     def cover(self, counts: np.ndarray) -> np.ndarray:
         """For each token, the highest count, given per interval, among the substrings that cover it."""
-        at_start = counts[self.interval_at]
-        covered = at_start.copy()
-        for shift in range(1, self.length):
-            np.maximum(covered[shift:], at_start[:-shift], out=covered[shift:])
-        return covered
+        return covering(counts[self.interval_at], self.length)
+
+
+def covering(at_start: np.ndarray, length: int) -> np.ndarray:
+    """For each token, the highest count, given per first token, among the substrings of a length that cover it."""
+    covered = at_start.copy()
+    for shift in range(1, length):
+        np.maximum(covered[shift:], at_start[:-shift], out=covered[shift:])
+    return covered
 
 
 def _ranks(keys: np.ndarray, order: np.ndarray) -> np.ndarray:

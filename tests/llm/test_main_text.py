@@ -7,11 +7,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from stockflow.llm import arrays
 from stockflow.llm.html_blocks import text_blocks
 from stockflow.llm.main_text import Boilerplate, extract_main_text
 from stockflow.llm.queries import page_articles, read_table
 from stockflow.llm.suffix_array import Repeats, suffix_array
 from tests.llm.corpus import column, prose, with_clashes
+from tests.test_scale import executed, metric
 
 SCHEMA = "page_id long, url string, html string"
 
@@ -114,6 +116,27 @@ def test_slices_down_to_single_pages_give_the_unsliced_result(spark, slice_bytes
     assert [sliced[n][2:] for n in (0, 9, 14)] == [(prose(0), 2), ("", 1), (f"{story}\n{prose(5, 9)}", 0)]
 
 
+@settings(database=None, deadline=None)
+@given(st.lists(st.integers(0, 2**64 - 1)))
+def test_deflated_numbers_come_back(numbers):
+    assert arrays.inflated(arrays.deflated(np.array(numbers, np.uint64))).tolist() == numbers
+
+
+def test_slices_exchange_few_bytes_a_substring_and_take_no_chance_match_for_a_repeat(spark):
+    def aside(name):
+        """A block of exactly one substring, which a single false match would make a repeat."""
+        return f"<aside>{' '.join(f'{name}{letter}' for letter in 'abcde')}</aside>"
+
+    def page(n):
+        return f"<p>{prose(n)}</p>{aside(f'pair{n // 2}')}" + "".join(aside(f"{n}-{k}") for k in range(500))
+
+    table = spark.createDataFrame([(n, "http://a.example/", page(n)) for n in range(40)], SCHEMA).coalesce(2)
+    result = extract_main_text(table, Boilerplate(slice_bytes=200_000))
+    assert [row[2:] for row in sorted(result.collect())] == [(prose(n), 1) for n in range(40)]
+    merges = [node for node in executed(result, "ShuffleExchange") if "blocks" not in node.schema().fieldNames()]
+    assert 0 < sum(metric(node, "shuffleBytesWritten") for node in merges) < 3 * (40 * 500 * 6)
+
+
 def test_unique_text_stays_beside_the_body_but_not_in_another_part_of_the_page(spark):
     title, first, table, lead, second, comment = (prose(n, words) for n, words in enumerate((5, 60, 4, 9, 20, 30)))
     body = f'<div class="a"><p>{first}<table><tr><td>{table}</table></div><div class="b">{lead}</div>'
